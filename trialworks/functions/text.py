@@ -1,0 +1,45 @@
+"""Expressions over text and names."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """Any text as a SQL constant. Going through its bytes leaves nothing to escape."""
+    return f"string(X'{text.encode('utf-8').hex()}')"
+
+
+def sql_double(number: float) -> str:
+    """Any double, finite or not, as an exact SQL constant."""
+    return f"double('{number!r}')"
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches the regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def constant(value: object, ddl_type: str) -> Column:
+    """A list or dict as one nested literal, built in a single call however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), ddl_type)
+
+
+def position_in(options: Sequence[str], text: Column) -> Column:
+    """The position of the text among the options, counted from 0; null if it is none of them."""
+    positions = {option: position for position, option in enumerate(options)}
+    return F.try_element_at(constant(positions, "map<string, int>"), text)
+
+
+def option_at(options: Sequence[str], position: Column | str) -> Column:
+    """The option at a position counted from 0; null if there is none."""
+    return F.get(constant(list(options), "array<string>"), position)
