@@ -1 +1,5 @@
-"""Column expressions: number parsing, guarded arithmetic and tail probabilities."""
+"""Spark SQL expressions: constants, number parsing, guarded arithmetic and tail probabilities.
+
+The helpers take and return SQL text. A record has dozens of columns, and an expression over all
+of them reaches the JVM in one call as text, but in a call per operator as ``Column`` objects.
+"""

@@ -6,34 +6,40 @@ Spark SQL has no special functions, but Spark ships Apache Commons Math. Calling
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 SMALLEST_P = 1e-100
 
+_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
-def student_t_p(t_stat: Column, degrees: Column) -> Column:
+
+def student_t_p(t_stat: str, degrees: str) -> str:
     """P(|T| >= |t_stat|) under Student's t distribution; null where ``t_stat`` is."""
-    square = t_stat * t_stat
-    half = F.lit(0.5)
+    square = f"({t_stat}) * ({t_stat})"
+    total, shape = f"(({degrees}) + {square})", f"({degrees}) / 2"
     # Both forms are equal on paper. Each loses digits where the other one is used.
-    centre = 1.0 - _special("Beta.regularizedBeta", square / (degrees + square), half, degrees / 2)
-    tail = _special("Beta.regularizedBeta", degrees / (degrees + square), degrees / 2, half)
-    return F.when(square < 1.0, centre).when(square >= 1.0, tail)
+    centre = f"1 - {_regularized_beta(f'{square} / {total}', '0.5', shape)}"
+    tail = _regularized_beta(f"({degrees}) / {total}", shape, "0.5")
+    return f"CASE WHEN {square} < 1 THEN {centre} WHEN {square} >= 1 THEN {tail} END"
 
 
-def normal_p(z: Column) -> Column:
+def normal_p(z: str) -> str:
     """P(|Z| >= |z|) under the standard normal distribution; null where ``z`` is."""
-    return F.when(z.isNotNull(), _special("Erf.erfc", F.abs(z) / math.sqrt(2.0)))
+    return f"nvl2({z}, {_special('Erf', 'erfc', f'abs({z}) / sqrt(2)')}, NULL)"
+
+
+def fair_coin_p(heads: str, tails: str) -> str:
+    """The chance that a fair coin falls at least this unevenly; 1 for no throws."""
+    fewer, more = f"least({heads}, {tails})", f"greatest({heads}, {tails})"
+    one_tail = _regularized_beta("0.5", more, f"{fewer} + 1")
+    return f"if({more} - {fewer} <= 1, 1D, 2 * {one_tail})"
 
 
-def zero_if_negligible(p: Column) -> Column:
+def zero_if_negligible(p: str) -> str:
     """Report probabilities below ``SMALLEST_P`` as 0."""
-    return F.when(p < SMALLEST_P, 0.0).otherwise(p)
+    return f"if({p} < {SMALLEST_P}, 0D, {p})"
 
 
 def exact_signed_rank_p(max_n: int) -> Iterator[tuple[int, int, float]]:
@@ -50,11 +56,10 @@ def exact_signed_rank_p(max_n: int) -> Iterator[tuple[int, int, float]]:
             yield n, w, min(1.0, 2 * count / 2**n)
 
 
-def _special(function: str, *arguments: Column) -> Column:
-    owner, method = function.split(".")
-    result = F.java_method(
-        F.lit(f"org.apache.commons.math3.special.{owner}"),
-        F.lit(method),
-        *[argument.cast("double") for argument in arguments],
-    )
-    return result.cast("double")
+def _regularized_beta(x: str, a: str, b: str) -> str:
+    return _special("Beta", "regularizedBeta", x, a, b)
+
+
+def _special(owner: str, method: str, *arguments: str) -> str:
+    doubles = ", ".join(f"double({argument})" for argument in arguments)
+    return f"double(java_method('{_SPECIAL_FUNCTIONS}.{owner}', '{method}', {doubles}))"

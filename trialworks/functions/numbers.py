@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from trialworks.functions.text import matches, quoted
+from trialworks.functions.sql import matches, quoted
 
 # ASCII digits with optional sign, point and exponent. Spark's own cast is more lenient:
 # it also takes "NaN", "1d", hexadecimal floats and surrounding control characters.
@@ -17,41 +13,44 @@ DECIMAL_PATTERN = r" *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9
 INTEGER_PATTERN = r" *+[+-]?+[0-9]{1,18}+ *+"
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+    return f"(abs({value}) < double('Infinity'))"
+
 
+def all_finite(names: Iterable[str]) -> str:
+    """Whether every named column holds a finite number; null if one is null.
 
-def all_finite(names: Iterable[str]) -> Column:
-    """Whether every named column holds a finite number. Never null, so it can be negated."""
-    tests = [f"abs({quoted(name)}) < double('Infinity')" for name in names]
-    return F.expr(f"coalesce({' AND '.join(tests) or 'true'}, false)")
+    Zero times a number stays zero unless that number is infinite or NaN. One product compiles
+    to a fraction of the code that a test per column takes.
+    """
+    return f"({' * '.join(['0D', *map(quoted, names)])} = 0)"
 
 
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+def finite_or_null(value: str) -> str:
+    return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> str:
     """The text as a double if it is a finite decimal number, else null."""
-    return F.when(matches(text, DECIMAL_PATTERN), finite_or_null(text.try_cast("double")))
+    number = finite_or_null(f"try_cast({text} AS double)")
+    return f"if({matches(text, DECIMAL_PATTERN)}, {number}, NULL)"
 
 
-def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
-    return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))
+def ratio_or_zero(numerator: str, divisor: str) -> str:
+    return f"nvl(try_divide({numerator}, {divisor}), 0D)"
 
 
-def sigmoid(margin: Column) -> Column:
+def sigmoid(margin: str) -> str:
     """The probability that belongs to log odds; huge margins give exactly 0 or 1."""
-    return 1.0 / (1.0 + F.exp(-margin))
+    return f"(1 / (1 + exp(-({margin}))))"
 
 
-def population_std(value: Column | str) -> Column:
+def population_std(value: str) -> str:
     """Aggregate: the population standard deviation, exactly 0 for equal values."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+    return f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
 
 
-def sample_std(value: Column | str) -> Column:
+def sample_std(value: str) -> str:
     """Aggregate: the sample standard deviation, null for one value, exactly 0 for equal ones."""
-    all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
+    return f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))"

@@ -8,31 +8,27 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trialworks.functions.sql import one_of
 from trialworks.jobs.report_text import write_report
 from trialworks.learning.classifiers import decision_tree, logistic_regression
 from trialworks.learning.components import logistic_on_components
-from trialworks.learning.data import LabelledRecords, commonest_labels
+from trialworks.learning.data import LabelledRecords, two_commonest_labels
 from trialworks.learning.features import FEATURES
-from trialworks.learning.holdout import assess_on_holdout
+from trialworks.learning.holdout import fit_and_assess
 from trialworks.learning.inspection import model_figures
-from trialworks.operators.csv_lines import (
-    LineLayout,
-    field_count,
-    fits,
-    parse_lines,
-    profile_fields,
-)
+from trialworks.operators.csv_lines import LAST_FIELD, LineLayout, fits, parse_lines
+from trialworks.operators.field_types import commonest_field_count, text_fields_by_label
 from trialworks.operators.roc import BY_BOTH_SCORES
-from trialworks.schema import LABEL
 from trialworks.sources.folders import publishing, require_absent
-from trialworks.sources.tables import local_table, materialize
+from trialworks.sources.tables import local_table, publish_tables
 from trialworks.sources.text import read_lines
-from trialworks.vocabulary import BASELINE, NORMALISED, PCA, SPLITS, TEST, TRAIN, TREE_RESULTS
+from trialworks.vocabulary import BASELINE, NORMALISED, PCA, TEST, TRAIN, TREE_RESULTS
 
 # The fields, counted from 0, that these files hold but that no model uses.
 UNUSED_FIELDS = (24,)
+# The fields of protocol, service and flag. Without a schema file, 0/1 marks count as numbers.
+TEXT_FIELDS = (1, 2, 3)
 
 
 @dataclass(frozen=True)
@@ -44,54 +40,50 @@ class FilePair:
     n_fields: int | None = None
     unused_fields: Collection[int] = UNUSED_FIELDS
 
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, int]:
+        """The training lines, the test lines, and the number of fields that a line must have."""
+        train = read_lines(spark, self.train_path).drop("file_name")
+        test = read_lines(spark, self.test_path).drop("file_name")
+        return train, test, self.n_fields or commonest_field_count(train)
 
-def read_pair(spark: SparkSession, pair: FilePair) -> tuple[LabelledRecords, DataFrame]:
-    """The usable training and test records. Labels and field types come from training alone."""
-    train_lines = read_lines(spark, pair.train_path).select("line")
-    test_lines = read_lines(spark, pair.test_path).select("line")
-    n_fields = pair.n_fields or _commonest_field_count(train_lines)
 
+def usable_records(spark: SparkSession, pair: FilePair) -> tuple[LabelledRecords, DataFrame]:
+    """The training and the test records. One pass over training gives labels and field types."""
+    train, test, n_fields = pair.read(spark)
     untyped = LineLayout.by_position(n_fields, pair.unused_fields, text_fields=range(n_fields))
-    complete = train_lines.where(fits(untyped))
-    label = F.substring_index("line", ",", -1)
-    classes = commonest_labels(complete.select(label.alias(LABEL)))
-    profile = profile_fields(complete.where(label.isin(*classes)), n_fields)
-    text_fields = {row.field_no for row in profile.where("field_type = 'string'").collect()}
-
+    labels = two_commonest_labels(text_fields_by_label(train.where(fits(untyped)), n_fields))
+    classes = tuple(row.label for row in labels)
+    text_fields = {field_no for row in labels for field_no in row.text_fields}
     layout = LineLayout.by_position(n_fields, pair.unused_fields, text_fields)
-    train, test = (
-        materialize(parse_lines(lines.where(label.isin(*classes)), layout))
-        for lines in (train_lines, test_lines)
-    )
-    return LabelledRecords(train, layout.schema, classes), test
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines.where(one_of(LAST_FIELD, classes)), layout)
+
+    return LabelledRecords(parse(train), layout.schema, classes), parse(test)
 
 
 def prepare_pair(
-    spark: SparkSession, pair: FilePair, output: str, text_fields: Collection[int]
+    spark: SparkSession, pair: FilePair, output: str, text_fields: Collection[int] = TEXT_FIELDS
 ) -> DataFrame:
     """Clean both files alike and write them as the tables ``train`` and ``test``.
 
     Lines with an empty field, or with anything but a number outside ``text_fields``, are dropped.
     """
-    paths = {TRAIN: pair.train_path, TEST: pair.test_path}
-    lines = {split: read_lines(spark, paths[split]).select("line_id", "line") for split in SPLITS}
-    n_fields = pair.n_fields or _commonest_field_count(lines[TRAIN])
+    train_lines, test_lines, n_fields = pair.read(spark)
     layout = LineLayout.by_position(n_fields, pair.unused_fields, text_fields)
-    with publishing(spark, output) as staging:
-        for split in SPLITS:
-            parse_lines(lines[split], layout).write.parquet(f"{staging}/{split}")
-    train, test = (
-        spark.read.parquet(f"{output}/{split}").selectExpr(f"'{split}' AS split", "*")
-        for split in SPLITS
+    train, test = publish_tables(
+        spark, output, train=parse_lines(train_lines, layout), test=parse_lines(test_lines, layout)
     )
-    return train.union(test)
+    return train.selectExpr(f"'{TRAIN}' AS split", "*").union(test.selectExpr(f"'{TEST}'", "*"))
 
 
 def run_tree_holdout(spark: SparkSession, pair: FilePair, output: str) -> DataFrame:
     """Train one decision tree, evaluate it on the test file and write ``report.txt``."""
     require_absent(spark, output)
+    training, test = usable_records(spark, pair)
     learners = {TREE_RESULTS: decision_tree()}
-    run = assess_on_holdout(*read_pair(spark, pair), learners, rank_by=BY_BOTH_SCORES)[TREE_RESULTS]
+    runs = fit_and_assess(training, learners, test, assess_train=False, rank_by=BY_BOTH_SCORES)
+    run = runs[TREE_RESULTS]
     quality = {
         "test_accuracy": run.test.accuracy,
         "test_roc_auc": run.test.roc_auc,
@@ -115,15 +107,15 @@ def run_logistic_variants(spark: SparkSession, pair: FilePair, output: str) -> D
     is the AUC of the 0/1 predictions. The two are not comparable with each other.
     """
     require_absent(spark, output)
+    training, test = usable_records(spark, pair)
     unit_length = Normalizer(inputCol=FEATURES, outputCol="unit_features", p=2.0)
     learners = {
         BASELINE: logistic_regression(),
         NORMALISED: Pipeline(stages=[unit_length, logistic_regression(features="unit_features")]),
         PCA: logistic_on_components(),
     }
-    runs = assess_on_holdout(*read_pair(spark, pair), learners, score_train=True)
     blocks, rows = {}, []
-    for variant, run in runs.items():
+    for variant, run in fit_and_assess(training, learners, test).items():
         quality = {
             "train_acc": run.train.accuracy,
             "test_acc": run.test.accuracy,
@@ -141,11 +133,3 @@ def run_logistic_variants(spark: SparkSession, pair: FilePair, output: str) -> D
         "variant string, n_train long, n_test long, train_acc double, test_acc double,"
         " train_roc double, test_roc double, intercept double",
     )
-
-
-def _commonest_field_count(lines: DataFrame) -> int:
-    counts = lines.groupBy(field_count().alias("n_fields")).count()
-    commonest = counts.orderBy(F.desc("count"), F.desc("n_fields")).first()
-    if commonest is None:
-        raise ValueError("the training file has no lines")
-    return commonest.n_fields

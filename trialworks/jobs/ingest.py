@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trialworks.functions.sql import named
 from trialworks.operators.csv_lines import (
     BAD_NUMBER,
     FIELD_COUNT,
@@ -17,9 +17,18 @@ from trialworks.operators.csv_lines import (
 from trialworks.operators.merge_rules import add_up
 from trialworks.schema import ATTACK, LABEL, RecordSchema
 from trialworks.sources.folders import child_names, publishing
-from trialworks.sources.tables import broadcast_if_small, write_table
+from trialworks.sources.tables import broadcast_if_small, local_table, write_table, write_tables
 from trialworks.sources.text import read_lines, read_schema
 
+_TALLY = {
+    "n_lines": "count_if(fate = 'read')",
+    "n_field_count": f"count_if(fate = '{FIELD_COUNT}')",
+    "n_bad_number": f"count_if(fate = '{BAD_NUMBER}')",
+    "n_accepted": "count_if(fate = 'accepted')",
+    "n_attack": "count_if(is_attack)",
+}
+_TALLY_COLUMNS = ", ".join(["file_name string", *[f"{name} long" for name in _TALLY]])
+
 
 @dataclass(frozen=True)
 class RecordStore:
@@ -36,34 +45,38 @@ class RecordStore:
         return [int(name.removeprefix("load-")) for name in names]
 
     def load(self, lines: DataFrame, schema: RecordSchema, number: int) -> None:
-        """Store ``line_id, file_name, line`` as the load of that number, unless it exists."""
+        """Store ``file_name, line`` as the load of that number, unless it exists."""
         if number in self.loads():
             return
         layout = LineLayout(schema)
         with publishing(self.spark, f"{self.path}/load-{number:012d}") as staging:
-            accepted = write_table(parse_lines(lines, layout), f"{staging}/accepted")
-            rejected = write_table(rejected_lines(lines, layout), f"{staging}/quarantine")
+            accepted, rejected = write_tables(
+                self.spark,
+                staging,
+                accepted=parse_lines(lines, layout),
+                quarantine=rejected_lines(lines, layout),
+            )
             tally = write_table(_tally(lines, accepted, rejected), f"{staging}/tally")
             uneven = tally.where("n_lines != n_accepted + n_field_count + n_bad_number").first()
             if uneven is not None:
                 raise RuntimeError(f"accepted and quarantined lines don't add up: {uneven}")
 
     def accepted(self) -> DataFrame:
-        return self._read("accepted")
+        return self.spark.read.parquet(f"{self.path}/load-*/accepted")
 
     def quarantined(self) -> DataFrame:
-        return self._read("quarantine")
+        return self.spark.read.parquet(f"{self.path}/load-*/quarantine")
 
     def tally(self) -> DataFrame:
         """Per file: its lines, what became of them, and how many records are attacks."""
-        return add_up(["file_name"])(self._read("tally"))
-
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/load-*/{table}")
+        if not self.loads():
+            return local_table(self.spark, [], _TALLY_COLUMNS)
+        tallies = self.spark.read.schema(_TALLY_COLUMNS).parquet(f"{self.path}/load-*/tally")
+        return add_up(["file_name"])(tallies)
 
 
 def run_ingest(spark: SparkSession, data_path: str, schema_path: str, output: str) -> DataFrame:
-    """Load the files that the output doesn't hold yet, and return all accepted records.
+    """Load the CSV files that the output doesn't hold yet, and return all accepted records.
 
     A file is known by its name, so a rerun adds no second copy.
     """
@@ -79,7 +92,7 @@ def run_ingest(spark: SparkSession, data_path: str, schema_path: str, output: st
 
 
 def run_quarantine(spark: SparkSession, data_path: str, schema_path: str, output: str) -> DataFrame:
-    """Write only the lines that don't fit the schema, each with its reason."""
+    """Write only the CSV lines that don't fit the schema, each with its reason."""
     layout = LineLayout(read_schema(spark, schema_path))
     return write_table(rejected_lines(read_lines(spark, data_path), layout), output)
 
@@ -91,10 +104,4 @@ def _tally(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFr
         .union(rejected.selectExpr("file_name", "reason", "false"))
         .union(accepted.selectExpr("file_name", "'accepted'", f"{LABEL} = '{ATTACK}'"))
     )
-    return fates.groupBy("file_name").agg(
-        F.expr("count_if(fate = 'read') AS n_lines"),
-        F.expr(f"count_if(fate = '{FIELD_COUNT}') AS n_field_count"),
-        F.expr(f"count_if(fate = '{BAD_NUMBER}') AS n_bad_number"),
-        F.expr("count_if(fate = 'accepted') AS n_accepted"),
-        F.expr("count_if(is_attack) AS n_attack"),
-    )
+    return fates.groupBy("file_name").agg(*named(**_TALLY))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 from trialworks.sources.folders import write_small_file
 
 REPORT_FILE = "report.txt"
 
+# The figures of each block by their names, under the block's heading.
+Blocks = dict[str, dict[str, object]]
+
 
-def write_report(
-    spark: SparkSession, folder: str, blocks: Mapping[str, Mapping[str, object]]
-) -> None:
+def write_report(spark: SparkSession, folder: str, blocks: Blocks) -> None:
     """Write each block as its heading, a line ``<name>: <value>`` per figure and an empty line."""
     lines = []
     for heading, figures in blocks.items():

@@ -12,13 +12,14 @@ from trialworks.operators.report_layout import (
     significance_text,
 )
 from trialworks.operators.report_parsing import faulty_lines, reported_log, reported_results
-from trialworks.operators.results import PAIRED_KEY, current_results, only_metrics, pair_models
+from trialworks.operators.results import current_results, only_metrics, pair_models
 from trialworks.operators.significance import compare_models
 from trialworks.operators.z_scores import mean_z_scores
+from trialworks.sources.catalog import RUN_METRICS_LOG
 from trialworks.sources.folders import publishing
-from trialworks.sources.tables import materialize, write_table
+from trialworks.sources.tables import materialize, read_like, write_table, write_tables
 from trialworks.sources.text import read_reports, write_reports
-from trialworks.vocabulary import QUALITY_METRICS, TEST_METRICS
+from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, TEST_METRICS
 
 
 def run_report_writing(
@@ -29,7 +30,8 @@ def run_report_writing(
     Returns the reports' lines as caption and value.
     """
     with publishing(spark, output, replace=overwrite) as staging:
-        rows = materialize(report_rows(current_results(spark.read.parquet(log_path))))
+        results = current_results(RUN_METRICS_LOG.read_path(spark, log_path))
+        rows = materialize(report_rows(results))
         write_reports(report_text(rows), staging)
     return rows
 
@@ -43,9 +45,9 @@ def run_significance(spark: SparkSession, reports_path: str, output: str) -> Dat
         parsed = reported_log(read_reports(spark, reports_path), QUALITY_METRICS)
         values = write_table(parsed, f"{staging}/values")
         pairs = materialize(pair_models(values, order="line_no"))
-        findings = write_table(compare_models(pairs, PAIRED_KEY), f"{staging}/findings")
+        findings = write_table(compare_models(pairs, POOL_KEY), f"{staging}/findings")
         significance_text(findings).write.text(f"{staging}/findings_text")
-    return spark.read.parquet(f"{output}/findings")
+    return read_like(findings, f"{output}/findings")
 
 
 def run_z_score_rating(spark: SparkSession, reports_path: str, output: str) -> DataFrame:
@@ -58,7 +60,7 @@ def run_z_score_rating(spark: SparkSession, reports_path: str, output: str) -> D
         means = write_table(mean_z_scores(results), f"{staging}/means")
         by_model = mean_z_table(means).orderBy("experiment_id", "metric")
         by_model.write.csv(f"{staging}/means_by_model", header=True)
-    return spark.read.parquet(f"{output}/means")
+    return read_like(means, f"{output}/means")
 
 
 def run_chart_tables(spark: SparkSession, reports_path: str, output: str) -> DataFrame:
@@ -69,10 +71,14 @@ def run_chart_tables(spark: SparkSession, reports_path: str, output: str) -> Dat
     with publishing(spark, output) as staging:
         parsed = reported_results(read_reports(spark, reports_path), QUALITY_METRICS)
         points = write_table(parsed, f"{staging}/points")
-        box_figures(points).write.parquet(f"{staging}/boxes")
-        radar_polygons(points).write.parquet(f"{staging}/radars")
-        z_score_densities(only_metrics(points, TEST_METRICS)).write.parquet(f"{staging}/violins")
-    return spark.read.parquet(f"{output}/boxes")
+        boxes, *_ = write_tables(
+            spark,
+            staging,
+            boxes=box_figures(points),
+            radars=radar_polygons(points),
+            violins=z_score_densities(only_metrics(points, TEST_METRICS)),
+        )
+    return read_like(boxes, f"{output}/boxes")
 
 
 def run_validation(spark: SparkSession, reports_path: str, output: str) -> DataFrame:

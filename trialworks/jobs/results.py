@@ -8,24 +8,32 @@ from trialworks.operators.evaluation import as_results, evaluate
 from trialworks.operators.merge_rules import replace_groups
 from trialworks.operators.report_parsing import reported_results
 from trialworks.operators.results import current_results, merge_results
+from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
 from trialworks.sources.text import read_reports
 from trialworks.sources.versioned import VersionedTable
 from trialworks.vocabulary import MODEL_FIGURES, RUN_KEY, RUN_METRICS, SIDE_KEY
 
+# ``outcome`` tells what the last job to write a row did: evaluated, logged, or that of a merge.
+RESULT_COLUMNS = (
+    "experiment_id long, trial long, model string, metric string, value double, outcome string"
+)
+
 
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
     """A stored results table, in which a change replaces whole experiments."""
-    return VersionedTable(spark, path, replace_groups(["experiment_id"], spread_by="trial"))
+    merge = replace_groups(["experiment_id"], spread_by="trial")
+    return VersionedTable(spark, path, RESULT_COLUMNS, merge)
 
 
 def run_evaluation(spark: SparkSession, predictions_path: str, table_path: str) -> DataFrame:
-    """Evaluate scored records into the results table, and return the table.
+    """Evaluate scored records into the results table, and return the table's results.
 
     Experiments that are evaluated again get their rows replaced; all others stay as they are.
     """
     table = results_table(spark, table_path)
-    table.apply(as_results(evaluate(spark.read.parquet(predictions_path), SIDE_KEY), RUN_KEY))
-    return table.read()
+    evaluation = evaluate(PREDICTIONS.read_path(spark, predictions_path), SIDE_KEY)
+    table.apply(as_results(evaluation, RUN_KEY).selectExpr("*", "'evaluated' AS outcome"))
+    return table.read().drop("outcome")
 
 
 def run_report_merge(
@@ -37,8 +45,9 @@ def run_report_merge(
     merged table is published as a new version, so a stop leaves either the old or the new one.
     """
     table = results_table(spark, table_path)
-    if log_path is not None and table.latest_version() is None:
-        table.replace(current_results(spark.read.parquet(log_path)))
+    if log_path is not None and not table.exists():
+        logged = current_results(RUN_METRICS_LOG.read_path(spark, log_path))
+        table.replace(logged.selectExpr("*", "'logged' AS outcome"))
     reported = reported_results(read_reports(spark, reports_path), (*RUN_METRICS, *MODEL_FIGURES))
     table.replace(merge_results(table.read(), reported))
     return table.read()

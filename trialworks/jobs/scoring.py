@@ -1,66 +1,91 @@
-"""Jobs that train and save models, and jobs that score connection records into a table.
+"""Jobs on connection records: training and saving models, and writing features or scores.
 
-Records are scored first and freed of copies afterwards. Copies score alike, and the few score
-columns are far cheaper to shuffle than whole records.
+A record that was delivered twice gives one row. Records that a model cannot take are never
+dropped silently: they are written beside the result as the table ``set_aside``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from trialworks.functions.numbers import all_finite
+from trialworks.functions.sql import literal
 from trialworks.learning.classifiers import score_records, train
 from trialworks.learning.data import LabelledRecords
+from trialworks.operators.records import complete, incomplete, without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
-from trialworks.schema import CONNECTION_CLASSES, CONNECTION_SCHEMA, LABEL
+from trialworks.operators.slots import FeatureLayout, sparse_vectors
+from trialworks.schema import CONNECTION_KEY, CONNECTION_SCHEMA, LABEL
+from trialworks.session import map_concurrently
 from trialworks.sources.folders import publishing
-
-
-def labelled_connections(records: DataFrame) -> LabelledRecords:
-    """The normal and attack connections with finite attributes."""
-    return LabelledRecords.among(records, CONNECTION_SCHEMA, CONNECTION_CLASSES)
+from trialworks.sources.tables import publish_tables, write_table
 
 
 def train_and_save(
     history: DataFrame, learners: Mapping[str, Estimator], output: str
 ) -> dict[str, PipelineModel]:
-    """Train the learners and save each in ``output/<name>``, with its levels, column order and
-    label coding. ``PipelineModel.load`` needs nothing but that folder."""
-    with publishing(history.sparkSession, output) as staging:
-        pipelines = train(labelled_connections(history), learners)
-        for name, pipeline in pipelines.items():
-            pipeline.save(f"{staging}/{name}")
+    """Train the learners and save each in ``output/<name>``.
+
+    A model is saved with its levels, column order and label coding, so ``PipelineModel.load``
+    needs nothing but that folder.
+    """
+    spark = history.sparkSession
+    with publishing(spark, output) as staging:
+        pipelines = train(LabelledRecords.of_connections(history), learners)
+        map_concurrently(spark, lambda name: pipelines[name].save(f"{staging}/{name}"), pipelines)
     return pipelines
 
 
+def check_reloaded_models(
+    history: DataFrame, records: DataFrame, learners: Mapping[str, Estimator], output: str
+) -> DataFrame:
+    """Save trained ``models``, load them again and write their ``scores`` of the records.
+
+    Beside each score stands ``probability_fitted``, that of the model before it was saved.
+    """
+    fitted = train_and_save(history, learners, f"{output}/models")
+
+    def score_twice(name: str) -> DataFrame:
+        loaded = PipelineModel.load(f"{output}/models/{name}")
+        before = score_records(fitted[name], records.selectExpr("*", "struct(*) AS raw"), ["raw"])
+        again = before.selectExpr("raw.*", "probability AS probability_fitted")
+        keep = [f"{literal(name)} AS model", CONNECTION_KEY, LABEL, "probability_fitted"]
+        return without_copies(score_records(loaded, again, keep).drop("raw_score"), CONNECTION_KEY)
+
+    scores = map_concurrently(records.sparkSession, score_twice, fitted)
+    return write_table(reduce(DataFrame.union, scores), f"{output}/scores")
+
+
 def score_with_pipeline(pipeline: PipelineModel, records: DataFrame, output: str) -> DataFrame:
-    """Write the ``scores`` of a trained pipeline, and the ``unscorable`` records beside them."""
-    return _store(score_records(pipeline, records, ["conn_id", LABEL]), records, output)
+    """Write the ``scores`` of a trained pipeline."""
+    scores = score_records(pipeline, records, [CONNECTION_KEY, LABEL])
+    return _publish(records, output, scores=without_copies(scores, CONNECTION_KEY))
 
 
 def score_with_linear_models(models: DataFrame, records: DataFrame, output: str) -> DataFrame:
-    """Write the ``scores`` of saved logistic models, and the ``unscorable`` records beside them."""
-    scores = LinearModels.load(models, CONNECTION_SCHEMA).score(records, ["conn_id"])
-    return _store(scores, records, output)
+    """Write the ``scores`` of saved logistic models."""
+    scores = LinearModels.load(models, CONNECTION_SCHEMA).score(records, CONNECTION_KEY)
+    return _publish(records, output, scores=scores)
 
 
 def score_with_trees(nodes: DataFrame, records: DataFrame, output: str) -> DataFrame:
     """Write the ``scores`` of saved trees, which can score any record."""
-    return _store(Trees.load(nodes, CONNECTION_SCHEMA).score(records, ["conn_id"]), None, output)
+    scores = Trees.load(nodes, CONNECTION_SCHEMA).score(records, CONNECTION_KEY)
+    return publish_tables(records.sparkSession, output, scores=scores)[0]
 
 
-def unscorable(records: DataFrame) -> DataFrame:
-    """The records with a continuous attribute that isn't finite, each once."""
-    return records.where(~all_finite(CONNECTION_SCHEMA.continuous)).distinct()
+def store_feature_vectors(history: DataFrame, records: DataFrame, output: str) -> DataFrame:
+    """Write ``vectors``: one sparse vector per record, laid out by the levels of the history."""
+    layout = FeatureLayout.learn(history, CONNECTION_SCHEMA)
+    attributes = records.selectExpr(CONNECTION_KEY, *CONNECTION_SCHEMA.attributes)
+    indexed = layout.dictionary.index(complete(attributes, CONNECTION_SCHEMA))
+    vectors = sparse_vectors(without_copies(indexed, CONNECTION_KEY), CONNECTION_KEY, layout)
+    return _publish(records, output, vectors=vectors)
 
 
-def _store(scores: DataFrame, records: DataFrame | None, output: str) -> DataFrame:
-    spark: SparkSession = scores.sparkSession
-    with publishing(spark, output) as staging:
-        scores.distinct().write.parquet(f"{staging}/scores")
-        if records is not None:
-            unscorable(records).write.parquet(f"{staging}/unscorable")
-    return spark.read.schema(scores.schema).parquet(f"{output}/scores")
+def _publish(records: DataFrame, output: str, **result: DataFrame) -> DataFrame:
+    set_aside = without_copies(incomplete(records, CONNECTION_SCHEMA), CONNECTION_KEY)
+    return publish_tables(records.sparkSession, output, **result, set_aside=set_aside)[0]

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from trialworks.jobs.report_text import write_report
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from trialworks.jobs.report_text import Blocks, write_report
 from trialworks.learning.classifiers import standard_learners
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
 from trialworks.operators.csv_lines import LineLayout, parse_lines
 from trialworks.operators.evaluation import as_results, evaluate
-from trialworks.operators.results import summarize
+from trialworks.operators.results import SUMMARY_COLUMNS, summarize
 from trialworks.operators.roc import BY_BOTH_SCORES
 from trialworks.operators.splits import BASE_SEED, N_TRIALS, trial_seeds
 from trialworks.sources.folders import new_work_folder, publishing, require_absent
 from trialworks.sources.tables import local_table, materialize, write_table
-from trialworks.sources.text import read_lines, read_schema
+from trialworks.sources.text import read_numbered_lines, read_schema
 from trialworks.vocabulary import (
     COEFFICIENTS,
     MEASURES,
     MODEL_FIGURES,
     MODEL_TITLES,
+    MODELS,
     RUN_METRICS,
     SPLITS,
     SUMMARY_HEADINGS,
     SUMMARY_STATS,
 )
 
+_RUN = ("trial", "model")
 _SUMMARY_ORDER = (*(f"{split}_{name}" for split in SPLITS for name in MEASURES), "runtime_sec")
 
 
@@ -39,7 +43,7 @@ def run_seed_sweep(
     n_trials: int = N_TRIALS,
     run_store: str | None = None,
 ) -> DataFrame:
-    """Train and evaluate both classifiers on seeded splits, and write the report.
+    """Train and evaluate both classifiers on seeded splits of a CSV, and write the report.
 
     ``output`` receives ``report.txt`` and the long table ``results``. Name a ``run_store`` to
     keep finished runs there, so that a stopped job can be started again without repeating them.
@@ -47,7 +51,7 @@ def run_seed_sweep(
     """
     require_absent(spark, output)
     schema = read_schema(spark, schema_path)
-    lines = read_lines(spark, data_path).select("line_id", "line")
+    lines = read_numbered_lines(spark, data_path).select("line_id", "line")
     records = materialize(parse_lines(lines, LineLayout(schema)))
     sweep = Sweep(
         LabelledRecords.among(records, schema),
@@ -58,44 +62,37 @@ def run_seed_sweep(
         keep_scores=True,
     ).run()
 
-    sides = evaluate(sweep.scores(), ["trial", "model", "split"], BY_BOTH_SCORES)
-    evaluation = local_table(spark, sides.collect(), sides.schema)
-    runs = sweep.runs()
-    results = as_results(evaluation, ["trial", "model"]).union(
-        runs.selectExpr("trial", "model", "'runtime_sec'", "fit_sec")
-    )
+    # From here on there are only a few rows per trial, however many records there were.
+    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES)
+    evaluation = local_table(spark, sorted(sides.collect()), sides.schema)
+    runtimes = sweep.runs().selectExpr(*_RUN, "'runtime_sec'", "fit_sec")
+    results = as_results(evaluation, _RUN).union(runtimes).coalesce(1)
+    runs = sorted(sweep.runs().collect(), key=lambda run: (run.trial, MODELS.index(run.model)))
     with publishing(spark, output) as staging:
-        results = write_table(results.coalesce(1), f"{staging}/results")
-        write_report(spark, staging, _run_blocks(runs, results) | _summary_blocks(results))
-    return evaluation.join(runs.select("trial", "model", "n_usable"), ["trial", "model"]).select(
-        *evaluation.columns[:3], "n_usable", *evaluation.columns[3:]
-    )
+        stored = write_table(results, f"{staging}/results")
+        write_report(spark, staging, _run_blocks(runs, stored) | _summary_blocks(stored))
+    n_usable = f"{runs[0].n_usable}L AS n_usable"
+    return evaluation.selectExpr(*_RUN, "split", n_usable, "* EXCEPT (trial, model, split)")
 
 
-def _run_blocks(runs: DataFrame, results: DataFrame) -> dict[str, dict[str, object]]:
+def _run_blocks(runs: Sequence[Row], results: DataFrame) -> Blocks:
     values = {(row.trial, row.model, row.metric): row.value for row in results.collect()}
-    stored = {(run.trial, run.model): run for run in runs.collect()}
     blocks = {}
-    for trial in sorted({trial for trial, _ in stored}):
-        for model, title in MODEL_TITLES.items():
-            run = stored[trial, model]
-            metrics = {metric: values[trial, model, metric] for metric in RUN_METRICS}
-            own = {name: run[name] for name in (COEFFICIENTS, *MODEL_FIGURES)}
-            figures = {name: value for name, value in own.items() if value is not None}
-            blocks[f"SEED {trial} - {title}"] = metrics | figures
+    for run in runs:
+        metrics = {metric: values[run.trial, run.model, metric] for metric in RUN_METRICS}
+        own = {name: run[name] for name in (COEFFICIENTS, *MODEL_FIGURES) if run[name] is not None}
+        blocks[f"SEED {run.trial} - {MODEL_TITLES[run.model]}"] = metrics | own
     return blocks
 
 
-def _summary_blocks(results: DataFrame) -> dict[str, dict[str, object]]:
-    stats = {
-        (row.model, row.metric): (row.min_value, row.max_value, row.mean, row.std)
-        for row in summarize(results, ["model", "metric"]).collect()
-    }
+def _summary_blocks(results: DataFrame) -> Blocks:
+    summaries = summarize(results, ["model", "metric"]).collect()
+    by_series = {(row.model, row.metric): row for row in summaries}
     return {
         heading: {
-            f"{metric} - {stat}": value
+            f"{metric} - {stat}": by_series[model, metric][column]
             for metric in _SUMMARY_ORDER
-            for stat, value in zip(SUMMARY_STATS, stats[model, metric], strict=True)
+            for stat, column in zip(SUMMARY_STATS, SUMMARY_COLUMNS, strict=True)
         }
         for model, heading in SUMMARY_HEADINGS.items()
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
@@ -9,14 +10,18 @@ from typing import TypeVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.functions.numbers import all_finite
-from trialworks.learning.data import LabelledRecords, map_concurrently, room_for_fits
+from trialworks.learning.data import LabelledRecords
 from trialworks.learning.features import FEATURES, TARGET
+from trialworks.operators.records import complete
+from trialworks.session import map_concurrently
 from trialworks.vocabulary import LOGISTIC, TREE
 
+# About the fewest records that Spark gives a task when it splits Parquet files of records.
+ROWS_PER_TASK = 200_000
+MAX_CONCURRENT_FITS = 10
+
 Result = TypeVar("Result")
 
 
@@ -43,45 +48,54 @@ def standard_learners() -> dict[str, Estimator]:
     return {LOGISTIC: logistic_regression(), TREE: decision_tree()}
 
 
+def room_for_fits(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on so many records should run at once: one, if it fills the cluster alone.
+
+    Between two iterations a fit leaves its cores idle, so there is room for two per core.
+    """
+    n_tasks = max(1, math.ceil(n_rows / ROWS_PER_TASK))
+    return max(1, min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism // n_tasks))
+
+
 def train(data: LabelledRecords, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
     """Fit learners on one shared encoding. Each result scores raw records and can be saved."""
-    with data.training_set() as training:
-        examples = training.examples
+    encoding = data.learn_encoding()
+    with encoding.examples(data.records) as examples:
         models = map_concurrently(
-            examples.sparkSession,
-            lambda learner: learner.fit(examples),
+            data.spark,
+            lambda learner: PipelineModel([encoding.encoder, learner.fit(examples)]),
             learners.values(),
-            room_for_fits(examples),
+            room_for_fits(data.spark, encoding.n_rows),
         )
-    pipelines = [PipelineModel([training.encoder, model]) for model in models]
-    return dict(zip(learners, pipelines, strict=True))
+    return dict(zip(learners, models, strict=True))
 
 
-def score(model: Transformer, rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+def score(model: Transformer, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The kept columns with ``raw_score``, ``probability`` and ``prediction``, all for class 1.
 
     The raw score is a logistic model's margin, or a tree's count of class 1 in the leaf.
     """
-    probability = vector_to_array("probability")[1]
-    return model.transform(rows).select(
-        *keep,
-        vector_to_array("rawPrediction")[1].alias("raw_score"),
-        probability.alias("probability"),
-        (probability > 0.5).cast("int").alias("prediction"),
+    by_class = {name: vector_to_array(name) for name in ("rawPrediction", "probability")}
+    return (
+        model.transform(rows)
+        .withColumns(by_class)
+        .selectExpr(
+            *keep,
+            "rawPrediction[1] AS raw_score",
+            "probability[1] AS probability",
+            "int(probability[1] > 0.5D) AS prediction",
+        )
     )
 
 
-def score_examples(
-    model: Transformer, examples: DataFrame, keep: Sequence[Column | str] = ()
-) -> DataFrame:
+def score_examples(model: Transformer, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Scores with the true class as ``label``, as the evaluation operators expect them."""
-    return score(model, examples, [*keep, F.col(TARGET).alias("label")])
+    return score(model, examples, [*keep, f"{TARGET} AS label"])
 
 
 def score_records(pipeline: PipelineModel, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Apply a trained pipeline to the records whose continuous attributes are all finite."""
-    schema = pipeline.stages[0].layout().schema
-    return score(pipeline, records.where(all_finite(schema.continuous)), keep)
+    """Apply a trained pipeline to the complete ones among the records."""
+    return score(pipeline, complete(records, pipeline.stages[0].layout().schema), keep)
 
 
 def timed(action: Callable[..., Result], *arguments: object) -> tuple[Result, float]:

@@ -7,15 +7,14 @@ from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import all_finite
 from trialworks.learning.classifiers import logistic_regression
-from trialworks.learning.data import cached, collect_level_counts
-from trialworks.learning.features import FEATURES, FeatureEncoder
-from trialworks.operators.levels import LevelLists, level_counts
+from trialworks.learning.data import learn_encodings
+from trialworks.learning.features import FEATURES
+from trialworks.operators.records import complete
 from trialworks.schema import LABEL, RecordSchema
-from trialworks.sources.tables import local_table
+from trialworks.session import cached
+from trialworks.sources.tables import local_table, materialize
 
 N_COMPONENTS = 5
 COMPONENTS = "components"
@@ -25,7 +24,7 @@ def principal_axes(records: DataFrame, schema: RecordSchema, k: int = N_COMPONEN
     """``component, slot, loading`` of the leading axes, with the variance along each."""
     with cached(_feature_vectors(records, schema).select(FEATURES)) as vectors:
         model = _reduction(k).fit(vectors)
-        total = float(sum(vectors.select(Summarizer.variance(F.col(FEATURES))).first()[0]))
+        total = float(sum(vectors.select(Summarizer.variance(vectors[FEATURES])).first()[0]))
     axes = zip(model.pc.toArray().T.tolist(), model.explainedVariance.tolist(), strict=True)
     rows = [
         (component, slot, loading, share * total, share)
@@ -41,11 +40,11 @@ def principal_axes(records: DataFrame, schema: RecordSchema, k: int = N_COMPONEN
 
 def project(records: DataFrame, key: str, schema: RecordSchema, k: int = N_COMPONENTS) -> DataFrame:
     """``pc1`` to ``pc<k>``: the dot products of each record's uncentred vector with the axes."""
-    vectors = _feature_vectors(records, schema)
-    with cached(vectors.select(FEATURES)) as features:
-        model = _reduction(k).fit(features)
-    projected = model.transform(vectors).select(key, vector_to_array(COMPONENTS).alias("pc"))
-    return projected.selectExpr(key, *[f"pc[{at}] AS pc{at + 1}" for at in range(k)])
+    with cached(_feature_vectors(records, schema).select(key, FEATURES)) as vectors:
+        reduced = _reduction(k).fit(vectors).transform(vectors)
+        as_arrays = reduced.withColumn("pc", vector_to_array(COMPONENTS))
+        columns = [f"pc[{at}] AS pc{at + 1}" for at in range(k)]
+        return materialize(as_arrays.selectExpr(key, *columns))
 
 
 def logistic_on_components(standardize: bool = False, k: int = N_COMPONENTS) -> Pipeline:
@@ -64,6 +63,5 @@ def _reduction(k: int, features: str = FEATURES) -> PCA:
 
 def _feature_vectors(records: DataFrame, schema: RecordSchema) -> DataFrame:
     """The vectors of the complete records, laid out by the levels of all records."""
-    counts = collect_level_counts(level_counts(records, [*schema.symbolic, LABEL]))
-    encoder = FeatureEncoder.of(schema, LevelLists.from_counts(schema.symbolic, counts), ())
-    return encoder.transform(records.where(all_finite(schema.continuous)).drop(LABEL))
+    (encoding,) = learn_encodings(records, schema)
+    return encoding.encoder.transform(complete(records, schema).drop(LABEL))

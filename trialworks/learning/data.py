@@ -1,46 +1,42 @@
-"""Records that a two-class model can learn from, and how their work is spread over a cluster."""
+"""Records that a two-class model can learn from, and the encodings learned from them."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from trialworks.functions.numbers import all_finite
+from trialworks.functions.sql import named, one_of
 from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
 from trialworks.operators.levels import LevelLists, level_counts
-from trialworks.schema import LABEL, RecordSchema
+from trialworks.operators.records import complete
+from trialworks.schema import CONNECTION_CLASSES, CONNECTION_SCHEMA, LABEL, RecordSchema
+from trialworks.session import cached
 from trialworks.sources.tables import collect_bounded
 
 # Every level becomes a parameter of the model, and a model has to fit one machine.
 MAX_MODEL_LEVELS = 2_000_000
-# An iterative fit spends more on scheduling a smaller partition than on computing it.
-MIN_ROWS_PER_PARTITION = 20_000
-MAX_CONCURRENT_FITS = 10
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Cached ``features`` and ``target``, with the encoder that made them."""
+class Encoding(NamedTuple):
+    """An encoder, and the number of records it was learned from."""
 
     encoder: FeatureEncoder
-    examples: DataFrame
     n_rows: int
 
+    @contextmanager
+    def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """The records as cached ``features`` and ``target``, for the length of a block."""
+        with cached(self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)) as rows:
+            yield rows
+
 
 @dataclass(frozen=True)
 class LabelledRecords:
-    """Records with finite continuous attributes and one of two labels."""
+    """Complete records, each with one of the labels in ``classes``: those of class 0 and 1."""
 
     records: DataFrame
     schema: RecordSchema
@@ -51,70 +47,51 @@ class LabelledRecords:
         cls, records: DataFrame, schema: RecordSchema, classes: Sequence[str] | None = None
     ) -> LabelledRecords:
         """Keep the usable records. Without ``classes``, the two commonest labels are taken."""
-        complete = records.where(all_finite(schema.continuous))
-        chosen = tuple(classes or commonest_labels(complete))
-        return cls(complete.where(F.col(LABEL).isin(*chosen)), schema, chosen)
+        usable = complete(records, schema)
+        if classes is None:
+            counts = usable.groupBy(LABEL).agg(*named(n_rows="count(*)"))
+            classes = [row[LABEL] for row in two_commonest_labels(counts)]
+        return cls(usable.where(one_of(LABEL, classes)), schema, tuple(classes))
 
-    @contextmanager
-    def training_set(self) -> Iterator[TrainingSet]:
-        """Learn the encoding from all records, and keep them encoded for the length of a block."""
-        counts = collect_level_counts(level_counts(self.records, [*self.schema.symbolic, LABEL]))
+    @classmethod
+    def of_connections(cls, records: DataFrame) -> LabelledRecords:
+        """The complete connections that were reviewed as normal or as an attack."""
+        return cls.among(records, CONNECTION_SCHEMA, CONNECTION_CLASSES)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.records.sparkSession
+
+    def learn_encoding(self) -> Encoding:
+        return learn_encodings(self.records, self.schema, self.classes)[0]
+
+
+def learn_encodings(
+    records: DataFrame,
+    schema: RecordSchema,
+    classes: Sequence[str] = (),
+    subsets: Sequence[str] = (),
+) -> list[Encoding]:
+    """The encoding of all records, then that of each subset (a condition) alone, in one pass."""
+    conditions = {f"_in_subset{at}": condition for at, condition in enumerate(subsets)}
+    counted = level_counts(records, [*schema.symbolic, LABEL], **conditions)
+    rows = collect_bounded(counted, MAX_MODEL_LEVELS, "levels to one-hot encode for a model")
+    encodings = []
+    for count in ("n_rows", *conditions):
+        counts = [(row.column_name, row.level, row[count]) for row in rows]
         n_rows = sum(n for name, _, n in counts if name == LABEL)
-        levels = LevelLists.from_counts(self.schema.symbolic, counts)
-        encoder = FeatureEncoder.of(self.schema, levels, self.classes)
-        examples = encoder.transform(_spread(self.records, n_rows)).select(FEATURES, TARGET)
-        with cached(examples):
-            yield TrainingSet(encoder, examples, n_rows)
-
-
-def commonest_labels(records: DataFrame) -> tuple[str, str]:
-    """The two commonest labels, the commoner first; ties go by code point."""
-    counts = records.where(F.col(LABEL).isNotNull()).groupBy(LABEL).count()
-    labels = [row[LABEL] for row in counts.orderBy(F.desc("count"), LABEL).take(2)]
-    if len(labels) < 2:
-        raise ValueError(f"training needs two labels, but the usable records have {labels}")
-    return labels[0], labels[1]
-
-
-def collect_level_counts(counts: DataFrame) -> list:
-    rows = collect_bounded(counts, MAX_MODEL_LEVELS, "levels to one-hot encode for a model")
-    if not rows:
-        raise ValueError("there are no usable records to train on")
+        if n_rows == 0:
+            raise ValueError("there are no usable records to train on")
+        levels = LevelLists.from_counts(schema.symbolic, counts)
+        encodings.append(Encoding(FeatureEncoder.of(schema, levels, classes), n_rows))
+    return encodings
+
+
+def two_commonest_labels(counts: DataFrame) -> list[Row]:
+    """Of one row with ``n_rows`` per label, those of class 0 and 1. Ties go by code point."""
+    labelled = counts.where(f"{LABEL} IS NOT NULL")
+    rows = labelled.orderBy(["n_rows", LABEL], ascending=[False, True]).take(2)
+    if len(rows) < 2:
+        found = [row[LABEL] for row in rows]
+        raise ValueError(f"training needs two labels, but the usable records have {found}")
     return rows
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def room_for_fits(rows: DataFrame) -> int:
-    """How many fits on these rows should run at once: one, if it fills the cluster by itself.
-
-    Between two iterations a fit leaves its cores idle, so there is room for two per core.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(MAX_CONCURRENT_FITS, 2 * cores // max(1, rows.rdd.getNumPartitions())))
-
-
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], n_threads: int
-) -> list[Result]:
-    """Run Spark actions side by side, within the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(n_threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-
-def _spread(records: DataFrame, n_rows: int) -> DataFrame:
-    """Shuffle only if the input comes in too few partitions to keep the cores busy."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
-    return records.repartition(wanted) if records.rdd.getNumPartitions() < wanted else records

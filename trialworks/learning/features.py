@@ -8,10 +8,10 @@ from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import position_in, quoted
+from trialworks.functions.sql import position_in, quoted
 from trialworks.operators.levels import LevelLists
 from trialworks.operators.slots import FeatureLayout
 from trialworks.schema import LABEL, RecordSchema
@@ -21,7 +21,7 @@ TARGET = "target"
 
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the attributes by ``features`` and adds the label's class as ``target``.
+    """Replaces the attributes by ``features`` and adds the label's class, if any, as ``target``.
 
     All that was learned lives in params, so the stage is saved and loaded with its pipeline.
     It needs no shuffle and also transforms a stream. Continuous attributes must be finite.
@@ -50,31 +50,31 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         layout = self.layout()
         carried = [quoted(name) for name in dataset.columns if name not in layout.widths]
+        # MLlib's stages cannot take every column name, so the attributes go by their position.
         inputs = {name: f"_input{at}" for at, name in enumerate(layout.widths)}
-        rows = layout.dictionary.index(dataset).select(
-            *carried,
-            *[
-                F.col(quoted(name)).alias(column, metadata=_nominal(layout.widths[name]))
-                if name in layout.one_hot
-                else F.expr(f"{quoted(name)} AS {column}")
-                for name, column in inputs.items()
-            ],
+        rows = layout.dictionary.index(dataset).selectExpr(
+            *carried, *[f"{quoted(name)} AS {column}" for name, column in inputs.items()]
         )
-        if hot := {name: f"{inputs[name]}_hot" for name in layout.one_hot}:
+        if layout.one_hot:
+            indexes = {name: f"{inputs[name]}_index" for name in layout.one_hot}
+            rows = rows.select(
+                "*", *[_nominal(inputs[a], index, layout.widths[a]) for a, index in indexes.items()]
+            )
+            inputs |= {name: f"{inputs[name]}_hot" for name in layout.one_hot}
             one_hot = OneHotEncoder(
-                inputCols=[inputs[name] for name in hot],
-                outputCols=list(hot.values()),
+                inputCols=list(indexes.values()),
+                outputCols=[inputs[name] for name in indexes],
                 dropLast=False,
             )
             rows = one_hot.fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=list((inputs | hot).values()), outputCol=FEATURES)
-        examples = assembler.transform(rows).select(*carried, FEATURES)
+        rows = VectorAssembler(inputCols=list(inputs.values()), outputCol=FEATURES).transform(rows)
         if LABEL not in dataset.columns:
-            return examples
-        target = position_in(self.getOrDefault(self.classes), F.col(LABEL))
-        return examples.select("*", target.alias(TARGET, metadata=_nominal(2)))
+            return rows.select(*carried, FEATURES)
+        target = position_in(self.getOrDefault(self.classes), LABEL)
+        return rows.select(*carried, FEATURES, _nominal(target, TARGET, 2))
 
 
-def _nominal(n_values: int) -> dict:
-    """Column metadata that tells MLlib the number of values and so spares it a pass to find out."""
-    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+def _nominal(value: str, name: str, n_values: int) -> Column:
+    """A column whose metadata tells MLlib its number of values, which spares a pass to find out."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    return F.expr(value).alias(name, metadata=metadata)

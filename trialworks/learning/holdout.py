@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trialworks.learning.classifiers import score_examples, timed
-from trialworks.learning.data import LabelledRecords, map_concurrently, room_for_fits
-from trialworks.learning.features import FEATURES, TARGET
+from trialworks.functions.sql import literal
+from trialworks.learning.classifiers import room_for_fits, score_examples, timed
+from trialworks.learning.data import LabelledRecords
 from trialworks.operators.confusion import hard_roc_auc
 from trialworks.operators.roc import BY_PROBABILITY, roc_auc
-from trialworks.sources.tables import materialize
+from trialworks.session import cached, map_concurrently
 from trialworks.vocabulary import TEST, TRAIN
 
 
@@ -38,48 +38,53 @@ class HoldoutRun:
     test: SideFigures
 
 
-def assess_on_holdout(
+def fit_and_assess(
     data: LabelledRecords,
-    test_records: DataFrame,
     learners: Mapping[str, Estimator],
-    score_train: bool = False,
+    test_records: DataFrame | None = None,
+    assess_train: bool = True,
     rank_by: Mapping[str, str] = BY_PROBABILITY,
 ) -> dict[str, HoldoutRun]:
-    """Everything is learned from ``data``; the test records must be usable by the same rules."""
-    with data.training_set() as training:
-        examples = _side(training.encoder.transform(test_records), TEST)
-        if score_train:
-            examples = examples.union(_side(training.examples, TRAIN))
-
-        def fit_and_score(name: str) -> tuple[Transformer, float, DataFrame]:
-            model, fit_sec = timed(learners[name].fit, training.examples)
-            scores = score_examples(model, examples, [F.lit(name).alias("model"), "split"])
-            return model, fit_sec, materialize(scores)
-
-        spark = test_records.sparkSession
-        fits = map_concurrently(spark, fit_and_score, learners, room_for_fits(training.examples))
-
-    sides = _evaluate(reduce(DataFrame.union, [scores for _, _, scores in fits]), rank_by)
+    """Everything is learned from ``data``; the test records must be usable by the same rules.
+
+    Each side is encoded once for all learners, and all their scores are evaluated together.
+    """
+    encoding = data.learn_encoding()
+    with ExitStack() as caches:
+        training = caches.enter_context(encoding.examples(data.records))
+        sides = {TRAIN: training} if assess_train else {}
+        if test_records is not None:
+            sides[TEST] = caches.enter_context(encoding.examples(test_records))
+        fits = map_concurrently(
+            data.spark,
+            lambda name: (name, *timed(learners[name].fit, training)),
+            learners,
+            room_for_fits(data.spark, encoding.n_rows),
+        )
+        scores = [
+            score_examples(model, examples, [f"{literal(name)} AS model", f"'{split}' AS split"])
+            for name, model, _ in fits
+            for split, examples in sides.items()
+        ]
+        figures = _evaluate(reduce(DataFrame.union, scores), rank_by)
     return {
         name: HoldoutRun(
             model,
             fit_sec,
-            sides.get((name, TRAIN), SideFigures(training.n_rows)),
-            sides.get((name, TEST), SideFigures()),
+            figures.get((name, TRAIN), SideFigures(encoding.n_rows)),
+            figures.get((name, TEST), SideFigures()),
         )
-        for name, (model, fit_sec, _) in zip(learners, fits, strict=True)
+        for name, model, fit_sec in fits
     }
 
 
-def _side(examples: DataFrame, split: str) -> DataFrame:
-    return examples.select(F.lit(split).alias("split"), FEATURES, TARGET)
-
-
 def _evaluate(scores: DataFrame, rank_by: Mapping[str, str]) -> dict[tuple[str, str], SideFigures]:
     keys = ["model", "split"]
-    figures = hard_roc_auc(scores, keys).join(roc_auc(scores, keys, rank_by), keys)
+    with cached(scores):
+        figures = hard_roc_auc(scores, keys).join(roc_auc(scores, keys, rank_by), keys)
+        sides = figures.collect()
     names = [field.name for field in fields(SideFigures) if field.name in figures.columns]
     return {
-        (row.model, row.split): SideFigures(**{name: row[name] for name in names})
-        for row in figures.collect()
+        (side.model, side.split): SideFigures(**{name: side[name] for name in names})
+        for side in sides
     }

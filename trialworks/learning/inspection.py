@@ -11,6 +11,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticR
 from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.sql import DataFrame, SparkSession
 
+from trialworks.learning.holdout import HoldoutRun
 from trialworks.operators.slots import FeatureLayout
 from trialworks.sources.folders import new_work_folder
 from trialworks.sources.tables import collect_bounded, local_table
@@ -68,6 +69,17 @@ def coefficient_table(spark: SparkSession, pipeline: PipelineModel) -> DataFrame
     )
 
 
+def convergence_table(spark: SparkSession, run: HoldoutRun) -> DataFrame:
+    """The objective in each iteration of a logistic fit, beside its final training quality."""
+    quality = (run.train.n_rows, run.train.accuracy, run.train.roc_auc)
+    return local_table(
+        spark,
+        [(*step, *quality) for step in enumerate(run.model.summary.objectiveHistory)],
+        "iteration int, objective double,"
+        " n_train long, train_accuracy double, train_roc_auc double",
+    )
+
+
 def tree_nodes(spark: SparkSession, pipeline: PipelineModel) -> list[TreeNode]:
     """The nodes of a fitted tree. PySpark shows them only in the table of a saved model."""
     encoder, model = pipeline.stages

@@ -1,4 +1,4 @@
-"""Choosing between models and settings by comparing them on the same seeded splits.
+"""Choosing between models and settings by comparing them on the same records.
 
 The windows in this module span the runs of one sweep: a row per learner and seed.
 """
@@ -8,16 +8,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trialworks.functions.text import constant
+from trialworks.functions.sql import literal, named, option_at
 from trialworks.learning.classifiers import decision_tree, logistic_regression, standard_learners
+from trialworks.learning.components import logistic_on_components
 from trialworks.learning.data import LabelledRecords
+from trialworks.learning.holdout import fit_and_assess
 from trialworks.learning.sweep import Sweep
 from trialworks.operators.roc import roc_auc
-from trialworks.operators.significance import t_test
+from trialworks.operators.significance import clear_winner, t_test
 from trialworks.sources.folders import new_work_folder
+from trialworks.sources.tables import local_table
 from trialworks.vocabulary import LOGISTIC, TEST, TREE
 
 
@@ -27,24 +29,22 @@ def search_penalty(
     """Mark the penalty with the best mean test AUC; of equally good ones, the larger."""
     learners = {str(at + 1): logistic_regression(penalty) for at, penalty in enumerate(penalties)}
     sweep = _new_sweep(data, key, learners, seeds, keep_scores=True).run()
-    tested = sweep.scores().where(F.col("split") == TEST)
-    areas = roc_auc(tested, ["trial", "model"], {"test_roc_auc": "probability"})
-    candidate = F.col("model").cast("int")
+    areas = roc_auc(sweep.scores().where(f"split = '{TEST}'"), ["trial", "model"])
     runs = (
         sweep.runs()
         .join(areas, ["trial", "model"], "left")
-        .select(
-            candidate.alias("candidate"),
+        .selectExpr(
+            "int(model) AS candidate",
             "trial",
-            F.element_at(constant(list(penalties), "array<double>"), candidate).alias("penalty"),
+            f"double({option_at(penalties, 'int(model) - 1')}) AS penalty",
             "n_usable",
             "n_test",
             "n_nonzero",
             "test_accuracy",
-            "test_roc_auc",
+            "roc_auc AS test_roc_auc",
         )
     )
-    return _mark_best(runs, "candidate", "test_roc_auc", F.desc("penalty"))
+    return mark_best(runs, "candidate", "test_roc_auc", on_ties="penalty DESC")
 
 
 def search_depth(
@@ -63,30 +63,36 @@ def search_depth(
         "train_accuracy",
         "test_accuracy",
     )
-    return _mark_best(runs, "max_depth", "test_accuracy", F.asc("max_depth"))
+    return mark_best(runs, "max_depth", "test_accuracy", on_ties="max_depth")
+
+
+def mark_best(runs: DataFrame, candidate: str, metric: str, on_ties: str) -> DataFrame:
+    """Add ``is_best`` for all runs of the candidate with the highest mean of the metric.
+
+    The trials are summed in one order, so that candidates with equal results tie exactly.
+    """
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    mean = f"avg({metric}) OVER (PARTITION BY {candidate} ORDER BY trial {whole})"
+    is_best = f"rank() OVER (ORDER BY mean DESC, {on_ties}) = 1"
+    with_means = runs.selectExpr("*", f"{mean} AS mean")
+    return with_means.selectExpr(*runs.columns, f"{is_best} AS is_best")
 
 
 def pick_winner(data: LabelledRecords, key: str, seeds: Sequence[int]) -> DataFrame:
     """Both classifiers' test accuracies per trial, with a paired t-test and its winner."""
     sweep = _new_sweep(data, key, standard_learners(), seeds).run()
-    pairs = (
-        sweep.runs()
-        .groupBy("trial", "n_usable", "n_test")
-        .agg(
-            F.expr(f"max(test_accuracy) FILTER (WHERE model = '{LOGISTIC}') AS lr_accuracy"),
-            F.expr(f"max(test_accuracy) FILTER (WHERE model = '{TREE}') AS dt_accuracy"),
-        )
+    accuracies = named(
+        lr_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{LOGISTIC}')",
+        dt_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{TREE}')",
     )
-    test = t_test(pairs.selectExpr("dt_accuracy - lr_accuracy AS difference").dropna(), []).first()
-    winner = "NONE"
-    if test.significant == "YES":
-        winner = TREE if test.mean_difference > 0 else LOGISTIC
-    return pairs.withColumns(
-        {
-            "t_stat": F.lit(test.t_stat).cast("double"),
-            "t_p": F.lit(test.p_value).cast("double"),
-            "winner": F.lit(winner),
-        }
+    pairs = sweep.runs().groupBy("trial", "n_usable", "n_test").agg(*accuracies)
+    test = t_test(pairs.selectExpr("dt_accuracy - lr_accuracy AS difference").dropna(), [])
+    verdict = test.selectExpr("*", f"{clear_winner('mean_difference')} AS winner").first()
+    return pairs.selectExpr(
+        "*",
+        f"double({literal(verdict.t_stat)}) AS t_stat",
+        f"double({literal(verdict.p_value)}) AS t_p",
+        f"{literal(verdict.winner)} AS winner",
     )
 
 
@@ -96,19 +102,36 @@ def compare_speed(data: LabelledRecords, key: str, seeds: Sequence[int]) -> Data
     The first trial also pays for warming up the JVMs, so the ``steady`` figures, medians per
     model, leave it out. ``fit_slowdown`` is the steady fit time relative to the faster model.
     """
-    sweep = _new_sweep(data, key, standard_learners(), seeds).run(concurrent_trials=1)
-
-    def steady(seconds: str) -> Column:
-        warm = F.when(~F.col("is_warm_up"), F.col(seconds))
-        return F.median(warm).over(Window.partitionBy("model"))
-
-    fastest = F.min("steady_fit_sec").over(Window.partitionBy())
+    sweep = _new_sweep(data, key, standard_learners(), seeds).run(concurrent_fits=1)
+    steady = [
+        f"median(if(is_warm_up, NULL, {seconds})) OVER (PARTITION BY model) AS steady_{seconds}"
+        for seconds in ("fit_sec", "score_sec")
+    ]
     return (
         sweep.runs()
         .select("trial", "model", "n_usable", "n_test", "encode_sec", "fit_sec", "score_sec")
-        .withColumn("is_warm_up", F.col("trial") == seeds[0])
-        .withColumns({"steady_fit_sec": steady("fit_sec"), "steady_score_sec": steady("score_sec")})
-        .withColumn("fit_slowdown", F.try_divide("steady_fit_sec", fastest))
+        .selectExpr("*", f"trial = {seeds[0]} AS is_warm_up")
+        .selectExpr("*", *steady)
+        .selectExpr("*", "try_divide(steady_fit_sec, min(steady_fit_sec) OVER ()) AS fit_slowdown")
+    )
+
+
+def compare_scaling(data: LabelledRecords, test_records: DataFrame) -> DataFrame:
+    """Logistic regression on the leading components of unscaled and of standardized features."""
+    learners = {
+        "unscaled": logistic_on_components(standardize=False),
+        "scaled": logistic_on_components(standardize=True),
+    }
+    rows = []
+    for variant, run in fit_and_assess(data, learners, test_records, assess_train=False).items():
+        share = float(sum(run.model.stages[-2].explainedVariance))
+        test = run.test
+        rows.append((variant, run.train.n_rows, test.n_rows, share, test.accuracy, test.roc_auc))
+    return local_table(
+        data.spark,
+        rows,
+        "variant string, n_train long, n_test long, variance_share double,"
+        " test_accuracy double, test_roc_auc double",
     )
 
 
@@ -119,15 +142,4 @@ def _new_sweep(
     seeds: Sequence[int],
     keep_scores: bool = False,
 ) -> Sweep:
-    path = new_work_folder(data.records.sparkSession, "sweep")
-    return Sweep(data, key, learners, seeds, path, keep_scores)
-
-
-def _mark_best(runs: DataFrame, candidate: str, metric: str, on_ties: Column) -> DataFrame:
-    its_trials = Window.partitionBy(candidate).orderBy("trial")
-    whole = its_trials.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        runs.withColumn("mean", F.avg(metric).over(whole))
-        .withColumn("is_best", F.rank().over(Window.orderBy(F.desc("mean"), on_ties)) == 1)
-        .drop("mean")
-    )
+    return Sweep(data, key, learners, seeds, new_work_folder(data.spark, "sweep"), keep_scores)

@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from trialworks.learning.classifiers import score_examples, timed
-from trialworks.learning.data import (
-    LabelledRecords,
-    cached,
-    collect_level_counts,
-    map_concurrently,
-    room_for_fits,
-)
-from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
+from pyspark.sql import DataFrame
+
+from trialworks.functions.sql import literal
+from trialworks.learning.classifiers import room_for_fits, score_examples, timed
+from trialworks.learning.data import Encoding, LabelledRecords, learn_encodings
 from trialworks.learning.inspection import model_figures
-from trialworks.operators.levels import LevelLists
-from trialworks.operators.profiling import stack_columns
 from trialworks.operators.splits import is_train, split_name
-from trialworks.schema import LABEL
+from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
 from trialworks.sources.folders import child_names, publishing, write_small_file
 from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
@@ -36,6 +27,10 @@ RUN_COLUMNS = (
     f" {COEFFICIENTS} string, model_intercept double, n_nonzero int,"
     " tree_depth int, num_nodes int"
 )
+SCORE_COLUMNS = (
+    "trial long, model string, split string,"
+    " label int, raw_score double, probability double, prediction int"
+)
 
 
 @dataclass(frozen=True)
@@ -54,68 +49,57 @@ class Sweep:
     path: str
     keep_scores: bool = False
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.data.records.sparkSession
-
     def pending(self) -> list[tuple[int, str]]:
         """The trials and learners that are not stored yet, in the order they are due."""
-        stored = set(child_names(self.spark, self.path))
+        stored = set(child_names(self.data.spark, self.path))
         due = [(seed, name) for seed in self.seeds for name in self.learners]
         return [run for run in due if _run_folder(*run) not in stored]
 
-    def run(self, max_runs: int | None = None, concurrent_trials: int | None = None) -> Sweep:
+    def run(self, max_runs: int | None = None, concurrent_fits: int | None = None) -> Sweep:
         """Do the pending runs, or only the next ``max_runs`` of them.
 
-        Trials run side by side while one alone would leave the cluster idle. That lengthens
-        each run's recorded seconds; pass ``concurrent_trials=1`` to time them undisturbed.
+        One pass learns every trial's encoding, each from its own train side. A trial is then
+        encoded once for all its learners. Fits run side by side while one alone would leave the
+        cluster idle, which lengthens their recorded seconds; ``concurrent_fits=1`` avoids that.
         """
         trials: dict[int, list[str]] = {}
         for seed, name in self.pending()[:max_runs]:
             trials.setdefault(seed, []).append(name)
         if not trials:
             return self
-        encoders, n_usable = self._learn_encoders(trials)
-        facts = {"attempt": self._next_attempt(n_usable), "n_usable": n_usable}
-        map_concurrently(
-            self.spark,
-            lambda seed: self._run_trial(seed, encoders[seed], trials[seed], facts),
-            trials,
-            concurrent_trials or room_for_fits(self.data.records),
-        )
+        data = self.data
+        train_sides = [is_train(self.key, seed) for seed in trials]
+        whole, *per_trial = learn_encodings(data.records, data.schema, data.classes, train_sides)
+        encodings = dict(zip(trials, per_trial, strict=True))
+        facts = {"attempt": self._next_attempt(whole.n_rows), "n_usable": whole.n_rows}
+        room = concurrent_fits or room_for_fits(data.spark, whole.n_rows)
+        room_per_trial = max(1, room // len(trials))
+
+        def run_trial(seed: int) -> None:
+            self._run_trial(seed, encodings[seed], trials[seed], facts, room_per_trial)
+
+        with default_settings(data.spark, WIDE_ROW_SETTINGS):
+            map_concurrently(data.spark, run_trial, trials, room)
         return self
 
     def runs(self) -> DataFrame:
         """One row of ``RUN_COLUMNS`` per stored run."""
-        return self.spark.read.schema(RUN_COLUMNS).json(f"{self.path}/run_*/run.json")
+        return self.data.spark.read.schema(RUN_COLUMNS).json(self._stored("run.json"))
 
     def scores(self) -> DataFrame:
-        """``trial, model, split, label, raw_score, probability, prediction`` of the stored runs."""
-        return self.spark.read.parquet(f"{self.path}/run_*/scores")
-
-    def _learn_encoders(self, seeds: Iterable[int]) -> tuple[dict[int, FeatureEncoder], int]:
-        """Learn each trial's encoding from its own train side, all in one pass over the records."""
-        schema = self.data.schema
-        flags = {f"_in_train{at}": is_train(self.key, seed) for at, seed in enumerate(seeds)}
-        stacked = stack_columns(
-            self.data.records.withColumns(flags), [*schema.symbolic, LABEL], "name", "level", flags
-        )
-        counts = collect_level_counts(
-            stacked.groupBy("name", "level").agg(
-                F.count("*").alias("n_rows"), *[F.count_if(flag).alias(flag) for flag in flags]
-            )
-        )
-        encoders = {}
-        for seed, flag in zip(seeds, flags, strict=True):
-            in_train = [(row.name, row.level, row[flag]) for row in counts]
-            levels = LevelLists.from_counts(schema.symbolic, in_train)
-            encoders[seed] = FeatureEncoder.of(schema, levels, self.data.classes)
-        return encoders, sum(row.n_rows for row in counts if row.name == LABEL)
+        """The ``SCORE_COLUMNS`` of every record in every stored run."""
+        return self.data.spark.read.schema(SCORE_COLUMNS).parquet(*self._stored("scores"))
+
+    def _stored(self, part: str) -> list[str]:
+        """A part of each stored run of this sweep; the folder may also hold other seeds' runs."""
+        own = {_run_folder(seed, name) for seed in self.seeds for name in self.learners}
+        folders = child_names(self.data.spark, self.path)
+        return [f"{self.path}/{folder}/{part}" for folder in folders if folder in own]
 
     def _next_attempt(self, n_usable: int) -> int:
-        if not child_names(self.spark, self.path, "run_*"):
+        if not self._stored("run.json"):
             return 1
-        last_attempt, n_before = self.runs().agg(F.max("attempt"), F.max("n_usable")).first()
+        last_attempt, n_before = self.runs().selectExpr("max(attempt)", "max(n_usable)").first()
         if n_before != n_usable:
             raise ValueError(
                 f"the runs in {self.path} were made from {n_before} records, not {n_usable}"
@@ -123,30 +107,30 @@ class Sweep:
         return last_attempt + 1
 
     def _run_trial(
-        self, seed: int, encoder: FeatureEncoder, names: Sequence[str], facts: Mapping[str, object]
-    ) -> None:
-        records = self.data.records.withColumn("_split", split_name(self.key, seed))
-        encoded = encoder.transform(records).selectExpr("_split AS split", FEATURES, TARGET)
-        with cached(encoded) as examples:
-            n_train, encode_sec = timed(examples.where(F.col("split") == TRAIN).count)
-            shared = {**facts, "n_test": facts["n_usable"] - n_train, "encode_sec": encode_sec}
-            for name in names:
-                self._run_learner(seed, name, examples, shared)
-
-    def _run_learner(
-        self, seed: int, name: str, examples: DataFrame, facts: Mapping[str, object]
+        self, seed: int, encoding: Encoding, names: Sequence[str], facts: dict, n_threads: int
     ) -> None:
+        records = self.data.records.selectExpr("*", f"{split_name(self.key, seed)} AS _split")
+        with encoding.examples(records, ["_split AS split"]) as examples:
+            n_rows, encode_sec = timed(examples.count)
+            shared = facts | {"n_test": n_rows - encoding.n_rows, "encode_sec": encode_sec}
+            map_concurrently(
+                self.data.spark,
+                lambda name: self._run_learner(seed, name, examples, shared),
+                names,
+                n_threads,
+            )
+
+    def _run_learner(self, seed: int, name: str, examples: DataFrame, facts: dict) -> None:
         learner = self.learners[name].copy()
-        model, fit_sec = timed(learner.fit, examples.where(F.col("split") == TRAIN))
-        scores = score_examples(model, examples, ["split"]).withColumns(
-            {"trial": F.lit(seed).cast("long"), "model": F.lit(name)}
-        )
-        run = {"trial": seed, "model": name, "fit_sec": fit_sec, **facts, **model_figures(model)}
+        model, fit_sec = timed(learner.fit, examples.where(f"split = '{TRAIN}'"))
+        run = {"trial": seed, "model": name, "fit_sec": fit_sec} | facts | model_figures(model)
         if isinstance(model, LogisticRegressionModel):
             run["n_nonzero"] = int(model.coefficients.numNonzeros())
-        with publishing(self.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
+        keep = [f"{seed}L AS trial", f"{literal(name)} AS model", "split"]
+        scores = score_examples(model, examples, keep)
+        with publishing(self.data.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
             accuracies, run["score_sec"] = timed(self._assess, scores, staging)
-            write_small_file(self.spark, f"{staging}/run.json", json.dumps(run | accuracies))
+            write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))
 
     def _assess(self, scores: DataFrame, folder: str) -> dict[str, float | None]:
         if self.keep_scores:

@@ -5,21 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import constant
+from trialworks.functions.sql import array, lookup, named, option_at
 from trialworks.operators.ordered import (
     BLOCK,
     block_borders,
     with_running_totals,
     with_value_blocks,
 )
-from trialworks.operators.results import SERIES_KEY, only_metrics
+from trialworks.operators.results import only_metrics
 from trialworks.operators.salted import with_group_aggregates
-from trialworks.operators.z_scores import POOL_KEY, pool_scale, trial_stretch
+from trialworks.operators.z_scores import TRIAL_STRETCH, with_z_scores
+from trialworks.session import shuffle_partitions
 from trialworks.sources.tables import materialize
-from trialworks.vocabulary import MEASURES, QUALITY_METRICS
+from trialworks.vocabulary import MEASURES, POOL_KEY, QUALITY_METRICS, SERIES_KEY
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -33,59 +34,60 @@ def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     """Exact, linearly interpolated quartiles with Tukey's whiskers and outlier counts.
 
     Spark's ``percentile`` holds a whole group in one task's memory, so the quartiles are read
-    off distributed ranks instead.
+    off distributed ranks instead, and handed back to each block of their group.
     """
-    ties = materialize(results.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    ties = materialize(results.groupBy(*keys, "value").agg(*named(n="count(*)")))
     blocked = with_value_blocks(ties, "value", block_borders(ties, "value"))
-    ranked = with_running_totals(blocked, keys, ["value"], ["n"])
-    quartiles = [_quantile(share).alias(name) for name, share in QUARTILES.items()]
+    quantiles = {name: _quantile(share) for name, share in QUARTILES.items()}
+    quartiles = (
+        with_running_totals(blocked, keys, "value", ["n"])
+        .groupBy(*keys)
+        .agg(*named(**quantiles, blocks=f"collect_set({BLOCK})"))
+        .selectExpr(*keys, *QUARTILES, f"explode(blocks) AS {BLOCK}")
+    )
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
+    figures = named(
+        n_trials="sum(n)",
+        whisker_low="min(if(is_low, q1, least(value, q1)))",
+        **{name: f"max({name})" for name in QUARTILES},
+        whisker_high="max(if(is_high, q3, greatest(value, q3)))",
+        n_low_outliers="sum(if(is_low, n, 0))",
+        n_high_outliers="sum(if(is_high, n, 0))",
+    )
     return (
-        with_group_aggregates(ranked, keys, BLOCK, *quartiles)
-        .withColumns(
-            {
-                "is_low": F.expr(f"(q1 - {reach}) - value > {FENCE_TOLERANCE}"),
-                "is_high": F.expr(f"value - (q3 + {reach}) > {FENCE_TOLERANCE}"),
-            }
+        blocked.join(quartiles, [*keys, BLOCK])
+        .selectExpr(
+            "*",
+            f"(q1 - {reach}) - value > {FENCE_TOLERANCE} AS is_low",
+            f"value - (q3 + {reach}) > {FENCE_TOLERANCE} AS is_high",
         )
         .groupBy(*keys)
-        .agg(
-            F.expr("sum(n) AS n_trials"),
-            F.expr("min(if(is_low, q1, least(value, q1))) AS whisker_low"),
-            *[F.max(name).alias(name) for name in QUARTILES],
-            F.expr("max(if(is_high, q3, greatest(value, q3))) AS whisker_high"),
-            F.expr("sum(if(is_low, n, 0)) AS n_low_outliers"),
-            F.expr("sum(if(is_high, n, 0)) AS n_high_outliers"),
-        )
+        .agg(*figures)
     )
 
 
 def radar_polygons(results: DataFrame) -> DataFrame:
     """Per model and side, the mean of each measure on its own axis; the last point closes it."""
     axes = sorted(MEASURES)
-    corners = [
-        {"measure": measure, "angle": 2 * math.pi * at / len(axes)}
-        for at, measure in enumerate(axes)
-    ]
-    outline = constant([*corners, corners[0]], "array<struct<measure: string, angle: double>>")
-    means = ", ".join(
-        f"'{measure}', avg(value) FILTER (WHERE endswith(metric, '_{measure}'))" for measure in axes
-    )
+    corners = [*axes, axes[0]]
+    angles = [2 * math.pi * axes.index(measure) / len(axes) for measure in corners]
+    means = array(f"avg(value) FILTER (WHERE endswith(metric, '_{name}'))" for name in corners)
+    labels = {metric: metric.replace("_", " ").title() for metric in QUALITY_METRICS}
+    metric = f"concat(split, '_', {option_at(corners, 'point_no')})"
     return (
         only_metrics(results, QUALITY_METRICS)
-        .groupBy("experiment_id", "model", F.substring_index("metric", "_", 1).alias("split"))
-        .agg(F.expr(f"map({means}) AS means"))
-        .select("*", F.posexplode(outline).alias("point_no", "corner"))
-        .withColumn("metric", F.concat_ws("_", "split", "corner.measure"))
+        .groupBy("experiment_id", "model", *named(split="substring_index(metric, '_', 1)"))
+        .agg(*named(means=means))
+        .selectExpr("*", "posexplode(means) AS (point_no, mean)")
         .selectExpr(
             "experiment_id",
             "model",
             "split",
             "point_no",
-            "metric",
-            "initcap(replace(metric, '_', ' ')) AS axis_label",
-            "corner.angle",
-            "means[corner.measure] AS mean",
+            f"{metric} AS metric",
+            f"{lookup(labels, metric)} AS axis_label",
+            f"{option_at(angles, 'point_no')} AS angle",
+            "mean",
         )
     )
 
@@ -93,44 +95,39 @@ def radar_polygons(results: DataFrame) -> DataFrame:
 def z_score_densities(results: DataFrame, n_points: int = 100) -> DataFrame:
     """A Gaussian kernel density of each model's z-scores, with Scott's bandwidth.
 
-    The height of a kernel at a grid point doesn't change when values become z-scores. So the
-    kernels are summed on the values, one sum per grid point within a single aggregation, and
-    only the finished curves are rescaled.
+    Every z-score adds to every grid point of its curve. That work far exceeds the size of the
+    rows, so they are spread over all tasks first, and summed there before the next shuffle.
     """
     keys = [*POOL_KEY, "model"]
     shaped = with_group_aggregates(
-        results,
+        with_z_scores(results),
         keys,
-        trial_stretch(),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS width"),
-    ).where("lowest < highest AND width > 0")
-    step = f"((highest - lowest) / width + {2 * DENSITY_MARGIN}) / {n_points - 1}"
-    heights = ", ".join(f"avg(exp(-pow({at} * step - place, 2) / 2))" for at in range(n_points))
-    curves = (
-        shaped.withColumns(
-            {"step": F.expr(step), "place": F.expr(f"(value - lowest) / width + {DENSITY_MARGIN}")}
-        )
-        .groupBy(*keys, "lowest", "width", "step")
-        .agg(F.expr(f"array({heights}) AS heights"))
+        TRIAL_STRETCH,
+        lowest="min(z_score)",
+        highest="max(z_score)",
+        bandwidth="stddev_samp(z_score) * pow(count(*), -0.2D)",
+        varies="min(value) < max(value)",
+    )
+    margin = f"{DENSITY_MARGIN} * bandwidth"
+    z = f"lowest - {margin} + (highest - lowest + 2 * {margin}) * point_no / {n_points - 1}"
+    curve = named(
+        z="max(z)",
+        density="avg(exp(-distance * distance / 2)) / (max(bandwidth) * sqrt(2 * pi()))",
+        bandwidth="max(bandwidth)",
     )
     return (
-        curves.join(results.groupBy(*POOL_KEY).agg(*pool_scale()), list(POOL_KEY))
-        .select("*", F.posexplode("heights").alias("point_no", "height"))
-        .selectExpr(
-            *keys,
-            "point_no",
-            f"(lowest - centre + (point_no * step - {DENSITY_MARGIN}) * width) / unit AS z",
-            "height * unit / (width * sqrt(2 * pi())) AS density",
-            "width / unit AS bandwidth",
-        )
+        shaped.where("varies AND bandwidth > 0")
+        .repartition(shuffle_partitions(results.sparkSession), *keys, F.expr(TRIAL_STRETCH))
+        .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
+        .selectExpr("*", f"{z} AS z", f"({z} - z_score) / bandwidth AS distance")
+        .groupBy(*keys, "point_no")
+        .agg(*curve)
     )
 
 
-def _quantile(share: float) -> Column:
+def _quantile(share: float) -> str:
     """Aggregate over ranked ties: the value at position ``share * (n - 1)``, counted from 0."""
     position = f"{share}D * (n_total - 1)"
-    below = F.expr(f"min(value) FILTER (WHERE n_so_far > floor({position}))")
-    above = F.expr(f"min(value) FILTER (WHERE n_so_far > ceil({position}))")
-    return below + F.expr(f"max({position} - floor({position}))") * (above - below)
+    below = f"min(value) FILTER (WHERE n_so_far > floor({position}))"
+    above = f"min(value) FILTER (WHERE n_so_far > ceil({position}))"
+    return f"{below} + max({position} - floor({position})) * ({above} - {below})"

@@ -6,27 +6,29 @@ A vector is written without spaces, sparse as ``(<width>,[<slots>],[<values>])``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trialworks.functions.numbers import parse_decimal, population_std
-from trialworks.functions.text import matches
-from trialworks.operators.report_parsing import LINE_KEY, with_run
+from trialworks.functions.numbers import is_finite, population_std
+from trialworks.functions.sql import matches, named
+from trialworks.operators.report_parsing import LINE_KEY, RUN_HEADING, under_headings
 from trialworks.vocabulary import COEFFICIENTS
 
 # The lists are matched by their characters only and checked item by item afterwards: a
 # repeated group in a regular expression would overflow the stack on a long vector.
+_SLOTS = r"\[(?![,0-9]*[0-9]{10})[,0-9]*+\]"
 _VALUES = r"\[[-+.,0-9eE]*+\]"
-_SPARSE = rf"{COEFFICIENTS}: \([0-9]{{1,9}},\[[,0-9]*+\],{_VALUES}\)"
-_DENSE = f"{COEFFICIENTS}: {_VALUES}"
+_SPARSE = rf"\([0-9]{{1,9}},{_SLOTS},{_VALUES}\)"
+
+# Every valid vector gets an entry in this slot, by which the vectors can be counted.
+_MARKER_SLOT = -1
 
 
 def coefficient_rows(lines: DataFrame) -> DataFrame:
     """One row per vector line and non-zero slot, with the trial of the heading before it."""
-    listed = with_run(lines, _lists_vector(f"{_SPARSE}|{_DENSE}"))
+    wanted = _lists_vector(f"{_SPARSE}|{_VALUES}")
     return (
-        _parse_vectors(listed)
-        .select(*LINE_KEY, "trial", "width", F.inline("entries"))
+        _entries(under_headings(lines, RUN_HEADING, wanted, line="line"))
+        .where(f"slot != {_MARKER_SLOT}")
         .select(*LINE_KEY, "slot", "trial", "width", "coefficient")
     )
 
@@ -35,24 +37,20 @@ def slot_stability(lines: DataFrame) -> DataFrame:
     """Sign counts, mean and spread of each slot over an experiment's sparse vectors of one width.
 
     Unlisted slots are zeros that count. They are never written out: the moments of the non-zero
-    values are combined with the number of models, which an extra entry per vector supplies.
+    values are combined with the number of models. The window spans the slots of one model.
     """
-    counted = F.expr("array_append(entries, struct(-1 AS slot, 0D AS coefficient))")
-    slots = (
-        _parse_vectors(lines.where(_lists_vector(_SPARSE)))
-        .select("experiment_id", "width", F.inline(counted))
-        .groupBy("experiment_id", "width", "slot")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr("count_if(coefficient > 0) AS n_positive"),
-            F.avg("coefficient").alias("centre"),
-            population_std("coefficient").alias("spread"),
-        )
+    moments = named(
+        n="count(*)",
+        n_positive="count_if(coefficient > 0)",
+        centre="avg(coefficient)",
+        spread=population_std("coefficient"),
     )
-    one_model_wide = Window.partitionBy("experiment_id", "width")
     return (
-        slots.withColumn("n_models", F.max("n").over(one_model_wide))
-        .where("slot >= 0")
+        _entries(lines.where(_lists_vector(_SPARSE)))
+        .groupBy("experiment_id", "width", "slot")
+        .agg(*moments)
+        .selectExpr("*", "max(n) OVER (PARTITION BY experiment_id, width) AS n_models")
+        .where(f"slot != {_MARKER_SLOT}")
         .selectExpr(
             "experiment_id",
             "width",
@@ -66,44 +64,36 @@ def slot_stability(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lists_vector(pattern: str) -> Column:
-    line = F.col("line")
-    return line.startswith(COEFFICIENTS) & matches(line, pattern)
-
-
-def _parse_vectors(listed: DataFrame) -> DataFrame:
-    """Keep the lines with a valid vector, adding its ``width`` and its non-zero ``entries``."""
-
-    def items(pattern: str) -> Column:
-        text = F.regexp_extract("line", pattern, 1)
-        return F.when(text == "", F.array()).otherwise(F.split(text, ","))
+def _lists_vector(pattern: str) -> str:
+    whole_line = matches("line", f"{COEFFICIENTS}: (?:{pattern})")
+    return f"(startswith(line, '{COEFFICIENTS}') AND {whole_line})"
 
-    def parse_slot(text: Column) -> Column:
-        return F.when(F.length(text).between(1, 9), text.cast("int"))
 
-    parts = listed.withColumns(
-        {
-            "stated_width": F.regexp_substr("line", F.lit(r"(?<=\()[0-9]+")).cast("int"),
-            "slots": F.transform(items(r"\[([,0-9]*+)\],"), parse_slot),
-            "values": F.transform(items(r"\[([^\]]*+)\]\)?$"), parse_decimal),
-        }
-    )
+def _entries(listed: DataFrame) -> DataFrame:
+    """``width, slot, coefficient`` for the marker and the non-zero slots of each valid vector."""
+    is_sparse = "endswith(line, ')')"
+    stated_width = "int(substring_index(substring_index(line, ',', 1), '(', -1))"
+    stated_slots = _items("substring_index(substring_index(line, ']', 1), '[', -1)", "int")
+    values = _items("substring_index(substring_index(line, '[', -1), ']', 1)", "double")
+    is_valid = f"""size(slots) = size(values)
+        AND forall(values, value -> {is_finite("value")})
+        AND forall(slots, slot -> slot < width)
+        AND slots = array_distinct(sort_array(slots))"""
+    entries = f"arrays_zip(array_append(slots, {_MARKER_SLOT}), array_append(values, 1D))"
     # A generator that yields no row drops the invalid lines. A filter would be pushed below
     # the parsing and repeat it for every condition.
-    vector = F.expr(
-        """inline(CASE
-            WHEN exists(values, value -> value IS NULL) THEN NULL
-            WHEN stated_width IS NULL THEN array(struct(
-                size(values) AS width,
-                transform(values, (value, at) -> struct(at AS slot, value AS coefficient))
-                    AS entries))
-            WHEN size(slots) = size(values) AND forall(slots, slot -> slot < stated_width)
-                AND slots = sort_array(array_distinct(slots)) THEN array(struct(
-                stated_width AS width,
-                zip_with(slots, values, (at, value) -> struct(at AS slot, value AS coefficient))
-                    AS entries))
-        END)"""
-    )
-    return parts.select(*listed.drop("line").columns, vector).withColumn(
-        "entries", F.expr("filter(entries, entry -> entry.coefficient != 0)")
+    return (
+        listed.selectExpr("*", f"{values} AS values")
+        .selectExpr(
+            "*",
+            f"if({is_sparse}, {stated_width}, size(values)) AS width",
+            f"if({is_sparse}, {stated_slots}, sequence(0, size(values) - 1)) AS slots",
+        )
+        .selectExpr("*", f"inline(if({is_valid}, {entries}, NULL)) AS (slot, coefficient)")
+        .where("coefficient != 0")
     )
+
+
+def _items(listed: str, item_type: str) -> str:
+    """A comma-separated list as an array, with null for what isn't of the type."""
+    return f"try_cast(if({listed} = '', array(), split({listed}, ',')) AS array<{item_type}>)"

@@ -8,87 +8,84 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import ratio_or_zero
+from trialworks.functions.sql import named
 
+IS_CLASSIFIED = "label IS NOT NULL AND prediction IS NOT NULL"
+IS_TWO_CLASS = "label IN (0, 1) AND prediction IN (0, 1)"
 
-def is_classified() -> Column:
-    return F.expr("label IS NOT NULL AND prediction IS NOT NULL")
 
+def confusion_cells(scored: DataFrame, keys: Sequence[str], all_groups: bool = False) -> DataFrame:
+    """``n_rows`` per group, label and prediction, over the rows that have both.
 
-def is_two_class() -> Column:
-    return F.expr("label IN (0, 1) AND prediction IN (0, 1)")
-
-
-def confusion_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_rows`` per group, label and prediction, over the rows that have both."""
-    cells = scored.where(is_classified()).groupBy(*keys, "label", "prediction")
-    return cells.agg(F.count("*").alias("n_rows"))
+    With ``all_groups`` the other rows leave cells of 0 rows, so that no group goes missing.
+    """
+    rows = scored if all_groups else scored.where(IS_CLASSIFIED)
+    cells = rows.groupBy(*keys, "label", "prediction")
+    return cells.agg(*named(n_rows=f"count_if({IS_CLASSIFIED})"))
 
 
 def with_label_shares(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each cell's share of its group's rows with the same label."""
-    same_label = Window.partitionBy(*keys, "label")
-    return cells.withColumn("label_share", F.col("n_rows") / F.sum("n_rows").over(same_label))
+    same_label = f"OVER (PARTITION BY {', '.join(keys)}, label)"
+    return cells.selectExpr("*", f"n_rows / sum(n_rows) {same_label} AS label_share")
 
 
 def class_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and weight of each class that occurs as label or as prediction."""
-    group = Window.partitionBy(*keys)
-    weight = F.col("n_labelled") / F.sum("n_labelled").over(group)
-    return _classes(cells, keys).withColumn("weight", weight)
+    weight = f"n_labelled / sum(n_labelled) OVER (PARTITION BY {', '.join(keys)})"
+    return _classes(cells, keys).selectExpr("*", f"{weight} AS weight")
 
 
 def weighted_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, accuracy, and precision, recall and F1 weighted by class size."""
-    return (
-        _classes(cells, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(n_labelled) AS n_rows"),
-            F.expr("sum(n_correct) / sum(n_labelled) AS accuracy"),
-            F.expr("sum(class_precision * n_labelled) / sum(n_labelled) AS weighted_precision"),
-            F.expr("sum(n_correct) / sum(n_labelled) AS weighted_recall"),
-            F.expr("sum(class_f1 * n_labelled) / sum(n_labelled) AS weighted_f1"),
-        )
+    figures = named(
+        n_rows="sum(n_labelled)",
+        accuracy="try_divide(sum(n_correct), sum(n_labelled))",
+        weighted_precision="try_divide(sum(class_precision * n_labelled), sum(n_labelled))",
+        weighted_recall="try_divide(sum(n_correct), sum(n_labelled))",
+        weighted_f1="try_divide(sum(class_f1 * n_labelled), sum(n_labelled))",
     )
+    return _classes(cells, keys).groupBy(*keys).agg(*figures)
 
 
 def hard_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Accuracy, and the ROC AUC of the 0/1 predictions themselves: a curve of a single point."""
+    figures = named(
+        n_rows="count(*)",
+        accuracy="avg(int(label = prediction))",
+        true_positive_rate="avg(prediction) FILTER (WHERE label = 1)",
+        false_positive_rate="avg(prediction) FILTER (WHERE label = 0)",
+    )
     return (
-        scored.where(is_two_class())
+        scored.where(IS_TWO_CLASS)
         .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(int(label = prediction)) AS accuracy"),
-            F.expr("avg(prediction) FILTER (WHERE label = 1) AS true_positive_rate"),
-            F.expr("avg(prediction) FILTER (WHERE label = 0) AS false_positive_rate"),
-        )
-        .withColumn("roc_auc_hard", F.expr("(1 + true_positive_rate - false_positive_rate) / 2"))
+        .agg(*figures)
+        .selectExpr("*", "(1 + true_positive_rate - false_positive_rate) / 2 AS roc_auc_hard")
     )
 
 
 def _classes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Book every cell on its true and on its predicted class."""
-    bookings = F.expr(
-        """inline(array(
-            struct(label AS class_id, n_rows AS n_labelled, 0L AS n_predicted,
-                   if(label = prediction, n_rows, 0L) AS n_correct),
-            struct(prediction AS class_id, 0L AS n_labelled, n_rows AS n_predicted,
-                   0L AS n_correct)))"""
+    """Book every cell on its true and on its predicted class.
+
+    The few cells of a group are brought together once; no later step per group shuffles again.
+    """
+    counts = named(
+        n_labelled="sum(if(role = 0, n_rows, 0))",
+        n_predicted="sum(if(role = 1, n_rows, 0))",
+        n_correct="sum(if(role = 0 AND label = prediction, n_rows, 0))",
+    )
+    figures = named(
+        class_precision=ratio_or_zero("n_correct", "n_predicted"),
+        class_recall=ratio_or_zero("n_correct", "n_labelled"),
+        class_f1=ratio_or_zero("2 * n_correct", "n_labelled + n_predicted"),
     )
     return (
-        cells.select(*keys, bookings)
+        cells.repartition(*keys)
+        .selectExpr("*", "posexplode(array(label, prediction)) AS (role, class_id)")
         .groupBy(*keys, "class_id")
-        .agg(*[F.sum(name).alias(name) for name in ("n_labelled", "n_predicted", "n_correct")])
-        .withColumns(
-            {
-                "class_precision": ratio_or_zero("n_correct", "n_predicted"),
-                "class_recall": ratio_or_zero("n_correct", "n_labelled"),
-                "class_f1": F.expr("2 * n_correct / (n_labelled + n_predicted)"),
-            }
-        )
+        .agg(*counts)
+        .select("*", *figures)
     )

@@ -1,4 +1,4 @@
-"""Headerless CSV lines: typed records, rejected lines and inferred field types.
+"""Headerless CSV lines as typed records or as rejected lines.
 
 A line is split at every comma. Quotes mean nothing, spaces in text are kept, an empty field is
 null, and the last field is the label. All functions read the column ``line``.
@@ -9,18 +9,24 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import INTEGER_PATTERN, parse_decimal
-from trialworks.functions.text import constant, matches, option_at, quoted
+from trialworks.functions.numbers import parse_decimal
+from trialworks.functions.sql import matches, one_of, option_at, quoted
 from trialworks.schema import RecordSchema
 
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
+FIELDS = "split(line, ',')"
+LAST_FIELD = "substring_index(line, ',', -1)"
+
 # The usual way to write a number: valid and finite without a closer look.
-_PLAIN_NUMBER = r" ?+-?+[0-9]{1,18}+[.]?+[0-9]*+"
+_PLAIN_NUMBER = " ?+-?+[0-9]{1,18}+[.]?+[0-9]*+"
+_ANY_TEXT = "[^,]*+"
+# Spark's CSV parser always has a quote character. Unicode reserves this one as never being text.
+_WITHOUT_QUOTING = {"quote": "\ufffe"}
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,16 @@ class LineLayout:
         columns = iter(self.schema.columns)
         return [None if at in self.skipped else next(columns) for at in range(self.n_fields)]
 
+    @property
+    def numeric_fields(self) -> list[int]:
+        continuous = set(self.schema.continuous)
+        return [at for at, name in enumerate(self.names) if name in continuous]
+
+    @property
+    def required_fields(self) -> list[int]:
+        used = [at for at in range(self.n_fields) if at not in self.skipped]
+        return [] if self.allow_empty else used
+
     @classmethod
     def by_position(
         cls, n_fields: int, skipped: Collection[int], text_fields: Collection[int]
@@ -53,143 +69,56 @@ class LineLayout:
         return cls(RecordSchema(tuple(names.values()), symbolic), passed_over, allow_empty=False)
 
 
-def field_count() -> Column:
-    return F.size(_fields())
+def has_fields(n_fields: int) -> str:
+    return matches("line", ",".join([_ANY_TEXT] * n_fields))
 
 
-def fits(layout: LineLayout) -> Column:
+def fits(layout: LineLayout) -> str:
     """Whether the line has the layout's number of fields and a valid value in each.
 
     One regular expression passes the ordinary lines; only the rest is checked field by field.
     """
-    text = "[^,]*+" if layout.allow_empty else "[^,]++"
-    patterns = {None: "[^,]*+"} | dict.fromkeys(layout.schema.continuous, _PLAIN_NUMBER)
-    ordinary = matches(F.col("line"), ",".join(patterns.get(name, text) for name in layout.names))
-    return ordinary | ((field_count() == layout.n_fields) & (_first_bad_field(layout) < 0))
+    number = f"(?:{_PLAIN_NUMBER})?+" if layout.allow_empty else _PLAIN_NUMBER
+    patterns = (
+        dict.fromkeys(range(layout.n_fields), _ANY_TEXT)
+        | dict.fromkeys(layout.required_fields, "[^,]++")
+        | dict.fromkeys(layout.numeric_fields, number)
+    )
+    ordinary = matches("line", ",".join(patterns.values()))
+    return f"({ordinary} OR ({has_fields(layout.n_fields)} AND {_first_bad_field(layout)} < 0))"
 
 
 def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """The lines that fit as typed records, after whatever other columns they came with."""
-    carried = [quoted(name) for name in lines.columns if name != "line"]
-    continuous = set(layout.schema.continuous)
-    typed = [
-        f"try_cast(get(_fields, {at}) AS {'double' if name in continuous else 'string'})"
-        f" AS {quoted(name)}"
-        for at, name in enumerate(layout.names)
-        if name is not None
-    ]
-    fields = F.transform(_fields(), lambda text: F.when(text != "", text))
-    return lines.where(fits(layout)).withColumn("_fields", fields).selectExpr(*carried, *typed)
+    numeric = set(layout.numeric_fields)
+    types = [f"f{at} {'double' if at in numeric else 'string'}" for at in range(layout.n_fields)]
+    columns = [f"_fields.f{at} AS {quoted(name)}" for at, name in enumerate(layout.names) if name]
+    return (
+        lines.where(fits(layout))
+        .withColumn("_fields", F.from_csv("line", ", ".join(types), _WITHOUT_QUOTING))
+        .selectExpr(*_carried(lines), *columns)
+    )
 
 
 def rejected_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """The lines that don't fit, with ``reason``, ``n_fields`` and the first bad ``attribute``."""
-    carried = [quoted(name) for name in lines.columns if name != "line"]
-    right_count = field_count() == layout.n_fields
-    return lines.where(~fits(layout)).select(
-        *carried,
-        F.when(right_count, BAD_NUMBER).otherwise(FIELD_COUNT).alias("reason"),
-        field_count().alias("n_fields"),
-        F.when(right_count, option_at(layout.names, _first_bad_field(layout))).alias("attribute"),
+    right_count = f"size({FIELDS}) = {layout.n_fields}"
+    attribute = option_at(layout.names, _first_bad_field(layout))
+    return lines.where(f"NOT {fits(layout)}").selectExpr(
+        *_carried(lines),
+        f"if({right_count}, '{BAD_NUMBER}', '{FIELD_COUNT}') AS reason",
+        f"size({FIELDS}) AS n_fields",
+        f"if({right_count}, {attribute}, NULL) AS attribute",
         "line",
     )
 
 
-def profile_fields(lines: DataFrame, n_fields: int) -> DataFrame:
-    """What each field holds in the lines of ``n_fields`` fields, from one pass over all of them.
-
-    Gives ``field_no, n_empty, n_values, n_not_numbers`` and ``field_type``: the narrowest of
-    integer, double and string that holds every value, or string if there is no value.
-    """
-    text = F.col("text")
-    value_type = (
-        F.when(text == "", "empty")
-        .when(matches(text, INTEGER_PATTERN), "integer")
-        .when(matches(text, _PLAIN_NUMBER) | parse_decimal(text).isNotNull(), "double")
-        .otherwise("string")
-    )
-    values = (
-        lines.where(matches(F.col("line"), ",".join(["[^,]*+"] * n_fields)))
-        .select(F.posexplode(_fields()).alias("field_no", "text"))
-        .select("field_no", value_type.alias("value_type"))
-    )
-    every_field = lines.sparkSession.range(n_fields, numPartitions=1).selectExpr(
-        "int(id) AS field_no", "string(NULL) AS value_type"
-    )
-    return (
-        values.unionByName(every_field)
-        .groupBy("field_no")
-        .agg(
-            F.expr("count_if(value_type = 'empty') AS n_empty"),
-            F.expr("count_if(value_type != 'empty') AS n_values"),
-            F.expr("count_if(value_type = 'string') AS n_not_numbers"),
-            F.expr("count_if(value_type = 'double') AS n_fractions"),
-        )
-        .withColumn(
-            "field_type",
-            F.when((F.col("n_values") == 0) | (F.col("n_not_numbers") > 0), "string")
-            .when(F.col("n_fractions") > 0, "double")
-            .otherwise("integer"),
-        )
-        .drop("n_fractions")
-    )
-
-
-def check_declared_kinds(lines: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Set each field's declared kind against the kind that its values have."""
-    kinds = ["continuous" if name in schema.continuous else "symbolic" for name in schema.columns]
-    inferred = F.when(F.col("field_type") == "string", "symbolic").otherwise("continuous")
-    return (
-        profile_fields(lines, len(schema.columns))
-        .select(
-            "field_no",
-            option_at(schema.columns, "field_no").alias("attribute"),
-            option_at(kinds, "field_no").alias("declared_kind"),
-            "n_values",
-            "n_not_numbers",
-            inferred.alias("inferred_kind"),
-        )
-        .withColumn("agrees", F.col("declared_kind") == F.col("inferred_kind"))
-    )
-
-
-def compare_field_types(train: DataFrame, test: DataFrame, n_fields: int) -> DataFrame:
-    """Infer the field types of a training and a test file separately and set them side by side."""
+def _carried(lines: DataFrame) -> list[str]:
+    return [quoted(name) for name in lines.columns if name != "line"]
 
-    def side(lines: DataFrame, name: str) -> DataFrame:
-        return profile_fields(lines, n_fields).selectExpr(
-            "field_no", f"field_type AS {name}_type", f"n_empty AS {name}_empty"
-        )
 
-    return (
-        side(train, "train")
-        .join(side(test, "test"), "field_no")
-        .selectExpr(
-            "field_no",
-            "train_type",
-            "test_type",
-            "train_empty",
-            "test_empty",
-            "train_type = 'string' AS categorical",
-            "train_type = test_type AS agrees",
-        )
-    )
-
-
-def _fields() -> Column:
-    return F.split("line", ",")
-
-
-def _first_bad_field(layout: LineLayout) -> Column:
+def _first_bad_field(layout: LineLayout) -> str:
     """The position of the first field with a value that the layout forbids, or -1."""
-    continuous = set(layout.schema.continuous)
-    numeric = constant([name in continuous for name in layout.names], "array<boolean>")
-    required = constant(
-        [name is not None and not layout.allow_empty for name in layout.names], "array<boolean>"
-    )
-
-    def is_bad(text: Column, at: Column) -> Column:
-        no_number = F.get(numeric, at) & parse_decimal(text).isNull()
-        return F.when(text == "", F.get(required, at)).otherwise(no_number)
-
-    return F.array_position(F.transform(_fields(), is_bad), True).cast("int") - 1
+    no_number = f"{one_of('at', layout.numeric_fields)} AND {parse_decimal('text')} IS NULL"
+    is_bad = f"if(text = '', {one_of('at', layout.required_fields)}, {no_number})"
+    return f"int(array_position(transform({FIELDS}, (text, at) -> {is_bad}), true) - 1)"

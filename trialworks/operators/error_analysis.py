@@ -5,12 +5,13 @@ Predictions that agree in run, split and ``conn_id`` are copies of each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.operators.confusion import is_classified, is_two_class
+from trialworks.functions.sql import named, one_of, quoted
+from trialworks.operators.confusion import IS_CLASSIFIED, IS_TWO_CLASS
 from trialworks.sources.tables import MAX_BROADCAST_ROWS, collect_if_small, local_table
-from trialworks.vocabulary import LOGISTIC, MODELS, RUN_KEY, SPLITS, TEST, TREE
+from trialworks.vocabulary import LOGISTIC, MODELS, RUN_KEY, SPLITS, TEST, TRAIN, TREE
 
 
 def errors_by_attribute(predictions: DataFrame, records: DataFrame, attribute: str) -> DataFrame:
@@ -18,45 +19,48 @@ def errors_by_attribute(predictions: DataFrame, records: DataFrame, attribute: s
 
     The predictions are summed per record first, so a much-tested record cannot skew the join.
     """
-    per_record = (
-        predictions.where((F.col("split") == TEST) & is_two_class())
-        .groupBy("conn_id", "model")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(label = 0 AND prediction = 1) AS false_alarms"),
-            F.expr("count_if(label = 1 AND prediction = 0) AS misses"),
-        )
-    )
+    counts = {
+        "n_rows": "count(*)",
+        "false_alarms": "count_if(label = 0 AND prediction = 1)",
+        "misses": "count_if(label = 1 AND prediction = 0)",
+    }
     return (
-        per_record.join(records.select("conn_id", attribute), "conn_id", "left")
-        .groupBy("model", attribute)
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "false_alarms", "misses")])
-        .withColumn("error_rate", F.expr("(false_alarms + misses) / n_rows"))
+        predictions.where(f"split = '{TEST}' AND {IS_TWO_CLASS}")
+        .groupBy("conn_id", "model")
+        .agg(*named(**counts))
+        .join(records.select("conn_id", quoted(attribute)), "conn_id", "left")
+        .groupBy("model", quoted(attribute))
+        .agg(*named(**{name: f"sum({name})" for name in counts}))
+        .selectExpr("*", "(false_alarms + misses) / n_rows AS error_rate")
     )
 
 
 def disagreement(predictions: DataFrame) -> DataFrame:
-    """Per trial, how logistic regression and tree fare on the test records that both scored."""
-    sides = [
-        F.expr(f"max({figure}) FILTER (WHERE model = '{model}') AS {prefix}_{name}")
+    """Per trial, how logistic regression and tree fare on the test records that both scored.
+
+    Grouping by record pairs the two models and drops copies in the same shuffle.
+    """
+    verdicts = {
+        f"{prefix}_{name}": f"max({figure}) FILTER (WHERE model = '{model}')"
         for prefix, model in (("lr", LOGISTIC), ("dt", TREE))
         for name, figure in (("prediction", "prediction"), ("right", "prediction = label"))
-    ]
+    }
+    figures = named(
+        n_pairs="count(*)",
+        both_right="count_if(lr_right AND dt_right)",
+        only_lr_right="count_if(lr_right AND NOT dt_right)",
+        only_dt_right="count_if(dt_right AND NOT lr_right)",
+        both_wrong="count_if(NOT lr_right AND NOT dt_right)",
+        disagreement="avg(int(lr_prediction != dt_prediction))",
+    )
     return (
         _tested(predictions)
-        .where(F.col("model").isin(*MODELS))
+        .where(one_of("model", MODELS))
         .groupBy("experiment_id", "trial", "conn_id")
-        .agg(*sides)
+        .agg(*named(**verdicts))
         .where("lr_prediction IS NOT NULL AND dt_prediction IS NOT NULL")
         .groupBy("experiment_id", "trial")
-        .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("count_if(lr_right AND dt_right) AS both_right"),
-            F.expr("count_if(lr_right AND NOT dt_right) AS only_lr_right"),
-            F.expr("count_if(dt_right AND NOT lr_right) AS only_dt_right"),
-            F.expr("count_if(NOT lr_right AND NOT dt_right) AS both_wrong"),
-            F.expr("avg(int(lr_prediction != dt_prediction)) AS disagreement"),
-        )
+        .agg(*figures)
     )
 
 
@@ -66,52 +70,49 @@ def most_misclassified(predictions: DataFrame, details: DataFrame, top: int = 10
     Spark applies a limit on a row number within every task before it shuffles, so the ranking
     only ever sees ``top`` candidates per task and model.
     """
-    worst_first = Window.partitionBy("model").orderBy(F.desc("n_wrong"), "n_tested", "conn_id")
+    place = "row_number() OVER (PARTITION BY model ORDER BY n_wrong DESC, n_tested, conn_id)"
     worst = (
         _tested(predictions)
-        .select(*RUN_KEY, "conn_id", F.expr("prediction != label AS is_wrong"))
+        .selectExpr(*RUN_KEY, "conn_id", "prediction != label AS is_wrong")
         .distinct()
         .groupBy("model", "conn_id")
-        .agg(F.count("*").alias("n_tested"), F.count_if("is_wrong").alias("n_wrong"))
+        .agg(*named(n_tested="count(*)", n_wrong="count_if(is_wrong)"))
         .where("n_wrong > 0")
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= top)
+        .selectExpr("model", f"{place} AS place", "conn_id", "n_tested", "n_wrong")
+        .where(f"place <= {top}")
     )
     if (rows := collect_if_small(worst, MAX_BROADCAST_ROWS)) is not None:
         worst = local_table(worst.sparkSession, rows, worst.schema)
         details = details.join(F.broadcast(worst.select("conn_id")), "conn_id", "left_semi")
-    return worst.join(details, "conn_id", "left").select(
-        "model", "place", "conn_id", "n_tested", "n_wrong", *details.drop("conn_id").columns
-    )
+    joined = worst.join(details, "conn_id", "left")
+    return joined.select(*worst.columns, *details.drop("conn_id").columns)
 
 
 def audit_splits(predictions: DataFrame) -> DataFrame:
     """Per run: the sizes and class balance of both sides, and the records that leak across."""
-    per_record = (
-        predictions.where(F.col("split").isin(*SPLITS))
-        .groupBy(*RUN_KEY, "conn_id")
-        .agg(
-            *[F.expr(f"bool_or(split = '{split}') AS in_{split}") for split in SPLITS],
-            *[
-                F.expr(f"max(int(label = 1)) FILTER (WHERE split = '{split}') AS {split}_positive")
-                for split in SPLITS
-            ],
-        )
+    per_record = named(
+        in_train=f"bool_or(split = '{TRAIN}')",
+        in_test=f"bool_or(split = '{TEST}')",
+        train_positive=f"max(int(label = 1)) FILTER (WHERE split = '{TRAIN}')",
+        test_positive=f"max(int(label = 1)) FILTER (WHERE split = '{TEST}')",
+    )
+    per_run = named(
+        n_train="count_if(in_train)",
+        n_test="count_if(in_test)",
+        n_both="count_if(in_train AND in_test)",
+        train_share="count_if(in_train) / (count_if(in_train) + count_if(in_test))",
+        train_positive_share="avg(train_positive)",
+        test_positive_share="avg(test_positive)",
     )
-    n_train, n_test = F.count_if("in_train"), F.count_if("in_test")
     return (
-        per_record.groupBy(*RUN_KEY)
-        .agg(
-            n_train.alias("n_train"),
-            n_test.alias("n_test"),
-            F.expr("count_if(in_train AND in_test) AS n_both"),
-            (n_train / (n_train + n_test)).alias("train_share"),
-            F.avg("train_positive").alias("train_positive_share"),
-            F.avg("test_positive").alias("test_positive_share"),
-        )
-        .withColumn("is_sound", F.expr("n_both = 0 AND n_train > 0 AND n_test > 0"))
+        predictions.where(one_of("split", SPLITS))
+        .groupBy(*RUN_KEY, "conn_id")
+        .agg(*per_record)
+        .groupBy(*RUN_KEY)
+        .agg(*per_run)
+        .selectExpr("*", "n_both = 0 AND n_train > 0 AND n_test > 0 AS is_sound")
     )
 
 
 def _tested(predictions: DataFrame) -> DataFrame:
-    return predictions.where((F.col("split") == TEST) & is_classified())
+    return predictions.where(f"split = '{TEST}' AND {IS_CLASSIFIED}")

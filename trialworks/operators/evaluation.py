@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
 from trialworks.operators.roc import BY_PROBABILITY, roc_auc
@@ -16,13 +15,9 @@ def evaluate(
     scored: DataFrame, keys: Sequence[str], scores: Mapping[str, str] = BY_PROBABILITY
 ) -> DataFrame:
     """One row per group with accuracy, weighted figures and AUC; null where rows are lacking."""
-    on = list(keys)
-    return (
-        scored.select(*keys)
-        .distinct()
-        .join(weighted_metrics(confusion_cells(scored, keys), keys), on, "left")
-        .join(roc_auc(scored, keys, scores).select(*keys, *scores), on, "left")
-    )
+    by_class = weighted_metrics(confusion_cells(scored, keys, all_groups=True), keys)
+    by_rank = roc_auc(scored, keys, scores).select(*keys, *scores)
+    return by_class.join(by_rank, list(keys), "left")
 
 
 def as_results(evaluation: DataFrame, run_keys: Sequence[str]) -> DataFrame:
@@ -31,5 +26,5 @@ def as_results(evaluation: DataFrame, run_keys: Sequence[str]) -> DataFrame:
     return (
         evaluation.withColumnsRenamed(weighted)
         .unpivot([*run_keys, "split"], list(MEASURES), "measure", "value")
-        .select(*run_keys, F.concat_ws("_", "split", "measure").alias("metric"), "value")
+        .selectExpr(*run_keys, "concat_ws('_', split, measure) AS metric", "value")
     )

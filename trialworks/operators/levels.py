@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import position_in, quoted
+from trialworks.functions.sql import literal, named, position_in, quoted
 from trialworks.operators.ordered import with_range_blocks, with_running_totals
-from trialworks.operators.profiling import stack_columns
+from trialworks.operators.profiling import column_name, stack_columns
+from trialworks.operators.records import without_copies
 from trialworks.operators.salted import salted_left_join
 from trialworks.schema import ATTACK, LABEL
 from trialworks.sources.tables import collect_if_small, local_table, materialize
@@ -65,7 +66,7 @@ class LevelLists:
     def index(self, records: DataFrame) -> DataFrame:
         """Replace the levels by their indexes, keeping the names and the order of the columns."""
         inline = {
-            name: _or_unknown(position_in(levels, F.col(quoted(name))), len(levels))
+            name: F.expr(f"nvl({position_in(levels, quoted(name))}, {len(levels)})")
             for name, levels in self.levels.items()
             if len(levels) <= _MAX_INLINE_LEVELS
         }
@@ -79,24 +80,27 @@ class LevelLists:
 
 @dataclass(frozen=True)
 class LevelTable:
-    """A dictionary of any size, with the methods of ``LevelLists``. It indexes by salted joins."""
+    """A dictionary of any size, with the methods of ``LevelLists``.
+
+    A column with more than ``max_broadcast`` levels is indexed by a salted join.
+    """
 
     ranked: DataFrame
     sizes: Mapping[str, int]
     with_nulls: frozenset[str]
+    max_broadcast: int
 
     def table(self, spark: SparkSession) -> DataFrame:
         return self.ranked.select("column_name", "level", "level_index")
 
     def index(self, records: DataFrame) -> DataFrame:
         indexed = records
-        whole_record = F.struct(*map(quoted, records.columns))
         for name, size in self.sizes.items():
             lookup = _levels_of(self.ranked, name)
-            if size <= MAX_LEVELS_IN_MEMORY:
+            if size <= self.max_broadcast:
                 joined = indexed.join(F.broadcast(lookup), name, "left")
             else:
-                joined = materialize(salted_left_join(indexed, lookup, [name], whole_record))
+                joined = materialize(salted_left_join(indexed, lookup, [name], "struct(*)"))
             indexed = _take_index(joined, name, size, records)
         return indexed
 
@@ -104,26 +108,36 @@ class LevelTable:
 LevelDictionary = LevelLists | LevelTable
 
 
-def level_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, level, n_rows``, including a null level for each column that has nulls."""
-    stacked = stack_columns(records, columns, "column_name", "level")
-    return stacked.groupBy("column_name", "level").agg(F.count("*").alias("n_rows"))
+def level_counts(records: DataFrame, columns: Sequence[str], **subsets: str) -> DataFrame:
+    """``column_name, level, n_rows``, including a null level for each column that has nulls.
+
+    Each of the ``subsets``, a condition on the records, adds a count under its own name.
+    """
+    counts = {"n_rows": "count(*)"} | {name: f"count_if({name})" for name in subsets}
+    return (
+        stack_columns(records.select("*", *named(**subsets)), columns, keep=list(subsets))
+        .groupBy("column_no", "value")
+        .agg(*named(**counts))
+        .selectExpr(f"{column_name(columns)} AS column_name", "value AS level", *counts)
+    )
 
 
 def rank_levels(counts: DataFrame) -> DataFrame:
     """Add ``level_index`` to the non-null rows of ``level_counts``, for any number of levels."""
-    order = [F.desc("n_rows"), F.asc("level")]
-    levels = with_range_blocks(counts.where(F.col("level").isNotNull()), "column_name", *order)
-    ranked = with_running_totals(levels.withColumn("n", F.lit(1)), ["column_name"], order, ["n"])
+    levels = counts.where("level IS NOT NULL").selectExpr("*", "-n_rows AS rarity", "1 AS n")
+    blocked = with_range_blocks(levels, "column_name", "rarity", "level")
+    ranked = with_running_totals(blocked, ["column_name"], "rarity, level", ["n"])
     return ranked.selectExpr("column_name", "level", "n_rows", "int(n_so_far - 1) AS level_index")
 
 
-def learn_levels(records: DataFrame, columns: Sequence[str]) -> LevelDictionary:
+def learn_levels(
+    records: DataFrame, columns: Sequence[str], max_in_memory: int = MAX_LEVELS_IN_MEMORY
+) -> LevelDictionary:
     """Count all columns in one pass. The dictionary is held in memory only if it is small."""
     if not columns:
         return LevelLists({}, frozenset())
     counts = level_counts(records, columns)
-    if (rows := collect_if_small(counts, MAX_LEVELS_IN_MEMORY)) is not None:
+    if (rows := collect_if_small(counts, max_in_memory)) is not None:
         return LevelLists.from_counts(columns, rows)
     counts = materialize(counts)
     per_column = counts.groupBy("column_name").agg(F.count("level"), F.count("*")).collect()
@@ -131,6 +145,7 @@ def learn_levels(records: DataFrame, columns: Sequence[str]) -> LevelDictionary:
         materialize(rank_levels(counts)),
         {name: n_levels for name, n_levels, _ in per_column},
         frozenset(name for name, n_levels, n_values in per_column if n_values > n_levels),
+        max_in_memory,
     )
 
 
@@ -139,34 +154,36 @@ def unseen_levels(history: DataFrame, arrivals: DataFrame, columns: Sequence[str
 
     Arrivals with the same ``conn_id`` are copies and count once.
     """
-    records = arrivals.select("conn_id", "seen_at", LABEL, *map(quoted, columns)).distinct()
-    n_arrivals = arrivals.select(F.count_distinct("conn_id")).scalar()
-    known = stack_columns(history, columns, "attribute", "level").distinct()
+    records = arrivals.selectExpr("conn_id", "seen_at", LABEL, *map(quoted, columns))
+    figures = named(
+        n_records="count(*)",
+        n_attacks=f"count_if({LABEL} = '{ATTACK}')",
+        first_seen_at="min(seen_at)",
+    )
     return (
-        stack_columns(records, columns, "attribute", "level", keep=["seen_at", LABEL])
-        .where(F.col("level").isNotNull())
-        .groupBy("attribute", "level")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(F.col(LABEL) == ATTACK).alias("n_attacks"),
-            F.min("seen_at").alias("first_seen_at"),
+        stack_columns(without_copies(records, "conn_id"), columns, keep=["seen_at", LABEL])
+        .where("value IS NOT NULL")
+        .groupBy("column_no", "value")
+        .agg(*figures)
+        .join(stack_columns(history, columns).distinct(), ["column_no", "value"], "left_anti")
+        .withColumn("n_arrivals", arrivals.selectExpr("count(DISTINCT conn_id)").scalar())
+        .selectExpr(
+            f"{column_name(columns)} AS attribute",
+            "value AS level",
+            "n_records",
+            "n_attacks",
+            "n_records / n_arrivals AS share",
+            "first_seen_at",
         )
-        .join(known, ["attribute", "level"], "left_anti")
-        .withColumn("share", F.col("n_records") / n_arrivals)
-        .select("attribute", "level", "n_records", "n_attacks", "share", "first_seen_at")
     )
 
 
 def _levels_of(table: DataFrame, name: str) -> DataFrame:
-    return table.where(F.col("column_name") == name).select(
-        F.col("level").alias(name), F.col("level_index").alias("_index")
+    return table.where(f"column_name = {literal(name)}").selectExpr(
+        f"level AS {quoted(name)}", "level_index AS _index"
     )
 
 
 def _take_index(joined: DataFrame, name: str, size: int, original: DataFrame) -> DataFrame:
-    indexed = joined.withColumn(name, _or_unknown(F.col("_index"), size))
-    return indexed.select(*map(quoted, original.columns))
-
-
-def _or_unknown(index: Column, size: int) -> Column:
-    return F.coalesce(index, F.lit(size))
+    indexed = joined.withColumn(name, F.expr(f"nvl(_index, {size})"))
+    return indexed.selectExpr(*map(quoted, original.columns))

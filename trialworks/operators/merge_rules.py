@@ -5,18 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from trialworks.functions.sql import named
 from trialworks.operators.salted import with_group_aggregates
 from trialworks.sources.versioned import VERSION, MergeRule
 
 
+def keep_all() -> MergeRule:
+    """Every version only appends rows."""
+    return lambda rows: rows
+
+
 def keep_latest(keys: Sequence[str], by: str = VERSION) -> MergeRule:
     """Of the rows of a key, the one with the highest ``by`` counts."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*[F.max_by(name, by).alias(name) for name in others])
+        latest = {name: f"max_by({name}, {by})" for name in rows.columns if name not in keys}
+        return rows.groupBy(*keys).agg(*named(**latest))
 
     return merge
 
@@ -25,8 +30,8 @@ def add_up(keys: Sequence[str]) -> MergeRule:
     """The counts of a key add up."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        counts = [name for name in rows.columns if name not in (*keys, VERSION)]
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+        sums = {name: f"sum({name})" for name in rows.columns if name not in (*keys, VERSION)}
+        return rows.groupBy(*keys).agg(*named(**sums))
 
     return merge
 
@@ -35,7 +40,7 @@ def replace_groups(keys: Sequence[str], spread_by: str) -> MergeRule:
     """A version that has rows of a group replaces all earlier rows of that group."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        dated = with_group_aggregates(rows, keys, spread_by, F.max(VERSION).alias("newest"))
-        return dated.where(F.col(VERSION) == F.col("newest")).select(*rows.columns)
+        dated = with_group_aggregates(rows, keys, spread_by, newest=f"max({VERSION})")
+        return dated.where(f"{VERSION} = newest").select(*rows.columns)
 
     return merge

@@ -12,14 +12,20 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.sources.tables import materialize, shuffle_partitions
+from trialworks.functions.sql import named
+from trialworks.session import shuffle_partitions
+from trialworks.sources.tables import materialize
 
 BLOCK = "block"
 POSITIONS_PER_BLOCK = 1 << 16
-MAX_VALUE_BLOCKS = 1 << 13
+MAX_VALUE_BLOCKS = 1 << 15
+
+_SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def block_borders(rows: DataFrame, column: str) -> list[float]:
@@ -37,7 +43,10 @@ def block_borders(rows: DataFrame, column: str) -> list[float]:
 def with_value_blocks(
     rows: DataFrame, column: str, borders: Sequence[float], descending: bool = False
 ) -> DataFrame:
-    """Add the block of each row in the order of a finite numeric column. Ties share a block."""
+    """Add the block of each row in the order of a finite numeric column.
+
+    Ties share a block, so the caller has to reduce them to one row per group first.
+    """
     splits = [-math.inf, *(borders or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
     return bucketed.withColumn(BLOCK, F.expr(f"{-1 if descending else 1} * int(nvl({BLOCK}, 0))"))
@@ -52,32 +61,28 @@ def with_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_totals(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    blocked: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group."""
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    rows_so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
+    in_block = _over([*keys, BLOCK], order, _SO_FAR)
     offsets = (
         blocked.groupBy(*keys, BLOCK)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
+        .agg(*named(**{name: f"sum({name})" for name in amounts}))
+        .selectExpr(
             *keys,
             BLOCK,
-            *[F.sum(name).over(earlier_blocks).alias(f"{name}_offset") for name in amounts],
-            *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in amounts],
+            *[f"sum({name}) {_over(keys, BLOCK, _EARLIER)} AS {name}_before" for name in amounts],
+            *[f"sum({name}) {_over(keys, BLOCK, _ALL)} AS {name}_total" for name in amounts],
         )
     )
     return (
-        blocked.withColumns({f"{name}_so_far": F.sum(name).over(rows_so_far) for name in amounts})
+        blocked.selectExpr("*", *[f"sum({name}) {in_block} AS {name}_within" for name in amounts])
         .join(offsets, [*keys, BLOCK])
-        .withColumns(
-            {f"{name}_so_far": F.expr(f"{name}_so_far + nvl({name}_offset, 0)") for name in amounts}
+        .selectExpr(
+            *blocked.columns,
+            *[f"nvl({name}_before, 0) + {name}_within AS {name}_so_far" for name in amounts],
+            *[f"{name}_total" for name in amounts],
         )
-        .drop(*[f"{name}_offset" for name in amounts])
     )
 
 
@@ -89,35 +94,27 @@ def carry_forward(
     ``position`` is a whole number, unique within its group. Columns of fixed width (numbers,
     booleans) are cheapest to carry, as Spark aggregates them without sorting.
     """
-    blocked = rows.withColumn(BLOCK, F.expr(f"{position} div {POSITIONS_PER_BLOCK}"))
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(position)
-    blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    rows_so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-
-    last_in_block = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, {position})) AS {name}")
-        for name in columns
-    ]
+    blocked = rows.selectExpr("*", f"{position} div {POSITIONS_PER_BLOCK} AS {BLOCK}")
+    in_block, earlier = _over([*keys, BLOCK], position, _SO_FAR), _over(keys, BLOCK, _EARLIER)
+    last_values = {name: f"max_by({name}, nvl2({name}, {position}, NULL))" for name in columns}
     inherited = (
         blocked.groupBy(*keys, BLOCK)
-        .agg(*last_in_block)
-        .select(
-            *keys,
-            BLOCK,
-            *[F.last(name, True).over(earlier_blocks).alias(f"{name}_before") for name in columns],
+        .agg(*named(**last_values))
+        .selectExpr(
+            *keys, BLOCK, *[f"last({name}, true) {earlier} AS {name}_before" for name in columns]
         )
+        .dropna(how="all", subset=[f"{name}_before" for name in columns])
     )
     return (
-        blocked.withColumns({name: F.last(name, True).over(rows_so_far) for name in columns})
-        .join(inherited, [*keys, BLOCK])
-        .withColumns({name: F.coalesce(name, f"{name}_before") for name in columns})
-        .select(*rows.columns)
+        blocked.withColumns({name: F.expr(f"last({name}, true) {in_block}") for name in columns})
+        .join(inherited, [*keys, BLOCK], "left")
+        .withColumns({name: F.expr(f"nvl({name}, {name}_before)") for name in columns})
+        .selectExpr(*rows.columns)
     )
 
 
 def rank_statistics(
-    rows: DataFrame, keys: Sequence[str], score: str, is_positive: Column
+    rows: DataFrame, keys: Sequence[str], score: str, is_positive: str
 ) -> DataFrame:
     """How a finite score orders two kinds of rows, exactly and per group.
 
@@ -127,28 +124,30 @@ def rank_statistics(
     from running totals and never formed.
     """
     ties = rows.groupBy(*keys, score).agg(
-        F.count_if(is_positive).alias("n_positive"),
-        F.count_if(~is_positive).alias("n_negative"),
-        F.count_if(is_positive.isNull()).alias("n_neither"),
+        *named(
+            n_positive=f"count_if({is_positive})",
+            n_negative=f"count_if(NOT ({is_positive}))",
+            n_neither=f"count_if(({is_positive}) IS NULL)",
+        )
     )
-    ties = with_value_blocks(ties, score, block_borders(rows, score)).withColumns(
-        {
-            "wins": F.expr("double(n_positive) * n_negative / 2"),
-            "tie_term": F.expr("pow(n_positive + n_negative, 3) - (n_positive + n_negative)"),
-        }
+    size = "double(n_positive + n_negative)"
+    parts = with_value_blocks(ties, score, block_borders(rows, score)).selectExpr(
+        "*",
+        "double(n_positive) * n_negative / 2 AS wins",
+        f"({size} - 1) * {size} * ({size} + 1) AS tie_term",
     )
-    return _merge_in_order(_merge_in_order(ties, [*keys, BLOCK], score), keys, BLOCK)
+    return _merge_in_order(_merge_in_order(parts, [*keys, BLOCK], score), keys, BLOCK)
 
 
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge consecutive parts: the positives of each also beat all negatives of lower parts."""
-    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = ("n_positive", "n_negative", "n_neither", "tie_term")
+    sums = {name: f"sum({name})" for name in ("n_positive", "n_negative", "n_neither", "tie_term")}
     return (
-        parts.withColumn("negatives_below", F.sum("n_negative").over(lower))
+        parts.selectExpr("*", f"sum(n_negative) {_over(keys, order, _EARLIER)} AS negatives_below")
         .groupBy(*keys)
-        .agg(
-            *[F.expr(f"sum({name}) AS {name}") for name in summed],
-            F.expr("sum(wins + double(n_positive) * nvl(negatives_below, 0)) AS wins"),
-        )
+        .agg(*named(**sums, wins="sum(wins + double(n_positive) * nvl(negatives_below, 0))"))
     )
+
+
+def _over(keys: Sequence[str], order: str, frame: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN {frame})"

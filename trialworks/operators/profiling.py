@@ -1,4 +1,4 @@
-"""What the columns of a table hold. Each profile covers all columns in a single pass."""
+"""What the columns of a table hold. Each profile reads every column once."""
 
 from __future__ import annotations
 
@@ -6,22 +6,30 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import finite_or_null, is_finite, sample_std
-from trialworks.functions.text import option_at, quoted
+from trialworks.functions.numbers import finite_or_null, sample_std
+from trialworks.functions.sql import array, named, one_of, option_at, quoted
 from trialworks.schema import LABEL, RecordSchema
-from trialworks.sources.tables import local_table
 
-# 2^14 registers give a standard error below 1%.
-_SKETCH_BITS = 14
+# 2^14 HyperLogLog registers give a standard error below 1%.
+_DISTINCT_SKETCH_BITS = 14
+# A KLL sketch of this size misses a rank by less than 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def stack_columns(
-    records: DataFrame, columns: Sequence[str], name: str, value: str, keep: Sequence[str] = ()
+    records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per record and listed column, with the column's name and its value."""
-    return records.unpivot(list(keep), [quoted(column) for column in columns], name, value)
+    """One row of ``column_no, value`` per record and listed column, all of one type.
+
+    Numbers are cheaper to group by than names; ``column_name`` gives the name afterwards.
+    """
+    values = array(map(quoted, columns))
+    return records.selectExpr(*keep, f"posexplode({values}) AS (column_no, value)")
+
+
+def column_name(columns: Sequence[str]) -> str:
+    return option_at(columns, "column_no")
 
 
 def null_losses(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,45 +37,37 @@ def null_losses(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The rows are first reduced to their patterns of nulls, of which there are usually few.
     """
-    null_positions = ", ".join(
-        f"if({quoted(name)} IS NULL, '{at}', NULL)" for at, name in enumerate(columns)
+    marks = array(f"if({quoted(name)} IS NULL, {at}, -1)" for at, name in enumerate(columns))
+    patterns = records.groupBy(*named(nulls=f"array_remove({marks}, -1)")).agg(*named(n="count(*)"))
+    figures = named(
+        n_null="sum(if(array_contains(nulls, column_no), n, 0))",
+        n_only_null="sum(if(nulls = array(column_no), n, 0))",
+        n_rows="sum(n)",
+        n_complete="sum(if(size(nulls) = 0, n, 0))",
     )
-    patterns = (
-        records.groupBy(F.expr(f"concat_ws(',', {null_positions}) AS nulls"))
-        .agg(F.count("*").alias("n"))
-    )
-    losses = ", ".join(
-        f"struct(nvl(sum(n) FILTER (WHERE find_in_set('{at}', nulls) > 0), 0) AS n_null,"
-        f" nvl(sum(n) FILTER (WHERE nulls = '{at}'), 0) AS n_only_null)"
-        for at in range(len(columns))
-    )
-    totals = patterns.selectExpr(
-        f"array({losses}) AS figures",
-        "nvl(sum(n), 0) AS n_rows",
-        "nvl(sum(n) FILTER (WHERE nulls = ''), 0) AS n_complete",
+    return (
+        patterns.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS column_no")
+        .unionByName(_every_column(records, columns), allowMissingColumns=True)
+        .groupBy(*named(column_name=column_name(columns)))
+        .agg(*figures)
     )
-    return _row_per_column(totals, columns)
 
 
 def distinct_counts(records: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per column, the exact number of values (null is one), and whether to one-hot encode it."""
-    counts = [
-        stack_columns(records, names, "column_name", "value")
-        .distinct()
-        .selectExpr("column_name", "1L AS n")
+    values = [
+        stack_columns(records, names).distinct().selectExpr(column_name(names), "1L")
         for names in (schema.continuous, (*schema.symbolic, LABEL))
         if names
     ]
-    every_column = local_table(
-        records.sparkSession, [(name, 0) for name in schema.columns], "column_name string, n long"
+    none = _every_column(records, schema.columns).selectExpr(
+        f"{column_name(schema.columns)} AS column_name", "n"
     )
-    is_constant = F.col("n_distinct") <= 1
     return (
-        reduce(DataFrame.unionByName, counts, every_column)
+        reduce(DataFrame.union, values, none)
         .groupBy("column_name")
-        .agg(F.sum("n").alias("n_distinct"))
-        .withColumn("is_constant", is_constant)
-        .withColumn("one_hot", F.col("column_name").isin(*schema.symbolic) & ~is_constant)
+        .agg(*named(n_distinct="sum(n)", is_constant="sum(n) <= 1"))
+        .selectExpr("*", f"{one_of('column_name', schema.symbolic)} AND NOT is_constant AS one_hot")
     )
 
 
@@ -77,14 +77,14 @@ def distinct_estimates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``is_constant`` comes from the extremes and is exact. A sketch is united with itself before
     it is read, which drops the part of its estimate that depends on the order of the rows.
     """
-    sketches = ", ".join(
+    figures = [
         f"struct(count(*) - count({name}) AS n_null, count({name}) AS n_values,"
         f" min({name}) <=> max({name}) AS all_equal,"
-        f" hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS}) AS sketch)"
+        f" hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_DISTINCT_SKETCH_BITS}) AS sketch)"
         for name in map(quoted, columns)
-    )
-    return _row_per_column(records.selectExpr(f"array({sketches}) AS figures"), columns).selectExpr(
-        "column_name",
+    ]
+    return _aggregate_per_column(records, figures).selectExpr(
+        f"{column_name(columns)} AS column_name",
         "n_null",
         "hll_sketch_estimate(hll_union(sketch, sketch)) + int(n_null > 0) AS distinct_estimate",
         "all_equal AND (n_null = 0 OR n_values = 0) AS is_constant",
@@ -93,43 +93,50 @@ def distinct_estimates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def summary_by_label(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Range, mean and sample spread of the finite values of each attribute, per label."""
-    labelled = records.where(F.col(LABEL).isNotNull())
+    figures = {
+        "n_values": "count(value)",
+        "n_missing": "count(*) - count(value)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean": "avg(value)",
+        "std": sample_std("value"),
+    }
     return (
-        stack_columns(labelled, attributes, "attribute", "value", keep=[LABEL])
-        .withColumn("value", finite_or_null(F.col("value")))
-        .groupBy(LABEL, "attribute")
-        .agg(
-            F.count("value").alias("n_values"),
-            (F.count("*") - F.count("value")).alias("n_missing"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean"),
-            sample_std("value").alias("std"),
-        )
+        stack_columns(records.where(f"{LABEL} IS NOT NULL"), attributes, keep=[LABEL])
+        .selectExpr(LABEL, "column_no", f"{finite_or_null('value')} AS value")
+        .groupBy(LABEL, "column_no")
+        .agg(*named(**figures))
+        .selectExpr(LABEL, f"{column_name(attributes)} AS attribute", *figures)
     )
 
 
-def bin_edges(
-    records: DataFrame, attributes: Sequence[str], n_bins: int = 32, rank_error: float = 0.001
-) -> DataFrame:
+def bin_edges(records: DataFrame, attributes: Sequence[str], n_bins: int = 32) -> DataFrame:
     """The borders between equally filled bins of each attribute, from mergeable sketches."""
-    shares = [edge_no / n_bins for edge_no in range(1, n_bins)]
+    shares = array(f"{edge_no / n_bins}D" for edge_no in range(1, n_bins))
+    figures = [
+        f"struct(count({value}) AS n_values,"
+        f" kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"
+        for value in (finite_or_null(quoted(name)) for name in attributes)
+    ]
+    edges = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares})) AS (at, edge)"
     return (
-        stack_columns(records, attributes, "attribute", "value")
-        .where(is_finite("value"))
-        .groupBy("attribute")
-        .agg(
-            F.percentile_approx("value", shares, round(1 / rank_error)).alias("edges"),
-            F.count("*").alias("n_values"),
-        )
-        .select("attribute", F.posexplode("edges").alias("at", "edge"), "n_values")
+        _aggregate_per_column(records, figures)
+        .where("n_values > 0")
+        .selectExpr(f"{column_name(attributes)} AS attribute", edges, "n_values")
         .selectExpr("attribute", "at + 1 AS edge_no", "edge", "n_values")
     )
 
 
-def _row_per_column(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Unfold ``figures``, an array with one struct per column, into rows."""
-    shared = [name for name in totals.columns if name != "figures"]
-    return totals.select(F.posexplode("figures").alias("at", "figure"), *shared).select(
-        option_at(columns, "at").alias("column_name"), "figure.*", *shared
+def _aggregate_per_column(records: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Aggregate all records at once to a struct per column, and unfold the structs into rows."""
+    return (
+        records.selectExpr(f"{array(figures)} AS figures")
+        .selectExpr("posexplode(figures) AS (column_no, figure)")
+        .selectExpr("column_no", "figure.*")
     )
+
+
+def _every_column(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_no`` with a count ``n`` of 0, so that an empty table has a profile too."""
+    numbers = records.sparkSession.range(len(columns), numPartitions=1)
+    return numbers.selectExpr("int(id) AS column_no", "0L AS n")

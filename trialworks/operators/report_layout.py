@@ -2,124 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trialworks.functions.text import constant, position_in
+from trialworks.functions.sql import array, literal, lookup, named, one_of, position_in
 from trialworks.operators.ordered import block_borders, with_running_totals, with_value_blocks
-from trialworks.operators.results import only_metrics, summarize
+from trialworks.operators.results import SUMMARY_COLUMNS, only_metrics, summarize
 from trialworks.sources.tables import materialize
 from trialworks.vocabulary import (
     MODEL_TITLES,
     MODELS,
+    QUALITY_METRICS,
     RUN_KEY,
     RUN_METRICS,
+    SUMMARY_CAPTIONS,
     SUMMARY_HEADINGS,
-    SUMMARY_STATS,
 )
 
 _AFTER_EVERY_TRIAL = 2**63 - 1
 
+_FINDING = """\
+%s (experiment %s, %s pairs)
+  DT mean: %s, std: %s
+  LR mean: %s, std: %s
+  t-statistic: %s, p-value: %s
+  Wilcoxon p-value: %s
+  Significant: %s
+"""
+
 
 def report_rows(results: DataFrame) -> DataFrame:
-    """``experiment_id, line_no, caption, value``: a block per run, then a summary per model.
+    """``experiment_id, line_no, caption, value``: a section per run, then a summary per model.
 
-    A block is built as one row with a bounded array of figures. Its first line number is the
-    running total of the block lengths before it.
+    A section is built as one row with a bounded array of figures. Its first line number is the
+    running total of the section lengths before it.
     """
-    reported = only_metrics(results, RUN_METRICS).where(F.col("model").isin(*MODELS))
+    reported = only_metrics(results, RUN_METRICS).where(one_of("model", MODELS))
     sections = materialize(
         _run_sections(reported)
         .unionByName(_summary_sections(reported))
-        .withColumn("n_lines", F.size(F.array_compact("figures")) + 2)
+        .selectExpr("*", "size(array_compact(figures)) + 2 AS n_lines")
     )
     placed = with_running_totals(
         with_value_blocks(sections, "trial", block_borders(sections, "trial")),
         ["experiment_id"],
-        ["is_summary", "trial", position_in(MODELS, F.col("model"))],
+        f"is_summary, trial, {position_in(MODELS, 'model')}",
         ["n_lines"],
     )
-
-    is_summary, model = F.col("is_summary"), F.col("model")
-    title = constant(MODEL_TITLES, "map<string, string>")[model]
-    heading = F.when(is_summary, constant(SUMMARY_HEADINGS, "map<string, string>")[model]).otherwise(
-        F.concat(F.lit("SEED "), F.col("trial").cast("string"), F.lit(" - "), title)
-    )
-    summary_captions = [f"{metric} - {stat}" for metric in RUN_METRICS for stat in SUMMARY_STATS]
-    captions = F.when(is_summary, constant(summary_captions, "array<string>")).otherwise(
-        constant(RUN_METRICS, "array<string>")
-    )
-    section_lines = F.expr(
-        """posexplode(concat(
-            array(struct(heading AS caption, double(NULL) AS value)),
-            filter(zip_with(captions, figures, (name, figure) -> struct(name AS caption, figure AS value)),
-                   line -> line.value IS NOT NULL),
-            array(struct('' AS caption, double(NULL) AS value)))) AS (at, line)"""
-    )
+    run_heading = f"concat('SEED ', trial, ' - ', {lookup(MODEL_TITLES, 'model')})"
+    run_captions = array([run_heading, *map(literal, RUN_METRICS), "''"])
+    summary_heading = lookup(SUMMARY_HEADINGS, "model")
+    summary_captions = array([summary_heading, *map(literal, SUMMARY_CAPTIONS), "''"])
+    is_shown = "(line, at) -> at IN (0, size(captions) - 1) OR line.figures IS NOT NULL"
     return (
-        placed.withColumns({"heading": heading, "captions": captions})
-        .select("experiment_id", F.expr("n_lines_so_far - n_lines + 1 AS first_line"), section_lines)
-        .selectExpr("experiment_id", "first_line + at AS line_no", "line.caption", "line.value")
+        placed.selectExpr(
+            "experiment_id",
+            "n_lines_so_far - n_lines + 1 AS first_line",
+            f"if(is_summary, {summary_captions}, {run_captions}) AS captions",
+            "concat(array(NULL), figures, array(NULL)) AS figures",
+        )
+        .selectExpr("*", f"posexplode(filter(arrays_zip(captions, figures), {is_shown}))")
+        .selectExpr(
+            "experiment_id",
+            "first_line + pos AS line_no",
+            "col.captions AS caption",
+            "col.figures AS value",
+        )
     )
 
 
 def report_text(rows: DataFrame) -> DataFrame:
     """Report rows as ``experiment_id, line_no, line``. Every value reads back exactly."""
-    line = F.concat_ws(": ", "caption", F.col("value").cast("string"))
-    return rows.select("experiment_id", "line_no", line.alias("line"))
+    line = "concat_ws(': ', caption, string(value))"
+    return rows.selectExpr("experiment_id", "line_no", f"{line} AS line")
 
 
 def significance_text(findings: DataFrame) -> DataFrame:
     """A paragraph per row of ``compare_models``, sorted by experiment and metric."""
-    paragraph = F.format_string(
-        "%s (experiment %s, %s pairs)\n"
-        "  DT mean: %s, std: %s\n"
-        "  LR mean: %s, std: %s\n"
-        "  t-statistic: %s, p-value: %s\n"
-        "  Wilcoxon p-value: %s\n"
-        "  Significant: %s\n",
-        F.upper("metric"),
+    parts = [
+        lookup({metric: metric.upper() for metric in QUALITY_METRICS}, "metric"),
         "experiment_id",
         "n_pairs",
         *[_fixed(name, 4) for name in ("dt_mean", "dt_std", "lr_mean", "lr_std", "t_stat")],
         _fixed("t_p", 6),
         _fixed("wilcoxon_p", 4),
         "significant",
-    )
-    return findings.orderBy("experiment_id", "metric").select(paragraph)
+    ]
+    paragraph = f"format_string({literal(_FINDING)}, {', '.join(parts)})"
+    return findings.orderBy("experiment_id", "metric").selectExpr(f"{paragraph} AS paragraph")
 
 
 def mean_z_table(means: DataFrame) -> DataFrame:
     """Mean z-scores with one column per model, rounded to four decimals."""
-    columns = [
-        F.expr(f"round(max(mean_z) FILTER (WHERE model = '{model}'), 4) AS {model}")
-        for model in sorted(MODELS)
-    ]
-    return means.groupBy("experiment_id", "metric").agg(*columns)
+    by_model = {name: f"round(max(mean_z) FILTER (WHERE model = '{name}'), 4)" for name in MODELS}
+    return means.groupBy("experiment_id", "metric").agg(*named(**by_model))
 
 
 def _run_sections(reported: DataFrame) -> DataFrame:
-    figures = ", ".join(f"max(value) FILTER (WHERE metric = '{name}')" for name in RUN_METRICS)
-    return (
-        reported.groupBy(*RUN_KEY)
-        .agg(F.expr(f"array({figures}) AS figures"))
-        .withColumn("is_summary", F.lit(False))
-    )
+    figures = array(f"max(value) FILTER (WHERE metric = '{name}')" for name in RUN_METRICS)
+    return reported.groupBy(*RUN_KEY).agg(*named(figures=figures, is_summary="false"))
 
 
 def _summary_sections(reported: DataFrame) -> DataFrame:
-    figures = ", ".join(
+    figures = array(
         f"max({stat}) FILTER (WHERE metric = '{name}')"
         for name in RUN_METRICS
-        for stat in ("min_value", "max_value", "mean", "std")
+        for stat in SUMMARY_COLUMNS
     )
     return (
         summarize(reported)
         .groupBy("experiment_id", "model")
-        .agg(F.expr(f"array({figures}) AS figures"))
-        .withColumns({"is_summary": F.lit(True), "trial": F.lit(_AFTER_EVERY_TRIAL)})
+        .agg(*named(figures=figures, is_summary="true", trial=f"{_AFTER_EVERY_TRIAL}L"))
     )
 
 
-def _fixed(name: str, decimals: int) -> Column:
-    return F.when(F.isnull(name), "n/a").otherwise(F.format_string(f"%.{decimals}f", name))
+def _fixed(value: str, decimals: int) -> str:
+    return f"nvl2({value}, format_string('%.{decimals}f', {value}), 'n/a')"

@@ -1,28 +1,31 @@
 """Text reports (``experiment_id, line_no, line``) read back as tables.
 
 A report consists of blocks: a heading, lines ``<name>: <value>`` and an empty line. Headings
-are carried forward block-wise, so one very long report is no burden on any single task. Case
-and spaces before a name matter; a value is a finite decimal number that ends at a second colon.
+are carried forward stretch by stretch, so one very long report is no burden on any single task.
+Case and spaces before a name matter; a value is a finite decimal number that ends at a second
+colon.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import parse_decimal
-from trialworks.functions.text import option_at, position_in
+from trialworks.functions.sql import array, named, one_of, option_at, position_in
 from trialworks.operators.ordered import carry_forward
-from trialworks.operators.results import SERIES_KEY, latest_values, summarize
+from trialworks.operators.results import SUMMARY_COLUMNS, latest_values, only_metrics, summarize
 from trialworks.operators.salted import salted_left_join
+from trialworks.sources.tables import materialize
 from trialworks.vocabulary import (
     BASELINE,
     LOGISTIC,
     MODELS,
     RESULT_KEY,
     RUN_METRICS,
+    SERIES_KEY,
+    SUMMARY_CAPTIONS,
     SUMMARY_HEADINGS,
     SUMMARY_STATS,
     TREE,
@@ -38,48 +41,48 @@ VARIANT_FIGURES = {
     "runtime_sec": ("runtime", "runtime_sec"),
 }
 
-_RUN_HEADING = "^SEED ([0-9]+)"
-
+IS_RUN_HEADING = "(startswith(line, 'SEED ') AND line RLIKE '^SEED [0-9]')"
+# What a run heading says; null on every other line.
+RUN_HEADING = {
+    "trial": f"if({IS_RUN_HEADING}, try_cast(regexp_extract(line, '([0-9]+)') AS long), NULL)",
+    "is_logistic": f"if({IS_RUN_HEADING}, contains(line, 'LOGISTIC'), NULL)",
+}
 
-def is_run_heading() -> Column:
-    return F.expr(f"startswith(line, 'SEED ') AND line RLIKE '{_RUN_HEADING}'")
+_MODEL = f"CASE is_logistic WHEN true THEN '{LOGISTIC}' WHEN false THEN '{TREE}' END AS model"
+_NAME = "substring_index(line, ':', 1)"
+_VALUE = parse_decimal("substring_index(substring_index(line, ':', 2), ':', -1)")
 
 
-def states(names: Sequence[str]) -> Column:
+def states(names: Sequence[str]) -> str:
     """Whether the line starts with one of the names and a colon."""
-    return F.col("line").contains(":") & _stated_name().isin(*names)
+    return f"(contains(line, ':') AND {one_of(_NAME, names)})"
 
 
-def with_run(lines: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted lines with the ``trial`` and ``model`` of the nearest run heading before them."""
-    trial = F.regexp_extract("line", _RUN_HEADING, 1).try_cast("long")
-    marked = lines.where(wanted | is_run_heading()).withColumns(
-        {
-            "trial": F.when(is_run_heading(), trial),
-            "is_logistic": F.when(is_run_heading(), F.col("line").contains("LOGISTIC")),
-        }
-    )
-    is_logistic = F.col("is_logistic")
-    return (
-        _carry(marked, "trial", "is_logistic")
-        .where(~is_run_heading())
-        .withColumn("model", F.when(is_logistic, LOGISTIC).when(~is_logistic, TREE))
-        .drop("is_logistic")
-    )
+def under_headings(
+    lines: DataFrame, headings: Mapping[str, str], wanted: str, **columns: str
+) -> DataFrame:
+    """The wanted lines, each with the latest value that every one of the ``headings`` had.
+
+    A line is reduced to its key and the given ``columns`` before it is shuffled.
+    """
+    relevant = " OR ".join([wanted, *[f"{heading} IS NOT NULL" for heading in headings.values()]])
+    marked = lines.where(relevant).select(*LINE_KEY, *named(**headings, **columns, wanted=wanted))
+    carried = carry_forward(marked, ["experiment_id"], "line_no", list(headings))
+    return carried.where("wanted").drop("wanted")
 
 
 def metric_lines(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Every readable line of the metrics. Before any run heading, trial and model are null."""
     return (
-        with_run(lines, states(metrics))
-        .select(*LINE_KEY, "trial", "model", _stated_name().alias("metric"), _stated_value())
-        .where(F.col("value").isNotNull())
+        under_headings(lines, RUN_HEADING, states(metrics), metric=_NAME, value=_VALUE)
+        .where("value IS NOT NULL")
+        .selectExpr(*LINE_KEY, "trial", _MODEL, "metric", "value")
     )
 
 
 def reported_log(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The metric lines that belong to a run: a results log in the order of ``line_no``."""
-    return metric_lines(lines, metrics).where(F.col("trial").isNotNull())
+    return metric_lines(lines, metrics).where("trial IS NOT NULL")
 
 
 def reported_results(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -89,84 +92,65 @@ def reported_results(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that parsing skips or overrides: bad_heading, bad_value or superseded."""
-    unreadable = F.when(F.col("line").startswith("SEED") & ~is_run_heading(), "bad_heading").when(
-        states(RUN_METRICS) & _stated_value().isNull(), "bad_value"
-    )
-    skipped = lines.select(*LINE_KEY, unreadable.alias("reason"), "line").dropna(subset="reason")
+    reason = f"""CASE
+        WHEN startswith(line, 'SEED') AND NOT {IS_RUN_HEADING} THEN 'bad_heading'
+        WHEN {states(RUN_METRICS)} AND {_VALUE} IS NULL THEN 'bad_value' END"""
+    skipped = lines.selectExpr(*LINE_KEY, f"{reason} AS reason", "line").where("reason IS NOT NULL")
 
-    good = (
-        with_run(lines, states(RUN_METRICS))
-        .where(F.col("trial").isNotNull() & _stated_value().isNotNull())
-        .withColumn("metric", _stated_name())
+    stated = under_headings(
+        lines, RUN_HEADING, states(RUN_METRICS), metric=_NAME, value=_VALUE, line="line"
     )
-    standing = good.groupBy(*RESULT_KEY).agg(F.max("line_no").alias("line_no"))
+    good = stated.where("trial IS NOT NULL AND value IS NOT NULL").selectExpr("*", _MODEL)
+    standing = good.groupBy(*RESULT_KEY).agg(*named(line_no="max(line_no)"))
     overridden = good.join(standing.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    return skipped.union(overridden.select(*LINE_KEY, F.lit("superseded"), "line"))
-
-
-def summary_lines(lines: DataFrame) -> DataFrame:
-    """The readable lines ``<metric> - <stat>: <stated>`` with the model of their summary block."""
-    captions = [f"{metric} - {stat}" for metric in RUN_METRICS for stat in SUMMARY_STATS]
-    headings = [SUMMARY_HEADINGS[model] for model in MODELS]
-    marked = lines.withColumn("model_no", position_in(headings, F.col("line")))
-    return (
-        _carry(marked.where(F.col("model_no").isNotNull() | states(captions)), "model_no")
-        .select(
-            *LINE_KEY,
-            option_at(MODELS, "model_no").alias("model"),
-            F.substring_index(_stated_name(), " - ", 1).alias("metric"),
-            F.substring_index(_stated_name(), " - ", -1).alias("stat"),
-            _stated_value().alias("stated"),
-        )
-        .where("model IS NOT NULL AND stated IS NOT NULL")
-    )
+    return skipped.union(overridden.selectExpr(*LINE_KEY, "'superseded'", "line"))
 
 
 def audit_summaries(lines: DataFrame) -> DataFrame:
     """Set every summary line against the statistic recomputed from its report's run blocks."""
-    actual = summarize(reported_results(lines, RUN_METRICS))
-    recomputed = F.get(
-        F.array("min_value", "max_value", "mean", "std"), position_in(SUMMARY_STATS, F.col("stat"))
+    headings = RUN_HEADING | {"summary_no": position_in(list(SUMMARY_HEADINGS.values()), "line")}
+    wanted = states([*RUN_METRICS, *SUMMARY_CAPTIONS])
+    parsed = under_headings(lines, headings, wanted, name=_NAME, value=_VALUE)
+    parsed = materialize(parsed.where("value IS NOT NULL"))
+
+    log = parsed.where("trial IS NOT NULL").selectExpr("*", _MODEL, "name AS metric")
+    actual = summarize(latest_values(only_metrics(log, RUN_METRICS), "line_no"))
+    in_summary = parsed.where(f"summary_no IS NOT NULL AND {one_of('name', SUMMARY_CAPTIONS)}")
+    stated = in_summary.selectExpr(
+        *LINE_KEY,
+        f"{option_at(MODELS, 'summary_no')} AS model",
+        "substring_index(name, ' - ', 1) AS metric",
+        "substring_index(name, ' - ', -1) AS stat",
+        "value AS stated",
     )
+    recomputed = f"{array(SUMMARY_COLUMNS)}[{position_in(SUMMARY_STATS, 'stat')}]"
     return (
-        salted_left_join(summary_lines(lines), actual, SERIES_KEY, F.shiftright("line_no", 12))
-        .select(*LINE_KEY, "model", "metric", "stat", "stated", recomputed.alias("recomputed"))
-        .withColumn("deviation", F.col("stated") - F.col("recomputed"))
+        salted_left_join(stated, actual, SERIES_KEY, "shiftright(line_no, 12)")
+        .selectExpr(*stated.columns, f"{recomputed} AS recomputed")
+        .selectExpr("*", "stated - recomputed AS deviation")
     )
 
 
 def compare_variants(lines: DataFrame) -> DataFrame:
     """The test figures of each variant block, with its gain over the experiment's baseline."""
     # An empty line counts as one more heading, whose block belongs to no variant.
-    marked = lines.withColumn("variant_no", position_in([*VARIANTS, ""], F.col("line")))
+    heading = {"variant_no": position_in([*VARIANTS, ""], "line")}
     all_names = [name for names in VARIANT_FIGURES.values() for name in names]
-    relevant = marked.where(F.col("variant_no").isNotNull() | states(all_names))
-    last_values = [
-        F.max_by("value", F.when(F.col("name").isin(*names), F.col("stated_at"))).alias(figure)
+    wanted = f"({states(all_names)} OR {one_of('line', VARIANTS)})"
+    last_values = {
+        figure: f"max_by(value, if({one_of('name', names)} AND value IS NOT NULL, line_no, NULL))"
         for figure, names in VARIANT_FIGURES.items()
-    ]
-    variants = (
-        _carry(relevant, "variant_no")
-        .where(F.col("variant_no") < len(VARIANTS))
-        .withColumns({"name": _stated_name(), "value": _stated_value()})
-        .withColumn("stated_at", F.expr("if(value IS NULL, NULL, line_no)"))
-        .groupBy("experiment_id", option_at(VARIANTS, "variant_no").alias("variant"))
-        .agg(*last_values)
+    }
+    its_variants = "OVER (PARTITION BY experiment_id)"
+    baseline = f"max(if(variant = '{BASELINE}', test_accuracy, NULL)) {its_variants}"
+    return (
+        under_headings(lines, heading, wanted, name=_NAME, value=_VALUE)
+        .where(f"variant_no < {len(VARIANTS)}")
+        .groupBy("experiment_id", *named(variant=option_at(VARIANTS, "variant_no")))
+        .agg(*named(**last_values))
+        .selectExpr(
+            "*",
+            f"test_accuracy - {baseline} AS gain",
+            f"nvl(test_accuracy = max(test_accuracy) {its_variants}, false) AS is_best",
+        )
     )
-    its_variants = Window.partitionBy("experiment_id")
-    accuracy = F.col("test_accuracy")
-    baseline = F.max(F.when(F.col("variant") == BASELINE, accuracy)).over(its_variants)
-    is_best = F.coalesce(accuracy == F.max(accuracy).over(its_variants), F.lit(False))
-    return variants.withColumns({"gain": accuracy - baseline, "is_best": is_best})
-
-
-def _carry(marked: DataFrame, *columns: str) -> DataFrame:
-    return carry_forward(marked, ["experiment_id"], "line_no", columns)
-
-
-def _stated_name() -> Column:
-    return F.substring_index("line", ":", 1)
-
-
-def _stated_value() -> Column:
-    return parse_decimal(F.expr("split_part(line, ':', 2)")).alias("value")

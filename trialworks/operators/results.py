@@ -9,30 +9,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import is_finite, population_std
-from trialworks.functions.text import constant, position_in
+from trialworks.functions.numbers import all_finite, is_finite, population_std
+from trialworks.functions.sql import array, literal, named, one_of, position_in
 from trialworks.operators.splits import N_TRIALS
 from trialworks.vocabulary import (
     LOGISTIC,
     MODELS,
+    POOL_KEY,
     QUALITY_METRICS,
     RESULT_KEY,
     RUN_KEY,
     RUN_METRICS,
+    SERIES_KEY,
+    SPLITS,
     TEST,
     TRAIN,
     TREE,
 )
 
-SERIES_KEY = ("experiment_id", "model", "metric")
-PAIRED_KEY = ("experiment_id", "metric")
+# The columns of ``summarize`` in the order of a report's summary statistics.
+SUMMARY_COLUMNS = ("min_value", "max_value", "mean", "std")
 
 
 def latest_values(log: DataFrame, order: str = "entry_id") -> DataFrame:
     """The last value of each key in the given order, withdrawals included."""
-    return log.groupBy(*RESULT_KEY).agg(F.max_by("value", order).alias("value"))
+    return log.groupBy(*RESULT_KEY).agg(*named(value=f"max_by(value, {order})"))
 
 
 def current_results(log: DataFrame, order: str = "entry_id") -> DataFrame:
@@ -41,25 +43,25 @@ def current_results(log: DataFrame, order: str = "entry_id") -> DataFrame:
 
 
 def only_metrics(results: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return results.where(F.col("metric").isin(*metrics))
+    return results.where(one_of("metric", metrics))
 
 
 def summarize(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Count, extremes, mean and population standard deviation over the trials."""
-    return results.groupBy(*keys).agg(
-        F.count("value").alias("n_trials"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean"),
-        population_std("value").alias("std"),
+    figures = named(
+        n_trials="count(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        mean="avg(value)",
+        std=population_std("value"),
     )
+    return results.groupBy(*keys).agg(*figures)
 
 
 def pivot_means(results: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
     """One row per experiment and model, with each metric's mean in a column of its name."""
-    value, metric = F.col("value"), F.col("metric")
-    means = [F.avg(F.when(metric == name, value)).alias(name) for name in metrics]
-    return only_metrics(results, metrics).groupBy("experiment_id", "model").agg(*means)
+    means = {name: f"avg(value) FILTER (WHERE metric = {literal(name)})" for name in metrics}
+    return only_metrics(results, metrics).groupBy("experiment_id", "model").agg(*named(**means))
 
 
 def pair_models(log: DataFrame, order: str = "entry_id") -> DataFrame:
@@ -68,45 +70,49 @@ def pair_models(log: DataFrame, order: str = "entry_id") -> DataFrame:
     Finding the current entries and pairing them is one aggregation. As pairs are made by key,
     a trial that one model lacks shifts no other pair.
     """
-    current = [
-        F.expr(f"max_by(value, {order}) FILTER (WHERE model = '{model}') AS {name}")
+    current = {
+        name: f"max_by(value, {order}) FILTER (WHERE model = '{model}')"
         for name, model in (("dt_value", TREE), ("lr_value", LOGISTIC))
-    ]
+    }
     return (
         only_metrics(log, QUALITY_METRICS)
-        .where(F.col("model").isin(*MODELS))
-        .groupBy(*PAIRED_KEY, "trial")
-        .agg(*current)
-        .where(is_finite("dt_value") & is_finite("lr_value"))
-        .withColumn("difference", F.expr("dt_value - lr_value"))
+        .where(one_of("model", MODELS))
+        .groupBy(*POOL_KEY, "trial")
+        .agg(*named(**current))
+        .where(all_finite(current))
+        .selectExpr("*", "dt_value - lr_value AS difference")
     )
 
 
+def better_model(difference: str) -> str:
+    """The model that a difference of tree minus logistic regression speaks for, or TIE."""
+    return f"CASE sign({difference}) WHEN 1 THEN '{TREE}' WHEN -1 THEN '{LOGISTIC}' ELSE 'TIE' END"
+
+
 def with_winner(pairs: DataFrame) -> DataFrame:
-    difference = F.col("difference")
-    winner = F.when(difference > 0, TREE).when(difference < 0, LOGISTIC).otherwise("TIE")
-    return pairs.withColumn("winner", winner)
+    return pairs.selectExpr("*", f"{better_model('difference')} AS winner")
 
 
 def train_test_gaps(log: DataFrame, order: str = "entry_id") -> DataFrame:
     """Per model and measure, how far the current training results exceed the test results."""
-    current = [
-        F.expr(f"max_by(value, {order}) FILTER (WHERE startswith(metric, '{split}')) AS {split}")
-        for split in (TRAIN, TEST)
-    ]
+    current = {
+        split: f"max_by(value, {order}) FILTER (WHERE startswith(metric, '{split}'))"
+        for split in SPLITS
+    }
+    gap = f"{TRAIN} - {TEST}"
+    figures = named(
+        n_trials="count(*)",
+        n_worse_on_test=f"count_if({gap} > 0)",
+        mean_gap=f"avg({gap})",
+        max_gap=f"max({gap})",
+    )
     return (
         only_metrics(log, QUALITY_METRICS)
-        .groupBy(*RUN_KEY, F.expr("substr(metric, instr(metric, '_') + 1) AS measure"))
-        .agg(*current)
-        .where(is_finite(TRAIN) & is_finite(TEST))
-        .withColumn("gap", F.col(TRAIN) - F.col(TEST))
+        .groupBy(*RUN_KEY, *named(measure="substr(metric, instr(metric, '_') + 1)"))
+        .agg(*named(**current))
+        .where(all_finite(current))
         .groupBy("experiment_id", "model", "measure")
-        .agg(
-            F.count("*").alias("n_trials"),
-            F.expr("count_if(gap > 0) AS n_worse_on_test"),
-            F.avg("gap").alias("mean_gap"),
-            F.max("gap").alias("max_gap"),
-        )
+        .agg(*figures)
     )
 
 
@@ -117,41 +123,37 @@ def owed_runs(log: DataFrame, n_trials: int = N_TRIALS) -> DataFrame:
     the lowest of them. What a run has delivered is gathered as one bit per metric.
     """
     owed = sorted(RUN_METRICS)
-    delivered = (
-        latest_values(log)
-        .withColumn("at", F.when(is_finite("value"), position_in(owed, F.col("metric"))))
-        .selectExpr(*RUN_KEY, "shiftleft(1, at) AS bit")
-    )
+    bit = f"if({is_finite('value')}, shiftleft(1, {position_in(owed, 'metric')}), NULL)"
+    delivered = latest_values(log).selectExpr(*RUN_KEY, f"{bit} AS bit")
     planned = (
         log.groupBy("experiment_id")
-        .agg(F.min("trial").alias("lowest"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))))
-        .select("experiment_id", F.try_add("lowest", "step").alias("trial"))
-        .dropna()
+        .agg(*named(lowest="min(trial)"))
+        .selectExpr("*", f"explode(sequence(0, {n_trials - 1})) AS step")
+        .selectExpr("experiment_id", "try_add(lowest, step) AS trial")
+        .where("trial IS NOT NULL")
     )
-    bits = [F.expr(f"bit_or(if(model = '{name}', nvl(bit, 0), 0)) AS {name}") for name in MODELS]
-    missing = F.filter(constant(owed, "array<string>"), lambda _, at: F.getbit("bits", at) == 0)
+    bits = {model: f"bit_or(if(model = '{model}', nvl(bit, 0), 0))" for model in MODELS}
+    missing = [f"if(getbit(bits, {at}) = 0, '{name}', NULL)" for at, name in enumerate(owed)]
     return (
         delivered.unionByName(planned, allowMissingColumns=True)
         .groupBy("experiment_id", "trial")
-        .agg(*bits)
+        .agg(*named(**bits))
         .unpivot(["experiment_id", "trial"], list(MODELS), "model", "bits")
-        .where(F.bit_count("bits") < len(owed))
-        .select(
+        .selectExpr(
             *RUN_KEY,
-            (len(owed) - F.bit_count("bits")).alias("n_missing"),
-            F.array_join(missing, ",").alias("missing_metrics"),
-            F.when(F.col("bits") == 0, "absent").otherwise("incomplete").alias("state"),
+            f"{len(owed)} - bit_count(bits) AS n_missing",
+            f"array_join({array(missing)}, ',') AS missing_metrics",
+            "if(bits = 0, 'absent', 'incomplete') AS state",
         )
+        .where("n_missing > 0")
     )
 
 
 def merge_results(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Lay incoming results over stored ones; ``outcome`` is inserted, updated or kept."""
-    old, new = F.col("old"), F.col("new")
-    outcome = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    outcome = "if(new IS NULL, 'kept', if(old IS NULL, 'inserted', 'updated'))"
     return (
         stored.selectExpr(*RESULT_KEY, "value AS old")
         .join(incoming.selectExpr(*RESULT_KEY, "value AS new"), list(RESULT_KEY), "full")
-        .select(*RESULT_KEY, F.coalesce(new, old).alias("value"), outcome.alias("outcome"))
+        .selectExpr(*RESULT_KEY, "nvl(new, old) AS value", f"{outcome} AS outcome")
     )

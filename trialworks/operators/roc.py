@@ -1,15 +1,13 @@
-"""How well scores rank label 1 above label 0: AUC, curves, thresholds and score quartiles."""
+"""How well scores rank label 1 above label 0: AUC, curves and thresholds."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trialworks.functions.numbers import all_finite, is_finite
-from trialworks.functions.text import constant
+from trialworks.functions.numbers import all_finite
+from trialworks.functions.sql import array, named
 from trialworks.operators.ordered import (
     block_borders,
     rank_statistics,
@@ -22,88 +20,67 @@ BY_PROBABILITY = {"roc_auc": "probability"}
 # A tree's raw score is its leaf's count of class 1, which ranks differently from the share.
 BY_BOTH_SCORES = {"roc_auc": "probability", "roc_auc_raw": "raw_score"}
 
-_AUC = "try_divide(wins, double(n_positive) * n_negative)"
 
-
-def rankable(scored: DataFrame, scores: Sequence[str] = ("probability",)) -> DataFrame:
+def rankable(scored: DataFrame, scores: Iterable[str] = ("probability",)) -> DataFrame:
     """The rows with label 0 or 1 and finite scores."""
-    return scored.where(F.col("label").isin(0, 1) & all_finite(scores))
+    return scored.where(f"label IN (0, 1) AND {all_finite(scores)}")
 
 
 def roc_auc(
     scored: DataFrame, keys: Sequence[str], scores: Mapping[str, str] = BY_PROBABILITY
 ) -> DataFrame:
     """The exact AUC per group, null without both classes. ``scores`` maps output to input names."""
-    usable = rankable(scored, list(scores.values()))
-    stacked = reduce(
-        DataFrame.unionByName,
-        [
-            usable.select(*keys, "label", F.lit(at).alias("at"), F.col(score).alias("score"))
-            for at, score in enumerate(scores.values())
-        ],
+    stacked = rankable(scored, scores.values()).selectExpr(
+        *keys, "label", f"posexplode({array(scores.values())}) AS (score_no, score)"
     )
+    area = "try_divide(wins, double(n_positive) * n_negative)"
+    areas = {name: f"max({area}) FILTER (WHERE score_no = {at})" for at, name in enumerate(scores)}
     return (
-        rank_statistics(stacked, [*keys, "at"], "score", F.col("label") == 1)
+        rank_statistics(stacked, [*keys, "score_no"], "score", "label = 1")
         .groupBy(*keys)
-        .agg(
-            F.max("n_positive").alias("n_positive"),
-            F.max("n_negative").alias("n_negative"),
-            *[
-                F.expr(f"max({_AUC}) FILTER (WHERE at = {at}) AS {name}")
-                for at, name in enumerate(scores)
-            ],
-        )
+        .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", **areas))
     )
 
 
 def binned_roc_auc(scored: DataFrame, keys: Sequence[str], n_bins: int = 1000) -> DataFrame:
     """The AUC from a curve of at most ``n_bins`` points, within ``4 / n_bins`` of the exact one.
 
-    Each class is thinned to equally heavy quantiles by a sketch. The sketches are built before
-    the only shuffle, so neither the size of a group nor crowded scores matter.
+    Each class is thinned to equally heavy quantiles by a sketch, and a small class keeps just
+    its own scores. Only sketches are shuffled, so neither a group's size nor crowding matters.
     """
     per_class = n_bins // 2
-    shares = constant([(at + 0.5) / per_class for at in range(per_class)], "array<double>")
-    sketches = (
+    shares = array(f"{(at + 0.5) / per_class}D" for at in range(per_class))
+    quantiles = f"percentile_approx(probability, {shares}, {2 * n_bins})"
+    n_points = f"least(n_rows, {per_class})"
+    points = (
         rankable(scored)
         .groupBy(*keys, "label")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("probability", shares, 2 * n_bins).alias("scores"),
-        )
+        .agg(*named(n_rows="count(*)", quantiles=quantiles))
+        .selectExpr("*", f"explode(sequence(1, {n_points})) AS at")
+        .selectExpr("*", f"quantiles[int((at - 0.5D) / {n_points} * {per_class})] AS score")
+    )
+    ties = named(
+        positives="count_if(label = 1)",
+        negatives="count_if(label = 0)",
+        n_positive="max(if(label = 1, n_rows, 0))",
+        n_negative="max(if(label = 0, n_rows, 0))",
     )
-    lower = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    beaten = f"sum(negatives) OVER (PARTITION BY {', '.join(keys)} ORDER BY score) - negatives / 2"
+    area = "try_divide(sum(positives * beaten), sum(positives) * sum(negatives))"
     return (
-        sketches.repartition(*keys)
-        .select(*keys, "label", "n_rows", F.explode("scores").alias("score"))
+        points.repartition(*keys)
         .groupBy(*keys, "score")
-        .agg(
-            F.expr("count_if(label = 1) AS positives"),
-            F.expr("count_if(label = 0) AS negatives"),
-            F.expr("max(if(label = 1, n_rows, 0)) AS n_positive"),
-            F.expr("max(if(label = 0, n_rows, 0)) AS n_negative"),
-        )
-        .withColumn("negatives_below", F.sum("negatives").over(lower))
+        .agg(*ties)
+        .selectExpr("*", f"{beaten} AS beaten")
         .groupBy(*keys)
-        .agg(
-            F.max("n_positive").alias("n_positive"),
-            F.max("n_negative").alias("n_negative"),
-            F.try_divide(
-                F.expr("sum(positives * (nvl(negatives_below, 0) + negatives / 2))"),
-                F.expr("sum(positives) * sum(negatives)"),
-            ).alias("roc_auc"),
-        )
+        .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", roc_auc=area))
     )
 
 
 def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point per group and distinct probability, numbered from the highest threshold down."""
-    counts = {
-        "points": F.lit(1),
-        "positives": F.expr("count_if(label = 1)"),
-        "negatives": F.expr("count_if(label = 0)"),
-    }
-    return _counts_from_top(rankable(scored), keys, counts).selectExpr(
+    counts = {"points": "1", "positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+    return _counts_from_top(scored, keys, counts).selectExpr(
         *keys,
         "points_so_far AS point_no",
         "probability AS threshold",
@@ -121,49 +98,31 @@ def best_f1_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     pass. Of equally good thresholds the highest wins.
     """
     counts = {
-        f"{split}_{name}": F.expr(f"count_if(split = '{split}' AND label = {label})")
+        f"{split}_{name}": f"count_if(split = '{split}' AND label = {label})"
         for split in SPLITS
         for name, label in (("positives", 1), ("negatives", 0))
     }
-    f1 = {
-        f"{split}_f1": F.expr(
-            f"try_divide(2 * {split}_positives_so_far,"
-            f" {split}_positives_so_far + {split}_negatives_so_far + {split}_positives_total)"
-        )
+    f1_scores = [
+        f"try_divide(2 * {split}_positives_so_far, {split}_positives_so_far"
+        f" + {split}_negatives_so_far + {split}_positives_total) AS {split}_f1"
         for split in SPLITS
-    }
+    ]
     return (
-        _counts_from_top(rankable(scored), keys, counts)
-        .where("train_positives + train_negatives > 0 AND train_positives_total > 0")
-        .withColumns(f1)
+        _counts_from_top(scored, keys, counts)
+        .where("train_positives > 0")
+        .selectExpr(*keys, "probability AS threshold", *f1_scores)
         .groupBy(*keys)
-        .agg(F.expr("max(struct(train_f1, probability AS threshold, test_f1)) AS best"))
-        .select(*keys, "best.threshold", "best.train_f1", "best.test_f1")
-    )
-
-
-def score_quartiles(scored: DataFrame, keys: Sequence[str], rank_error: float = 0.002) -> DataFrame:
-    """Exact extremes and sketched quartiles of the finite probabilities of each group."""
-    quartiles = F.percentile_approx("probability", [0.25, 0.5, 0.75], round(1 / rank_error))
-    return (
-        scored.where(is_finite("probability"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("probability").alias("min_score"),
-            *[quartiles[at].alias(name) for at, name in enumerate(("q1", "median", "q3"))],
-            F.max("probability").alias("max_score"),
-        )
+        .agg(*named(best="max(struct(train_f1, threshold, test_f1))"))
+        .selectExpr(*keys, "best.threshold", "best.train_f1", "best.test_f1")
     )
 
 
 def _counts_from_top(
-    usable: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]
+    scored: DataFrame, keys: Sequence[str], counts: Mapping[str, str]
 ) -> DataFrame:
     """Count per distinct probability, then add running totals from the highest one down."""
-    ties = usable.groupBy(*keys, "probability").agg(
-        *[count.alias(name) for name, count in counts.items()]
-    )
+    usable = rankable(scored)
+    ties = usable.groupBy(*keys, "probability").agg(*named(**counts))
     borders = block_borders(usable, "probability")
     blocked = with_value_blocks(ties, "probability", borders, descending=True)
-    return with_running_totals(blocked, keys, [F.desc("probability")], list(counts))
+    return with_running_totals(blocked, keys, "probability DESC", list(counts))

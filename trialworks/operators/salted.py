@@ -1,7 +1,7 @@
 """Joins in which a single key may hold a large share of the rows.
 
-Each row gets a *salt* derived from a column that varies within its key, and the other side is
-repeated once per salt that occurs with the key. A hot key then spreads over up to ``SALTS``
+Each row gets a *salt* derived from an expression that varies within its key, and the other side
+is repeated once per salt that occurs with the key. A hot key then spreads over up to ``SALTS``
 tasks, while a rare key is not multiplied. Salts are hashes, never random numbers, so a task
 that is run again sends its rows to the same place.
 """
@@ -10,34 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-SALTS = 2048
-_SALT = "_salt"
+from trialworks.functions.sql import named, quoted
+
+SALTS = 1 << 14
 
 
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], spread_by: Column | str, *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: str
 ) -> DataFrame:
     """Add aggregates of each row's whole group, as a window would, but without its single task."""
     salted = _with_salt(rows, spread_by)
     facts = (
         salted.groupBy(*keys)
-        .agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
-        .withColumn(_SALT, F.explode(_SALT))
+        .agg(*named(**aggregates, _salts="collect_set(_salt)"))
+        .selectExpr(*keys, *aggregates, "explode(_salts) AS _salt")
     )
-    return salted.join(facts, [*keys, _SALT]).drop(_SALT)
+    return salted.join(facts, [*keys, "_salt"]).drop("_salt")
 
 
 def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
     """Left join with a lookup table of any size that has one row per key."""
     salted = _with_salt(rows, spread_by)
-    needed = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(needed, [*keys, _SALT], "left").drop(_SALT)
+    needed = salted.selectExpr(*map(quoted, keys), "_salt").distinct().join(lookup, list(keys))
+    return salted.join(needed, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
-    return rows.withColumn(_SALT, F.hash(spread_by).bitwiseAND(SALTS - 1))
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"hash({spread_by}) & {SALTS - 1} AS _salt")

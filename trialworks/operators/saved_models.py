@@ -1,24 +1,27 @@
 """Scoring with models that were made elsewhere and saved as tables.
 
 A model's parameters are small by nature; their number is checked when they are loaded. They
-are turned into column expressions, so scoring is one pass in generated code without any join
-or shuffle, and works alike on a table and on a stream.
+are turned into column expressions, so scoring is one pass in generated code without any join,
+and works alike on a table and on a stream. Copies of a record score alike, so they are dropped
+after scoring, when only a few columns are left to shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import all_finite, sigmoid
-from trialworks.functions.text import quoted, sql_double, sql_string
-from trialworks.schema import ATTACK, CONNECTION_CLASSES, LABEL, NORMAL, RecordSchema
-from trialworks.sources.tables import collect_bounded, local_table
+from trialworks.functions.numbers import sigmoid
+from trialworks.functions.sql import array, literal, lookup, option_at, quoted
+from trialworks.operators.records import complete, without_copies
+from trialworks.schema import RecordSchema
+from trialworks.sources.tables import collect_bounded
 
 MAX_PARAMETERS = 100_000
 
@@ -28,7 +31,7 @@ _LEVELS_PER_STAGE = 16
 
 @dataclass(frozen=True)
 class LinearModels:
-    """Logistic models, each as the SQL of its margin."""
+    """Logistic models by their id, each as the SQL of its margin."""
 
     schema: RecordSchema
     margins: Mapping[int, str]
@@ -36,167 +39,124 @@ class LinearModels:
     @classmethod
     def load(cls, table: DataFrame, schema: RecordSchema) -> LinearModels:
         """From ``model_id, intercept, terms``, a term being ``(attribute, level, weight)``."""
-        flat = table.select("model_id", "intercept", F.inline_outer("terms"))
+        flat = table.selectExpr("model_id", "intercept", "inline_outer(terms)")
         terms = defaultdict(list)
         for term in collect_bounded(flat, MAX_PARAMETERS, "terms in the saved linear models"):
             terms[term.model_id].append(term)
-        return cls(schema, {model: _margin_sql(terms[model], schema) for model in sorted(terms)})
+        return cls(schema, {model: _margin(terms[model], schema) for model in sorted(terms)})
 
-    def score(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Margin, probability and prediction per model and record with finite attributes."""
-        margins = records.where(all_finite(self.schema.continuous)).selectExpr(
-            *keep, *[f"{sql} AS _model{at}" for at, sql in enumerate(self.margins.values())]
+    def score(self, records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        """``margin, probability, prediction`` per model and different complete record."""
+        margins = {f"_margin{at}": margin for at, margin in enumerate(self.margins.values())}
+        wide = complete(records, self.schema).selectExpr(
+            key, *keep, *[f"{margin} AS {name}" for name, margin in margins.items()]
         )
-        margin = F.col("margin")
-        return _row_per_model(margins, keep, self.margins, "margin", "double").withColumns(
-            {"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
+        return (
+            without_copies(wide, key)
+            .selectExpr("*", f"posexplode(cast({array(margins)} AS array<double>)) AS (at, margin)")
+            .selectExpr(
+                f"bigint({option_at(self.margins, 'at')}) AS model_id",
+                key,
+                *keep,
+                "margin",
+                f"{sigmoid('margin')} AS probability",
+                "int(margin > 0) AS prediction",
+            )
         )
 
 
 @dataclass(frozen=True)
 class Trees:
-    """Decision trees. A record goes left if a node's test holds and right in every other case,
-    and it stays at the first node that lacks the child it should go to."""
+    """Decision trees, whose nodes are known by their position in ``nodes``.
+
+    A record goes left if a node's test holds and right in every other case. Its leaf is the
+    first node that lacks the child it should go to.
+    """
 
     schema: RecordSchema
-    nodes: Mapping[int, Row]
+    nodes: Sequence[Row]
 
     @classmethod
     def load(cls, table: DataFrame, schema: RecordSchema) -> Trees:
         """From one row per node with its test, its children and its training counts."""
-        rows = collect_bounded(table, MAX_PARAMETERS, "nodes in the saved trees")
-        return cls(schema, {node.node_id: node for node in rows})
-
-    @property
-    def roots(self) -> list[Row]:
-        return [node for node in self.nodes.values() if node.is_root]
-
-    def leaves(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``model_id`` and ``leaf_id`` per tree and record."""
-        starts = {f"_model{at}": [root] for at, root in enumerate(self.roots)}
-        walked = records.withColumns(
-            {name: F.expr(f"{root.node_id}L") for name, (root,) in starts.items()}
-        )
+        return cls(schema, collect_bounded(table, MAX_PARAMETERS, "nodes in the saved trees"))
+
+    @cached_property
+    def roots(self) -> dict[str, int]:
+        """Each tree's root, by the column in which ``with_leaves`` puts the tree's leaf."""
+        return {f"_leaf{at}": at for at, node in enumerate(self.nodes) if node.is_root}
+
+    @cached_property
+    def children(self) -> list[tuple[int | None, int | None]]:
+        positions = {node.node_id: at for at, node in enumerate(self.nodes)}
+        return [(positions.get(node.left_id), positions.get(node.right_id)) for node in self.nodes]
+
+    def with_leaves(self, records: DataFrame) -> DataFrame:
+        """Add a column per tree with the position of the record's leaf."""
+        walked = records.selectExpr("*", *[f"{at} AS {name}" for name, at in self.roots.items()])
+        starts = {name: [root] for name, root in self.roots.items()}
         while starts:
             stages = {name: self._stage(name, nodes) for name, nodes in starts.items()}
             walked = walked.withColumns({name: F.expr(sql) for name, (sql, _) in stages.items()})
             starts = {name: deeper for name, (_, deeper) in stages.items() if deeper}
-        return _row_per_model(walked, keep, [r.model_id for r in self.roots], "leaf_id", "long")
-
-    def score(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The leaves with their ``raw_score`` (count of attacks), probability and prediction."""
-        counts = local_table(
-            records.sparkSession,
-            [(node.node_id, node.n_normal, node.n_attack) for node in self.nodes.values()],
-            "leaf_id long, n_normal long, n_attack long",
-        )
+        return walked
+
+    @property
+    def leaves(self) -> str:
+        """The columns of ``with_leaves`` as one array."""
+        return f"cast({array(self.roots)} AS array<int>)"
+
+    def node_field(self, field: str, position: str) -> str:
+        """A whole-number field of the node at a position."""
+        return f"bigint({option_at([node[field] for node in self.nodes], position)})"
+
+    def score(self, records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        """``leaf_id, raw_score, probability, prediction`` per tree and different record."""
+        wide = self.with_leaves(records).selectExpr(key, *keep, *self.roots)
+        fields = ("model_id", "node_id", "n_normal", "n_attack")
         return (
-            self.leaves(records, keep)
-            .join(F.broadcast(counts), "leaf_id")
+            without_copies(wide, key)
+            .selectExpr(key, *keep, f"explode({self.leaves}) AS leaf")
+            .selectExpr("*", *[f"{self.node_field(field, 'leaf')} AS {field}" for field in fields])
             .selectExpr(
                 "model_id",
+                key,
                 *keep,
-                "leaf_id",
+                "node_id AS leaf_id",
                 "double(n_attack) AS raw_score",
                 "try_divide(n_attack, double(n_normal) + n_attack) AS probability",
                 "int(n_attack > n_normal) AS prediction",
             )
         )
 
-    def paths(self, spark: SparkSession) -> DataFrame:
-        """Each reachable node with its ``path``: the nodes from the root down to itself."""
-        rows = []
-        pending = [(root, [root.node_id]) for root in self.roots]
-        while pending:
-            node, path = pending.pop()
-            rows.append((node.model_id, node.node_id, path))
-            pending += [(child, [*path, child.node_id]) for child in self._children(node) if child]
-        return local_table(spark, rows, "model_id long, node_id long, path array<long>")
-
-    def _children(self, node: Row) -> tuple[Row | None, Row | None]:
-        return self.nodes.get(node.left_id), self.nodes.get(node.right_id)
-
-    def _stage(self, position: str, starts: Sequence[Row]) -> tuple[str, list[Row]]:
+    def _stage(self, column: str, starts: Sequence[int]) -> tuple[str, list[int]]:
         """SQL that moves records from the start nodes some levels down, and where to go on."""
         deeper = []
 
-        def descend(node: Row, levels: int) -> str:
-            children = self._children(node)
-            if not any(children):
-                return f"{node.node_id}L"
+        def descend(at: int, levels: int) -> str:
+            if self.children[at] == (None, None):
+                return str(at)
             if levels == 0:
-                deeper.append(node)
-                return f"{node.node_id}L"
+                deeper.append(at)
+                return str(at)
             left, right = (
-                descend(child, levels - 1) if child else f"{node.node_id}L" for child in children
+                at if child is None else descend(child, levels - 1) for child in self.children[at]
             )
-            return f"if({self._test_sql(node)}, {left}, {right})"
+            return f"if({self._test(self.nodes[at])}, {left}, {right})"
 
-        moves = " ".join(f"WHEN {n.node_id}L THEN {descend(n, _LEVELS_PER_STAGE)}" for n in starts)
-        return f"CASE {position} {moves} ELSE {position} END", deeper
+        moves = " ".join(f"WHEN {at} THEN {descend(at, _LEVELS_PER_STAGE)}" for at in starts)
+        return f"CASE {column} {moves} ELSE {column} END", deeper
 
-    def _test_sql(self, node: Row) -> str:
+    def _test(self, node: Row) -> str:
         if node.attribute in self.schema.symbolic and node.level is not None:
-            return f"{quoted(node.attribute)} = {sql_string(node.level)}"
+            return f"{quoted(node.attribute)} = {literal(node.level)}"
         has_threshold = node.threshold is not None and not math.isnan(node.threshold)
         if node.attribute in self.schema.continuous and has_threshold:
-            return f"{quoted(node.attribute)} <= {sql_double(node.threshold)}"
+            return f"{quoted(node.attribute)} <= {literal(node.threshold)}"
         return "false"
 
 
-def node_traffic(trees: Trees, records: DataFrame) -> DataFrame:
-    """Depth, labelled traffic and Gini impurity of each node.
-
-    Records are counted at their leaves only; a leaf then hands its counts to all of its path.
-    """
-    paths = trees.paths(records.sparkSession)
-    counts = {"seen_normal": NORMAL, "seen_attack": ATTACK}
-    traffic = (
-        trees.leaves(records.where(F.col(LABEL).isin(*CONNECTION_CLASSES)), [LABEL])
-        .groupBy(F.col("leaf_id").alias("node_id"))
-        .agg(*[F.count_if(F.col(LABEL) == label).alias(name) for name, label in counts.items()])
-        .join(paths, "node_id")
-        .select(F.explode("path").alias("node_id"), *counts)
-        .groupBy("node_id")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )
-    share = F.expr("try_divide(seen_attack, seen_normal + seen_attack)")
-    return (
-        paths.join(traffic, "node_id", "left")
-        .selectExpr("model_id", "node_id", "size(path) - 1 AS depth", *counts)
-        .fillna(0, list(counts))
-        .withColumn("gini", 2 * share * (1 - share))
-    )
-
-
-def leaderboard(linear: LinearModels, trees: Trees, records: DataFrame) -> DataFrame:
-    """All saved models, ranked by their errors on the labelled records that all can score."""
-    usable = records.where(
-        F.col(LABEL).isin(*CONNECTION_CLASSES) & all_finite(linear.schema.continuous)
-    )
-    entrants = local_table(
-        records.sparkSession,
-        [("LR", model) for model in linear.margins] + [("DT", r.model_id) for r in trees.roots],
-        "kind string, model_id long",
-    )
-    for kind, models in (("LR", linear), ("DT", trees)):
-        scored = models.score(usable, [LABEL])
-        verdicts = scored.select(F.lit(kind).alias("kind"), "model_id", LABEL, "prediction")
-        entrants = entrants.unionByName(verdicts, allowMissingColumns=True)
-    errors = F.col("false_alarms") + F.col("misses")
-    return (
-        entrants.groupBy("kind", "model_id")
-        .agg(
-            F.count(LABEL).alias("n_rows"),
-            F.expr(f"count_if({LABEL} = '{NORMAL}' AND prediction = 1) AS false_alarms"),
-            F.expr(f"count_if({LABEL} = '{ATTACK}' AND prediction = 0) AS misses"),
-        )
-        .withColumn("accuracy", F.try_divide(F.col("n_rows") - errors, "n_rows"))
-        .withColumn("accuracy_rank", F.rank().over(Window.orderBy(errors)))
-    )
-
-
-def _margin_sql(terms: Sequence[Row], schema: RecordSchema) -> str:
+def _margin(terms: Sequence[Row], schema: RecordSchema) -> str:
     """Repeated terms add up. A term without a weight or a known attribute adds nothing."""
     slopes = defaultdict(float)
     level_weights = defaultdict(lambda: defaultdict(float))
@@ -207,21 +167,9 @@ def _margin_sql(terms: Sequence[Row], schema: RecordSchema) -> str:
             slopes[term.attribute] += term.weight
         elif term.attribute in schema.symbolic and term.level is not None:
             level_weights[term.attribute][term.level] += term.weight
-
-    addends = [sql_double(terms[0].intercept)]
-    addends += [f"{sql_double(slope)} * {quoted(name)}" for name, slope in slopes.items()]
-    for name, weights in level_weights.items():
-        pairs = ", ".join(f"{sql_string(level)}, {sql_double(w)}" for level, w in weights.items())
-        addends.append(f"nvl(try_element_at(map({pairs}), {quoted(name)}), 0D)")
-    return " + ".join(addends)
-
-
-def _row_per_model(
-    wide: DataFrame, keep: Sequence[str], model_ids: Iterable[int], name: str, sql_type: str
-) -> DataFrame:
-    """Turn the columns ``_model0``, ``_model1`` and so on into rows."""
-    pairs = ", ".join(
-        f"struct({model}L AS model_id, _model{at} AS {name})" for at, model in enumerate(model_ids)
-    )
-    rows = f"inline(cast(array({pairs}) AS array<struct<model_id: long, {name}: {sql_type}>>))"
-    return wide.selectExpr(*keep, rows).select("model_id", *keep, name)
+    addends = [
+        literal(terms[0].intercept),
+        *[f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items()],
+        *[f"nvl({lookup(weights, quoted(name))}, 0D)" for name, weights in level_weights.items()],
+    ]
+    return f"({' + '.join(addends)})"

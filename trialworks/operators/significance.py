@@ -1,23 +1,28 @@
-"""Paired tests of whether two models differ, for all experiments and metrics at once.
+"""Tests of whether two models differ, for all experiments and metrics at once.
 
-The input has one row per pair, with its finite ``difference``.
+Unless stated otherwise, the input has one row per pair of results, with its finite
+``difference``. All tests are two-sided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.distributions import (
     exact_signed_rank_p,
+    fair_coin_p,
     normal_p,
     student_t_p,
     zero_if_negligible,
 )
 from trialworks.functions.numbers import sample_std
+from trialworks.functions.sql import named
 from trialworks.operators.ordered import rank_statistics
+from trialworks.operators.results import better_model
+from trialworks.operators.splits import TRAIN_SHARE
 from trialworks.sources.tables import local_table
 
 ALPHA = 0.05
@@ -26,36 +31,50 @@ MAX_EXACT_PAIRS = 50
 MIN_SPAN = 1e-12
 
 
-def t_test(pairs: DataFrame, keys: Sequence[str], *extra: Column, alpha: float = ALPHA) -> DataFrame:
-    """The two-sided paired t-test per group, with any ``extra`` aggregates of the same pass."""
-    standard_error = F.expr("stddev_samp(difference) / sqrt(count(*))")
-    has_spread = F.expr("max(difference) - min(difference)") >= MIN_SPAN
-    return (
-        pairs.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_pairs"),
-            *extra,
-            F.avg("difference").alias("mean_difference"),
-            F.when(has_spread, F.try_divide(F.avg("difference"), standard_error)).alias("t_stat"),
-        )
-        .withColumn("p_value", student_t_p(F.col("t_stat"), F.col("n_pairs") - 1))
-        .withColumn("p_value", zero_if_negligible(F.col("p_value")))
-        .withColumn("significant", F.when(F.col("p_value") < alpha, "YES").otherwise("NO"))
+def t_test(pairs: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
+    """The paired t-test per group, with any ``extra`` aggregates from the same pass."""
+    t_stat = "try_divide(avg(difference), stddev_samp(difference) / sqrt(count(*)))"
+    figures = named(
+        n_pairs="count(*)",
+        **extra,
+        mean_difference="avg(difference)",
+        t_stat=f"if(max(difference) - min(difference) >= {MIN_SPAN}, {t_stat}, NULL)",
     )
+    tested = _with_p(pairs.groupBy(*keys).agg(*figures), student_t_p("t_stat", "n_pairs - 1"))
+    return tested.selectExpr("*", f"{_verdict('p_value')} AS significant")
+
+
+def corrected_t_test(
+    pairs: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """The t-test beside its correction for trials that resample the same records.
+
+    Such trials overlap, so the plain test finds differences too readily. The correction of
+    Nadeau and Bengio (2003) widens the variance of the mean from 1/n to 1/n + n_test/n_train.
+    """
+    widening = f"sqrt(1 + n_pairs * {(1 - train_share) / train_share}D)"
+    corrected = t_test(pairs, keys).selectExpr(
+        *keys,
+        "n_pairs",
+        "mean_difference",
+        "p_value AS uncorrected_p",
+        f"t_stat / {widening} AS t_stat",
+    )
+    tested = _with_p(corrected, student_t_p("t_stat", "n_pairs - 1"))
+    return tested.selectExpr("*", f"{_verdict('p_value')} AS significant")
 
 
 def signed_rank_test(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The two-sided Wilcoxon signed-rank test per group, with zero differences dropped.
+    """The Wilcoxon signed-rank test per group, with zero differences dropped.
 
     The p-value is exact for up to ``MAX_EXACT_PAIRS`` pairs without zeros or tied magnitudes.
     Otherwise it is the normal approximation with tie correction and no continuity correction.
     """
-    difference = F.col("difference")
     ranked = rank_statistics(
-        pairs.withColumn("magnitude", F.abs(difference)),
+        pairs.selectExpr("*", "abs(difference) AS magnitude"),
         keys,
         "magnitude",
-        F.when(difference != 0, difference > 0),
+        "if(difference = 0, NULL, difference > 0)",
     )
     # The rank of a positive difference counts the negative ones it beats, and its place
     # among the positive ones.
@@ -63,41 +82,59 @@ def signed_rank_test(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         "n_positive + n_negative + n_neither AS n_pairs",
         "n_positive + n_negative AS n_nonzero",
-        "double(n_positive + n_negative) AS n",
         "wins + n_positive * (n_positive + 1D) / 2 AS w_plus",
         "double(n_positive) * n_negative - wins + n_negative * (n_negative + 1D) / 2 AS w_minus",
         "tie_term",
-    ).withColumns(
-        {
-            "w": F.least("w_plus", "w_minus"),
-            "is_exact": F.expr(f"n_pairs <= {MAX_EXACT_PAIRS} AND n_pairs = n AND tie_term = 0"),
-        }
+    ).selectExpr(
+        "*",
+        "double(n_nonzero) AS n",
+        "least(w_plus, w_minus) AS w",
+        f"n_pairs <= {MAX_EXACT_PAIRS} AND n_pairs = n_nonzero AND tie_term = 0 AS is_exact",
     )
     exact = local_table(
-        pairs.sparkSession,
-        exact_signed_rank_p(MAX_EXACT_PAIRS),
-        "n_nonzero long, w double, exact_p double",
-    )
-    z = F.try_divide(
-        F.expr("w - n * (n + 1) / 4"), F.expr("sqrt(n * (n + 1) * (2 * n + 1) / 24 - tie_term / 48)")
+        pairs.sparkSession, exact_signed_rank_p(MAX_EXACT_PAIRS), "n double, w double, p double"
     )
-    return (
-        rank_sums.join(F.broadcast(exact), ["n_nonzero", "w"], "left")
-        .withColumn("p_value", F.when(F.col("is_exact"), F.col("exact_p")).otherwise(normal_p(z)))
-        .withColumn("p_value", zero_if_negligible(F.col("p_value")))
-        .select(*keys, "n_pairs", "n_nonzero", "w_plus", "w_minus", "is_exact", "p_value")
+    z = "try_divide(w - n * (n + 1) / 4, sqrt(n * (n + 1) * (2 * n + 1) / 24 - tie_term / 48))"
+    looked_up = rank_sums.join(F.broadcast(exact), ["n", "w"], "left")
+    return _with_p(looked_up, f"if(is_exact, p, {normal_p(z)})").selectExpr(
+        *keys, "n_pairs", "n_nonzero", "w_plus", "w_minus", "is_exact", "p_value"
     )
 
 
 def compare_models(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both models' means and sample spreads with both tests. The t-test decides significance."""
     moments = {
-        f"{model}_{name}": statistic(f"{model}_value")
-        for model in ("dt", "lr")
-        for name, statistic in (("mean", F.avg), ("std", sample_std))
+        "dt_mean": "avg(dt_value)",
+        "dt_std": sample_std("dt_value"),
+        "lr_mean": "avg(lr_value)",
+        "lr_std": sample_std("lr_value"),
     }
-    by_t = t_test(pairs, keys, *[moment.alias(name) for name, moment in moments.items()])
+    by_t = t_test(pairs, keys, **moments)
     by_rank = signed_rank_test(pairs, keys).selectExpr(*keys, "p_value AS wilcoxon_p")
     return by_t.join(by_rank, list(keys)).selectExpr(
         *keys, "n_pairs", *moments, "t_stat", "p_value AS t_p", "wilcoxon_p", "significant"
     )
+
+
+def mcnemar_test(agreement: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """McNemar's exact test on the counts of ``disagreement``, which needs just one trial.
+
+    If the models are equally good, a record that only one gets right is a fair coin's throw.
+    """
+    counts = agreement.selectExpr(*keys, "n_pairs", "only_lr_right", "only_dt_right")
+    tested = _with_p(counts, fair_coin_p("only_lr_right", "only_dt_right"))
+    return tested.selectExpr("*", f"{clear_winner('only_dt_right - only_lr_right')} AS winner")
+
+
+def clear_winner(difference: str, p: str = "p_value") -> str:
+    """The model that a difference of tree minus logistic speaks for if significant, else NONE."""
+    return f"if({p} < {ALPHA}D, {better_model(difference)}, 'NONE')"
+
+
+def _with_p(rows: DataFrame, p: str) -> DataFrame:
+    exact = rows.withColumn("p_value", F.expr(p))
+    return exact.withColumn("p_value", F.expr(zero_if_negligible("p_value")))
+
+
+def _verdict(p: str) -> str:
+    return f"if({p} < {ALPHA}D, 'YES', 'NO')"

@@ -3,6 +3,8 @@
 Slots run through the attributes in order. A continuous attribute takes one slot. A symbolic
 attribute with n levels takes n + 1 one-hot slots, the last for null and unseen values; if it
 was constant in the history it takes a single slot that holds its index.
+
+The functions here take *indexed* records, as the layout's ``dictionary.index`` gives them.
 """
 
 from __future__ import annotations
@@ -13,11 +15,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trialworks.functions.text import constant, quoted
+from trialworks.functions.sql import array, lookup, one_of, option_at, quoted
 from trialworks.operators.levels import LevelDictionary, learn_levels
-from trialworks.operators.profiling import stack_columns
+from trialworks.operators.profiling import column_name, stack_columns
 from trialworks.schema import RecordSchema
 from trialworks.sources.tables import local_table
 
@@ -32,6 +33,8 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureLayout:
+    """Which slots each attribute takes, as learned from a history of records."""
+
     schema: RecordSchema
     dictionary: LevelDictionary
 
@@ -77,56 +80,60 @@ def slot_table(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
         [(slot, *layout.describe(slot)) for slot in last_slots],
         "slot int, attribute string, kind string, level string",
     )
-    offset = constant(layout.offsets, "map<string, int>")[F.col("column_name")]
-    with_level = (
-        layout.dictionary.table(spark)
-        .where(F.col("column_name").isin(*layout.one_hot))
-        .select(offset + F.col("level_index"), "column_name", F.lit("level"), "level")
-    )
-    return without_level.union(with_level)
+    slot = f"{lookup(layout.offsets, 'column_name')} + level_index"
+    levels = layout.dictionary.table(spark).where(one_of("column_name", layout.one_hot))
+    return without_level.union(levels.selectExpr(slot, "column_name", "'level'", "level"))
 
 
-def hot_slots(records: DataFrame, key: str, layout: FeatureLayout) -> DataFrame:
+def hot_slots(indexed: DataFrame, key: str, layout: FeatureLayout) -> DataFrame:
     """Per record and one-hot attribute: the ``width`` of its 0/1 vector and its ``hot_slot``."""
-    indexed = layout.dictionary.index(records)
-    width = constant(layout.widths, "map<string, int>")[F.col("attribute")]
+    width = option_at([layout.widths[name] for name in layout.one_hot], "column_no")
     return (
-        stack_columns(indexed, layout.schema.symbolic, "attribute", "hot_slot", keep=[key])
-        .where(F.col("attribute").isin(*layout.one_hot))
-        .select(key, "attribute", width.alias("width"), "hot_slot")
-        .withColumn("is_known", F.col("hot_slot") < F.col("width") - 1)
+        stack_columns(indexed, layout.one_hot, keep=[key])
+        .selectExpr(
+            key,
+            f"string({column_name(layout.one_hot)}) AS attribute",
+            f"int({width}) AS width",
+            "int(value) AS hot_slot",
+        )
+        .selectExpr("*", "hot_slot < width - 1 AS is_known")
     )
 
 
-def sparse_vectors(records: DataFrame, key: str, layout: FeatureLayout) -> DataFrame:
-    """One vector per record with finite attributes: ``width`` and its non-zero ``entries``.
+def sparse_vectors(indexed: DataFrame, key: str, layout: FeatureLayout) -> DataFrame:
+    """One vector per complete record: its ``width``, and the ``slots`` and ``values`` not 0.
 
     Unlike an MLlib vector column this carries no metadata per slot, so any width will do.
     """
-    entries = ", ".join(
-        f"struct({offset} + {quoted(name)} AS slot, 1D AS value)"
-        if name in layout.one_hot
-        else f"struct({offset} AS slot, double({quoted(name)}) AS value)"
-        for name, offset in layout.offsets.items()
-    )
-    return layout.dictionary.index(records).selectExpr(
-        quoted(key),
+    slots, values = [], []
+    for name, offset in layout.offsets.items():
+        column = quoted(name)
+        is_hot = name in layout.one_hot
+        slots.append(f"{offset} + {column}" if is_hot else f"if({column} = 0, -1, {offset})")
+        values.append("1D" if is_hot else f"double({column})")
+    return indexed.selectExpr(
+        key,
         f"{layout.width} AS width",
-        f"filter(array({entries}), entry -> entry.value != 0) AS entries",
+        f"array_remove({array(slots)}, -1) AS slots",
+        f"array_remove({array(values)}, 0D) AS values",
     )
 
 
-def vector_entries(vectors: DataFrame, key: str) -> DataFrame:
-    """Sparse vectors as rows of ``slot, value, width``."""
-    return vectors.select(key, F.inline("entries"), "width")
+def vector_entries(vectors: DataFrame) -> DataFrame:
+    """Sparse vectors as rows of ``slot, value``, after their other columns.
 
-
-def unit_vector_entries(vectors: DataFrame, key: str) -> DataFrame:
-    """Sparse vectors scaled to length 1, as rows of ``slot, value`` and the former ``norm``."""
-    norm = F.aggregate("entries", F.lit(0.0), lambda length, entry: F.hypot(length, entry.value))
+    The outer explode keeps Spark from building each vector once more just to test its size.
+    """
+    others = [name for name in vectors.columns if name not in ("slots", "values")]
     return (
-        vectors.withColumn("norm", norm)
-        .select(key, F.inline_outer("entries"), "norm")
-        .where(F.col("slot").isNotNull())
-        .withColumn("value", F.col("value") / F.col("norm"))
+        vectors.selectExpr(*others, "slots", "posexplode_outer(values) AS (at, value)")
+        .where("at IS NOT NULL")
+        .selectExpr(*others, "slots[at] AS slot", "value")
     )
+
+
+def unit_vector_entries(vectors: DataFrame) -> DataFrame:
+    """The entries of sparse vectors scaled to Euclidean length 1, with the former ``norm``."""
+    norm = "aggregate(values, 0D, (length, value) -> hypot(length, value))"
+    entries = vector_entries(vectors.selectExpr("*", f"{norm} AS norm"))
+    return entries.selectExpr("* EXCEPT (value)", "value / norm AS value")

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trialworks.functions.text import constant
+from trialworks.functions.sql import array, named, quoted
 from trialworks.vocabulary import TEST, TRAIN
 
 BASE_SEED = 296
@@ -26,18 +25,44 @@ def trial_seeds(base_seed: int = BASE_SEED, n_trials: int = N_TRIALS) -> range:
     return range(base_seed, base_seed + n_trials)
 
 
-def is_train(key: str, seed: Column | int, train_share: float = TRAIN_SHARE) -> Column:
-    lot = F.pmod(F.xxhash64(key, F.lit(seed).cast("long")), _LOTS)
-    return lot < round(train_share * _LOTS)
+def is_train(key: str, seed: int | str, train_share: float = TRAIN_SHARE) -> str:
+    """Whether a record is on the train side. The seed is a number or the name of a column."""
+    lot = f"pmod(xxhash64({quoted(key)}, bigint({seed})), {_LOTS})"
+    return f"({lot} < {round(train_share * _LOTS)})"
 
 
-def split_name(key: str, seed: Column | int, train_share: float = TRAIN_SHARE) -> Column:
-    return F.when(is_train(key, seed, train_share), TRAIN).otherwise(TEST)
+def split_name(key: str, seed: int | str, train_share: float = TRAIN_SHARE) -> str:
+    return f"if({is_train(key, seed, train_share)}, '{TRAIN}', '{TEST}')"
 
 
 def assign_splits(
     records: DataFrame, key: str, seeds: Sequence[int], train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """One row per record and seed: the key, ``trial`` and ``split``."""
-    trials = records.select(key, F.explode(constant(list(seeds), "array<long>")).alias("trial"))
-    return trials.withColumn("split", split_name(key, F.col("trial"), train_share))
+    trials = array(f"{seed}L" for seed in seeds)
+    per_trial = records.selectExpr(quoted(key), f"explode({trials}) AS trial")
+    return per_trial.selectExpr("*", f"{split_name(key, 'trial', train_share)} AS split")
+
+
+def twins_across_splits(
+    records: DataFrame, key: str, attributes: Sequence[str], seeds: Sequence[int]
+) -> DataFrame:
+    """Per trial, the test records whose attributes all equal those of some training record.
+
+    A model has seen these before, so they flatter its test figures. Equal records are reduced
+    to their train counts for all seeds at once; they are never paired.
+    """
+    on_train = {f"train{at}": f"count_if({is_train(key, seed)})" for at, seed in enumerate(seeds)}
+    equal_records = records.groupBy(*map(quoted, attributes)).agg(
+        *named(**{f"_{name}": count for name, count in on_train.items()}, _n="count(*)")
+    )
+    trials = array(
+        f"struct({seed}L AS trial, nvl(sum(_n - _{name}), 0) AS n_test,"
+        f" nvl(sum(_n - _{name}) FILTER (WHERE _{name} > 0), 0) AS n_seen_in_training)"
+        for seed, name in zip(seeds, on_train, strict=True)
+    )
+    return (
+        equal_records.selectExpr(f"{trials} AS trials")
+        .selectExpr("inline(trials)")
+        .selectExpr("*", "try_divide(n_seen_in_training, n_test) AS seen_share")
+    )

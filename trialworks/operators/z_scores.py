@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import population_std
+from trialworks.functions.sql import named
 from trialworks.operators.salted import with_group_aggregates
-from trialworks.vocabulary import RESULT_KEY
+from trialworks.vocabulary import POOL_KEY, RESULT_KEY, SERIES_KEY
 
-POOL_KEY = ("experiment_id", "metric")
 OVERALL = "overall"
 
-
-def trial_stretch() -> Column:
-    """Spreads a long experiment over many tasks, yet keeps the trials of a short one together."""
-    return F.shiftright("trial", 6)
-
-
-def pool_scale() -> list[Column]:
-    """Aggregates: the ``centre`` and the ``unit`` of a pool's z-scores."""
-    return [F.avg("value").alias("centre"), population_std("value").alias("unit")]
+# Spreads a long experiment over many tasks, yet keeps the trials of a short one together.
+TRIAL_STRETCH = "shiftright(trial, 6)"
 
 
 def with_z_scores(results: DataFrame) -> DataFrame:
     """Add ``z_score``, which is null where all values of the pool are equal."""
-    scaled = with_group_aggregates(results, POOL_KEY, trial_stretch(), *pool_scale())
+    scaled = with_group_aggregates(
+        results, POOL_KEY, TRIAL_STRETCH, centre="avg(value)", unit=population_std("value")
+    )
     return scaled.selectExpr(*RESULT_KEY, "value", "try_divide(value - centre, unit) AS z_score")
 
 
 def mean_z_scores(results: DataFrame) -> DataFrame:
     """Each model's mean z-score per metric, and over all metrics under the name overall."""
+    twice = f"explode(array(metric, '{OVERALL}')) AS metric"
     return (
         with_z_scores(results)
-        .where(F.col("z_score").isNotNull())
-        .withColumn("metric", F.explode(F.array("metric", F.lit(OVERALL))))
-        .groupBy("experiment_id", "model", "metric")
-        .agg(F.count("*").alias("n_values"), F.avg("z_score").alias("mean_z"))
+        .where("z_score IS NOT NULL")
+        .selectExpr("experiment_id", "model", twice, "z_score")
+        .groupBy(*SERIES_KEY)
+        .agg(*named(n_values="count(*)", mean_z="avg(z_score)"))
     )

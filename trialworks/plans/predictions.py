@@ -3,47 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialworks.jobs.results import run_evaluation
-from trialworks.operators import confusion, error_analysis, roc
+from trialworks.operators import confusion, error_analysis, probabilities, roc, significance
 from trialworks.schema import LABEL
+from trialworks.sources.catalog import CONNECTIONS, PREDICTIONS
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import read_table, table_path
 from trialworks.vocabulary import RUN_KEY, SIDE_KEY, TEST
 
 
 def run_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, AUC and weighted precision, recall and F1 of every run, stored as long results."""
-    predictions = table_path(folder, "predictions")
+    predictions = PREDICTIONS.path_in(folder)
     return run_evaluation(spark, predictions, new_work_folder(spark, "results"))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """True against predicted classes for every run and side."""
-    cells = confusion.confusion_cells(_predictions(spark, folder), SIDE_KEY)
+    cells = confusion.confusion_cells(PREDICTIONS.read(spark, folder), SIDE_KEY)
     return confusion.with_label_shares(cells, SIDE_KEY)
 
 
 def per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of each class: the figures behind the weighted averages."""
-    cells = confusion.confusion_cells(_predictions(spark, folder), SIDE_KEY)
+    cells = confusion.confusion_cells(PREDICTIONS.read(spark, folder), SIDE_KEY)
     return confusion.class_metrics(cells, SIDE_KEY)
 
 
 def roc_auc_by_score(spark: SparkSession, folder: str) -> DataFrame:
     """The exact AUC by probability and by raw score, which differ for trees."""
-    return roc.roc_auc(_predictions(spark, folder), SIDE_KEY, roc.BY_BOTH_SCORES)
+    return roc.roc_auc(PREDICTIONS.read(spark, folder), SIDE_KEY, roc.BY_BOTH_SCORES)
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     """A close estimate of the AUC from about 1,000 score bins, in a single pass."""
-    return roc.binned_roc_auc(_predictions(spark, folder), SIDE_KEY)
+    return roc.binned_roc_auc(PREDICTIONS.read(spark, folder), SIDE_KEY)
 
 
 def roc_auc_hard(spark: SparkSession, folder: str) -> DataFrame:
     """The AUC of the 0/1 predictions themselves, beside their accuracy."""
-    return confusion.hard_roc_auc(_predictions(spark, folder), SIDE_KEY)
+    return confusion.hard_roc_auc(PREDICTIONS.read(spark, folder), SIDE_KEY)
 
 
 def roc_curve_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,40 +52,47 @@ def roc_curve_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's best threshold on its train side, and what it achieves on the test side."""
-    return roc.best_f1_thresholds(_predictions(spark, folder), RUN_KEY)
+    return roc.best_f1_thresholds(PREDICTIONS.read(spark, folder), RUN_KEY)
 
 
 def score_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """How the test scores of each true class are distributed, per experiment and model."""
-    labelled = _test_side(spark, folder).where(F.col("label").isNotNull())
-    return roc.score_quartiles(labelled, ["experiment_id", "model", "label"])
+    labelled = _test_side(spark, folder).where("label IS NOT NULL")
+    return probabilities.score_quartiles(labelled, ["experiment_id", "model", "label"])
+
+
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenth of the probability range, how many of a model's test records were attacks."""
+    return probabilities.calibration_bins(_test_side(spark, folder), ["experiment_id", "model"])
 
 
 def errors_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """The network services on which each kind of model raises false alarms or misses attacks."""
-    records = read_table(spark, folder, "connections")
-    return error_analysis.errors_by_attribute(_predictions(spark, folder), records, "service")
+    records = CONNECTIONS.read(spark, folder)
+    return error_analysis.errors_by_attribute(PREDICTIONS.read(spark, folder), records, "service")
 
 
 def model_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression against tree, record by record, on the same test split."""
-    return error_analysis.disagreement(_predictions(spark, folder))
+    return error_analysis.disagreement(PREDICTIONS.read(spark, folder))
+
+
+def mcnemar_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model is right on significantly more test records, within a single trial."""
+    agreement = error_analysis.disagreement(PREDICTIONS.read(spark, folder))
+    return significance.mcnemar_test(agreement, ["experiment_id", "trial"])
 
 
 def most_misclassified_records(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred records each kind of model gets wrong most often: candidates for relabelling."""
-    details = read_table(spark, folder, "connections").select("conn_id", "service", LABEL)
-    return error_analysis.most_misclassified(_predictions(spark, folder), details)
+    details = CONNECTIONS.read(spark, folder).select("conn_id", "service", LABEL)
+    return error_analysis.most_misclassified(PREDICTIONS.read(spark, folder), details)
 
 
 def split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes and class balance of every run's split, and the records that sit on both sides."""
-    return error_analysis.audit_splits(_predictions(spark, folder))
-
-
-def _predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "predictions")
+    return error_analysis.audit_splits(PREDICTIONS.read(spark, folder))
 
 
 def _test_side(spark: SparkSession, folder: str) -> DataFrame:
-    return _predictions(spark, folder).where(F.col("split") == TEST)
+    return PREDICTIONS.read(spark, folder).where(f"split = '{TEST}'")

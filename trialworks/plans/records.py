@@ -4,33 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.functions.numbers import all_finite
-from trialworks.jobs.holdout import FilePair, prepare_pair
+from trialworks.jobs.holdout import prepare_pair
 from trialworks.jobs.ingest import run_ingest, run_quarantine
-from trialworks.jobs.scoring import unscorable
-from trialworks.operators import csv_lines, levels, profiling, slots
+from trialworks.jobs.scoring import store_feature_vectors
+from trialworks.operators import field_types, levels, profiling, slots, splits
+from trialworks.operators.records import complete, without_copies
 from trialworks.operators.slots import FeatureLayout
-from trialworks.operators.splits import assign_splits, trial_seeds
+from trialworks.plans.inputs import csv_paths, file_pair
+from trialworks.schema import CONNECTION_KEY, LABEL
 from trialworks.schema import CONNECTION_SCHEMA as SCHEMA
-from trialworks.schema import LABEL
+from trialworks.sources.catalog import (
+    ATTRIBUTE_LINES,
+    CONNECTION_LINES,
+    CONNECTIONS,
+    NEW_CONNECTIONS,
+    TEST_LINES,
+    TRAIN_LINES,
+)
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import read_table, table_path, write_table
 from trialworks.sources.text import read_schema
 
-N_FIELDS = len(SCHEMA.columns)
-# In the train/test pair, the fields of protocol, service and flag; 0/1 marks count as numbers.
-PAIR_TEXT_FIELDS = (1, 2, 3)
-
-
-def csv_paths(folder: str) -> tuple[str, str]:
-    """Where a folder keeps the raw connection lines and their schema file."""
-    return table_path(folder, "connection_lines"), table_path(folder, "attribute_lines")
-
-
-def file_pair(folder: str) -> FilePair:
-    """A folder's ready-made pair of training and test lines."""
-    return FilePair(table_path(folder, "train_lines"), table_path(folder, "test_lines"), N_FIELDS)
-
 
 def connection_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw lines into a typed table by their schema file, quarantining bad ones."""
@@ -44,99 +37,103 @@ def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_kind_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the kind that the schema file declares for each field is the one its values have."""
-    schema = read_schema(spark, table_path(folder, "attribute_lines"))
-    return csv_lines.check_declared_kinds(read_table(spark, folder, "connection_lines"), schema)
+    schema = read_schema(spark, ATTRIBUTE_LINES.path_in(folder))
+    return field_types.check_declared_kinds(CONNECTION_LINES.read(spark, folder), schema)
 
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The inferred field types of the training and the test lines, and where they disagree."""
-    train, test = read_table(spark, folder, "train_lines"), read_table(spark, folder, "test_lines")
-    return csv_lines.compare_field_types(train, test, N_FIELDS)
+    train, test = TRAIN_LINES.read(spark, folder), TEST_LINES.read(spark, folder)
+    return field_types.compare_field_types(train, test, len(SCHEMA.columns))
 
 
 def holdout_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """The complete training and test lines as typed records with columns named by position."""
-    return prepare_pair(spark, file_pair(folder), new_work_folder(spark, "pair"), PAIR_TEXT_FIELDS)
+    return prepare_pair(spark, file_pair(folder), new_work_folder(spark, "pair"))
 
 
 def incomplete_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     """What dropping incomplete records would cost, and which columns are to blame."""
-    return profiling.null_losses(read_table(spark, folder, "connections"), SCHEMA.columns)
+    return profiling.null_losses(CONNECTIONS.read(spark, folder), SCHEMA.columns)
 
 
 def constant_column_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's exact number of values, which decides whether it is worth encoding."""
-    return profiling.distinct_counts(read_table(spark, folder, "connections"), SCHEMA)
+    return profiling.distinct_counts(CONNECTIONS.read(spark, folder), SCHEMA)
 
 
 def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap estimate of each column's number of values, with an exact test for constants."""
-    return profiling.distinct_estimates(read_table(spark, folder, "connections"), SCHEMA.columns)
+    return profiling.distinct_estimates(CONNECTIONS.read(spark, folder), SCHEMA.columns)
 
 
 def attribute_summary_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Range and spread of each continuous attribute per label, to see what separates classes."""
-    return profiling.summary_by_label(read_table(spark, folder, "connections"), SCHEMA.continuous)
+    return profiling.summary_by_label(CONNECTIONS.read(spark, folder), SCHEMA.continuous)
 
 
 def attribute_bin_edges_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The borders of 32 equally filled bins per attribute: a tree's candidate thresholds."""
-    return profiling.bin_edges(read_table(spark, folder, "connections"), SCHEMA.continuous)
+    return profiling.bin_edges(CONNECTIONS.read(spark, folder), SCHEMA.continuous)
 
 
 def seeded_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The side, train or test, of every record in each of the ten standard trials."""
-    return assign_splits(read_table(spark, folder, "connections"), "conn_id", trial_seeds())
+    history = CONNECTIONS.read(spark, folder)
+    return splits.assign_splits(history, CONNECTION_KEY, splits.trial_seeds())
+
+
+def split_twin_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trial, how many test records the models have already seen under another id."""
+    history, seeds = CONNECTIONS.read(spark, folder), splits.trial_seeds()
+    return splits.twins_across_splits(history, CONNECTION_KEY, SCHEMA.attributes, seeds)
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
     """The levels of each symbolic attribute and of the label, numbered by frequency."""
-    history = read_table(spark, folder, "connections")
+    history = CONNECTIONS.read(spark, folder)
     return levels.rank_levels(levels.level_counts(history, [*SCHEMA.symbolic, LABEL]))
 
 
 def indexed_records(spark: SparkSession, folder: str) -> DataFrame:
     """New records with their symbolic values and labels replaced by the history's indexes."""
-    history = read_table(spark, folder, "connections")
+    history = CONNECTIONS.read(spark, folder)
     dictionary = levels.learn_levels(history, [*SCHEMA.symbolic, LABEL])
-    arrivals = read_table(spark, folder, "new_connections").selectExpr("conn_id", *SCHEMA.columns)
-    return dictionary.index(arrivals).distinct()
+    arrivals = NEW_CONNECTIONS.read(spark, folder).selectExpr(CONNECTION_KEY, *SCHEMA.columns)
+    return without_copies(dictionary.index(arrivals), CONNECTION_KEY)
 
 
 def unseen_level_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The symbolic values of new traffic that the history lacks, so that no model knows them."""
-    history = read_table(spark, folder, "connections")
-    arrivals = read_table(spark, folder, "new_connections")
+    history = CONNECTIONS.read(spark, folder)
+    arrivals = NEW_CONNECTIONS.read(spark, folder)
     return levels.unseen_levels(history, arrivals, SCHEMA.symbolic)
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Where each symbolic attribute of a new record puts its 1, by the history's levels."""
-    layout = FeatureLayout.learn(read_table(spark, folder, "connections"), SCHEMA)
-    arrivals = read_table(spark, folder, "new_connections").select("conn_id", *SCHEMA.symbolic)
-    return slots.hot_slots(arrivals.distinct(), "conn_id", layout)
+    layout = FeatureLayout.learn(CONNECTIONS.read(spark, folder), SCHEMA)
+    arrivals = NEW_CONNECTIONS.read(spark, folder).selectExpr(CONNECTION_KEY, *SCHEMA.symbolic)
+    indexed = without_copies(layout.dictionary.index(arrivals), CONNECTION_KEY)
+    return slots.hot_slots(indexed, CONNECTION_KEY, layout)
 
 
 def feature_slot_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The attribute and level behind every slot, for reading coefficients and tree splits."""
-    layout = FeatureLayout.learn(read_table(spark, folder, "connections"), SCHEMA)
-    return slots.slot_table(spark, layout)
+    return slots.slot_table(spark, FeatureLayout.learn(CONNECTIONS.read(spark, folder), SCHEMA))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero slots of new records, stored as one vector each; incomplete ones go aside."""
-    layout = FeatureLayout.learn(read_table(spark, folder, "connections"), SCHEMA)
-    arrivals = read_table(spark, folder, "new_connections")
-    output = new_work_folder(spark, "features")
-    unscorable(arrivals).write.parquet(f"{output}/set_aside")
-    complete = arrivals.where(all_finite(SCHEMA.continuous)).drop("seen_at", LABEL).distinct()
-    vectors = write_table(slots.sparse_vectors(complete, "conn_id", layout), f"{output}/vectors")
-    return slots.vector_entries(vectors, "conn_id")
+    history, arrivals = CONNECTIONS.read(spark, folder), NEW_CONNECTIONS.read(spark, folder)
+    vectors = store_feature_vectors(history, arrivals, new_work_folder(spark, "features"))
+    return slots.vector_entries(vectors).select(CONNECTION_KEY, "slot", "value", "width")
 
 
 def l2_normalized_features(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero slots of the history's records, each vector scaled to Euclidean length 1."""
-    history = read_table(spark, folder, "connections")
+    history = CONNECTIONS.read(spark, folder)
     layout = FeatureLayout.learn(history, SCHEMA)
-    vectors = slots.sparse_vectors(history.where(all_finite(SCHEMA.continuous)), "conn_id", layout)
-    return slots.unit_vector_entries(vectors, "conn_id")
+    indexed = layout.dictionary.index(complete(history, SCHEMA))
+    entries = slots.unit_vector_entries(slots.sparse_vectors(indexed, CONNECTION_KEY, layout))
+    return entries.select(CONNECTION_KEY, "slot", "value", "norm")

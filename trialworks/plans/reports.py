@@ -4,34 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.jobs.reports import run_significance, run_validation, run_z_score_rating
+from trialworks.jobs import reports
 from trialworks.jobs.results import run_report_merge
 from trialworks.operators import coefficients, report_parsing
+from trialworks.sources.catalog import REPORT_LINES, RUN_METRICS_LOG
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import table_path
 from trialworks.sources.text import read_reports
 from trialworks.vocabulary import MODEL_FIGURES, RUN_METRICS
 
 
 def report_significance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per report and metric, whether tree and logistic regression differ significantly."""
-    return run_significance(spark, _path(folder), new_work_folder(spark, "significance"))
+    return reports.run_significance(spark, _path(folder), new_work_folder(spark, "significance"))
 
 
 def report_zscore_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per report, each model's mean z-score by test metric and overall."""
-    return run_z_score_rating(spark, _path(folder), new_work_folder(spark, "z-scores"))
+    return reports.run_z_score_rating(spark, _path(folder), new_work_folder(spark, "z-scores"))
+
+
+def report_chart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The box figures of every report, stored along with its points, radars and violins."""
+    return reports.run_chart_tables(spark, _path(folder), new_work_folder(spark, "charts"))
 
 
 def report_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The logged results with the values of the reports merged over them."""
     table = new_work_folder(spark, "results")
-    return run_report_merge(spark, _path(folder), table, table_path(folder, "run_metrics"))
+    return run_report_merge(spark, _path(folder), table, RUN_METRICS_LOG.path_in(folder))
 
 
 def report_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The report lines that parsing would silently skip or override."""
-    return run_validation(spark, _path(folder), new_work_folder(spark, "quarantine"))
+    return reports.run_validation(spark, _path(folder), new_work_folder(spark, "quarantine"))
 
 
 def report_metric_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +65,7 @@ def coefficient_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _path(folder: str) -> str:
-    return table_path(folder, "report_lines")
+    return REPORT_LINES.path_in(folder)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.jobs.reports import run_report_writing
 from trialworks.operators import charts, results, significance
-from trialworks.operators.results import PAIRED_KEY
 from trialworks.operators.z_scores import with_z_scores
+from trialworks.sources.catalog import RUN_METRICS_LOG
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import read_table, table_path
-from trialworks.vocabulary import QUALITY_METRICS, TEST_METRICS
+from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, TEST_METRICS
 
 
 def run_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment's text report: a block per run, then a summary per model."""
-    log = table_path(folder, "run_metrics")
+    log = RUN_METRICS_LOG.path_in(folder)
     return run_report_writing(spark, log, new_work_folder(spark, "reports"))
 
 
@@ -38,12 +37,17 @@ def paired_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def paired_t_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether tree and logistic regression differ, by a paired t-test over the trials."""
-    return significance.t_test(results.pair_models(_log(spark, folder)), PAIRED_KEY)
+    return significance.t_test(results.pair_models(_log(spark, folder)), POOL_KEY)
+
+
+def corrected_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The paired t-test, corrected for the training records that the trials have in common."""
+    return significance.corrected_t_test(results.pair_models(_log(spark, folder)), POOL_KEY)
 
 
 def wilcoxon_signed_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Whether tree and logistic regression differ, without assuming normal differences."""
-    return significance.signed_rank_test(results.pair_models(_log(spark, folder)), PAIRED_KEY)
+    return significance.signed_rank_test(results.pair_models(_log(spark, folder)), POOL_KEY)
 
 
 def metric_z_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +81,7 @@ def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "run_metrics")
+    return RUN_METRICS_LOG.read(spark, folder)
 
 
 def _current(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:

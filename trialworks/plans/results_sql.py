@@ -113,7 +113,8 @@ value_lines AS (
     FROM figures WHERE model IN ('LR', 'DT') AND metric IN ({texts(RUN_METRICS)})),
 blocks AS (
     SELECT DISTINCT experiment_id, trial, model,
-           coalesce('SEED ' || trial || if(model = 'LR', ' - LOGISTIC REGRESSION', ' - DECISION TREE'),
+           coalesce('SEED ' || trial
+                        || if(model = 'LR', ' - LOGISTIC REGRESSION', ' - DECISION TREE'),
                     model || ' SUMMARY') AS heading
     FROM value_lines)
 SELECT experiment_id,

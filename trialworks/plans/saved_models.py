@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.jobs.scoring import score_with_linear_models, score_with_trees
-from trialworks.operators.saved_models import LinearModels, Trees, leaderboard, node_traffic
+from trialworks.operators.model_checks import leaderboard, node_traffic
+from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.schema import CONNECTION_SCHEMA
+from trialworks.sources.catalog import CONNECTIONS, LINEAR_MODELS, NEW_CONNECTIONS, TREE_NODES
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import read_table
 
 
 def saved_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved logistic model's margin and probability for every complete new record."""
-    models = read_table(spark, folder, "linear_models")
-    arrivals = read_table(spark, folder, "new_connections")
+    models = LINEAR_MODELS.read(spark, folder)
+    arrivals = NEW_CONNECTIONS.read(spark, folder)
     return score_with_linear_models(models, arrivals, new_work_folder(spark, "scores"))
 
 
 def saved_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The leaf that every new record reaches in each saved tree, and what the leaf predicts."""
-    nodes = read_table(spark, folder, "tree_nodes")
-    arrivals = read_table(spark, folder, "new_connections")
+    nodes = TREE_NODES.read(spark, folder)
+    arrivals = NEW_CONNECTIONS.read(spark, folder)
     return score_with_trees(nodes, arrivals, new_work_folder(spark, "scores"))
 
 
 def saved_tree_node_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the labelled history passes each node of the saved trees, and how pure it is."""
-    trees = Trees.load(read_table(spark, folder, "tree_nodes"), CONNECTION_SCHEMA)
-    return node_traffic(trees, read_table(spark, folder, "connections"))
+    trees = Trees.load(TREE_NODES.read(spark, folder), CONNECTION_SCHEMA)
+    return node_traffic(trees, CONNECTIONS.read(spark, folder))
 
 
 def saved_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All saved models, logistic and tree, ranked by their accuracy on the labelled history."""
-    linear = LinearModels.load(read_table(spark, folder, "linear_models"), CONNECTION_SCHEMA)
-    trees = Trees.load(read_table(spark, folder, "tree_nodes"), CONNECTION_SCHEMA)
-    return leaderboard(linear, trees, read_table(spark, folder, "connections"))
+    linear = LinearModels.load(LINEAR_MODELS.read(spark, folder), CONNECTION_SCHEMA)
+    trees = Trees.load(TREE_NODES.read(spark, folder), CONNECTION_SCHEMA)
+    return leaderboard(linear, trees, CONNECTIONS.read(spark, folder))

@@ -4,50 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialworks.sources.catalog import (
+    ATTRIBUTE_LINES,
+    CONNECTION_LINES,
+    CONNECTIONS,
+    LINEAR_MODELS,
+    NEW_CONNECTIONS,
+    PREDICTIONS,
+    REPORT_LINES,
+    RUN_METRICS_LOG,
+    TREE_NODES,
+    Table,
+)
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import table_path
 from trialworks.streaming import connections, experiments
 from trialworks.streaming.runner import Stream
 
 
 def stream_connection_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load raw lines as they arrive; the tally of accepted and quarantined lines per file."""
-    stream = _stream(spark, folder, "connection_lines")
-    return connections.ingest_lines(stream, table_path(folder, "attribute_lines"))
+    stream = _stream(spark, folder, CONNECTION_LINES)
+    return connections.ingest_lines(stream, ATTRIBUTE_LINES.path_in(folder))
 
 
 def stream_logistic_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per saved logistic model and arriving record that it takes for an attack."""
-    stream = _stream(spark, folder, "new_connections")
-    return connections.raise_alerts(stream, table_path(folder, "linear_models"))
+    stream = _stream(spark, folder, NEW_CONNECTIONS)
+    return connections.raise_alerts(stream, LINEAR_MODELS.path_in(folder))
 
 
 def stream_tree_hourly_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The saved trees' alarms and accuracy on the live feed, hour by hour."""
-    stream = _stream(spark, folder, "new_connections")
-    return connections.watch_trees(stream, table_path(folder, "tree_nodes"))
+    stream = _stream(spark, folder, NEW_CONNECTIONS)
+    return connections.watch_trees(stream, TREE_NODES.path_in(folder))
 
 
 def stream_fitted_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The live feed as scored by a decision tree trained on the history."""
-    stream = _stream(spark, folder, "new_connections")
-    return connections.score_with_own_tree(stream, table_path(folder, "connections"))
+    stream = _stream(spark, folder, NEW_CONNECTIONS)
+    return connections.score_with_own_tree(stream, CONNECTIONS.path_in(folder))
 
 
 def stream_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and weighted figures of every run, kept current while predictions arrive."""
-    return experiments.track_metrics(_stream(spark, folder, "predictions"))
+    return experiments.track_metrics(_stream(spark, folder, PREDICTIONS))
 
 
 def stream_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current results, kept from a log with corrections, withdrawals and late entries."""
-    return experiments.track_results(_stream(spark, folder, "run_metrics"))
+    return experiments.track_results(_stream(spark, folder, RUN_METRICS_LOG))
 
 
 def stream_report_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's metric summary, kept current while the reports are being written."""
-    return experiments.track_report_summaries(_stream(spark, folder, "report_lines"))
+    return experiments.track_report_summaries(_stream(spark, folder, REPORT_LINES))
 
 
-def _stream(spark: SparkSession, folder: str, table: str) -> Stream:
-    return Stream(spark, table_path(folder, table), new_work_folder(spark, "stream"))
+def _stream(spark: SparkSession, folder: str, table: Table) -> Stream:
+    return Stream(spark, table.path_in(folder), new_work_folder(spark, "stream"))

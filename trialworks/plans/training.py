@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialworks.jobs.holdout import run_logistic_variants, run_tree_holdout
-from trialworks.jobs.scoring import labelled_connections, score_with_pipeline, train_and_save
+from trialworks.jobs.scoring import check_reloaded_models, score_with_pipeline
 from trialworks.jobs.seed_sweep import run_seed_sweep
 from trialworks.learning import components, inspection, selection
 from trialworks.learning.classifiers import (
     decision_tree,
     logistic_regression,
-    score_records,
     standard_learners,
     train,
 )
 from trialworks.learning.data import LabelledRecords
-from trialworks.learning.holdout import assess_on_holdout
+from trialworks.learning.holdout import fit_and_assess
 from trialworks.learning.sweep import Sweep
+from trialworks.operators.records import without_copies
 from trialworks.operators.splits import trial_seeds
-from trialworks.plans.records import csv_paths, file_pair
-from trialworks.schema import CONNECTION_SCHEMA, LABEL
+from trialworks.plans.inputs import csv_paths, file_pair
+from trialworks.schema import CONNECTION_KEY, CONNECTION_SCHEMA
+from trialworks.sources.catalog import CONNECTIONS, NEW_CONNECTIONS
 from trialworks.sources.folders import new_work_folder
-from trialworks.sources.tables import local_table, read_table, write_table
 from trialworks.vocabulary import LOGISTIC
 
 PENALTIES = (0.001, 0.01, 0.1)
@@ -53,8 +50,8 @@ def logistic_variants_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_sweep_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A ten-seed sweep done in two attempts; the second finds the stored runs and skips them."""
-    store = new_work_folder(spark, "sweep")
-    sweep = Sweep(_history(spark, folder), "conn_id", standard_learners(), trial_seeds(), store)
+    history, store = _history(spark, folder), new_work_folder(spark, "sweep")
+    sweep = Sweep(history, CONNECTION_KEY, standard_learners(), trial_seeds(), store)
     sweep.run(max_runs=RUNS_BEFORE_STOP)
     sweep.run()
     return sweep.runs().select("trial", "model", "attempt", "n_usable", "n_test", "test_accuracy")
@@ -62,54 +59,41 @@ def seed_sweep_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def sweep_model_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Both classifiers' accuracies on ten splits, and whether one is significantly better."""
-    return selection.pick_winner(_history(spark, folder), "conn_id", trial_seeds())
+    return selection.pick_winner(_history(spark, folder), CONNECTION_KEY, trial_seeds())
 
 
 def logistic_penalty_search(spark: SparkSession, folder: str) -> DataFrame:
     """Three penalties on the same three splits, the one with the best test AUC marked."""
-    return selection.search_penalty(_history(spark, folder), "conn_id", PENALTIES, SEARCH_SEEDS)
+    history = _history(spark, folder)
+    return selection.search_penalty(history, CONNECTION_KEY, PENALTIES, SEARCH_SEEDS)
 
 
 def tree_depth_search(spark: SparkSession, folder: str) -> DataFrame:
     """Three depth limits on the same three splits; train against test shows the overfitting."""
-    return selection.search_depth(_history(spark, folder), "conn_id", DEPTHS, SEARCH_SEEDS)
+    return selection.search_depth(_history(spark, folder), CONNECTION_KEY, DEPTHS, SEARCH_SEEDS)
 
 
 def fit_time_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The seconds that both classifiers take to train and to score, apart from warm-up."""
-    return selection.compare_speed(_history(spark, folder), "conn_id", trial_seeds())
+    return selection.compare_speed(_history(spark, folder), CONNECTION_KEY, trial_seeds())
 
 
 def pca_components(spark: SparkSession, folder: str) -> DataFrame:
     """The five leading principal axes of the unscaled feature vectors."""
-    return components.principal_axes(read_table(spark, folder, "connections"), CONNECTION_SCHEMA)
+    return components.principal_axes(CONNECTIONS.read(spark, folder), CONNECTION_SCHEMA)
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete record reduced to its five leading principal components."""
-    history = read_table(spark, folder, "connections")
-    return components.project(history, "conn_id", CONNECTION_SCHEMA)
+    history = CONNECTIONS.read(spark, folder)
+    return components.project(history, CONNECTION_KEY, CONNECTION_SCHEMA)
 
 
 def scaled_pca_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Whether standardizing before the five-component reduction helps on new traffic."""
-    learners = {
-        "unscaled": components.logistic_on_components(standardize=False),
-        "scaled": components.logistic_on_components(standardize=True),
-    }
-    arrivals = labelled_connections(read_table(spark, folder, "new_connections")).records
-    runs = assess_on_holdout(_history(spark, folder), arrivals.distinct(), learners)
-    rows = []
-    for variant, run in runs.items():
-        share = float(sum(run.model.stages[-2].explainedVariance))
-        test = run.test
-        rows.append((variant, run.train.n_rows, test.n_rows, share, test.accuracy, test.roc_auc))
-    return local_table(
-        spark,
-        rows,
-        "variant string, n_train long, n_test long, variance_share double,"
-        " test_accuracy double, test_roc_auc double",
-    )
+    reviewed = LabelledRecords.of_connections(NEW_CONNECTIONS.read(spark, folder))
+    test_records = without_copies(reviewed.records, CONNECTION_KEY)
+    return selection.compare_scaling(_history(spark, folder), test_records)
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,15 +103,8 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_training_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The objective in each iteration of the logistic fit, and the fit's training quality."""
-    history = _history(spark, folder)
-    learners = {LOGISTIC: logistic_regression()}
-    run = assess_on_holdout(history, history.records.limit(0), learners, score_train=True)[LOGISTIC]
-    quality = (run.train.n_rows, run.train.accuracy, run.train.roc_auc)
-    return local_table(
-        spark,
-        [(*step, *quality) for step in enumerate(run.model.summary.objectiveHistory)],
-        "iteration int, objective double, n_train long, train_accuracy double, train_roc_auc double",
-    )
+    runs = fit_and_assess(_history(spark, folder), {LOGISTIC: logistic_regression()})
+    return inspection.convergence_table(spark, runs[LOGISTIC])
 
 
 def logistic_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,24 +131,13 @@ def tree_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_save_reload_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score the new records with both classifiers before saving and after loading them again."""
+    history, arrivals = CONNECTIONS.read(spark, folder), NEW_CONNECTIONS.read(spark, folder)
     output = new_work_folder(spark, "reload")
-    history = read_table(spark, folder, "connections")
-    arrivals = read_table(spark, folder, "new_connections")
-    compared = []
-    for name, fitted in train_and_save(history, standard_learners(), f"{output}/models").items():
-        loaded = PipelineModel.load(f"{output}/models/{name}")
-        before = score_records(fitted, arrivals, ["conn_id"]).dropDuplicates(["conn_id"])
-        after = score_records(loaded, arrivals, ["conn_id", LABEL]).dropDuplicates(["conn_id"])
-        both = after.join(before.selectExpr("conn_id", "probability AS probability_fitted"), "conn_id")
-        compared.append(both.withColumn("model", F.lit(name)))
-    scores = reduce(DataFrame.union, compared).select(
-        "model", "conn_id", LABEL, "probability_fitted", "probability", "prediction"
-    )
-    return write_table(scores, f"{output}/scores")
+    return check_reloaded_models(history, arrivals, standard_learners(), output)
 
 
 def _history(spark: SparkSession, folder: str) -> LabelledRecords:
-    return labelled_connections(read_table(spark, folder, "connections"))
+    return LabelledRecords.of_connections(CONNECTIONS.read(spark, folder))
 
 
 def _fit(spark: SparkSession, folder: str, learner: Estimator) -> PipelineModel:
@@ -180,6 +146,6 @@ def _fit(spark: SparkSession, folder: str, learner: Estimator) -> PipelineModel:
 
 
 def _score_arrivals(spark: SparkSession, folder: str, learner: Estimator) -> DataFrame:
-    arrivals = read_table(spark, folder, "new_connections")
+    arrivals = NEW_CONNECTIONS.read(spark, folder)
     output = new_work_folder(spark, "scores")
     return score_with_pipeline(_fit(spark, folder, learner), arrivals, output)

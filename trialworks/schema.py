@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trialworks.functions.sql import quoted
+
 LABEL = "label"
 
 
@@ -32,6 +34,12 @@ class RecordSchema:
         """The attributes, followed by the label."""
         return (*self.attributes, LABEL)
 
+    @property
+    def ddl(self) -> str:
+        """The columns with their Spark types."""
+        types = dict.fromkeys(self.columns, "string") | dict.fromkeys(self.continuous, "double")
+        return ", ".join(f"{quoted(name)} {dtype}" for name, dtype in types.items())
+
     @classmethod
     def from_declarations(cls, lines: Iterable[str]) -> RecordSchema:
         """Read the lines ``<name>: continuous.`` and ``<name>: symbolic.`` of a schema file."""
@@ -75,6 +83,9 @@ CONNECTION_SCHEMA = RecordSchema(
     ),
 )
 
+# The column that identifies a connection record.
+CONNECTION_KEY = "conn_id"
+
 # The labels of reviewed connections, in the order of their classes 0 and 1.
 NORMAL = "normal"
 ATTACK = "attack"

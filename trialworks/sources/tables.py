@@ -1,4 +1,4 @@
-"""Parquet tables, and the size-checked passage between a DataFrame and local memory."""
+"""Writing Parquet tables, and the size-checked passage between a DataFrame and local memory."""
 
 from __future__ import annotations
 
@@ -10,22 +10,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trialworks.sources.folders import new_work_folder
+from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
+from trialworks.sources.folders import new_work_folder, publishing
 
 MAX_BROADCAST_ROWS = 100_000
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new Parquet table and return them as read from there."""
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        rows.write.parquet(path)
+    return read_like(rows, path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Write independent tables side by side, each under its name, and return them in order."""
+    with default_settings(spark, WIDE_ROW_SETTINGS):
+        return map_concurrently(
+            spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables
+        )
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return them as read from there."""
-    rows.write.parquet(path)
+def publish_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Like ``write_tables``, but into a new folder that appears only once all are complete."""
+    with publishing(spark, folder) as staging:
+        write_tables(spark, staging, **tables)
+    return [read_like(rows, f"{folder}/{name}") for name, rows in tables.items()]
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """A Parquet table that is known to have the columns of the given rows."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -44,8 +58,9 @@ def local_table(
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
-    """All rows if there are at most ``limit``, else None. Never fetches more than one too many."""
-    fetched = rows.take(limit + 1)
+    """All rows if there are at most ``limit``, else None."""
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        fetched = rows.take(limit + 1)
     return fetched if len(fetched) <= limit else None
 
 
@@ -63,8 +78,3 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     if fetched is None:
         return rows
     return F.broadcast(local_table(rows.sparkSession, fetched, rows.schema))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

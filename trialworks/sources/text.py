@@ -1,4 +1,4 @@
-"""Text files as tables of numbered lines, and back.
+"""Text files as tables of lines, and back.
 
 Every reader takes a file, a folder or a glob of text files. A path that ends in ``.parquet``
 is read as an archive of such files instead: a table that already has the reader's columns.
@@ -6,36 +6,44 @@ is read as an archive of such files instead: a table that already has the reader
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialworks.functions.sql import named
 from trialworks.schema import RecordSchema
-from trialworks.sources.tables import broadcast_if_small, collect_bounded, shuffle_partitions
+from trialworks.session import shuffle_partitions
+from trialworks.sources.catalog import ATTRIBUTE_LINES, LINE_COLUMNS, REPORT_LINES
+from trialworks.sources.tables import broadcast_if_small, collect_bounded, materialize
 
 MAX_SCHEMA_LINES = 10_000
 MAX_LINES_PER_FILE = 20_000_000
 
+FILE_AND_LINE = ("_metadata.file_path AS file_name", "value AS line")
+
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line`` in a plain scan. The lines of an archive also keep their ``line_id``."""
+    if is_archive(path):
+        return spark.read.schema(LINE_COLUMNS).parquet(path)
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*FILE_AND_LINE)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, file_name, line``; the ids run from 1 through the files in name order."""
     if is_archive(path):
-        return spark.read.parquet(path)
-    return _number_lines(_scan(spark, path), [], "line_id").select("line_id", "file_name", "line")
+        return read_lines(spark, path)
+    numbered = _number_lines(_scan(spark, path).selectExpr("*", "0 AS document"))
+    return numbered.selectExpr("line_no AS line_id", "file_name", "line")
 
 
 def read_schema(spark: SparkSession, path: str) -> RecordSchema:
-    """The attributes that a schema file declares; an archive has ``line_no, line``."""
-    if is_archive(path):
-        numbered = spark.read.parquet(path).select("line_no", "line")
-    else:
-        numbered = _scan(spark, path).select("file_name", "split_start", "row_id", "line")
-    rows = collect_bounded(numbered, MAX_SCHEMA_LINES, "lines in the schema file")
+    """The attributes that a schema file declares."""
+    placed = ATTRIBUTE_LINES.read_path(spark, path) if is_archive(path) else _scan(spark, path)
+    rows = collect_bounded(placed, MAX_SCHEMA_LINES, "lines in the schema file")
     return RecordSchema.from_declarations(row.line for row in sorted(rows))
 
 
@@ -46,12 +54,11 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     ``n``. Any other file is a report of its own, identified by a hash of its path.
     """
     if is_archive(path):
-        return spark.read.parquet(path)
-    named = F.regexp_extract("file_name", r"/experiment_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long")
-    hashed = F.shiftrightunsigned(F.xxhash64("file_name"), 1)
-    lines = _scan(spark, path).withColumn("experiment_id", F.coalesce(named, hashed))
-    numbered = _number_lines(lines, ["experiment_id"], "line_no")
-    return numbered.select("experiment_id", "line_no", "line")
+        return REPORT_LINES.read_path(spark, path)
+    stated = "try_cast(regexp_extract(file_name, '/experiment_id=(-?[0-9]+)/[^/]+$') AS long)"
+    hashed = "shiftrightunsigned(xxhash64(file_name), 1)"
+    lines = _scan(spark, path).selectExpr("*", f"nvl({stated}, {hashed}) AS document")
+    return _number_lines(lines).selectExpr("document AS experiment_id", "line_no", "line")
 
 
 def write_reports(
@@ -62,10 +69,9 @@ def write_reports(
     A report longer than ``max_lines_per_file`` may continue in further files, in name order,
     so that no single task has to write it whole.
     """
-    spark = lines.sparkSession
     volume = F.expr(f"(line_no - 1) div {max_lines_per_file}")
     (
-        lines.repartitionByRange(shuffle_partitions(spark), "experiment_id", volume)
+        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "experiment_id", volume)
         .sortWithinPartitions("experiment_id", "line_no")
         .select("experiment_id", "line")
         .write.partitionBy("experiment_id")
@@ -75,24 +81,29 @@ def write_reports(
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """The lines with their file split. Within a split, ``row_id`` rises by one per line."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+    """The lines after the columns that order them. Within a split, ``row_id`` rises by one."""
+    file_name, line = FILE_AND_LINE
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        file_name,
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
+        line,
     )
 
 
-def _number_lines(lines: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Number lines from 1, whatever the split size. Only one row per file split is sorted."""
+def _number_lines(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 within each ``document``. Only one row per file split is sorted.
+
+    How Spark splits files depends on the executors alive at that moment, so two scans need not
+    agree. The scan is therefore stored before its splits are counted.
+    """
+    lines = materialize(scanned)
     split = ["file_name", "split_start"]
-    so_far = Window.partitionBy(*within).orderBy(*split)
-    first_number = F.sum("n_lines").over(so_far) - F.col("n_lines") + 1
+    so_far = "sum(n_lines) OVER (PARTITION BY document ORDER BY file_name, split_start)"
     shifts = (
-        lines.groupBy(*within, *split)
-        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_row_id"))
-        .select(*split, (first_number - F.col("first_row_id")).alias("shift"))
+        lines.groupBy("document", *split)
+        .agg(*named(n_lines="count(*)", last_row_id="max(row_id)"))
+        .selectExpr(*split, f"{so_far} - last_row_id AS shift")
     )
-    numbered = lines.join(broadcast_if_small(shifts), split)
-    return numbered.withColumn(name, F.col("row_id") + F.col("shift"))
+    shifted = lines.join(broadcast_if_small(shifts), split)
+    return shifted.selectExpr("document", "row_id + shift AS line_no", "file_name", "line")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.sources.folders import child_names, publishing
+from trialworks.sources.tables import local_table
 
 VERSION = "version"
 
@@ -26,17 +27,17 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
+    columns: str
     merge: MergeRule
     changes_per_snapshot: int = 16
 
-    def latest_version(self) -> int | None:
-        folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) if folders else None
+    def exists(self) -> bool:
+        return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         folders = self._live_folders()
         if not folders:
-            raise FileNotFoundError(f"the table has no version yet: {self.path}")
+            return local_table(self.spark, [], self.columns)
         rows = self._scan(folders)
         return (rows if len(folders) == 1 else self.merge(rows)).drop(VERSION)
 
@@ -46,12 +47,11 @@ class VersionedTable:
         Returns False, and does nothing, if the table has reached the given version: a stream
         passes its batch number, which makes a repeated batch harmless.
         """
-        next_version = self._next_version()
+        folders = self._live_folders()
         if version is None:
-            version = next_version
-        elif version < next_version:
+            version = _version_after(folders)
+        elif version < _version_after(folders):
             return False
-        folders = self._live_folders()
         if len(folders) <= self.changes_per_snapshot:
             self._publish(change, version, "change" if folders else "snapshot")
         else:
@@ -61,11 +61,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may be computed from this table, its whole new content."""
-        self._publish(rows, self._next_version(), "snapshot")
-
-    def _next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        self._publish(rows, _version_after(self._live_folders()), "snapshot")
 
     def _live_folders(self) -> list[str]:
         names = child_names(self.spark, self.path, "[0-9]*")
@@ -73,12 +69,17 @@ class VersionedTable:
         return names[snapshots[-1] :] if snapshots else []
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        reader = self.spark.read.schema(f"{self.columns}, {VERSION} long")
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
         with publishing(self.spark, f"{self.path}/{version:012d}-{kind}") as staging:
             _stamped(rows, version).write.mode("append").parquet(staging)
 
 
+def _version_after(folders: Sequence[str]) -> int:
+    return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+
+
 def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(VERSION, F.lit(version).cast("long"))
+    return rows.withColumn(VERSION, F.expr(f"{version}L"))

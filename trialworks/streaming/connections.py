@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from trialworks.functions.sql import named
 from trialworks.jobs.ingest import RecordStore
 from trialworks.jobs.scoring import train_and_save
 from trialworks.learning.classifiers import decision_tree, score_records
 from trialworks.operators.merge_rules import keep_latest
+from trialworks.operators.records import without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
-from trialworks.schema import ATTACK, CONNECTION_SCHEMA, LABEL, NORMAL
+from trialworks.schema import ATTACK, CONNECTION_KEY, CONNECTION_SCHEMA, LABEL, NORMAL
+from trialworks.sources.catalog import CONNECTIONS, LINEAR_MODELS, NEW_CONNECTIONS, TREE_NODES
 from trialworks.sources.folders import exists
 from trialworks.sources.text import read_schema
-from trialworks.sources.versioned import VersionedTable
 from trialworks.streaming.runner import Stream
 from trialworks.vocabulary import TREE
 
@@ -33,37 +34,31 @@ def ingest_lines(stream: Stream, schema_path: str) -> DataFrame:
 
 def raise_alerts(stream: Stream, models_path: str) -> DataFrame:
     """Append to ``alerts`` a row per saved logistic model and record it takes for an attack."""
-    models = LinearModels.load(stream.spark.read.parquet(models_path), CONNECTION_SCHEMA)
-    alerts = (
-        models.score(stream.rows(), ["conn_id", "seen_at", "service"])
-        .where("prediction = 1")
-        .drop("margin", "prediction")
-        .dropDuplicates(["model_id", "conn_id"])
-    )
-    return stream.append(alerts, "alerts")
+    saved = LINEAR_MODELS.read_path(stream.spark, models_path)
+    models = LinearModels.load(saved, CONNECTION_SCHEMA)
+    scores = models.score(stream.rows(NEW_CONNECTIONS), CONNECTION_KEY, ["seen_at", "service"])
+    return stream.append(scores.where("prediction = 1").drop("margin", "prediction"), "alerts")
 
 
 def watch_trees(stream: Stream, nodes_path: str) -> DataFrame:
     """Keep ``hourly``, the alarms and accuracy of each saved tree per clock hour, up to date."""
-    trees = Trees.load(stream.spark.read.parquet(nodes_path), CONNECTION_SCHEMA)
-    is_right = f"CASE {LABEL} WHEN '{ATTACK}' THEN prediction WHEN '{NORMAL}' THEN 1 - prediction END"
+    trees = Trees.load(TREE_NODES.read_path(stream.spark, nodes_path), CONNECTION_SCHEMA)
+    dated = stream.rows(NEW_CONNECTIONS).where("seen_at IS NOT NULL")
+    right = f"CASE {LABEL} WHEN '{ATTACK}' THEN prediction WHEN '{NORMAL}' THEN 1 - prediction END"
+    figures = named(
+        n_records="count(*)",
+        n_alarms="sum(prediction)",
+        n_labelled=f"count({right})",
+        accuracy=f"avg({right})",
+    )
+    keys = ["model_id", "hour_start"]
     hourly = (
-        trees.score(stream.rows(), ["conn_id", "seen_at", LABEL])
-        .withColumn("hour", F.window("seen_at", "1 hour"))
-        .selectExpr(
-            "model_id", "conn_id", "hour.start AS hour_start", "prediction", f"{is_right} AS is_right"
-        )
-        .dropDuplicates(["model_id", "conn_id"])
-        .groupBy("model_id", "hour_start")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.sum("prediction").alias("n_alarms"),
-            F.count("is_right").alias("n_labelled"),
-            F.avg("is_right").alias("accuracy"),
-        )
+        trees.score(dated, CONNECTION_KEY, ["seen_at", LABEL])
+        .selectExpr("*", "window(seen_at, '1 hour').start AS hour_start")
+        .groupBy(*keys)
+        .agg(*figures)
     )
-    merge = keep_latest(["model_id", "hour_start"])
-    table = VersionedTable(stream.spark, f"{stream.output}/hourly", merge)
+    table = stream.table("hourly", hourly.schema.toDDL(), keep_latest(keys))
 
     def store(updated: DataFrame, batch: int) -> None:
         if not table.apply(updated, batch):
@@ -80,8 +75,11 @@ def score_with_own_tree(stream: Stream, history_path: str) -> DataFrame:
     The tree is saved in the output before the stream starts, and a restart uses the saved one.
     """
     models = f"{stream.output}/models"
-    if not exists(stream.spark, models):
-        train_and_save(stream.spark.read.parquet(history_path), {TREE: decision_tree()}, models)
-    pipeline = PipelineModel.load(f"{models}/{TREE}")
-    scores = score_records(pipeline, stream.rows(), ["conn_id", "seen_at", LABEL])
-    return stream.append(scores.drop("raw_score").dropDuplicates(["conn_id"]), "scores")
+    if exists(stream.spark, models):
+        pipeline = PipelineModel.load(f"{models}/{TREE}")
+    else:
+        history = CONNECTIONS.read_path(stream.spark, history_path)
+        pipeline = train_and_save(history, {TREE: decision_tree()}, models)[TREE]
+    keep = [CONNECTION_KEY, "seen_at", LABEL]
+    scores = score_records(pipeline, stream.rows(NEW_CONNECTIONS), keep).drop("raw_score")
+    return stream.append(without_copies(scores, CONNECTION_KEY), "scores")

@@ -6,21 +6,30 @@ the batch's number, so neither the order of arrival nor a repeated batch alters
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import is_finite
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
-from trialworks.operators.merge_rules import add_up, keep_latest, replace_groups
-from trialworks.operators.report_parsing import is_run_heading, reported_results, states
+from trialworks.operators.merge_rules import add_up, keep_all, keep_latest, replace_groups
+from trialworks.operators.report_parsing import IS_RUN_HEADING, reported_results, states
 from trialworks.operators.results import summarize
+from trialworks.sources.catalog import PREDICTIONS, REPORT_LINES, RUN_METRICS_LOG
 from trialworks.sources.tables import MAX_BROADCAST_ROWS, collect_if_small, local_table
-from trialworks.sources.versioned import MergeRule, VersionedTable
 from trialworks.streaming.runner import Stream
 from trialworks.vocabulary import QUALITY_METRICS, RESULT_KEY, SIDE_KEY
 
+_SIDE_COLUMNS = "experiment_id long, trial long, model string, split string"
+_CELL_COLUMNS = f"{_SIDE_COLUMNS}, label int, prediction int, n_rows long"
+_METRIC_COLUMNS = (
+    f"{_SIDE_COLUMNS}, n_rows long, accuracy double,"
+    " weighted_precision double, weighted_recall double, weighted_f1 double"
+)
+_SUMMARY_COLUMNS = (
+    "experiment_id long, model string, metric string, n_trials long,"
+    " min_value double, max_value double, mean double, std double"
+)
+
 
 def track_metrics(stream: Stream) -> DataFrame:
     """Keep ``metrics``, the accuracy and weighted figures per run and side, as predictions arrive.
@@ -28,14 +37,14 @@ def track_metrics(stream: Stream) -> DataFrame:
     A batch adds its counts to the stored confusion ``cells``; only the experiments that it
     touches are evaluated again.
     """
-    cells = _table(stream, "cells", add_up([*SIDE_KEY, "label", "prediction"]))
-    metrics = _table(stream, "metrics", keep_latest(SIDE_KEY))
+    cells = stream.table("cells", _CELL_COLUMNS, add_up([*SIDE_KEY, "label", "prediction"]))
+    metrics = stream.table("metrics", _METRIC_COLUMNS, keep_latest(SIDE_KEY))
 
     def store(predictions: DataFrame, batch: int) -> None:
         cells.apply(confusion_cells(predictions, SIDE_KEY), batch)
         metrics.apply(weighted_metrics(_touched(cells.read(), predictions), SIDE_KEY), batch)
 
-    stream.for_each_batch(stream.rows(), store)
+    stream.for_each_batch(stream.rows(PREDICTIONS), store)
     return metrics.read()
 
 
@@ -46,12 +55,12 @@ def track_results(stream: Stream) -> DataFrame:
     arrives later from coming back. The returned rows leave the markers out.
     """
     current_entries = keep_latest(RESULT_KEY, by="entry_id")
-    results = _table(stream, "results", current_entries)
+    results = stream.table("results", RUN_METRICS_LOG.columns, current_entries)
 
     def store(entries: DataFrame, batch: int) -> None:
         results.apply(current_entries(entries), batch)
 
-    stream.for_each_batch(stream.rows(), store)
+    stream.for_each_batch(stream.rows(RUN_METRICS_LOG), store)
     return results.read().where(is_finite("value"))
 
 
@@ -61,28 +70,33 @@ def track_report_summaries(stream: Stream) -> DataFrame:
     A late heading changes the meaning of the lines after it. So the headings and metric
     ``lines`` are stored, and the reports that a batch touches are summarised again.
     """
-    lines = _table(stream, "lines", lambda rows: rows)
-    summary = _table(stream, "summary", replace_groups(["experiment_id"], spread_by="model"))
+    lines = stream.table("lines", REPORT_LINES.columns, keep_all())
+    per_report = replace_groups(["experiment_id"], spread_by="model")
+    summary = stream.table("summary", _SUMMARY_COLUMNS, per_report)
 
     def store(arrived: DataFrame, batch: int) -> None:
         lines.apply(arrived, batch)
         reports = _touched(lines.read(), arrived)
         summary.apply(summarize(reported_results(reports, QUALITY_METRICS)), batch)
 
-    stream.for_each_batch(stream.rows().where(is_run_heading() | states(QUALITY_METRICS)), store)
+    relevant = stream.rows(REPORT_LINES).where(f"{IS_RUN_HEADING} OR {states(QUALITY_METRICS)}")
+    stream.for_each_batch(relevant, store)
     return summary.read()
 
 
-def _table(stream: Stream, name: str, merge: MergeRule) -> VersionedTable:
-    return VersionedTable(stream.spark, f"{stream.output}/{name}", merge)
-
-
 def _touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the experiments that occur in the batch."""
+    """The stored rows of the batch's experiments; of all, if those are too many to broadcast.
+
+    Working through further experiments again changes nothing, and it avoids a shuffle by
+    experiment, which would send the largest one to a single task.
+    """
     touched = batch.select("experiment_id").distinct()
-    rows: Sequence | None = collect_if_small(touched, MAX_BROADCAST_ROWS)
-    if rows:
-        # The range reaches the Parquet scan, which then skips the files of older experiments.
-        stored = stored.where(F.col("experiment_id").between(min(rows)[0], max(rows)[0]))
-        touched = F.broadcast(local_table(stored.sparkSession, rows, touched.schema))
-    return stored.join(touched, "experiment_id", "left_semi")
+    rows = collect_if_small(touched, MAX_BROADCAST_ROWS)
+    if rows is None:
+        return stored
+    if not rows:
+        return stored.where("false")
+    # The range reaches the Parquet scan, which then skips the files of older experiments.
+    in_range = stored.where(f"experiment_id BETWEEN {min(rows)[0]} AND {max(rows)[0]}")
+    known = F.broadcast(local_table(stored.sparkSession, rows, touched.schema))
+    return in_range.join(known, "experiment_id", "left_semi")

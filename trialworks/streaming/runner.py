@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from trialworks.sources.text import is_archive
+from trialworks.session import WIDE_ROW_SETTINGS, default_settings
+from trialworks.sources.catalog import CONNECTION_LINES, Table
+from trialworks.sources.tables import read_like
+from trialworks.sources.text import FILE_AND_LINE, is_archive
+from trialworks.sources.versioned import MergeRule, VersionedTable
 
 # Copies are recognised however late they come, so no watermark ever evicts state. RocksDB
 # keeps that state on disk rather than on the heap, and checkpoints only what changed.
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,23 +40,25 @@ class Stream:
     files_per_batch: int = 10_000
     interval: str | None = None
 
-    def rows(self) -> DataFrame:
-        """The rows of the Parquet files. At least one has to be there, to give the columns."""
-        schema = self.spark.read.parquet(self.source).schema
-        return self._reader().schema(schema).parquet(self._pattern())
+    def rows(self, table: Table) -> DataFrame:
+        """The rows of Parquet files that have the table's columns."""
+        return self._reader().schema(table.columns).parquet(self._pattern())
 
     def lines(self) -> DataFrame:
         """``file_name, line`` of text files, or of a Parquet archive of lines."""
         if is_archive(self.source):
-            return self.rows()
-        files = self._reader().text(self._pattern())
-        return files.select(F.col("_metadata.file_path").alias("file_name"), F.expr("value AS line"))
+            return self.rows(CONNECTION_LINES)
+        return self._reader().text(self._pattern()).selectExpr(*FILE_AND_LINE)
 
-    def append(self, rows: DataFrame, table: str) -> DataFrame:
+    def table(self, name: str, columns: str, merge: MergeRule) -> VersionedTable:
+        """A table in the output that ``for_each_batch`` can keep up to date."""
+        return VersionedTable(self.spark, f"{self.output}/{name}", columns, merge)
+
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the rows, exactly once, to a Parquet table in the output; return that table."""
-        path = f"{self.output}/{table}"
+        path = f"{self.output}/{name}"
         self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return read_like(rows, path)
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's new or updated rows to ``store``, which may see a batch again."""
@@ -70,22 +75,10 @@ class Stream:
     def _run(self, writer: DataStreamWriter) -> None:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**pace)
-        with _state_on_disk(self.spark):
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open. A query copies them as it starts."""
-    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)

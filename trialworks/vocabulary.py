@@ -7,6 +7,9 @@ trial, and a *side* is a run's train or test part, named in the column ``split``
 RUN_KEY = ("experiment_id", "trial", "model")
 SIDE_KEY = (*RUN_KEY, "split")
 RESULT_KEY = (*RUN_KEY, "metric")
+# One model's values of a metric over the trials, and those of all models together.
+SERIES_KEY = ("experiment_id", "model", "metric")
+POOL_KEY = ("experiment_id", "metric")
 
 TRAIN = "train"
 TEST = "test"
@@ -29,6 +32,7 @@ COEFFICIENTS = "model_coefficients"
 # The headings of a report's summary blocks and the statistics they list per metric.
 SUMMARY_HEADINGS = {model: f"{model} SUMMARY" for model in MODELS}
 SUMMARY_STATS = ("min", "max", "avg", "std")
+SUMMARY_CAPTIONS = tuple(f"{metric} - {stat}" for metric in RUN_METRICS for stat in SUMMARY_STATS)
 
 # The block headings in the reports of the jobs that use a fixed train/test pair.
 BASELINE = "BASELINE"
