@@ -106,6 +106,14 @@ FROM best LEFT JOIN (FROM predictions WHERE split = 'test' AND {_RANKABLE}) USIN
 GROUP BY {_RUN}, threshold, train_f1
 """
 
+CALIBRATION_BINS = """
+SELECT experiment_id, model, least(floor(probability * 10), 9)::INT AS bin_no, count(*) AS n_rows,
+       avg(probability) AS mean_probability, count(*) FILTER (label = 1) / n_rows AS positive_share,
+       avg(if(label = 1, 1 - probability, probability) ** 2) AS brier_score
+FROM predictions WHERE split = 'test' AND label IN (0, 1) AND probability BETWEEN 0 AND 1
+GROUP BY experiment_id, model, bin_no
+"""
+
 ERRORS_BY_SERVICE = """
 SELECT model, service, count(*) AS n_rows,
        count(*) FILTER (prediction > p.label) AS false_alarms,
@@ -133,6 +141,18 @@ FROM tested lr JOIN tested dt USING (experiment_id, trial, conn_id)
 WHERE lr.model = 'LR' AND dt.model = 'DT' GROUP BY experiment_id, trial
 """
 
+# The binomial tail, summed term by term.
+MCNEMAR_TEST = f"""
+SELECT experiment_id, trial, n_pairs, only_lr_right, only_dt_right,
+       least(1, 2 * sum(exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2))))
+           AS p_value,
+       if(p_value < 0.05, if(only_dt_right > only_lr_right, 'DT', 'LR'), 'NONE') AS winner
+FROM (SELECT *, only_lr_right + only_dt_right AS n,
+             unnest(range(least(only_lr_right, only_dt_right) + 1)) AS k
+      FROM ({DISAGREEMENT}))
+GROUP BY experiment_id, trial, n_pairs, only_lr_right, only_dt_right
+"""
+
 MOST_MISCLASSIFIED = f"""
 WITH {_TESTED},
 counted AS (

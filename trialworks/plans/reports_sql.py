@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries in ``reports``."""
 
 from trialworks.plans.results_sql import (
+    BOXES,
     CURRENT,
     PAIRS,
     SIGNED_RANK_TESTS,
@@ -49,6 +50,8 @@ SELECT experiment_id, model, coalesce(metric, 'overall') AS metric, count(*) AS
 FROM z_scores WHERE z_score IS NOT NULL GROUP BY experiment_id, model, ROLLUP (z_scores.metric)
 """
 
+REPORTED_BOX_FIGURES = f"WITH {REPORTED} SELECT * FROM ({BOXES})"
+
 MERGED_RESULTS = f"""
 WITH {_READ_LINES}, {CURRENT}
 SELECT experiment_id, trial, model, metric, coalesce(reported.value, results.value) AS value,

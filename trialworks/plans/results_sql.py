@@ -33,14 +33,16 @@ z_scores AS (
     FROM results WHERE metric IN ({texts(TEST_METRICS)})
     WINDOW pool AS (PARTITION BY experiment_id, metric))"""
 
-# The p-value is an incomplete beta function I_x(a, b), summed as its hypergeometric series.
-T_TESTS = f"""
+
+def _t_tests(variance_factor: str) -> str:
+    """The p-value is an incomplete beta function I_x(a, b), summed as its hypergeometric series."""
+    return f"""
 t_stats AS (
     SELECT experiment_id, metric, count(*) AS n_pairs, avg(difference) AS mean_difference,
            avg(dt_value) AS dt_mean, {sample_std("dt_value")} AS dt_std,
            avg(lr_value) AS lr_mean, {sample_std("lr_value")} AS lr_std,
            if(max(difference) - min(difference) >= 1e-12,
-              avg(difference) / stddev_samp(difference) * sqrt(count(*)), NULL) AS t_stat
+              avg(difference) / sqrt(var_samp(difference) * ({variance_factor})), NULL) AS t_stat
     FROM pairs GROUP BY experiment_id, metric),
 beta_arguments AS (
     SELECT *, abs(t_stat) > 3 AS in_tail,
@@ -58,6 +60,9 @@ t_tests AS (
     SELECT t_stats.*, if(p < 1e-100, 0, p) AS p_value, if(p < 0.05, 'YES', 'NO') AS significant
     FROM t_stats LEFT JOIN t_tails USING (experiment_id, metric))"""
 
+
+T_TESTS = _t_tests("1 / count(*)")
+
 # The exact p-value counts sign choices rank by rank. The normal one integrates the density
 # from |z| outwards by Simpson's rule.
 SIGNED_RANK_TESTS = """
@@ -145,15 +150,22 @@ WITH {CURRENT}, {PAIRS}, {T_TESTS}
 SELECT experiment_id, metric, n_pairs, mean_difference, t_stat, p_value, significant FROM t_tests
 """
 
+CORRECTED_T_TEST = f"""
+WITH {CURRENT}, {PAIRS}
+SELECT experiment_id, metric, plain.n_pairs, plain.mean_difference, plain.p_value AS uncorrected_p,
+       corrected.t_stat, corrected.p_value, corrected.significant
+FROM (WITH {T_TESTS} FROM t_tests) plain
+JOIN (WITH {_t_tests("1 / count(*) + 3 / 7")} FROM t_tests) corrected USING (experiment_id, metric)
+"""
+
 SIGNED_RANK_TEST = f"""
 WITH RECURSIVE {CURRENT}, {PAIRS}, {SIGNED_RANK_TESTS} SELECT * FROM signed_rank_tests
 """
 
 TEST_Z_SCORES = f"WITH {CURRENT}, {Z_SCORES} SELECT * FROM z_scores"
 
-BOX_FIGURES = f"""
-WITH {CURRENT},
-fenced AS (
+BOXES = f"""
+WITH fenced AS (
     SELECT *, quantile_cont(value, 0.25) OVER series AS q1,
            quantile_cont(value, 0.5) OVER series AS median,
            quantile_cont(value, 0.75) OVER series AS q3,
@@ -168,6 +180,8 @@ SELECT experiment_id, model, metric, count(*) AS n_trials,
 FROM fenced GROUP BY experiment_id, model, metric, q1, median, q3
 """
 
+BOX_FIGURES = f"WITH {CURRENT} SELECT * FROM ({BOXES})"
+
 RADAR_POLYGONS = f"""
 WITH {CURRENT}, {SUMMARIES},
 corners AS (

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Keeps the work space of this process apart from that of every other one.
-_WORK_SPACE = f"trialworks-{uuid.uuid4().hex}"
+# The work spaces that this process has opened, by the shared folder in which each lies.
+_work_spaces: dict[str, str] = {}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,13 +46,17 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach, below the session's ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{_WORK_SPACE}/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    work_space = _work_spaces.setdefault(shared, f"{shared}/trialworks-{uuid.uuid4().hex}")
+    return f"{work_space}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_work_space(spark: SparkSession) -> None:
     """Remove the work folders this process made. DataFrames that read them become invalid."""
-    file_system, location = _locate(spark, f"{_shared_folder(spark)}/{_WORK_SPACE}")
-    file_system.delete(location, True)
+    while _work_spaces:
+        _, work_space = _work_spaces.popitem()
+        file_system, location = _locate(spark, work_space)
+        file_system.delete(location, True)
 
 
 @contextmanager
