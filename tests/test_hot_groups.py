@@ -1,11 +1,13 @@
 """One group holds half of all rows: results stay exact, and the work stays spread."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import assert_rows, auc_from_all_pairs
-from trialworks.operators import charts, ordered, roc, salted
+from trialworks.operators import charts, joins, ordered, roc
 from trialworks.session import default_settings
 
 N_ROWS = 6000
@@ -86,14 +88,17 @@ def test_values_are_carried_across_blocks_without_any(rows, skewed):
 
 
 def test_group_aggregates_reach_every_row_through_many_tasks(rows, skewed):
-    with_sizes = salted.with_group_aggregates(rows, ["g"], "row_no", n="count(*)")
+    with_sizes = joins.with_group_aggregates(rows, ["g"], "row_no", n="count(*)")
     sizes = skewed.groupby("g").g.transform("size")
     assert_rows(with_sizes.select("row_no", "n"), enumerate(sizes.tolist()))
     assert largest_task_share(with_sizes) < 0.2
 
 
-def test_a_salted_join_equals_the_plain_one(spark, rows):
+@pytest.mark.parametrize(("max_broadcast", "strategy"), [(20, "Broadcast"), (19, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, rows, capsys, max_broadcast, strategy):
     lookup = spark.range(0, 20).selectExpr("id AS g", "id * 10 AS found")
-    joined = salted.salted_left_join(rows, lookup, ["g"], "row_no")
+    joined = joins.lookup_join(rows.repartition(8), lookup, ["g"], "row_no", max_broadcast)
+    joined.explain()
+    assert set(re.findall("Broadcast|SortMergeJoin", capsys.readouterr().out)) == {strategy}
     assert_rows(joined, rows.join(lookup, "g", "left").collect())
     assert largest_task_share(joined) < 0.2

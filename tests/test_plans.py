@@ -7,8 +7,12 @@ import pytest
 from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.plans import predictions, records, reports, results
 from trialworks.schema import CONNECTION_SCHEMA
+from trialworks.session import default_settings
 from trialworks.sources.catalog import LINEAR_MODELS, NEW_CONNECTIONS, TREE_NODES
 
+# HotSpot leaves a method of more bytes to its interpreter.
+LARGEST_COMPILED_METHOD = 8000
+
 # The most shuffles that each query may plan.
 SHUFFLE_BUDGETS = {
     records.seeded_splits: 0,
@@ -16,6 +20,8 @@ SHUFFLE_BUDGETS = {
     records.indexed_records: 1,
     records.one_hot_encode: 1,
     records.attribute_summary_by_label: 1,
+    records.distinct_counts_approx: 2,
+    records.attribute_bin_edges_approx: 2,
     predictions.roc_auc_hard: 1,
     predictions.score_quartiles_approx: 1,
     predictions.per_class_metrics: 2,
@@ -23,18 +29,25 @@ SHUFFLE_BUDGETS = {
     predictions.model_disagreement: 2,
     predictions.split_audit: 2,
     predictions.roc_auc_by_score: 4,
+    predictions.roc_curve_points: 5,
+    predictions.best_f1_threshold: 6,
     results.paired_scores: 1,
     results.paired_t_test: 2,
     results.run_summary: 2,
     results.radar_points: 2,
+    results.metric_z_scores: 4,
+    results.violin_density: 9,
     reports.coefficient_stability: 2,
 }
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
+def plan_of(spark, capsys):
+    """Explains without adaptive execution, which shows reuse and code only after a run."""
+
+    def explain(rows, mode="formatted"):
+        with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -45,11 +58,14 @@ def operators(plan):
 
 
 @pytest.mark.parametrize("query", SHUFFLE_BUDGETS)
-def test_queries_stay_in_the_jvm_and_within_their_shuffles(spark, small_tables, plan_of, query):
-    plan = plan_of(query(spark, small_tables))
+def test_queries_scan_once_and_run_in_compiled_code(spark, small_tables, plan_of, query):
+    rows = query(spark, small_tables)
+    plan = plan_of(rows)
     assert operators(plan).count("Scan") == 1
     assert operators(plan).count("Exchange") <= SHUFFLE_BUDGETS[query]
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+    assert max(map(int, method_sizes)) < LARGEST_COMPILED_METHOD
 
 
 def test_filters_and_the_choice_of_columns_reach_the_scan(spark, small_tables, plan_of):

@@ -14,10 +14,11 @@ from trialworks.operators.csv_lines import (
     parse_lines,
     rejected_lines,
 )
+from trialworks.operators.joins import lookup_join
 from trialworks.operators.merge_rules import add_up
 from trialworks.schema import ATTACK, LABEL, RecordSchema
 from trialworks.sources.folders import child_names, publishing
-from trialworks.sources.tables import broadcast_if_small, local_table, write_table, write_tables
+from trialworks.sources.tables import local_table, write_table, write_tables
 from trialworks.sources.text import read_lines, read_schema
 
 _TALLY = {
@@ -84,8 +85,9 @@ def run_ingest(spark: SparkSession, data_path: str, schema_path: str, output: st
     lines = read_lines(spark, data_path)
     loads = store.loads()
     if loads:
-        known = broadcast_if_small(store.tally().select("file_name"))
-        lines = lines.join(known, "file_name", "left_anti").select(*lines.columns)
+        loaded = store.tally().selectExpr("file_name", "true AS is_loaded")
+        marked = lookup_join(lines, loaded, ["file_name"], spread_by="struct(*)")
+        lines = marked.where("is_loaded IS NULL").select(*lines.columns)
     if not loads or not lines.isEmpty():
         store.load(lines, read_schema(spark, schema_path), max(loads, default=-1) + 1)
     return store.accepted()

@@ -6,9 +6,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialworks.functions.sql import array, lookup, named, option_at
+from trialworks.operators.joins import merge_join, with_group_aggregates
 from trialworks.operators.ordered import (
     BLOCK,
     block_borders,
@@ -16,7 +16,6 @@ from trialworks.operators.ordered import (
     with_value_blocks,
 )
 from trialworks.operators.results import only_metrics
-from trialworks.operators.salted import with_group_aggregates
 from trialworks.operators.z_scores import TRIAL_STRETCH, with_z_scores
 from trialworks.session import shuffle_partitions
 from trialworks.sources.tables import materialize
@@ -29,6 +28,9 @@ FENCE_TOLERANCE = 1e-12
 # A density curve runs on for this many bandwidths beyond the extreme values.
 DENSITY_MARGIN = 2
 
+_CURVE_KEY = (*POOL_KEY, "model")
+_SCORES_PER_ROW = 16
+
 
 def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Exact, linearly interpolated quartiles with Tukey's whiskers and outlier counts.
@@ -55,7 +57,7 @@ def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         n_high_outliers="sum(if(is_high, n, 0))",
     )
     return (
-        blocked.join(quartiles, [*keys, BLOCK])
+        merge_join(blocked, quartiles, [*keys, BLOCK])
         .selectExpr(
             "*",
             f"(q1 - {reach}) - value > {FENCE_TOLERANCE} AS is_low",
@@ -95,36 +97,52 @@ def radar_polygons(results: DataFrame) -> DataFrame:
 def z_score_densities(results: DataFrame, n_points: int = 100) -> DataFrame:
     """A Gaussian kernel density of each model's z-scores, with Scott's bandwidth.
 
-    Every z-score adds to every grid point of its curve. That work far exceeds the size of the
-    rows, so they are spread over all tasks first, and summed there before the next shuffle.
+    Every z-score adds to every grid point of its curve. A handful of them is summed within one
+    row, so that far fewer rows than terms reach the aggregation.
     """
-    keys = [*POOL_KEY, "model"]
-    shaped = with_group_aggregates(
-        with_z_scores(results),
-        keys,
-        TRIAL_STRETCH,
-        lowest="min(z_score)",
-        highest="max(z_score)",
-        bandwidth="stddev_samp(z_score) * pow(count(*), -0.2D)",
-        varies="min(value) < max(value)",
-    )
     margin = f"{DENSITY_MARGIN} * bandwidth"
     z = f"lowest - {margin} + (highest - lowest + 2 * {margin}) * point_no / {n_points - 1}"
+    distances = [f"(z - get(z_scores, {at}))" for at in range(_SCORES_PER_ROW)]
+    height = " + ".join(f"nvl(exp(decay * {distance} * {distance}), 0)" for distance in distances)
     curve = named(
         z="max(z)",
-        density="avg(exp(-distance * distance / 2)) / (max(bandwidth) * sqrt(2 * pi()))",
+        density="sum(height) / (sum(size(z_scores)) * max(bandwidth) * sqrt(2 * pi()))",
         bandwidth="max(bandwidth)",
     )
     return (
-        shaped.where("varies AND bandwidth > 0")
-        .repartition(shuffle_partitions(results.sparkSession), *keys, F.expr(TRIAL_STRETCH))
+        _handfuls_of_z_scores(results)
         .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
-        .selectExpr("*", f"{z} AS z", f"({z} - z_score) / bandwidth AS distance")
-        .groupBy(*keys, "point_no")
+        .selectExpr("*", f"{z} AS z", "-0.5D / (bandwidth * bandwidth) AS decay")
+        .selectExpr("*", f"{height} AS height")
+        .groupBy(*_CURVE_KEY, "point_no")
         .agg(*curve)
     )
 
 
+def _handfuls_of_z_scores(results: DataFrame) -> DataFrame:
+    """Short lists of ``z_scores``, each with the extremes and the bandwidth of its whole curve.
+
+    The work on these rows far exceeds their size, so they are spread over all tasks.
+    """
+    shape = {
+        "lowest": "min(z_score)",
+        "highest": "max(z_score)",
+        "bandwidth": "if(min(value) < max(value), stddev_samp(z_score) * pow(count(*), -0.2D), 0)",
+    }
+    carried = {name: f"max({name})" for name in shape}
+    scores = with_z_scores(results.where("model IS NOT NULL"))
+    return (
+        with_group_aggregates(scores, _CURVE_KEY, TRIAL_STRETCH, **shape)
+        .where("bandwidth > 0")
+        .selectExpr("*", f"{TRIAL_STRETCH} AS stretch")
+        .repartition(shuffle_partitions(results.sparkSession), *_CURVE_KEY, "stretch")
+        .groupBy(*_CURVE_KEY, "stretch")
+        .agg(*named(**carried, z_scores="collect_list(z_score)"))
+        .selectExpr("*", f"explode(sequence(1, size(z_scores), {_SCORES_PER_ROW})) AS start")
+        .selectExpr(*_CURVE_KEY, *shape, f"slice(z_scores, start, {_SCORES_PER_ROW}) AS z_scores")
+    )
+
+
 def _quantile(share: float) -> str:
     """Aggregate over ranked ties: the value at position ``share * (n - 1)``, counted from 0."""
     position = f"{share}D * (n_total - 1)"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.sql import named, one_of, quoted
 from trialworks.operators.confusion import IS_CLASSIFIED, IS_TWO_CLASS
-from trialworks.sources.tables import MAX_BROADCAST_ROWS, collect_if_small, local_table
+from trialworks.operators.joins import MAX_BROADCAST_ROWS, merge_join
+from trialworks.sources.tables import collect_if_small, local_table
 from trialworks.vocabulary import LOGISTIC, MODELS, RUN_KEY, SPLITS, TEST, TRAIN, TREE
 
 
@@ -24,11 +25,10 @@ def errors_by_attribute(predictions: DataFrame, records: DataFrame, attribute: s
         "false_alarms": "count_if(label = 0 AND prediction = 1)",
         "misses": "count_if(label = 1 AND prediction = 0)",
     }
+    tested = predictions.where(f"split = '{TEST}' AND {IS_TWO_CLASS}")
+    per_record = tested.groupBy("conn_id", "model").agg(*named(**counts))
     return (
-        predictions.where(f"split = '{TEST}' AND {IS_TWO_CLASS}")
-        .groupBy("conn_id", "model")
-        .agg(*named(**counts))
-        .join(records.select("conn_id", quoted(attribute)), "conn_id", "left")
+        merge_join(per_record, records.select("conn_id", quoted(attribute)), ["conn_id"], "left")
         .groupBy("model", quoted(attribute))
         .agg(*named(**{name: f"sum({name})" for name in counts}))
         .selectExpr("*", "(false_alarms + misses) / n_rows AS error_rate")
@@ -84,7 +84,7 @@ def most_misclassified(predictions: DataFrame, details: DataFrame, top: int = 10
     if (rows := collect_if_small(worst, MAX_BROADCAST_ROWS)) is not None:
         worst = local_table(worst.sparkSession, rows, worst.schema)
         details = details.join(F.broadcast(worst.select("conn_id")), "conn_id", "left_semi")
-    joined = worst.join(details, "conn_id", "left")
+    joined = merge_join(worst, details, ["conn_id"], "left")
     return joined.select(*worst.columns, *details.drop("conn_id").columns)
 
 

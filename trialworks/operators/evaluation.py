@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
+from trialworks.operators.joins import merge_join
 from trialworks.operators.roc import BY_PROBABILITY, roc_auc
 from trialworks.vocabulary import MEASURES
 
@@ -17,7 +18,7 @@ def evaluate(
     """One row per group with accuracy, weighted figures and AUC; null where rows are lacking."""
     by_class = weighted_metrics(confusion_cells(scored, keys, all_groups=True), keys)
     by_rank = roc_auc(scored, keys, scores).select(*keys, *scores)
-    return by_class.join(by_rank, list(keys), "left")
+    return merge_join(by_class, by_rank, keys, "left")
 
 
 def as_results(evaluation: DataFrame, run_keys: Sequence[str]) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import literal, named, position_in, quoted
+from trialworks.operators.joins import merge_join, salted_left_join
 from trialworks.operators.ordered import with_range_blocks, with_running_totals
 from trialworks.operators.profiling import column_name, stack_columns
 from trialworks.operators.records import without_copies
-from trialworks.operators.salted import salted_left_join
 from trialworks.schema import ATTACK, LABEL
 from trialworks.sources.tables import collect_if_small, local_table, materialize
 
@@ -160,12 +160,15 @@ def unseen_levels(history: DataFrame, arrivals: DataFrame, columns: Sequence[str
         n_attacks=f"count_if({LABEL} = '{ATTACK}')",
         first_seen_at="min(seen_at)",
     )
-    return (
+    arrived = (
         stack_columns(without_copies(records, "conn_id"), columns, keep=["seen_at", LABEL])
         .where("value IS NOT NULL")
         .groupBy("column_no", "value")
         .agg(*figures)
-        .join(stack_columns(history, columns).distinct(), ["column_no", "value"], "left_anti")
+    )
+    known = stack_columns(history, columns).distinct()
+    return (
+        merge_join(arrived, known, ["column_no", "value"], "left_anti")
         .withColumn("n_arrivals", arrivals.selectExpr("count(DISTINCT conn_id)").scalar())
         .selectExpr(
             f"{column_name(columns)} AS attribute",

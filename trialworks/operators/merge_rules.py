@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import named
-from trialworks.operators.salted import with_group_aggregates
+from trialworks.operators.joins import with_group_aggregates
 from trialworks.sources.versioned import VERSION, MergeRule
 
 

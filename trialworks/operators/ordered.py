@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import named
+from trialworks.operators.joins import merge_join
 from trialworks.session import shuffle_partitions
 from trialworks.sources.tables import materialize
 
@@ -49,7 +50,8 @@ def with_value_blocks(
     """
     splits = [-math.inf, *(borders or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
-    return bucketed.withColumn(BLOCK, F.expr(f"{-1 if descending else 1} * int(nvl({BLOCK}, 0))"))
+    # A block that cannot be null keeps Spark from computing it once more to filter a join's input.
+    return bucketed.withColumn(BLOCK, F.expr(f"{-1 if descending else 1} * nvl(int({BLOCK}), 0)"))
 
 
 def with_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -75,14 +77,11 @@ def with_running_totals(
             *[f"sum({name}) {_over(keys, BLOCK, _ALL)} AS {name}_total" for name in amounts],
         )
     )
-    return (
-        blocked.selectExpr("*", *[f"sum({name}) {in_block} AS {name}_within" for name in amounts])
-        .join(offsets, [*keys, BLOCK])
-        .selectExpr(
-            *blocked.columns,
-            *[f"nvl({name}_before, 0) + {name}_within AS {name}_so_far" for name in amounts],
-            *[f"{name}_total" for name in amounts],
-        )
+    within = [f"sum({name}) {in_block} AS {name}_within" for name in amounts]
+    return merge_join(blocked.selectExpr("*", *within), offsets, [*keys, BLOCK]).selectExpr(
+        *blocked.columns,
+        *[f"nvl({name}_before, 0) + {name}_within AS {name}_so_far" for name in amounts],
+        *[f"{name}_total" for name in amounts],
     )
 
 
@@ -105,9 +104,9 @@ def carry_forward(
         )
         .dropna(how="all", subset=[f"{name}_before" for name in columns])
     )
+    within = {name: F.expr(f"last({name}, true) {in_block}") for name in columns}
     return (
-        blocked.withColumns({name: F.expr(f"last({name}, true) {in_block}") for name in columns})
-        .join(inherited, [*keys, BLOCK], "left")
+        merge_join(blocked.withColumns(within), inherited, [*keys, BLOCK], "left")
         .withColumns({name: F.expr(f"nvl({name}, {name}_before)") for name in columns})
         .selectExpr(*rows.columns)
     )

@@ -11,10 +11,12 @@ from trialworks.functions.numbers import finite_or_null, sample_std
 from trialworks.functions.sql import array, named, one_of, option_at, quoted
 from trialworks.schema import LABEL, RecordSchema
 
-# 2^14 HyperLogLog registers give a standard error below 1%.
+# A theta sketch keeps the hashes of up to 2^14 values. Beyond that its standard error is 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A KLL sketch of this size misses a rank by less than 0.1% of the rows.
+# A KLL sketch of this size misses a rank by about 0.1% of the rows at most.
 _QUANTILE_SKETCH_SIZE = 4096
+# The sketches of all tasks are first merged in this many lots, so no task receives them all.
+_SKETCH_LOTS = 1024
 
 
 def stack_columns(
@@ -72,22 +74,26 @@ def distinct_counts(records: DataFrame, schema: RecordSchema) -> DataFrame:
 
 
 def distinct_estimates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, a HyperLogLog estimate of its number of values; no value is shuffled.
+    """Per column, an estimate of its number of values (null is one) from a sketch of fixed size.
 
-    ``is_constant`` comes from the extremes and is exact. A sketch is united with itself before
-    it is read, which drops the part of its estimate that depends on the order of the rows.
+    The sketch only starts to estimate at thousands of values, so ``is_constant`` is exact.
     """
-    figures = [
-        f"struct(count(*) - count({name}) AS n_null, count({name}) AS n_values,"
-        f" min({name}) <=> max({name}) AS all_equal,"
-        f" hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_DISTINCT_SKETCH_BITS}) AS sketch)"
+    sketches = [
+        f"struct(count(*) AS n, count({name}) AS n_values, theta_sketch_agg("
+        f"nvl2({name}, xxhash64({name}), NULL), {_DISTINCT_SKETCH_BITS}) AS sketch)"
         for name in map(quoted, columns)
     ]
-    return _aggregate_per_column(records, figures).selectExpr(
-        f"{column_name(columns)} AS column_name",
-        "n_null",
-        "hll_sketch_estimate(hll_union(sketch, sketch)) + int(n_null > 0) AS distinct_estimate",
-        "all_equal AND (n_null = 0 OR n_values = 0) AS is_constant",
+    merged = named(
+        n_null="sum(n - nvl(n_values, 0))",
+        n_distinct=f"theta_sketch_estimate(theta_union_agg(sketch, {_DISTINCT_SKETCH_BITS}))",
+    )
+    return (
+        _sketch_lots(records, sketches)
+        .unionByName(_every_column(records, columns), allowMissingColumns=True)
+        .groupBy(*named(column_name=column_name(columns)))
+        .agg(*merged)
+        .selectExpr("column_name", "n_null", "n_distinct + int(n_null > 0) AS distinct_estimate")
+        .selectExpr("*", "distinct_estimate <= 1 AS is_constant")
     )
 
 
@@ -112,25 +118,29 @@ def summary_by_label(records: DataFrame, attributes: Sequence[str]) -> DataFrame
 
 def bin_edges(records: DataFrame, attributes: Sequence[str], n_bins: int = 32) -> DataFrame:
     """The borders between equally filled bins of each attribute, from mergeable sketches."""
-    shares = array(f"{edge_no / n_bins}D" for edge_no in range(1, n_bins))
-    figures = [
-        f"struct(count({value}) AS n_values,"
-        f" kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"
+    sketches = [
+        f"struct(kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"
         for value in (finite_or_null(quoted(name)) for name in attributes)
     ]
+    shares = array(f"{edge_no / n_bins}D" for edge_no in range(1, n_bins))
     edges = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares})) AS (at, edge)"
     return (
-        _aggregate_per_column(records, figures)
+        _sketch_lots(records, sketches)
+        .groupBy(*named(attribute=column_name(attributes)))
+        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"))
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
         .where("n_values > 0")
-        .selectExpr(f"{column_name(attributes)} AS attribute", edges, "n_values")
+        .selectExpr("attribute", edges, "n_values")
         .selectExpr("attribute", "at + 1 AS edge_no", "edge", "n_values")
     )
 
 
-def _aggregate_per_column(records: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Aggregate all records at once to a struct per column, and unfold the structs into rows."""
+def _sketch_lots(records: DataFrame, sketches: Sequence[str]) -> DataFrame:
+    """Aggregate each lot of partitions to a struct per column, and unfold the structs into rows."""
     return (
-        records.selectExpr(f"{array(figures)} AS figures")
+        records.selectExpr("*", f"spark_partition_id() % {_SKETCH_LOTS} AS _lot")
+        .groupBy("_lot")
+        .agg(*named(figures=array(sketches)))
         .selectExpr("posexplode(figures) AS (column_no, figure)")
         .selectExpr("column_no", "figure.*")
     )

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import parse_decimal
 from trialworks.functions.sql import array, named, one_of, option_at, position_in
+from trialworks.operators.joins import merge_join, salted_left_join
 from trialworks.operators.ordered import carry_forward
 from trialworks.operators.results import SUMMARY_COLUMNS, latest_values, only_metrics, summarize
-from trialworks.operators.salted import salted_left_join
 from trialworks.sources.tables import materialize
 from trialworks.vocabulary import (
     BASELINE,
@@ -102,7 +102,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
     good = stated.where("trial IS NOT NULL AND value IS NOT NULL").selectExpr("*", _MODEL)
     standing = good.groupBy(*RESULT_KEY).agg(*named(line_no="max(line_no)"))
-    overridden = good.join(standing.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    overridden = merge_join(good, standing.select(*LINE_KEY), LINE_KEY, "left_anti")
     return skipped.union(overridden.selectExpr(*LINE_KEY, "'superseded'", "line"))
 
 

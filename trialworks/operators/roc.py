@@ -65,13 +65,13 @@ def binned_roc_auc(scored: DataFrame, keys: Sequence[str], n_bins: int = 1000) -
         n_positive="max(if(label = 1, n_rows, 0))",
         n_negative="max(if(label = 0, n_rows, 0))",
     )
-    beaten = f"sum(negatives) OVER (PARTITION BY {', '.join(keys)} ORDER BY score) - negatives / 2"
+    upwards = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY score ROWS UNBOUNDED PRECEDING)"
     area = "try_divide(sum(positives * beaten), sum(positives) * sum(negatives))"
     return (
         points.repartition(*keys)
         .groupBy(*keys, "score")
         .agg(*ties)
-        .selectExpr("*", f"{beaten} AS beaten")
+        .selectExpr("*", f"sum(negatives) {upwards} - negatives / 2 AS beaten")
         .groupBy(*keys)
         .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", roc_auc=area))
     )

@@ -20,6 +20,7 @@ from trialworks.functions.distributions import (
 )
 from trialworks.functions.numbers import sample_std
 from trialworks.functions.sql import named
+from trialworks.operators.joins import merge_join
 from trialworks.operators.ordered import rank_statistics
 from trialworks.operators.results import better_model
 from trialworks.operators.splits import TRAIN_SHARE
@@ -111,7 +112,7 @@ def compare_models(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     }
     by_t = t_test(pairs, keys, **moments)
     by_rank = signed_rank_test(pairs, keys).selectExpr(*keys, "p_value AS wilcoxon_p")
-    return by_t.join(by_rank, list(keys)).selectExpr(
+    return merge_join(by_t, by_rank, keys).selectExpr(
         *keys, "n_pairs", *moments, "t_stat", "p_value AS t_p", "wilcoxon_p", "significant"
     )
 

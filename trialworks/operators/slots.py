@@ -105,17 +105,18 @@ def sparse_vectors(indexed: DataFrame, key: str, layout: FeatureLayout) -> DataF
 
     Unlike an MLlib vector column this carries no metadata per slot, so any width will do.
     """
-    slots, values = [], []
-    for name, offset in layout.offsets.items():
-        column = quoted(name)
-        is_hot = name in layout.one_hot
-        slots.append(f"{offset} + {column}" if is_hot else f"if({column} = 0, -1, {offset})")
-        values.append("1D" if is_hot else f"double({column})")
-    return indexed.selectExpr(
+    slots = array(
+        f"{offset} + {quoted(name)}" if name in layout.one_hot else str(offset)
+        for name, offset in layout.offsets.items()
+    )
+    values = array(
+        "1D" if name in layout.one_hot else f"double({quoted(name)})" for name in layout.offsets
+    )
+    return indexed.selectExpr(key, f"{slots} AS slots", f"{values} AS values").selectExpr(
         key,
         f"{layout.width} AS width",
-        f"array_remove({array(slots)}, -1) AS slots",
-        f"array_remove({array(values)}, 0D) AS values",
+        "filter(slots, (slot, at) -> values[at] != 0) AS slots",
+        "array_remove(values, 0D) AS values",
     )
 
 

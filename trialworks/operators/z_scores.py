@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import population_std
 from trialworks.functions.sql import named
-from trialworks.operators.salted import with_group_aggregates
+from trialworks.operators.joins import with_group_aggregates
 from trialworks.vocabulary import POOL_KEY, RESULT_KEY, SERIES_KEY
 
 OVERALL = "overall"

@@ -10,9 +10,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# HotSpot never compiles a method above 8,000 bytes. Scoring or encoding a wide record easily
-# generates one, which then runs several times slower. With this limit Spark splits the code.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Scoring or encoding a wide record generates one long method, which runs several times slower
+# until HotSpot has compiled it. That takes seconds, and above 8,000 bytes it never happens.
+# Beyond this limit Spark generates many short methods instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2500"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -6,15 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
 from trialworks.sources.folders import new_work_folder, publishing
 
-MAX_BROADCAST_ROWS = 100_000
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and return them as read from there."""
@@ -70,11 +67,3 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if fetched is None:
         raise ValueError(f"more than {limit:,} {what}")
     return fetched
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast once its size is known; leave a larger one to a shuffle."""
-    fetched = collect_if_small(rows, limit)
-    if fetched is None:
-        return rows
-    return F.broadcast(local_table(rows.sparkSession, fetched, rows.schema))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import named
+from trialworks.operators.joins import lookup_join
 from trialworks.schema import RecordSchema
 from trialworks.session import shuffle_partitions
 from trialworks.sources.catalog import ATTRIBUTE_LINES, LINE_COLUMNS, REPORT_LINES
-from trialworks.sources.tables import broadcast_if_small, collect_bounded, materialize
+from trialworks.sources.tables import collect_bounded, materialize
 
 MAX_SCHEMA_LINES = 10_000
 MAX_LINES_PER_FILE = 20_000_000
@@ -105,5 +106,5 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
         .agg(*named(n_lines="count(*)", last_row_id="max(row_id)"))
         .selectExpr(*split, f"{so_far} - last_row_id AS shift")
     )
-    shifted = lines.join(broadcast_if_small(shifts), split)
+    shifted = lookup_join(lines, shifts, split, spread_by="shiftright(row_id, 20)")
     return shifted.selectExpr("document", "row_id + shift AS line_no", "file_name", "line")

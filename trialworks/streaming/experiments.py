@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import is_finite
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
+from trialworks.operators.joins import MAX_BROADCAST_ROWS
 from trialworks.operators.merge_rules import add_up, keep_all, keep_latest, replace_groups
 from trialworks.operators.report_parsing import IS_RUN_HEADING, reported_results, states
 from trialworks.operators.results import summarize
 from trialworks.sources.catalog import PREDICTIONS, REPORT_LINES, RUN_METRICS_LOG
-from trialworks.sources.tables import MAX_BROADCAST_ROWS, collect_if_small, local_table
+from trialworks.sources.tables import collect_if_small, local_table
 from trialworks.streaming.runner import Stream
 from trialworks.vocabulary import QUALITY_METRICS, RESULT_KEY, SIDE_KEY
 
