@@ -23,9 +23,9 @@ SHUFFLE_BUDGETS = {
     records.distinct_counts_approx: 2,
     records.attribute_bin_edges_approx: 2,
     predictions.roc_auc_hard: 1,
-    predictions.score_quartiles_approx: 1,
+    predictions.score_quartiles_approx: 2,
     predictions.per_class_metrics: 2,
-    predictions.roc_auc_binned: 2,
+    predictions.roc_auc_binned: 3,
     predictions.model_disagreement: 2,
     predictions.split_audit: 2,
     predictions.roc_auc_by_score: 4,

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.sql import named
 from trialworks.operators.joins import merge_join
+from trialworks.operators.sketches import approximate_quantiles
 from trialworks.session import shuffle_partitions
 from trialworks.sources.tables import materialize
 
 BLOCK = "block"
-POSITIONS_PER_BLOCK = 1 << 16
+POSITIONS_PER_BLOCK = 1 << 14
 MAX_VALUE_BLOCKS = 1 << 15
 
 _SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -38,7 +39,8 @@ def block_borders(rows: DataFrame, column: str) -> list[float]:
     """
     n_blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_VALUE_BLOCKS)
     shares = [step / n_blocks for step in range(1, n_blocks)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.5 / n_blocks)))
+    sketched = approximate_quantiles(rows, [], column, shares, 0.25 / n_blocks).first()
+    return sorted(set(sketched.quantiles)) if sketched else []
 
 
 def with_value_blocks(

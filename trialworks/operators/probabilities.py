@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import is_finite
 from trialworks.functions.sql import named
+from trialworks.operators.sketches import by_lot, merged_quantiles, rank_sketch
 
 
 def score_quartiles(scored: DataFrame, keys: Sequence[str], rank_error: float = 0.002) -> DataFrame:
     """Exact extremes and sketched quartiles of the finite probabilities of each group."""
-    quartiles = f"percentile_approx(probability, array(0.25, 0.5, 0.75), {round(1 / rank_error)})"
-    figures = named(
-        n_rows="count(*)",
-        min_score="min(probability)",
-        q1=f"{quartiles}[0]",
-        median=f"{quartiles}[1]",
-        q3=f"{quartiles}[2]",
-        max_score="max(probability)",
+    sketch = rank_sketch("probability", rank_error)
+    lots = by_lot(scored.where(is_finite("probability")), keys).agg(
+        *named(sketch=sketch, low="min(probability)", high="max(probability)")
+    )
+    merged = merged_quantiles(
+        lots, keys, [0.25, 0.5, 0.75], rank_error, min_score="min(low)", max_score="max(high)"
     )
-    return scored.where(is_finite("probability")).groupBy(*keys).agg(*figures)
+    quartiles = [f"quantiles[{at}] AS {name}" for at, name in enumerate(("q1", "median", "q3"))]
+    return merged.selectExpr(*keys, "n_values AS n_rows", "min_score", *quartiles, "max_score")
 
 
 def calibration_bins(scored: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import finite_or_null, sample_std
 from trialworks.functions.sql import array, named, one_of, option_at, quoted
+from trialworks.operators.sketches import by_lot, merged_quantiles, rank_sketch
 from trialworks.schema import LABEL, RecordSchema
 
 # A theta sketch keeps the hashes of up to 2^14 values. Beyond that its standard error is 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A KLL sketch of this size misses a rank by about 0.1% of the rows at most.
-_QUANTILE_SKETCH_SIZE = 4096
-# The sketches of all tasks are first merged in this many lots, so no task receives them all.
-_SKETCH_LOTS = 1024
 
 
 def stack_columns(
@@ -116,30 +113,26 @@ def summary_by_label(records: DataFrame, attributes: Sequence[str]) -> DataFrame
     )
 
 
-def bin_edges(records: DataFrame, attributes: Sequence[str], n_bins: int = 32) -> DataFrame:
-    """The borders between equally filled bins of each attribute, from mergeable sketches."""
+def bin_edges(
+    records: DataFrame, attributes: Sequence[str], n_bins: int = 32, rank_error: float = 0.001
+) -> DataFrame:
+    """The approximate borders between equally filled bins of each attribute's finite values."""
     sketches = [
-        f"struct(kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"
-        for value in (finite_or_null(quoted(name)) for name in attributes)
+        f"struct({rank_sketch(finite_or_null(quoted(name)), rank_error)} AS sketch)"
+        for name in attributes
     ]
-    shares = array(f"{edge_no / n_bins}D" for edge_no in range(1, n_bins))
-    edges = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares})) AS (at, edge)"
+    shares = [edge_no / n_bins for edge_no in range(1, n_bins)]
     return (
-        _sketch_lots(records, sketches)
-        .groupBy(*named(attribute=column_name(attributes)))
-        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"))
-        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
-        .where("n_values > 0")
-        .selectExpr("attribute", edges, "n_values")
-        .selectExpr("attribute", "at + 1 AS edge_no", "edge", "n_values")
+        merged_quantiles(_sketch_lots(records, sketches), ["column_no"], shares, rank_error)
+        .selectExpr("*", f"{column_name(attributes)} AS attribute", "posexplode(quantiles)")
+        .selectExpr("attribute", "pos + 1 AS edge_no", "col AS edge", "n_values")
     )
 
 
 def _sketch_lots(records: DataFrame, sketches: Sequence[str]) -> DataFrame:
     """Aggregate each lot of partitions to a struct per column, and unfold the structs into rows."""
     return (
-        records.selectExpr("*", f"spark_partition_id() % {_SKETCH_LOTS} AS _lot")
-        .groupBy("_lot")
+        by_lot(records)
         .agg(*named(figures=array(sketches)))
         .selectExpr("posexplode(figures) AS (column_no, figure)")
         .selectExpr("column_no", "figure.*")

@@ -14,6 +14,7 @@ from trialworks.operators.ordered import (
     with_running_totals,
     with_value_blocks,
 )
+from trialworks.operators.sketches import approximate_quantiles
 from trialworks.vocabulary import SPLITS
 
 BY_PROBABILITY = {"roc_auc": "probability"}
@@ -49,21 +50,18 @@ def binned_roc_auc(scored: DataFrame, keys: Sequence[str], n_bins: int = 1000) -
     its own scores. Only sketches are shuffled, so neither a group's size nor crowding matters.
     """
     per_class = n_bins // 2
-    shares = array(f"{(at + 0.5) / per_class}D" for at in range(per_class))
-    quantiles = f"percentile_approx(probability, {shares}, {2 * n_bins})"
-    n_points = f"least(n_rows, {per_class})"
+    shares = [(at + 0.5) / per_class for at in range(per_class)]
+    n_points = f"least(n_values, {per_class})"
     points = (
-        rankable(scored)
-        .groupBy(*keys, "label")
-        .agg(*named(n_rows="count(*)", quantiles=quantiles))
+        approximate_quantiles(rankable(scored), [*keys, "label"], "probability", shares, 1 / n_bins)
         .selectExpr("*", f"explode(sequence(1, {n_points})) AS at")
         .selectExpr("*", f"quantiles[int((at - 0.5D) / {n_points} * {per_class})] AS score")
     )
     ties = named(
         positives="count_if(label = 1)",
         negatives="count_if(label = 0)",
-        n_positive="max(if(label = 1, n_rows, 0))",
-        n_negative="max(if(label = 0, n_rows, 0))",
+        n_positive="max(if(label = 1, n_values, 0))",
+        n_negative="max(if(label = 0, n_values, 0))",
     )
     upwards = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY score ROWS UNBOUNDED PRECEDING)"
     area = "try_divide(sum(positives * beaten), sum(positives) * sum(negatives))"

@@ -106,11 +106,11 @@ FROM best LEFT JOIN (FROM predictions WHERE split = 'test' AND {_RANKABLE}) USIN
 GROUP BY {_RUN}, threshold, train_f1
 """
 
-CALIBRATION_BINS = """
+CALIBRATION_BINS = f"""
 SELECT experiment_id, model, least(floor(probability * 10), 9)::INT AS bin_no, count(*) AS n_rows,
        avg(probability) AS mean_probability, count(*) FILTER (label = 1) / n_rows AS positive_share,
        avg(if(label = 1, 1 - probability, probability) ** 2) AS brier_score
-FROM predictions WHERE split = 'test' AND label IN (0, 1) AND probability BETWEEN 0 AND 1
+FROM predictions WHERE split = 'test' AND {_RANKABLE} AND probability BETWEEN 0 AND 1
 GROUP BY experiment_id, model, bin_no
 """
 

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Scoring or encoding a wide record generates one long method, which runs several times slower
 # until HotSpot has compiled it. That takes seconds, and above 8,000 bytes it never happens.
 # Beyond this limit Spark generates many short methods instead.
@@ -34,7 +36,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from trialworks.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The work spaces that this process has opened, by the shared folder in which each lies.
@@ -87,7 +89,7 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 

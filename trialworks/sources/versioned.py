@@ -23,12 +23,16 @@ MergeRule = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time, whose readers see every version whole or not at all."""
+    """A table with one writer at a time, whose readers see every version whole or not at all.
+
+    Rows that fail the condition ``visible`` mark deletions: they are merged, but never read.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     merge: MergeRule
+    visible: str = "true"
     changes_per_snapshot: int = 16
 
     def exists(self) -> bool:
@@ -39,7 +43,7 @@ class VersionedTable:
         if not folders:
             return local_table(self.spark, [], self.columns)
         rows = self._scan(folders)
-        return (rows if len(folders) == 1 else self.merge(rows)).drop(VERSION)
+        return (rows if len(folders) == 1 else self.merge(rows)).where(self.visible).drop(VERSION)
 
     def apply(self, change: DataFrame, version: int | None = None) -> bool:
         """Merge in a change that is itself merged already, such as one row per key.

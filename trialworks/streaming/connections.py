@@ -13,7 +13,6 @@ from trialworks.functions.sql import named
 from trialworks.jobs.ingest import RecordStore
 from trialworks.jobs.scoring import train_and_save
 from trialworks.learning.classifiers import decision_tree, score_records
-from trialworks.operators.merge_rules import keep_latest
 from trialworks.operators.records import without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.schema import ATTACK, CONNECTION_KEY, CONNECTION_SCHEMA, LABEL, NORMAL
@@ -21,6 +20,7 @@ from trialworks.sources.catalog import CONNECTIONS, LINEAR_MODELS, NEW_CONNECTIO
 from trialworks.sources.folders import exists
 from trialworks.sources.text import read_schema
 from trialworks.streaming.runner import Stream
+from trialworks.streaming.tables import HOURLY
 from trialworks.vocabulary import TREE
 
 
@@ -51,14 +51,13 @@ def watch_trees(stream: Stream, nodes_path: str) -> DataFrame:
         n_labelled=f"count({right})",
         accuracy=f"avg({right})",
     )
-    keys = ["model_id", "hour_start"]
     hourly = (
         trees.score(dated, CONNECTION_KEY, ["seen_at", LABEL])
         .selectExpr("*", "window(seen_at, '1 hour').start AS hour_start")
-        .groupBy(*keys)
+        .groupBy("model_id", "hour_start")
         .agg(*figures)
     )
-    table = stream.table("hourly", hourly.schema.toDDL(), keep_latest(keys))
+    table = stream.table(HOURLY)
 
     def store(updated: DataFrame, batch: int) -> None:
         if not table.apply(updated, batch):

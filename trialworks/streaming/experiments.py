@@ -9,27 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import is_finite
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
 from trialworks.operators.joins import MAX_BROADCAST_ROWS
-from trialworks.operators.merge_rules import add_up, keep_all, keep_latest, replace_groups
 from trialworks.operators.report_parsing import IS_RUN_HEADING, reported_results, states
 from trialworks.operators.results import summarize
 from trialworks.sources.catalog import PREDICTIONS, REPORT_LINES, RUN_METRICS_LOG
 from trialworks.sources.tables import collect_if_small, local_table
+from trialworks.streaming import tables
 from trialworks.streaming.runner import Stream
-from trialworks.vocabulary import QUALITY_METRICS, RESULT_KEY, SIDE_KEY
-
-_SIDE_COLUMNS = "experiment_id long, trial long, model string, split string"
-_CELL_COLUMNS = f"{_SIDE_COLUMNS}, label int, prediction int, n_rows long"
-_METRIC_COLUMNS = (
-    f"{_SIDE_COLUMNS}, n_rows long, accuracy double,"
-    " weighted_precision double, weighted_recall double, weighted_f1 double"
-)
-_SUMMARY_COLUMNS = (
-    "experiment_id long, model string, metric string, n_trials long,"
-    " min_value double, max_value double, mean double, std double"
-)
+from trialworks.vocabulary import QUALITY_METRICS, SIDE_KEY
 
 
 def track_metrics(stream: Stream) -> DataFrame:
@@ -38,8 +26,7 @@ def track_metrics(stream: Stream) -> DataFrame:
     A batch adds its counts to the stored confusion ``cells``; only the experiments that it
     touches are evaluated again.
     """
-    cells = stream.table("cells", _CELL_COLUMNS, add_up([*SIDE_KEY, "label", "prediction"]))
-    metrics = stream.table("metrics", _METRIC_COLUMNS, keep_latest(SIDE_KEY))
+    cells, metrics = stream.table(tables.CELLS), stream.table(tables.METRICS)
 
     def store(predictions: DataFrame, batch: int) -> None:
         cells.apply(confusion_cells(predictions, SIDE_KEY), batch)
@@ -50,19 +37,14 @@ def track_metrics(stream: Stream) -> DataFrame:
 
 
 def track_results(stream: Stream) -> DataFrame:
-    """Keep ``results``, the current entry of each key, as a results log arrives.
-
-    A withdrawal stays in the stored table as a delete marker, which keeps an older entry that
-    arrives later from coming back. The returned rows leave the markers out.
-    """
-    current_entries = keep_latest(RESULT_KEY, by="entry_id")
-    results = stream.table("results", RUN_METRICS_LOG.columns, current_entries)
+    """Keep ``results`` as a results log arrives: entries insert, correct and withdraw its rows."""
+    results = stream.table(tables.RESULTS)
 
     def store(entries: DataFrame, batch: int) -> None:
-        results.apply(current_entries(entries), batch)
+        results.apply(results.merge(entries), batch)
 
     stream.for_each_batch(stream.rows(RUN_METRICS_LOG), store)
-    return results.read().where(is_finite("value"))
+    return results.read()
 
 
 def track_report_summaries(stream: Stream) -> DataFrame:
@@ -71,9 +53,7 @@ def track_report_summaries(stream: Stream) -> DataFrame:
     A late heading changes the meaning of the lines after it. So the headings and metric
     ``lines`` are stored, and the reports that a batch touches are summarised again.
     """
-    lines = stream.table("lines", REPORT_LINES.columns, keep_all())
-    per_report = replace_groups(["experiment_id"], spread_by="model")
-    summary = stream.table("summary", _SUMMARY_COLUMNS, per_report)
+    lines, summary = stream.table(tables.LINES), stream.table(tables.SUMMARY)
 
     def store(arrived: DataFrame, batch: int) -> None:
         lines.apply(arrived, batch)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from trialworks.session import WIDE_ROW_SETTINGS, default_settings
+from trialworks.session import SHUFFLE_PARTITIONS, WIDE_ROW_SETTINGS, default_settings, is_local
 from trialworks.sources.catalog import CONNECTION_LINES, Table
 from trialworks.sources.tables import read_like
 from trialworks.sources.text import FILE_AND_LINE, is_archive
-from trialworks.sources.versioned import MergeRule, VersionedTable
+from trialworks.sources.versioned import VersionedTable
+from trialworks.streaming.tables import KeptTable
 
 # Copies are recognised however late they come, so no watermark ever evicts state. RocksDB
 # keeps that state on disk rather than on the heap, and checkpoints only what changed.
@@ -50,9 +51,9 @@ class Stream:
             return self.rows(CONNECTION_LINES)
         return self._reader().text(self._pattern()).selectExpr(*FILE_AND_LINE)
 
-    def table(self, name: str, columns: str, merge: MergeRule) -> VersionedTable:
+    def table(self, kept: KeptTable) -> VersionedTable:
         """A table in the output that ``for_each_batch`` can keep up to date."""
-        return VersionedTable(self.spark, f"{self.output}/{name}", columns, merge)
+        return kept.open(self.spark, self.output)
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the rows, exactly once, to a Parquet table in the output; return that table."""
@@ -75,8 +76,12 @@ class Stream:
     def _run(self, writer: DataStreamWriter) -> None:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**pace)
+        settings = _STATE_SETTINGS | WIDE_ROW_SETTINGS
+        if is_local(self.spark):
+            # Spark never merges state partitions, and its default of 200 swamps one machine.
+            settings[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the session's settings as it starts.
-        with default_settings(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
+        with default_settings(self.spark, settings):
             query = writer.start()
         try:
             query.awaitTermination()
