@@ -38,11 +38,12 @@ def largest_task_share(rows):
     return placed[placed.g == 0].task.value_counts(normalize=True).max()
 
 
-def test_blocks_cut_crowded_scores_evenly(rows):
-    borders = ordered.block_borders(rows, "probability")
-    blocked = ordered.with_value_blocks(rows, "probability", borders).where("g = 0").toPandas()
-    assert blocked.block.value_counts(normalize=True).max() < 0.25
-    assert blocked.sort_values("probability").block.is_monotonic_increasing
+def test_blocks_cut_crowded_scores_evenly_and_leave_most_small_groups_whole(rows):
+    blocked = ordered.with_value_blocks(rows, ["g"], "probability").toPandas()
+    hot = blocked[blocked.g == 0]
+    assert hot.block.value_counts(normalize=True).max() < 0.25
+    assert hot.sort_values("probability").block.is_monotonic_increasing
+    assert (blocked.groupby("g").block.nunique() == 1).mean() > 0.5
 
 
 def test_auc_equals_the_share_of_won_pairs(rows, skewed):

@@ -36,6 +36,7 @@ SHUFFLE_BUDGETS = {
     results.run_summary: 2,
     results.radar_points: 2,
     results.metric_z_scores: 4,
+    results.box_summary: 9,
     results.violin_density: 9,
     reports.coefficient_stability: 2,
 }

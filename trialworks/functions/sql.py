@@ -40,6 +40,12 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns one row into several, each given as expressions by column name."""
+    fields = (", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in rows)
+    return f"inline({array(f'struct({listed})' for listed in fields)})"
+
+
 def one_of(value: str, options: Iterable[Constant]) -> str:
     listed = ", ".join(map(literal, options))
     return f"{value} IN ({listed})" if listed else "false"

@@ -11,15 +11,15 @@ from trialworks.operators.report_layout import (
     report_text,
     significance_text,
 )
-from trialworks.operators.report_parsing import faulty_lines, reported_log, reported_results
-from trialworks.operators.results import current_results, only_metrics, pair_models
+from trialworks.operators.report_parsing import faulty_lines, reported_log, reported_runs
+from trialworks.operators.results import as_long, current_runs, pair_models
 from trialworks.operators.significance import compare_models
 from trialworks.operators.z_scores import mean_z_scores
 from trialworks.sources.catalog import RUN_METRICS_LOG
 from trialworks.sources.folders import publishing
 from trialworks.sources.tables import materialize, read_like, write_table, write_tables
 from trialworks.sources.text import read_reports, write_reports
-from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, TEST_METRICS
+from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, RUN_METRICS, TEST_METRICS
 
 
 def run_report_writing(
@@ -30,8 +30,8 @@ def run_report_writing(
     Returns the reports' lines as caption and value.
     """
     with publishing(spark, output, replace=overwrite) as staging:
-        results = current_results(RUN_METRICS_LOG.read_path(spark, log_path))
-        rows = materialize(report_rows(results))
+        runs = current_runs(RUN_METRICS_LOG.read_path(spark, log_path), RUN_METRICS)
+        rows = materialize(report_rows(runs))
         write_reports(report_text(rows), staging)
     return rows
 
@@ -56,8 +56,8 @@ def run_z_score_rating(spark: SparkSession, reports_path: str, output: str) -> D
     ``output`` receives the table ``means`` and, rounded and by model, the CSV ``means_by_model``.
     """
     with publishing(spark, output) as staging:
-        results = materialize(reported_results(read_reports(spark, reports_path), TEST_METRICS))
-        means = write_table(mean_z_scores(results), f"{staging}/means")
+        runs = reported_runs(read_reports(spark, reports_path), TEST_METRICS)
+        means = write_table(mean_z_scores(runs), f"{staging}/means")
         by_model = mean_z_table(means).orderBy("experiment_id", "metric")
         by_model.write.csv(f"{staging}/means_by_model", header=True)
     return read_like(means, f"{output}/means")
@@ -69,14 +69,15 @@ def run_chart_tables(spark: SparkSession, reports_path: str, output: str) -> Dat
     Returns the boxes.
     """
     with publishing(spark, output) as staging:
-        parsed = reported_results(read_reports(spark, reports_path), QUALITY_METRICS)
-        points = write_table(parsed, f"{staging}/points")
+        runs = materialize(reported_runs(read_reports(spark, reports_path), QUALITY_METRICS))
+        points = as_long(runs, QUALITY_METRICS)
         boxes, *_ = write_tables(
             spark,
             staging,
             boxes=box_figures(points),
-            radars=radar_polygons(points),
-            violins=z_score_densities(only_metrics(points, TEST_METRICS)),
+            points=points,
+            radars=radar_polygons(runs),
+            violins=z_score_densities(runs),
         )
     return read_like(boxes, f"{output}/boxes")
 

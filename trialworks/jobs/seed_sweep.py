@@ -42,6 +42,7 @@ def run_seed_sweep(
     base_seed: int = BASE_SEED,
     n_trials: int = N_TRIALS,
     run_store: str | None = None,
+    concurrent_fits: int | None = None,
 ) -> DataFrame:
     """Train and evaluate both classifiers on seeded splits of a CSV, and write the report.
 
@@ -60,7 +61,7 @@ def run_seed_sweep(
         trial_seeds(base_seed, n_trials),
         run_store or new_work_folder(spark, "sweep"),
         keep_scores=True,
-    ).run()
+    ).run(concurrent_fits=concurrent_fits)
 
     # From here on there are only a few rows per trial, however many records there were.
     sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES)

@@ -7,19 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import array, lookup, named, option_at
+from trialworks.functions.sql import literal, named, rows_of
 from trialworks.operators.joins import merge_join, with_group_aggregates
-from trialworks.operators.ordered import (
-    BLOCK,
-    block_borders,
-    with_running_totals,
-    with_value_blocks,
-)
-from trialworks.operators.results import only_metrics
-from trialworks.operators.z_scores import TRIAL_STRETCH, with_z_scores
+from trialworks.operators.ordered import BLOCK, with_running_totals, with_value_blocks
+from trialworks.operators.results import mean_by_model
+from trialworks.operators.z_scores import TRIAL_STRETCH, z_scores
 from trialworks.session import shuffle_partitions
-from trialworks.sources.tables import materialize
-from trialworks.vocabulary import MEASURES, POOL_KEY, QUALITY_METRICS, SERIES_KEY
+from trialworks.vocabulary import MEASURES, POOL_KEY, SERIES_KEY, SPLITS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -38,8 +32,8 @@ def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     Spark's ``percentile`` holds a whole group in one task's memory, so the quartiles are read
     off distributed ranks instead, and handed back to each block of their group.
     """
-    ties = materialize(results.groupBy(*keys, "value").agg(*named(n="count(*)")))
-    blocked = with_value_blocks(ties, "value", block_borders(ties, "value"))
+    ties = results.groupBy(*keys, "value").agg(*named(n="count(*)"))
+    blocked = with_value_blocks(ties, keys, "value", learn_from=results)
     quantiles = {name: _quantile(share) for name, share in QUARTILES.items()}
     quartiles = (
         with_running_totals(blocked, keys, "value", ["n"])
@@ -68,33 +62,28 @@ def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     )
 
 
-def radar_polygons(results: DataFrame) -> DataFrame:
+def radar_polygons(runs: DataFrame) -> DataFrame:
     """Per model and side, the mean of each measure on its own axis; the last point closes it."""
-    axes = sorted(MEASURES)
-    corners = [*axes, axes[0]]
-    angles = [2 * math.pi * axes.index(measure) / len(axes) for measure in corners]
-    means = array(f"avg(value) FILTER (WHERE endswith(metric, '_{name}'))" for name in corners)
-    labels = {metric: metric.replace("_", " ").title() for metric in QUALITY_METRICS}
-    metric = f"concat(split, '_', {option_at(corners, 'point_no')})"
-    return (
-        only_metrics(results, QUALITY_METRICS)
-        .groupBy("experiment_id", "model", *named(split="substring_index(metric, '_', 1)"))
-        .agg(*named(means=means))
-        .selectExpr("*", "posexplode(means) AS (point_no, mean)")
-        .selectExpr(
-            "experiment_id",
-            "model",
-            "split",
-            "point_no",
-            f"{metric} AS metric",
-            f"{lookup(labels, metric)} AS axis_label",
-            f"{option_at(angles, 'point_no')} AS angle",
-            "mean",
-        )
-    )
-
-
-def z_score_densities(results: DataFrame, n_points: int = 100) -> DataFrame:
+    points = []
+    for split in SPLITS:
+        axes = [f"{split}_{measure}" for measure in sorted(MEASURES)]
+        points += [
+            {
+                "split": literal(split),
+                "point_no": literal(point_no),
+                "metric": literal(metric),
+                "axis_label": literal(metric.replace("_", " ").title()),
+                "angle": literal(2 * math.pi * axes.index(metric) / len(axes)),
+                "mean": metric,
+                "has_values": f"coalesce({', '.join(axes)}) IS NOT NULL",
+            }
+            for point_no, metric in enumerate([*axes, axes[0]])
+        ]
+    polygons = mean_by_model(runs).selectExpr("experiment_id", "model", rows_of(points))
+    return polygons.where("has_values").drop("has_values")
+
+
+def z_score_densities(runs: DataFrame, n_points: int = 100) -> DataFrame:
     """A Gaussian kernel density of each model's z-scores, with Scott's bandwidth.
 
     Every z-score adds to every grid point of its curve. A handful of them is summed within one
@@ -110,7 +99,7 @@ def z_score_densities(results: DataFrame, n_points: int = 100) -> DataFrame:
         bandwidth="max(bandwidth)",
     )
     return (
-        _handfuls_of_z_scores(results)
+        _handfuls_of_z_scores(runs)
         .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
         .selectExpr("*", f"{z} AS z", "-0.5D / (bandwidth * bandwidth) AS decay")
         .selectExpr("*", f"{height} AS height")
@@ -119,7 +108,7 @@ def z_score_densities(results: DataFrame, n_points: int = 100) -> DataFrame:
     )
 
 
-def _handfuls_of_z_scores(results: DataFrame) -> DataFrame:
+def _handfuls_of_z_scores(runs: DataFrame) -> DataFrame:
     """Short lists of ``z_scores``, each with the extremes and the bandwidth of its whole curve.
 
     The work on these rows far exceeds their size, so they are spread over all tasks.
@@ -130,12 +119,13 @@ def _handfuls_of_z_scores(results: DataFrame) -> DataFrame:
         "bandwidth": "if(min(value) < max(value), stddev_samp(z_score) * pow(count(*), -0.2D), 0)",
     }
     carried = {name: f"max({name})" for name in shape}
-    scores = with_z_scores(results.where("model IS NOT NULL"))
+    # The join below implies this filter. Stating it lets all branches share one scan.
+    scores = z_scores(runs.where("model IS NOT NULL"))
     return (
         with_group_aggregates(scores, _CURVE_KEY, TRIAL_STRETCH, **shape)
         .where("bandwidth > 0")
         .selectExpr("*", f"{TRIAL_STRETCH} AS stretch")
-        .repartition(shuffle_partitions(results.sparkSession), *_CURVE_KEY, "stretch")
+        .repartition(shuffle_partitions(runs.sparkSession), *_CURVE_KEY, "stretch")
         .groupBy(*_CURVE_KEY, "stretch")
         .agg(*named(**carried, z_scores="collect_list(z_score)"))
         .selectExpr("*", f"explode(sequence(1, size(z_scores), {_SCORES_PER_ROW})) AS start")

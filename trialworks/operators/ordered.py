@@ -15,9 +15,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.sql import named
+from trialworks.functions.sql import named, one_of
 from trialworks.operators.joins import merge_join
-from trialworks.operators.sketches import approximate_quantiles
+from trialworks.operators.sketches import column_quantiles
 from trialworks.session import shuffle_partitions
 from trialworks.sources.tables import materialize
 
@@ -30,30 +30,30 @@ _EARLIER = "UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def block_borders(rows: DataFrame, column: str) -> list[float]:
-    """Quantiles of a finite numeric column that cut the rows into two blocks per task.
-
-    They are taken over all groups together, so no group has more than one block's worth of
-    rows between two borders, however its values crowd. Borders only steer the distribution
-    of work: any choice gives the same results.
-    """
-    n_blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_VALUE_BLOCKS)
-    shares = [step / n_blocks for step in range(1, n_blocks)]
-    sketched = approximate_quantiles(rows, [], column, shares, 0.25 / n_blocks).first()
-    return sorted(set(sketched.quantiles)) if sketched else []
-
-
 def with_value_blocks(
-    rows: DataFrame, column: str, borders: Sequence[float], descending: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    descending: bool = False,
+    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the block of each row in the order of a finite numeric column.
 
-    Ties share a block, so the caller has to reduce them to one row per group first.
+    The borders are quantiles over all groups together, two blocks per task, so no block is too
+    large however a group's values crowd. A group that is small enough stays one block. Ties
+    share a block, so the caller has to reduce them to one row per group first.
+
+    Borders only steer the distribution of work: any choice gives the same results. So they may
+    be learned from other rows that are cheaper to scan.
     """
+    group = f"hash({', '.join(keys)})"
+    borders, large_groups = _block_quantiles(learn_from or rows, [column, group])
     splits = [-math.inf, *(borders or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
+    # A group with more than a block's share of the rows is among the quantiles of the hashes.
+    block = f"if({one_of(group, map(int, large_groups))}, int({BLOCK}), 0)"
     # A block that cannot be null keeps Spark from computing it once more to filter a join's input.
-    return bucketed.withColumn(BLOCK, F.expr(f"{-1 if descending else 1} * nvl(int({BLOCK}), 0)"))
+    return bucketed.withColumn(BLOCK, F.expr(f"{-1 if descending else 1} * nvl({block}, 0)"))
 
 
 def with_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -132,7 +132,7 @@ def rank_statistics(
         )
     )
     size = "double(n_positive + n_negative)"
-    parts = with_value_blocks(ties, score, block_borders(rows, score)).selectExpr(
+    parts = with_value_blocks(ties, keys, score, learn_from=rows).selectExpr(
         "*",
         "double(n_positive) * n_negative / 2 AS wins",
         f"({size} - 1) * {size} * ({size} + 1) AS tie_term",
@@ -140,6 +140,15 @@ def rank_statistics(
     return _merge_in_order(_merge_in_order(parts, [*keys, BLOCK], score), keys, BLOCK)
 
 
+def _block_quantiles(rows: DataFrame, values: Sequence[str]) -> list[list[float]]:
+    """The different quantiles of each value that cut the rows into two blocks per task."""
+    n_blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_VALUE_BLOCKS)
+    shares = [step / n_blocks for step in range(1, n_blocks)]
+    sketched = column_quantiles(rows, values, shares, rank_error=0.25 / n_blocks).collect()
+    found = {row.column_no: row.quantiles for row in sketched}
+    return [sorted(set(found.get(at, []))) for at in range(len(values))]
+
+
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge consecutive parts: the positives of each also beat all negatives of lower parts."""
     sums = {name: f"sum({name})" for name in ("n_positive", "n_negative", "n_neither", "tie_term")}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import finite_or_null, sample_std
 from trialworks.functions.sql import array, named, one_of, option_at, quoted
-from trialworks.operators.sketches import by_lot, merged_quantiles, rank_sketch
+from trialworks.operators.sketches import column_quantiles, sketch_columns
 from trialworks.schema import LABEL, RecordSchema
 
 # A theta sketch keeps the hashes of up to 2^14 values. Beyond that its standard error is 0.8%.
@@ -75,17 +75,21 @@ def distinct_estimates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The sketch only starts to estimate at thousands of values, so ``is_constant`` is exact.
     """
+    hashes = {name: f"nvl2({name}, xxhash64({name}), NULL)" for name in map(quoted, columns)}
     sketches = [
-        f"struct(count(*) AS n, count({name}) AS n_values, theta_sketch_agg("
-        f"nvl2({name}, xxhash64({name}), NULL), {_DISTINCT_SKETCH_BITS}) AS sketch)"
-        for name in map(quoted, columns)
+        {
+            "n": "count(*)",
+            "n_values": f"count({name})",
+            "sketch": f"theta_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})",
+        }
+        for name, hashed in hashes.items()
     ]
     merged = named(
         n_null="sum(n - nvl(n_values, 0))",
         n_distinct=f"theta_sketch_estimate(theta_union_agg(sketch, {_DISTINCT_SKETCH_BITS}))",
     )
     return (
-        _sketch_lots(records, sketches)
+        sketch_columns(records, sketches)
         .unionByName(_every_column(records, columns), allowMissingColumns=True)
         .groupBy(*named(column_name=column_name(columns)))
         .agg(*merged)
@@ -117,28 +121,15 @@ def bin_edges(
     records: DataFrame, attributes: Sequence[str], n_bins: int = 32, rank_error: float = 0.001
 ) -> DataFrame:
     """The approximate borders between equally filled bins of each attribute's finite values."""
-    sketches = [
-        f"struct({rank_sketch(finite_or_null(quoted(name)), rank_error)} AS sketch)"
-        for name in attributes
-    ]
+    values = [finite_or_null(quoted(name)) for name in attributes]
     shares = [edge_no / n_bins for edge_no in range(1, n_bins)]
     return (
-        merged_quantiles(_sketch_lots(records, sketches), ["column_no"], shares, rank_error)
+        column_quantiles(records, values, shares, rank_error)
         .selectExpr("*", f"{column_name(attributes)} AS attribute", "posexplode(quantiles)")
         .selectExpr("attribute", "pos + 1 AS edge_no", "col AS edge", "n_values")
     )
 
 
-def _sketch_lots(records: DataFrame, sketches: Sequence[str]) -> DataFrame:
-    """Aggregate each lot of partitions to a struct per column, and unfold the structs into rows."""
-    return (
-        by_lot(records)
-        .agg(*named(figures=array(sketches)))
-        .selectExpr("posexplode(figures) AS (column_no, figure)")
-        .selectExpr("column_no", "figure.*")
-    )
-
-
 def _every_column(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_no`` with a count ``n`` of 0, so that an empty table has a profile too."""
     numbers = records.sparkSession.range(len(columns), numPartitions=1)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import array, literal, lookup, named, one_of, position_in
-from trialworks.operators.ordered import block_borders, with_running_totals, with_value_blocks
-from trialworks.operators.results import SUMMARY_COLUMNS, only_metrics, summarize
+from trialworks.operators.ordered import with_running_totals, with_value_blocks
+from trialworks.operators.results import summary_statistics
 from trialworks.sources.tables import materialize
 from trialworks.vocabulary import (
     MODEL_TITLES,
@@ -30,20 +30,20 @@ _FINDING = """\
 """
 
 
-def report_rows(results: DataFrame) -> DataFrame:
+def report_rows(runs: DataFrame) -> DataFrame:
     """``experiment_id, line_no, caption, value``: a section per run, then a summary per model.
 
     A section is built as one row with a bounded array of figures. Its first line number is the
     running total of the section lengths before it.
     """
-    reported = only_metrics(results, RUN_METRICS).where(one_of("model", MODELS))
+    reported = runs.where(one_of("model", MODELS)).dropna(how="all", subset=RUN_METRICS)
     sections = materialize(
         _run_sections(reported)
         .unionByName(_summary_sections(reported))
         .selectExpr("*", "size(array_compact(figures)) + 2 AS n_lines")
     )
     placed = with_running_totals(
-        with_value_blocks(sections, "trial", block_borders(sections, "trial")),
+        with_value_blocks(sections, ["experiment_id"], "trial"),
         ["experiment_id"],
         f"is_summary, trial, {position_in(MODELS, 'model')}",
         ["n_lines"],
@@ -97,22 +97,14 @@ def mean_z_table(means: DataFrame) -> DataFrame:
     return means.groupBy("experiment_id", "metric").agg(*named(**by_model))
 
 
-def _run_sections(reported: DataFrame) -> DataFrame:
-    figures = array(f"max(value) FILTER (WHERE metric = '{name}')" for name in RUN_METRICS)
-    return reported.groupBy(*RUN_KEY).agg(*named(figures=figures, is_summary="false"))
+def _run_sections(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(*RUN_KEY, f"{array(RUN_METRICS)} AS figures", "false AS is_summary")
 
 
-def _summary_sections(reported: DataFrame) -> DataFrame:
-    figures = array(
-        f"max({stat}) FILTER (WHERE metric = '{name}')"
-        for name in RUN_METRICS
-        for stat in SUMMARY_COLUMNS
-    )
-    return (
-        summarize(reported)
-        .groupBy("experiment_id", "model")
-        .agg(*named(figures=figures, is_summary="true", trial=f"{_AFTER_EVERY_TRIAL}L"))
-    )
+def _summary_sections(runs: DataFrame) -> DataFrame:
+    figures = array(stat for name in RUN_METRICS for stat in summary_statistics(name).values())
+    section = named(figures=figures, is_summary="true", trial=f"{_AFTER_EVERY_TRIAL}L")
+    return runs.groupBy("experiment_id", "model").agg(*section)
 
 
 def _fixed(value: str, decimals: int) -> str:

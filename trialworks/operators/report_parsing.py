@@ -16,7 +16,13 @@ from trialworks.functions.numbers import parse_decimal
 from trialworks.functions.sql import array, named, one_of, option_at, position_in
 from trialworks.operators.joins import merge_join, salted_left_join
 from trialworks.operators.ordered import carry_forward
-from trialworks.operators.results import SUMMARY_COLUMNS, latest_values, only_metrics, summarize
+from trialworks.operators.results import (
+    SUMMARY_COLUMNS,
+    current_results,
+    current_runs,
+    only_metrics,
+    summarize,
+)
 from trialworks.sources.tables import materialize
 from trialworks.vocabulary import (
     BASELINE,
@@ -87,7 +93,12 @@ def reported_log(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def reported_results(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The reports as a results table. If a report repeats a result, the last one counts."""
-    return latest_values(reported_log(lines, metrics), "line_no")
+    return current_results(reported_log(lines, metrics), "line_no")
+
+
+def reported_runs(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The same as ``reported_results`` with a row per run and a column per metric."""
+    return current_runs(reported_log(lines, metrics), metrics, "line_no")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -114,7 +125,7 @@ def audit_summaries(lines: DataFrame) -> DataFrame:
     parsed = materialize(parsed.where("value IS NOT NULL"))
 
     log = parsed.where("trial IS NOT NULL").selectExpr("*", _MODEL, "name AS metric")
-    actual = summarize(latest_values(only_metrics(log, RUN_METRICS), "line_no"))
+    actual = summarize(current_results(only_metrics(log, RUN_METRICS), "line_no"))
     in_summary = parsed.where(f"summary_no IS NOT NULL AND {one_of('name', SUMMARY_CAPTIONS)}")
     stated = in_summary.selectExpr(
         *LINE_KEY,

@@ -1,28 +1,30 @@
-"""The long results table (``experiment_id, trial, model, metric, value``) and its summaries.
+"""The results of experiments, and their summaries.
 
-Results are kept as a log in which the entry with the highest ``entry_id`` of a key is current,
-and a value that isn't finite withdraws the result.
+Results arrive as a *log* in which the last entry of a key is current, and a value that isn't
+finite withdraws the result. What stands is held in one of two forms: long *results*
+(``experiment_id, trial, model, metric, value``) suit any metrics, while *runs*, with a column
+per known metric, shuffle about a tenth as many rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import all_finite, is_finite, population_std
-from trialworks.functions.sql import array, literal, named, one_of, position_in
+from trialworks.functions.numbers import finite_or_null, is_finite, population_std
+from trialworks.functions.sql import array, literal, named, one_of, position_in, rows_of
 from trialworks.operators.splits import N_TRIALS
 from trialworks.vocabulary import (
     LOGISTIC,
+    MEASURES,
     MODELS,
-    POOL_KEY,
     QUALITY_METRICS,
     RESULT_KEY,
     RUN_KEY,
     RUN_METRICS,
     SERIES_KEY,
-    SPLITS,
     TEST,
     TRAIN,
     TREE,
@@ -32,55 +34,67 @@ from trialworks.vocabulary import (
 SUMMARY_COLUMNS = ("min_value", "max_value", "mean", "std")
 
 
-def latest_values(log: DataFrame, order: str = "entry_id") -> DataFrame:
-    """The last value of each key in the given order, withdrawals included."""
-    return log.groupBy(*RESULT_KEY).agg(*named(value=f"max_by(value, {order})"))
-
-
 def current_results(log: DataFrame, order: str = "entry_id") -> DataFrame:
     """The results that stand. An older entry never takes the place of a withdrawn one."""
-    return latest_values(log, order).where(is_finite("value"))
+    latest = log.groupBy(*RESULT_KEY).agg(*named(value=f"max_by(value, {order})"))
+    return latest.where(is_finite("value"))
+
+
+def current_runs(log: DataFrame, metrics: Sequence[str], order: str = "entry_id") -> DataFrame:
+    """One row per run with any entry, holding each metric's standing value or null."""
+    entries = {metric: f"metric_no = {at}" for at, metric in enumerate(metrics)}
+    return _fold_entries(log, metrics, RUN_KEY, entries, order)
+
+
+def as_long(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The values that runs have for the metrics, as long results."""
+    values = rows_of({"metric": literal(metric), "value": metric} for metric in metrics)
+    return runs.selectExpr(*RUN_KEY, values).where("value IS NOT NULL")
 
 
 def only_metrics(results: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return results.where(one_of("metric", metrics))
 
 
+def summary_statistics(value: str) -> dict[str, str]:
+    """Aggregates: extremes, mean and population standard deviation."""
+    statistics = (f"min({value})", f"max({value})", f"avg({value})", population_std(value))
+    return dict(zip(SUMMARY_COLUMNS, statistics, strict=True))
+
+
 def summarize(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Count, extremes, mean and population standard deviation over the trials."""
-    figures = named(
-        n_trials="count(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-        mean="avg(value)",
-        std=population_std("value"),
-    )
+    """The number of trials and the summary statistics of each series of results."""
+    figures = named(n_trials="count(value)", **summary_statistics("value"))
     return results.groupBy(*keys).agg(*figures)
 
 
-def pivot_means(results: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
-    """One row per experiment and model, with each metric's mean in a column of its name."""
-    means = {name: f"avg(value) FILTER (WHERE metric = {literal(name)})" for name in metrics}
-    return only_metrics(results, metrics).groupBy("experiment_id", "model").agg(*named(**means))
+def mean_by_model(runs: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
+    """Each metric's mean over the trials, per experiment and model that has any of them."""
+    means = named(**{metric: f"avg({metric})" for metric in metrics})
+    return runs.groupBy("experiment_id", "model").agg(*means).dropna(how="all", subset=metrics)
 
 
 def pair_models(log: DataFrame, order: str = "entry_id") -> DataFrame:
-    """The current tree and logistic values of the same trial and quality metric, side by side.
+    """The standing tree and logistic values of the same trial and quality metric, side by side.
 
     Finding the current entries and pairing them is one aggregation. As pairs are made by key,
     a trial that one model lacks shifts no other pair.
     """
-    current = {
-        name: f"max_by(value, {order}) FILTER (WHERE model = '{model}')"
-        for name, model in (("dt_value", TREE), ("lr_value", LOGISTIC))
+    entries = {
+        f"{model}_{metric}": f"metric_no = {at} AND model = '{model}'"
+        for at, metric in enumerate(QUALITY_METRICS)
+        for model in MODELS
     }
+    pairs = rows_of(
+        {"metric": literal(name), "dt_value": f"{TREE}_{name}", "lr_value": f"{LOGISTIC}_{name}"}
+        for name in QUALITY_METRICS
+    )
     return (
-        only_metrics(log, QUALITY_METRICS)
-        .where(one_of("model", MODELS))
-        .groupBy(*POOL_KEY, "trial")
-        .agg(*named(**current))
-        .where(all_finite(current))
+        _fold_entries(log, QUALITY_METRICS, ["experiment_id", "trial"], entries, order)
+        .selectExpr("experiment_id", "trial", pairs)
+        .selectExpr("experiment_id", "metric", "trial", "dt_value", "lr_value")
         .selectExpr("*", "dt_value - lr_value AS difference")
+        .where("difference IS NOT NULL")
     )
 
 
@@ -93,49 +107,41 @@ def with_winner(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", f"{better_model('difference')} AS winner")
 
 
-def train_test_gaps(log: DataFrame, order: str = "entry_id") -> DataFrame:
-    """Per model and measure, how far the current training results exceed the test results."""
-    current = {
-        split: f"max_by(value, {order}) FILTER (WHERE startswith(metric, '{split}'))"
-        for split in SPLITS
-    }
-    gap = f"{TRAIN} - {TEST}"
-    figures = named(
-        n_trials="count(*)",
-        n_worse_on_test=f"count_if({gap} > 0)",
-        mean_gap=f"avg({gap})",
-        max_gap=f"max({gap})",
-    )
-    return (
-        only_metrics(log, QUALITY_METRICS)
-        .groupBy(*RUN_KEY, *named(measure="substr(metric, instr(metric, '_') + 1)"))
-        .agg(*named(**current))
-        .where(all_finite(current))
-        .groupBy("experiment_id", "model", "measure")
-        .agg(*figures)
+def train_test_gaps(runs: DataFrame) -> DataFrame:
+    """Per model and measure, how far the training results exceed the test results."""
+    gaps = {measure: f"{TRAIN}_{measure} - {TEST}_{measure}" for measure in MEASURES}
+    figures = rows_of(
+        {
+            "measure": literal(measure),
+            "n_trials": f"count({gap})",
+            "n_worse_on_test": f"count_if({gap} > 0)",
+            "mean_gap": f"avg({gap})",
+            "max_gap": f"max({gap})",
+        }
+        for measure, gap in gaps.items()
     )
+    return runs.groupBy("experiment_id", "model").agg(F.expr(figures)).where("n_trials > 0")
 
 
-def owed_runs(log: DataFrame, n_trials: int = N_TRIALS) -> DataFrame:
-    """The runs that lack some of their metrics.
+def owed_runs(runs: DataFrame, n_trials: int = N_TRIALS) -> DataFrame:
+    """The runs that lack some of their metrics, or are missing altogether.
 
-    Due are all trials that an experiment ever logged, and ``n_trials`` consecutive ones from
-    the lowest of them. What a run has delivered is gathered as one bit per metric.
+    Due are all trials in which an experiment has any run, and ``n_trials`` consecutive ones
+    from the lowest of them. What a run has delivered is noted as one bit per metric.
     """
     owed = sorted(RUN_METRICS)
-    bit = f"if({is_finite('value')}, shiftleft(1, {position_in(owed, 'metric')}), NULL)"
-    delivered = latest_values(log).selectExpr(*RUN_KEY, f"{bit} AS bit")
+    delivered = " + ".join(f"nvl2({metric}, {1 << at}, 0)" for at, metric in enumerate(owed))
     planned = (
-        log.groupBy("experiment_id")
+        runs.groupBy("experiment_id")
         .agg(*named(lowest="min(trial)"))
         .selectExpr("*", f"explode(sequence(0, {n_trials - 1})) AS step")
         .selectExpr("experiment_id", "try_add(lowest, step) AS trial")
         .where("trial IS NOT NULL")
     )
-    bits = {model: f"bit_or(if(model = '{model}', nvl(bit, 0), 0))" for model in MODELS}
+    bits = {model: f"max(if(model = '{model}', {delivered}, 0))" for model in MODELS}
     missing = [f"if(getbit(bits, {at}) = 0, '{name}', NULL)" for at, name in enumerate(owed)]
     return (
-        delivered.unionByName(planned, allowMissingColumns=True)
+        runs.unionByName(planned, allowMissingColumns=True)
         .groupBy("experiment_id", "trial")
         .agg(*named(**bits))
         .unpivot(["experiment_id", "trial"], list(MODELS), "model", "bits")
@@ -157,3 +163,22 @@ def merge_results(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .join(incoming.selectExpr(*RESULT_KEY, "value AS new"), list(RESULT_KEY), "full")
         .selectExpr(*RESULT_KEY, "nvl(new, old) AS value", f"{outcome} AS outcome")
     )
+
+
+def _fold_entries(
+    log: DataFrame,
+    metrics: Sequence[str],
+    keys: Sequence[str],
+    entries: Mapping[str, str],
+    order: str,
+) -> DataFrame:
+    """Per key, a column with the standing value of each kind of entry, given as a condition.
+
+    The entries of a trial lie close together in a log, so they fold before the shuffle.
+    """
+    values = {
+        name: finite_or_null(f"max_by(value, {order}) FILTER (WHERE {condition})")
+        for name, condition in entries.items()
+    }
+    numbered = log.selectExpr("*", f"{position_in(metrics, 'metric')} AS metric_no")
+    return numbered.groupBy(*keys).agg(*named(**values))

@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import all_finite
 from trialworks.functions.sql import array, named
-from trialworks.operators.ordered import (
-    block_borders,
-    rank_statistics,
-    with_running_totals,
-    with_value_blocks,
-)
-from trialworks.operators.sketches import approximate_quantiles
+from trialworks.operators.ordered import rank_statistics, with_running_totals, with_value_blocks
+from trialworks.operators.sketches import group_quantiles
 from trialworks.vocabulary import SPLITS
 
 BY_PROBABILITY = {"roc_auc": "probability"}
@@ -53,7 +48,7 @@ def binned_roc_auc(scored: DataFrame, keys: Sequence[str], n_bins: int = 1000) -
     shares = [(at + 0.5) / per_class for at in range(per_class)]
     n_points = f"least(n_values, {per_class})"
     points = (
-        approximate_quantiles(rankable(scored), [*keys, "label"], "probability", shares, 1 / n_bins)
+        group_quantiles(rankable(scored), [*keys, "label"], "probability", shares, 1 / n_bins)
         .selectExpr("*", f"explode(sequence(1, {n_points})) AS at")
         .selectExpr("*", f"quantiles[int((at - 0.5D) / {n_points} * {per_class})] AS score")
     )
@@ -121,6 +116,5 @@ def _counts_from_top(
     """Count per distinct probability, then add running totals from the highest one down."""
     usable = rankable(scored)
     ties = usable.groupBy(*keys, "probability").agg(*named(**counts))
-    borders = block_borders(usable, "probability")
-    blocked = with_value_blocks(ties, "probability", borders, descending=True)
+    blocked = with_value_blocks(ties, keys, "probability", descending=True, learn_from=usable)
     return with_running_totals(blocked, keys, "probability DESC", list(counts))

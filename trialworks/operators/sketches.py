@@ -6,11 +6,12 @@ group is in all partitions of a large table. So sketches are merged per *lot* of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from trialworks.functions.sql import array, named
+from trialworks.functions.sql import array, named, rows_of
 
 N_LOTS = 1024
 # A KLL sketch of size k misses a rank by less than 3/k of the rows with 99% confidence.
@@ -47,7 +48,7 @@ def merged_quantiles(
     )
 
 
-def approximate_quantiles(
+def group_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Iterable[float], rank_error: float
 ) -> DataFrame:
     """``n_values`` and ``quantiles`` of a finite value, per group."""
@@ -55,5 +56,19 @@ def approximate_quantiles(
     return merged_quantiles(lots, keys, shares, rank_error)
 
 
+def column_quantiles(
+    rows: DataFrame, values: Sequence[str], shares: Iterable[float], rank_error: float
+) -> DataFrame:
+    """``n_values`` and ``quantiles`` of several finite values at once, by their ``column_no``."""
+    lots = sketch_columns(rows, [{"sketch": rank_sketch(value, rank_error)} for value in values])
+    return merged_quantiles(lots, ["column_no"], shares, rank_error)
+
+
+def sketch_columns(rows: DataFrame, aggregates: Sequence[Mapping[str, str]]) -> DataFrame:
+    """One row per lot and column, with its ``column_no`` and the aggregates given for it."""
+    numbered = [{"column_no": str(at), **figures} for at, figures in enumerate(aggregates)]
+    return by_lot(rows).agg(F.expr(rows_of(numbered))).drop("_lot")
+
+
 def _sketch_size(rank_error: float) -> int:
     return min(round(_RANK_ERROR_TIMES_SIZE / rank_error), _LARGEST_SKETCH)

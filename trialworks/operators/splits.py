@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import array, named, quoted
+from trialworks.functions.sql import array, named, quoted, rows_of
 from trialworks.vocabulary import TEST, TRAIN
 
 BASE_SEED = 296
@@ -52,17 +52,19 @@ def twins_across_splits(
     A model has seen these before, so they flatter its test figures. Equal records are reduced
     to their train counts for all seeds at once; they are never paired.
     """
-    on_train = {f"train{at}": f"count_if({is_train(key, seed)})" for at, seed in enumerate(seeds)}
-    equal_records = records.groupBy(*map(quoted, attributes)).agg(
-        *named(**{f"_{name}": count for name, count in on_train.items()}, _n="count(*)")
-    )
-    trials = array(
-        f"struct({seed}L AS trial, nvl(sum(_n - _{name}), 0) AS n_test,"
-        f" nvl(sum(_n - _{name}) FILTER (WHERE _{name} > 0), 0) AS n_seen_in_training)"
-        for seed, name in zip(seeds, on_train, strict=True)
+    train_counts = {seed: f"_train{at}" for at, seed in enumerate(seeds)}
+    counts = {name: f"count_if({is_train(key, seed)})" for seed, name in train_counts.items()}
+    trials = rows_of(
+        {
+            "trial": f"{seed}L",
+            "n_test": f"nvl(sum(_n - {n_train}), 0)",
+            "n_seen_in_training": f"nvl(sum(_n - {n_train}) FILTER (WHERE {n_train} > 0), 0)",
+        }
+        for seed, n_train in train_counts.items()
     )
     return (
-        equal_records.selectExpr(f"{trials} AS trials")
-        .selectExpr("inline(trials)")
+        records.groupBy(*map(quoted, attributes))
+        .agg(*named(**counts, _n="count(*)"))
+        .selectExpr(trials)
         .selectExpr("*", "try_divide(n_seen_in_training, n_test) AS seen_share")
     )

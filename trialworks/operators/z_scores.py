@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import population_std
-from trialworks.functions.sql import named
+from trialworks.functions.sql import literal, named, rows_of
 from trialworks.operators.joins import with_group_aggregates
-from trialworks.vocabulary import POOL_KEY, RESULT_KEY, SERIES_KEY
+from trialworks.vocabulary import RUN_KEY, SERIES_KEY, TEST_METRICS
 
 OVERALL = "overall"
 
@@ -15,19 +17,30 @@ OVERALL = "overall"
 TRIAL_STRETCH = "shiftright(trial, 6)"
 
 
-def with_z_scores(results: DataFrame) -> DataFrame:
-    """Add ``z_score``, which is null where all values of the pool are equal."""
-    scaled = with_group_aggregates(
-        results, POOL_KEY, TRIAL_STRETCH, centre="avg(value)", unit=population_std("value")
+def z_scores(runs: DataFrame, metrics: Sequence[str] = TEST_METRICS) -> DataFrame:
+    """The runs' values as long results with a ``z_score``: null if the pool's are all equal."""
+    centres = {f"{name}_centre": f"avg({name})" for name in metrics}
+    units = {f"{name}_unit": population_std(name) for name in metrics}
+    scored = rows_of(
+        {
+            "metric": literal(name),
+            "value": name,
+            "z_score": f"try_divide({name} - {name}_centre, {name}_unit)",
+        }
+        for name in metrics
+    )
+    return (
+        with_group_aggregates(runs, ["experiment_id"], TRIAL_STRETCH, **centres, **units)
+        .selectExpr(*RUN_KEY, scored)
+        .where("value IS NOT NULL")
     )
-    return scaled.selectExpr(*RESULT_KEY, "value", "try_divide(value - centre, unit) AS z_score")
 
 
-def mean_z_scores(results: DataFrame) -> DataFrame:
+def mean_z_scores(runs: DataFrame, metrics: Sequence[str] = TEST_METRICS) -> DataFrame:
     """Each model's mean z-score per metric, and over all metrics under the name overall."""
     twice = f"explode(array(metric, '{OVERALL}')) AS metric"
     return (
-        with_z_scores(results)
+        z_scores(runs, metrics)
         .where("z_score IS NOT NULL")
         .selectExpr("experiment_id", "model", twice, "z_score")
         .groupBy(*SERIES_KEY)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.jobs.reports import run_report_writing
 from trialworks.operators import charts, results, significance
-from trialworks.operators.z_scores import with_z_scores
+from trialworks.operators.z_scores import z_scores
 from trialworks.sources.catalog import RUN_METRICS_LOG
 from trialworks.sources.folders import new_work_folder
-from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, TEST_METRICS
+from trialworks.vocabulary import POOL_KEY, QUALITY_METRICS, RUN_METRICS, TEST_METRICS
 
 
 def run_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_means_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment's table of means, with a row per model and a column per quality metric."""
-    return results.pivot_means(_current(spark, folder, QUALITY_METRICS))
+    return results.mean_by_model(_runs(spark, folder, QUALITY_METRICS))
 
 
 def paired_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,37 +52,38 @@ def wilcoxon_signed_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_z_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every test result as a z-score within its experiment and metric."""
-    return with_z_scores(_current(spark, folder, TEST_METRICS))
+    return z_scores(_runs(spark, folder, TEST_METRICS))
 
 
 def box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outliers of each quality metric, per experiment and model."""
-    return charts.box_figures(_current(spark, folder, QUALITY_METRICS))
+    runs = _runs(spark, folder, QUALITY_METRICS)
+    return charts.box_figures(results.as_long(runs, QUALITY_METRICS))
 
 
 def radar_points(spark: SparkSession, folder: str) -> DataFrame:
     """The closed radar polygon of mean metrics per experiment, model and side."""
-    return charts.radar_polygons(_current(spark, folder, QUALITY_METRICS))
+    return charts.radar_polygons(_runs(spark, folder, QUALITY_METRICS))
 
 
 def violin_density(spark: SparkSession, folder: str) -> DataFrame:
     """The density curve of each model's test z-scores: the outline of its violin plot."""
-    return charts.z_score_densities(_current(spark, folder, TEST_METRICS))
+    return charts.z_score_densities(_runs(spark, folder, TEST_METRICS))
 
 
 def train_test_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Overfitting: how far each model's training results exceed its test results."""
-    return results.train_test_gaps(_log(spark, folder))
+    return results.train_test_gaps(_runs(spark, folder, QUALITY_METRICS))
 
 
 def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that stopped or damaged sweeps still owe: the work list for a restart."""
-    return results.owed_runs(_log(spark, folder))
+    return results.owed_runs(_runs(spark, folder, RUN_METRICS))
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return RUN_METRICS_LOG.read(spark, folder)
 
 
-def _current(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:
-    return results.current_results(results.only_metrics(_log(spark, folder), metrics))
+def _runs(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:
+    return results.current_runs(_log(spark, folder), metrics)
