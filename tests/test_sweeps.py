@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, reviewed_records, write_text
-from trialworks.learning import selection
+from trialworks.learning import selection, sizing
 from trialworks.learning.classifiers import decision_tree, logistic_regression
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
@@ -125,3 +125,10 @@ def test_steady_timings_leave_out_the_first_trial(few_records):
     assert warm.steady_fit_sec.tolist() == warm.fit_sec.tolist()
     assert warm.fit_slowdown.tolist() == (warm.fit_sec / warm.fit_sec.min()).tolist()
     assert timings[["encode_sec", "fit_sec", "score_sec"]].min(axis=None) > 0
+
+
+def test_only_fits_that_leave_cores_idle_are_merged_and_run_side_by_side(spark):
+    rows = spark.range(1000, numPartitions=50)
+    assert sizing.without_tiny_partitions(rows, 1000).rdd.getNumPartitions() == 1
+    assert sizing.without_tiny_partitions(rows, 10**12) is rows
+    assert sizing.room_for_fits(spark, 1000) > sizing.room_for_fits(spark, 10**12) == 1

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
@@ -14,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.features import FEATURES, TARGET
+from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.records import complete
 from trialworks.session import map_concurrently
 from trialworks.vocabulary import LOGISTIC, TREE
 
-# About the fewest records that Spark gives a task when it splits Parquet files of records.
-ROWS_PER_TASK = 200_000
-MAX_CONCURRENT_FITS = 10
-
 Result = TypeVar("Result")
 
 
@@ -48,15 +44,6 @@ def standard_learners() -> dict[str, Estimator]:
     return {LOGISTIC: logistic_regression(), TREE: decision_tree()}
 
 
-def room_for_fits(spark: SparkSession, n_rows: int) -> int:
-    """How many fits on so many records should run at once: one, if it fills the cluster alone.
-
-    Between two iterations a fit leaves its cores idle, so there is room for two per core.
-    """
-    n_tasks = max(1, math.ceil(n_rows / ROWS_PER_TASK))
-    return max(1, min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism // n_tasks))
-
-
 def train(data: LabelledRecords, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
     """Fit learners on one shared encoding. Each result scores raw records and can be saved."""
     encoding = data.learn_encoding()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from trialworks.functions.sql import named, one_of
 from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
+from trialworks.learning.sizing import without_tiny_partitions
 from trialworks.operators.levels import LevelLists, level_counts
 from trialworks.operators.records import complete
 from trialworks.schema import CONNECTION_CLASSES, CONNECTION_SCHEMA, LABEL, RecordSchema
@@ -30,7 +31,8 @@ class Encoding(NamedTuple):
     @contextmanager
     def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
         """The records as cached ``features`` and ``target``, for the length of a block."""
-        with cached(self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)) as rows:
+        encoded = self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)
+        with cached(without_tiny_partitions(encoded, self.n_rows)) as rows:
             yield rows
 
 

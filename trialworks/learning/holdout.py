@@ -11,8 +11,9 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import literal
-from trialworks.learning.classifiers import room_for_fits, score_examples, timed
+from trialworks.learning.classifiers import score_examples, timed
 from trialworks.learning.data import LabelledRecords
+from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.confusion import hard_roc_auc
 from trialworks.operators.roc import BY_PROBABILITY, roc_auc
 from trialworks.session import cached, map_concurrently

@@ -1,0 +1,30 @@
+"""Keeping a cluster busy with fits that are too small to fill it. Large fits are left alone."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+# On fewer records, an iteration takes longer to schedule than to compute.
+ROWS_PER_TASK = 100_000
+# A fit leaves its cores idle between two iterations, so a core can serve several.
+FITS_PER_CORE = 3
+MAX_CONCURRENT_FITS = 10
+
+
+def room_for_fits(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on so many records should run at once."""
+    room = FITS_PER_CORE * spark.sparkContext.defaultParallelism // _n_tasks(n_rows)
+    return max(1, min(MAX_CONCURRENT_FITS, room))
+
+
+def without_tiny_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions if there are too few records to give every core a task."""
+    n_tasks = _n_tasks(n_rows)
+    fills_cluster = n_tasks >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if fills_cluster else rows.coalesce(n_tasks)
+
+
+def _n_tasks(n_rows: int) -> int:
+    return max(1, math.ceil(n_rows / ROWS_PER_TASK))

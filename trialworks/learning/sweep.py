@@ -11,9 +11,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import literal
-from trialworks.learning.classifiers import room_for_fits, score_examples, timed
+from trialworks.learning.classifiers import score_examples, timed
 from trialworks.learning.data import Encoding, LabelledRecords, learn_encodings
 from trialworks.learning.inspection import model_figures
+from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.splits import is_train, split_name
 from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
 from trialworks.sources.folders import child_names, publishing, write_small_file

@@ -31,7 +31,7 @@ class LevelLists:
     """A dictionary known to be small. It indexes records without shuffling them."""
 
     levels: Mapping[str, Sequence[str]]
-    with_nulls: frozenset[str]
+    with_nulls: frozenset[str] = frozenset()
 
     @classmethod
     def from_counts(

@@ -1,9 +1,9 @@
 """Scoring with models that were made elsewhere and saved as tables.
 
 A model's parameters are small by nature; their number is checked when they are loaded. They
-are turned into column expressions, so scoring is one pass in generated code without any join,
-and works alike on a table and on a stream. Copies of a record score alike, so they are dropped
-after scoring, when only a few columns are left to shuffle.
+are turned into column expressions, so scoring is one pass in generated code and works alike on
+a table and on a stream. Copies of a record score alike, so they are dropped after scoring, when
+only a few columns are left to shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import sigmoid
-from trialworks.functions.sql import array, literal, lookup, option_at, quoted
+from trialworks.functions.sql import array, literal, option_at, quoted
+from trialworks.operators.levels import LevelLists
 from trialworks.operators.records import complete, without_copies
 from trialworks.schema import RecordSchema
 from trialworks.sources.tables import collect_bounded
@@ -31,9 +32,10 @@ _LEVELS_PER_STAGE = 16
 
 @dataclass(frozen=True)
 class LinearModels:
-    """Logistic models by their id, each as the SQL of its margin."""
+    """Logistic models by their id, each as the SQL of its margin over ``prepare``'s records."""
 
     schema: RecordSchema
+    levels: LevelLists
     margins: Mapping[int, str]
 
     @classmethod
@@ -41,14 +43,24 @@ class LinearModels:
         """From ``model_id, intercept, terms``, a term being ``(attribute, level, weight)``."""
         flat = table.selectExpr("model_id", "intercept", "inline_outer(terms)")
         terms = defaultdict(list)
+        named_levels = defaultdict(dict)
         for term in collect_bounded(flat, MAX_PARAMETERS, "terms in the saved linear models"):
             terms[term.model_id].append(term)
-        return cls(schema, {model: _margin(terms[model], schema) for model in sorted(terms)})
+            if term.attribute in schema.symbolic and term.level is not None:
+                named_levels[_index_column(term.attribute)][term.level] = None
+        levels = LevelLists({name: list(found) for name, found in named_levels.items()})
+        margins = {model: _margin(terms[model], schema, levels) for model in sorted(terms)}
+        return cls(schema, levels, margins)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """The complete records, with their levels looked up once for all models."""
+        copies = [f"{quoted(a)} AS {quoted(_index_column(a))}" for a in self.schema.symbolic]
+        return self.levels.index(complete(records, self.schema).selectExpr("*", *copies))
 
     def score(self, records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
         """``margin, probability, prediction`` per model and different complete record."""
         margins = {f"_margin{at}": margin for at, margin in enumerate(self.margins.values())}
-        wide = complete(records, self.schema).selectExpr(
+        wide = self.prepare(records).selectExpr(
             key, *keep, *[f"{margin} AS {name}" for name, margin in margins.items()]
         )
         return (
@@ -156,7 +168,7 @@ class Trees:
         return "false"
 
 
-def _margin(terms: Sequence[Row], schema: RecordSchema) -> str:
+def _margin(terms: Sequence[Row], schema: RecordSchema, levels: LevelLists) -> str:
     """Repeated terms add up. A term without a weight or a known attribute adds nothing."""
     slopes = defaultdict(float)
     level_weights = defaultdict(lambda: defaultdict(float))
@@ -166,10 +178,15 @@ def _margin(terms: Sequence[Row], schema: RecordSchema) -> str:
         if term.attribute in schema.continuous:
             slopes[term.attribute] += term.weight
         elif term.attribute in schema.symbolic and term.level is not None:
-            level_weights[term.attribute][term.level] += term.weight
-    addends = [
-        literal(terms[0].intercept),
-        *[f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items()],
-        *[f"nvl({lookup(weights, quoted(name))}, 0D)" for name, weights in level_weights.items()],
-    ]
+            level_weights[_index_column(term.attribute)][term.level] += term.weight
+
+    addends = [literal(terms[0].intercept)]
+    addends += [f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items()]
+    for index, weights in level_weights.items():
+        by_index = [weights[level] for level in levels.levels[index]]
+        addends.append(f"nvl({option_at(by_index, quoted(index))}, 0D)")
     return f"({' + '.join(addends)})"
+
+
+def _index_column(attribute: str) -> str:
+    return f"_index_of_{attribute}"
