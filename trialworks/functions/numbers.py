@@ -19,12 +19,12 @@ def is_finite(value: str) -> str:
 
 
 def all_finite(names: Iterable[str]) -> str:
-    """Whether every named column holds a finite number; null if one is null.
+    """Whether every named column holds a finite number; never true if one is null.
 
-    Zero times a number stays zero unless that number is infinite or NaN. One product compiles
-    to a fraction of the code that a test per column takes.
+    Each column has a test of its own. Spark restates a condition for every combination of its
+    columns' aliases, so a single one over dozens of columns would never finish planning.
     """
-    return f"({' * '.join(['0D', *map(quoted, names)])} = 0)"
+    return f"({' AND '.join(is_finite(quoted(name)) for name in names) or 'true'})"
 
 
 def finite_or_null(value: str) -> str:

@@ -11,7 +11,6 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import array, named, one_of, option_at
-from trialworks.operators.records import complete
 from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.schema import ATTACK, CONNECTION_CLASSES, LABEL
 from trialworks.sources.tables import collect_bounded, local_table
@@ -60,7 +59,7 @@ def leaderboard(linear: LinearModels, trees: Trees, records: DataFrame) -> DataF
         misses="count_if(_is_attack AND NOT alarm)",
     )
     counts = (
-        trees.with_leaves(complete(_labelled(records), linear.schema))
+        trees.with_leaves(linear.prepare(_labelled(records)))
         .selectExpr("_is_attack", f"posexplode(cast({outcomes} AS array<int>)) AS (at, outcome)")
         .selectExpr("*", f"if(at < {len(linear.margins)}, outcome, {leaf_alarm}) = 1 AS alarm")
         .groupBy("at")
