@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, reviewed_records, write_text
-from trialworks.learning import selection, sizing
-from trialworks.learning.classifiers import decision_tree, logistic_regression
+from trialworks.learning import holdout, selection, sizing
+from trialworks.learning.classifiers import decision_tree, logistic_regression, score_examples
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
 from trialworks.operators.splits import assign_splits
@@ -60,6 +60,31 @@ def test_a_half_written_run_is_done_again_and_a_finished_sweep_is_left_alone(few
         replace(sweep, data=other_records, seeds=[1, 2, 3]).run()
 
 
+def test_a_finished_sweep_is_not_taken_for_one_of_other_records_or_settings(few_records, output):
+    sweep = Sweep(few_records, "conn_id", {"DT": decision_tree(2)}, [1], output).run()
+    rearranged = replace(few_records, records=few_records.records.repartition(3))
+    replace(sweep, data=rearranged, learners={"DT": decision_tree(2)}).run()
+
+    corrected = few_records.records.replace("normal", "attack", "label")
+    with pytest.raises(ValueError, match="other records"):
+        replace(sweep, data=replace(few_records, records=corrected)).run()
+    with pytest.raises(ValueError, match="maxDepth=2"):
+        replace(sweep, learners={"DT": decision_tree(3)}).run()
+
+
+def test_few_training_records_do_not_squeeze_the_test_side_into_one_task(few_records, monkeypatch):
+    n_partitions = []
+
+    def note_partitions(model, examples, keep):
+        n_partitions.append(examples.rdd.getNumPartitions())
+        return score_examples(model, examples, keep)
+
+    monkeypatch.setattr(holdout, "score_examples", note_partitions)
+    test_records = few_records.records.repartition(6)
+    holdout.fit_and_assess(few_records, {"DT": decision_tree(1)}, test_records)
+    assert n_partitions == [1, 6]
+
+
 def test_a_model_learns_nothing_from_its_test_side(few_records, tmp_path):
     spark = few_records.spark
     sides = assign_splits(few_records.records, "conn_id", [1]).drop("trial")

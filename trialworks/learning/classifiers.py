@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,15 @@ def standard_learners() -> dict[str, Estimator]:
     return {LOGISTIC: logistic_regression(), TREE: decision_tree()}
 
 
+def settings_of(learner: Estimator | Transformer) -> str:
+    """The kind of a learner and its chosen parameters, as text that is equal in every session."""
+    if isinstance(learner, Pipeline):
+        return " | ".join(map(settings_of, learner.getStages()))
+    chosen = sorted(param.name for param in learner.params if learner.isSet(param))
+    listed = ", ".join(f"{name}={learner.getOrDefault(name)!r}" for name in chosen)
+    return f"{type(learner).__name__}({listed})"
+
+
 def train(data: LabelledRecords, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
     """Fit learners on one shared encoding. Each result scores raw records and can be saved."""
     encoding = data.learn_encoding()

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from trialworks.functions.sql import named, one_of
+from trialworks.functions.sql import named, one_of, quoted
 from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
 from trialworks.learning.sizing import without_tiny_partitions
 from trialworks.operators.levels import LevelLists, level_counts
@@ -28,11 +28,14 @@ class Encoding(NamedTuple):
     encoder: FeatureEncoder
     n_rows: int
 
+    def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Any number of records as ``features`` and ``target``."""
+        return self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)
+
     @contextmanager
     def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The records as cached ``features`` and ``target``, for the length of a block."""
-        encoded = self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)
-        with cached(without_tiny_partitions(encoded, self.n_rows)) as rows:
+        """The records to train on, encoded, partitioned for ``n_rows`` and cached for a block."""
+        with cached(without_tiny_partitions(self.encode(records, keep), self.n_rows)) as rows:
             yield rows
 
 
@@ -67,6 +70,11 @@ class LabelledRecords:
     def learn_encoding(self) -> Encoding:
         return learn_encodings(self.records, self.schema, self.classes)[0]
 
+    def checksum(self, key: str) -> int | None:
+        """A hash of all records with their unique key, whatever their order and file layout."""
+        fields = ", ".join(map(quoted, (key, *self.schema.columns)))
+        return self.records.selectExpr(f"bit_xor(xxhash64({fields}))").first()[0]
+
 
 def learn_encodings(
     records: DataFrame,

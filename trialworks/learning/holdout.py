@@ -55,7 +55,9 @@ def fit_and_assess(
         training = caches.enter_context(encoding.examples(data.records))
         sides = {TRAIN: training} if assess_train else {}
         if test_records is not None:
-            sides[TEST] = caches.enter_context(encoding.examples(test_records))
+            sides[TEST] = encoding.encode(test_records)
+            if len(learners) > 1:
+                caches.enter_context(cached(sides[TEST]))
         fits = map_concurrently(
             data.spark,
             lambda name: (name, *timed(learners[name].fit, training)),

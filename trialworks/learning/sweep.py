@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import literal
-from trialworks.learning.classifiers import score_examples, timed
+from trialworks.learning.classifiers import score_examples, settings_of, timed
 from trialworks.learning.data import Encoding, LabelledRecords, learn_encodings
 from trialworks.learning.inspection import model_figures
 from trialworks.learning.sizing import room_for_fits
@@ -22,8 +22,8 @@ from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
 
 RUN_COLUMNS = (
-    "trial long, model string, attempt int, n_usable long, n_test long,"
-    " train_accuracy double, test_accuracy double,"
+    "trial long, model string, settings string, records_checksum long, attempt int,"
+    " n_usable long, n_test long, train_accuracy double, test_accuracy double,"
     " encode_sec double, fit_sec double, score_sec double,"
     f" {COEFFICIENTS} string, model_intercept double, n_nonzero int,"
     " tree_depth int, num_nodes int"
@@ -39,8 +39,9 @@ class Sweep:
     """An experiment on labelled records, split by their ``key``, whose runs are kept at ``path``.
 
     A run is a folder that appears atomically once the run is complete. So a sweep that was
-    stopped goes on where it was when it is run again, and a finished one does nothing. With
-    ``keep_scores`` every run also stores its scored records, for metrics beyond accuracy.
+    stopped goes on where it was when it is run again, and a finished one changes nothing. Runs
+    that were stored for other records or settings are refused. With ``keep_scores`` every run
+    also stores its scored records, for metrics beyond accuracy.
     """
 
     data: LabelledRecords
@@ -63,16 +64,18 @@ class Sweep:
         encoded once for all its learners. Fits run side by side while one alone would leave the
         cluster idle, which lengthens their recorded seconds; ``concurrent_fits=1`` avoids that.
         """
+        data = self.data
+        checksum = data.checksum(self.key)
+        facts = {"records_checksum": checksum, "attempt": self._next_attempt(checksum)}
         trials: dict[int, list[str]] = {}
         for seed, name in self.pending()[:max_runs]:
             trials.setdefault(seed, []).append(name)
         if not trials:
             return self
-        data = self.data
         train_sides = [is_train(self.key, seed) for seed in trials]
         whole, *per_trial = learn_encodings(data.records, data.schema, data.classes, train_sides)
         encodings = dict(zip(trials, per_trial, strict=True))
-        facts = {"attempt": self._next_attempt(whole.n_rows), "n_usable": whole.n_rows}
+        facts["n_usable"] = whole.n_rows
         room = concurrent_fits or room_for_fits(data.spark, whole.n_rows)
         room_per_trial = max(1, room // len(trials))
 
@@ -97,15 +100,17 @@ class Sweep:
         folders = child_names(self.data.spark, self.path)
         return [f"{self.path}/{folder}/{part}" for folder in folders if folder in own]
 
-    def _next_attempt(self, n_usable: int) -> int:
+    def _next_attempt(self, checksum: int | None) -> int:
+        """The number of this attempt, provided that the stored runs belong to this sweep."""
         if not self._stored("run.json"):
             return 1
-        last_attempt, n_before = self.runs().selectExpr("max(attempt)", "max(n_usable)").first()
-        if n_before != n_usable:
-            raise ValueError(
-                f"the runs in {self.path} were made from {n_before} records, not {n_usable}"
-            )
-        return last_attempt + 1
+        origins = self.runs().select("model", "settings", "records_checksum", "attempt").collect()
+        for run in origins:
+            if run.records_checksum != checksum:
+                raise ValueError(f"the runs in {self.path} were made from other records")
+            if run.settings != settings_of(self.learners[run.model]):
+                raise ValueError(f"the {run.model} runs in {self.path} were made by {run.settings}")
+        return max(run.attempt for run in origins) + 1
 
     def _run_trial(
         self, seed: int, encoding: Encoding, names: Sequence[str], facts: dict, n_threads: int
@@ -124,7 +129,8 @@ class Sweep:
     def _run_learner(self, seed: int, name: str, examples: DataFrame, facts: dict) -> None:
         learner = self.learners[name].copy()
         model, fit_sec = timed(learner.fit, examples.where(f"split = '{TRAIN}'"))
-        run = {"trial": seed, "model": name, "fit_sec": fit_sec} | facts | model_figures(model)
+        run = {"trial": seed, "model": name, "settings": settings_of(learner), "fit_sec": fit_sec}
+        run |= facts | model_figures(model)
         if isinstance(model, LogisticRegressionModel):
             run["n_nonzero"] = int(model.coefficients.numNonzeros())
         keep = [f"{seed}L AS trial", f"{literal(name)} AS model", "split"]
