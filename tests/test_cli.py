@@ -35,8 +35,8 @@ def test_wrong_arguments_give_a_usage_error(line, capsys):
 @pytest.mark.parametrize(
     "line",
     [
-        "seed-sweep data schema output 296 --run-store runs",
-        "ingest data schema output",
+        "seed-sweep data schema output 296 --run-store runs --report-raw-auc",
+        "ingest data schema output --files-per-load 5",
         "evaluate predictions table",
         "write-reports log output --overwrite",
         "merge-reports reports table --log-path log",

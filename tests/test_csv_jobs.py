@@ -1,5 +1,6 @@
 """The jobs that start from CSV files, run on real text files."""
 
+import gzip
 import re
 from collections import Counter
 from pathlib import Path
@@ -12,6 +13,7 @@ from trialworks.jobs.seed_sweep import run_seed_sweep
 from trialworks.operators import coefficients, report_parsing
 from trialworks.operators.evaluation import as_results
 from trialworks.plans import records, training
+from trialworks.plans.inputs import csv_paths
 from trialworks.schema import CONNECTION_SCHEMA
 from trialworks.sources.text import read_reports
 from trialworks.vocabulary import QUALITY_METRICS, RUN_METRICS
@@ -156,3 +158,43 @@ def test_a_load_that_loses_lines_is_not_published(spark, tmp_path, output, monke
     with pytest.raises(RuntimeError, match="add up"):
         ingest.run_ingest(spark, data, write_text(tmp_path / "schema", SHORT_SCHEMA), output)
     assert ingest.RecordStore(spark, output).loads() == []
+
+
+def test_a_stopped_ingest_keeps_its_loads_and_never_opens_their_files_again(
+    spark, tmp_path, output
+):
+    schema, data = write_text(tmp_path / "schema", SHORT_SCHEMA), tmp_path / "raw data"
+    data.mkdir()
+    paths = [data / f"día {size} 100%.csv.gz" for size in range(3)]
+    contents = [gzip.compress(f"{size},x,attack".encode()) for size in range(3)]
+    # Deliberately corrupted for the test: reading a file with this content fails.
+    damaged = b"not gzip"
+
+    def ingest_files(*stored):
+        for path, content in zip(paths, stored, strict=True):
+            path.write_bytes(content)
+        return ingest.run_ingest(spark, str(data), schema, output, files_per_load=2)
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest_files(contents[0], contents[1], damaged)
+    accepted = ingest_files(damaged, damaged, contents[2])
+    assert_rows(accepted.select("size"), [(0.0,), (1.0,), (2.0,)])
+    assert ingest.RecordStore(spark, output).loads() == [0, 1]
+
+
+def test_an_archive_is_loaded_once_and_empty_files_give_an_empty_table(
+    spark, small_tables, tmp_path, output
+):
+    first, again = (ingest.run_ingest(spark, *csv_paths(small_tables), output) for _ in range(2))
+    assert first.count() == again.count() > 0
+    empty, schema = write_text(tmp_path / "empty", []), write_text(tmp_path / "kinds", SHORT_SCHEMA)
+    nothing = ingest.run_ingest(spark, empty, schema, str(tmp_path / "nothing"))
+    assert nothing.isEmpty() and nothing.columns == ["file_name", "size", "kind", "label"]
+
+
+def test_the_sweep_can_report_the_auc_of_raw_scores(spark, files, output):
+    paths = files["connection"], files["attribute"], output
+    sides = run_seed_sweep(spark, *paths, 7, n_trials=1, report_raw_auc=True)
+    tree = sides.where("model = 'DT' AND split = 'train'").first()
+    stated = float(report_blocks(output)["SEED 7 - DECISION TREE"]["train_roc_auc"])
+    assert stated == tree.roc_auc_raw != tree.roc_auc

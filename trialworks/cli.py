@@ -7,7 +7,7 @@ of the library and prints the first rows of what that returns.
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -51,7 +51,8 @@ _PATHS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    spark = SparkSession.builder.appName(f"trialworks {options['command']}").getOrCreate()
+    builder = SparkSession.builder.appName(f"trialworks {options['command']}")
+    spark = builder.config("spark.ui.enabled", options.pop("spark_ui", False)).getOrCreate()
     try:
         run_command(spark, **options)
     except (FileExistsError, ValueError) as refusal:
@@ -70,6 +71,9 @@ def run_command(spark: SparkSession, command: str, job: Job, **arguments: object
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="trialworks", description=trialworks.__doc__)
+    parser.add_argument(
+        "--spark-ui", action="store_true", default=SUPPRESS, help="serve Spark's web page"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, job: Job, paths: str, purpose: str) -> ArgumentParser:
@@ -97,12 +101,21 @@ def _add_csv_jobs(add: AddCommand) -> None:
     sweep.add_argument("--n-trials", type=_positive, default=N_TRIALS, help="default: %(default)s")
     sweep.add_argument("--run-store", help="a folder that keeps finished runs for a restart")
     sweep.add_argument("--concurrent-fits", type=_positive, help="1 gives undisturbed fit times")
-    add(
+    sweep.add_argument(
+        "--report-raw-auc", action="store_true", help="rank by raw score instead of probability"
+    )
+    load = add(
         "ingest",
         ingest.run_ingest,
         "data_path schema_path output",
         "load new CSV files into a typed table and quarantine bad lines",
     )
+    load.add_argument(
+        "--files-per-load",
+        type=_positive,
+        default=ingest.FILES_PER_LOAD,
+        help="how many files are published together; default: %(default)s",
+    )
     for name, job, purpose in (
         ("tree-holdout", holdout.run_tree_holdout, "evaluate one decision tree"),
         ("logistic-variants", holdout.run_logistic_variants, "compare three kinds of features"),

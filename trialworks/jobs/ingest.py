@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.functions.sql import named
+from trialworks.functions.sql import literal, named, one_of
 from trialworks.operators.csv_lines import (
     BAD_NUMBER,
     FIELD_COUNT,
@@ -14,12 +15,14 @@ from trialworks.operators.csv_lines import (
     parse_lines,
     rejected_lines,
 )
-from trialworks.operators.joins import lookup_join
+from trialworks.operators.joins import lookup_join, merge_join
 from trialworks.operators.merge_rules import add_up
 from trialworks.schema import ATTACK, LABEL, RecordSchema
 from trialworks.sources.folders import child_names, publishing
-from trialworks.sources.tables import local_table, write_table, write_tables
-from trialworks.sources.text import read_lines, read_schema
+from trialworks.sources.tables import local_table, materialize, write_table, write_tables
+from trialworks.sources.text import is_archive, list_files, read_lines, read_schema
+
+FILES_PER_LOAD = 10_000
 
 _TALLY = {
     "n_lines": "count_if(fate = 'read')",
@@ -76,20 +79,29 @@ class RecordStore:
         return add_up(["file_name"])(tallies)
 
 
-def run_ingest(spark: SparkSession, data_path: str, schema_path: str, output: str) -> DataFrame:
+def run_ingest(
+    spark: SparkSession,
+    data_path: str,
+    schema_path: str,
+    output: str,
+    files_per_load: int = FILES_PER_LOAD,
+) -> DataFrame:
     """Load the CSV files that the output doesn't hold yet, and return all accepted records.
 
-    A file is known by its name, so a rerun adds no second copy.
+    A file is known by its name, so a rerun neither reads it again nor adds a second copy. A job
+    that is stopped keeps the loads it has finished. An archive of lines makes a single load.
     """
     store = RecordStore(spark, output)
-    lines = read_lines(spark, data_path)
-    loads = store.loads()
-    if loads:
-        loaded = store.tally().selectExpr("file_name", "true AS is_loaded")
-        marked = lookup_join(lines, loaded, ["file_name"], spread_by="struct(*)")
-        lines = marked.where("is_loaded IS NULL").select(*lines.columns)
-    if not loads or not lines.isEmpty():
-        store.load(lines, read_schema(spark, schema_path), max(loads, default=-1) + 1)
+    schema, lines = read_schema(spark, schema_path), read_lines(spark, data_path)
+    if is_archive(data_path):
+        portions = _new_archived_lines(lines, store)
+    else:
+        portions = _lines_of_new_files(lines, list_files(spark, data_path), store, files_per_load)
+    for number, portion in enumerate(portions, start=max(store.loads(), default=-1) + 1):
+        store.load(portion, schema, number)
+    if not store.loads():
+        # All files are empty. An empty load gives the tables their columns.
+        store.load(lines, schema, 0)
     return store.accepted()
 
 
@@ -99,8 +111,32 @@ def run_quarantine(spark: SparkSession, data_path: str, schema_path: str, output
     return write_table(rejected_lines(read_lines(spark, data_path), layout), output)
 
 
+def _lines_of_new_files(
+    lines: DataFrame, files: DataFrame, store: RecordStore, files_per_load: int
+) -> Iterator[DataFrame]:
+    """The new files in portions. Spark applies a filter on the name before it opens a file."""
+    new_files = materialize(merge_join(files, store.tally(), ["file_name"], "left_anti"))
+    remaining = new_files
+    while names := [row.file_name for row in remaining.orderBy("file_name").take(files_per_load)]:
+        yield lines.where(one_of("file_name", names))
+        remaining = new_files.where(f"file_name > {literal(names[-1])}")
+
+
+def _new_archived_lines(lines: DataFrame, store: RecordStore) -> list[DataFrame]:
+    if not store.loads():
+        return [lines]
+    loaded = store.tally().selectExpr("file_name", "true AS is_loaded")
+    marked = lookup_join(lines, loaded, ["file_name"], spread_by="line_id")
+    new_lines = marked.where("is_loaded IS NULL").select(*lines.columns)
+    return [] if new_lines.isEmpty() else [new_lines]
+
+
 def _tally(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Count the input and what was written independently, so that the one checks the other."""
+    """Count the input and what was written independently, so that the one checks the other.
+
+    An ``Observation`` would spare the scan of the input, but after one, a session of Spark 4.1
+    can no longer score with a freshly fitted logistic model.
+    """
     fates = (
         lines.selectExpr("file_name", "'read' AS fate", "false AS is_attack")
         .union(rejected.selectExpr("file_name", "reason", "false"))

@@ -43,12 +43,14 @@ def run_seed_sweep(
     n_trials: int = N_TRIALS,
     run_store: str | None = None,
     concurrent_fits: int | None = None,
+    report_raw_auc: bool = False,
 ) -> DataFrame:
     """Train and evaluate both classifiers on seeded splits of a CSV, and write the report.
 
     ``output`` receives ``report.txt`` and the long table ``results``. Name a ``run_store`` to
     keep finished runs there, so that a stopped job can be started again without repeating them.
-    Returns one row of metrics per trial, model and split.
+    The written AUC ranks by probability, or with ``report_raw_auc`` by the raw score, as MLlib's
+    evaluator does by default. Returns one row of metrics per trial, model and split.
     """
     require_absent(spark, output)
     schema = read_schema(spark, schema_path)
@@ -67,7 +69,8 @@ def run_seed_sweep(
     sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES)
     evaluation = local_table(spark, sorted(sides.collect()), sides.schema)
     runtimes = sweep.runs().selectExpr(*_RUN, "'runtime_sec'", "fit_sec")
-    results = as_results(evaluation, _RUN).union(runtimes).coalesce(1)
+    auc = evaluation["roc_auc_raw" if report_raw_auc else "roc_auc"]
+    results = as_results(evaluation.withColumn("roc_auc", auc), _RUN).union(runtimes).coalesce(1)
     runs = sorted(sweep.runs().collect(), key=lambda run: (run.trial, MODELS.index(run.model)))
     with publishing(spark, output) as staging:
         stored = write_table(results, f"{staging}/results")

@@ -33,6 +33,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(*FILE_AND_LINE)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each text file as ``read_lines`` gives it, without reading any."""
+    file_name, _ = FILE_AND_LINE
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(file_name)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, file_name, line``; the ids run from 1 through the files in name order."""
     if is_archive(path):
