@@ -1,11 +1,13 @@
 """The jobs that write and analyse reports, and those that keep the results table."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, write_text
 from trialworks.jobs import reports, results
+from trialworks.operators import joins
 from trialworks.operators.report_parsing import reported_results
 from trialworks.operators.results import current_results, only_metrics
 from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
@@ -91,7 +93,7 @@ def test_a_merge_can_fail_and_be_repeated(spark, report, output, monkeypatch):
     table.replace(local_table(spark, old, table.columns))
 
     def fail_while_writing(stored, _):
-        return stored.where("assert_true(experiment_id = 1, 'stopped') IS NULL")
+        return stored.where("assert_true(experiment_id != 1, 'stopped') IS NULL")
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
         patched.setattr(results, "merge_results", fail_while_writing)
@@ -103,3 +105,22 @@ def test_a_merge_can_fail_and_be_repeated(spark, report, output, monkeypatch):
     assert_rows(outcomes, [("inserted", 5), ("kept", 1), ("updated", 1)])
     again = results.run_report_merge(spark, report, output)
     assert_rows(again.drop("outcome"), merged.drop("outcome").collect())
+
+
+@pytest.mark.parametrize(
+    ("max_broadcast", "changes_per_snapshot", "written"),
+    [(1, 16, [(1,)]), (0, 16, [(1,), (2,)]), (1, 0, [(1,), (2,)])],
+    ids=["few reports", "many reports", "snapshot due"],
+)
+def test_a_small_merge_writes_only_the_reported_experiments(
+    spark, report, output, monkeypatch, max_broadcast, changes_per_snapshot, written
+):
+    table = replace(results.results_table(spark, output), changes_per_snapshot=changes_per_snapshot)
+    old = [(1, 0, "LR", "test_f1", 0.1, "logged"), (2, 0, "LR", "test_f1", 0.2, "inserted")]
+    table.replace(local_table(spark, old, table.columns))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(results, "results_table", lambda *_: table)
+
+    outcomes = results.run_report_merge(spark, report, output).groupBy("outcome").count()
+    assert_rows(outcomes, [("inserted", 5), ("kept", 1), ("updated", 1)])
+    assert_rows(spark.read.parquet(f"{output}/*1-*").select("experiment_id").distinct(), written)

@@ -46,6 +46,7 @@ def test_a_tree_may_be_very_deep(spark, records):
 def test_no_models_give_no_rows(spark, records):
     no_linear, no_trees = linear_models(spark, []), trees(spark, [])
     assert no_linear.score(records, "id").isEmpty()
+    assert no_linear.alerts(records, "id").isEmpty()
     assert no_trees.score(records, "id").isEmpty()
     assert node_traffic(no_trees, records).isEmpty()
     assert leaderboard(no_linear, no_trees, records).isEmpty()

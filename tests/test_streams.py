@@ -83,3 +83,10 @@ def test_ingest_starts_on_an_empty_folder_and_takes_text_files(spark, tmp_path,
     store = RecordStore(spark, output)
     assert_rows(store.accepted().drop("file_name"), [(1.0, "attack")])
     assert_rows(store.quarantined().select("line"), [("?,normal",), ("",)])
+
+
+def test_only_the_records_that_raised_an_alert_are_remembered(spark, folder, output):
+    stream = Stream(spark, f"{folder}/new_connections.parquet", output)
+    alerts = connections.raise_alerts(stream, f"{folder}/linear_models.parquet")
+    state = spark.read.format("statestore").load(f"{output}/_checkpoint")
+    assert_rows(state.select("key.conn_id"), alerts.select("conn_id").distinct().collect())

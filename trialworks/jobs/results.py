@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.operators.evaluation import as_results, evaluate
+from trialworks.operators.joins import with_keys_of
 from trialworks.operators.merge_rules import replace_groups
 from trialworks.operators.report_parsing import reported_results
 from trialworks.operators.results import current_results, merge_results
 from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
 from trialworks.sources.text import read_reports
-from trialworks.sources.versioned import VersionedTable
-from trialworks.vocabulary import MODEL_FIGURES, RUN_KEY, RUN_METRICS, SIDE_KEY
+from trialworks.sources.versioned import VERSION, VersionedTable
+from trialworks.vocabulary import MODEL_FIGURES, RESULT_KEY, RUN_KEY, RUN_METRICS, SIDE_KEY
 
 # ``outcome`` tells what the last job to write a row did: evaluated, logged, or that of a merge.
 RESULT_COLUMNS = (
@@ -41,13 +42,19 @@ def run_report_merge(
 ) -> DataFrame:
     """Merge the values of text reports into the results table, and return the table.
 
-    A table that doesn't exist yet is first filled from the results log at ``log_path``. The
-    merged table is published as a new version, so a stop leaves either the old or the new one.
+    A table that doesn't exist yet is first filled from the results log at ``log_path``. Only
+    the reported experiments are written again, unless they are very many. The merge is published
+    as one new version, so a stop leaves either the old or the new table.
     """
     table = results_table(spark, table_path)
     if log_path is not None and not table.exists():
         logged = current_results(RUN_METRICS_LOG.read_path(spark, log_path))
         table.replace(logged.selectExpr("*", "'logged' AS outcome"))
-    reported = reported_results(read_reports(spark, reports_path), (*RUN_METRICS, *MODEL_FIGURES))
-    table.replace(merge_results(table.read(), reported))
-    return table.read()
+    lines, stored, version = read_reports(spark, reports_path), table.read(), table.next_version()
+    reported = reported_results(lines, (*RUN_METRICS, *MODEL_FIGURES))
+    if (touched := with_keys_of(stored, lines, "experiment_id")) is None:
+        table.replace(merge_results(stored, reported))
+    else:
+        table.apply(merge_results(touched, reported))
+    outcome = f"if({VERSION} = {version}, outcome, 'kept') AS outcome"
+    return table.read_with_versions().selectExpr(*RESULT_KEY, "value", outcome)

@@ -44,6 +44,23 @@ def lookup_join(
     return rows.join(F.broadcast(known), list(keys), "left")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame | None:
+    """The rows whose whole-number key occurs among the others, found without a shuffle.
+
+    None if there are too many keys to broadcast. The caller then works through all rows, which
+    beats a join that would send the largest key to a single task.
+    """
+    keys = others.select(key).distinct()
+    if (fetched := collect_if_small(keys, MAX_BROADCAST_ROWS)) is None:
+        return None
+    if not fetched:
+        return rows.where("false")
+    # The range reaches a Parquet scan, which then skips the files of other keys.
+    in_range = rows.where(F.col(key).between(min(fetched)[0], max(fetched)[0]))
+    known = F.broadcast(local_table(rows.sparkSession, fetched, keys.schema))
+    return in_range.join(known, key, "left_semi")
+
+
 def salted_left_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.sql import literal, named, position_in, quoted
+from trialworks.functions.sql import literal, named, one_of, position_in, quoted
 from trialworks.operators.joins import merge_join, salted_left_join
 from trialworks.operators.ordered import with_range_blocks, with_running_totals
 from trialworks.operators.profiling import column_name, stack_columns
@@ -24,6 +24,7 @@ MAX_LEVELS_IN_MEMORY = 250_000
 
 # Up to here, searching a literal list that starts with the commonest levels beats a hash join.
 _MAX_INLINE_LEVELS = 256
+_MAX_COMMON_LEVELS = 1000
 
 
 @dataclass(frozen=True)
@@ -152,9 +153,11 @@ def learn_levels(
 def unseen_levels(history: DataFrame, arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The levels of arriving connections that the history lacks, and how much traffic they carry.
 
-    Arrivals with the same ``conn_id`` are copies and count once.
+    Arrivals with the same ``conn_id`` are copies and count once. Nearly all have only common
+    levels and are passed over before any shuffle; a join with all known levels decides the rest.
     """
-    records = arrivals.selectExpr("conn_id", "seen_at", LABEL, *map(quoted, columns))
+    unusual = arrivals.where(_has_uncommon_level(history, columns))
+    records = unusual.selectExpr("conn_id", "seen_at", LABEL, *map(quoted, columns))
     figures = named(
         n_records="count(*)",
         n_attacks=f"count_if({LABEL} = '{ATTACK}')",
@@ -181,6 +184,15 @@ def unseen_levels(history: DataFrame, arrivals: DataFrame, columns: Sequence[str
     )
 
 
+def _has_uncommon_level(history: DataFrame, columns: Sequence[str]) -> str:
+    """Whether a record has a level that is not among the commonest of the history."""
+    counts = level_counts(history, columns).where("level IS NOT NULL")
+    common = {name: [] for name in columns}
+    for name, level, _ in counts.orderBy(F.desc("n_rows")).take(_MAX_COMMON_LEVELS):
+        common[name].append(level)
+    return " OR ".join(f"NOT ({one_of(quoted(name), common[name])})" for name in columns)
+
+
 def _levels_of(table: DataFrame, name: str) -> DataFrame:
     return table.where(f"column_name = {literal(name)}").selectExpr(
         f"level AS {quoted(name)}", "level_index AS _index"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import named
-from trialworks.operators.joins import with_group_aggregates
+from trialworks.operators.joins import lookup_join
 from trialworks.sources.versioned import VERSION, MergeRule
 
 
@@ -30,17 +30,23 @@ def add_up(keys: Sequence[str]) -> MergeRule:
     """The counts of a key add up."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in rows.columns if name not in (*keys, VERSION)}
-        return rows.groupBy(*keys).agg(*named(**sums))
+        totals = {name: f"sum({name})" for name in rows.columns if name not in keys}
+        if VERSION in totals:
+            totals[VERSION] = f"max({VERSION})"
+        return rows.groupBy(*keys).agg(*named(**totals))
 
     return merge
 
 
 def replace_groups(keys: Sequence[str], spread_by: str) -> MergeRule:
-    """A version that has rows of a group replaces all earlier rows of that group."""
+    """A version that has rows of a group replaces all earlier rows of that group.
+
+    Only the replaced groups are looked up, so the table is not shuffled while they are few.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
-        dated = with_group_aggregates(rows, keys, spread_by, newest=f"max({VERSION})")
-        return dated.where(f"{VERSION} = newest").select(*rows.columns)
+        spans = rows.groupBy(*keys).agg(*named(oldest=f"min({VERSION})", newest=f"max({VERSION})"))
+        dated = lookup_join(rows, spans.where("oldest < newest"), keys, spread_by)
+        return dated.where(f"newest IS NULL OR {VERSION} = newest").select(*rows.columns)
 
     return merge

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import sigmoid
-from trialworks.functions.sql import array, literal, option_at, quoted
+from trialworks.functions.sql import array, literal, named, option_at, quoted
 from trialworks.operators.levels import LevelLists
 from trialworks.operators.records import complete, without_copies
 from trialworks.schema import RecordSchema
@@ -59,12 +59,28 @@ class LinearModels:
 
     def score(self, records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
         """``margin, probability, prediction`` per model and different complete record."""
-        margins = {f"_margin{at}": margin for at, margin in enumerate(self.margins.values())}
-        wide = self.prepare(records).selectExpr(
-            key, *keep, *[f"{margin} AS {name}" for name, margin in margins.items()]
-        )
+        return self._row_per_model(self._with_margins(records, key, keep), key, keep)
+
+    def alerts(self, records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``probability`` per model and different complete record that it takes for class 1.
+
+        Other records are dropped before copies are, so a stream need not remember their keys.
+        """
+        # A filter would be pushed below the margins and compute them twice; a generator is not.
+        if_suspect = "explode(if(array_max(margins) > 0, array(margins), NULL)) AS margins"
+        suspects = self._with_margins(records, key, keep).selectExpr(key, *keep, if_suspect)
+        scores = self._row_per_model(suspects, key, keep)
+        return scores.where("prediction = 1").drop("margin", "prediction")
+
+    def _with_margins(self, records: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+        margins = f"cast({array(self.margins.values())} AS array<double>) AS margins"
+        return self.prepare(records).selectExpr(key, *keep, margins)
+
+    def _row_per_model(self, scored: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+        # Separate columns are cheaper to compare than an array of doubles.
+        margins = {f"_margin{at}": f"margins[{at}]" for at in range(len(self.margins))}
         return (
-            without_copies(wide, key)
+            without_copies(scored.select(key, *keep, *named(**margins)), key)
             .selectExpr("*", f"posexplode(cast({array(margins)} AS array<double>)) AS (at, margin)")
             .selectExpr(
                 f"bigint({option_at(self.margins, 'at')}) AS model_id",

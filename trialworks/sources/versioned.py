@@ -38,12 +38,19 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._live_folders())
 
+    def next_version(self) -> int:
+        return _version_after(self._live_folders())
+
     def read(self) -> DataFrame:
+        return self.read_with_versions().drop(VERSION)
+
+    def read_with_versions(self) -> DataFrame:
+        """The rows, each with the ``version`` that brought it."""
         folders = self._live_folders()
         if not folders:
-            return local_table(self.spark, [], self.columns)
+            return _stamped(local_table(self.spark, [], self.columns), 0)
         rows = self._scan(folders)
-        return (rows if len(folders) == 1 else self.merge(rows)).where(self.visible).drop(VERSION)
+        return (rows if len(folders) == 1 else self.merge(rows)).where(self.visible)
 
     def apply(self, change: DataFrame, version: int | None = None) -> bool:
         """Merge in a change that is itself merged already, such as one row per key.
@@ -56,16 +63,17 @@ class VersionedTable:
             version = _version_after(folders)
         elif version < _version_after(folders):
             return False
+        change = _stamped(change, version)
         if len(folders) <= self.changes_per_snapshot:
             self._publish(change, version, "change" if folders else "snapshot")
         else:
-            rows = self._scan(folders).unionByName(_stamped(change, version))
-            self._publish(self.merge(rows), version, "snapshot")
+            self._publish(self.merge(self._scan(folders).unionByName(change)), version, "snapshot")
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may be computed from this table, its whole new content."""
-        self._publish(rows, _version_after(self._live_folders()), "snapshot")
+        version = self.next_version()
+        self._publish(_stamped(rows, version), version, "snapshot")
 
     def _live_folders(self) -> list[str]:
         names = child_names(self.spark, self.path, "[0-9]*")
@@ -78,7 +86,7 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
         with publishing(self.spark, f"{self.path}/{version:012d}-{kind}") as staging:
-            _stamped(rows, version).write.mode("append").parquet(staging)
+            rows.write.mode("append").parquet(staging)
 
 
 def _version_after(folders: Sequence[str]) -> int:

@@ -36,8 +36,8 @@ def raise_alerts(stream: Stream, models_path: str) -> DataFrame:
     """Append to ``alerts`` a row per saved logistic model and record it takes for an attack."""
     saved = LINEAR_MODELS.read_path(stream.spark, models_path)
     models = LinearModels.load(saved, CONNECTION_SCHEMA)
-    scores = models.score(stream.rows(NEW_CONNECTIONS), CONNECTION_KEY, ["seen_at", "service"])
-    return stream.append(scores.where("prediction = 1").drop("margin", "prediction"), "alerts")
+    alerts = models.alerts(stream.rows(NEW_CONNECTIONS), CONNECTION_KEY, ["seen_at", "service"])
+    return stream.append(alerts, "alerts")
 
 
 def watch_trees(stream: Stream, nodes_path: str) -> DataFrame:

@@ -7,14 +7,12 @@ the batch's number, so neither the order of arrival nor a repeated batch alters
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
-from trialworks.operators.joins import MAX_BROADCAST_ROWS
+from trialworks.operators.joins import with_keys_of
 from trialworks.operators.report_parsing import IS_RUN_HEADING, reported_results, states
 from trialworks.operators.results import summarize
 from trialworks.sources.catalog import PREDICTIONS, REPORT_LINES, RUN_METRICS_LOG
-from trialworks.sources.tables import collect_if_small, local_table
 from trialworks.streaming import tables
 from trialworks.streaming.runner import Stream
 from trialworks.vocabulary import QUALITY_METRICS, SIDE_KEY
@@ -66,18 +64,6 @@ def track_report_summaries(stream: Stream) -> DataFrame:
 
 
 def _touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the batch's experiments; of all, if those are too many to broadcast.
-
-    Working through further experiments again changes nothing, and it avoids a shuffle by
-    experiment, which would send the largest one to a single task.
-    """
-    touched = batch.select("experiment_id").distinct()
-    rows = collect_if_small(touched, MAX_BROADCAST_ROWS)
-    if rows is None:
-        return stored
-    if not rows:
-        return stored.where("false")
-    # The range reaches the Parquet scan, which then skips the files of older experiments.
-    in_range = stored.where(f"experiment_id BETWEEN {min(rows)[0]} AND {max(rows)[0]}")
-    known = F.broadcast(local_table(stored.sparkSession, rows, touched.schema))
-    return in_range.join(known, "experiment_id", "left_semi")
+    """At least the stored rows of the batch's experiments. Redoing others changes nothing."""
+    touched = with_keys_of(stored, batch, "experiment_id")
+    return stored if touched is None else touched
