@@ -37,6 +37,7 @@ def test_wrong_arguments_give_a_usage_error(line, capsys):
     [
         "seed-sweep data schema output 296 --run-store runs --report-raw-auc",
         "ingest data schema output --files-per-load 5",
+        "retrain history records models nodes output",
         "evaluate predictions table",
         "write-reports log output --overwrite",
         "merge-reports reports table --log-path log",

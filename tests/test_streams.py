@@ -8,7 +8,7 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, assert_rows, read_arrow, write_text
 from trialworks.jobs.ingest import RecordStore
 from trialworks.plans import streams, streams_sql, training
-from trialworks.streaming import connections, experiments
+from trialworks.streaming import connections, experiments, reports
 from trialworks.streaming.runner import Stream
 
 # Each job with the table that arrives, the tables it needs besides, and its final result.
@@ -18,7 +18,7 @@ JOBS = [
     (connections.watch_trees, "new_connections", ["tree_nodes"], streams_sql.HOURLY_TREE_ACCURACY),
     (experiments.track_metrics, "predictions", [], streams_sql.WEIGHTED_METRICS),
     (experiments.track_results, "run_metrics", [], streams_sql.CURRENT_ENTRIES),
-    (experiments.track_report_summaries, "report_lines", [], streams_sql.REPORT_SUMMARIES),
+    (reports.track_report_summaries, "report_lines", [], streams_sql.REPORT_SUMMARIES),
 ]
 
 

@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 import trialworks
-from trialworks.jobs import holdout, ingest, reports, results, scoring, seed_sweep
+from trialworks.jobs import holdout, ingest, reports, results, retraining, scoring, seed_sweep
 from trialworks.learning.classifiers import standard_learners
 from trialworks.operators.splits import N_TRIALS
 from trialworks.plans.registry import all_queries
@@ -23,6 +23,7 @@ from trialworks.sources.catalog import CONNECTIONS
 from trialworks.sources.folders import release_work_space, require_absent
 from trialworks.sources.tables import write_table
 from trialworks.streaming import connections, experiments
+from trialworks.streaming.reports import track_report_summaries
 from trialworks.streaming.runner import Stream
 
 ROWS_SHOWN = 40
@@ -128,6 +129,12 @@ def _add_csv_jobs(add: AddCommand) -> None:
 def _add_model_jobs(add: AddCommand) -> None:
     add("train", _train, "history_path output", "train both classifiers and save them as LR and DT")
     add("score", _score, "model_path records_path output", "score records with a trained model")
+    add(
+        "retrain",
+        retraining.run_retraining,
+        "history_path records_path models_path nodes_path output",
+        "add newly trained models to the saved ones and rank them all",
+    )
     add(
         "evaluate",
         results.run_evaluation,
@@ -168,7 +175,7 @@ def _add_streams(add: AddCommand) -> None:
         ("scores", connections.score_with_own_tree, "history_path", "score connections"),
         ("metrics", experiments.track_metrics, "", "evaluate predictions"),
         ("results", experiments.track_results, "", "apply the entries of a results log"),
-        ("reports", experiments.track_report_summaries, "", "summarise report lines"),
+        ("reports", track_report_summaries, "", "summarise report lines"),
     ):
         paths = f"source {further_path} output"
         stream = add(f"stream-{name}", partial(_on_stream, job), paths, f"{purpose} as they arrive")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.operators.evaluation import as_results, evaluate
-from trialworks.operators.joins import with_keys_of
+from trialworks.operators.joins import keys_of
 from trialworks.operators.merge_rules import replace_groups
 from trialworks.operators.report_parsing import reported_results
 from trialworks.operators.results import current_results, merge_results
@@ -52,9 +52,9 @@ def run_report_merge(
         table.replace(logged.selectExpr("*", "'logged' AS outcome"))
     lines, stored, version = read_reports(spark, reports_path), table.read(), table.next_version()
     reported = reported_results(lines, (*RUN_METRICS, *MODEL_FIGURES))
-    if (touched := with_keys_of(stored, lines, "experiment_id")) is None:
+    if (touched := keys_of(lines, "experiment_id")) is None:
         table.replace(merge_results(stored, reported))
     else:
-        table.apply(merge_results(touched, reported))
+        table.apply(merge_results(touched(stored), reported))
     outcome = f"if({VERSION} = {version}, outcome, 'kept') AS outcome"
     return table.read_with_versions().selectExpr(*RESULT_KEY, "value", outcome)

@@ -20,7 +20,7 @@ from trialworks.operators.roc import roc_auc
 from trialworks.operators.significance import clear_winner, t_test
 from trialworks.sources.folders import new_work_folder
 from trialworks.sources.tables import local_table
-from trialworks.vocabulary import LOGISTIC, TEST, TREE
+from trialworks.vocabulary import LOGISTIC, SPLITS, TEST, TREE
 
 
 def search_penalty(
@@ -28,8 +28,8 @@ def search_penalty(
 ) -> DataFrame:
     """Mark the penalty with the best mean test AUC; of equally good ones, the larger."""
     learners = {str(at + 1): logistic_regression(penalty) for at, penalty in enumerate(penalties)}
-    sweep = _new_sweep(data, key, learners, seeds, keep_scores=True).run()
-    areas = roc_auc(sweep.scores().where(f"split = '{TEST}'"), ["trial", "model"])
+    sweep = _new_sweep(data, key, learners, seeds, keep_scores=True, sides=[TEST]).run()
+    areas = roc_auc(sweep.scores(), ["trial", "model"])
     runs = (
         sweep.runs()
         .join(areas, ["trial", "model"], "left")
@@ -80,7 +80,7 @@ def mark_best(runs: DataFrame, candidate: str, metric: str, on_ties: str) -> Dat
 
 def pick_winner(data: LabelledRecords, key: str, seeds: Sequence[int]) -> DataFrame:
     """Both classifiers' test accuracies per trial, with a paired t-test and its winner."""
-    sweep = _new_sweep(data, key, standard_learners(), seeds).run()
+    sweep = _new_sweep(data, key, standard_learners(), seeds, sides=[TEST]).run()
     accuracies = named(
         lr_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{LOGISTIC}')",
         dt_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{TREE}')",
@@ -141,5 +141,7 @@ def _new_sweep(
     learners: Mapping[str, Estimator],
     seeds: Sequence[int],
     keep_scores: bool = False,
+    sides: Sequence[str] = SPLITS,
 ) -> Sweep:
-    return Sweep(data, key, learners, seeds, new_work_folder(data.spark, "sweep"), keep_scores)
+    path = new_work_folder(data.spark, "sweep")
+    return Sweep(data, key, learners, seeds, path, keep_scores, sides)

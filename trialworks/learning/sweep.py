@@ -10,7 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import literal
+from trialworks.functions.sql import literal, one_of
 from trialworks.learning.classifiers import score_examples, settings_of, timed
 from trialworks.learning.data import Encoding, LabelledRecords, learn_encodings
 from trialworks.learning.inspection import model_figures
@@ -40,8 +40,8 @@ class Sweep:
 
     A run is a folder that appears atomically once the run is complete. So a sweep that was
     stopped goes on where it was when it is run again, and a finished one changes nothing. Runs
-    that were stored for other records or settings are refused. With ``keep_scores`` every run
-    also stores its scored records, for metrics beyond accuracy.
+    that were stored for other records or settings are refused. A run scores the given
+    ``sides``, and with ``keep_scores`` it stores the scored records, for metrics beyond accuracy.
     """
 
     data: LabelledRecords
@@ -50,6 +50,7 @@ class Sweep:
     seeds: Sequence[int]
     path: str
     keep_scores: bool = False
+    sides: Sequence[str] = SPLITS
 
     def pending(self) -> list[tuple[int, str]]:
         """The trials and learners that are not stored yet, in the order they are due."""
@@ -134,7 +135,7 @@ class Sweep:
         if isinstance(model, LogisticRegressionModel):
             run["n_nonzero"] = int(model.coefficients.numNonzeros())
         keep = [f"{seed}L AS trial", f"{literal(name)} AS model", "split"]
-        scores = score_examples(model, examples, keep)
+        scores = score_examples(model, examples.where(one_of("split", self.sides)), keep)
         with publishing(self.data.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
             accuracies, run["score_sec"] = timed(self._assess, scores, staging)
             write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))

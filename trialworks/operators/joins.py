@@ -11,7 +11,7 @@ numbers, so a task that is run again sends its rows to the same place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from trialworks.sources.tables import collect_if_small, local_table
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 1 << 14
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def merge_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -44,21 +46,21 @@ def lookup_join(
     return rows.join(F.broadcast(known), list(keys), "left")
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame | None:
-    """The rows whose whole-number key occurs among the others, found without a shuffle.
+def keys_of(others: DataFrame, key: str) -> RowFilter | None:
+    """A filter that keeps, without a shuffle, the rows whose whole-number key the others have.
 
-    None if there are too many keys to broadcast. The caller then works through all rows, which
+    None if there are too many keys to broadcast. The caller then works through more rows, which
     beats a join that would send the largest key to a single task.
     """
     keys = others.select(key).distinct()
     if (fetched := collect_if_small(keys, MAX_BROADCAST_ROWS)) is None:
         return None
     if not fetched:
-        return rows.where("false")
+        return lambda rows: rows.where("false")
     # The range reaches a Parquet scan, which then skips the files of other keys.
-    in_range = rows.where(F.col(key).between(min(fetched)[0], max(fetched)[0]))
-    known = F.broadcast(local_table(rows.sparkSession, fetched, keys.schema))
-    return in_range.join(known, key, "left_semi")
+    in_range = F.col(key).between(min(fetched)[0], max(fetched)[0])
+    known = F.broadcast(local_table(others.sparkSession, fetched, keys.schema))
+    return lambda rows: rows.where(in_range).join(known, key, "left_semi")
 
 
 def salted_left_join(

@@ -11,6 +11,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import array, named, one_of, option_at
+from trialworks.operators.records import without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.schema import ATTACK, CONNECTION_CLASSES, LABEL
 from trialworks.sources.tables import collect_bounded, local_table
@@ -47,8 +48,13 @@ def node_traffic(trees: Trees, records: DataFrame) -> DataFrame:
     ).selectExpr("*", f"2 * {share} * (1 - {share}) AS gini")
 
 
-def leaderboard(linear: LinearModels, trees: Trees, records: DataFrame) -> DataFrame:
-    """All saved models, ranked by their errors on the labelled records that all can score."""
+def leaderboard(
+    linear: LinearModels, trees: Trees, records: DataFrame, copies_by: str | None = None
+) -> DataFrame:
+    """All saved models, ranked by their errors on the labelled records that all can score.
+
+    If records may be delivered twice, ``copies_by`` names their key, and each counts once.
+    """
     entrants = [(LOGISTIC, model_id) for model_id in linear.margins]
     entrants += [(TREE, trees.nodes[root].model_id) for root in trees.roots.values()]
     outcomes = array([*[f"int({margin} > 0)" for margin in linear.margins.values()], *trees.roots])
@@ -58,9 +64,15 @@ def leaderboard(linear: LinearModels, trees: Trees, records: DataFrame) -> DataF
         false_alarms="count_if(alarm AND NOT _is_attack)",
         misses="count_if(_is_attack AND NOT alarm)",
     )
+    judged = trees.with_leaves(linear.prepare(_labelled(records))).selectExpr(
+        "*", f"cast({outcomes} AS array<int>) AS _outcomes"
+    )
+    if copies_by:
+        judged = without_copies(judged.select(copies_by, "_is_attack", "_outcomes"), copies_by)
+    # The outer explode keeps Spark from scoring each record once more to test the array's size.
     counts = (
-        trees.with_leaves(linear.prepare(_labelled(records)))
-        .selectExpr("_is_attack", f"posexplode(cast({outcomes} AS array<int>)) AS (at, outcome)")
+        judged.selectExpr("_is_attack", "posexplode_outer(_outcomes) AS (at, outcome)")
+        .where("at IS NOT NULL")
         .selectExpr("*", f"if(at < {len(linear.margins)}, outcome, {leaf_alarm}) = 1 AS alarm")
         .groupBy("at")
         .agg(*figures)

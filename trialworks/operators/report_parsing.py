@@ -29,6 +29,7 @@ from trialworks.vocabulary import (
     LOGISTIC,
     MODELS,
     RESULT_KEY,
+    RUN_KEY,
     RUN_METRICS,
     SERIES_KEY,
     SUMMARY_CAPTIONS,
@@ -101,6 +102,23 @@ def reported_runs(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return current_runs(reported_log(lines, metrics), metrics, "line_no")
 
 
+def run_sections(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per run heading: its line as ``heading_no``, and each metric's last value or null."""
+    headings = RUN_HEADING | {"heading_no": f"if({IS_RUN_HEADING}, line_no, NULL)"}
+    wanted = f"({IS_RUN_HEADING} OR {states(metrics)})"
+    last_values = {
+        metric: f"max_by(value, line_no) FILTER (WHERE metric_no = {at} AND value IS NOT NULL)"
+        for at, metric in enumerate(metrics)
+    }
+    return (
+        under_headings(lines, headings, wanted, metric_no=position_in(metrics, _NAME), value=_VALUE)
+        .where("trial IS NOT NULL")
+        .selectExpr("*", _MODEL)
+        .groupBy(*RUN_KEY, "heading_no")
+        .agg(*named(**last_values))
+    )
+
+
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that parsing skips or overrides: bad_heading, bad_value or superseded."""
     reason = f"""CASE

@@ -68,6 +68,25 @@ def summarize(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
     return results.groupBy(*keys).agg(*figures)
 
 
+def combine_summaries(parts: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """What ``summarize`` gives for whole series, from what it gave for a bounded number of parts.
+
+    The variance is that within the parts plus that between them, so no large terms cancel.
+    """
+    series = f"OVER (PARTITION BY {', '.join(keys)})"
+    centre = f"try_divide(sum(n_trials * mean) {series}, sum(n_trials) {series})"
+    variance = "try_divide(sum(n_trials * (std * std + offset * offset)), sum(n_trials))"
+    figures = named(
+        n_trials="sum(n_trials)",
+        min_value="min(min_value)",
+        max_value="max(max_value)",
+        mean="max(centre)",
+        std=f"if(min(min_value) = max(max_value), 0D, sqrt({variance}))",
+    )
+    centred = parts.selectExpr("*", f"{centre} AS centre")
+    return centred.selectExpr("*", "mean - centre AS offset").groupBy(*keys).agg(*figures)
+
+
 def mean_by_model(runs: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
     """Each metric's mean over the trials, per experiment and model that has any of them."""
     means = named(**{metric: f"avg({metric})" for metric in metrics})

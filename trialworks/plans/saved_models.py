@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialworks.jobs.retraining import run_retraining
 from trialworks.jobs.scoring import score_with_linear_models, score_with_trees
 from trialworks.operators.model_checks import leaderboard, node_traffic
 from trialworks.operators.saved_models import LinearModels, Trees
@@ -37,3 +38,10 @@ def saved_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     linear = LinearModels.load(LINEAR_MODELS.read(spark, folder), CONNECTION_SCHEMA)
     trees = Trees.load(TREE_NODES.read(spark, folder), CONNECTION_SCHEMA)
     return leaderboard(linear, trees, CONNECTIONS.read(spark, folder))
+
+
+def retrained_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether retraining pays: new and saved models, ranked on the reviewed new records."""
+    inputs = (CONNECTIONS, NEW_CONNECTIONS, LINEAR_MODELS, TREE_NODES)
+    paths = [table.path_in(folder) for table in inputs]
+    return run_retraining(spark, *paths, new_work_folder(spark, "retraining"))

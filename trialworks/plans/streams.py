@@ -17,7 +17,7 @@ from trialworks.sources.catalog import (
     Table,
 )
 from trialworks.sources.folders import new_work_folder
-from trialworks.streaming import connections, experiments
+from trialworks.streaming import connections, experiments, reports
 from trialworks.streaming.runner import Stream
 
 
@@ -57,7 +57,7 @@ def stream_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_report_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's metric summary, kept current while the reports are being written."""
-    return experiments.track_report_summaries(_stream(spark, folder, REPORT_LINES))
+    return reports.track_report_summaries(_stream(spark, folder, REPORT_LINES))
 
 
 def _stream(spark: SparkSession, folder: str, table: Table) -> Stream:

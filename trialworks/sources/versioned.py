@@ -52,6 +52,11 @@ class VersionedTable:
         rows = self._scan(folders)
         return (rows if len(folders) == 1 else self.merge(rows)).where(self.visible)
 
+    def last_change(self) -> DataFrame:
+        """The rows that the newest version of an existing table brought, without any merging."""
+        folders = self._live_folders()
+        return self._scan(folders[-1:]).where(f"{VERSION} = {_version_after(folders) - 1}")
+
     def apply(self, change: DataFrame, version: int | None = None) -> bool:
         """Merge in a change that is itself merged already, such as one row per key.
 

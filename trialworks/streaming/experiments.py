@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
-from trialworks.operators.joins import with_keys_of
-from trialworks.operators.report_parsing import IS_RUN_HEADING, reported_results, states
-from trialworks.operators.results import summarize
-from trialworks.sources.catalog import PREDICTIONS, REPORT_LINES, RUN_METRICS_LOG
+from trialworks.operators.joins import RowFilter, keys_of
+from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
 from trialworks.streaming import tables
 from trialworks.streaming.runner import Stream
-from trialworks.vocabulary import QUALITY_METRICS, SIDE_KEY
+from trialworks.vocabulary import SIDE_KEY
 
 
 def track_metrics(stream: Stream) -> DataFrame:
@@ -28,7 +26,8 @@ def track_metrics(stream: Stream) -> DataFrame:
 
     def store(predictions: DataFrame, batch: int) -> None:
         cells.apply(confusion_cells(predictions, SIDE_KEY), batch)
-        metrics.apply(weighted_metrics(_touched(cells.read(), predictions), SIDE_KEY), batch)
+        touched = touched_by(predictions, batch)
+        metrics.apply(weighted_metrics(touched(cells.read()), SIDE_KEY), batch)
 
     stream.for_each_batch(stream.rows(PREDICTIONS), store)
     return metrics.read()
@@ -45,25 +44,14 @@ def track_results(stream: Stream) -> DataFrame:
     return results.read()
 
 
-def track_report_summaries(stream: Stream) -> DataFrame:
-    """Keep ``summary``, each model's metrics over the trials, as report lines arrive.
+def touched_by(arrived: DataFrame, batch: int) -> RowFilter:
+    """A filter that keeps at least the stored rows of the experiments in a batch.
 
-    A late heading changes the meaning of the lines after it. So the headings and metric
-    ``lines`` are stored, and the reports that a batch touches are summarised again.
+    It keeps or drops whole experiments, and working through further ones changes nothing.
     """
-    lines, summary = stream.table(tables.LINES), stream.table(tables.SUMMARY)
-
-    def store(arrived: DataFrame, batch: int) -> None:
-        lines.apply(arrived, batch)
-        reports = _touched(lines.read(), arrived)
-        summary.apply(summarize(reported_results(reports, QUALITY_METRICS)), batch)
-
-    relevant = stream.rows(REPORT_LINES).where(f"{IS_RUN_HEADING} OR {states(QUALITY_METRICS)}")
-    stream.for_each_batch(relevant, store)
-    return summary.read()
-
-
-def _touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least the stored rows of the batch's experiments. Redoing others changes nothing."""
-    touched = with_keys_of(stored, batch, "experiment_id")
-    return stored if touched is None else touched
+    if batch == 0:
+        return lambda stored: stored
+    if (exactly := keys_of(arrived, "experiment_id")) is not None:
+        return exactly
+    lowest, highest = arrived.selectExpr("min(experiment_id)", "max(experiment_id)").first()
+    return lambda stored: stored.where(f"experiment_id BETWEEN {lowest} AND {highest}")

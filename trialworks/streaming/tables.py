@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from trialworks.functions.numbers import is_finite
-from trialworks.operators.merge_rules import add_up, keep_all, keep_latest, replace_groups
+from trialworks.operators.merge_rules import add_up, keep_all, keep_latest
 from trialworks.sources.catalog import REPORT_LINES, RUN_METRICS_LOG
 from trialworks.sources.versioned import MergeRule, VersionedTable
-from trialworks.vocabulary import RESULT_KEY, SIDE_KEY
+from trialworks.vocabulary import QUALITY_METRICS, RESULT_KEY, RUN_KEY, SERIES_KEY, SIDE_KEY
 
 _SIDE_COLUMNS = "experiment_id long, trial long, model string, split string"
+_SERIES_COLUMNS = "experiment_id long, model string, metric string"
+_SUMMARY_COLUMNS = "n_trials long, min_value double, max_value double, mean double, std double"
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,22 @@ RESULTS = KeptTable(
 
 LINES = KeptTable("lines", REPORT_LINES.columns, keep_all())
 
+SECTIONS = KeptTable(
+    "sections",
+    "experiment_id long, trial long, model string, heading_no long, stretch long, "
+    + ", ".join(f"{metric} double" for metric in QUALITY_METRICS),
+    keep_latest([*RUN_KEY, "heading_no", "stretch"]),
+)
+
+STRETCHES = KeptTable(
+    "stretches",
+    f"{_SERIES_COLUMNS}, stretch long, {_SUMMARY_COLUMNS}",
+    keep_latest([*SERIES_KEY, "stretch"]),
+)
+
 SUMMARY = KeptTable(
     "summary",
-    "experiment_id long, model string, metric string, n_trials long,"
-    " min_value double, max_value double, mean double, std double",
-    replace_groups(["experiment_id"], spread_by="model"),
+    f"{_SERIES_COLUMNS}, {_SUMMARY_COLUMNS}",
+    keep_latest(SERIES_KEY),
+    visible="n_trials > 0",
 )
