@@ -41,7 +41,9 @@ def test_faulty_schema_files_are_refused(lines):
         RecordSchema.from_declarations(lines)
 
 
-def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [text.MAX_BROADCAST_SPLITS, 1])
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(text, "MAX_BROADCAST_SPLITS", max_broadcast)
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 121)]
     write_text(tmp_path / "a.csv", lines[:70])
     write_text(tmp_path / "b.csv", lines[70:110])

@@ -18,6 +18,8 @@ from trialworks.sources.tables import collect_bounded, materialize
 
 MAX_SCHEMA_LINES = 10_000
 MAX_LINES_PER_FILE = 20_000_000
+# A split is broadcast as four numbers. This many make 64 MB and stand for about 250 TB of text.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 FILE_AND_LINE = ("_metadata.file_path AS file_name", "value AS line")
 
@@ -104,13 +106,15 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
     How Spark splits files depends on the executors alive at that moment, so two scans need not
     agree. The scan is therefore stored before its splits are counted.
     """
-    lines = materialize(scanned)
-    split = ["file_name", "split_start"]
+    # The upper bits of a row_id name its task, so the hash only has to tell a few splits apart.
+    split = {"task": "shiftright(row_id, 33)", "split_hash": "xxhash64(file_name, split_start)"}
+    lines = materialize(scanned).select("*", *named(**split))
     so_far = "sum(n_lines) OVER (PARTITION BY document ORDER BY file_name, split_start)"
     shifts = (
-        lines.groupBy("document", *split)
+        lines.groupBy("document", "file_name", "split_start", *split)
         .agg(*named(n_lines="count(*)", last_row_id="max(row_id)"))
         .selectExpr(*split, f"{so_far} - last_row_id AS shift")
     )
-    shifted = lookup_join(lines, shifts, split, spread_by="shiftright(row_id, 20)")
+    spread_by = "shiftright(row_id, 20)"
+    shifted = lookup_join(lines, shifts, list(split), spread_by, MAX_BROADCAST_SPLITS)
     return shifted.selectExpr("document", "row_id + shift AS line_no", "file_name", "line")
