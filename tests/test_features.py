@@ -125,3 +125,11 @@ def test_the_two_commonest_labels_of_complete_records_become_the_classes(spark):
     assert LabelledRecords.among(history, schema).classes == ("z", "a")
     with pytest.raises(ValueError, match="two labels"):
         LabelledRecords.among(history.where("label = 'z'"), schema)
+
+
+def test_few_but_long_levels_stay_out_of_memory(spark, monkeypatch):
+    monkeypatch.setattr("trialworks.operators.levels.MAX_BYTES_IN_MEMORY", 100)
+    records = spark.range(3).selectExpr("id", "repeat(string(id), 50) AS long", "'x' AS short")
+    dictionary = levels.learn_levels(records, ["long", "short"])
+    assert dictionary.small == {"short"}
+    assert_rows(dictionary.index(records), [(0, 0, 0), (1, 1, 0), (2, 2, 0)])

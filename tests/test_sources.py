@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_rows, write_text
+from trialworks.functions.sql import one_of
+from trialworks.jobs.ingest import FILES_PER_LOAD
 from trialworks.operators.merge_rules import add_up, keep_latest, replace_groups
 from trialworks.schema import CONNECTION_SCHEMA, RecordSchema
 from trialworks.session import default_settings, map_concurrently
@@ -53,6 +55,16 @@ def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypa
     assert_rows(numbered.select("line_id", "line"), enumerate(lines, start=1))
 
 
+def test_a_filter_on_many_names_opens_no_other_file(spark, tmp_path):
+    write_text(tmp_path / "wanted lines.csv", ["a"])
+    (wanted,) = text.list_files(spark, str(tmp_path)).first()
+    # Deliberately corrupted for the test: reading this file would fail.
+    (tmp_path / "other.csv.gz").write_bytes(b"not gzip")
+    names = [wanted, *[f"{wanted}.{at}" for at in range(1, FILES_PER_LOAD)]]
+    lines = text.read_lines(spark, str(tmp_path)).where(one_of("file_name", names))
+    assert_rows(lines, [(wanted, "a")])
+
+
 def test_a_long_report_is_written_in_parts_that_read_back_in_order(spark, output):
     rows = [(7, line_no, f"text {line_no}") for line_no in range(1, 200)] + [(-2, 1, "")]
     text.write_reports(local_table(spark, rows[::-1], catalog.REPORT_LINES.columns), output, 50)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 Constant = str | int | float | None
 
-_NEEDS_NO_ESCAPE = re.compile(r"[A-Za-z0-9_ .:,-]*")
+_NEEDS_NO_ESCAPE = re.compile(r"[A-Za-z0-9_ .:,/=%-]*")
 
 
 def named(**expressions: str) -> list[Column]:

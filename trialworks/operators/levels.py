@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import literal, named, one_of, position_in, quoted
@@ -18,13 +18,16 @@ from trialworks.operators.ordered import with_range_blocks, with_running_totals
 from trialworks.operators.profiling import column_name, stack_columns
 from trialworks.operators.records import without_copies
 from trialworks.schema import ATTACK, LABEL
-from trialworks.sources.tables import collect_if_small, local_table, materialize
+from trialworks.sources.tables import local_table, materialize
 
 MAX_LEVELS_IN_MEMORY = 250_000
+MAX_BYTES_IN_MEMORY = 64_000_000
 
 # Up to here, searching a literal list that starts with the commonest levels beats a hash join.
 _MAX_INLINE_LEVELS = 256
+# How many levels, and how long ones, a filter may list as constants.
 _MAX_COMMON_LEVELS = 1000
+_MAX_COMMON_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,13 @@ class LevelLists:
 class LevelTable:
     """A dictionary of any size, with the methods of ``LevelLists``.
 
-    A column with more than ``max_broadcast`` levels is indexed by a salted join.
+    The levels of the ``small`` columns are broadcast; the others are indexed by a salted join.
     """
 
     ranked: DataFrame
     sizes: Mapping[str, int]
     with_nulls: frozenset[str]
-    max_broadcast: int
+    small: frozenset[str]
 
     def table(self, spark: SparkSession) -> DataFrame:
         return self.ranked.select("column_name", "level", "level_index")
@@ -98,7 +101,7 @@ class LevelTable:
         indexed = records
         for name, size in self.sizes.items():
             lookup = _levels_of(self.ranked, name)
-            if size <= self.max_broadcast:
+            if name in self.small:
                 joined = indexed.join(F.broadcast(lookup), name, "left")
             else:
                 joined = materialize(salted_left_join(indexed, lookup, [name], "struct(*)"))
@@ -134,19 +137,26 @@ def rank_levels(counts: DataFrame) -> DataFrame:
 def learn_levels(
     records: DataFrame, columns: Sequence[str], max_in_memory: int = MAX_LEVELS_IN_MEMORY
 ) -> LevelDictionary:
-    """Count all columns in one pass. The dictionary is held in memory only if it is small."""
+    """Count all columns in one pass. Levels go into memory only if they are few and short."""
     if not columns:
         return LevelLists({}, frozenset())
-    counts = level_counts(records, columns)
-    if (rows := collect_if_small(counts, max_in_memory)) is not None:
-        return LevelLists.from_counts(columns, rows)
-    counts = materialize(counts)
-    per_column = counts.groupBy("column_name").agg(F.count("level"), F.count("*")).collect()
+    counts = materialize(level_counts(records, columns))
+    extent = named(
+        n_levels="count(level)", n_values="count(*)", n_bytes="nvl(sum(octet_length(level)), 0)"
+    )
+    per_column = counts.groupBy("column_name").agg(*extent).collect()
+
+    def fit_in_memory(*extents: Row) -> bool:
+        are_few = sum(column.n_levels for column in extents) <= max_in_memory
+        return are_few and sum(column.n_bytes for column in extents) <= MAX_BYTES_IN_MEMORY
+
+    if fit_in_memory(*per_column):
+        return LevelLists.from_counts(columns, counts.collect())
     return LevelTable(
         materialize(rank_levels(counts)),
-        {name: n_levels for name, n_levels, _ in per_column},
-        frozenset(name for name, n_levels, n_values in per_column if n_values > n_levels),
-        max_in_memory,
+        {column.column_name: column.n_levels for column in per_column},
+        frozenset(column.column_name for column in per_column if column.n_values > column.n_levels),
+        frozenset(column.column_name for column in per_column if fit_in_memory(column)),
     )
 
 
@@ -186,7 +196,7 @@ def unseen_levels(history: DataFrame, arrivals: DataFrame, columns: Sequence[str
 
 def _has_uncommon_level(history: DataFrame, columns: Sequence[str]) -> str:
     """Whether a record has a level that is not among the commonest of the history."""
-    counts = level_counts(history, columns).where("level IS NOT NULL")
+    counts = level_counts(history, columns).where(f"octet_length(level) <= {_MAX_COMMON_BYTES}")
     common = {name: [] for name in columns}
     for name, level, _ in counts.orderBy(F.desc("n_rows")).take(_MAX_COMMON_LEVELS):
         common[name].append(level)

@@ -26,10 +26,13 @@ class KeptTable:
     columns: str
     merge: MergeRule
     visible: str = "true"
+    changes_per_snapshot: int = VersionedTable.changes_per_snapshot
 
     def open(self, spark: SparkSession, output: str) -> VersionedTable:
         path = f"{output}/{self.name}"
-        return VersionedTable(spark, path, self.columns, self.merge, self.visible)
+        return VersionedTable(
+            spark, path, self.columns, self.merge, self.visible, self.changes_per_snapshot
+        )
 
 
 HOURLY = KeptTable(
@@ -61,7 +64,8 @@ RESULTS = KeptTable(
     visible=is_finite("value"),
 )
 
-LINES = KeptTable("lines", REPORT_LINES.columns, keep_all())
+# Appended rows are read without merging, so a snapshot only serves to keep the folders few.
+LINES = KeptTable("lines", REPORT_LINES.columns, keep_all(), changes_per_snapshot=1000)
 
 SECTIONS = KeptTable(
     "sections",
