@@ -76,6 +76,11 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(spark, small_tables, p
     assert "probability" not in plan
 
 
+@pytest.mark.parametrize("query", [results.paired_t_test, results.metric_z_scores])
+def test_the_choice_of_metrics_reaches_the_scan(spark, small_tables, plan_of, query):
+    assert re.search(r"PushedFilters: .*In\(metric", plan_of(query(spark, small_tables)))
+
+
 @pytest.mark.parametrize(("kind", "table"), [(LinearModels, LINEAR_MODELS), (Trees, TREE_NODES)])
 def test_saved_models_score_without_a_join(spark, small_tables, plan_of, kind, table):
     models = kind.load(table.read(spark, small_tables), CONNECTION_SCHEMA)

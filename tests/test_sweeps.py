@@ -1,13 +1,15 @@
 """Sweeps over seeds: restarts, searches, verdicts and timings."""
 
 import math
+import threading
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.support import assert_rows, reviewed_records, write_text
-from trialworks.learning import holdout, selection, sizing
+from trialworks.learning import holdout, selection
 from trialworks.learning.classifiers import decision_tree, logistic_regression, score_examples
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
@@ -152,8 +154,28 @@ def test_steady_timings_leave_out_the_first_trial(few_records):
     assert timings[["encode_sec", "fit_sec", "score_sec"]].min(axis=None) > 0
 
 
-def test_only_fits_that_leave_cores_idle_are_merged_and_run_side_by_side(spark):
-    rows = spark.range(1000, numPartitions=50)
-    assert sizing.without_tiny_partitions(rows, 1000).rdd.getNumPartitions() == 1
-    assert sizing.without_tiny_partitions(rows, 10**12) is rows
-    assert sizing.room_for_fits(spark, 1000) > sizing.room_for_fits(spark, 10**12) == 1
+def test_fits_keep_the_scans_partitions_and_run_one_at_a_time(few_records, output, monkeypatch):
+    fit, seen = DecisionTreeClassifier.fit, []
+
+    def note_circumstances(learner, examples):
+        seen.append((examples.rdd.getNumPartitions(), threading.current_thread()))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", note_circumstances)
+    data = replace(few_records, records=few_records.records.repartition(16))
+    learners = {"shallow": decision_tree(1), "deeper": decision_tree(2)}
+    Sweep(data, "conn_id", learners, [1], output).run()
+    holdout.fit_and_assess(data, learners)
+    assert seen == [(16, threading.current_thread())] * 4
+
+
+def test_a_tree_stores_a_row_per_leaf_side_and_label(few_records, output):
+    sweep = Sweep(few_records, "conn_id", {"DT": decision_tree(2)}, [1], output, keep_scores=True)
+    counts = [row.n_rows for row in sweep.run().scores().collect()]
+    assert len(counts) <= 4 * 2 * 2 and sum(counts) == few_records.records.count()
+
+
+@pytest.mark.parametrize("limit", ["max_levels", "max_level_bytes"])
+def test_too_many_or_too_long_levels_are_refused(few_records, limit):
+    with pytest.raises(ValueError, match="too much for a model"):
+        replace(few_records, **{limit: 20}).learn_encoding()

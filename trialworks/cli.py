@@ -101,7 +101,9 @@ def _add_csv_jobs(add: AddCommand) -> None:
     sweep.add_argument("base_seed", type=int, help="the seed of the first trial")
     sweep.add_argument("--n-trials", type=_positive, default=N_TRIALS, help="default: %(default)s")
     sweep.add_argument("--run-store", help="a folder that keeps finished runs for a restart")
-    sweep.add_argument("--concurrent-fits", type=_positive, help="1 gives undisturbed fit times")
+    sweep.add_argument(
+        "--concurrent-fits", type=_positive, default=1, help="more is faster, but skews fit times"
+    )
     sweep.add_argument(
         "--report-raw-auc", action="store_true", help="rank by raw score instead of probability"
     )

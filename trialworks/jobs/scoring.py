@@ -7,13 +7,12 @@ dropped silently: they are written beside the result as the table ``set_aside``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import literal
-from trialworks.learning.classifiers import score_records, train
+from trialworks.functions.sql import literal, rows_of
+from trialworks.learning.classifiers import score, score_records, train
 from trialworks.learning.data import LabelledRecords
 from trialworks.operators.records import complete, incomplete, without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
@@ -47,16 +46,31 @@ def check_reloaded_models(
     Beside each score stands ``probability_fitted``, that of the model before it was saved.
     """
     fitted = train_and_save(history, learners, f"{output}/models")
-
-    def score_twice(name: str) -> DataFrame:
-        loaded = PipelineModel.load(f"{output}/models/{name}")
-        before = score_records(fitted[name], records.selectExpr("*", "struct(*) AS raw"), ["raw"])
-        again = before.selectExpr("raw.*", "probability AS probability_fitted")
-        keep = [f"{literal(name)} AS model", CONNECTION_KEY, LABEL, "probability_fitted"]
-        return without_copies(score_records(loaded, again, keep).drop("raw_score"), CONNECTION_KEY)
-
-    scores = map_concurrently(records.sparkSession, score_twice, fitted)
-    return write_table(reduce(DataFrame.union, scores), f"{output}/scores")
+    loaded = map_concurrently(
+        records.sparkSession, lambda name: PipelineModel.load(f"{output}/models/{name}"), fitted
+    )
+    # All models score in one pass. Each replaces the attributes, so a copy travels alongside.
+    scored, per_model = complete(records, CONNECTION_SCHEMA).selectExpr("struct(*) AS raw"), []
+    for at, (name, reloaded) in enumerate(zip(fitted, loaded, strict=True)):
+        for state, pipeline in ((f"fitted{at}", fitted[name]), (f"loaded{at}", reloaded)):
+            scored = score(pipeline, scored.selectExpr("raw.*", "*"), scored.columns).selectExpr(
+                *scored.columns, f"probability AS {state}", f"prediction AS {state}_prediction"
+            )
+        per_model.append(
+            {
+                "model": literal(name),
+                "probability_fitted": f"fitted{at}",
+                "probability": f"loaded{at}",
+                "prediction": f"loaded{at}_prediction",
+            }
+        )
+    wide = scored.selectExpr(f"raw.{CONNECTION_KEY}", f"raw.{LABEL}", "* EXCEPT (raw)")
+    scores = (
+        without_copies(wide, CONNECTION_KEY)
+        .selectExpr(CONNECTION_KEY, LABEL, rows_of(per_model))
+        .selectExpr("model", "* EXCEPT (model)")
+    )
+    return write_table(scores, f"{output}/scores")
 
 
 def score_with_pipeline(pipeline: PipelineModel, records: DataFrame, output: str) -> DataFrame:

@@ -42,7 +42,7 @@ def run_seed_sweep(
     base_seed: int = BASE_SEED,
     n_trials: int = N_TRIALS,
     run_store: str | None = None,
-    concurrent_fits: int | None = None,
+    concurrent_fits: int = 1,
     report_raw_auc: bool = False,
 ) -> DataFrame:
     """Train and evaluate both classifiers on seeded splits of a CSV, and write the report.
@@ -66,7 +66,7 @@ def run_seed_sweep(
     ).run(concurrent_fits=concurrent_fits)
 
     # From here on there are only a few rows per trial, however many records there were.
-    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES)
+    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES, weight="n_rows")
     evaluation = local_table(spark, sorted(sides.collect()), sides.schema)
     runtimes = sweep.runs().selectExpr(*_RUN, "'runtime_sec'", "fit_sec")
     auc = evaluation["roc_auc_raw" if report_raw_auc else "roc_auc"]

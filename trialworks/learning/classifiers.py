@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.features import FEATURES, TARGET
-from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.records import complete
 from trialworks.session import map_concurrently
 from trialworks.vocabulary import LOGISTIC, TREE
@@ -61,7 +60,6 @@ def train(data: LabelledRecords, learners: Mapping[str, Estimator]) -> dict[str,
             data.spark,
             lambda learner: PipelineModel([encoding.encoder, learner.fit(examples)]),
             learners.values(),
-            room_for_fits(data.spark, encoding.n_rows),
         )
     return dict(zip(learners, models, strict=True))
 

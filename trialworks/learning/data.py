@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from trialworks.functions.sql import named, one_of, quoted
 from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
-from trialworks.learning.sizing import without_tiny_partitions
 from trialworks.operators.levels import LevelLists, level_counts
 from trialworks.operators.records import complete
 from trialworks.schema import CONNECTION_CLASSES, CONNECTION_SCHEMA, LABEL, RecordSchema
 from trialworks.session import cached
-from trialworks.sources.tables import collect_bounded
 
 # Every level becomes a parameter of the model, and a model has to fit one machine.
 MAX_MODEL_LEVELS = 2_000_000
+MAX_MODEL_LEVEL_BYTES = 64_000_000
 
 
 class Encoding(NamedTuple):
-    """An encoder, and the number of records it was learned from."""
+    """An encoder, the number of records it was learned from, and perhaps a checksum of all."""
 
     encoder: FeatureEncoder
     n_rows: int
+    checksum: int = 0
 
     def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Any number of records as ``features`` and ``target``."""
@@ -34,18 +34,24 @@ class Encoding(NamedTuple):
 
     @contextmanager
     def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The records to train on, encoded, partitioned for ``n_rows`` and cached for a block."""
-        with cached(without_tiny_partitions(self.encode(records, keep), self.n_rows)) as rows:
+        """The records to train on, encoded in their own partitions and cached for a block."""
+        with cached(self.encode(records, keep)) as rows:
             yield rows
 
 
 @dataclass(frozen=True)
 class LabelledRecords:
-    """Complete records, each with one of the labels in ``classes``: those of class 0 and 1."""
+    """Complete records, each with one of the labels in ``classes``: those of class 0 and 1.
+
+    Training is refused if their levels are more than ``max_levels``, or longer in all than
+    ``max_level_bytes``.
+    """
 
     records: DataFrame
     schema: RecordSchema
     classes: tuple[str, ...]
+    max_levels: int = MAX_MODEL_LEVELS
+    max_level_bytes: int = MAX_MODEL_LEVEL_BYTES
 
     @classmethod
     def among(
@@ -67,13 +73,14 @@ class LabelledRecords:
     def spark(self) -> SparkSession:
         return self.records.sparkSession
 
-    def learn_encoding(self) -> Encoding:
-        return learn_encodings(self.records, self.schema, self.classes)[0]
+    def learn_encodings(
+        self, subsets: Sequence[str] = (), key: str | None = None
+    ) -> list[Encoding]:
+        limits = (self.max_levels, self.max_level_bytes)
+        return learn_encodings(self.records, self.schema, self.classes, subsets, key, *limits)
 
-    def checksum(self, key: str) -> int | None:
-        """A hash of all records with their unique key, whatever their order and file layout."""
-        fields = ", ".join(map(quoted, (key, *self.schema.columns)))
-        return self.records.selectExpr(f"bit_xor(xxhash64({fields}))").first()[0]
+    def learn_encoding(self) -> Encoding:
+        return self.learn_encodings()[0]
 
 
 def learn_encodings(
@@ -81,11 +88,25 @@ def learn_encodings(
     schema: RecordSchema,
     classes: Sequence[str] = (),
     subsets: Sequence[str] = (),
+    key: str | None = None,
+    max_levels: int = MAX_MODEL_LEVELS,
+    max_level_bytes: int = MAX_MODEL_LEVEL_BYTES,
 ) -> list[Encoding]:
-    """The encoding of all records, then that of each subset (a condition) alone, in one pass."""
+    """The encoding of all records, then that of each subset (a condition) alone, in one pass.
+
+    Given a ``key``, that pass also yields a checksum of all records, whatever their order.
+    """
     conditions = {f"_in_subset{at}": condition for at, condition in enumerate(subsets)}
-    counted = level_counts(records, [*schema.symbolic, LABEL], **conditions)
-    rows = collect_bounded(counted, MAX_MODEL_LEVELS, "levels to one-hot encode for a model")
+    # Twenty bits of each record's hash, so that the sum over trillions of records fits a long.
+    digest = f"hash({', '.join(map(quoted, (key, *schema.columns)))}) & 1048575" if key else "0"
+    counted = level_counts(records, [*schema.symbolic, LABEL], **conditions, _digest=digest)
+    with cached(counted):
+        extent = counted.selectExpr("count(*)", "nvl(sum(octet_length(level)), 0)")
+        n_levels, n_bytes = extent.first()
+        if n_levels > max_levels or n_bytes > max_level_bytes:
+            raise ValueError(f"{n_levels:,} levels of {n_bytes:,} bytes are too much for a model")
+        rows = counted.collect()
+    checksum = sum(row["_digest"] for row in rows if row.column_name == LABEL) % 2**63
     encodings = []
     for count in ("n_rows", *conditions):
         counts = [(row.column_name, row.level, row[count]) for row in rows]
@@ -93,7 +114,7 @@ def learn_encodings(
         if n_rows == 0:
             raise ValueError("there are no usable records to train on")
         levels = LevelLists.from_counts(schema.symbolic, counts)
-        encodings.append(Encoding(FeatureEncoder.of(schema, levels, classes), n_rows))
+        encodings.append(Encoding(FeatureEncoder.of(schema, levels, classes), n_rows, checksum))
     return encodings
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from trialworks.functions.sql import literal
 from trialworks.learning.classifiers import score_examples, timed
 from trialworks.learning.data import LabelledRecords
-from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.confusion import hard_roc_auc
 from trialworks.operators.roc import BY_PROBABILITY, roc_auc
 from trialworks.session import cached, map_concurrently
@@ -45,10 +44,12 @@ def fit_and_assess(
     test_records: DataFrame | None = None,
     assess_train: bool = True,
     rank_by: Mapping[str, str] = BY_PROBABILITY,
+    concurrent_fits: int = 1,
 ) -> dict[str, HoldoutRun]:
     """Everything is learned from ``data``; the test records must be usable by the same rules.
 
     Each side is encoded once for all learners, and all their scores are evaluated together.
+    A run's ``fit_sec`` is the time of its fit alone, unless ``concurrent_fits`` is raised.
     """
     encoding = data.learn_encoding()
     with ExitStack() as caches:
@@ -62,7 +63,7 @@ def fit_and_assess(
             data.spark,
             lambda name: (name, *timed(learners[name].fit, training)),
             learners,
-            room_for_fits(data.spark, encoding.n_rows),
+            concurrent_fits,
         )
         scores = [
             score_examples(model, examples, [f"{literal(name)} AS model", f"'{split}' AS split"])

@@ -15,7 +15,7 @@ from trialworks.learning.classifiers import decision_tree, logistic_regression,
 from trialworks.learning.components import logistic_on_components
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.holdout import fit_and_assess
-from trialworks.learning.sweep import Sweep
+from trialworks.learning.sweep import UNTIMED_FITS, Sweep
 from trialworks.operators.roc import roc_auc
 from trialworks.operators.significance import clear_winner, t_test
 from trialworks.sources.folders import new_work_folder
@@ -28,8 +28,9 @@ def search_penalty(
 ) -> DataFrame:
     """Mark the penalty with the best mean test AUC; of equally good ones, the larger."""
     learners = {str(at + 1): logistic_regression(penalty) for at, penalty in enumerate(penalties)}
-    sweep = _new_sweep(data, key, learners, seeds, keep_scores=True, sides=[TEST]).run()
-    areas = roc_auc(sweep.scores(), ["trial", "model"])
+    sweep = _new_sweep(data, key, learners, seeds, keep_scores=True, sides=[TEST])
+    sweep.run(concurrent_fits=UNTIMED_FITS)
+    areas = roc_auc(sweep.scores(), ["trial", "model"], weight="n_rows")
     runs = (
         sweep.runs()
         .join(areas, ["trial", "model"], "left")
@@ -52,7 +53,7 @@ def search_depth(
 ) -> DataFrame:
     """Mark the depth limit with the best mean test accuracy; of equally good ones, the smaller."""
     learners = {str(depth): decision_tree(depth) for depth in depths}
-    sweep = _new_sweep(data, key, learners, seeds).run()
+    sweep = _new_sweep(data, key, learners, seeds).run(concurrent_fits=UNTIMED_FITS)
     runs = sweep.runs().selectExpr(
         "int(model) AS max_depth",
         "trial",
@@ -80,7 +81,8 @@ def mark_best(runs: DataFrame, candidate: str, metric: str, on_ties: str) -> Dat
 
 def pick_winner(data: LabelledRecords, key: str, seeds: Sequence[int]) -> DataFrame:
     """Both classifiers' test accuracies per trial, with a paired t-test and its winner."""
-    sweep = _new_sweep(data, key, standard_learners(), seeds, sides=[TEST]).run()
+    sweep = _new_sweep(data, key, standard_learners(), seeds, sides=[TEST])
+    sweep.run(concurrent_fits=UNTIMED_FITS)
     accuracies = named(
         lr_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{LOGISTIC}')",
         dt_accuracy=f"max(test_accuracy) FILTER (WHERE model = '{TREE}')",
@@ -102,7 +104,7 @@ def compare_speed(data: LabelledRecords, key: str, seeds: Sequence[int]) -> Data
     The first trial also pays for warming up the JVMs, so the ``steady`` figures, medians per
     model, leave it out. ``fit_slowdown`` is the steady fit time relative to the faster model.
     """
-    sweep = _new_sweep(data, key, standard_learners(), seeds).run(concurrent_fits=1)
+    sweep = _new_sweep(data, key, standard_learners(), seeds).run()
     steady = [
         f"median(if(is_warm_up, NULL, {seconds})) OVER (PARTITION BY model) AS steady_{seconds}"
         for seconds in ("fit_sec", "score_sec")
@@ -122,8 +124,11 @@ def compare_scaling(data: LabelledRecords, test_records: DataFrame) -> DataFrame
         "unscaled": logistic_on_components(standardize=False),
         "scaled": logistic_on_components(standardize=True),
     }
+    runs = fit_and_assess(
+        data, learners, test_records, assess_train=False, concurrent_fits=UNTIMED_FITS
+    )
     rows = []
-    for variant, run in fit_and_assess(data, learners, test_records, assess_train=False).items():
+    for variant, run in runs.items():
         share = float(sum(run.model.stages[-2].explainedVariance))
         test = run.test
         rows.append((variant, run.train.n_rows, test.n_rows, share, test.accuracy, test.roc_auc))

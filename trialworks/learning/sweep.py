@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import literal, one_of
+from trialworks.functions.sql import literal, named, one_of
 from trialworks.learning.classifiers import score_examples, settings_of, timed
-from trialworks.learning.data import Encoding, LabelledRecords, learn_encodings
+from trialworks.learning.data import Encoding, LabelledRecords
 from trialworks.learning.inspection import model_figures
-from trialworks.learning.sizing import room_for_fits
 from trialworks.operators.splits import is_train, split_name
 from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
 from trialworks.sources.folders import child_names, publishing, write_small_file
 from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
 
+# How many fits run side by side in the jobs that don't report seconds, at any size of data.
+UNTIMED_FITS = 6
+
 RUN_COLUMNS = (
     "trial long, model string, settings string, records_checksum long, attempt int,"
     " n_usable long, n_test long, train_accuracy double, test_accuracy double,"
@@ -30,7 +32,7 @@ RUN_COLUMNS = (
 )
 SCORE_COLUMNS = (
     "trial long, model string, split string,"
-    " label int, raw_score double, probability double, prediction int"
+    " label int, raw_score double, probability double, prediction int, n_rows long"
 )
 
 
@@ -41,7 +43,7 @@ class Sweep:
     A run is a folder that appears atomically once the run is complete. So a sweep that was
     stopped goes on where it was when it is run again, and a finished one changes nothing. Runs
     that were stored for other records or settings are refused. A run scores the given
-    ``sides``, and with ``keep_scores`` it stores the scored records, for metrics beyond accuracy.
+    ``sides``, and with ``keep_scores`` it stores how often each score occurs, for further metrics.
     """
 
     data: LabelledRecords
@@ -58,33 +60,36 @@ class Sweep:
         due = [(seed, name) for seed in self.seeds for name in self.learners]
         return [run for run in due if _run_folder(*run) not in stored]
 
-    def run(self, max_runs: int | None = None, concurrent_fits: int | None = None) -> Sweep:
+    def run(
+        self,
+        max_runs: int | None = None,
+        concurrent_fits: int = 1,
+        after_trial: Callable[[int], None] | None = None,
+    ) -> Sweep:
         """Do the pending runs, or only the next ``max_runs`` of them.
 
         One pass learns every trial's encoding, each from its own train side. A trial is then
-        encoded once for all its learners. Fits run side by side while one alone would leave the
-        cluster idle, which lengthens their recorded seconds; ``concurrent_fits=1`` avoids that.
+        encoded once for all its learners, and ``after_trial`` is told its seed when they are done.
+        With ``concurrent_fits`` above 1, fits run side by side, first those that share a trial.
+        That uses idle cores, but their recorded seconds then include waiting for each other.
         """
-        data = self.data
-        checksum = data.checksum(self.key)
-        facts = {"records_checksum": checksum, "attempt": self._next_attempt(checksum)}
-        trials: dict[int, list[str]] = {}
+        data, trials = self.data, {}
         for seed, name in self.pending()[:max_runs]:
             trials.setdefault(seed, []).append(name)
-        if not trials:
-            return self
         train_sides = [is_train(self.key, seed) for seed in trials]
-        whole, *per_trial = learn_encodings(data.records, data.schema, data.classes, train_sides)
+        whole, *per_trial = data.learn_encodings(train_sides, self.key)
         encodings = dict(zip(trials, per_trial, strict=True))
-        facts["n_usable"] = whole.n_rows
-        room = concurrent_fits or room_for_fits(data.spark, whole.n_rows)
-        room_per_trial = max(1, room // len(trials))
+        facts = {"records_checksum": whole.checksum, "n_usable": whole.n_rows}
+        facts["attempt"] = self._next_attempt(whole.checksum)
+        fits_per_trial = min(concurrent_fits, len(self.learners))
 
         def run_trial(seed: int) -> None:
-            self._run_trial(seed, encodings[seed], trials[seed], facts, room_per_trial)
+            self._run_trial(seed, encodings[seed], trials[seed], facts, fits_per_trial)
+            if after_trial:
+                after_trial(seed)
 
         with default_settings(data.spark, WIDE_ROW_SETTINGS):
-            map_concurrently(data.spark, run_trial, trials, room)
+            map_concurrently(data.spark, run_trial, trials, concurrent_fits // fits_per_trial)
         return self
 
     def runs(self) -> DataFrame:
@@ -92,7 +97,7 @@ class Sweep:
         return self.data.spark.read.schema(RUN_COLUMNS).json(self._stored("run.json"))
 
     def scores(self) -> DataFrame:
-        """The ``SCORE_COLUMNS`` of every record in every stored run."""
+        """The ``SCORE_COLUMNS`` of every stored run: a row for all its records that score alike."""
         return self.data.spark.read.schema(SCORE_COLUMNS).parquet(*self._stored("scores"))
 
     def _stored(self, part: str) -> list[str]:
@@ -101,7 +106,7 @@ class Sweep:
         folders = child_names(self.data.spark, self.path)
         return [f"{self.path}/{folder}/{part}" for folder in folders if folder in own]
 
-    def _next_attempt(self, checksum: int | None) -> int:
+    def _next_attempt(self, checksum: int) -> int:
         """The number of this attempt, provided that the stored runs belong to this sweep."""
         if not self._stored("run.json"):
             return 1
@@ -141,13 +146,16 @@ class Sweep:
             write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))
 
     def _assess(self, scores: DataFrame, folder: str) -> dict[str, float | None]:
+        counts = scores.selectExpr("*", "1 AS n_rows")
         if self.keep_scores:
-            scores = write_table(scores, f"{folder}/scores")
+            alike = scores.groupBy(scores.columns).agg(*named(n_rows="count(*)"))
+            counts = write_table(alike, f"{folder}/scores")
         accuracies = [
-            f"avg(int(label = prediction)) FILTER (WHERE split = '{split}') AS {split}_accuracy"
+            f"try_divide(sum(if(split = '{split}' AND label = prediction, n_rows, 0)),"
+            f" sum(if(split = '{split}', n_rows, 0))) AS {split}_accuracy"
             for split in SPLITS
         ]
-        return scores.selectExpr(*accuracies).first().asDict()
+        return counts.selectExpr(*accuracies).first().asDict()
 
 
 def _run_folder(seed: int, name: str) -> str:

@@ -17,14 +17,17 @@ IS_CLASSIFIED = "label IS NOT NULL AND prediction IS NOT NULL"
 IS_TWO_CLASS = "label IN (0, 1) AND prediction IN (0, 1)"
 
 
-def confusion_cells(scored: DataFrame, keys: Sequence[str], all_groups: bool = False) -> DataFrame:
+def confusion_cells(
+    scored: DataFrame, keys: Sequence[str], all_groups: bool = False, weight: str = "1"
+) -> DataFrame:
     """``n_rows`` per group, label and prediction, over the rows that have both.
 
     With ``all_groups`` the other rows leave cells of 0 rows, so that no group goes missing.
+    A row stands for ``weight`` records.
     """
     rows = scored if all_groups else scored.where(IS_CLASSIFIED)
     cells = rows.groupBy(*keys, "label", "prediction")
-    return cells.agg(*named(n_rows=f"count_if({IS_CLASSIFIED})"))
+    return cells.agg(*named(n_rows=f"sum(if({IS_CLASSIFIED}, {weight}, 0))"))
 
 
 def with_label_shares(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

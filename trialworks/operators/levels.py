@@ -112,14 +112,14 @@ class LevelTable:
 LevelDictionary = LevelLists | LevelTable
 
 
-def level_counts(records: DataFrame, columns: Sequence[str], **subsets: str) -> DataFrame:
+def level_counts(records: DataFrame, columns: Sequence[str], **amounts: str) -> DataFrame:
     """``column_name, level, n_rows``, including a null level for each column that has nulls.
 
-    Each of the ``subsets``, a condition on the records, adds a count under its own name.
+    Each of the ``amounts``, a condition or a small whole number, is summed under its own name.
     """
-    counts = {"n_rows": "count(*)"} | {name: f"count_if({name})" for name in subsets}
+    counts = {"n_rows": "count(*)"} | {name: f"sum(nvl(int({name}), 0))" for name in amounts}
     return (
-        stack_columns(records.select("*", *named(**subsets)), columns, keep=list(subsets))
+        stack_columns(records.select("*", *named(**amounts)), columns, keep=list(amounts))
         .groupBy("column_no", "value")
         .agg(*named(**counts))
         .selectExpr(f"{column_name(columns)} AS column_name", "value AS level", *counts)

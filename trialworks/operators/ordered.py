@@ -115,20 +115,20 @@ def carry_forward(
 
 
 def rank_statistics(
-    rows: DataFrame, keys: Sequence[str], score: str, is_positive: str
+    rows: DataFrame, keys: Sequence[str], score: str, is_positive: str, weight: str = "1"
 ) -> DataFrame:
     """How a finite score orders two kinds of rows, exactly and per group.
 
     Gives ``n_positive``, ``n_negative``, ``n_neither`` (rows where ``is_positive`` is null;
     they are not ranked), ``wins`` (pairs in which the positive row scores higher, ties counting
     half) and ``tie_term`` (the sum of t^3 - t over the sizes t of all ties). Pairs are counted
-    from running totals and never formed.
+    from running totals and never formed. A row counts ``weight`` times.
     """
     ties = rows.groupBy(*keys, score).agg(
         *named(
-            n_positive=f"count_if({is_positive})",
-            n_negative=f"count_if(NOT ({is_positive}))",
-            n_neither=f"count_if(({is_positive}) IS NULL)",
+            n_positive=f"sum(if({is_positive}, {weight}, 0))",
+            n_negative=f"sum(if(NOT ({is_positive}), {weight}, 0))",
+            n_neither=f"sum(if(({is_positive}) IS NULL, {weight}, 0))",
         )
     )
     size = "double(n_positive + n_negative)"

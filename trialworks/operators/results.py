@@ -108,8 +108,9 @@ def pair_models(log: DataFrame, order: str = "entry_id") -> DataFrame:
         {"metric": literal(name), "dt_value": f"{TREE}_{name}", "lr_value": f"{LOGISTIC}_{name}"}
         for name in QUALITY_METRICS
     )
+    relevant = only_metrics(log, QUALITY_METRICS).where(one_of("model", MODELS))
     return (
-        _fold_entries(log, QUALITY_METRICS, ["experiment_id", "trial"], entries, order)
+        _fold_entries(relevant, QUALITY_METRICS, ["experiment_id", "trial"], entries, order)
         .selectExpr("experiment_id", "trial", pairs)
         .selectExpr("experiment_id", "metric", "trial", "dt_value", "lr_value")
         .selectExpr("*", "dt_value - lr_value AS difference")

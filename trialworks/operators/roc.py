@@ -23,16 +23,22 @@ def rankable(scored: DataFrame, scores: Iterable[str] = ("probability",)) -> Dat
 
 
 def roc_auc(
-    scored: DataFrame, keys: Sequence[str], scores: Mapping[str, str] = BY_PROBABILITY
+    scored: DataFrame,
+    keys: Sequence[str],
+    scores: Mapping[str, str] = BY_PROBABILITY,
+    weight: str = "1",
 ) -> DataFrame:
-    """The exact AUC per group, null without both classes. ``scores`` maps output to input names."""
+    """The exact AUC per group, null without both classes.
+
+    ``scores`` maps output to input names, and a row stands for ``weight`` records.
+    """
     stacked = rankable(scored, scores.values()).selectExpr(
-        *keys, "label", f"posexplode({array(scores.values())}) AS (score_no, score)"
+        "*", f"posexplode({array(scores.values())}) AS (score_no, _score)"
     )
     area = "try_divide(wins, double(n_positive) * n_negative)"
     areas = {name: f"max({area}) FILTER (WHERE score_no = {at})" for at, name in enumerate(scores)}
     return (
-        rank_statistics(stacked, [*keys, "score_no"], "score", "label = 1")
+        rank_statistics(stacked, [*keys, "score_no"], "_score", "label = 1", weight)
         .groupBy(*keys)
         .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", **areas))
     )

@@ -78,7 +78,7 @@ def train_test_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that stopped or damaged sweeps still owe: the work list for a restart."""
-    return results.owed_runs(_runs(spark, folder, RUN_METRICS))
+    return results.owed_runs(results.current_runs(_log(spark, folder), RUN_METRICS))
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,4 +86,4 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:
-    return results.current_runs(_log(spark, folder), metrics)
+    return results.current_runs(results.only_metrics(_log(spark, folder), metrics), metrics)

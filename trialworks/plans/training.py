@@ -17,7 +17,7 @@ from trialworks.learning.classifiers import (
 )
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.holdout import fit_and_assess
-from trialworks.learning.sweep import Sweep
+from trialworks.learning.sweep import UNTIMED_FITS, Sweep
 from trialworks.operators.records import without_copies
 from trialworks.operators.splits import trial_seeds
 from trialworks.plans.inputs import csv_paths, file_pair
@@ -52,8 +52,8 @@ def seed_sweep_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A ten-seed sweep done in two attempts; the second finds the stored runs and skips them."""
     history, store = _history(spark, folder), new_work_folder(spark, "sweep")
     sweep = Sweep(history, CONNECTION_KEY, standard_learners(), trial_seeds(), store)
-    sweep.run(max_runs=RUNS_BEFORE_STOP)
-    sweep.run()
+    sweep.run(max_runs=RUNS_BEFORE_STOP, concurrent_fits=UNTIMED_FITS)
+    sweep.run(concurrent_fits=UNTIMED_FITS)
     return sweep.runs().select("trial", "model", "attempt", "n_usable", "n_test", "test_accuracy")
 
 
