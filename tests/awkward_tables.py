@@ -12,10 +12,14 @@ from trialworks.vocabulary import RUN_METRICS
 
 FIXED_TABLES = ("attribute_lines", "linear_models", "tree_nodes")
 
-LEVELS = ["", " ", "Web", "it's", 'say "hi"', "back\\slash", "${x}", "__unknown", "ｚ", "😀", None]
+LEVELS = [
+    *["", " ", "Web", "it's", 'say "hi"', "back\\slash", "${x}", "__unknown", "ｚ", "😀"],
+    *["\ufffeweb", None],
+]
 NUMBER_TEXTS = [
     *["1e3", "-1.5E-2", "+.5", "5.", " 7 ", "007", "-0", "1" * 19, "1e-999", ""],
     *["1e999", ".", "-", "1e", "1d", "0x1p3", "NaN", "Inf", " ", "\t1", "1 2", "１", "1\n"],
+    "9" * 400,
 ]
 # A time that the test session's zone skips when it changes to summer time.
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)

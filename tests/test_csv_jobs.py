@@ -11,10 +11,12 @@ from tests.support import assert_rows, read_pandas, write_text
 from trialworks.jobs import holdout, ingest
 from trialworks.jobs.seed_sweep import run_seed_sweep
 from trialworks.operators import coefficients, report_parsing
+from trialworks.operators.csv_lines import LineLayout, parse_lines, rejected_lines
 from trialworks.operators.evaluation import as_results
 from trialworks.plans import records, training
 from trialworks.plans.inputs import csv_paths
-from trialworks.schema import CONNECTION_SCHEMA
+from trialworks.schema import CONNECTION_SCHEMA, RecordSchema
+from trialworks.sources.tables import local_table
 from trialworks.sources.text import read_reports
 from trialworks.vocabulary import QUALITY_METRICS, RUN_METRICS
 
@@ -140,17 +142,43 @@ def test_a_repeated_ingest_loads_only_new_files(spark, tmp_path, output):
         assert ingest.run_ingest(spark, str(data), schema, output).count() == 2
     write_text(data / "second.csv", [', "y",'])
     accepted = ingest.run_ingest(spark, str(data), schema, output).drop("file_name")
-    assert_rows(accepted, [(1.0, "x", "attack"), (1.0, "x", "attack"), (None, ' "y"', None)])
+    repeated = [(line_id, 1.0, "x", "attack") for line_id in (1, 2)]
+    assert_rows(accepted, [*repeated, (1, None, ' "y"', None)])
 
     store = ingest.RecordStore(spark, output)
     assert store.loads() == [0, 1]
     assert_rows(
         store.quarantined().drop("file_name"),
-        [("bad_number", 3, "size", "?,x,normal"), ("field_count", 1, None, "cut")],
+        [(3, "bad_number", 3, "size", "?,x,normal"), (4, "field_count", 1, None, "cut")],
     )
     assert_rows(store.tally().drop("file_name"), [(4, 1, 1, 2, 2), (1, 0, 0, 1, 0)])
 
 
+def test_a_loaded_file_that_has_grown_is_refused(spark, tmp_path, output):
+    schema, data = write_text(tmp_path / "schema", SHORT_SCHEMA), tmp_path / "data.csv"
+    ingest.run_ingest(spark, write_text(data, ["1,x,attack"]), schema, output)
+    with pytest.raises(ValueError, match="loaded with 11 bytes, but now has 33"):
+        ingest.run_ingest(spark, write_text(data, ["1,x,attack"] * 3), schema, output)
+
+
+def test_an_overflowing_number_is_rejected_and_no_character_acts_as_a_quote(spark):
+    texts = ["9" * 400 + ",x,a", "1" + "0" * 30 + ",x,a", "2,￾web,b"]
+    lines = local_table(spark, enumerate(texts), "line_id long, line string")
+    layout = LineLayout(RecordSchema.from_declarations(SHORT_SCHEMA))
+    assert_rows(parse_lines(lines, layout), [(1, 1e30, "x", "a"), (2, 2.0, "￾web", "b")])
+    assert_rows(rejected_lines(lines, layout), [(0, "bad_number", 3, "size", texts[0])])
+
+
+def test_quotes_are_honoured_on_request(spark, tmp_path, output):
+    lines = [r'7,"1","a,\"b\" \\",""', '8,2,half"way,"open', '9,"1,5",x,a', '10,"1,x",a']
+    paths = write_text(tmp_path / "data", lines), write_text(tmp_path / "schema", SHORT_SCHEMA)
+    accepted = ingest.run_ingest(spark, *paths, output, quoting=True, stated_ids=True)
+    expected = [(7, 1.0, 'a,"b" \\', None), (8, 2.0, 'half"way', '"open')]
+    assert_rows(accepted.drop("file_name"), expected)
+    rejected = ingest.RecordStore(spark, output).quarantined().select("line_id", "reason")
+    assert_rows(rejected, [(9, "bad_number"), (10, "field_count")])
+
+
 def test_a_load_that_loses_lines_is_not_published(spark, tmp_path, output, monkeypatch):
     reject = ingest.rejected_lines
     monkeypatch.setattr(ingest, "rejected_lines", lambda *arguments: reject(*arguments).limit(0))
@@ -168,7 +196,7 @@ def test_a_stopped_ingest_keeps_its_loads_and_never_opens_their_files_again(
     paths = [data / f"día {size} 100%.csv.gz" for size in range(3)]
     contents = [gzip.compress(f"{size},x,attack".encode()) for size in range(3)]
     # Deliberately corrupted for the test: reading a file with this content fails.
-    damaged = b"not gzip"
+    damaged = b"not gzip".ljust(len(contents[0]))
 
     def ingest_files(*stored):
         for path, content in zip(paths, stored, strict=True):
@@ -189,7 +217,8 @@ def test_an_archive_is_loaded_once_and_empty_files_give_an_empty_table(
     assert first.count() == again.count() > 0
     empty, schema = write_text(tmp_path / "empty", []), write_text(tmp_path / "kinds", SHORT_SCHEMA)
     nothing = ingest.run_ingest(spark, empty, schema, str(tmp_path / "nothing"))
-    assert nothing.isEmpty() and nothing.columns == ["file_name", "size", "kind", "label"]
+    assert nothing.isEmpty()
+    assert nothing.columns == ["line_id", "file_name", "size", "kind", "label"]
 
 
 def test_the_sweep_can_report_the_auc_of_raw_scores(spark, files, output):

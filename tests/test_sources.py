@@ -1,6 +1,7 @@
 """Text files, atomic folders, versioned tables and the session helpers."""
 
 import gzip
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,18 +58,28 @@ def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypa
 
 def test_a_filter_on_many_names_opens_no_other_file(spark, tmp_path):
     write_text(tmp_path / "wanted lines.csv", ["a"])
-    (wanted,) = text.list_files(spark, str(tmp_path)).first()
+    wanted = text.list_files(spark, str(tmp_path)).first().file_name
     # Deliberately corrupted for the test: reading this file would fail.
     (tmp_path / "other.csv.gz").write_bytes(b"not gzip")
     names = [wanted, *[f"{wanted}.{at}" for at in range(1, FILES_PER_LOAD)]]
     lines = text.read_lines(spark, str(tmp_path)).where(one_of("file_name", names))
-    assert_rows(lines, [(wanted, "a")])
+    assert_rows(text.with_line_ids(lines), [(1, wanted, "a")])
 
 
-def test_a_long_report_is_written_in_parts_that_read_back_in_order(spark, output):
+def test_the_keys_of_lines_do_not_depend_on_the_names_of_their_files(spark, tmp_path):
+    for folder, (one, other) in {"before": "ab", "after": "ba"}.items():
+        write_text(tmp_path / folder / one, ["same", "same", "third"])
+        write_text(tmp_path / folder / other, ["fourth"])
+    before = text.read_keyed_lines(spark, str(tmp_path / "before")).collect()
+    assert len({row.line_id for row in before}) == 4
+    assert_rows(text.read_keyed_lines(spark, str(tmp_path / "after")), before)
+
+
+def test_a_long_report_is_written_in_parts_that_end_as_one_ordered_file(spark, output):
     rows = [(7, line_no, f"text {line_no}") for line_no in range(1, 200)] + [(-2, 1, "")]
     text.write_reports(local_table(spark, rows[::-1], catalog.REPORT_LINES.columns), output, 50)
-    assert len(list(Path(output, "experiment_id=7").glob("part-*"))) > 1
+    (joined,) = Path(output, "experiment_id=7").glob("part-*")
+    assert joined.read_text().splitlines() == [line for _, _, line in rows[:-1]]
     assert_rows(text.read_reports(spark, output), rows)
 
 
@@ -97,10 +108,13 @@ def test_an_existing_folder_is_refused_and_never_removed(spark, output, tmp_path
     assert [path.read_text() for path in tmp_path.glob("_replaced-*/precious")] == ["kept\n"]
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+def test_a_cluster_has_to_name_its_shared_folder(tmp_path):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.new_work_folder(cluster, "table")
+    context.getCheckpointDir = lambda: str(tmp_path)
+    assert Path(folders.new_work_folder(cluster, "table")).is_relative_to(tmp_path)
 
 
 def test_work_folders_lie_in_the_shared_folder(tmp_path):
@@ -141,6 +155,15 @@ def test_default_settings_give_way_to_the_session_and_leave_no_trace(spark):
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("8", None)
 
 
+def test_a_supplied_setting_stays_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as later:
+        with default_settings(spark, {name: "99"}):
+            later.enter_context(default_settings(spark, {name: "99"}))
+        assert spark.conf.get(name) == "99"
+    assert spark.conf.get(name, None) is None
+
+
 def test_concurrent_work_keeps_its_order_and_raises_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -81,8 +81,8 @@ def test_ingest_starts_on_an_empty_folder_and_takes_text_files(spark, tmp_path,
     write_text(inbox / "lines.csv", ["1,attack", "?,normal", ""])
     assert_rows(connections.ingest_lines(stream, schema).drop("file_name"), [(3, 1, 1, 1, 1)])
     store = RecordStore(spark, output)
-    assert_rows(store.accepted().drop("file_name"), [(1.0, "attack")])
-    assert_rows(store.quarantined().select("line"), [("?,normal",), ("",)])
+    assert_rows(store.accepted().drop("file_name"), [(1, 1.0, "attack")])
+    assert_rows(store.quarantined().select("line_id", "line"), [(2, "?,normal"), (3, "")])
 
 
 def test_only_the_records_that_raised_an_alert_are_remembered(spark, folder, output):

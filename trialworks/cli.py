@@ -119,6 +119,8 @@ def _add_csv_jobs(add: AddCommand) -> None:
         default=ingest.FILES_PER_LOAD,
         help="how many files are published together; default: %(default)s",
     )
+    load.add_argument("--quoting", action="store_true", help="honour double quotes around fields")
+    load.add_argument("--stated-ids", action="store_true", help="each line starts with its id")
     for name, job, purpose in (
         ("tree-holdout", holdout.run_tree_holdout, "evaluate one decision tree"),
         ("logistic-variants", holdout.run_logistic_variants, "compare three kinds of features"),

@@ -22,7 +22,7 @@ from trialworks.operators.field_types import commonest_field_count, text_fields_
 from trialworks.operators.roc import BY_BOTH_SCORES
 from trialworks.sources.folders import publishing, require_absent
 from trialworks.sources.tables import local_table, publish_tables
-from trialworks.sources.text import read_lines
+from trialworks.sources.text import read_lines, read_numbered_lines
 from trialworks.vocabulary import BASELINE, NORMALISED, PCA, TEST, TRAIN, TREE_RESULTS
 
 # The fields, counted from 0, that these files hold but that no model uses.
@@ -40,10 +40,11 @@ class FilePair:
     n_fields: int | None = None
     unused_fields: Collection[int] = UNUSED_FIELDS
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, int]:
+    def read(self, spark: SparkSession, numbered: bool = False) -> tuple[DataFrame, DataFrame, int]:
         """The training lines, the test lines, and the number of fields that a line must have."""
-        train = read_lines(spark, self.train_path).drop("file_name")
-        test = read_lines(spark, self.test_path).drop("file_name")
+        read = read_numbered_lines if numbered else read_lines
+        train = read(spark, self.train_path).drop("file_name", "split_start")
+        test = read(spark, self.test_path).drop("file_name", "split_start")
         return train, test, self.n_fields or commonest_field_count(train)
 
 
@@ -69,7 +70,7 @@ def prepare_pair(
 
     Lines with an empty field, or with anything but a number outside ``text_fields``, are dropped.
     """
-    train_lines, test_lines, n_fields = pair.read(spark)
+    train_lines, test_lines, n_fields = pair.read(spark, numbered=True)
     layout = LineLayout.by_position(n_fields, pair.unused_fields, text_fields)
     train, test = publish_tables(
         spark, output, train=parse_lines(train_lines, layout), test=parse_lines(test_lines, layout)

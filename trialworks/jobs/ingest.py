@@ -14,13 +14,14 @@ from trialworks.operators.csv_lines import (
     LineLayout,
     parse_lines,
     rejected_lines,
+    with_stated_ids,
 )
 from trialworks.operators.joins import lookup_join, merge_join
 from trialworks.operators.merge_rules import add_up
-from trialworks.schema import ATTACK, LABEL, RecordSchema
+from trialworks.schema import ATTACK, LABEL
 from trialworks.sources.folders import child_names, publishing
 from trialworks.sources.tables import local_table, materialize, write_table, write_tables
-from trialworks.sources.text import is_archive, list_files, read_lines, read_schema
+from trialworks.sources.text import is_archive, list_files, read_lines, read_schema, with_line_ids
 
 FILES_PER_LOAD = 10_000
 
@@ -32,6 +33,7 @@ _TALLY = {
     "n_attack": "count_if(is_attack)",
 }
 _TALLY_COLUMNS = ", ".join(["file_name string", *[f"{name} long" for name in _TALLY]])
+_SIZE_COLUMNS = "file_name string, size long"
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,16 @@ class RecordStore:
         names = child_names(self.spark, self.path, "load-*")
         return [int(name.removeprefix("load-")) for name in names]
 
-    def load(self, lines: DataFrame, schema: RecordSchema, number: int) -> None:
-        """Store ``file_name, line`` as the load of that number, unless it exists."""
+    def load(
+        self, lines: DataFrame, layout: LineLayout, number: int, sizes: DataFrame | None = None
+    ) -> None:
+        """Store whole files' lines, and any ``sizes`` of theirs, as that load unless it exists."""
         if number in self.loads():
             return
-        layout = LineLayout(schema)
+        lines = with_line_ids(lines)
         with publishing(self.spark, f"{self.path}/load-{number:012d}") as staging:
+            if sizes is not None:
+                write_table(sizes.coalesce(1), f"{staging}/sizes")
             accepted, rejected = write_tables(
                 self.spark,
                 staging,
@@ -78,6 +84,12 @@ class RecordStore:
         tallies = self.spark.read.schema(_TALLY_COLUMNS).parquet(f"{self.path}/load-*/tally")
         return add_up(["file_name"])(tallies)
 
+    def sizes(self) -> DataFrame:
+        """The bytes that each text file had when it was loaded, where they were noted."""
+        if not child_names(self.spark, self.path, "load-*/sizes"):
+            return local_table(self.spark, [], _SIZE_COLUMNS)
+        return self.spark.read.schema(_SIZE_COLUMNS).parquet(f"{self.path}/load-*/sizes")
+
 
 def run_ingest(
     spark: SparkSession,
@@ -85,50 +97,70 @@ def run_ingest(
     schema_path: str,
     output: str,
     files_per_load: int = FILES_PER_LOAD,
+    quoting: bool = False,
+    stated_ids: bool = False,
 ) -> DataFrame:
     """Load the CSV files that the output doesn't hold yet, and return all accepted records.
 
-    A file is known by its name, so a rerun neither reads it again nor adds a second copy. A job
-    that is stopped keeps the loads it has finished. An archive of lines makes a single load.
+    A file is known by its name, so a rerun neither reads it again nor adds a second copy; if its
+    size has changed since, the job refuses to run. A job that is stopped keeps the loads it has
+    finished. An archive of lines makes a single load. ``quoting`` honours double quotes. A line's
+    ``line_id`` is its number within its file, or with ``stated_ids`` its first field.
     """
     store = RecordStore(spark, output)
-    schema, lines = read_schema(spark, schema_path), read_lines(spark, data_path)
-    if is_archive(data_path):
+    layout = LineLayout(read_schema(spark, schema_path), quoting=quoting)
+    # Sizes are listed before lines are, so a file that grows meanwhile is noticed next time.
+    files = None if is_archive(data_path) else list_files(spark, data_path)
+    lines = read_lines(spark, data_path)
+    if stated_ids:
+        lines = with_stated_ids(lines)
+    if files is None:
         portions = _new_archived_lines(lines, store)
     else:
-        portions = _lines_of_new_files(lines, list_files(spark, data_path), store, files_per_load)
-    for number, portion in enumerate(portions, start=max(store.loads(), default=-1) + 1):
-        store.load(portion, schema, number)
+        portions = _lines_of_new_files(lines, files, store, files_per_load)
+    for number, (portion, sizes) in enumerate(portions, start=max(store.loads(), default=-1) + 1):
+        store.load(portion, layout, number, sizes)
     if not store.loads():
         # All files are empty. An empty load gives the tables their columns.
-        store.load(lines, schema, 0)
+        store.load(lines, layout, 0)
     return store.accepted()
 
 
 def run_quarantine(spark: SparkSession, data_path: str, schema_path: str, output: str) -> DataFrame:
-    """Write only the CSV lines that don't fit the schema, each with its reason."""
+    """Write only the CSV lines that don't fit the schema, each with its place and its reason."""
     layout = LineLayout(read_schema(spark, schema_path))
-    return write_table(rejected_lines(read_lines(spark, data_path), layout), output)
+    return write_table(rejected_lines(with_line_ids(read_lines(spark, data_path)), layout), output)
 
 
 def _lines_of_new_files(
     lines: DataFrame, files: DataFrame, store: RecordStore, files_per_load: int
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The new files in portions. Spark applies a filter on the name before it opens a file."""
-    new_files = materialize(merge_join(files, store.tally(), ["file_name"], "left_anti"))
-    remaining = new_files
-    while names := [row.file_name for row in remaining.orderBy("file_name").take(files_per_load)]:
-        yield lines.where(one_of("file_name", names))
+    if store.loads():
+        _refuse_changes(files, store.sizes(), "bytes")
+    remaining = new_files = materialize(merge_join(files, store.tally(), ["file_name"], "anti"))
+    while portion := remaining.orderBy("file_name").take(files_per_load):
+        names = [file.file_name for file in portion]
+        sizes = local_table(store.spark, portion, _SIZE_COLUMNS)
+        yield lines.where(one_of("file_name", names)), sizes
         remaining = new_files.where(f"file_name > {literal(names[-1])}")
 
 
-def _new_archived_lines(lines: DataFrame, store: RecordStore) -> list[DataFrame]:
+def _new_archived_lines(lines: DataFrame, store: RecordStore) -> list[tuple[DataFrame, None]]:
     if not store.loads():
-        return [lines]
-    loaded = store.tally().selectExpr("file_name", "true AS is_loaded")
+        return [(lines, None)]
+    loaded = store.tally().select("file_name", "n_lines")
+    _refuse_changes(lines.groupBy("file_name").count(), loaded, "lines")
     marked = lookup_join(lines, loaded, ["file_name"], spread_by="line_id")
-    new_lines = marked.where("is_loaded IS NULL").select(*lines.columns)
-    return [] if new_lines.isEmpty() else [new_lines]
+    new_lines = marked.where("n_lines IS NULL").select(*lines.columns)
+    return [] if new_lines.isEmpty() else [(new_lines, None)]
+
+
+def _refuse_changes(present: DataFrame, loaded: DataFrame, unit: str) -> None:
+    sizes = present.toDF("file_name", "size"), loaded.toDF("file_name", "loaded")
+    if changed := merge_join(*sizes, ["file_name"]).where("size != loaded").first():
+        name, size, loaded_size = changed
+        raise ValueError(f"{name} was loaded with {loaded_size:,} {unit}, but now has {size:,}")
 
 
 def _tally(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:

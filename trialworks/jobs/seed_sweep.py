@@ -17,7 +17,7 @@ from trialworks.operators.roc import BY_BOTH_SCORES
 from trialworks.operators.splits import BASE_SEED, N_TRIALS, trial_seeds
 from trialworks.sources.folders import new_work_folder, publishing, require_absent
 from trialworks.sources.tables import local_table, materialize, write_table
-from trialworks.sources.text import read_numbered_lines, read_schema
+from trialworks.sources.text import read_keyed_lines, read_schema
 from trialworks.vocabulary import (
     COEFFICIENTS,
     MEASURES,
@@ -54,8 +54,7 @@ def run_seed_sweep(
     """
     require_absent(spark, output)
     schema = read_schema(spark, schema_path)
-    lines = read_numbered_lines(spark, data_path).select("line_id", "line")
-    records = materialize(parse_lines(lines, LineLayout(schema)))
+    records = materialize(parse_lines(read_keyed_lines(spark, data_path), LineLayout(schema)))
     sweep = Sweep(
         LabelledRecords.among(records, schema),
         "line_id",

@@ -1,7 +1,8 @@
 """Headerless CSV lines as typed records or as rejected lines.
 
-A line is split at every comma. Quotes mean nothing, spaces in text are kept, an empty field is
-null, and the last field is the label. All functions read the column ``line``.
+A line is split at every comma. Quotes mean nothing unless the layout says so, spaces in text are
+kept, an empty field is null, and the last field is the label. All functions read the column
+``line``.
 """
 
 from __future__ import annotations
@@ -10,10 +11,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import parse_decimal
-from trialworks.functions.sql import matches, one_of, option_at, quoted
+from trialworks.functions.sql import literal, matches, one_of, option_at, quoted
 from trialworks.schema import RecordSchema
 
 FIELD_COUNT = "field_count"
@@ -23,19 +23,36 @@ FIELDS = "split(line, ',')"
 LAST_FIELD = "substring_index(line, ',', -1)"
 
 # The usual way to write a number: valid and finite without a closer look.
-_PLAIN_NUMBER = " ?+-?+[0-9]{1,18}+[.]?+[0-9]*+"
+_PLAIN_NUMBER = " ?+-?+[0-9]{1,18}+(?:[.][0-9]*+)?+"
 _ANY_TEXT = "[^,]*+"
-# Spark's CSV parser always has a quote character. Unicode reserves this one as never being text.
-_WITHOUT_QUOTING = {"quote": "\ufffe"}
+# A field with its comma. It is enclosed only if quotes stand at both its ends.
+_ENCLOSED = r'"(?:[^"\\]++|\\.)*+"'
+_FIELD_AND_COMMA = rf"(?s)({_ENCLOSED}|{_ANY_TEXT}),"
 
 
 @dataclass(frozen=True)
 class LineLayout:
-    """How the fields of a line map to a schema: in order, passing over the ``skipped`` ones."""
+    """How the fields of a line map to a schema: in order, passing over the ``skipped`` ones.
+
+    With ``quoting``, a field may be enclosed in double quotes. It may then hold commas, and a
+    backslash precedes each quote and backslash in it.
+    """
 
     schema: RecordSchema
     skipped: tuple[int, ...] = ()
     allow_empty: bool = True
+    quoting: bool = False
+
+    @property
+    def fields(self) -> str:
+        """The values of a line as an array of texts."""
+        if not self.quoting:
+            return FIELDS
+        written = f"regexp_extract_all(concat(line, ','), {literal(_FIELD_AND_COMMA)})"
+        escape = literal(r'\\(["\\])')
+        inner = f"regexp_replace(substr(field, 2, length(field) - 2), {escape}, '$1')"
+        is_enclosed = matches("field", f"(?s){_ENCLOSED}")
+        return f"transform({written}, field -> if({is_enclosed}, {inner}, field))"
 
     @property
     def n_fields(self) -> int:
@@ -73,52 +90,73 @@ def has_fields(n_fields: int) -> str:
     return matches("line", ",".join([_ANY_TEXT] * n_fields))
 
 
-def fits(layout: LineLayout) -> str:
-    """Whether the line has the layout's number of fields and a valid value in each.
+def fits(layout: LineLayout, fields: str | None = None) -> str:
+    """Whether the line, or its ``fields`` if it is split already, has a valid value in each place.
 
     One regular expression passes the ordinary lines; only the rest is checked field by field.
     """
-    number = f"(?:{_PLAIN_NUMBER})?+" if layout.allow_empty else _PLAIN_NUMBER
-    patterns = (
-        dict.fromkeys(range(layout.n_fields), _ANY_TEXT)
-        | dict.fromkeys(layout.required_fields, "[^,]++")
-        | dict.fromkeys(layout.numeric_fields, number)
-    )
-    ordinary = matches("line", ",".join(patterns.values()))
-    return f"({ordinary} OR ({has_fields(layout.n_fields)} AND {_first_bad_field(layout)} < 0))"
+    fields = fields or layout.fields
+    is_valid = f"size({fields}) = {layout.n_fields} AND {_first_bad_field(layout, fields)} < 0"
+    return f"({_is_ordinary(layout)} OR ({is_valid}))"
 
 
 def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """The lines that fit as typed records, after whatever other columns they came with."""
-    numeric = set(layout.numeric_fields)
-    types = [f"f{at} {'double' if at in numeric else 'string'}" for at in range(layout.n_fields)]
-    columns = [f"_fields.f{at} AS {quoted(name)}" for at, name in enumerate(layout.names) if name]
-    return (
-        lines.where(fits(layout))
-        .withColumn("_fields", F.from_csv("line", ", ".join(types), _WITHOUT_QUOTING))
-        .selectExpr(*_carried(lines), *columns)
-    )
+    values = {at: f"nullif(_fields[{at}], '')" for at in range(layout.n_fields)}
+    values |= {at: f"try_cast({values[at]} AS double)" for at in layout.numeric_fields}
+    columns = [f"{values[at]} AS {quoted(name)}" for at, name in enumerate(layout.names) if name]
+    fitting = _with_fields(lines, layout).where(fits(layout, "_fields"))
+    return fitting.selectExpr(*_carried(lines), *columns)
 
 
 def rejected_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """The lines that don't fit, with ``reason``, ``n_fields`` and the first bad ``attribute``."""
-    right_count = f"size({FIELDS}) = {layout.n_fields}"
-    attribute = option_at(layout.names, _first_bad_field(layout))
-    return lines.where(f"NOT {fits(layout)}").selectExpr(
+    right_count = f"size(_fields) = {layout.n_fields}"
+    attribute = option_at(layout.names, _first_bad_field(layout, "_fields"))
+    unusual = _with_fields(lines.where(f"NOT {_is_ordinary(layout)}"), layout)
+    return unusual.where(f"NOT {fits(layout, '_fields')}").selectExpr(
         *_carried(lines),
         f"if({right_count}, '{BAD_NUMBER}', '{FIELD_COUNT}') AS reason",
-        f"size({FIELDS}) AS n_fields",
+        "size(_fields) AS n_fields",
         f"if({right_count}, {attribute}, NULL) AS attribute",
         "line",
     )
 
 
+def with_stated_ids(lines: DataFrame) -> DataFrame:
+    """``line_id, file_name, line`` of lines that state their own id in a first, plain field.
+
+    A line that doesn't start with a whole number stays as it is, and its id is null.
+    """
+    first = "substring_index(line, ',', 1)"
+    rest = f"nvl2(line_id, substr(line, length({first}) + 2), line) AS line"
+    with_ids = lines.selectExpr(f"try_cast({first} AS long) AS line_id", "file_name", "line")
+    return with_ids.selectExpr("line_id", "file_name", rest)
+
+
+def _is_ordinary(layout: LineLayout) -> str:
+    """Whether the line plainly fits: it has the usual kind of numbers and nothing to unquote."""
+    number = f"(?:{_PLAIN_NUMBER})?+" if layout.allow_empty else _PLAIN_NUMBER
+    patterns = (
+        dict.fromkeys(range(layout.n_fields), _ANY_TEXT)
+        | dict.fromkeys(layout.required_fields, "[^,]++")
+        | dict.fromkeys(layout.numeric_fields, number)
+    )
+    without_quotes = '(?![^"]*+")' if layout.quoting else ""
+    return matches("line", without_quotes + ",".join(patterns.values()))
+
+
+def _with_fields(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """Split by a generator: a later filter cannot pass below it and split once more per field."""
+    return lines.selectExpr("*", f"explode(array({layout.fields})) AS _fields")
+
+
 def _carried(lines: DataFrame) -> list[str]:
     return [quoted(name) for name in lines.columns if name != "line"]
 
 
-def _first_bad_field(layout: LineLayout) -> str:
+def _first_bad_field(layout: LineLayout, fields: str) -> str:
     """The position of the first field with a value that the layout forbids, or -1."""
     no_number = f"{one_of('at', layout.numeric_fields)} AND {parse_decimal('text')} IS NULL"
     is_bad = f"if(text = '', {one_of('at', layout.required_fields)}, {no_number})"
-    return f"int(array_position(transform({FIELDS}, (text, at) -> {is_bad}), true) - 1)"
+    return f"int(array_position(transform({fields}, (text, at) -> {is_bad}), true) - 1)"

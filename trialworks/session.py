@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,18 +22,33 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2500"}
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# How many open blocks rely on each supplied setting, by session and name.
+_reliance: Counter[tuple[int, str]] = Counter()
+_reliance_lock = threading.Lock()
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, supply those of the settings that the session leaves open."""
-    supplied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, settings[name])
+    """For the length of a block, supply those of the settings that the session leaves open.
+
+    Other threads of the session see them too, so they may tune a job but never change a result.
+    Where blocks overlap, a setting stays until the last of them has ended.
+    """
+    with _reliance_lock:
+        left_open = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, settings[name])
+        supplied = [name for name in settings if name in left_open or _reliance[id(spark), name]]
+        _reliance.update((id(spark), name) for name in supplied)
     try:
         yield
     finally:
-        for name in supplied:
-            spark.conf.unset(name)
+        with _reliance_lock:
+            for name in supplied:
+                _reliance[id(spark), name] -= 1
+                if not _reliance[id(spark), name]:
+                    del _reliance[id(spark), name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

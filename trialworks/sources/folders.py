@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -46,8 +46,36 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Stream the bytes of the parts, in order, into one new file. The parts stay."""
+    file_system, location = _locate(spark, path)
+    joined = file_system.create(location, False)
+    try:
+        for part_system, part in (_locate(spark, part) for part in parts):
+            stream = part_system.open(part)
+            try:
+                stream.transferTo(joined)
+            finally:
+                stream.close()
+    finally:
+        joined.close()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach, below the session's ``spark.checkpoint.dir``."""
+    """An unused path that all executors can reach, below the session's checkpoint folder.
+
+    That is ``spark.checkpoint.dir``, or else what was given to ``setCheckpointDir``. Only a
+    session within one process may have neither, and then gets a temporary folder.
+    """
     shared = _shared_folder(spark)
     work_space = _work_spaces.setdefault(shared, f"{shared}/trialworks-{uuid.uuid4().hex}")
     return f"{work_space}/{purpose}-{uuid.uuid4().hex}"
@@ -87,7 +115,8 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")

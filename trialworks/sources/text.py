@@ -14,14 +14,16 @@ from trialworks.operators.joins import lookup_join
 from trialworks.schema import RecordSchema
 from trialworks.session import shuffle_partitions
 from trialworks.sources.catalog import ATTRIBUTE_LINES, LINE_COLUMNS, REPORT_LINES
+from trialworks.sources.folders import child_names, join_files, new_work_folder
 from trialworks.sources.tables import collect_bounded, materialize
 
 MAX_SCHEMA_LINES = 10_000
-MAX_LINES_PER_FILE = 20_000_000
+LINES_PER_TASK = 20_000_000
 # A split is broadcast as four numbers. This many make 64 MB and stand for about 250 TB of text.
 MAX_BROADCAST_SPLITS = 2_000_000
 
-FILE_AND_LINE = ("_metadata.file_path AS file_name", "value AS line")
+_FILE_NAME = "_metadata.file_path AS file_name"
+SCANNED_LINE = (_FILE_NAME, "_metadata.file_block_start AS split_start", "value AS line")
 
 
 def is_archive(path: str) -> bool:
@@ -29,16 +31,36 @@ def is_archive(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line`` in a plain scan. The lines of an archive also keep their ``line_id``."""
+    """``file_name, split_start, line`` in a plain scan. An archive has ``line_id`` instead."""
     if is_archive(path):
         return spark.read.schema(LINE_COLUMNS).parquet(path)
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*FILE_AND_LINE)
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*SCANNED_LINE)
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Whole files of ``read_lines`` as ``line_id, file_name, line``, after reading them once.
+
+    A text line's id is its number within its file, from 1. Archived lines keep their own.
+    """
+    if "line_id" in lines.columns:
+        return lines
+    numbered = _number_lines(_with_row_ids(lines).selectExpr("*", "file_name AS document"))
+    return numbered.selectExpr("line_no AS line_id", "file_name", "line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each text file as ``read_lines`` gives it, without reading any."""
-    file_name, _ = FILE_AND_LINE
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(file_name)
+    """Each text file's ``file_name``, as ``read_lines`` gives it, and ``size``; none is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(_FILE_NAME, "length AS size")
+
+
+def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, line`` with ids to split by, which the names and order of files don't affect.
+
+    That of a text line is a hash of its text and of its number within its file.
+    """
+    line_id = "line_id" if is_archive(path) else "xxhash64(line_id, line) AS line_id"
+    return with_line_ids(read_lines(spark, path)).selectExpr(line_id, "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,34 +92,42 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     return _number_lines(lines).selectExpr("document AS experiment_id", "line_no", "line")
 
 
-def write_reports(
-    lines: DataFrame, path: str, max_lines_per_file: int = MAX_LINES_PER_FILE
-) -> None:
+def write_reports(lines: DataFrame, path: str, lines_per_task: int = LINES_PER_TASK) -> None:
     """Write ``experiment_id, line_no, line`` as one text file per experiment, lines in order.
 
-    A report longer than ``max_lines_per_file`` may continue in further files, in name order,
-    so that no single task has to write it whole.
+    A report longer than ``lines_per_task`` is sorted and written in parts by several tasks, and
+    their bytes are then joined.
     """
-    volume = F.expr(f"(line_no - 1) div {max_lines_per_file}")
-    (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "experiment_id", volume)
-        .sortWithinPartitions("experiment_id", "line_no")
-        .select("experiment_id", "line")
-        .write.partitionBy("experiment_id")
-        .mode("append")
-        .text(path)
-    )
+    spark, n_tasks = lines.sparkSession, shuffle_partitions(lines.sparkSession)
+    beyond = lines.where(f"line_no > {lines_per_task}").select("experiment_id").distinct()
+    long_reports = [row.experiment_id for row in beyond.collect()]
+    is_long = one_of("experiment_id", long_reports)
+    _write_in_order(lines.where(f"NOT ({is_long})").repartition(n_tasks, "experiment_id"), path)
+    if not long_reports:
+        return
+    stretch, work = F.expr(f"(line_no - 1) div {lines_per_task}"), new_work_folder(spark, "parts")
+    dealt = lines.where(is_long).repartitionByRange(n_tasks, "experiment_id", stretch)
+    _write_in_order(dealt, work)
+    for folder in (f"experiment_id={report}" for report in long_reports):
+        names = child_names(spark, f"{work}/{folder}", "part-*")
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        parts = [f"{work}/{folder}/{name}" for name in names]
+        join_files(spark, parts, f"{path}/{folder}/{names[0]}")
+
+
+def _write_in_order(lines: DataFrame, path: str) -> None:
+    ordered = lines.sortWithinPartitions("experiment_id", "line_no").select("experiment_id", "line")
+    ordered.write.partitionBy("experiment_id").mode("append").text(path)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return _with_row_ids(read_lines(spark, path))
+
+
+def _with_row_ids(lines: DataFrame) -> DataFrame:
     """The lines after the columns that order them. Within a split, ``row_id`` rises by one."""
-    file_name, line = FILE_AND_LINE
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        file_name,
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        line,
-    )
+    row_id = "monotonically_increasing_id() AS row_id"
+    return lines.selectExpr("file_name", "split_start", row_id, "line")
 
 
 def _number_lines(scanned: DataFrame) -> DataFrame:

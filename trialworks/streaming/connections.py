@@ -13,6 +13,7 @@ from trialworks.functions.sql import named
 from trialworks.jobs.ingest import RecordStore
 from trialworks.jobs.scoring import train_and_save
 from trialworks.learning.classifiers import decision_tree, score_records
+from trialworks.operators.csv_lines import LineLayout
 from trialworks.operators.records import without_copies
 from trialworks.operators.saved_models import LinearModels, Trees
 from trialworks.schema import ATTACK, CONNECTION_KEY, CONNECTION_SCHEMA, LABEL, NORMAL
@@ -26,9 +27,9 @@ from trialworks.vocabulary import TREE
 
 def ingest_lines(stream: Stream, schema_path: str) -> DataFrame:
     """Load arriving CSV lines into a record store, a load per batch; return the tally per file."""
-    schema = read_schema(stream.spark, schema_path)
+    layout = LineLayout(read_schema(stream.spark, schema_path))
     store = RecordStore(stream.spark, stream.output)
-    stream.for_each_batch(stream.lines(), lambda lines, batch: store.load(lines, schema, batch))
+    stream.for_each_batch(stream.lines(), lambda lines, batch: store.load(lines, layout, batch))
     return store.tally()
 
 

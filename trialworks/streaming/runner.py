@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from trialworks.session import SHUFFLE_PARTITIONS, WIDE_ROW_SETTINGS, default_settings, is_local
 from trialworks.sources.catalog import CONNECTION_LINES, Table
 from trialworks.sources.tables import read_like
-from trialworks.sources.text import FILE_AND_LINE, is_archive
+from trialworks.sources.text import SCANNED_LINE, is_archive
 from trialworks.sources.versioned import VersionedTable
 from trialworks.streaming.tables import KeptTable
 
@@ -46,10 +46,10 @@ class Stream:
         return self._reader().schema(table.columns).parquet(self._pattern())
 
     def lines(self) -> DataFrame:
-        """``file_name, line`` of text files, or of a Parquet archive of lines."""
+        """The lines of text files or of a Parquet archive, with the columns of ``read_lines``."""
         if is_archive(self.source):
             return self.rows(CONNECTION_LINES)
-        return self._reader().text(self._pattern()).selectExpr(*FILE_AND_LINE)
+        return self._reader().text(self._pattern()).selectExpr(*SCANNED_LINE)
 
     def table(self, kept: KeptTable) -> VersionedTable:
         """A table in the output that ``for_each_batch`` can keep up to date."""
