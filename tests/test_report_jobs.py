@@ -108,14 +108,14 @@ def test_a_merge_can_fail_and_be_repeated(spark, report, output, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("max_broadcast", "changes_per_snapshot", "written"),
+    ("max_broadcast", "n_changes", "written"),
     [(1, 16, [(1,)]), (0, 16, [(1,), (2,)]), (1, 0, [(1,), (2,)])],
-    ids=["few reports", "many reports", "snapshot due"],
+    ids=["few reports", "many reports", "compaction due"],
 )
 def test_a_small_merge_writes_only_the_reported_experiments(
-    spark, report, output, monkeypatch, max_broadcast, changes_per_snapshot, written
+    spark, report, output, monkeypatch, max_broadcast, n_changes, written
 ):
-    table = replace(results.results_table(spark, output), changes_per_snapshot=changes_per_snapshot)
+    table = replace(results.results_table(spark, output), changes_per_compaction=n_changes)
     old = [(1, 0, "LR", "test_f1", 0.1, "logged"), (2, 0, "LR", "test_f1", 0.2, "inserted")]
     table.replace(local_table(spark, old, table.columns))
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
@@ -123,4 +123,5 @@ def test_a_small_merge_writes_only_the_reported_experiments(
 
     outcomes = results.run_report_merge(spark, report, output).groupBy("outcome").count()
     assert_rows(outcomes, [("inserted", 5), ("kept", 1), ("updated", 1)])
-    assert_rows(spark.read.parquet(f"{output}/*1-*").select("experiment_id").distinct(), written)
+    second_version = spark.read.parquet(f"{output}/*1/*/part=*")
+    assert_rows(second_version.select("experiment_id").distinct(), written)

@@ -15,7 +15,7 @@ from trialworks.schema import CONNECTION_SCHEMA, RecordSchema
 from trialworks.session import default_settings, map_concurrently
 from trialworks.sources import catalog, folders, text
 from trialworks.sources.tables import collect_bounded, local_table
-from trialworks.sources.versioned import VersionedTable
+from trialworks.sources.versioned import VersionedTable, parts_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"}
 
@@ -137,17 +137,33 @@ def test_too_many_rows_are_not_collected(spark):
     ],
 )
 def test_versions_merge_across_snapshots_and_ignore_repeats(spark, output, merge, expected):
-    table = VersionedTable(spark, output, "a int, b int, n long", merge, changes_per_snapshot=1)
+    columns = "a int, b int, n long"
+    table = VersionedTable(spark, output, columns, merge, "a", changes_per_compaction=1)
     assert table.read().isEmpty()
     changes = [[(1, 1, 1), (1, 2, 2)], [(2, 1, 4)], [(1, 1, 8)], [(2, 1, 16)]]
     for version, rows in enumerate(changes):
         change = local_table(spark, rows, table.columns)
         assert table.apply(change, version)
         assert not table.apply(change, version)
-    assert len(folders.child_names(spark, output, "*-snapshot")) == 2
+    assert len(folders.child_names(spark, output, "*/merged")) == 1
     assert_rows(table.read(), expected)
 
 
+def test_a_change_reads_and_compacts_only_its_own_part(spark, output):
+    table = VersionedTable(
+        spark, output, "id long, n long", add_up(["id"]), "id", changes_per_compaction=1
+    )
+    table.apply(spark.range(0, 20_000, 100).selectExpr("id", "1L AS n"))
+    change = local_table(spark, [(5000, 1)], table.columns)
+    for _ in range(2):
+        table.apply(change)
+    written_since = {path.name for path in Path(output).glob("*[12]/*/part=*")}
+    opened = {Path(file).parent.name for file in table.read(parts_of(change, "id")).inputFiles()}
+    assert written_since == opened == {"part=4"}
+    assert [Path(folder).name for folder in table.superseded()] == ["part=4"] * 2
+    assert_rows(table.read(), [(key, 3 if key == 5000 else 1) for key in range(0, 20_000, 100)])
+
+
 def test_default_settings_give_way_to_the_session_and_leave_no_trace(spark):
     chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with default_settings(spark, {chosen: "3", left_open: "99"}):

@@ -11,7 +11,7 @@ from trialworks.operators.report_parsing import reported_results
 from trialworks.operators.results import current_results, merge_results
 from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
 from trialworks.sources.text import read_reports
-from trialworks.sources.versioned import VERSION, VersionedTable
+from trialworks.sources.versioned import VERSION, VersionedTable, parts_of
 from trialworks.vocabulary import MODEL_FIGURES, RESULT_KEY, RUN_KEY, RUN_METRICS, SIDE_KEY
 
 # ``outcome`` tells what the last job to write a row did: evaluated, logged, or that of a merge.
@@ -23,7 +23,7 @@ RESULT_COLUMNS = (
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
     """A stored results table, in which a change replaces whole experiments."""
     merge = replace_groups(["experiment_id"], spread_by="trial")
-    return VersionedTable(spark, path, RESULT_COLUMNS, merge)
+    return VersionedTable(spark, path, RESULT_COLUMNS, merge, divided_by="experiment_id")
 
 
 def run_evaluation(spark: SparkSession, predictions_path: str, table_path: str) -> DataFrame:
@@ -43,18 +43,18 @@ def run_report_merge(
     """Merge the values of text reports into the results table, and return the table.
 
     A table that doesn't exist yet is first filled from the results log at ``log_path``. Only
-    the reported experiments are written again, unless they are very many. The merge is published
-    as one new version, so a stop leaves either the old or the new table.
+    the reported experiments are written again, or their whole parts if they are very many. The
+    merge is published as one new version, so a stop leaves either the old or the new table.
     """
     table = results_table(spark, table_path)
     if log_path is not None and not table.exists():
         logged = current_results(RUN_METRICS_LOG.read_path(spark, log_path))
         table.replace(logged.selectExpr("*", "'logged' AS outcome"))
-    lines, stored, version = read_reports(spark, reports_path), table.read(), table.next_version()
+    lines, version = read_reports(spark, reports_path), table.next_version()
+    stored = table.read(parts_of(lines, "experiment_id"))
     reported = reported_results(lines, (*RUN_METRICS, *MODEL_FIGURES))
-    if (touched := keys_of(lines, "experiment_id")) is None:
-        table.replace(merge_results(stored, reported))
-    else:
-        table.apply(merge_results(touched(stored), reported))
+    if (touched := keys_of(lines, "experiment_id")) is not None:
+        stored = touched(stored)
+    table.apply(merge_results(stored, reported))
     outcome = f"if({VERSION} = {version}, outcome, 'kept') AS outcome"
     return table.read_with_versions().selectExpr(*RESULT_KEY, "value", outcome)

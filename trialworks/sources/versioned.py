@@ -1,61 +1,83 @@
 """A keyed Parquet table that takes changes at a cost proportional to the change.
 
-Each version is one folder, published atomically: either a *change* or a *snapshot* of the whole
-table. A reader merges the newest snapshot with the changes after it. Versions before that
-snapshot are no longer read and may be cleared by whoever owns the folder.
+The table is divided into *parts* by ranges of a whole-number column, and its files are sorted by
+that column. Each version is one folder, published atomically. It holds the ``rows`` it brought,
+the ``merged`` rows of those of its parts that were due for compaction, and a manifest of the
+folders that make up each part now. Parts that a change doesn't touch are neither read nor written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.sources.folders import child_names, publishing
+from trialworks.sources.folders import child_names, publishing, read_small_file, write_small_file
 from trialworks.sources.tables import local_table
 
 VERSION = "version"
 
+# Ranges of 2 ** RANGE_BITS keys take the parts in turn, which bounds their number for any keys.
+RANGE_BITS = 10
+N_PARTS = 1024
+
+_MANIFEST = "parts.json"
+
 MergeRule = Callable[[DataFrame], DataFrame]
+Manifest = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer at a time, whose readers see every version whole or not at all.
 
-    Rows that fail the condition ``visible`` mark deletions: they are merged, but never read.
+    Rows that merge must agree in ``divided_by``. Rows that fail the condition ``visible`` mark
+    deletions: they are merged, but never read.
     """
 
     spark: SparkSession
     path: str
     columns: str
     merge: MergeRule
+    divided_by: str
     visible: str = "true"
-    changes_per_snapshot: int = 16
+    changes_per_compaction: int = 16
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self.next_version() > 0
 
     def next_version(self) -> int:
-        return _version_after(self._live_folders())
+        return max(map(int, child_names(self.spark, self.path, "[0-9]*")), default=-1) + 1
 
-    def read(self) -> DataFrame:
-        return self.read_with_versions().drop(VERSION)
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        return self.read_with_versions(parts).drop(VERSION)
 
-    def read_with_versions(self) -> DataFrame:
-        """The rows, each with the ``version`` that brought it."""
-        folders = self._live_folders()
-        if not folders:
-            return _stamped(local_table(self.spark, [], self.columns), 0)
-        rows = self._scan(folders)
-        return (rows if len(folders) == 1 else self.merge(rows)).where(self.visible)
+    def read_with_versions(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given parts or of all, each with the ``version`` that brought it."""
+        chosen = [own for part, own in self._manifest().items() if parts is None or part in parts]
+        rows = self._scan(own[0] for own in chosen if len(own) == 1)
+        if changed := [folder for own in chosen if len(own) > 1 for folder in own]:
+            rows = rows.unionByName(self.merge(self._scan(changed)))
+        return rows.where(self.visible)
 
     def last_change(self) -> DataFrame:
         """The rows that the newest version of an existing table brought, without any merging."""
-        folders = self._live_folders()
-        return self._scan(folders[-1:]).where(f"{VERSION} = {_version_after(folders) - 1}")
+        newest = f"{_folder(self.next_version() - 1)}/rows"
+        return self._scan(_parts_in(self.spark, self.path, newest).values())
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. Whoever owns the table may clear them."""
+        live = {folder for own in self._manifest().values() for folder in own}
+        return [
+            f"{self.path}/{folder}"
+            for version in child_names(self.spark, self.path, "[0-9]*")[:-1]
+            for kind in ("rows", "merged")
+            for folder in _parts_in(self.spark, self.path, f"{version}/{kind}").values()
+            if folder not in live
+        ]
 
     def apply(self, change: DataFrame, version: int | None = None) -> bool:
         """Merge in a change that is itself merged already, such as one row per key.
@@ -63,40 +85,62 @@ class VersionedTable:
         Returns False, and does nothing, if the table has reached the given version: a stream
         passes its batch number, which makes a repeated batch harmless.
         """
-        folders = self._live_folders()
-        if version is None:
-            version = _version_after(folders)
-        elif version < _version_after(folders):
+        due = self.next_version()
+        if version is not None and version < due:
             return False
-        change = _stamped(change, version)
-        if len(folders) <= self.changes_per_snapshot:
-            self._publish(change, version, "change" if folders else "snapshot")
-        else:
-            self._publish(self.merge(self._scan(folders).unionByName(change)), version, "snapshot")
+        self._publish(change, due if version is None else version, self._manifest())
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may be computed from this table, its whole new content."""
-        version = self.next_version()
-        self._publish(_stamped(rows, version), version, "snapshot")
+        self._publish(rows, self.next_version(), {})
+
+    def _manifest(self) -> Manifest:
+        if not (due := self.next_version()):
+            return {}
+        text = read_small_file(self.spark, f"{self.path}/{_folder(due - 1)}/{_MANIFEST}")
+        return {int(part): own for part, own in json.loads(text).items()}
+
+    def _publish(self, rows: DataFrame, version: int, manifest: Manifest) -> None:
+        name = _folder(version)
+        with publishing(self.spark, f"{self.path}/{name}") as staging:
+            added = self._write(rows.withColumn(VERSION, F.expr(f"{version}L")), staging, "rows")
+            limit = self.changes_per_compaction
+            if due := [part for part in added if len(manifest.get(part, ())) > limit]:
+                earlier = self._scan(folder for part in due for folder in manifest.pop(part))
+                latest = self._scan([added.pop(part) for part in due], staging)
+                added |= self._write(self.merge(earlier.union(latest)), staging, "merged")
+            for part, folder in added.items():
+                manifest.setdefault(part, []).append(f"{name}/{folder}")
+            write_small_file(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
+
+    def _write(self, rows: DataFrame, root: str, kind: str) -> dict[int, str]:
+        # Rebalancing gives a small part one file, and a large one as many tasks as it needs.
+        dealt = rows.selectExpr("*", _part(self.divided_by)).hint("rebalance", "part")
+        ordered = dealt.sortWithinPartitions("part", self.divided_by)
+        ordered.write.partitionBy("part").parquet(f"{root}/{kind}")
+        return _parts_in(self.spark, root, kind)
+
+    def _scan(self, folders: Iterable[str], root: str | None = None) -> DataFrame:
+        columns = f"{self.columns}, {VERSION} long"
+        if paths := [f"{root or self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(columns).parquet(*paths)
+        return local_table(self.spark, [], columns)
+
 
-    def _live_folders(self) -> list[str]:
-        names = child_names(self.spark, self.path, "[0-9]*")
-        snapshots = [at for at, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
+def parts_of(rows: DataFrame, key: str) -> set[int]:
+    """The parts in which the rows would lie in a table that is divided by the key."""
+    return {row.part for row in rows.selectExpr(_part(key)).distinct().collect()}
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, {VERSION} long")
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
-        with publishing(self.spark, f"{self.path}/{version:012d}-{kind}") as staging:
-            rows.write.mode("append").parquet(staging)
+def _part(key: str) -> str:
+    return f"nvl(int(shiftright({key}, {RANGE_BITS}) & {N_PARTS - 1}), 0) AS part"
 
 
-def _version_after(folders: Sequence[str]) -> int:
-    return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+def _folder(version: int) -> str:
+    return f"{version:012d}"
 
 
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(VERSION, F.expr(f"{version}L"))
+def _parts_in(spark: SparkSession, root: str, folder: str) -> dict[int, str]:
+    names = child_names(spark, f"{root}/{folder}", "part=*")
+    return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}

@@ -6,11 +6,14 @@ the batch's number, so neither the order of arrival nor a repeated batch alters
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from trialworks.operators.confusion import confusion_cells, weighted_metrics
-from trialworks.operators.joins import RowFilter, keys_of
+from trialworks.operators.joins import keys_of
 from trialworks.sources.catalog import PREDICTIONS, RUN_METRICS_LOG
+from trialworks.sources.versioned import VersionedTable, parts_of
 from trialworks.streaming import tables
 from trialworks.streaming.runner import Stream
 from trialworks.vocabulary import SIDE_KEY
@@ -27,7 +30,7 @@ def track_metrics(stream: Stream) -> DataFrame:
     def store(predictions: DataFrame, batch: int) -> None:
         cells.apply(confusion_cells(predictions, SIDE_KEY), batch)
         touched = touched_by(predictions, batch)
-        metrics.apply(weighted_metrics(touched(cells.read()), SIDE_KEY), batch)
+        metrics.apply(weighted_metrics(touched(cells), SIDE_KEY), batch)
 
     stream.for_each_batch(stream.rows(PREDICTIONS), store)
     return metrics.read()
@@ -44,14 +47,15 @@ def track_results(stream: Stream) -> DataFrame:
     return results.read()
 
 
-def touched_by(arrived: DataFrame, batch: int) -> RowFilter:
-    """A filter that keeps at least the stored rows of the experiments in a batch.
+def touched_by(arrived: DataFrame, batch: int) -> Callable[[VersionedTable], DataFrame]:
+    """Reads a table's rows of the experiments in a batch, and opens only their parts for it.
 
-    It keeps or drops whole experiments, and working through further ones changes nothing.
+    If those experiments are very many, it yields their neighbours too, which changes nothing.
     """
     if batch == 0:
-        return lambda stored: stored
+        return VersionedTable.read
+    parts = parts_of(arrived, "experiment_id")
     if (exactly := keys_of(arrived, "experiment_id")) is not None:
-        return exactly
+        return lambda table: exactly(table.read(parts))
     lowest, highest = arrived.selectExpr("min(experiment_id)", "max(experiment_id)").first()
-    return lambda stored: stored.where(f"experiment_id BETWEEN {lowest} AND {highest}")
+    return lambda table: table.read(parts).where(f"experiment_id BETWEEN {lowest} AND {highest}")

@@ -43,17 +43,17 @@ def track_report_summaries(stream: Stream) -> DataFrame:
 
     def store(arrived: DataFrame, batch: int) -> None:
         touched = touched_by(arrived, batch)
-        first_lines = _headings_to_resume_at(lines.read(), arrived) if batch else {}
+        first_lines = _headings_to_resume_at(touched(lines), arrived) if batch else {}
         lines.apply(arrived, batch)
 
-        unsettled = _starting_at(first_lines, "line_no", touched(lines.read()))
+        unsettled = _starting_at(first_lines, "line_no", touched(lines))
         parsed = run_sections(unsettled, QUALITY_METRICS)
         sections.apply(parsed.selectExpr("*", f"{_STRETCH} AS stretch"), batch)
 
         first_stretches = _first_stretches(sections.last_change(), first_lines)
-        affected = _starting_at(first_stretches, "stretch", touched(sections.read()))
+        affected = _starting_at(first_stretches, "stretch", touched(sections))
         stretches.apply(_summarize_stretches(affected), batch)
-        summary.apply(combine_summaries(touched(stretches.read())), batch)
+        summary.apply(combine_summaries(touched(stretches)), batch)
 
     relevant = stream.rows(REPORT_LINES).where(f"{IS_RUN_HEADING} OR {states(QUALITY_METRICS)}")
     stream.for_each_batch(relevant, store)

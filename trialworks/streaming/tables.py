@@ -25,14 +25,13 @@ class KeptTable:
     name: str
     columns: str
     merge: MergeRule
+    divided_by: str = "experiment_id"
     visible: str = "true"
-    changes_per_snapshot: int = VersionedTable.changes_per_snapshot
+    changes_per_compaction: int = VersionedTable.changes_per_compaction
 
     def open(self, spark: SparkSession, output: str) -> VersionedTable:
-        path = f"{output}/{self.name}"
-        return VersionedTable(
-            spark, path, self.columns, self.merge, self.visible, self.changes_per_snapshot
-        )
+        rules = (self.merge, self.divided_by, self.visible, self.changes_per_compaction)
+        return VersionedTable(spark, f"{output}/{self.name}", self.columns, *rules)
 
 
 HOURLY = KeptTable(
@@ -40,6 +39,7 @@ HOURLY = KeptTable(
     "model_id long, hour_start timestamp_ntz,"
     " n_records long, n_alarms long, n_labelled long, accuracy double",
     keep_latest(["model_id", "hour_start"]),
+    divided_by="model_id",
 )
 
 CELLS = KeptTable(
@@ -64,8 +64,8 @@ RESULTS = KeptTable(
     visible=is_finite("value"),
 )
 
-# Appended rows are read without merging, so a snapshot only serves to keep the folders few.
-LINES = KeptTable("lines", REPORT_LINES.columns, keep_all(), changes_per_snapshot=1000)
+# Appended rows are read without merging, so compaction only serves to keep the folders few.
+LINES = KeptTable("lines", REPORT_LINES.columns, keep_all(), changes_per_compaction=1000)
 
 SECTIONS = KeptTable(
     "sections",
