@@ -2,10 +2,14 @@
 
 import pytest
 
-from tests.support import NAN, assert_rows
+from tests.awkward_tables import write_awkward_tables
+from tests.support import NAN, assert_matches_sql, assert_rows
+from tests.test_sql_agreement import STATED_RESULTS
 from trialworks.operators import saved_models
 from trialworks.operators.model_checks import leaderboard, node_traffic
 from trialworks.operators.saved_models import LinearModels, Trees
+from trialworks.plans import saved_models as plans
+from trialworks.plans.streams import stream_tree_hourly_accuracy
 from trialworks.schema import RecordSchema
 from trialworks.sources.catalog import LINEAR_MODELS, TREE_NODES
 from trialworks.sources.tables import local_table
@@ -43,6 +47,30 @@ def test_a_tree_may_be_very_deep(spark, records):
     assert_rows(attacks, [(depth, 2 if depth <= 42 else 1) for depth in range(100)])
 
 
+def test_a_full_tree_of_depth_16_scores_like_a_plain_walk(spark):
+    def test_at(node):
+        return ("host", None, f"h{node % 5}") if node % 3 == 0 else ("size", node % 97.0, None)
+
+    def walk(size, host, node=1):
+        while node < 2**16:
+            attribute, threshold, level = test_at(node)
+            node = 2 * node + (not (host == level if attribute == "host" else size <= threshold))
+        return node
+
+    full = [(at, 1, at == 1, *test_at(at), 2 * at, 2 * at + 1, 1, at) for at in range(1, 2**17)]
+    rows = [(at, at % 101 or NAN, f"h{at % 7}" if at % 11 else None, None) for at in range(2000)]
+    scores = trees(spark, full).score(local_table(spark, rows, f"id long, {SCHEMA.ddl}"), "id")
+    expected = [(key, walk(size, host)) for key, size, host, _ in rows]
+    assert_rows(scores.select("id", "leaf_id"), expected)
+
+
+@pytest.mark.parametrize("query", [plans.saved_model_leaderboard, stream_tree_hourly_accuracy])
+def test_walking_gives_the_stated_results_too(spark, small_tables, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(saved_models, "MAX_NESTED_NODES", 1)
+    folder = write_awkward_tables(small_tables, tmp_path)
+    assert_matches_sql(query(spark, folder), STATED_RESULTS[query], folder)
+
+
 def test_no_models_give_no_rows(spark, records):
     no_linear, no_trees = linear_models(spark, []), trees(spark, [])
     assert no_linear.score(records, "id").isEmpty()
@@ -52,7 +80,7 @@ def test_no_models_give_no_rows(spark, records):
     assert leaderboard(no_linear, no_trees, records).isEmpty()
 
 
-def test_models_beyond_the_limit_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(saved_models, "MAX_PARAMETERS", 1)
+def test_models_beyond_the_limit_are_refused_rather_than_cut(spark):
+    table = local_table(spark, [(1, 0.0, [("size", None, 1.0)] * 2)], LINEAR_MODELS.columns)
     with pytest.raises(ValueError, match="more than 1 terms"):
-        linear_models(spark, [(1, 0.0, [("size", None, 1.0)] * 2)])
+        LinearModels.load(table, SCHEMA, max_terms=1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 Constant = str | int | float | None
 
 _NEEDS_NO_ESCAPE = re.compile(r"[A-Za-z0-9_ .:,/=%-]*")
+_MAX_LISTED_NUMBERS = 256
 
 
 def named(**expressions: str) -> list[Column]:
@@ -70,4 +71,14 @@ def position_in(options: Sequence[str], text: str) -> str:
 
 def option_at(options: Iterable[Constant], position: str) -> str:
     """The option at a position counted from 0; null if there is none."""
-    return f"get({array(map(literal, options))}, {position})"
+    return f"get({constants(options)}, {position})"
+
+
+def constants(values: Iterable[Constant]) -> str:
+    """An array of constants. Many numbers go as one text, which is far cheaper to plan."""
+    values = list(values)
+    kinds = set(map(type, values))
+    if len(values) <= _MAX_LISTED_NUMBERS or kinds not in ({int}, {float}):
+        return array(map(literal, values))
+    element = "bigint" if kinds == {int} else "double"
+    return f"CAST(split('{','.join(map(repr, values))}', ',') AS array<{element}>)"

@@ -34,7 +34,8 @@ def node_traffic(trees: Trees, records: DataFrame) -> DataFrame:
         normal[leaf], attack[leaf] = n_normal, n_attack
 
     rows = []
-    for at, parent, depth in reversed(_top_down(trees)):
+    reachable = [node for root in trees.roots.values() for node in trees.top_down(root)]
+    for at, parent, depth in reversed(reachable):
         if parent is not None:
             normal[parent] += normal[at]
             attack[parent] += attack[at]
@@ -99,14 +100,3 @@ def leaderboard(
 def _labelled(records: DataFrame) -> DataFrame:
     reviewed = records.where(one_of(LABEL, CONNECTION_CLASSES))
     return reviewed.selectExpr("*", f"{LABEL} = '{ATTACK}' AS _is_attack")
-
-
-def _top_down(trees: Trees) -> list[tuple[int, int | None, int]]:
-    """``(node, parent, depth)`` of the reachable nodes, each after its parent."""
-    ordered = []
-    pending = [(root, None, 0) for root in trees.roots.values()]
-    while pending:
-        at, parent, depth = pending.pop()
-        ordered.append((at, parent, depth))
-        pending += [(child, at, depth + 1) for child in set(trees.children[at]) - {None}]
-    return ordered

@@ -1,7 +1,7 @@
 """Scoring with models that were made elsewhere and saved as tables.
 
-A model's parameters are small by nature; their number is checked when they are loaded. They
-are turned into column expressions, so scoring is one pass in generated code and works alike on
+A model has to fit one machine; the number of its parameters is checked when they are loaded.
+They are turned into column expressions, so scoring is one pass without a join and works alike on
 a table and on a stream. Copies of a record score alike, so they are dropped after scoring, when
 only a few columns are left to shuffle.
 """
@@ -15,19 +15,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import sigmoid
-from trialworks.functions.sql import array, literal, named, option_at, quoted
+from trialworks.functions.sql import array, constants, literal, named, option_at, quoted
 from trialworks.operators.levels import LevelLists
 from trialworks.operators.records import complete, without_copies
 from trialworks.schema import RecordSchema
 from trialworks.sources.tables import collect_bounded
 
-MAX_PARAMETERS = 100_000
+MAX_PARAMETERS = 2_000_000
 
-# A deep tree is walked in stages of this many levels, which bounds the nesting of an expression.
-_LEVELS_PER_STAGE = 16
+# A tree within these bounds becomes nested conditions, which run fastest. Any other is walked
+# through arrays of its nodes, so that its size doesn't affect the plan. Both find the same leaves.
+MAX_NESTED_NODES = 255
+MAX_NESTED_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,14 @@ class LinearModels:
     margins: Mapping[int, str]
 
     @classmethod
-    def load(cls, table: DataFrame, schema: RecordSchema) -> LinearModels:
+    def load(
+        cls, table: DataFrame, schema: RecordSchema, max_terms: int = MAX_PARAMETERS
+    ) -> LinearModels:
         """From ``model_id, intercept, terms``, a term being ``(attribute, level, weight)``."""
         flat = table.selectExpr("model_id", "intercept", "inline_outer(terms)")
         terms = defaultdict(list)
         named_levels = defaultdict(dict)
-        for term in collect_bounded(flat, MAX_PARAMETERS, "terms in the saved linear models"):
+        for term in collect_bounded(flat, max_terms, "terms in the saved linear models"):
             terms[term.model_id].append(term)
             if term.attribute in schema.symbolic and term.level is not None:
                 named_levels[_index_column(term.attribute)][term.level] = None
@@ -105,9 +108,9 @@ class Trees:
     nodes: Sequence[Row]
 
     @classmethod
-    def load(cls, table: DataFrame, schema: RecordSchema) -> Trees:
+    def load(cls, table: DataFrame, schema: RecordSchema, max_nodes: int = MAX_PARAMETERS) -> Trees:
         """From one row per node with its test, its children and its training counts."""
-        return cls(schema, collect_bounded(table, MAX_PARAMETERS, "nodes in the saved trees"))
+        return cls(schema, collect_bounded(table, max_nodes, "nodes in the saved trees"))
 
     @cached_property
     def roots(self) -> dict[str, int]:
@@ -119,15 +122,26 @@ class Trees:
         positions = {node.node_id: at for at, node in enumerate(self.nodes)}
         return [(positions.get(node.left_id), positions.get(node.right_id)) for node in self.nodes]
 
+    def top_down(self, root: int) -> list[tuple[int, int | None, int]]:
+        """``(node, parent, depth)`` of a tree's nodes, level by level."""
+        ordered = [(root, None, 0)]
+        for at, _, depth in ordered:
+            ordered += [(child, at, depth + 1) for child in set(self.children[at]) - {None}]
+        return ordered
+
     def with_leaves(self, records: DataFrame) -> DataFrame:
         """Add a column per tree with the position of the record's leaf."""
-        walked = records.selectExpr("*", *[f"{at} AS {name}" for name, at in self.roots.items()])
-        starts = {name: [root] for name, root in self.roots.items()}
-        while starts:
-            stages = {name: self._stage(name, nodes) for name, nodes in starts.items()}
-            walked = walked.withColumns({name: F.expr(sql) for name, (sql, _) in stages.items()})
-            starts = {name: deeper for name, (_, deeper) in stages.items() if deeper}
-        return walked
+        leaves, large_roots, n_steps = {}, [], 0
+        for name, root in self.roots.items():
+            nodes = self.top_down(root)
+            *_, depth = nodes[-1]
+            if len(nodes) <= MAX_NESTED_NODES and depth <= MAX_NESTED_DEPTH:
+                leaves[name] = self._nested(root)
+            else:
+                leaves[name], n_steps = f"_reached[{len(large_roots)}]", max(n_steps, depth)
+                large_roots.append(root)
+        walked = self._walk(records, large_roots, n_steps) if large_roots else records
+        return walked.select(*map(quoted, records.columns), *named(**leaves))
 
     @property
     def leaves(self) -> str:
@@ -157,31 +171,54 @@ class Trees:
             )
         )
 
-    def _stage(self, column: str, starts: Sequence[int]) -> tuple[str, list[int]]:
-        """SQL that moves records from the start nodes some levels down, and where to go on."""
-        deeper = []
-
-        def descend(at: int, levels: int) -> str:
-            if self.children[at] == (None, None):
-                return str(at)
-            if levels == 0:
-                deeper.append(at)
-                return str(at)
-            left, right = (
-                at if child is None else descend(child, levels - 1) for child in self.children[at]
-            )
-            return f"if({self._test(self.nodes[at])}, {left}, {right})"
+    def _nested(self, at: int) -> str:
+        left, right = (at if child is None else self._nested(child) for child in self.children[at])
+        attribute, value = self._test(self.nodes[at])
+        if attribute is None or left == right:
+            return str(right)
+        comparison = "=" if isinstance(value, str) else "<="
+        return f"if({quoted(attribute)} {comparison} {literal(value)}, {left}, {right})"
+
+    def _walk(self, records: DataFrame, roots: Sequence[int], n_steps: int) -> DataFrame:
+        """Add ``_reached``: where so many steps from each root end. A leaf leads to itself.
 
-        moves = " ".join(f"WHEN {at} THEN {descend(at, _LEVELS_PER_STAGE)}" for at in starts)
-        return f"CASE {column} {moves} ELSE {column} END", deeper
+        Levels are replaced by their indexes, so that every test asks for a range of numbers.
+        """
+        tests, indexes = list(map(self._test, self.nodes)), defaultdict(dict)
+        ranges = []
+        for attribute, value in tests:
+            if isinstance(value, str):
+                index = float(indexes[attribute].setdefault(value, len(indexes[attribute])))
+                ranges.append((index, index))
+            else:
+                ranges.append((-math.inf, value))
+        copies = {f"_tested_{attribute}": attribute for attribute in indexes}
+        levels = LevelLists({copy: list(indexes[name]) for copy, name in copies.items()})
+        inputs = {name: name for name in self.schema.continuous} | copies
+        slot_of = {attribute: slot for slot, attribute in enumerate(inputs.values())}
+        slots = [slot_of.get(attribute, -1) for attribute, _ in tests]
+        low, high = (option_at(ends, "at") for ends in zip(*ranges, strict=True))
+        holds = f"get(_values, int({option_at(slots, 'at')})) BETWEEN {low} AND {high}"
+        onwards = [at if to is None else to for at, both in enumerate(self.children) for to in both]
+        step = f"(at, _) -> int({option_at(onwards, f'2 * at + if({holds}, 0, 1)')})"
+        walk = f"root -> aggregate(sequence(1, {n_steps}), root, {step})"
+        values = array(f"double({quoted(name)})" for name in inputs)
+        with_copies = records.withColumns({copy: records[quoted(a)] for copy, a in copies.items()})
+        # Generators keep Spark from computing either array anew wherever it is used.
+        return (
+            levels.index(with_copies)
+            .selectExpr("*", f"explode(array({values})) AS _values")
+            .selectExpr("*", f"explode(array(transform({constants(roots)}, {walk}))) AS _reached")
+        )
 
-    def _test(self, node: Row) -> str:
+    def _test(self, node: Row) -> tuple[str | None, str | float]:
+        """The tested attribute and its level or threshold. Without an attribute it never holds."""
         if node.attribute in self.schema.symbolic and node.level is not None:
-            return f"{quoted(node.attribute)} = {literal(node.level)}"
+            return node.attribute, node.level
         has_threshold = node.threshold is not None and not math.isnan(node.threshold)
-        if node.attribute in self.schema.continuous and has_threshold:
-            return f"{quoted(node.attribute)} <= {literal(node.threshold)}"
-        return "false"
+        if has_threshold and node.attribute in self.schema.continuous:
+            return node.attribute, node.threshold
+        return None, 0.0
 
 
 def _margin(terms: Sequence[Row], schema: RecordSchema, levels: LevelLists) -> str:
