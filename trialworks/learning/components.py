@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from trialworks.learning.classifiers import logistic_regression
 from trialworks.learning.data import learn_encodings
 from trialworks.learning.features import FEATURES
+from trialworks.learning.wide_pca import WidePCA
 from trialworks.operators.records import complete
 from trialworks.schema import LABEL, RecordSchema
 from trialworks.session import cached
@@ -57,8 +58,8 @@ def logistic_on_components(standardize: bool = False, k: int = N_COMPONENTS) ->
     return Pipeline(stages=[*scaling, reduction, logistic_regression(features=COMPONENTS)])
 
 
-def _reduction(k: int, features: str = FEATURES) -> PCA:
-    return PCA(k=k, inputCol=features, outputCol=COMPONENTS)
+def _reduction(k: int, features: str = FEATURES) -> WidePCA:
+    return WidePCA(k=k, inputCol=features, outputCol=COMPONENTS)
 
 
 def _feature_vectors(records: DataFrame, schema: RecordSchema) -> DataFrame:
