@@ -6,10 +6,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.support import assert_rows, read_pandas, write_text
 from trialworks.jobs import holdout, ingest
-from trialworks.jobs.seed_sweep import run_seed_sweep
+from trialworks.jobs.seed_sweep import follow_seed_sweep, run_seed_sweep
+from trialworks.jobs.split_replay import run_split_replay
 from trialworks.operators import coefficients, report_parsing
 from trialworks.operators.csv_lines import LineLayout, parse_lines, rejected_lines
 from trialworks.operators.evaluation import as_results
@@ -162,10 +164,10 @@ def test_a_loaded_file_that_has_grown_is_refused(spark, tmp_path, output):
 
 
 def test_an_overflowing_number_is_rejected_and_no_character_acts_as_a_quote(spark):
-    texts = ["9" * 400 + ",x,a", "1" + "0" * 30 + ",x,a", "2,￾web,b"]
+    texts = ["9" * 400 + ",x,a", "1" + "0" * 30 + ",x,a", "2,\ufffeweb,b"]
     lines = local_table(spark, enumerate(texts), "line_id long, line string")
     layout = LineLayout(RecordSchema.from_declarations(SHORT_SCHEMA))
-    assert_rows(parse_lines(lines, layout), [(1, 1e30, "x", "a"), (2, 2.0, "￾web", "b")])
+    assert_rows(parse_lines(lines, layout), [(1, 1e30, "x", "a"), (2, 2.0, "\ufffeweb", "b")])
     assert_rows(rejected_lines(lines, layout), [(0, "bad_number", 3, "size", texts[0])])
 
 
@@ -227,3 +229,31 @@ def test_the_sweep_can_report_the_auc_of_raw_scores(spark, files, output):
     tree = sides.where("model = 'DT' AND split = 'train'").first()
     stated = float(report_blocks(output)["SEED 7 - DECISION TREE"]["train_roc_auc"])
     assert stated == tree.roc_auc_raw != tree.roc_auc
+
+
+def test_each_trial_is_printed_before_the_next_begins(spark, files, output, capsys, monkeypatch):
+    fit, printed = DecisionTreeClassifier.fit, []
+
+    def note_output(learner, examples):
+        printed.append(capsys.readouterr().out.splitlines())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", note_output)
+    rows = follow_seed_sweep(spark, files["connection"], files["attribute"], output, 2).collect()
+    lines = [row.caption if row.value is None else f"{row.caption}: {row.value}" for row in rows]
+    assert [*printed, capsys.readouterr().out.splitlines()] == [[], lines[:28], lines[28:]]
+    assert [row[:2] for row in rows] == [(at + 1, 296 + at // 28) for at in range(56)]
+    reported = Path(output, "report.txt").read_text().splitlines()
+    assert [line for line in reported if line][:56] == lines
+
+
+def test_replayed_splits_are_those_of_random_split(spark, tmp_path, output):
+    for part in range(3):
+        write_text(tmp_path / "data" / f"{part}", [f"{n * 3 + part},x,normal" for n in range(50)])
+    data, schema = str(tmp_path / "data"), write_text(tmp_path / "schema", SHORT_SCHEMA)
+    sizes = run_split_replay(spark, data, schema, output, [5, 6])
+    _, test = spark.read.csv(data, inferSchema=True).randomSplit([0.7, 0.3], 6)
+    side = "trial = 6 AND split = 'test'"
+    replayed = spark.read.parquet(f"{output}/records").where(side)
+    assert_rows(replayed.select("size", "kind", "label"), test.collect())
+    assert_rows(sizes.where(side), [(6, "test", "normal", test.count())])

@@ -179,3 +179,12 @@ def test_a_tree_stores_a_row_per_leaf_side_and_label(few_records, output):
 def test_too_many_or_too_long_levels_are_refused(few_records, limit):
     with pytest.raises(ValueError, match="too much for a model"):
         replace(few_records, **{limit: 20}).learn_encoding()
+
+
+def test_a_learning_curve_grows_its_share_and_keeps_its_test_side(spark, tables, assert_sizes):
+    runs = training.learning_curve_job(spark, tables).toPandas()
+    assert_sizes(runs.assign(trial=296))
+    expected = 0.007 * runs.percent * runs.n_usable
+    assert len(runs) == 8 and all(abs(runs.n_train - expected) < 2.5 * runs.n_usable**0.5)
+    assert all((runs.n_train + runs.n_test == runs.n_usable) == (runs.percent == 100))
+    assert runs[runs.n_train > 2000].iloc[:, -3:].min(axis=None) > 0.88

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import trialworks
 from trialworks.jobs import holdout, ingest, reports, results, retraining, scoring, seed_sweep
+from trialworks.jobs.report_text import REPORT_FILE, print_blocks
+from trialworks.jobs.split_replay import run_split_replay
 from trialworks.learning.classifiers import standard_learners
 from trialworks.operators.splits import N_TRIALS
 from trialworks.plans.registry import all_queries
 from trialworks.sources.catalog import CONNECTIONS
-from trialworks.sources.folders import release_work_space, require_absent
+from trialworks.sources.folders import exists, read_small_file, release_work_space, require_absent
 from trialworks.sources.tables import write_table
 from trialworks.streaming import connections, experiments
 from trialworks.streaming.reports import track_report_summaries
@@ -94,7 +96,7 @@ def build_parser() -> ArgumentParser:
 def _add_csv_jobs(add: AddCommand) -> None:
     sweep = add(
         "seed-sweep",
-        seed_sweep.run_seed_sweep,
+        partial(seed_sweep.run_seed_sweep, show=lambda _, blocks: print_blocks(blocks)),
         "data_path schema_path output",
         "evaluate logistic regression and a decision tree on seeded splits",
     )
@@ -107,6 +109,12 @@ def _add_csv_jobs(add: AddCommand) -> None:
     sweep.add_argument(
         "--report-raw-auc", action="store_true", help="rank by raw score instead of probability"
     )
+    add(
+        "replay-splits",
+        run_split_replay,
+        "data_path schema_path output",
+        "split CSV files as Spark's randomSplit does, to reproduce older experiments",
+    )
     load = add(
         "ingest",
         ingest.run_ingest,
@@ -197,7 +205,10 @@ def _add_query(add: AddCommand) -> None:
 
 
 def _on_pair(job: Job, spark: SparkSession, output: str, **paths: str) -> DataFrame:
-    return job(spark, holdout.FilePair(**paths), output)
+    result = job(spark, holdout.FilePair(**paths), output)
+    if exists(spark, report := f"{output}/{REPORT_FILE}"):
+        print(read_small_file(spark, report), end="")
+    return result
 
 
 def _on_stream(

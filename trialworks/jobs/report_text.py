@@ -12,10 +12,17 @@ REPORT_FILE = "report.txt"
 Blocks = dict[str, dict[str, object]]
 
 
+def block_lines(heading: str, figures: dict[str, object]) -> list[str]:
+    """The heading, and a line ``<name>: <value>`` per figure."""
+    stated = [f"{name}: {'n/a' if value is None else value}" for name, value in figures.items()]
+    return [heading, *stated]
+
+
+def print_blocks(blocks: Blocks) -> None:
+    print("\n".join(line for block in blocks.items() for line in block_lines(*block)), flush=True)
+
+
 def write_report(spark: SparkSession, folder: str, blocks: Blocks) -> None:
-    """Write each block as its heading, a line ``<name>: <value>`` per figure and an empty line."""
-    lines = []
-    for heading, figures in blocks.items():
-        stated = [f"{name}: {'n/a' if value is None else value}" for name, value in figures.items()]
-        lines += [heading, *stated, ""]
+    """Write each block with an empty line after it."""
+    lines = [line for block in blocks.items() for line in (*block_lines(*block), "")]
     write_small_file(spark, f"{folder}/{REPORT_FILE}", "\n".join(lines) + "\n")

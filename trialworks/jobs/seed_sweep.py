@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.jobs.report_text import Blocks, write_report
+from trialworks.jobs.report_text import Blocks, block_lines, print_blocks, write_report
 from trialworks.learning.classifiers import standard_learners
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
@@ -44,13 +46,15 @@ def run_seed_sweep(
     run_store: str | None = None,
     concurrent_fits: int = 1,
     report_raw_auc: bool = False,
+    show: Callable[[int, Blocks], None] | None = None,
 ) -> DataFrame:
     """Train and evaluate both classifiers on seeded splits of a CSV, and write the report.
 
     ``output`` receives ``report.txt`` and the long table ``results``. Name a ``run_store`` to
     keep finished runs there, so that a stopped job can be started again without repeating them.
     The written AUC ranks by probability, or with ``report_raw_auc`` by the raw score, as MLlib's
-    evaluator does by default. Returns one row of metrics per trial, model and split.
+    evaluator does by default. ``show`` is handed each trial's seed and blocks as soon as that
+    trial ends. Returns one row of metrics per trial, model and split.
     """
     require_absent(spark, output)
     schema = read_schema(spark, schema_path)
@@ -62,27 +66,61 @@ def run_seed_sweep(
         trial_seeds(base_seed, n_trials),
         run_store or new_work_folder(spark, "sweep"),
         keep_scores=True,
-    ).run(concurrent_fits=concurrent_fits)
+    )
+    auc = "roc_auc_raw" if report_raw_auc else "roc_auc"
+    # Evaluations have only a few rows per trial, however many records there were.
+    evaluations: dict[int, DataFrame] = {}
 
-    # From here on there are only a few rows per trial, however many records there were.
-    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES, weight="n_rows")
-    evaluation = local_table(spark, sorted(sides.collect()), sides.schema)
-    runtimes = sweep.runs().selectExpr(*_RUN, "'runtime_sec'", "fit_sec")
-    auc = evaluation["roc_auc_raw" if report_raw_auc else "roc_auc"]
-    results = as_results(evaluation.withColumn("roc_auc", auc), _RUN).union(runtimes).coalesce(1)
-    runs = sorted(sweep.runs().collect(), key=lambda run: (run.trial, MODELS.index(run.model)))
+    def show_trial(seed: int) -> None:
+        trial = replace(sweep, seeds=[seed])
+        evaluations[seed] = _evaluate(trial)
+        show(seed, _run_blocks(trial, _results(trial, evaluations[seed], auc)))
+
+    sweep.run(concurrent_fits=concurrent_fits, after_trial=show_trial if show else None)
+    parts = [evaluations[seed] for seed in sorted(evaluations)]
+    if remaining := [seed for seed in sweep.seeds if seed not in evaluations]:
+        parts.append(_evaluate(replace(sweep, seeds=remaining)))
+    evaluation = reduce(DataFrame.union, parts)
     with publishing(spark, output) as staging:
-        stored = write_table(results, f"{staging}/results")
-        write_report(spark, staging, _run_blocks(runs, stored) | _summary_blocks(stored))
-    n_usable = f"{runs[0].n_usable}L AS n_usable"
+        stored = write_table(_results(sweep, evaluation, auc).coalesce(1), f"{staging}/results")
+        write_report(spark, staging, _run_blocks(sweep, stored) | _summary_blocks(stored))
+    n_usable = f"{sweep.runs().first().n_usable}L AS n_usable"
     return evaluation.selectExpr(*_RUN, "split", n_usable, "* EXCEPT (trial, model, split)")
 
 
-def _run_blocks(runs: Sequence[Row], results: DataFrame) -> Blocks:
+def follow_seed_sweep(
+    spark: SparkSession, data_path: str, schema_path: str, output: str, n_trials: int = N_TRIALS
+) -> DataFrame:
+    """Print each trial's blocks as it ends, with the AUC of raw scores, and return those lines."""
+    printed = []
+
+    def show(seed: int, blocks: Blocks) -> None:
+        print_blocks(blocks)
+        for line in (line for block in blocks.items() for line in block_lines(*block)):
+            caption, _, value = line.partition(": ")
+            printed.append((len(printed) + 1, seed, caption, value or None))
+
+    run_seed_sweep(
+        spark, data_path, schema_path, output, n_trials=n_trials, report_raw_auc=True, show=show
+    )
+    return local_table(spark, printed, "line_no long, trial long, caption string, value string")
+
+
+def _evaluate(sweep: Sweep) -> DataFrame:
+    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES, weight="n_rows")
+    return local_table(sweep.data.spark, sorted(sides.collect()), sides.schema)
+
+
+def _results(sweep: Sweep, evaluation: DataFrame, auc: str) -> DataFrame:
+    runtimes = sweep.runs().selectExpr(*_RUN, "'runtime_sec'", "fit_sec")
+    return as_results(evaluation.withColumn("roc_auc", evaluation[auc]), _RUN).union(runtimes)
+
+
+def _run_blocks(sweep: Sweep, results: DataFrame) -> Blocks:
     values = {(row.trial, row.model, row.metric): row.value for row in results.collect()}
     blocks = {}
-    for run in runs:
-        metrics = {metric: values[run.trial, run.model, metric] for metric in RUN_METRICS}
+    for run in sorted(sweep.runs().collect(), key=lambda run: (run.trial, MODELS.index(run.model))):
+        metrics = {metric: values.get((run.trial, run.model, metric)) for metric in RUN_METRICS}
         own = {name: run[name] for name in (COEFFICIENTS, *MODEL_FIGURES) if run[name] is not None}
         blocks[f"SEED {run.trial} - {MODEL_TITLES[run.model]}"] = metrics | own
     return blocks

@@ -6,6 +6,8 @@ The windows in this module span the runs of one sweep: a row per learner and see
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from itertools import chain
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from trialworks.learning.holdout import fit_and_assess
 from trialworks.learning.sweep import UNTIMED_FITS, Sweep
 from trialworks.operators.roc import roc_auc
 from trialworks.operators.significance import clear_winner, t_test
+from trialworks.operators.splits import TRAIN_SHARE, is_train
+from trialworks.session import map_concurrently
 from trialworks.sources.folders import new_work_folder
 from trialworks.sources.tables import local_table
 from trialworks.vocabulary import LOGISTIC, SPLITS, TEST, TREE
@@ -140,6 +144,34 @@ def compare_scaling(data: LabelledRecords, test_records: DataFrame) -> DataFrame
     )
 
 
+def learning_curve(
+    data: LabelledRecords, key: str, percents: Sequence[int], seed: int
+) -> DataFrame:
+    """Both classifiers on growing shares of one train side, all judged on its whole test side.
+
+    A share is the records whose lot falls below a lower border, so it holds all smaller shares.
+    """
+    test_records, n_usable = data.records.where(f"NOT {is_train(key, seed)}"), data.records.count()
+
+    def assess(percent: int) -> list[tuple]:
+        share = data.records.where(is_train(key, seed, TRAIN_SHARE * percent / 100))
+        runs = fit_and_assess(
+            replace(data, records=share), standard_learners(), test_records, concurrent_fits=2
+        )
+        return [
+            (percent, model, n_usable, run.train.n_rows, run.test.n_rows)
+            + (run.train.accuracy, run.test.accuracy, run.test.roc_auc)
+            for model, run in runs.items()
+        ]
+
+    return local_table(
+        data.spark,
+        chain.from_iterable(map_concurrently(data.spark, assess, percents, UNTIMED_FITS // 2)),
+        "percent int, model string, n_usable long, n_train long, n_test long,"
+        " train_accuracy double, test_accuracy double, test_roc_auc double",
+    )
+
+
 def _new_sweep(
     data: LabelledRecords,
     key: str,

@@ -33,10 +33,14 @@ MAX_NESTED_DEPTH = 16
 
 @dataclass(frozen=True)
 class LinearModels:
-    """Logistic models by their id, each as the SQL of its margin over ``prepare``'s records."""
+    """Logistic models by their id, as SQL over ``prepare``'s records.
+
+    A model's margin is its intercept plus its ``parts``, one for each attribute that it weighs.
+    """
 
     schema: RecordSchema
     levels: LevelLists
+    parts: Mapping[int, Mapping[str, str]]
     margins: Mapping[int, str]
 
     @classmethod
@@ -52,8 +56,12 @@ class LinearModels:
             if term.attribute in schema.symbolic and term.level is not None:
                 named_levels[_index_column(term.attribute)][term.level] = None
         levels = LevelLists({name: list(found) for name, found in named_levels.items()})
-        margins = {model: _margin(terms[model], schema, levels) for model in sorted(terms)}
-        return cls(schema, levels, margins)
+        parts = {model: _parts(terms[model], schema, levels) for model in sorted(terms)}
+        margins = {
+            model: f"({' + '.join([literal(terms[model][0].intercept), *own.values()])})"
+            for model, own in parts.items()
+        }
+        return cls(schema, levels, parts, margins)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The complete records, with their levels looked up once for all models."""
@@ -221,7 +229,7 @@ class Trees:
         return None, 0.0
 
 
-def _margin(terms: Sequence[Row], schema: RecordSchema, levels: LevelLists) -> str:
+def _parts(terms: Sequence[Row], schema: RecordSchema, levels: LevelLists) -> dict[str, str]:
     """Repeated terms add up. A term without a weight or a known attribute adds nothing."""
     slopes = defaultdict(float)
     level_weights = defaultdict(lambda: defaultdict(float))
@@ -231,14 +239,13 @@ def _margin(terms: Sequence[Row], schema: RecordSchema, levels: LevelLists) -> s
         if term.attribute in schema.continuous:
             slopes[term.attribute] += term.weight
         elif term.attribute in schema.symbolic and term.level is not None:
-            level_weights[_index_column(term.attribute)][term.level] += term.weight
-
-    addends = [literal(terms[0].intercept)]
-    addends += [f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items()]
-    for index, weights in level_weights.items():
-        by_index = [weights[level] for level in levels.levels[index]]
-        addends.append(f"nvl({option_at(by_index, quoted(index))}, 0D)")
-    return f"({' + '.join(addends)})"
+            level_weights[term.attribute][term.level] += term.weight
+
+    parts = {name: f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items()}
+    for name, weights in level_weights.items():
+        by_index = [weights[level] for level in levels.levels[_index_column(name)]]
+        parts[name] = f"nvl({option_at(by_index, quoted(_index_column(name)))}, 0D)"
+    return parts
 
 
 def _index_column(attribute: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialworks.jobs.holdout import prepare_pair
 from trialworks.jobs.ingest import run_ingest, run_quarantine
 from trialworks.jobs.scoring import store_feature_vectors
-from trialworks.operators import field_types, levels, profiling, slots, splits
+from trialworks.operators import correlations, drift, field_types, levels, profiling, slots, splits
 from trialworks.operators.records import complete, without_copies
 from trialworks.operators.slots import FeatureLayout
 from trialworks.plans.inputs import csv_paths, file_pair
@@ -77,6 +77,18 @@ def attribute_bin_edges_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.bin_edges(CONNECTIONS.read(spark, folder), SCHEMA.continuous)
 
 
+def attribute_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear and rank correlation of all pairs of continuous attributes, to spot redundant ones."""
+    history = CONNECTIONS.read(spark, folder)
+    return correlations.attribute_correlations(history, CONNECTION_KEY, SCHEMA)
+
+
+def feed_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and attribute, how far the new traffic has moved from the training history."""
+    history, arrivals = CONNECTIONS.read(spark, folder), NEW_CONNECTIONS.read(spark, folder)
+    return drift.daily_drift(history, arrivals, CONNECTION_KEY, SCHEMA)
+
+
 def seeded_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The side, train or test, of every record in each of the ten standard trials."""
     history = CONNECTIONS.read(spark, folder)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.jobs.retraining import run_retraining
 from trialworks.jobs.scoring import score_with_linear_models, score_with_trees
+from trialworks.operators.explanations import explain_alerts
 from trialworks.operators.model_checks import leaderboard, node_traffic
 from trialworks.operators.saved_models import LinearModels, Trees
-from trialworks.schema import CONNECTION_SCHEMA
+from trialworks.schema import CONNECTION_KEY, CONNECTION_SCHEMA
 from trialworks.sources.catalog import CONNECTIONS, LINEAR_MODELS, NEW_CONNECTIONS, TREE_NODES
 from trialworks.sources.folders import new_work_folder
 
@@ -20,6 +21,13 @@ def saved_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_linear_models(models, arrivals, new_work_folder(spark, "scores"))
 
 
+def alert_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each alert of a saved logistic model, the three attributes that most speak for it."""
+    models = LinearModels.load(LINEAR_MODELS.read(spark, folder), CONNECTION_SCHEMA)
+    history, arrivals = CONNECTIONS.read(spark, folder), NEW_CONNECTIONS.read(spark, folder)
+    return explain_alerts(models, history, arrivals, CONNECTION_KEY)
+
+
 def saved_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The leaf that every new record reaches in each saved tree, and what the leaf predicts."""
     nodes = TREE_NODES.read(spark, folder)

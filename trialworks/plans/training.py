@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.jobs.holdout import run_logistic_variants, run_tree_holdout
 from trialworks.jobs.scoring import check_reloaded_models, score_with_pipeline
-from trialworks.jobs.seed_sweep import run_seed_sweep
+from trialworks.jobs.seed_sweep import follow_seed_sweep, run_seed_sweep
 from trialworks.learning import components, inspection, selection
 from trialworks.learning.classifiers import (
     decision_tree,
@@ -19,7 +19,7 @@ from trialworks.learning.data import LabelledRecords
 from trialworks.learning.holdout import fit_and_assess
 from trialworks.learning.sweep import UNTIMED_FITS, Sweep
 from trialworks.operators.records import without_copies
-from trialworks.operators.splits import trial_seeds
+from trialworks.operators.splits import BASE_SEED, trial_seeds
 from trialworks.plans.inputs import csv_paths, file_pair
 from trialworks.schema import CONNECTION_KEY, CONNECTION_SCHEMA
 from trialworks.sources.catalog import CONNECTIONS, NEW_CONNECTIONS
@@ -28,6 +28,7 @@ from trialworks.vocabulary import LOGISTIC
 
 PENALTIES = (0.001, 0.01, 0.1)
 DEPTHS = (2, 5, 10)
+TRAIN_PERCENTS = (10, 25, 50, 100)
 SEARCH_SEEDS = trial_seeds(n_trials=3)
 # Three whole trials and the logistic run of the fourth, so that the stop falls within a trial.
 RUNS_BEFORE_STOP = 7
@@ -38,6 +39,11 @@ def seed_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_seed_sweep(spark, *csv_paths(folder), new_work_folder(spark, "seed-sweep"))
 
 
+def sweep_console_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sweep, printing each trial's figures as it ends; the result is what was printed."""
+    return follow_seed_sweep(spark, *csv_paths(folder), new_work_folder(spark, "seed-sweep"))
+
+
 def tree_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     """One decision tree, trained on the training lines and judged on the test lines."""
     return run_tree_holdout(spark, file_pair(folder), new_work_folder(spark, "tree-holdout"))
@@ -73,6 +79,12 @@ def tree_depth_search(spark: SparkSession, folder: str) -> DataFrame:
     return selection.search_depth(_history(spark, folder), CONNECTION_KEY, DEPTHS, SEARCH_SEEDS)
 
 
+def learning_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether more labelled records would help: both classifiers on growing training shares."""
+    history = _history(spark, folder)
+    return selection.learning_curve(history, CONNECTION_KEY, TRAIN_PERCENTS, BASE_SEED)
+
+
 def fit_time_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The seconds that both classifiers take to train and to score, apart from warm-up."""
     return selection.compare_speed(_history(spark, folder), CONNECTION_KEY, trial_seeds())
