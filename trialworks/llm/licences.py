@@ -73,7 +73,7 @@ def scan_licences(
         .withField("terms", F.expr(f"nvl({strictest}, {fallback})"))
         .withField("sentence_ids", F.col("sentence_ids"))
     )
-    return scanned.select(F.inline(F.array(document)))
+    return scanned.select(document.alias("document")).select("document.*")
 
 
 def _has_any(text: str, stems: Sequence[str]) -> str:
