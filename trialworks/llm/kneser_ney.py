@@ -145,8 +145,8 @@ def fit_kneser_ney(
 
     def ngrams_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, language, member in _split(batch):
-            counted = counted_members[_families(words, language)]
-            counts = (counted == 0) | (counted == member)
+            counted = counted_members[copy_families(words, language).ravel()].reshape(2, -1)
+            counts = ((counted == 0) | (counted == member)).all(axis=0)
             yield vocabulary.ngram_keys(words, language, settings)[counts[words.text_of]]
 
     tables = [count_keys(texts, ngrams_in)]
@@ -156,6 +156,18 @@ def fit_kneser_ney(
     return KneserNeyModel(settings, languages, vocabulary, orders)
 
 
+def copy_families(words: Words, languages: np.ndarray) -> np.ndarray:
+    """Two rows of keys, each from two MinHashes. Near copies share one; very short texts get 0."""
+    firsts, shingles = words.windows(_FAMILY_SHINGLE_WORDS)
+    borders = np.flatnonzero(np.diff(words.text_of[firsts], prepend=-1))
+    owners = words.text_of[firsts[borders]]
+    families = np.zeros((2, len(words.counts)), np.int64)
+    for keys, hashes in zip(families, (shingles, shingles << 32 | shingles >> 32), strict=True):
+        lowest, highest = np.minimum.reduceat(hashes, borders), np.maximum.reduceat(hashes, borders)
+        keys[owners] = grouped_keys(languages[owners], mix(lowest) ^ highest)
+    return families
+
+
 def _split(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
     languages, members = batch["language"].to_numpy(), batch["member"].to_numpy()
     for rows, texts in text_chunks(batch["text"]):
@@ -177,25 +189,14 @@ def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
     return Vocabulary(SortedHashArray(keys, numbers, RARE_WORD), n_known, n_words - n_known)
 
 
-def _families(words: Words, languages: np.ndarray) -> np.ndarray:
-    """Two MinHashes of each text as one number, which copies share. Very short texts get 0."""
-    firsts, shingles = words.windows(_FAMILY_SHINGLE_WORDS)
-    owners = words.text_of[firsts]
-    borders = np.flatnonzero(np.diff(owners, prepend=-1))
-    lowest = np.minimum.reduceat(shingles, borders)
-    highest = np.maximum.reduceat(shingles, borders)
-    families = np.zeros(len(words.counts), np.int64)
-    families[owners[borders]] = grouped_keys(languages[owners[borders]], mix(lowest) ^ highest)
-    return families
-
-
 def _copies(texts: DataFrame) -> SortedHashArray:
     """For the largest families of copies, the member that is counted; for any other family 0."""
 
     def families_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, languages, members in _split(batch):
-                yield pa.record_batch({"key": _families(words, languages), "member": members})
+                for keys in copy_families(words, languages):
+                    yield pa.record_batch({"key": keys, "member": members})
 
     families = (
         texts.mapInArrow(families_in, "key long, member long")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trialworks.llm.kneser_ney import (
     KneserNeyModel,
     NgramSettings,
+    copy_families,
     fit_kneser_ney,
     language_number,
 )
@@ -33,7 +34,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), "perplexity double"])
+_MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), "perplexity double", "family long"])
 
 # White space, and the bytes of UTF-8 that continue a character.
 _STARTS_NO_WORD_CHAR = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
@@ -99,7 +100,7 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) -> DataFrame:
-    """Add ``perplexity``, ``base_failed`` and these counts:
+    """Add ``perplexity``, ``base_failed``, a ``family`` that near copies share, and these counts:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the
     lines with a word that equal an earlier line; and ``n_repeat_words``, the words in three-word
@@ -122,13 +123,14 @@ def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) ->
 def _bands(
     measured: DataFrame, model: KneserNeyModel, rules: QualityRules
 ) -> dict[int, tuple[float, float]]:
-    """From a histogram, in steps of one percent, of all documents that pass the base rules."""
+    """From a histogram, in steps of one percent, of all documents that pass the base rules.
+
+    A family of copies is one entry, so that no single text decides what is usual.
+    """
     histogram = (
         measured.where("NOT base_failed AND n_words > 0")
-        .select(
-            language_number(model.languages).alias("language"),
-            F.round(F.log("perplexity"), 2).alias("level"),
-        )
+        .groupBy(language_number(model.languages).alias("language"), "family")
+        .agg(F.round(F.log(F.max("perplexity")), 2).alias("level"))
         .groupBy("language", "level")
         .count()
     )
@@ -156,8 +158,9 @@ def _measure_chunk(
         pa.array([_n_duplicate_lines(text) for text in texts]),
         pa.array(_n_repeated_words(words)),
         pa.array(perplexity, mask=words.counts == 0),
+        pa.array(copy_families(words, languages)[0]),
     ]
-    return pa.StructArray.from_arrays(columns, [*COUNTS, "perplexity"])
+    return pa.StructArray.from_arrays(columns, [*COUNTS, "perplexity", "family"])
 
 
 def _n_duplicate_lines(text: bytes) -> int:
