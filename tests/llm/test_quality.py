@@ -94,6 +94,13 @@ def test_junk_falls_out_of_its_languages_band_and_much_copied_prose_does_not(spa
     assert_rows(kept.select("doc_id", "text", "lang"), [*rich, *plain, *copies])
 
 
+def test_a_passage_that_many_documents_share_is_not_learned_by_heart(spark):
+    passage = prose(1000, 150, n_kinds=3000)
+    rows = [(n, f"{prose(n, 100, n_kinds=3000)}\n{passage}") for n in range(60)]
+    model = fit_kneser_ney(documents(spark, rows))
+    assert math.exp(-log_probabilities(model, [passage], "en").mean()) > 10
+
+
 def test_the_query_keeps_good_documents_and_rejects_most_bad_ones(spark, tables):
     verdicts = queries.quality_verdicts(spark, tables)
     texts = read_pandas(tables, "documents").itertuples()

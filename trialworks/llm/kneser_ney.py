@@ -30,7 +30,8 @@ from trialworks.llm.counting import (
     most_frequent,
 )
 from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.words import Words, mix, text_chunks, utf8
+from trialworks.llm.reprints import Reprints, marked_texts
+from trialworks.llm.words import Words
 from trialworks.operators.joins import merge_join
 from trialworks.session import map_concurrently
 from trialworks.sources.tables import materialize
@@ -40,9 +41,6 @@ RARE_WORD, TEXT_START, FIRST_KNOWN_WORD = 0, 1, 2
 # The customary discounts of counts 1, 2 and 3 or more, for counts too few to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-MAX_COPY_FAMILIES = 100_000
-_FAMILY_SHINGLE_WORDS = 5
-
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -128,26 +126,17 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count the ``text`` of all documents by ``lang``. Null texts add nothing.
 
-    Copies of a text are counted once. The model would otherwise learn a much copied text by
-    heart, and it would pass for junk by its low perplexity.
+    A passage that several documents share is counted in one of them; see ``reprints``.
     """
     named = documents.where("lang IS NOT NULL").groupBy("lang").count()
     languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(N_GROUPS - 1)]
-    texts = documents.select(
-        utf8("text").alias("text"),
-        language_number(languages).alias("language"),
-        F.xxhash64("doc_id", "text").bitwiseOR(1).alias("member"),
-    )
-    spark = documents.sparkSession
-    vocabulary, counted_members = map_concurrently(
-        spark, lambda learn: learn(), [lambda: _vocabulary(texts, settings), lambda: _copies(texts)]
-    )
+    spark, texts = documents.sparkSession, marked_texts(documents, language_number(languages))
+    reprints = Reprints.among(texts)
+    vocabulary = _vocabulary(texts, reprints, settings)
 
     def ngrams_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words, language, member in _split(batch):
-            counted = counted_members[copy_families(words, language).ravel()].reshape(2, -1)
-            counts = ((counted == 0) | (counted == member)).all(axis=0)
-            yield vocabulary.ngram_keys(words, language, settings)[counts[words.text_of]]
+        for words, language, is_original in reprints.split(batch):
+            yield vocabulary.ngram_keys(words, language, settings)[is_original]
 
     tables = [count_keys(texts, ngrams_in)]
     for length in range(settings.order - 1, 0, -1):
@@ -156,28 +145,10 @@ def fit_kneser_ney(
     return KneserNeyModel(settings, languages, vocabulary, orders)
 
 
-def copy_families(words: Words, languages: np.ndarray) -> np.ndarray:
-    """Two rows of keys, each from two MinHashes. Near copies share one; very short texts get 0."""
-    firsts, shingles = words.windows(_FAMILY_SHINGLE_WORDS)
-    borders = np.flatnonzero(np.diff(words.text_of[firsts], prepend=-1))
-    owners = words.text_of[firsts[borders]]
-    families = np.zeros((2, len(words.counts)), np.int64)
-    for keys, hashes in zip(families, (shingles, shingles << 32 | shingles >> 32), strict=True):
-        lowest, highest = np.minimum.reduceat(hashes, borders), np.maximum.reduceat(hashes, borders)
-        keys[owners] = grouped_keys(languages[owners], mix(lowest) ^ highest)
-    return families
-
-
-def _split(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    languages, members = batch["language"].to_numpy(), batch["member"].to_numpy()
-    for rows, texts in text_chunks(batch["text"]):
-        yield Words.of(texts), languages[rows], members[rows]
-
-
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
+def _vocabulary(texts: DataFrame, reprints: Reprints, settings: NgramSettings) -> Vocabulary:
     def words_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words, languages, _ in _split(batch):
-            yield grouped_keys(languages[words.text_of], words.hashes)
+        for words, languages, is_original in reprints.split(batch):
+            yield grouped_keys(languages[words.text_of], words.hashes)[is_original]
 
     counts = count_keys(texts, words_in)
     keys, frequencies = as_arrays(most_frequent(counts, settings.vocabulary_size, per_group=True))
@@ -189,25 +160,6 @@ def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
     return Vocabulary(SortedHashArray(keys, numbers, RARE_WORD), n_known, n_words - n_known)
 
 
-def _copies(texts: DataFrame) -> SortedHashArray:
-    """For the largest families of copies, the member that is counted; for any other family 0."""
-
-    def families_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, languages, members in _split(batch):
-                for keys in copy_families(words, languages):
-                    yield pa.record_batch({"key": keys, "member": members})
-
-    families = (
-        texts.mapInArrow(families_in, "key long, member long")
-        .groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("member").alias("member"))
-        .where("n > 1 AND key != 0")
-    )
-    largest = most_frequent(materialize(families), MAX_COPY_FAMILIES)
-    return SortedHashArray(*as_arrays(largest.select("key", "member")), default=0)
-
-
 def _continuation_counts(longer: DataFrame, length: int, settings: NgramSettings) -> DataFrame:
     """After how many different words each n-gram occurs. At a text's start, how often it does."""
     shift = (length - 1) * settings.word_bits

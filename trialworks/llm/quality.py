@@ -19,19 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.kneser_ney import (
-    KneserNeyModel,
-    NgramSettings,
-    copy_families,
-    fit_kneser_ney,
-    language_number,
-)
+from trialworks.llm.kneser_ney import KneserNeyModel, NgramSettings, fit_kneser_ney, language_number
 from trialworks.llm.rows import with_fields
 from trialworks.llm.words import WHITE_SPACE, Words, mix, text_chunks, utf8
 from trialworks.sources.tables import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 3
+FAMILY_SHINGLE_WORDS = 5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), "perplexity double", "family long"])
@@ -158,7 +153,7 @@ def _measure_chunk(
         pa.array([_n_duplicate_lines(text) for text in texts]),
         pa.array(_n_repeated_words(words)),
         pa.array(perplexity, mask=words.counts == 0),
-        pa.array(copy_families(words, languages)[0]),
+        pa.array(_families(words)),
     ]
     return pa.StructArray.from_arrays(columns, [*COUNTS, "perplexity", "family"])
 
@@ -178,3 +173,13 @@ def _n_repeated_words(words: Words) -> np.ndarray:
     for step in range(REPEAT_WINDOW_WORDS):
         covered[repeated + step] = True
     return np.bincount(words.text_of[covered], minlength=len(words.counts))
+
+
+def _families(words: Words) -> np.ndarray:
+    """The least and the greatest hash of each text's shingles as one number; 0 without any."""
+    firsts, hashes = words.windows(FAMILY_SHINGLE_WORDS)
+    borders = np.flatnonzero(np.diff(words.text_of[firsts], prepend=-1))
+    least, greatest = np.minimum.reduceat(hashes, borders), np.maximum.reduceat(hashes, borders)
+    families = np.zeros(len(words.counts), np.uint64)
+    families[words.text_of[firsts[borders]]] = mix(least) ^ greatest
+    return families.view(np.int64)
