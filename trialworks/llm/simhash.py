@@ -107,10 +107,11 @@ def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFr
         "explode(sequence(0, nvl(n_blocks, 1) - 1)) AS other",
     )
     tile = "xxhash64(cell, least(block, other), greatest(block, other)) AS tile"
+    # The order is total, so a task that is run again yields the very same edges.
     return (
         tiles.selectExpr(tile, "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "fingerprint")
         .mapInArrow(lambda batches: as_stars(_near_pairs(batches, settings.max_distance)), EDGES)
     )
 
