@@ -82,6 +82,7 @@ def with_targets(sources: DataFrame, weight: Column, settings: MixSettings) -> D
 
     Sources run dry in the order of their supply per weight. Supposing that the first few do gives
     a number of words per unit of weight, and the largest of these numbers is the true one.
+    The windows span one row per source, which is as many rows as there are weights.
     """
     dry_first = Window.orderBy(F.try_divide("supply", "weight").asc_nulls_last(), "source")
     earlier = dry_first.rowsBetween(Window.unboundedPreceding, -1)

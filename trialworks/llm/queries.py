@@ -47,7 +47,8 @@ def chat_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth id, the twenty other vectors of largest inner product."""
-    vectors = EMBEDDINGS.read(spark, folder)
+    # Read as stored, so that vectors of single or double precision keep theirs.
+    vectors = spark.read.parquet(EMBEDDINGS.path_in(folder))
     return nearest_neighbours(vectors, vectors.where(f"vec_id % {QUERY_ID_STEP} = 0"))
 
 
