@@ -31,8 +31,11 @@ def fetch_rows(documents: DataFrame, content: Sequence[str], keys: DataFrame) ->
 
     Texts are shuffled once. Rows with the same key shrink to one within each task before that.
     """
-    keyed = documents.select(row_key(content), F.struct("*").alias("document"))
+    # As text, both keys have exactly one type, so that the window and the join share a shuffle.
+    key = row_key(content).cast("string").alias(ROW_KEY)
+    wanted = keys.select(F.col(ROW_KEY).cast("string"))
+    keyed = documents.select(key, F.struct("*").alias("document"))
     other_columns = F.to_json(F.col("document").dropFields(*content))
     place = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(other_columns))
     unique = keyed.withColumn("place", place).where("place = 1")
-    return merge_join(keys.select(ROW_KEY), unique, [ROW_KEY]).select("document.*")
+    return merge_join(wanted, unique, [ROW_KEY]).select("document.*")
