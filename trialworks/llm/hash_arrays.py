@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from trialworks.llm.words import mix
@@ -20,10 +22,7 @@ class SortedHashArray:
         # A last entry beyond all hashes ends every search, and holds the default.
         self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
         self._values = np.append(values[order], values.dtype.type(default))
-        n_bits = len(keys).bit_length() + 1
-        self._shift = 64 - n_bits
-        prefixes = np.arange(1 << n_bits, dtype=np.uint64) << self._shift
-        self._first_with_prefix = np.searchsorted(self._hashes, prefixes).astype(np.int32)
+        self._shift = 63 - len(keys).bit_length()
 
     def __len__(self) -> int:
         return len(self._hashes) - 1
@@ -36,3 +35,9 @@ class SortedHashArray:
             at[behind] += 1
             behind = behind[self._hashes[at[behind]] < hashes[behind]]
         return np.where(self._hashes[at] == hashes, self._values[at], self._values[-1])
+
+    @cached_property
+    def _first_with_prefix(self) -> np.ndarray:
+        """Built by the first search, so that it doesn't travel with a task."""
+        prefixes = (self._hashes >> self._shift).view(np.int64)
+        return np.repeat(np.arange(len(prefixes), dtype=np.int32), np.diff(prefixes, prepend=-1))

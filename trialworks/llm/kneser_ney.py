@@ -3,7 +3,7 @@
 Spark counts the n-grams of the whole corpus and derives continuation counts, discounts and
 context totals from all of them. The model then stores the most frequent n-grams of each order,
 and passes the probability of the others on to the shorter context, so it still sums to one. Its
-size depends on the settings alone: at most 56 bytes for each of ``order * max_ngrams`` entries.
+size depends on the settings alone: at most 24 bytes for each of ``order * max_ngrams`` entries.
 
 An n-gram's key holds its language and the numbers of its words, the last word in the lowest bits.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.sql import position_in
+from trialworks.functions.sql import option_at, position_in
 from trialworks.llm.counting import (
     GROUP_OF_KEY,
     ITEM_BITS,
@@ -93,6 +93,16 @@ class NgramOrder:
     shares: SortedHashArray
     backoffs: SortedHashArray
 
+    @classmethod
+    def of(cls, estimates: DataFrame) -> NgramOrder:
+        """From the stored n-grams' ``key``, ``context`` and ``share``."""
+        shares = estimates.selectExpr("key", "float(share)")
+        backoffs = estimates.groupBy("context").agg(F.expr("float(1 - sum(share))"))
+        return cls(
+            SortedHashArray(*as_arrays(shares), default=0),
+            SortedHashArray(*as_arrays(backoffs), default=1),
+        )
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -141,8 +151,8 @@ def fit_kneser_ney(
     tables = [count_keys(texts, ngrams_in)]
     for length in range(settings.order - 1, 0, -1):
         tables.insert(0, _continuation_counts(tables[0], length, settings))
-    orders = map_concurrently(spark, lambda counts: _estimate(counts, settings), tables)
-    return KneserNeyModel(settings, languages, vocabulary, orders)
+    estimates = map_concurrently(spark, lambda counts: _discounted_shares(counts, settings), tables)
+    return KneserNeyModel(settings, languages, vocabulary, list(map(NgramOrder.of, estimates)))
 
 
 def _vocabulary(texts: DataFrame, reprints: Reprints, settings: NgramSettings) -> Vocabulary:
@@ -171,26 +181,23 @@ def _continuation_counts(longer: DataFrame, length: int, settings: NgramSettings
     return materialize(shorter.groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def _estimate(counts: DataFrame, settings: NgramSettings) -> NgramOrder:
+def _discounted_shares(counts: DataFrame, settings: NgramSettings) -> DataFrame:
+    """Of the n-grams that the model stores. Totals and discounts come from all n-grams."""
     context = F.col("key").bitwiseAND(settings.without_word(0)).alias("context")
     totals = counts.groupBy(context).agg(F.sum("n").alias("total"))
     stored = most_frequent(counts, settings.max_ngrams).select(context, "key", "n")
-    contexts, keys, n, total = as_arrays(merge_join(stored, totals, ["context"]))
-    shares = (n - _discounts(counts)[keys >> ITEM_BITS, np.minimum(n, 3) - 1]) / total
-    contexts, context_of = np.unique(contexts, return_inverse=True)
-    backoffs = 1 - np.bincount(context_of, shares)
-    return NgramOrder(
-        SortedHashArray(keys, shares.astype(np.float32), default=0),
-        SortedHashArray(contexts, backoffs.astype(np.float32), default=1),
-    )
+    discounts = _discounts(counts).ravel().tolist()
+    discount = option_at(discounts, f"3 * {GROUP_OF_KEY} + int(least(n, 3)) - 1")
+    joined = merge_join(stored, totals, ["context"])
+    return materialize(joined.selectExpr("key", "context", f"(n - {discount}) / total AS share"))
 
 
 def _discounts(counts: DataFrame) -> np.ndarray:
     """By language, what is taken from counts of 1, 2, and 3 or more."""
     rare = counts.where("n <= 4").groupBy(F.expr(GROUP_OF_KEY), "n").count()
-    languages, n, n_ngrams = as_arrays(rare)
     seen = np.zeros((N_GROUPS, 4))
-    seen[languages, n - 1] = n_ngrams
+    for language, n, n_ngrams in rare.collect():
+        seen[language, n - 1] = n_ngrams
     times = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         base = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
