@@ -12,12 +12,23 @@ EMBEDDINGS = Table("embeddings", "vec_id long, embedding array<float>")
 
 DOCUMENT_COLUMNS = [column.split()[0] for column in DOCUMENTS.columns.split(",")]
 
+# Each running task holds several copies of a batch outside the heap, where Spark cannot spill it.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(DOCUMENTS.read(spark, folder))
 
 
 def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores. Larger ones stay in place."""
-    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    """Make a scanned table of texts ready to be worked on by every core at once.
+
+    It is dealt out if it has fewer splits than there are cores; larger tables stay in place. And
+    unless the session has chosen a size for Arrow batches, it uses small ones from here on.
+    """
+    spark = scanned.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    n_cores = spark.sparkContext.defaultParallelism
     return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() < n_cores else scanned
