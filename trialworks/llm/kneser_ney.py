@@ -30,7 +30,7 @@ from trialworks.llm.counting import (
     most_frequent,
 )
 from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.reprints import Reprints, marked_texts
+from trialworks.llm.reprints import Reprints, find_reprints, marked_texts
 from trialworks.llm.words import Words
 from trialworks.operators.joins import merge_join
 from trialworks.session import map_concurrently
@@ -141,7 +141,7 @@ def fit_kneser_ney(
     named = documents.where("lang IS NOT NULL").groupBy("lang").count()
     languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(N_GROUPS - 1)]
     spark, texts = documents.sparkSession, marked_texts(documents, language_number(languages))
-    reprints = Reprints.among(texts)
+    reprints = find_reprints(texts)
     vocabulary = _vocabulary(texts, reprints, settings)
 
     def ngrams_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

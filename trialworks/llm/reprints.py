@@ -35,23 +35,6 @@ class Reprints:
     def __init__(self, owners: SortedHashArray) -> None:
         self._owners = owners
 
-    @classmethod
-    def among(cls, texts: DataFrame) -> Reprints:
-        def anchors_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for words, languages, marks in _split(batch):
-                    firsts, keys = _anchors(words, languages)
-                    yield pa.record_batch({"key": keys, "mark": marks[words.text_of[firsts]]})
-
-        shared = (
-            texts.mapInArrow(anchors_in, "key long, mark int")
-            .groupBy("key")
-            .agg(F.min("mark").alias("owner"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        commonest = most_frequent(materialize(shared), MAX_SHARED_ANCHORS).drop("n")
-        return cls(SortedHashArray(*as_arrays(commonest), default=_NO_OWNER))
-
     def split(self, batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
         """Chunk by chunk: the words, each text's language, and which words are no reprints."""
         for words, languages, marks in _split(batch):
@@ -66,6 +49,23 @@ class Reprints:
             yield words, languages, np.cumsum(steps[:-1]) == 0
 
 
+def find_reprints(texts: DataFrame) -> Reprints:
+    def anchors_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, languages, marks in _split(batch):
+                firsts, keys = _anchors(words, languages)
+                yield pa.record_batch({"key": keys, "mark": marks[words.text_of[firsts]]})
+
+    shared = (
+        texts.mapInArrow(anchors_in, "key long, mark int")
+        .groupBy("key")
+        .agg(F.min("mark").alias("owner"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    commonest = most_frequent(materialize(shared), MAX_SHARED_ANCHORS).drop("n")
+    return Reprints(SortedHashArray(*as_arrays(commonest), default=_NO_OWNER))
+
+
 def marked_texts(documents: DataFrame, language: Column) -> DataFrame:
     """What ``Reprints`` reads: each text, its language's number and a mark that tells it apart."""
     mark = F.hash("doc_id", "text").bitwiseOR(1).alias("mark")
