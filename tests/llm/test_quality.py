@@ -75,13 +75,22 @@ def test_a_model_of_limited_size_still_adds_up_to_one(spark):
     texts = [prose(seed) for seed in range(20)]
     settings = NgramSettings(order=4, vocabulary_size=30, max_ngrams=100)
     model = fit_kneser_ney(documents(spark, enumerate(texts)), settings)
-    assert all(0 < len(order.shares) <= 100 for order in model.orders)
+    assert all(0 < len(order.shares) <= 100 for order in (*model.orders, model.rare_words))
     every_word = {"unseen", *(word for text in texts for word in words_of(text))}
     for context in ("w0 w0 w1", "w399 unseen w5"):
         last = log_probabilities(model, [f"{context} {word}" for word in every_word], "en")[3::4]
         assert np.exp(last).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_words_beyond_the_vocabulary_are_as_likely_as_they_are_frequent(spark):
+    frequencies = {"common": 900, "usual": 400, "seldom": 40, "once": 1}
+    texts = [word for word, n in frequencies.items() for _ in range(n)]
+    model = fit_kneser_ney(documents(spark, enumerate(texts)), NgramSettings(vocabulary_size=1))
+    rare = np.exp(log_probabilities(model, ["usual", "seldom", "once", "unseen"], "en"))
+    # The fallback discounts free 1.5 + 1.5 + 0.5 counts, which these four words share.
+    assert rare / rare.sum() == pytest.approx((np.array([398.5, 38.5, 0.5, 0]) + 3.5 / 4) / 441)
+
+
 def test_junk_falls_out_of_its_languages_band_and_much_copied_prose_does_not(spark):
     rich = [(n, prose(n, 200, n_kinds=3000), "en") for n in range(150)]
     plain = [(200 + n, prose(n, 200, "v", n_kinds=60), "de") for n in range(150)]

@@ -2,8 +2,11 @@
 
 Spark counts the n-grams of the whole corpus and derives continuation counts, discounts and
 context totals from all of them. The model then stores the most frequent n-grams of each order,
-and passes the probability of the others on to the shorter context, so it still sums to one. Its
-size depends on the settings alone: at most 24 bytes for each of ``order * max_ngrams`` entries.
+and passes the probability of the others on to the shorter context, so it still sums to one.
+
+Within n-grams, all but a language's commonest words are one *rare* word. Which of them it is, is
+then predicted from their own counts, discounted and stored like one more order. So the model's
+size depends on the settings alone: at most 24 bytes for each of ``(order + 1) * max_ngrams``.
 
 An n-gram's key holds its language and the numbers of its words, the last word in the lowest bits.
 """
@@ -37,6 +40,7 @@ from trialworks.session import map_concurrently
 from trialworks.sources.tables import materialize
 
 RARE_WORD, TEXT_START, FIRST_KNOWN_WORD = 0, 1, 2
+LANGUAGE_MASK = -1 << ITEM_BITS
 
 # The customary discounts of counts 1, 2 and 3 or more, for counts too few to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -112,19 +116,27 @@ class KneserNeyModel:
     languages: list[str]
     vocabulary: Vocabulary
     orders: list[NgramOrder]
+    rare_words: NgramOrder
 
     def log_probabilities(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """Of each word, given those before it. Rare words share their probability equally."""
+        """Of each word, given those before it."""
         keys = self.vocabulary.ngram_keys(words, languages, self.settings)
         language_of, context = keys >> ITEM_BITS, self.settings.without_word(0)
-        alternatives = 1 + (keys & ~context == RARE_WORD) * self.vocabulary.n_rare[language_of]
+        rare = np.flatnonzero(keys & ~context == RARE_WORD)
         probability, weight = np.zeros(len(keys)), np.ones(len(keys))
         for back, order in reversed(list(enumerate(self.orders))):
             probability += weight * order.shares[keys]
             weight *= order.backoffs[keys & context]
             keys = keys & self.settings.without_word(back)
         probability += weight / (1 + self.vocabulary.n_known[language_of])
-        return np.log(probability / alternatives)
+        probability[rare] *= self._among_rare(language_of[rare], words.hashes[rare])
+        return np.log(probability)
+
+    def _among_rare(self, languages: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """What the discounts leave goes equally to each rare word and to one unseen word."""
+        language_keys = np.arange(N_GROUPS) << ITEM_BITS
+        floors = self.rare_words.backoffs[language_keys] / (1 + self.vocabulary.n_rare)
+        return self.rare_words.shares[grouped_keys(languages, hashes)] + floors[languages]
 
 
 def language_number(languages: list[str]) -> Column:
@@ -142,7 +154,7 @@ def fit_kneser_ney(
     languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(N_GROUPS - 1)]
     spark, texts = documents.sparkSession, marked_texts(documents, language_number(languages))
     reprints = find_reprints(texts)
-    vocabulary = _vocabulary(texts, reprints, settings)
+    vocabulary, rare_counts = _vocabulary(texts, reprints, settings)
 
     def ngrams_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, language, is_original in reprints.split(batch):
@@ -151,23 +163,32 @@ def fit_kneser_ney(
     tables = [count_keys(texts, ngrams_in)]
     for length in range(settings.order - 1, 0, -1):
         tables.insert(0, _continuation_counts(tables[0], length, settings))
-    estimates = map_concurrently(spark, lambda counts: _discounted_shares(counts, settings), tables)
-    return KneserNeyModel(settings, languages, vocabulary, list(map(NgramOrder.of, estimates)))
+    masked = [(counts, settings.without_word(0)) for counts in tables]
+    masked.append((rare_counts, LANGUAGE_MASK))
+    estimates = map_concurrently(spark, lambda pair: _discounted_shares(*pair, settings), masked)
+    *orders, rare_words = map(NgramOrder.of, estimates)
+    return KneserNeyModel(settings, languages, vocabulary, orders, rare_words)
+
 
+def _vocabulary(
+    texts: DataFrame, reprints: Reprints, settings: NgramSettings
+) -> tuple[Vocabulary, DataFrame]:
+    """The frequent words, and the counts of all others."""
 
-def _vocabulary(texts: DataFrame, reprints: Reprints, settings: NgramSettings) -> Vocabulary:
     def words_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, languages, is_original in reprints.split(batch):
             yield grouped_keys(languages[words.text_of], words.hashes)[is_original]
 
     counts = count_keys(texts, words_in)
-    keys, frequencies = as_arrays(most_frequent(counts, settings.vocabulary_size, per_group=True))
+    known = most_frequent(counts, settings.vocabulary_size, per_group=True)
+    keys, frequencies = as_arrays(known)
     keys = keys[np.lexsort((keys, -frequencies, keys >> ITEM_BITS))]
     languages = keys >> ITEM_BITS
     numbers = FIRST_KNOWN_WORD + np.arange(len(keys)) - np.searchsorted(languages, languages)
     n_known = np.bincount(languages, minlength=N_GROUPS)
     n_words, _ = group_totals(counts)
-    return Vocabulary(SortedHashArray(keys, numbers, RARE_WORD), n_known, n_words - n_known)
+    vocabulary = Vocabulary(SortedHashArray(keys, numbers, RARE_WORD), n_known, n_words - n_known)
+    return vocabulary, counts.join(F.broadcast(known.select("key")), "key", "anti")
 
 
 def _continuation_counts(longer: DataFrame, length: int, settings: NgramSettings) -> DataFrame:
@@ -181,9 +202,9 @@ def _continuation_counts(longer: DataFrame, length: int, settings: NgramSettings
     return materialize(shorter.groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def _discounted_shares(counts: DataFrame, settings: NgramSettings) -> DataFrame:
+def _discounted_shares(counts: DataFrame, context_mask: int, settings: NgramSettings) -> DataFrame:
     """Of the n-grams that the model stores. Totals and discounts come from all n-grams."""
-    context = F.col("key").bitwiseAND(settings.without_word(0)).alias("context")
+    context = F.col("key").bitwiseAND(context_mask).alias("context")
     totals = counts.groupBy(context).agg(F.sum("n").alias("total"))
     stored = most_frequent(counts, settings.max_ngrams).select(context, "key", "n")
     discounts = _discounts(counts).ravel().tolist()
