@@ -62,6 +62,13 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert sorted(plan_mix(table, weights, MixSettings(seed=1)).collect()) != sorted(plan)
 
 
+def test_many_sources_of_very_different_sizes_are_weighed_in_several_blocks(spark):
+    rows = [(at, "w " * int(1.03 ** (at * 7 % 300)), "en", f"site{at}") for at in range(300)]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(documents(spark, rows), cyclic_weights([1, 2, 3])).collect()
+    assert_sound_plan(plan, rows)
+
+
 def test_the_mix_holds_odd_rows_whole_and_as_often_as_planned(spark):
     rows = [*ODD_ROWS, (9, None, "en", "without words")]
     odd, weights = with_clashing_columns(documents(spark, rows)), cyclic_weights([1, 2, 3])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import lookup
@@ -27,8 +27,9 @@ from trialworks.sources.tables import materialize
 
 _CONTENT = ("text", "source")
 
-# Expected copies are decimals, whose sums don't depend on the order of adding.
+# Expected copies and weights are added as decimals, whose sums don't depend on the order.
 _COPIES = "decimal(15, 12)"
+_WEIGHT = "decimal(38, 18)"
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,7 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Column:
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
     """The weights over and over, for the sources in the order of their names, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit(list(weights)), place % len(weights))
+    return F.get(F.lit(list(weights)), (F.col("source_no") % len(weights)).cast("int"))
 
 
 def mix_sources(
@@ -64,7 +64,8 @@ def plan_mix(
 ) -> DataFrame:
     """Per document its ``size``, its source's size and ``target``, the words ``taken``, ``copies``.
 
-    ``weight`` is an expression over one row per source, with ``source`` and ``source_size``.
+    ``weight`` is an expression over one row per source, with ``source``, ``source_size`` and
+    ``source_no``, its place from 0 in the order of names, null last.
     """
     return _sample(documents, weight, settings).selectExpr(
         f"{ROW_KEY}.doc_id",
@@ -80,24 +81,42 @@ def plan_mix(
 def with_targets(sources: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
     """Share the words out by weight; what a source cannot supply goes to the others.
 
-    Sources run dry in the order of their supply per weight. Supposing that the first few do gives
-    a number of words per unit of weight, and the largest of these numbers is the true one.
-    The windows span one row per source, which is as many rows as there are weights.
+    Every source is offered the same number of words per unit of weight. No step gathers the
+    sources, so they may be as many as there are web sites.
     """
-    dry_first = Window.orderBy(F.try_divide("supply", "weight").asc_nulls_last(), "source")
-    earlier = dry_first.rowsBetween(Window.unboundedPreceding, -1)
-    everything = dry_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words = settings.share * F.sum("source_size").over(everything)
-    words_left = words - F.zeroifnull(F.sum("supply").over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
-    offered = F.zeroifnull(F.max("level").over(everything)) * F.col("weight")
-    return (
-        sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("supply", settings.max_copies * F.col("source_size"))
-        .withColumn("level", level)
-        .select(*sources.columns, F.least("supply", offered).alias("target"))
+    weighted = materialize(
+        _numbered(sources).select(
+            *sources.columns,
+            F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"),
+            (settings.max_copies * F.col("source_size")).alias("supply"),
+        )
     )
+    offered = _words_per_weight(weighted, settings.share) * F.col("weight")
+    return weighted.select(*sources.columns, F.least("supply", offered).alias("target"))
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    counted = sources.selectExpr("*", "0 AS corpus", "1 AS sources")
+    blocked = with_range_blocks(counted, F.asc_nulls_last("source"))
+    ranked = with_running_totals(blocked, ["corpus"], "source NULLS LAST", ["sources"])
+    return ranked.select(*sources.columns, F.expr("sources_so_far - 1 AS source_no"))
+
+
+def _words_per_weight(weighted: DataFrame, share: float) -> float:
+    """Reshare what the dry sources leave until no further one runs dry.
+
+    This is Newton's method on a concave function: it never overshoots, and takes few steps.
+    """
+    level = 0.0
+    while True:
+        is_open = F.col("supply") > level * F.col("weight")
+        spent = F.sum(F.when(~is_open, F.col("supply")).otherwise(0))
+        open_weight = F.sum(F.when(is_open, F.col("weight").cast(_WEIGHT))).cast("double")
+        reshared = F.try_divide(share * F.sum("source_size") - spent, open_weight)
+        (higher,) = weighted.select(reshared).first()
+        if higher is None or higher <= level:
+            return level
+        level = higher
 
 
 def _sample(documents: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
