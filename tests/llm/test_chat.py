@@ -3,14 +3,17 @@
 import hashlib
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import runs_python, with_clashing_columns
 from tests.support import assert_rows, read_pandas
-from trialworks.llm import queries
+from trialworks.llm import chat, queries
 from trialworks.llm.chat import TEMPLATE_TOKENS, WindowBudget, conversation_digests, format_windows
 from trialworks.llm.tables import CONVERSATIONS
+from trialworks.operators.ordered import BLOCK, with_running_totals
+from trialworks.session import default_settings
 from trialworks.sources.tables import local_table
 
 SMALL = WindowBudget(max_tokens=60, history_tokens=25, segment_budgets=5)
@@ -99,6 +102,22 @@ def test_control_strings_nulls_and_ties_read_back_exactly(spark):
     assert_rows(conversation_digests(windows).select(*DIGESTS), expected_digests(rows))
 
 
+def test_rows_that_crowd_on_one_turn_number_are_added_up_in_several_blocks(spark, monkeypatch):
+    rows = [(1, 0, "assistant", f"t{at % 150}") for at in range(300)]
+    rows += [(None, None, "user", "again")] * 300 + [(1, 500, "user", "late"), (2, 0, "user", "")]
+    expected, largest = format_windows(turns(spark, rows), SMALL).collect(), []
+
+    def note_largest_block(blocked, keys, *others):
+        largest.extend(blocked.groupBy(*keys, BLOCK).count().agg(F.max("count")).first())
+        return with_running_totals(blocked, keys, *others)
+
+    monkeypatch.setattr(chat, "with_running_totals", note_largest_block)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        windows = format_windows(turns(spark, rows), replace(SMALL, block_turns=100))
+        assert_rows(windows, expected)
+    assert largest[0] <= 100 and not runs_python(windows)
+
+
 def test_the_query_formats_every_conversation_without_python(spark, tables):
     digests = conversation_digests(queries.chat_windows(spark, tables))
     rows = read_pandas(tables, "conversations").itertuples(index=False)

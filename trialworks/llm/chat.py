@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.sql import literal, named, one_of
-from trialworks.operators.ordered import BLOCK, POSITIONS_PER_BLOCK, with_running_totals
+from trialworks.operators.joins import lookup_join
+from trialworks.operators.ordered import (
+    BLOCK,
+    POSITIONS_PER_BLOCK,
+    with_range_blocks,
+    with_running_totals,
+)
+from trialworks.sources.tables import materialize
 
 TURN_START, TURN_END = "<turn>", "</turn>\n"
 
@@ -36,16 +43,21 @@ TEMPLATE_TOKENS = 4
 TOKEN_PATTERN = r"\p{L}{1,4}|\p{N}{1,3}|\S"
 
 _LARGEST_LONG = 2**63 - 1
+_ORDER = ("turn", "role", "text", "tokens")
 
 
 @dataclass(frozen=True)
 class WindowBudget:
-    """In tokens, the template included. ``segment_budgets`` bounds what one task plans at once."""
+    """In tokens, the template included.
+
+    ``segment_budgets`` bounds what one task plans at once, and ``block_turns`` what it adds up.
+    """
 
     max_tokens: int = 2048
     history_tokens: int = 512
     target_roles: tuple[str, ...] = ("assistant",)
     segment_budgets: int = 64
+    block_turns: int = POSITIONS_PER_BLOCK
 
     def __post_init__(self) -> None:
         if not 0 <= self.history_tokens < self.max_tokens:
@@ -63,7 +75,7 @@ def format_windows(
     """
     if text_tokens is None:
         text_tokens = F.regexp_count("text", F.lit(TOKEN_PATTERN))
-    segments = _segments(_measured(turns, text_tokens), budget)
+    segments = _segments(_measured(turns, text_tokens, budget.block_turns), budget)
     # How many characters of the conversation are left out before the window's own turns.
     skipped = "if(turns[0].is_system, nvl(get(turns, 1).at - turns[0].chars, 0), turns[0].at)"
     loss_span = (
@@ -150,7 +162,7 @@ def _replaced(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-def _measured(turns: DataFrame, text_tokens: Column) -> DataFrame:
+def _measured(turns: DataFrame, text_tokens: Column, block_turns: int) -> DataFrame:
     """Every turn, with its conversation's running totals of turns, tokens and characters."""
     plain = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -158,15 +170,31 @@ def _measured(turns: DataFrame, text_tokens: Column) -> DataFrame:
         *named(role="nvl(role, '')", text="nvl(text, '')"),
         (F.greatest(text_tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    blocked = plain.selectExpr(
-        "*",
-        f"nvl(turn div {POSITIONS_PER_BLOCK}, {_LARGEST_LONG}) AS {BLOCK}",
-        rf"concat({literal(TURN_START)}, url_encode(role), '\n') AS header",
-    ).selectExpr(
-        "*", "1 AS turns", f"length(header) + length({_escaped('text')}) + {len(TURN_END)} AS chars"
+    header = rf"concat({literal(TURN_START)}, url_encode(role), '\n')"
+    chars = f"length(header) + length({_escaped('text')}) + {len(TURN_END)}"
+    blocked = (
+        _in_blocks(plain, block_turns)
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", "1 AS turns", f"{chars} AS chars")
     )
-    order = "turn, role, text, tokens"
-    return with_running_totals(blocked, ["conversation"], order, ["turns", "tokens", "chars"])
+    amounts = ["turns", "tokens", "chars"]
+    return with_running_totals(blocked, ["conversation"], ", ".join(_ORDER), amounts)
+
+
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """A block is a stretch of turn numbers, cut into ranges if repeated or null numbers fill it."""
+    keys = ["conversation", "stretch"]
+    rows = turns.selectExpr("*", f"nvl(turn div {block_turns}, {_LARGEST_LONG}) AS stretch")
+    crowded = rows.groupBy(keys).agg(*named(n_rows="count(*)")).where(f"n_rows > {block_turns}")
+    if crowded.isEmpty():
+        return rows.withColumnRenamed("stretch", BLOCK)
+    marked = lookup_join(rows, crowded, keys, ", ".join(_ORDER))
+    # The number only lets equal rows fall into different ranges.
+    row_no = F.monotonically_increasing_id()
+    crowds = materialize(marked.where("n_rows IS NOT NULL").withColumn("row_no", row_no))
+    ranges = with_range_blocks(crowds, *keys, *_ORDER, "row_no").drop("row_no")
+    whole = marked.where("n_rows IS NULL").withColumn(BLOCK, F.lit(0))
+    return whole.unionByName(ranges).select(*turns.columns, F.struct("stretch", BLOCK).alias(BLOCK))
 
 
 def _segments(measured: DataFrame, budget: WindowBudget) -> DataFrame:
