@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from trialworks.session import session_builder
 from trialworks.sources.folders import release_work_space
 
 pytest.register_assert_rewrite("tests.support")
@@ -14,11 +14,11 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the time zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -21,6 +21,7 @@ from trialworks.jobs.split_replay import run_split_replay
 from trialworks.learning.classifiers import standard_learners
 from trialworks.operators.splits import N_TRIALS
 from trialworks.plans.registry import all_queries
+from trialworks.session import session_builder
 from trialworks.sources.catalog import CONNECTIONS
 from trialworks.sources.folders import exists, read_small_file, release_work_space, require_absent
 from trialworks.sources.tables import write_table
@@ -53,9 +54,12 @@ _PATHS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    builder = SparkSession.builder.appName(f"trialworks {options['command']}")
-    spark = builder.config("spark.ui.enabled", options.pop("spark_ui", False)).getOrCreate()
+    run_in_own_session(**vars(build_parser().parse_args(arguments)))
+
+
+def run_in_own_session(spark_ui: bool = False, **options: object) -> None:
+    """Run a parsed command line, and remove its intermediate tables afterwards."""
+    spark = session_builder(f"trialworks {options['command']}", spark_ui).getOrCreate()
     try:
         run_command(spark, **options)
     except (FileExistsError, ValueError) as refusal:
@@ -101,10 +105,10 @@ def _add_csv_jobs(add: AddCommand) -> None:
         "evaluate logistic regression and a decision tree on seeded splits",
     )
     sweep.add_argument("base_seed", type=int, help="the seed of the first trial")
-    sweep.add_argument("--n-trials", type=_positive, default=N_TRIALS, help="default: %(default)s")
+    sweep.add_argument("--n-trials", type=positive, default=N_TRIALS, help="default: %(default)s")
     sweep.add_argument("--run-store", help="a folder that keeps finished runs for a restart")
     sweep.add_argument(
-        "--concurrent-fits", type=_positive, default=1, help="more is faster, but skews fit times"
+        "--concurrent-fits", type=positive, default=1, help="more is faster, but skews fit times"
     )
     sweep.add_argument(
         "--report-raw-auc", action="store_true", help="rank by raw score instead of probability"
@@ -123,7 +127,7 @@ def _add_csv_jobs(add: AddCommand) -> None:
     )
     load.add_argument(
         "--files-per-load",
-        type=_positive,
+        type=positive,
         default=ingest.FILES_PER_LOAD,
         help="how many files are published together; default: %(default)s",
     )
@@ -192,7 +196,7 @@ def _add_streams(add: AddCommand) -> None:
         paths = f"source {further_path} output"
         stream = add(f"stream-{name}", partial(_on_stream, job), paths, f"{purpose} as they arrive")
         stream.add_argument("--interval", help="keep watching at this pace, such as '1 minute'")
-        stream.add_argument("--files-per-batch", type=_positive, default=Stream.files_per_batch)
+        stream.add_argument("--files-per-batch", type=positive, default=Stream.files_per_batch)
 
 
 def _add_query(add: AddCommand) -> None:
@@ -239,7 +243,7 @@ def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> D
     return write_table(result, output) if output else result
 
 
-def _positive(text: str) -> int:
+def positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise ArgumentTypeError(f"expected a positive whole number, not {text!r}")
     return int(text)

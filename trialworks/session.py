@@ -1,4 +1,4 @@
-"""Working within the caller's session: temporary settings, caches and concurrent actions."""
+"""Starting a session, and working within one: temporary settings, caches, concurrent actions."""
 
 from __future__ import annotations
 
@@ -19,6 +19,15 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Beyond this limit Spark generates many short methods instead.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2500"}
 
+# These can only be chosen before a session starts. Iterative jobs run the same few hundred
+# generated classes again and again, of which Spark keeps 100 by default. A session with a single
+# user needs no class loader of its own, nor the Python call site of every expression.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,6 +36,12 @@ _reliance: Counter[tuple[int, str]] = Counter()
 _reliance_lock = threading.Lock()
 
 
+def session_builder(name: str, web_page: bool = False) -> SparkSession.Builder:
+    """For a session that serves this library alone."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+    return builder.config("spark.ui.enabled", web_page)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, supply those of the settings that the session leaves open.
