@@ -35,7 +35,7 @@ from trialworks.llm.counting import (
 from trialworks.llm.hash_arrays import SortedHashArray
 from trialworks.llm.reprints import Reprints, find_reprints, marked_texts
 from trialworks.llm.words import Words
-from trialworks.operators.joins import merge_join
+from trialworks.operators.joins import lookup_join
 from trialworks.session import map_concurrently
 from trialworks.sources.tables import materialize
 
@@ -209,7 +209,7 @@ def _discounted_shares(counts: DataFrame, context_mask: int, settings: NgramSett
     stored = most_frequent(counts, settings.max_ngrams).select(context, "key", "n")
     discounts = _discounts(counts).ravel().tolist()
     discount = option_at(discounts, f"3 * {GROUP_OF_KEY} + int(least(n, 3)) - 1")
-    joined = merge_join(stored, totals, ["context"])
+    joined = lookup_join(stored, totals, ["context"], "key")
     return materialize(joined.selectExpr("key", "context", f"(n - {discount}) / total AS share"))
 
 
