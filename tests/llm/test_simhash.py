@@ -4,8 +4,12 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import settings as trial_settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, read_pandas
@@ -16,10 +20,14 @@ from trialworks.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
     spanning_links,
+    text_fingerprints,
 )
+from trialworks.llm.span_hashes import xxh64_of_spans
 from trialworks.session import default_settings
 from trialworks.sources.tables import local_table
 
+PARTS = st.sampled_from([" ", "\n\t", "\x0b", "\x00", "\x1c", "a", "Z", "É", "12345678", "so " * 300])
+
 
 def fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -49,6 +57,21 @@ def expected_components(rows):
         yield doc_id, bits, min(ids, default=None)
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_spans_of_every_length_have_the_standard_hash(seed):
+    data = random.Random(0).randbytes(70)
+    spans = list(itertools.combinations_with_replacement(range(len(data) + 1), 2))
+    expected = [xxhash.xxh64_intdigest(data[start:end], seed) for start, end in spans]
+    assert xxh64_of_spans(data, *np.array(spans).T, seed).tolist() == expected
+
+
+@trial_settings(database=None, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=20).map("".join), min_size=1, max_size=6))
+def test_a_fingerprint_does_not_depend_on_the_texts_beside_it(texts):
+    found = text_fingerprints([text.encode() for text in texts], shingle_words=3)
+    assert found.tolist() == [signed(fingerprint(text)) for text in texts]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -13,24 +13,24 @@ of null ids only has a null ``component_id``.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.components import EDGES, as_stars, component_roots
 from trialworks.llm.rows import ROW_KEY, fetch_rows, row_key
-from trialworks.llm.words import text_chunks, utf8
+from trialworks.llm.span_hashes import xxh64_of_spans
+from trialworks.llm.words import WHITE_SPACE, text_chunks, utf8, word_spans
 from trialworks.operators.joins import lookup_join, merge_join, salted_left_join
 from trialworks.sources.tables import materialize
 
 HASH_SEED = 42
 
-_SHINGLES_PER_BLOCK = (1 << 16) - 1
+_LOWER_AND_SPACED = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE)).lower()
 
 
 @dataclass(frozen=True)
@@ -81,13 +81,17 @@ def fingerprint_of(column: str, shingle_words: int) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        each = (text for _, chunk in text_chunks(texts) for text in chunk)
-        packed = b"".join(_fingerprint(text, shingle_words) for text in each)
-        return pa.array(np.frombuffer(packed, "<i8"))
+        found = [text_fingerprints(chunk, shingle_words) for _, chunk in text_chunks(texts)]
+        return pa.array(np.concatenate(found))
 
     return fingerprints(utf8(column))
 
 
+def text_fingerprints(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
+    """As signed numbers. A text of fewer words than a shingle is one shingle as a whole."""
+    return _majority_bits(*_shingle_hashes(texts, shingle_words))
+
+
 def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Edges that connect different ``fingerprint`` values just as all near pairs would."""
     width, mask = settings.segment_bits, (1 << settings.segment_bits) - 1
@@ -116,16 +120,32 @@ def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFr
     )
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = [itertools.islice(words, at, None) for at in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED))
-    n_set, n_shingles = np.zeros(64, np.int64), 0
-    while len(block := np.fromiter(itertools.islice(hashes, _SHINGLES_PER_BLOCK), "<u8")):
-        n_set += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        n_shingles += len(block)
-    return np.packbits(2 * n_set > n_shingles).tobytes()
+def _shingle_hashes(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in order, and how many each text has."""
+    joined, starts, ends, n_words = word_spans(texts)
+    # With exactly one space after each word, a shingle is a span of the buffer.
+    data = np.frombuffer(joined.translate(_LOWER_AND_SPACED), np.uint8)
+    in_word = data != ord(" ")
+    spaced = data[1:][in_word[1:] | in_word[:-1]].tobytes()
+    borders = np.append(0, np.cumsum(ends - starts + 1))
+
+    widths = np.clip(n_words, 1, shingle_words)
+    n_shingles = n_words - widths + 1
+    n_passed_over = np.cumsum(widths - 1) - (widths - 1)
+    firsts = np.arange(n_shingles.sum()) + np.repeat(n_passed_over, n_shingles)
+    beyond = firsts + np.repeat(widths, n_shingles)
+    return xxh64_of_spans(spaced, borders[firsts], borders[beyond] - 1, HASH_SEED), n_shingles
+
+
+def _majority_bits(hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """Each byte of a sum counts one bit, over a run of a text's hashes too short to overflow it."""
+    text_ends = np.cumsum(n_shingles)
+    runs = np.union1d(np.arange(0, len(hashes), 255), text_ends[text_ends < len(hashes)])
+    sums = [np.add.reduceat((hashes >> bit) & 0x0101010101010101, runs) for bit in range(8)]
+    by_run = np.stack([one.view(np.uint8) for one in sums], axis=1).reshape(-1, 64)
+    so_far = np.vstack([np.zeros(64, np.int64), np.cumsum(by_run, axis=0, dtype=np.int64)])
+    n_set = np.diff(so_far[np.searchsorted(runs, text_ends)], axis=0, prepend=0)
+    return np.packbits(2 * n_set > n_shingles[:, None], bitorder="little").view("<i8")
 
 
 def _fingerprints_and_firsts(

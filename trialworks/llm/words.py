@@ -53,6 +53,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def word_spans(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined and enclosed by spaces, each word's start and end, and the words by text."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    blank = (data == 32) | (data - 9 < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return joined, starts, ends, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts as spans of ``joined``. Only ``counts`` has an entry per text."""
@@ -66,13 +77,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> Words:
-        joined = b" ".join([b"", *texts, b" " * 8])
-        data = np.frombuffer(joined, np.uint8)
-        blank = (data == 32) | (data - 9 < 5)
-        edges = np.flatnonzero(blank[1:] != blank[:-1])
-        starts, ends = edges[::2] + 1, edges[1::2] + 1
-        text_ends = np.cumsum([len(text) + 1 for text in texts])
-        counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+        joined, starts, ends, counts = word_spans(texts)
         hashes = _hash_spans(joined, starts, ends - starts)
         text_of = np.repeat(np.arange(len(texts)), counts)
         return cls(joined, starts, ends, hashes, text_of, counts)
