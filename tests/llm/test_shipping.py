@@ -11,6 +11,7 @@ from trialworks.llm.kneser_ney import KneserNeyModel, NgramOrder, Vocabulary
 from trialworks.llm.pii.redaction import Detector
 from trialworks.llm.pseudo_likelihood import MaskedModel
 from trialworks.llm.reprints import Reprints
+from trialworks.llm.simhash import text_fingerprints
 from trialworks.llm.token_pieces import Encoder
 
 LOAD = "import pickle, sys; sys.modules['trialworks'] = None; pickle.load(sys.stdin.buffer)"
@@ -18,5 +19,6 @@ LOAD = "import pickle, sys; sys.modules['trialworks'] = None; pickle.load(sys.st
 
 def test_models_carry_their_own_code():
     language_models = [KneserNeyModel, NgramOrder, Vocabulary, Reprints, MaskedModel]
-    pickled = cloudpickle.dumps([*language_models, Island, CrossPolytopeHash, Detector, Encoder])
+    others = [Island, CrossPolytopeHash, Detector, Encoder, text_fingerprints]
+    pickled = cloudpickle.dumps([*language_models, *others])
     subprocess.run([sys.executable, "-c", LOAD], input=pickled, check=True, timeout=120)
