@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # A task works on this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 1 << 20
@@ -29,7 +28,13 @@ def utf8(column: str) -> Column:
 
 
 def word_count(column: str) -> Column:
-    return F.coalesce(F.regexp_count(column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    """A null text has none. Unlike ``regexp_count``, this doesn't make a string of every word."""
+
+    @F.arrow_udf("long")
+    def word_counts(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([word_spans(chunk)[-1] for _, chunk in text_chunks(texts)]))
+
+    return word_counts(utf8(column))
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
