@@ -59,6 +59,26 @@ def test_held_out_words_are_predicted_from_either_side(spark):
     assert fluent.pseudo_perplexity < 1.5 and garbled.pseudo_perplexity > 16
 
 
+def test_words_beyond_the_vocabulary_are_as_likely_as_they_are_frequent(spark):
+    frequencies = {"common": 900, "usual": 99, "seldom": 9, "once": 1}
+    texts = [word for word, n in frequencies.items() for _ in range(n)]
+    corpus = documents(spark, enumerate(texts)).select("text")
+    model = fit_masked_model(corpus, MaskedModelSettings(vocabulary_size=1))
+    rare = documents(spark, enumerate(["usual", "seldom", "once", "unseen"]))
+    scored = with_pseudo_likelihood(rare, model).collect()
+    assert all(row.n_rare_words == 1 for row in scored)
+    likelihoods = np.exp([row.pseudo_log_likelihood for row in scored])
+    assert likelihoods / likelihoods.sum() == pytest.approx(np.array([100, 10, 2, 1]) / 113)
+    assert model.rare_totals.max() == 113
+
+
+def test_a_small_language_has_words_of_its_own_beside_a_large_one(spark):
+    rows = [*((n, paired_text(n), "en") for n in range(50)), (50, "ja ja ja so so so na", "de")]
+    corpus = documents(spark, rows)
+    model = fit_masked_model(corpus, MaskedModelSettings(vocabulary_size=16))
+    assert with_pseudo_likelihood(corpus.where("lang = 'de'"), model).first().n_rare_words == 1
+
+
 def test_odd_rows_are_all_scored_whole(spark):
     odd = with_clashing_columns(documents(spark, ODD_ROWS))
     scored = with_pseudo_likelihood(odd, fit_masked_model(odd)).collect()

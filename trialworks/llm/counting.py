@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialworks.functions.sql import position_in
 from trialworks.sources.tables import materialize
 
 ITEM_BITS = 55
@@ -27,6 +28,16 @@ def grouped_keys(groups: np.ndarray, items: np.ndarray) -> np.ndarray:
     return groups.astype(np.int64) << ITEM_BITS | items.view(np.int64) & (1 << ITEM_BITS) - 1
 
 
+def named_languages(documents: DataFrame) -> list[str]:
+    """The languages that are groups of their own. Null and all others share the last group."""
+    named = documents.where("lang IS NOT NULL").groupBy("lang").count()
+    return [row.lang for row in named.orderBy(F.desc("count"), "lang").take(N_GROUPS - 1)]
+
+
+def language_number(languages: list[str]) -> Column:
+    return F.expr(f"nvl({position_in(languages, 'lang')}, {len(languages)})")
+
+
 def count_keys(
     rows: DataFrame, keys_in: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 ) -> DataFrame:
@@ -56,6 +67,20 @@ def most_frequent(counts: DataFrame, limit: int, per_group: bool = False) -> Dat
     histogram = counts.select(group.alias("group"), "n").groupBy("group", "n").count()
     as_frequent = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("n")))
     fitting = histogram.withColumn("as_frequent", as_frequent).where(f"as_frequent <= {limit}")
+    return _from_least_count(counts, fitting, group)
+
+
+def covering(counts: DataFrame, share: float) -> DataFrame:
+    """Each group's rows with the largest ``n``, until they hold this share of its occurrences."""
+    group = F.expr(GROUP_OF_KEY)
+    histogram = counts.groupBy(group.alias("group"), "n").agg(F.sum("n").alias("mass"))
+    whole = Window.partitionBy("group")
+    above = F.sum("mass").over(whole.orderBy(F.desc("n"))) - F.col("mass")
+    needed = histogram.withColumn("needed", above < share * F.sum("mass").over(whole))
+    return _from_least_count(counts, needed.where("needed"), group)
+
+
+def _from_least_count(counts: DataFrame, fitting: DataFrame, group: Column) -> DataFrame:
     cuts = dict(fitting.groupBy("group").agg(F.min("n")).collect())
     listed = ", ".join(str(cuts.get(at, "NULL")) for at in range(max(cuts, default=0) + 1))
     return counts.where(F.col("n") >= F.get(F.expr(f"array({listed})"), group))

@@ -3,10 +3,11 @@
 Every word is hidden in turn and predicted from both sides; the log-probabilities add up to the
 document's score. The network is trained on every word of the corpus. An epoch is cut into
 *passes*, each over its share of the documents: every task trains a copy of the weights on its own
-rows, and Spark averages the copies. Texts are never shuffled.
+rows, and Spark averages the copies. Training never shuffles texts.
 
-Frequent words are tokens of their own. Any other word is the token of its *shape*, and shares
-that token's probability equally with the corpus's other rare words of this shape.
+Each language's frequent words are tokens of their own. Any other word is the token of its *shape*,
+and takes a share of that token's probability by its own count in the whole corpus. Those counts
+stay in Spark, where the scored texts look them up; see ``shards``.
 """
 
 from __future__ import annotations
@@ -24,20 +25,28 @@ from trialworks.llm.counting import (
     ITEM_BITS,
     as_arrays,
     count_keys,
+    covering,
     group_totals,
     grouped_keys,
+    language_number,
     most_frequent,
+    named_languages,
 )
 from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.rows import with_fields
+from trialworks.llm.shards import LookUp, with_looked_up_fields
 from trialworks.llm.window_network import WindowNetwork
 from trialworks.llm.words import Words, text_chunks, utf8
+from trialworks.sources.tables import materialize
 
 # A word's shape is how it begins and how it ends; any other character is one more kind of each.
 BEGINNINGS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
 ENDINGS = (".!?", ",;:", "\"#$%&'()*+-/<=>@[\\]^_`{|}~")
 N_SHAPES = (len(BEGINNINGS) + 1) * (len(ENDINGS) + 1)
 
+# While words are counted by language, their keys hold the shape above this many bits of the hash.
+_HASH_BITS = ITEM_BITS - (N_SHAPES - 1).bit_length()
+_HASH_MASK = (1 << _HASH_BITS) - 1
+
 # Weights are averaged in slices of this length, so that many tasks share that work.
 _SLICE_LENGTH = 512
 _SLICES = "slice int, n_words long, weights binary"
@@ -46,7 +55,11 @@ _SCORES = "n_words long, n_rare_words long, pseudo_log_likelihood double, pseudo
 
 @dataclass(frozen=True)
 class MaskedModelSettings:
-    """``reach`` is the number of neighbours on each side. These settings fix the model's size."""
+    """``reach`` is the number of neighbours on each side.
+
+    The network knows the ``vocabulary_size`` commonest words, and as many more as it takes to make
+    up the share ``coverage`` of each language's text. Words seen once are not added for that.
+    """
 
     vocabulary_size: int = 4096
     reach: int = 2
@@ -57,23 +70,32 @@ class MaskedModelSettings:
     batch_size: int = 8192
     learning_rate: float = 0.1
     seed: int = 0
+    coverage: float = 2 / 3
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``shape_tokens`` and ``n_rare`` give each shape's token and its number of rare words."""
+    """``shape_tokens`` and ``rare_totals`` give each shape's token and the sum of its rare counts.
+
+    Every rare word counts once more than ``word_counts`` says, and so does one unseen word.
+    """
 
     settings: MaskedModelSettings
     word_tokens: SortedHashArray
     shape_tokens: np.ndarray
-    n_rare: np.ndarray
+    rare_totals: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
+    word_counts: DataFrame
+
+    def __getstate__(self) -> dict:
+        """The counts don't travel with a task."""
+        return vars(self) | {"word_counts": None}
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts as one padded sequence, each word's place in it, and which words are rare."""
         shapes = _shapes(words)
-        known = self.word_tokens[grouped_keys(shapes, words.hashes)]
+        known = self.word_tokens[_word_keys(words, shapes)]
         reach, padding = self.network.reach, self.network.padding
         length = len(known) + reach * (len(words.counts) + 1)
         tokens = np.full(length, padding, np.min_scalar_type(padding))
@@ -88,10 +110,10 @@ def fit_masked_model(
     """Count and train on the whole ``text`` of all documents. Null texts add nothing.
 
     The same rows in the same partitions give the same weights. Without any words the network
-    stays untrained.
+    stays untrained. Documents without a column ``lang`` are of one language.
     """
     texts = documents.select(utf8("text").alias("text"))
-    model = _untrained_model(texts, settings)
+    model = _untrained_model(_counts_by_language(documents), settings)
     for epoch in range(settings.epochs):
         share_of = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(settings.passes_per_epoch))
         for share in range(settings.passes_per_epoch):
@@ -106,11 +128,15 @@ def with_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFram
     blank text has no words, a likelihood of 0 and a null perplexity.
     """
 
-    @F.arrow_udf(_SCORES)
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_score(model, Words.of(chunk)) for _, chunk in text_chunks(texts)])
+    def rare_words_in(block: pa.RecordBatch) -> np.ndarray:
+        words = Words.of(block["text"].to_pylist())
+        keys = _word_keys(words, _shapes(words))
+        return keys[model.word_tokens[keys] < 0]
 
-    return with_fields(documents, scores(utf8("text")))
+    def scores(block: pa.RecordBatch, look_up: LookUp) -> pa.StructArray:
+        return _score(model, Words.of(block["text"].to_pylist()), look_up)
+
+    return with_looked_up_fields(documents, model.word_counts, rare_words_in, scores, _SCORES)
 
 
 def _kind_of_byte(kinds: tuple[str, ...]) -> np.ndarray:
@@ -126,14 +152,33 @@ def _shapes(words: Words) -> np.ndarray:
     return beginnings * (len(ENDINGS) + 1) + _kind_of_byte(ENDINGS)[data[words.ends - 1]]
 
 
-def _untrained_model(texts: DataFrame, settings: MaskedModelSettings) -> MaskedModel:
+def _word_keys(words: Words, shapes: np.ndarray) -> np.ndarray:
+    return grouped_keys(shapes, words.hashes & _HASH_MASK)
+
+
+def _counts_by_language(documents: DataFrame) -> DataFrame:
+    """Grouped by language. ``word`` is the key that the word has in all of them."""
+
     def words_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, chunk in text_chunks(batch["text"]):
+        languages = batch["language"].to_numpy()
+        for rows, chunk in text_chunks(batch["text"]):
             words = Words.of(chunk)
-            yield grouped_keys(_shapes(words), words.hashes)
-
-    counts = count_keys(texts, words_in)
-    keys, frequencies = as_arrays(most_frequent(counts, settings.vocabulary_size))
+            items = _shapes(words) << _HASH_BITS | words.hashes.view(np.int64) & _HASH_MASK
+            yield grouped_keys(languages[rows][words.text_of], items)
+
+    has_language = "lang" in map(str.lower, documents.columns)
+    language = language_number(named_languages(documents)) if has_language else F.lit(0)
+    texts = documents.select(utf8("text").alias("text"), language.alias("language"))
+    shape = f"shiftright(key & {(1 << ITEM_BITS) - 1}, {_HASH_BITS})"
+    word = F.expr(f"shiftleft({shape}, {ITEM_BITS}) | (key & {_HASH_MASK})")
+    return count_keys(texts, words_in).withColumn("word", word)
+
+
+def _untrained_model(by_language: DataFrame, settings: MaskedModelSettings) -> MaskedModel:
+    counts = materialize(by_language.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")))
+    needed = covering(by_language, settings.coverage).where("n > 1").selectExpr("word AS key")
+    chosen = needed.union(most_frequent(counts, settings.vocabulary_size).select("key"))
+    keys, frequencies = as_arrays(counts.join(F.broadcast(chosen), "key", "semi"))
     keys, frequencies = np.sort(keys), frequencies[np.argsort(keys)]
     n_words, n_occurrences = (totals[:N_SHAPES] for totals in group_totals(counts))
     n_rare = n_words - np.bincount(keys >> ITEM_BITS, minlength=N_SHAPES)
@@ -147,7 +192,8 @@ def _untrained_model(texts: DataFrame, settings: MaskedModelSettings) -> MaskedM
     )
     known = SortedHashArray(keys, word_tokens, default=-1)
     weights = network.initial_weights(settings.seed)
-    return MaskedModel(settings, known, shape_tokens, n_rare, network, weights)
+    rare_totals = rare_frequencies + n_rare + 1
+    return MaskedModel(settings, known, shape_tokens, rare_totals, network, weights, counts)
 
 
 def _after_pass(model: MaskedModel, texts: DataFrame) -> MaskedModel:
@@ -194,9 +240,11 @@ def _slice_rows(slices: dict[int, np.ndarray], n_words: dict[int, int]) -> list[
     return [pa.record_batch(columns)] if slices else []
 
 
-def _score(model: MaskedModel, words: Words) -> pa.StructArray:
+def _score(model: MaskedModel, words: Words, look_up: LookUp) -> pa.StructArray:
     tokens, places, is_rare = model.encode(words)
-    log_probabilities = -np.log1p(model.n_rare)[_shapes(words)] * is_rare
+    shapes, log_probabilities = _shapes(words), np.zeros(len(places))
+    (counts,) = look_up(_word_keys(words, shapes)[is_rare])
+    log_probabilities[is_rare] = np.log((counts + 1) / model.rare_totals[shapes[is_rare]])
     for part in _parts(np.arange(len(places)), model.settings.batch_size):
         log_probabilities[part] += model.network.log_probabilities(
             model.weights, tokens, places[part]

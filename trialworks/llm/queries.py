@@ -29,8 +29,9 @@ QUERY_ID_STEP = 20
 
 def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document is to a masked model of the whole corpus."""
-    documents = read_documents(spark, folder).select("doc_id", "text")
-    return with_pseudo_likelihood(documents, fit_masked_model(documents)).drop("text")
+    documents = read_documents(spark, folder)
+    model = fit_masked_model(documents)
+    return with_pseudo_likelihood(documents.select("doc_id", "text"), model).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
