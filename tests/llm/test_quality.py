@@ -1,6 +1,7 @@
 """The Kneser-Ney model against a textbook version, and the verdicts drawn from it."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -30,18 +31,23 @@ def trigrams(text):
     return [tuple(padded[at : at + 3]) for at in range(len(padded) - 2)]
 
 
-def textbook_model(texts):
-    counts = {3: Counter(gram for text in texts for gram in trigrams(text))}
+def textbook_counts(texts, left_out=()):
+    counts = {3: Counter(gram for text in texts for gram in trigrams(text)) - Counter(left_out)}
     for length in (2, 1):
         counts[length] = Counter()
         for gram, n in counts[length + 1].items():
             counts[length][gram[1:]] += n if gram[1] == "<s>" else 1
+    return counts
+
+
+def textbook_model(texts, left_out=()):
+    whole, counts = textbook_counts(texts), textbook_counts(texts, left_out)
 
     def probability(gram):
         if not gram:
             return 1 / (len(counts[1]) + 1)
         table = counts[len(gram)]
-        seen = Counter(table.values())
+        seen = Counter(whole[len(gram)].values())
         base = seen[1] / (seen[1] + 2 * seen[2])
         discounts = [n - (n + 1) * base * seen[n + 1] / seen[n] for n in (1, 2, 3)]
         if not all(0 < discount < n for n, discount in enumerate(discounts, start=1)):
@@ -71,24 +77,49 @@ def test_each_language_gets_the_textbook_model_of_its_own_texts(spark):
         assert log_probabilities(model, [text], lang) == pytest.approx(expected, rel=1e-5)
 
 
-def test_a_model_of_limited_size_still_adds_up_to_one(spark):
+def test_a_model_of_higher_order_adds_up_to_one(spark):
     texts = [prose(seed) for seed in range(20)]
-    settings = NgramSettings(order=4, vocabulary_size=30, max_ngrams=100)
-    model = fit_kneser_ney(documents(spark, enumerate(texts)), settings)
-    assert all(0 < len(order.shares) <= 100 for order in (*model.orders, model.rare_words))
+    model = fit_kneser_ney(documents(spark, enumerate(texts)), NgramSettings(order=4))
     every_word = {"unseen", *(word for text in texts for word in words_of(text))}
     for context in ("w0 w0 w1", "w399 unseen w5"):
         last = log_probabilities(model, [f"{context} {word}" for word in every_word], "en")[3::4]
         assert np.exp(last).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_words_beyond_the_vocabulary_are_as_likely_as_they_are_frequent(spark):
+def test_rare_words_are_as_likely_as_they_are_frequent(spark):
     frequencies = {"common": 900, "usual": 400, "seldom": 40, "once": 1}
     texts = [word for word, n in frequencies.items() for _ in range(n)]
-    model = fit_kneser_ney(documents(spark, enumerate(texts)), NgramSettings(vocabulary_size=1))
-    rare = np.exp(log_probabilities(model, ["usual", "seldom", "once", "unseen"], "en"))
-    # The fallback discounts free 1.5 + 1.5 + 0.5 counts, which these four words share.
-    assert rare / rare.sum() == pytest.approx((np.array([398.5, 38.5, 0.5, 0]) + 3.5 / 4) / 441)
+    model = fit_kneser_ney(documents(spark, enumerate(texts)))
+    found = np.exp(log_probabilities(model, [*frequencies, "unseen"], "en"))
+    # The fallback discounts free 5 counts at both higher orders, and half of the unigrams' four.
+    own = np.array([898.5, 398.5, 38.5, 0.5, 0]) / 1341
+    unigrams = np.array([0.5, 0.5, 0.5, 0.5, 0]) / 4 + 0.5 / 5
+    assert found == pytest.approx(own + 5 / 1341 * (own + 5 / 1341 * unigrams))
+
+
+def test_words_seen_once_keep_their_counts_however_many_they_are(spark):
+    texts = [" ".join(f"w{at}_{n}" for n in range(5_100)) for at in range(100)]
+    model = fit_kneser_ney(documents(spark, enumerate(texts)))
+    found = log_probabilities(model, ["w7_77", "unseen"], "en")
+    assert found[0] > found[1] + 0.5
+
+
+def test_the_order_of_rare_words_counts(spark):
+    items = [f"item{n}" for n in range(7)]
+    common = [f"w{n}" for n in range(1500)]
+    texts = [" ".join(random.Random(seed).sample(common, 1500)) for seed in range(5)]
+    model = fit_kneser_ney(documents(spark, enumerate([*texts, *[" ".join(items)] * 3])))
+    swapped = [items[at] for at in (0, 6, 4, 2, 5, 3, 1)]
+    found = log_probabilities(model, [" ".join(items), " ".join(swapped)], "en")
+    assert found[:7].mean() > found[7:].mean() + 3
+
+
+def test_a_document_is_judged_without_its_own_occurrence_of_each_ngram(spark):
+    texts = [*(prose(n) for n in range(20)), "w0 w0 alone w1"]
+    _, verdicts = assess_quality(documents(spark, enumerate(texts)))
+    for row in verdicts.where("doc_id >= 19").collect():
+        each = [textbook_model(texts, [gram])(gram) for gram in trigrams(texts[row.doc_id])]
+        assert row.perplexity == pytest.approx(np.exp(-np.log(each).mean()))
 
 
 def test_junk_falls_out_of_its_languages_band_and_much_copied_prose_does_not(spark):

@@ -1,146 +1,114 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
 
-Spark counts the n-grams of the whole corpus and derives continuation counts, discounts and
-context totals from all of them. The model then stores the most frequent n-grams of each order,
-and passes the probability of the others on to the shorter context, so it still sums to one.
+Spark counts the n-grams of all words of the corpus, and derives continuation counts, discounts and
+context totals from them. All counts stay in Spark, where texts look them up; see ``shards``.
 
-Within n-grams, all but a language's commonest words are one *rare* word. Which of them it is, is
-then predicted from their own counts, discounted and stored like one more order. So the model's
-size depends on the settings alone: at most 24 bytes for each of ``(order + 1) * max_ngrams``.
-
-An n-gram's key holds its language and the numbers of its words, the last word in the lowest bits.
+A word stands for the hash of its letters and language. An n-gram's key combines its words, each
+rotated by its distance from the last one. In tables, ``w0`` is the last word and ``w1``
+the one before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.sql import option_at, position_in
-from trialworks.llm.counting import (
-    GROUP_OF_KEY,
-    ITEM_BITS,
-    N_GROUPS,
-    as_arrays,
-    count_keys,
-    group_totals,
-    grouped_keys,
-    most_frequent,
-)
-from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.reprints import Reprints, find_reprints, marked_texts
-from trialworks.llm.words import Words
-from trialworks.operators.joins import lookup_join
+from trialworks.llm.counting import N_GROUPS, language_number, named_languages
+from trialworks.llm.reprints import find_reprints, marked_texts
+from trialworks.llm.shards import LookUp, fetch_values
+from trialworks.llm.words import Words, mix
 from trialworks.session import map_concurrently
 from trialworks.sources.tables import materialize
 
-RARE_WORD, TEXT_START, FIRST_KNOWN_WORD = 0, 1, 2
-LANGUAGE_MASK = -1 << ITEM_BITS
-
 # The customary discounts of counts 1, 2 and 3 or more, for counts too few to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_KEY_BITS = 64
+
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """``vocabulary_size`` is per language, ``max_ngrams`` per order."""
-
     order: int = 3
-    vocabulary_size: int = 1000
-    max_ngrams: int = 500_000
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.order * self.word_bits > ITEM_BITS:
-            raise ValueError(f"an n-gram needs a word at least, and {ITEM_BITS} bits at most")
-
-    @property
-    def word_bits(self) -> int:
-        return (FIRST_KNOWN_WORD + self.vocabulary_size - 1).bit_length()
-
-    def without_word(self, back: int) -> int:
-        """The mask that clears from a key the word so many places before the last."""
-        return ~((1 << self.word_bits) - 1 << back * self.word_bits)
+        if not 1 <= self.order <= _KEY_BITS // 4:
+            raise ValueError(f"an n-gram needs a word at least, and {_KEY_BITS // 4} at most")
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The numbers of each language's frequent words, and how many words it has of either kind."""
+class Smoothing:
+    """Turns counts into probabilities.
 
-    numbers: SortedHashArray
-    n_known: np.ndarray
-    n_rare: np.ndarray
+    ``discounts`` goes by order, language and count from 0 to 3. ``unigrams`` holds by language what
+    the table holds of any other context: its total, and how many counts are 1, 2, and 3 or more.
+    """
 
-    def ngram_keys(
-        self, words: Words, languages: np.ndarray, settings: NgramSettings
-    ) -> np.ndarray:
-        """The key of the longest n-gram that ends at each word."""
-        language_of = languages[words.text_of]
-        numbers = self.numbers[grouped_keys(language_of, words.hashes)]
-        text_starts = (np.cumsum(words.counts) - words.counts)[words.counts > 0]
-        keys = grouped_keys(language_of, numbers)
-        for back in range(1, settings.order):
-            numbers = np.roll(numbers, 1)
-            numbers[text_starts] = TEXT_START
-            keys |= numbers << back * settings.word_bits
-        return keys
+    discounts: np.ndarray
+    unigrams: np.ndarray
 
+    def keys(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """Order by order: the n-gram that ends at each word, then the one before each text."""
+        keys, starts = [np.uint64(0)], _text_starts(languages)
+        for back, column in enumerate(_word_columns(words, languages, len(self.discounts))):
+            column = np.append(column, starts)
+            keys.append(keys[-1] ^ (column << back | column >> -back % _KEY_BITS))
+        return np.concatenate(keys[1:]).view(np.int64)
 
-@dataclass(frozen=True)
-class NgramOrder:
-    """Each n-gram's discounted share of its context, and what each context leaves to back off."""
-
-    shares: SortedHashArray
-    backoffs: SortedHashArray
-
-    @classmethod
-    def of(cls, estimates: DataFrame) -> NgramOrder:
-        """From the stored n-grams' ``key``, ``context`` and ``share``."""
-        shares = estimates.selectExpr("key", "float(share)")
-        backoffs = estimates.groupBy("context").agg(F.expr("float(1 - sum(share))"))
-        return cls(
-            SortedHashArray(*as_arrays(shares), default=0),
-            SortedHashArray(*as_arrays(backoffs), default=1),
-        )
+    def log_probabilities(
+        self, words: Words, languages: np.ndarray, look_up: LookUp, leave_one_out: bool
+    ) -> np.ndarray:
+        """Of each word, given those before it.
+
+        With ``leave_one_out``, one occurrence of the word's own n-gram is first taken from the
+        counts. Otherwise a text that was counted predicts itself, however garbled it is.
+        """
+        n_words, language_of = len(words.hashes), languages[words.text_of]
+        by_order = np.split(look_up(self.keys(words, languages)), len(self.discounts), axis=1)
+        place = _places(words)
+        before = np.where(place == 0, n_words + words.text_of, np.arange(n_words) - 1)
+        probability, weight = np.zeros(n_words), np.ones(n_words)
+        left_out = (by_order[-1][0, :n_words] > 0) & leave_one_out
+        for back in reversed(range(len(by_order))):
+            discounts, row = self.discounts[back].ravel(), 4 * language_of
+            counted = by_order[back][0, :n_words]
+            context = by_order[back - 1][1:, before] if back else self.unigrams[:, language_of]
+            total, *kinds = context
+            n, total = counted - left_out, total - left_out
+            discount = discounts[row + np.minimum(n, 3)]
+            freed = sum(discounts[row + at] * kind for at, kind in enumerate(kinds, start=1))
+            freed += discount - discounts[row + np.minimum(counted, 3)]
+            probability += weight * (n - discount) / np.maximum(total, 1)
+            weight *= np.where(total > 0, freed / np.maximum(total, 1), 1)
+            left_out &= (n == 0) | (place < back - 1)
+        n_known = self.unigrams[1:].sum(axis=0)[language_of] - left_out
+        return np.log(probability + weight / (1 + n_known))
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``orders`` starts with the unigrams. Null and unlisted languages share the last number."""
+    """Null and unlisted languages share the last number.
+
+    ``table`` gives each n-gram's count, followed by its figures as the context of longer ones.
+    """
 
     settings: NgramSettings
     languages: list[str]
-    vocabulary: Vocabulary
-    orders: list[NgramOrder]
-    rare_words: NgramOrder
-
-    def log_probabilities(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """Of each word, given those before it."""
-        keys = self.vocabulary.ngram_keys(words, languages, self.settings)
-        language_of, context = keys >> ITEM_BITS, self.settings.without_word(0)
-        rare = np.flatnonzero(keys & ~context == RARE_WORD)
-        probability, weight = np.zeros(len(keys)), np.ones(len(keys))
-        for back, order in reversed(list(enumerate(self.orders))):
-            probability += weight * order.shares[keys]
-            weight *= order.backoffs[keys & context]
-            keys = keys & self.settings.without_word(back)
-        probability += weight / (1 + self.vocabulary.n_known[language_of])
-        probability[rare] *= self._among_rare(language_of[rare], words.hashes[rare])
-        return np.log(probability)
-
-    def _among_rare(self, languages: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """What the discounts leave goes equally to each rare word and to one unseen word."""
-        language_keys = np.arange(N_GROUPS) << ITEM_BITS
-        floors = self.rare_words.backoffs[language_keys] / (1 + self.vocabulary.n_rare)
-        return self.rare_words.shares[grouped_keys(languages, hashes)] + floors[languages]
-
-
-def language_number(languages: list[str]) -> Column:
-    return F.expr(f"nvl({position_in(languages, 'lang')}, {len(languages)})")
+    smoothing: Smoothing
+    table: DataFrame
+
+    def log_probabilities(
+        self, words: Words, languages: np.ndarray, leave_one_out: bool = False
+    ) -> np.ndarray:
+        """Of each word of some texts held in memory, given those before it."""
+        return self.smoothing.log_probabilities(
+            words, languages, lambda keys: fetch_values(self.table, keys), leave_one_out
+        )
 
 
 def fit_kneser_ney(
@@ -150,78 +118,100 @@ def fit_kneser_ney(
 
     A passage that several documents share is counted in one of them; see ``reprints``.
     """
-    named = documents.where("lang IS NOT NULL").groupBy("lang").count()
-    languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(N_GROUPS - 1)]
-    spark, texts = documents.sparkSession, marked_texts(documents, language_number(languages))
+    languages = named_languages(documents)
+    tables = [_ngram_counts(marked_texts(documents, language_number(languages)), settings.order)]
+    for length in range(settings.order - 1, 0, -1):
+        tables.insert(0, _continuation_counts(tables[0], length))
+    histograms = map_concurrently(documents.sparkSession, _histogram, tables)
+    seen, totals = histograms[0]
+    unigrams = np.stack([totals, seen[:, 0], seen[:, 1], seen[:, 2:].sum(axis=1)])
+    discounts = np.stack([_discounts(seen[:, :4]) for seen, _ in histograms])
+    entries = (_entries(counts, length) for length, counts in enumerate(tables, start=1))
+    table = reduce(DataFrame.union, entries)
+    return KneserNeyModel(settings, languages, Smoothing(discounts, unigrams), table)
+
+
+def _text_starts(languages: np.ndarray) -> np.ndarray:
+    """The word that stands before every text of a language."""
+    return mix(languages.astype(np.int64) + 1)
+
+
+def _places(words: Words) -> np.ndarray:
+    """How many words of its text precede each word."""
+    return np.arange(len(words.hashes)) - (np.cumsum(words.counts) - words.counts)[words.text_of]
+
+
+def _word_columns(words: Words, languages: np.ndarray, order: int) -> list[np.ndarray]:
+    starts, is_first = _text_starts(languages)[words.text_of], _places(words) == 0
+    columns = [mix(words.hashes ^ starts)]
+    for _ in range(1, order):
+        columns.append(np.where(is_first, starts, np.roll(columns[-1], 1)))
+    return columns
+
+
+def _word_names(length: int) -> list[str]:
+    return [f"w{back}" for back in range(length)]
+
+
+def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
+    """``n_padding`` is the number of an n-gram's words that lie before its text."""
+    names = ["language", "n_padding", *_word_names(order)]
+    schema = ", ".join(f"{name} long" for name in names)
+
+    def ngrams_of(words: Words, languages: np.ndarray, is_original: np.ndarray) -> pa.RecordBatch:
+        n_padding = np.maximum(order - 1 - _places(words), 0)
+        columns = [languages[words.text_of], n_padding, *_word_columns(words, languages, order)]
+        return pa.record_batch([column[is_original].astype(np.int64) for column in columns], names)
+
     reprints = find_reprints(texts)
-    vocabulary, rare_counts = _vocabulary(texts, reprints, settings)
 
-    def ngrams_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words, language, is_original in reprints.split(batch):
-            yield vocabulary.ngram_keys(words, language, settings)[is_original]
+    def ngrams_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (ngrams_of(*chunk) for batch in batches for chunk in reprints.split(batch))
 
-    tables = [count_keys(texts, ngrams_in)]
-    for length in range(settings.order - 1, 0, -1):
-        tables.insert(0, _continuation_counts(tables[0], length, settings))
-    masked = [(counts, settings.without_word(0)) for counts in tables]
-    masked.append((rare_counts, LANGUAGE_MASK))
-    estimates = map_concurrently(spark, lambda pair: _discounted_shares(*pair, settings), masked)
-    *orders, rare_words = map(NgramOrder.of, estimates)
-    return KneserNeyModel(settings, languages, vocabulary, orders, rare_words)
-
-
-def _vocabulary(
-    texts: DataFrame, reprints: Reprints, settings: NgramSettings
-) -> tuple[Vocabulary, DataFrame]:
-    """The frequent words, and the counts of all others."""
-
-    def words_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words, languages, is_original in reprints.split(batch):
-            yield grouped_keys(languages[words.text_of], words.hashes)[is_original]
-
-    counts = count_keys(texts, words_in)
-    known = most_frequent(counts, settings.vocabulary_size, per_group=True)
-    keys, frequencies = as_arrays(known)
-    keys = keys[np.lexsort((keys, -frequencies, keys >> ITEM_BITS))]
-    languages = keys >> ITEM_BITS
-    numbers = FIRST_KNOWN_WORD + np.arange(len(keys)) - np.searchsorted(languages, languages)
-    n_known = np.bincount(languages, minlength=N_GROUPS)
-    n_words, _ = group_totals(counts)
-    vocabulary = Vocabulary(SortedHashArray(keys, numbers, RARE_WORD), n_known, n_words - n_known)
-    return vocabulary, counts.join(F.broadcast(known.select("key")), "key", "anti")
-
-
-def _continuation_counts(longer: DataFrame, length: int, settings: NgramSettings) -> DataFrame:
+    ngrams = texts.mapInArrow(ngrams_in, schema)
+    return materialize(ngrams.groupBy(*names).agg(F.count("*").alias("n")))
+
+
+def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
     """After how many different words each n-gram occurs. At a text's start, how often it does."""
-    shift = (length - 1) * settings.word_bits
-    first_word = f"shiftright(key, {shift}) & {~settings.without_word(0)}"
-    shorter = longer.selectExpr(
-        f"key & {settings.without_word(length)} AS key",
-        f"if(({first_word}) = {TEXT_START}, n, 1) AS n",
+    n_padding = F.expr("greatest(n_padding - 1, 0)").alias("n_padding")
+    shorter = longer.groupBy("language", n_padding, *_word_names(length))
+    return materialize(shorter.agg(F.expr("sum(if(n_padding > 1, n, 1))").alias("n")))
+
+
+def _key(words: list[str]) -> str:
+    rotated = (
+        f"(shiftleft({word}, {back}) | shiftrightunsigned({word}, {-back % _KEY_BITS}))"
+        for back, word in enumerate(words)
     )
-    return materialize(shorter.groupBy("key").agg(F.sum("n").alias("n")))
+    return f"{' ^ '.join(rotated)} AS key"
 
 
-def _discounted_shares(counts: DataFrame, context_mask: int, settings: NgramSettings) -> DataFrame:
-    """Of the n-grams that the model stores. Totals and discounts come from all n-grams."""
-    context = F.col("key").bitwiseAND(context_mask).alias("context")
-    totals = counts.groupBy(context).agg(F.sum("n").alias("total"))
-    stored = most_frequent(counts, settings.max_ngrams).select(context, "key", "n")
-    discounts = _discounts(counts).ravel().tolist()
-    discount = option_at(discounts, f"3 * {GROUP_OF_KEY} + int(least(n, 3)) - 1")
-    joined = lookup_join(stored, totals, ["context"], "key")
-    return materialize(joined.selectExpr("key", "context", f"(n - {discount}) / total AS share"))
+def _entries(counts: DataFrame, length: int) -> DataFrame:
+    """What each n-gram adds to its own values, and to those of its context."""
+    words = _word_names(length)
+    own = counts.selectExpr(_key(words), "n", "0L AS total", "0Y AS n1", "0Y AS n2", "0Y AS n3")
+    if length == 1:
+        return own
+    kinds = (f"tinyint(n {test})" for test in ("= 1", "= 2", ">= 3"))
+    return own.union(counts.selectExpr(_key(words[1:]), "0L", "n", *kinds))
 
 
-def _discounts(counts: DataFrame) -> np.ndarray:
-    """By language, what is taken from counts of 1, 2, and 3 or more."""
-    rare = counts.where("n <= 4").groupBy(F.expr(GROUP_OF_KEY), "n").count()
-    seen = np.zeros((N_GROUPS, 4))
-    for language, n, n_ngrams in rare.collect():
+def _histogram(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """By language: how many counts are 1, 2, 3, 4, and 5 or more, and the sum of all."""
+    classes = counts.groupBy("language", F.expr("least(n, 5)")).agg(F.count("*"), F.sum("n"))
+    seen, totals = np.zeros((N_GROUPS, 5), np.int64), np.zeros(N_GROUPS, np.int64)
+    for language, n, n_ngrams, total in classes.collect():
         seen[language, n - 1] = n_ngrams
+        totals[language] += total
+    return seen, totals
+
+
+def _discounts(seen: np.ndarray) -> np.ndarray:
+    """By language, what is taken from counts of 0, 1, 2, and 3 or more."""
     times = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         base = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
         discounts = times - (times + 1) * base * seen[:, 1:] / seen[:, :-1]
     usable = ((discounts > 0) & (discounts < times)).all(axis=1, keepdims=True)
-    return np.where(usable, discounts, FALLBACK_DISCOUNTS)
+    return np.insert(np.where(usable, discounts, FALLBACK_DISCOUNTS), 0, 0, axis=1)

@@ -1,7 +1,8 @@
 """Quality rules: reject documents that are short, repetitive or of unusual perplexity.
 
 Garbled text surprises an n-gram model, and menus and lists bore it. What is usual differs by
-language, so each language has its own band of accepted perplexities.
+language, so each language has its own band of accepted perplexities. Each word is predicted with
+one occurrence of its n-gram left out of the counts, so that no text vouches for itself.
 
 Documents need ``doc_id``, ``text`` and ``lang``. Every row is judged by itself, so null and
 repeated ids stay as they are. A null or blank text has no words and a null perplexity, and fails
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.kneser_ney import KneserNeyModel, NgramSettings, fit_kneser_ney, language_number
-from trialworks.llm.rows import with_fields
-from trialworks.llm.words import WHITE_SPACE, Words, mix, text_chunks, utf8
+from trialworks.llm.counting import language_number
+from trialworks.llm.kneser_ney import KneserNeyModel, NgramSettings, Smoothing, fit_kneser_ney
+from trialworks.llm.shards import LookUp, with_looked_up_fields
+from trialworks.llm.words import WHITE_SPACE, Words, mix
 from trialworks.sources.tables import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -60,7 +62,7 @@ class QualityFilter:
     bands: dict[int, tuple[float, float]]
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Add the measures and the verdict to any documents, without a shuffle."""
+        """Add the measures and the verdict to any documents, as if they were of the corpus."""
         return self.with_verdict(measure(documents, self.model, self.rules))
 
     def with_verdict(self, measured: DataFrame) -> DataFrame:
@@ -88,10 +90,13 @@ def assess_quality(
 
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that pass, unchanged. They are measured anew instead of being shuffled."""
-    fitted, _ = assess_quality(documents, rules)
-    wrapped = documents.select("text", "lang", F.struct("*").alias("document"))
-    return fitted.judge(wrapped).where("kept").select("document.*")
+    """The documents that pass, unchanged."""
+    model = fit_kneser_ney(documents, rules.ngrams)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("document")
+    measured = materialize(measure(documents.select("text", "lang", without_text), model, rules))
+    judged = QualityFilter(rules, model, _bands(measured, model, rules)).with_verdict(measured)
+    whole = F.col("document").withField("text", F.col("text")).alias("document")
+    return judged.where("kept").select(whole).select("document.*")
 
 
 def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) -> DataFrame:
@@ -101,15 +106,18 @@ def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) ->
     lines with a word that equal an earlier line; and ``n_repeat_words``, the words in three-word
     windows that the text holds more than once.
     """
+    smoothing, language = model.smoothing, language_number(model.languages)
 
-    @F.arrow_udf(_MEASURES)
-    def measures(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        numbers = languages.to_numpy()
-        return pa.concat_arrays(
-            [_measure_chunk(chunk, numbers[rows], model) for rows, chunk in text_chunks(texts)]
-        )
+    def keys_in(block: pa.RecordBatch) -> np.ndarray:
+        return smoothing.keys(Words.of(block["text"].to_pylist()), block["language"].to_numpy())
 
-    measured = with_fields(documents, measures(utf8("text"), language_number(model.languages)))
+    def measures(block: pa.RecordBatch, look_up: LookUp) -> pa.StructArray:
+        texts, languages = block["text"].to_pylist(), block["language"].to_numpy()
+        return _measure_chunk(texts, languages, smoothing, look_up)
+
+    measured = with_looked_up_fields(
+        documents, model.table, keys_in, measures, _MEASURES, language=language
+    )
     repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     failed = F.expr(f"n_words < {rules.min_words} OR {repetitive}")
     return measured.withColumn("base_failed", failed)
@@ -141,10 +149,11 @@ def _bands(
 
 
 def _measure_chunk(
-    texts: Sequence[bytes], languages: np.ndarray, model: KneserNeyModel
+    texts: Sequence[bytes], languages: np.ndarray, smoothing: Smoothing, look_up: LookUp
 ) -> pa.StructArray:
     words = Words.of(texts)
-    log_probability = words.sum_per_text(model.log_probabilities(words, languages))
+    by_word = smoothing.log_probabilities(words, languages, look_up, leave_one_out=True)
+    log_probability = words.sum_per_text(by_word)
     perplexity = np.exp(-log_probability / np.maximum(words.counts, 1))
     columns = [
         pa.array(words.counts),
