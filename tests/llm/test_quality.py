@@ -141,6 +141,13 @@ def test_a_passage_that_many_documents_share_is_not_learned_by_heart(spark):
     assert math.exp(-log_probabilities(model, [passage], "en").mean()) > 10
 
 
+def test_copies_add_nothing_to_the_counts_however_much_text_is_shared(spark):
+    texts = [" ".join(f"w{at}_{n}" for n in range(100)) for at in range(3_000)]
+    rows = [*enumerate(texts * 2), *enumerate(texts[:100])]
+    model = fit_kneser_ney(documents(spark, rows), NgramSettings(order=1))
+    assert model.smoothing.unigrams[0].sum() == 300_000
+
+
 def test_the_query_keeps_good_documents_and_rejects_most_bad_ones(spark, tables):
     verdicts = queries.quality_verdicts(spark, tables)
     texts = read_pandas(tables, "documents").itertuples()

@@ -10,7 +10,6 @@ the one before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.counting import N_GROUPS, language_number, named_languages
-from trialworks.llm.reprints import find_reprints, marked_texts
+from trialworks.llm.reprints import map_originals, marked_texts
 from trialworks.llm.shards import LookUp, fetch_values
 from trialworks.llm.words import Words, mix
 from trialworks.session import map_concurrently
@@ -163,12 +162,7 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
         columns = [languages[words.text_of], n_padding, *_word_columns(words, languages, order)]
         return pa.record_batch([column[is_original].astype(np.int64) for column in columns], names)
 
-    reprints = find_reprints(texts)
-
-    def ngrams_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (ngrams_of(*chunk) for batch in batches for chunk in reprints.split(batch))
-
-    ngrams = texts.mapInArrow(ngrams_in, schema)
+    ngrams = map_originals(texts, ngrams_of, schema)
     return materialize(ngrams.groupBy(*names).agg(F.count("*").alias("n")))
 
 

@@ -1,84 +1,71 @@
 """Which words of a text are reprinted from another, so that a model counts a passage only once.
 
 A model that counted every copy of a text or a footer would learn it by heart, and take its low
-perplexity for a sign of junk. So about one in ``ANCHOR_SPACING`` runs of words, chosen by its hash,
-is an *anchor*. An anchor that several documents share belongs to one of them; in the others, the
-words around it are reprints. That holds for copies, near copies and shared passages alike.
+perplexity for a sign of junk. So every run of ``ANCHOR_WORDS`` words is an *anchor*. An anchor
+that several documents share belongs to one of them; in the others, its words are reprints. That
+holds for copies, near copies and shared passages alike. The owners stay in Spark; see ``shards``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.counting import as_arrays, grouped_keys, most_frequent
-from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.words import Words, text_chunks, utf8
+from trialworks.llm.shards import LookUp, map_with_lookup
+from trialworks.llm.words import Words, mix, text_chunks, utf8
 from trialworks.sources.tables import materialize
 
 ANCHOR_WORDS = 8
-ANCHOR_SPACING = 24
-
-# Rarer anchors than these have too small a share of a corpus to sway its counts.
-MAX_SHARED_ANCHORS = 250_000
 
 _NO_OWNER = 0
 
 
-class Reprints:
-    """The owner of each shared anchor among some ``marked_texts``."""
-
-    def __init__(self, owners: SortedHashArray) -> None:
-        self._owners = owners
-
-    def split(self, batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-        """Chunk by chunk: the words, each text's language, and which words are no reprints."""
-        for words, languages, marks in _split(batch):
-            firsts, keys = _anchors(words, languages)
-            owners = self._owners[keys]
-            firsts = firsts[(owners != _NO_OWNER) & (owners != marks[words.text_of[firsts]])]
-            texts, n_places = words.text_of[firsts], len(words.hashes) + 1
-            text_ends = np.cumsum(words.counts)[texts]
-            starts = np.maximum(firsts - 2 * ANCHOR_SPACING, text_ends - words.counts[texts])
-            ends = np.minimum(firsts + 2 * ANCHOR_SPACING + ANCHOR_WORDS, text_ends)
-            steps = np.bincount(starts, minlength=n_places) - np.bincount(ends, minlength=n_places)
-            yield words, languages, np.cumsum(steps[:-1]) == 0
+def map_originals(
+    texts: DataFrame, work: Callable[[Words, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Give ``work`` each block's words, its texts' languages, and which words are no reprints."""
 
-
-def find_reprints(texts: DataFrame) -> Reprints:
     def anchors_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, languages, marks in _split(batch):
-                firsts, keys = _anchors(words, languages)
-                yield pa.record_batch({"key": keys, "mark": marks[words.text_of[firsts]]})
+            for rows, _ in text_chunks(batch["text"]):
+                words, firsts, keys = _anchors(batch[rows])
+                marks = batch["mark"][rows].to_numpy()[words.text_of[firsts]]
+                yield pa.record_batch({"key": keys, "mark": marks})
+
+    def on_block(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
+        words, firsts, keys = _anchors(block)
+        (owners,), marks = look_up(keys), block["mark"].to_numpy()[words.text_of[firsts]]
+        reprinted = firsts[(owners != _NO_OWNER) & (owners != marks)]
+        is_original = np.ones(len(words.hashes), bool)
+        for step in range(ANCHOR_WORDS):
+            is_original[reprinted + step] = False
+        return work(words, block["language"].to_numpy(), is_original)
 
     shared = (
-        texts.mapInArrow(anchors_in, "key long, mark int")
+        texts.mapInArrow(anchors_in, "key long, mark long")
         .groupBy("key")
         .agg(F.min("mark").alias("owner"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    commonest = most_frequent(materialize(shared), MAX_SHARED_ANCHORS).drop("n")
-    return Reprints(SortedHashArray(*as_arrays(commonest), default=_NO_OWNER))
+    owners = materialize(shared.drop("n"))
+    # Repeated rows have one mark, so each of them would pass for the owner.
+    distinct = texts.distinct()
+    return map_with_lookup(distinct, owners, lambda block: _anchors(block)[-1], on_block, schema)
 
 
 def marked_texts(documents: DataFrame, language: Column) -> DataFrame:
-    """What ``Reprints`` reads: each text, its language's number and a mark that tells it apart."""
-    mark = F.hash("doc_id", "text").bitwiseOR(1).alias("mark")
+    """What ``map_originals`` reads: each text, its language's number and a mark of its own."""
+    mark = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(1).alias("mark")
     return documents.select(utf8("text").alias("text"), language.alias("language"), mark)
 
 
-def _split(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    languages, marks = batch["language"].to_numpy(), batch["mark"].to_numpy()
-    for rows, texts in text_chunks(batch["text"]):
-        yield Words.of(texts), languages[rows], marks[rows]
-
-
-def _anchors(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and each anchor's first word and key."""
+    words = Words.of(block["text"].to_pylist())
     firsts, hashes = words.windows(ANCHOR_WORDS)
-    chosen = hashes < 2**64 // ANCHOR_SPACING
-    return firsts[chosen], grouped_keys(languages[words.text_of[firsts[chosen]]], hashes[chosen])
+    languages = mix(block["language"].to_numpy().astype(np.int64))
+    return words, firsts, (hashes ^ languages[words.text_of[firsts]]).view(np.int64)
