@@ -120,6 +120,8 @@ def test_a_document_is_judged_without_its_own_occurrence_of_each_ngram(spark):
     for row in verdicts.where("doc_id >= 19").collect():
         each = [textbook_model(texts, [gram])(gram) for gram in trigrams(texts[row.doc_id])]
         assert row.perplexity == pytest.approx(np.exp(-np.log(each).mean()))
+        # With so few different words, each stands for itself in patterns too.
+        assert row.pattern_perplexity == pytest.approx(row.perplexity)
 
 
 def test_junk_falls_out_of_its_languages_band_and_much_copied_prose_does_not(spark):
@@ -145,7 +147,7 @@ def test_copies_add_nothing_to_the_counts_however_much_text_is_shared(spark):
     texts = [" ".join(f"w{at}_{n}" for n in range(100)) for at in range(3_000)]
     rows = [*enumerate(texts * 2), *enumerate(texts[:100])]
     model = fit_kneser_ney(documents(spark, rows), NgramSettings(order=1))
-    assert model.smoothing.unigrams[0].sum() == 300_000
+    assert model.scorer.words.unigrams[0].sum() == 300_000
 
 
 def test_the_query_keeps_good_documents_and_rejects_most_bad_ones(spark, tables):

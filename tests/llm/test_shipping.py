@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 
 from trialworks.llm.bin_evolution import Island
 from trialworks.llm.cross_polytope import CrossPolytopeHash
-from trialworks.llm.kneser_ney import KneserNeyModel, Smoothing
+from trialworks.llm.kneser_ney import KneserNeyModel, Scorer, Smoothing
 from trialworks.llm.pii.redaction import Detector
 from trialworks.llm.pseudo_likelihood import MaskedModel
 from trialworks.llm.reprints import _anchors
@@ -18,7 +18,7 @@ LOAD = "import pickle, sys; sys.modules['trialworks'] = None; pickle.load(sys.st
 
 
 def test_models_carry_their_own_code():
-    language_models = [KneserNeyModel, Smoothing, _anchors, MaskedModel]
+    language_models = [KneserNeyModel, Scorer, Smoothing, _anchors, MaskedModel]
     others = [Island, CrossPolytopeHash, Detector, Encoder, text_fingerprints]
     pickled = cloudpickle.dumps([*language_models, *others])
     subprocess.run([sys.executable, "-c", LOAD], input=pickled, check=True, timeout=120)

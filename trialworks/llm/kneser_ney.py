@@ -3,6 +3,10 @@
 Spark counts the n-grams of all words of the corpus, and derives continuation counts, discounts and
 context totals from them. All counts stay in Spark, where texts look them up; see ``shards``.
 
+A second model beside it learns *patterns*, such as a bar after every other word, which n-grams of
+words cannot see where the words keep changing. For it, all but a language's commonest words are one
+class, within which they go by their own counts.
+
 A word stands for the hash of its letters and language. An n-gram's key combines its words, each
 rotated by its distance from the last one. In tables, ``w0`` is the last word and ``w1``
 the one before it.
@@ -10,6 +14,7 @@ the one before it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.counting import N_GROUPS, language_number, named_languages
+from trialworks.llm.counting import (
+    ITEM_BITS,
+    N_GROUPS,
+    as_arrays,
+    group_totals,
+    language_number,
+    most_frequent,
+    named_languages,
+)
+from trialworks.llm.hash_arrays import SortedHashArray
 from trialworks.llm.reprints import map_originals, marked_texts
 from trialworks.llm.shards import LookUp, fetch_values
 from trialworks.llm.words import Words, mix
@@ -33,7 +47,10 @@ _KEY_BITS = 64
 
 @dataclass(frozen=True)
 class NgramSettings:
+    """``pattern_words`` words of each language stand for themselves in patterns."""
+
     order: int = 3
+    pattern_words: int = 1000
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= _KEY_BITS // 4:
@@ -46,29 +63,34 @@ class Smoothing:
 
     ``discounts`` goes by order, language and count from 0 to 3. ``unigrams`` holds by language what
     the table holds of any other context: its total, and how many counts are 1, 2, and 3 or more.
+    With ``common`` words, the counts are those of patterns.
     """
 
     discounts: np.ndarray
     unigrams: np.ndarray
+    common: SortedHashArray | None
 
     def keys(self, words: Words, languages: np.ndarray) -> np.ndarray:
         """Order by order: the n-gram that ends at each word, then the one before each text."""
         keys, starts = [np.uint64(0)], _text_starts(languages)
+        start_of = np.append(starts[words.text_of], starts)
         for back, column in enumerate(_word_columns(words, languages, len(self.discounts))):
             column = np.append(column, starts)
+            if self.common is not None:
+                column = _in_pattern(column, start_of, self.common)
             keys.append(keys[-1] ^ (column << back | column >> -back % _KEY_BITS))
         return np.concatenate(keys[1:]).view(np.int64)
 
     def log_probabilities(
-        self, words: Words, languages: np.ndarray, look_up: LookUp, leave_one_out: bool
+        self, words: Words, languages: np.ndarray, values: np.ndarray, leave_one_out: bool
     ) -> np.ndarray:
-        """Of each word, given those before it.
+        """Of each word, given those before it, from the ``values`` of its ``keys``.
 
         With ``leave_one_out``, one occurrence of the word's own n-gram is first taken from the
         counts. Otherwise a text that was counted predicts itself, however garbled it is.
         """
         n_words, language_of = len(words.hashes), languages[words.text_of]
-        by_order = np.split(look_up(self.keys(words, languages)), len(self.discounts), axis=1)
+        by_order = np.split(values, len(self.discounts), axis=1)
         place = _places(words)
         before = np.where(place == 0, n_words + words.text_of, np.arange(n_words) - 1)
         probability, weight = np.zeros(n_words), np.ones(n_words)
@@ -89,6 +111,33 @@ class Smoothing:
         return np.log(probability + weight / (1 + n_known))
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """Both models on one lookup. ``rare_totals`` counts each rare word and one unseen once more."""
+
+    words: Smoothing
+    patterns: Smoothing
+    rare_totals: np.ndarray
+
+    def keys(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """The n-grams of both models. A word's own count stands under its inverted hash."""
+        ngrams = [model.keys(words, languages) for model in (self.words, self.patterns)]
+        return np.concatenate([*ngrams, ~_word_columns(words, languages, 1)[0].view(np.int64)])
+
+    def log_probabilities(
+        self, words: Words, languages: np.ndarray, look_up: LookUp
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of each word by words and by patterns, with one occurrence of it left out."""
+        values = look_up(self.keys(words, languages))
+        ngrams, own = np.split(values, [values.shape[1] - len(words.hashes)], axis=1)
+        of_words, of_patterns = np.split(ngrams, 2, axis=1)
+        is_rare = ~self.patterns.common[_word_columns(words, languages, 1)[0]]
+        in_class = np.log(np.maximum(own[0], 1) / self.rare_totals[languages[words.text_of]])
+        by_words = self.words.log_probabilities(words, languages, of_words, True)
+        by_patterns = self.patterns.log_probabilities(words, languages, of_patterns, True)
+        return by_words, by_patterns + is_rare * in_class
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Null and unlisted languages share the last number.
@@ -98,16 +147,13 @@ class KneserNeyModel:
 
     settings: NgramSettings
     languages: list[str]
-    smoothing: Smoothing
+    scorer: Scorer
     table: DataFrame
 
-    def log_probabilities(
-        self, words: Words, languages: np.ndarray, leave_one_out: bool = False
-    ) -> np.ndarray:
-        """Of each word of some texts held in memory, given those before it."""
-        return self.smoothing.log_probabilities(
-            words, languages, lambda keys: fetch_values(self.table, keys), leave_one_out
-        )
+    def log_probabilities(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """Of each word of some texts held in memory, given the words before it."""
+        values = fetch_values(self.table, self.scorer.words.keys(words, languages))
+        return self.scorer.words.log_probabilities(words, languages, values, False)
 
 
 def fit_kneser_ney(
@@ -118,16 +164,59 @@ def fit_kneser_ney(
     A passage that several documents share is counted in one of them; see ``reprints``.
     """
     languages = named_languages(documents)
-    tables = [_ngram_counts(marked_texts(documents, language_number(languages)), settings.order)]
-    for length in range(settings.order - 1, 0, -1):
+    order = settings.order
+    ngrams = _ngram_counts(marked_texts(documents, language_number(languages)), order)
+    fits = [lambda: _estimate(ngrams, order), lambda: _fit_patterns(ngrams, settings)]
+    (words, table), (patterns, pattern_table, rare_totals) = map_concurrently(
+        documents.sparkSession, lambda fit: fit(), fits
+    )
+    scorer = Scorer(words, patterns, rare_totals)
+    return KneserNeyModel(settings, languages, scorer, table.union(pattern_table))
+
+
+def _estimate(
+    ngrams: DataFrame, order: int, common: SortedHashArray | None = None
+) -> tuple[Smoothing, DataFrame]:
+    tables = [ngrams]
+    for length in range(order - 1, 0, -1):
         tables.insert(0, _continuation_counts(tables[0], length))
-    histograms = map_concurrently(documents.sparkSession, _histogram, tables)
+    histograms = map_concurrently(ngrams.sparkSession, _histogram, tables)
     seen, totals = histograms[0]
     unigrams = np.stack([totals, seen[:, 0], seen[:, 1], seen[:, 2:].sum(axis=1)])
     discounts = np.stack([_discounts(seen[:, :4]) for seen, _ in histograms])
     entries = (_entries(counts, length) for length, counts in enumerate(tables, start=1))
-    table = reduce(DataFrame.union, entries)
-    return KneserNeyModel(settings, languages, Smoothing(discounts, unigrams), table)
+    return Smoothing(discounts, unigrams, common), reduce(DataFrame.union, entries)
+
+
+def _fit_patterns(
+    ngrams: DataFrame, settings: NgramSettings
+) -> tuple[Smoothing, DataFrame, np.ndarray]:
+    counts = materialize(ngrams.groupBy("language", "w0").agg(F.sum("n").alias("n")))
+    by_language = counts.selectExpr(f"shiftleft(language, {ITEM_BITS}) AS key", "w0", "n")
+    keys, words, n = as_arrays(most_frequent(by_language, settings.pattern_words, per_group=True))
+    common = SortedHashArray(words, np.ones(len(words), bool), default=False)
+    rare_totals = 1 + sum(group_totals(by_language))
+    rare_totals = rare_totals - np.bincount(keys >> ITEM_BITS, n + 1, N_GROUPS)
+    names = _word_names(settings.order)
+
+    def patterns_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in batch.schema.names}
+            starts = _text_starts(columns["language"])
+            for name in names:
+                columns[name] = _in_pattern(columns[name], starts, common).view(np.int64)
+            yield pa.record_batch(columns)
+
+    alike = ngrams.mapInArrow(patterns_in, ngrams.schema).groupBy("language", "n_padding", *names)
+    patterns = materialize(alike.agg(F.sum("n").alias("n")))
+    smoothing, table = _estimate(patterns, settings.order, common)
+    return smoothing, table.union(_entries(counts.selectExpr("~w0 AS w0", "n"), 1)), rare_totals
+
+
+def _in_pattern(words: np.ndarray, starts: np.ndarray, common: SortedHashArray) -> np.ndarray:
+    """Hashed once more, so that no pattern has the key of an n-gram of words."""
+    words = words.view(np.uint64)
+    return mix(np.where(common[words] | (words == starts), words, ~starts))
 
 
 def _text_starts(languages: np.ndarray) -> np.ndarray:

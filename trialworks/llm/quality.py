@@ -2,7 +2,8 @@
 
 Garbled text surprises an n-gram model, and menus and lists bore it. What is usual differs by
 language, so each language has its own band of accepted perplexities. Each word is predicted with
-one occurrence of its n-gram left out of the counts, so that no text vouches for itself.
+one occurrence of its n-gram left out of the counts, so that no text vouches for itself. There is
+one band for the model of words and one for that of patterns, and a document has to lie in both.
 
 Documents need ``doc_id``, ``text`` and ``lang``. Every row is judged by itself, so null and
 repeated ids stay as they are. A null or blank text has no words and a null perplexity, and fails
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.counting import language_number
-from trialworks.llm.kneser_ney import KneserNeyModel, NgramSettings, Smoothing, fit_kneser_ney
+from trialworks.llm.kneser_ney import KneserNeyModel, NgramSettings, Scorer, fit_kneser_ney
 from trialworks.llm.shards import LookUp, with_looked_up_fields
 from trialworks.llm.words import WHITE_SPACE, Words, mix
 from trialworks.sources.tables import materialize
@@ -31,7 +32,11 @@ REPEAT_WINDOW_WORDS = 3
 FAMILY_SHINGLE_WORDS = 5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), "perplexity double", "family long"])
+PERPLEXITIES = ("perplexity", "pattern_perplexity")
+_MEASURES = ", ".join(
+    [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in PERPLEXITIES)]
+    + ["family long"]
+)
 
 # White space, and the bytes of UTF-8 that continue a character.
 _STARTS_NO_WORD_CHAR = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
@@ -55,27 +60,26 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class QualityFilter:
-    """A fitted filter. ``bands`` holds the lowest and highest perplexity by language number."""
+    """A fitted filter. ``bands`` holds the limits of each perplexity by language number."""
 
     rules: QualityRules
     model: KneserNeyModel
-    bands: dict[int, tuple[float, float]]
+    bands: dict[str, dict[int, tuple[float, float]]]
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add the measures and the verdict to any documents, as if they were of the corpus."""
         return self.with_verdict(measure(documents, self.model, self.rules))
 
     def with_verdict(self, measured: DataFrame) -> DataFrame:
-        """Add the band and ``kept``. A language without a band is held to the base rules only."""
+        """Add the bands and ``kept``. A language without bands is held to the base rules only."""
         numbers = range(len(self.model.languages) + 1)
-        limits = zip(*(self.bands.get(number, (None, None)) for number in numbers), strict=True)
-        low, high = (
-            F.get(F.lit(list(side)).cast("array<double>"), language_number(self.model.languages))
-            for side in limits
-        )
-        in_band = F.coalesce(F.col("perplexity").between(low, high), F.lit(True))
-        kept = ~F.col("base_failed") & in_band
-        return measured.withColumns({"kept": kept, "min_perplexity": low, "max_perplexity": high})
+        language, kept, columns = language_number(self.model.languages), ~F.col("base_failed"), {}
+        for name, bands in self.bands.items():
+            limits = zip(*(bands.get(number, (None, None)) for number in numbers), strict=True)
+            low, high = (F.get(F.lit([*side]).cast("array<double>"), language) for side in limits)
+            kept &= F.coalesce(F.col(name).between(low, high), F.lit(True))
+            columns |= {f"min_{name}": low, f"max_{name}": high}
+        return measured.withColumns({"kept": kept, **columns})
 
 
 def assess_quality(
@@ -100,20 +104,20 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) -> DataFrame:
-    """Add ``perplexity``, ``base_failed``, a ``family`` that near copies share, and these counts:
+    """Add the ``PERPLEXITIES``, ``base_failed``, a ``family`` that near copies share, and counts:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the
     lines with a word that equal an earlier line; and ``n_repeat_words``, the words in three-word
     windows that the text holds more than once.
     """
-    smoothing, language = model.smoothing, language_number(model.languages)
+    scorer, language = model.scorer, language_number(model.languages)
 
     def keys_in(block: pa.RecordBatch) -> np.ndarray:
-        return smoothing.keys(Words.of(block["text"].to_pylist()), block["language"].to_numpy())
+        return scorer.keys(Words.of(block["text"].to_pylist()), block["language"].to_numpy())
 
     def measures(block: pa.RecordBatch, look_up: LookUp) -> pa.StructArray:
         texts, languages = block["text"].to_pylist(), block["language"].to_numpy()
-        return _measure_chunk(texts, languages, smoothing, look_up)
+        return _measure_chunk(texts, languages, scorer, look_up)
 
     measured = with_looked_up_fields(
         documents, model.table, keys_in, measures, _MEASURES, language=language
@@ -125,6 +129,12 @@ def measure(documents: DataFrame, model: KneserNeyModel, rules: QualityRules) ->
 
 def _bands(
     measured: DataFrame, model: KneserNeyModel, rules: QualityRules
+) -> dict[str, dict[int, tuple[float, float]]]:
+    return {name: _bands_of(name, measured, model, rules) for name in PERPLEXITIES}
+
+
+def _bands_of(
+    perplexity: str, measured: DataFrame, model: KneserNeyModel, rules: QualityRules
 ) -> dict[int, tuple[float, float]]:
     """From a histogram, in steps of one percent, of all documents that pass the base rules.
 
@@ -133,7 +143,7 @@ def _bands(
     histogram = (
         measured.where("NOT base_failed AND n_words > 0")
         .groupBy(language_number(model.languages).alias("language"), "family")
-        .agg(F.round(F.log(F.max("perplexity")), 2).alias("level"))
+        .agg(F.round(F.log(F.max(perplexity)), 2).alias("level"))
         .groupBy("language", "level")
         .count()
     )
@@ -149,22 +159,23 @@ def _bands(
 
 
 def _measure_chunk(
-    texts: Sequence[bytes], languages: np.ndarray, smoothing: Smoothing, look_up: LookUp
+    texts: Sequence[bytes], languages: np.ndarray, scorer: Scorer, look_up: LookUp
 ) -> pa.StructArray:
     words = Words.of(texts)
-    by_word = smoothing.log_probabilities(words, languages, look_up, leave_one_out=True)
-    log_probability = words.sum_per_text(by_word)
-    perplexity = np.exp(-log_probability / np.maximum(words.counts, 1))
+    perplexities = [
+        np.exp(-words.sum_per_text(by_word) / np.maximum(words.counts, 1))
+        for by_word in scorer.log_probabilities(words, languages, look_up)
+    ]
     columns = [
         pa.array(words.counts),
         pa.array([len(text.translate(None, _STARTS_NO_WORD_CHAR)) for text in texts]),
         pa.array([len(text) - len(text.translate(None, SYMBOLS)) for text in texts]),
         pa.array([_n_duplicate_lines(text) for text in texts]),
         pa.array(_n_repeated_words(words)),
-        pa.array(perplexity, mask=words.counts == 0),
+        *(pa.array(perplexity, mask=words.counts == 0) for perplexity in perplexities),
         pa.array(_families(words)),
     ]
-    return pa.StructArray.from_arrays(columns, [*COUNTS, "perplexity", "family"])
+    return pa.StructArray.from_arrays(columns, [*COUNTS, *PERPLEXITIES, "family"])
 
 
 def _n_duplicate_lines(text: bytes) -> int:

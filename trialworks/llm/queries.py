@@ -17,7 +17,7 @@ from trialworks.llm.pii.examples import made_up_examples
 from trialworks.llm.pii.redaction import fit_detector, redact
 from trialworks.llm.pii.rules import RULE_KINDS
 from trialworks.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
-from trialworks.llm.quality import COUNTS, assess_quality
+from trialworks.llm.quality import COUNTS, PERPLEXITIES, assess_quality
 from trialworks.llm.simhash import near_duplicate_groups
 from trialworks.llm.tables import CONVERSATIONS, EMBEDDINGS, read_documents
 from trialworks.llm.token_pieces import token_pieces
@@ -35,9 +35,9 @@ def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts and perplexity, its language's band, and whether it is kept."""
+    """Each document's counts and perplexities, its language's bands, and whether it is kept."""
     _, verdicts = assess_quality(read_documents(spark, folder))
-    bands = ["lang", "perplexity", "min_perplexity", "max_perplexity"]
+    bands = ["lang", *(side + name for name in PERPLEXITIES for side in ("", "min_", "max_"))]
     return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", *bands)
 
 
