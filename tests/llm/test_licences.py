@@ -79,6 +79,17 @@ def test_the_sentences_are_listed_in_their_order(scanned):
     assert scanned[3].sentence_ids == ["MIT_GRANT", "MIT_NOTICE", "NO_WARRANTY"]
 
 
+def test_the_stems_let_every_form_of_grant_through(spark):
+    verbs = ("Licensed", "Released", "Distributed", "Available", "Published", "Provided")
+    grants = [f"{verb} under" for verb in (*verbs, "Modify it", "Modify this file")]
+    grants += ["This file is subject to the terms of", "SPDX-License-Identifier:", "License:"]
+    names = {"the GNU GPL v3": "GPL-3.0-only", "CC BY-NC 4.0": "CC-BY-NC-4.0", "MIT": "MIT"}
+    notices = documents(spark, enumerate(f"{grant} {name}." for grant in grants for name in names))
+    found = scan_licences(notices).collect()
+    assert found == scan_licences(notices, stems=[""]).collect()
+    assert [row.licences for row in found] == [[name] for name in names.values()] * len(grants)
+
+
 def test_the_query_finds_every_stated_licence_without_python(spark, tables):
     found = queries.document_licences(spark, tables)
     assert not runs_python(found)

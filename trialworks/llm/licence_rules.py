@@ -34,6 +34,7 @@ LEGAL_STEMS = (
     "commons",
     "advertis",
     "under",
+    "terms",
 )
 
 # The identifier of a sentence that grants or restricts something, but in unknown words.
