@@ -8,8 +8,11 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import assert_rows, complete_records, read_arrow, read_pandas
+from trialworks.operators import correlations
+from trialworks.operators.joins import merge_join
 from trialworks.plans import records, saved_models
 from trialworks.schema import CONNECTION_SCHEMA as SCHEMA
+from trialworks.schema import RecordSchema
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +48,24 @@ def test_correlations_are_those_of_the_values_and_of_their_mean_ranks(spark, fol
     assert_rows(records.attribute_correlations(spark, folder), expected)
 
 
+def test_only_rare_values_are_joined_to_their_ranks(spark, monkeypatch):
+    rows = [(float(n % 3), float(n % 2), -0.0 if n % 2 else 0.0) for n in range(90)]
+    rows += [(float(n % 3), 5.0 + n, -1.0 - n // 2) for n in range(10)]
+    table, n_joined = spark.createDataFrame(rows, "a double, b double, c double"), []
+
+    def note_rows(left, right, keys):
+        joined = merge_join(left, right, keys)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(correlations, "merge_join", note_rows)
+    found = correlations.attribute_correlations(table, RecordSchema(("a", "b", "c"), ()), 6)
+    matrix = table.toPandas().corr("spearman")
+    expected = [(*pair, matrix.loc[pair]) for pair in combinations("abc", 2)]
+    assert_rows(found.select("attribute_a", "attribute_b", "spearman"), expected)
+    assert n_joined == [20, 10]
+
+
 def test_drift_is_the_distance_of_the_two_distributions(spark, folder):
     history = read_pandas(folder, "connections")
     feed = read_pandas(folder, "new_connections").drop_duplicates("conn_id")

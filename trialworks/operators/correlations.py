@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.functions.sql import array, literal, named, quoted
-from trialworks.operators.joins import lookup_join
+from trialworks.functions.sql import array, literal, named, quoted, rows_of
+from trialworks.operators.joins import MAX_BROADCAST_ROWS, merge_join
 from trialworks.operators.ordered import with_range_blocks, with_running_totals
 from trialworks.operators.profiling import stack_columns
 from trialworks.operators.records import complete
@@ -19,7 +22,9 @@ from trialworks.session import map_concurrently
 from trialworks.sources.tables import local_table, materialize
 
 
-def attribute_correlations(records: DataFrame, key: str, schema: RecordSchema) -> DataFrame:
+def attribute_correlations(
+    records: DataFrame, schema: RecordSchema, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Pearson's and Spearman's coefficient over the complete records; null for a constant.
 
     Ranks are exact. They come from the counts of the different values, so a value that nearly all
@@ -27,7 +32,7 @@ def attribute_correlations(records: DataFrame, key: str, schema: RecordSchema) -
     """
     names, spark = schema.continuous, records.sparkSession
     usable = complete(records, schema)
-    values = stack_columns(usable, names, keep=[key])
+    values = stack_columns(usable, names)
     counts = values.groupBy("column_no", "value").agg(*named(n="count(*)"))
     blocked = with_range_blocks(counts, "column_no", "value")
     extents = blocked.groupBy("column_no").agg(
@@ -42,13 +47,11 @@ def attribute_correlations(records: DataFrame, key: str, schema: RecordSchema) -
         for at, low, high, _ in varying
     )
     ranks = with_running_totals(blocked, ["column_no"], "value", ["n"]).selectExpr(
-        "column_no", "value", "(n_so_far - n / 2) / n_total AS rank"
+        "column_no", "value", "n", "(n_so_far - n / 2) / n_total AS rank"
     )
 
     def ranked() -> DataFrame:
-        each = array(f"max(if(column_no = {at}, rank, NULL))" for at, *_ in varying)
-        joined = lookup_join(values, ranks, ["column_no", "value"], spread_by=key)
-        return materialize(joined.groupBy(key).agg(*named(row=each)).drop(key))
+        return _ranked(usable, {at: names[at] for at, *_ in varying}, ranks, max_broadcast)
 
     def correlate(rows: DataFrame) -> dict[tuple[str, str], float]:
         vectors = rows.select(array_to_vector(F.col("row")).alias("row"))
@@ -66,3 +69,52 @@ def attribute_correlations(records: DataFrame, key: str, schema: RecordSchema) -
         [(*pair, n_rows, pearson.get(pair), spearman.get(pair)) for pair in combinations(names, 2)],
         "attribute_a string, attribute_b string, n_rows long, pearson double, spearman double",
     )
+
+
+def _ranked(
+    records: DataFrame, columns: Mapping[int, str], ranks: DataFrame, max_broadcast: int
+) -> DataFrame:
+    """Each record's ranks as a ``row``.
+
+    Every task knows the ranks of the most frequent values. Only the other values are shuffled to
+    meet theirs, and none of these is frequent enough to be a hot key.
+    """
+    ranks = materialize(ranks)
+    frequent = ranks.orderBy(F.desc("n")).limit(max_broadcast).toArrow().sort_by("value")
+    numbers, *pairs = (frequent[name].to_numpy() for name in ("column_no", "value", "rank"))
+    # A last entry beyond all values ends every search.
+    known = records.sparkSession.sparkContext.broadcast(
+        {at: [np.append(side[numbers == at], np.inf) for side in pairs] for at in columns}
+    )
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for at, (values, their_ranks) in known.value.items():
+                wanted = batch[f"value{at}"].to_numpy()
+                places = np.searchsorted(values, wanted)
+                is_known = values[places] == wanted
+                found[f"rank{at}"] = pa.array(their_ranks[places], mask=~is_known)
+                found[f"rare{at}"] = pa.array(wanted, mask=is_known)
+            yield pa.record_batch(found)
+
+    values = records.selectExpr(*(f"double({quoted(columns[at])}) AS value{at}" for at in columns))
+    fields = ", ".join(f"rank{at} double, rare{at} double" for at in columns)
+    has_rare = f"coalesce({', '.join(f'rare{at}' for at in columns)}) IS NOT NULL"
+    looked_up = materialize(
+        values.mapInArrow(look_up, fields).select(
+            "*", *named(record="monotonically_increasing_id()", has_rare=has_rare)
+        )
+    )
+    unfinished = looked_up.where("has_rare")
+    cells = rows_of({"column_no": str(at), "value": f"rare{at}"} for at in columns)
+    rare_ranks = (
+        merge_join(unfinished.selectExpr("record", cells), ranks, ["column_no", "value"])
+        .groupBy("record")
+        .agg(*named(**{f"joined{at}": f"max(if(column_no = {at}, rank, NULL))" for at in columns}))
+    )
+    finished = merge_join(unfinished, rare_ranks, ["record"]).select(
+        *named(row=array(f"nvl(rank{at}, joined{at})" for at in columns))
+    )
+    as_found = named(row=array(f"rank{at}" for at in columns))
+    return looked_up.where("NOT has_rare").select(*as_found).union(materialize(finished))

@@ -80,7 +80,7 @@ def attribute_bin_edges_approx(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Linear and rank correlation of all pairs of continuous attributes, to spot redundant ones."""
     history = CONNECTIONS.read(spark, folder)
-    return correlations.attribute_correlations(history, CONNECTION_KEY, SCHEMA)
+    return correlations.attribute_correlations(history, SCHEMA)
 
 
 def feed_drift_job(spark: SparkSession, folder: str) -> DataFrame:
