@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from trialworks.functions.sql import named, one_of, quoted
 from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
@@ -20,6 +21,9 @@ from trialworks.session import cached
 MAX_MODEL_LEVELS = 2_000_000
 MAX_MODEL_LEVEL_BYTES = 64_000_000
 
+# A tree keeps four bytes for every slot of every record, some thirty times what Parquet takes.
+SLOTS_PER_TASK = 1 << 26
+
 
 class Encoding(NamedTuple):
     """An encoder, the number of records it was learned from, and perhaps a checksum of all."""
@@ -32,10 +36,24 @@ class Encoding(NamedTuple):
         """Any number of records as ``features`` and ``target``."""
         return self.encoder.transform(records).selectExpr(*keep, FEATURES, TARGET)
 
+    def n_tasks(self, spark: SparkSession) -> int:
+        """The fewest tasks to train in. If they outnumber the cores, these get equally many."""
+        n_tasks = -(-self.n_rows * self.encoder.layout().width // SLOTS_PER_TASK)
+        n_cores = spark.sparkContext.defaultParallelism
+        return n_tasks if n_tasks <= n_cores else n_tasks + -n_tasks % n_cores
+
     @contextmanager
     def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The records to train on, encoded in their own partitions and cached for a block."""
-        with cached(self.encode(records, keep)) as rows:
+        """The records to train on, encoded and cached for a block.
+
+        They stay in their own partitions, unless these are fewer than ``n_tasks``.
+        """
+        encoded, n_tasks = self.encode(records, keep), self.n_tasks(records.sparkSession)
+        if n_tasks > 1 and records.rdd.getNumPartitions() < n_tasks:
+            # A tree draws its thresholds by position, so the order must not be left to the shuffle.
+            order = F.xxhash64(*map(quoted, encoded.columns))
+            encoded = encoded.repartition(n_tasks).sortWithinPartitions(order)
+        with cached(encoded) as rows:
             yield rows
 
 

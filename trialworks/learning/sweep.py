@@ -23,6 +23,8 @@ from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
 # How many fits run side by side in the jobs that don't report seconds, at any size of data.
 UNTIMED_FITS = 6
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 RUN_COLUMNS = (
     "trial long, model string, settings string, records_checksum long, attempt int,"
     " n_usable long, n_test long, train_accuracy double, test_accuracy double,"
@@ -88,7 +90,9 @@ class Sweep:
             if after_trial:
                 after_trial(seed)
 
-        with default_settings(data.spark, WIDE_ROW_SETTINGS):
+        # Files that are read in enough splits need not be dealt out again for every trial.
+        n_splits = max(whole.n_tasks(data.spark), data.spark.sparkContext.defaultParallelism)
+        with default_settings(data.spark, WIDE_ROW_SETTINGS | {_MIN_SPLITS: str(n_splits)}):
             map_concurrently(data.spark, run_trial, trials, concurrent_fits // fits_per_trial)
         return self
 
