@@ -1,26 +1,27 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
 
 Spark counts the n-grams of all words of the corpus, and derives continuation counts, discounts and
-context totals from them. All counts stay in Spark, where texts look them up; see ``shards``.
+context totals from them, order by order. All counts stay in Spark, beside the blocks of text in
+which the n-grams occur; see ``pooling``. Other texts look them up there; see ``shards``.
 
 A second model beside it learns *patterns*, such as a bar after every other word, which n-grams of
 words cannot see where the words keep changing. For it, all but a language's commonest words are one
 class, within which they go by their own counts.
 
 A word stands for the hash of its letters and language. An n-gram's key combines its words, each
-rotated by its distance from the last one. In tables, ``w0`` is the last word and ``w1``
-the one before it.
+rotated by its distance from the last one. The *tokens* of some texts are their words, followed by
+the start of each text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.counting import (
@@ -33,16 +34,21 @@ from trialworks.llm.counting import (
     named_languages,
 )
 from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.reprints import map_originals, marked_texts
+from trialworks.llm.pooling import VOCABULARY, WORDS, Block, Corpus, KeepRows, distinct_keys
+from trialworks.llm.reprints import ORIGINALS, marked_texts, with_originals
 from trialworks.llm.shards import LookUp, fetch_values
-from trialworks.llm.words import Words, mix
-from trialworks.session import map_concurrently
-from trialworks.sources.tables import materialize
+from trialworks.llm.words import HashedWords, mix
 
 # The customary discounts of counts 1, 2 and 3 or more, for counts too few to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _KEY_BITS = 64
+# So few that the steps of scoring them stay within a processor's cache.
+_WORDS_AT_ONCE = 1 << 13
+_VALUES = ("n", "total", "n1", "n2", "n3")
+_WORD_COUNTS = "word counts"
+# N-grams of words are nearly as many as the words, and all but the longest have five values.
+_LONGEST_WAVES, _SHORTER_WAVES = 2, 3
 
 
 @dataclass(frozen=True)
@@ -70,36 +76,57 @@ class Smoothing:
     unigrams: np.ndarray
     common: SortedHashArray | None
 
-    def keys(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """Order by order: the n-gram that ends at each word, then the one before each text."""
-        keys, starts = [np.uint64(0)], _text_starts(languages)
-        start_of = np.append(starts[words.text_of], starts)
-        for back, column in enumerate(_word_columns(words, languages, len(self.discounts))):
-            column = np.append(column, starts)
-            if self.common is not None:
-                column = _in_pattern(column, start_of, self.common)
-            keys.append(keys[-1] ^ (column << back | column >> -back % _KEY_BITS))
-        return np.concatenate(keys[1:]).view(np.int64)
+    def keys(self, words: HashedWords, languages: np.ndarray) -> np.ndarray:
+        """Order by order, the n-gram that ends at each token."""
+        tokens = _tokens(words, languages, self.common)
+        keys = _ngram_keys(tokens, _predecessors(words), len(self.discounts))
+        return np.concatenate(keys).view(np.int64)
+
+    def values_in(self, block: Block) -> list[np.ndarray]:
+        """Order by order, the values of the ``keys`` of a block that was counted."""
+        order = len(self.discounts)
+        by_order = _ngram_keys(_tokens_in(block, self.common), _predecessors(block.words), order)
+        return [
+            block.note(topic)[:-1].take(distinct_keys(keys)[1], axis=1)
+            for topic, keys in zip(_topics(order, self.common), by_order, strict=True)
+        ]
 
     def log_probabilities(
-        self, words: Words, languages: np.ndarray, values: np.ndarray, leave_one_out: bool
+        self,
+        words: HashedWords,
+        languages: np.ndarray,
+        by_order: Sequence[np.ndarray],
+        leave_one_out: bool,
     ) -> np.ndarray:
-        """Of each word, given those before it, from the ``values`` of its ``keys``.
+        """Of each word, given those before it, from the values of its ``keys``.
 
         With ``leave_one_out``, one occurrence of the word's own n-gram is first taken from the
         counts. Otherwise a text that was counted predicts itself, however garbled it is.
         """
-        n_words, language_of = len(words.hashes), languages[words.text_of]
-        by_order = np.split(values, len(self.discounts), axis=1)
-        place = _places(words)
-        before = np.where(place == 0, n_words + words.text_of, np.arange(n_words) - 1)
-        probability, weight = np.zeros(n_words), np.ones(n_words)
-        left_out = (by_order[-1][0, :n_words] > 0) & leave_one_out
-        for back in reversed(range(len(by_order))):
+        language_of, place, before = languages[words.text_of], _places(words), _predecessors(words)
+        of_contexts = [np.ascontiguousarray(values[1:]) for values in by_order[:-1]]
+        found = np.empty(len(place))
+        for first in range(0, len(place), _WORDS_AT_ONCE):
+            at = slice(first, min(first + _WORDS_AT_ONCE, len(place)))
+            counts = [values[0, at].astype(np.int64) for values in by_order]
+            contexts = [self.unigrams.take(language_of[at], axis=1)]
+            contexts += [values.take(before[at], axis=1) for values in of_contexts]
+            found[at] = self._smoothed(language_of[at], place[at], counts, contexts, leave_one_out)
+        return found
+
+    def _smoothed(
+        self,
+        language_of: np.ndarray,
+        place: np.ndarray,
+        counts: list[np.ndarray],
+        contexts: list[np.ndarray],
+        leave_one_out: bool,
+    ) -> np.ndarray:
+        probability, weight = np.zeros(len(place)), np.ones(len(place))
+        left_out = (counts[-1] > 0) & leave_one_out
+        for back in reversed(range(len(counts))):
             discounts, row = self.discounts[back].ravel(), 4 * language_of
-            counted = by_order[back][0, :n_words]
-            context = by_order[back - 1][1:, before] if back else self.unigrams[:, language_of]
-            total, *kinds = context
+            counted, (total, *kinds) = counts[back], contexts[back].astype(np.int64)
             n, total = counted - left_out, total - left_out
             discount = discounts[row + np.minimum(n, 3)]
             freed = sum(discounts[row + at] * kind for at, kind in enumerate(kinds, start=1))
@@ -119,175 +146,244 @@ class Scorer:
     patterns: Smoothing
     rare_totals: np.ndarray
 
-    def keys(self, words: Words, languages: np.ndarray) -> np.ndarray:
+    def keys(self, words: HashedWords, languages: np.ndarray) -> np.ndarray:
         """The n-grams of both models. A word's own count stands under its inverted hash."""
         ngrams = [model.keys(words, languages) for model in (self.words, self.patterns)]
-        return np.concatenate([*ngrams, ~_word_columns(words, languages, 1)[0].view(np.int64)])
+        return np.concatenate([*ngrams, ~_tokens(words, languages).view(np.int64)])
+
+    def topics(self) -> list[str]:
+        """What a block of the corpus needs to be scored."""
+        order = len(self.words.discounts)
+        return [*WORDS, _WORD_COUNTS, *_topics(order, None), *_topics(order, self.patterns.common)]
 
     def log_probabilities(
-        self, words: Words, languages: np.ndarray, look_up: LookUp
+        self, words: HashedWords, languages: np.ndarray, look_up: LookUp
     ) -> tuple[np.ndarray, np.ndarray]:
         """Of each word by words and by patterns, with one occurrence of it left out."""
-        values = look_up(self.keys(words, languages))
-        ngrams, own = np.split(values, [values.shape[1] - len(words.hashes)], axis=1)
-        of_words, of_patterns = np.split(ngrams, 2, axis=1)
-        is_rare = ~self.patterns.common[_word_columns(words, languages, 1)[0]]
-        in_class = np.log(np.maximum(own[0], 1) / self.rare_totals[languages[words.text_of]])
-        by_words = self.words.log_probabilities(words, languages, of_words, True)
-        by_patterns = self.patterns.log_probabilities(words, languages, of_patterns, True)
-        return by_words, by_patterns + is_rare * in_class
+        order = len(self.words.discounts)
+        *ngrams, own = np.split(look_up(self.keys(words, languages)), 2 * order + 1, axis=1)
+        by_words = self.words.log_probabilities(words, languages, ngrams[:order], True)
+        by_patterns = self.patterns.log_probabilities(words, languages, ngrams[order:], True)
+        return by_words, by_patterns + self._within_class(words, languages, own[0])
+
+    def log_probabilities_in(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a block of the corpus, which has its values at hand."""
+        languages = np.full(len(block.marks), block.language)
+        by_words, by_patterns = (
+            model.log_probabilities(block.words, languages, model.values_in(block), True)
+            for model in (self.words, self.patterns)
+        )
+        vocabulary = _vocabulary(block)
+        own = block.note(_WORD_COUNTS)[0][distinct_keys(_tokens(*vocabulary))[1]]
+        return by_words, by_patterns + self._within_class(*vocabulary, own)[block.word_ids]
+
+    def entries_in(self, block: Block) -> pa.RecordBatch:
+        """The keys that a block of the corpus holds, with their values."""
+        order, before = len(self.words.discounts), _predecessors(block.words)
+        words, counts = _held(block, _WORD_COUNTS, _tokens(*_vocabulary(block)))
+        entries = [(~words, counts)]
+        for common in (None, self.patterns.common):
+            by_order = _ngram_keys(_tokens_in(block, common), before, order)
+            entries += map(partial(_held, block), _topics(order, common), by_order)
+        keys = np.concatenate([keys for keys, _ in entries]).view(np.int64)
+        filled = [np.pad(rows, [(0, len(_VALUES) - len(rows)), (0, 0)]) for _, rows in entries]
+        return pa.record_batch([keys, *np.hstack(filled)], ["key", *_VALUES])
+
+    def _within_class(
+        self, words: HashedWords, languages: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """The logarithm of each rare word's share of its class, from the counts of the tokens."""
+        n_words, totals = len(words.hashes), self.rare_totals[languages[words.text_of]]
+        is_rare = ~self.patterns.common[_tokens(words, languages)[:n_words]]
+        return is_rare * np.log(np.maximum(counts[:n_words], 1) / totals)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Null and unlisted languages share the last number.
 
-    ``table`` gives each n-gram's count, followed by its figures as the context of longer ones.
+    ``corpus`` holds the texts that were counted, and the counts. ``table`` reads from it each
+    n-gram's count, followed by its figures as the context of longer ones.
     """
 
     settings: NgramSettings
     languages: list[str]
     scorer: Scorer
     table: DataFrame
+    corpus: Corpus
 
-    def log_probabilities(self, words: Words, languages: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, words: HashedWords, languages: np.ndarray) -> np.ndarray:
         """Of each word of some texts held in memory, given the words before it."""
         values = fetch_values(self.table, self.scorer.words.keys(words, languages))
-        return self.scorer.words.log_probabilities(words, languages, values, False)
+        by_order = np.split(values, self.settings.order, axis=1)
+        return self.scorer.words.log_probabilities(words, languages, by_order, False)
 
 
 def fit_kneser_ney(
-    documents: DataFrame, settings: NgramSettings = NgramSettings()
+    documents: DataFrame,
+    settings: NgramSettings = NgramSettings(),
+    columns: Sequence[Column] = (),
+    keep: KeepRows | None = None,
 ) -> KneserNeyModel:
     """Count the ``text`` of all documents by ``lang``. Null texts add nothing.
 
     A passage that several documents share is counted in one of them; see ``reprints``.
+    The model's corpus also stores what ``keep`` makes of the texts and these further ``columns``.
     """
-    languages = named_languages(documents)
-    order = settings.order
-    ngrams = _ngram_counts(marked_texts(documents, language_number(languages)), order)
-    fits = [lambda: _estimate(ngrams, order), lambda: _fit_patterns(ngrams, settings)]
-    (words, table), (patterns, pattern_table, rare_totals) = map_concurrently(
-        documents.sparkSession, lambda fit: fit(), fits
-    )
-    scorer = Scorer(words, patterns, rare_totals)
-    return KneserNeyModel(settings, languages, scorer, table.union(pattern_table))
-
-
-def _estimate(
-    ngrams: DataFrame, order: int, common: SortedHashArray | None = None
-) -> tuple[Smoothing, DataFrame]:
-    tables = [ngrams]
-    for length in range(order - 1, 0, -1):
-        tables.insert(0, _continuation_counts(tables[0], length))
-    histograms = map_concurrently(ngrams.sparkSession, _histogram, tables)
-    seen, totals = histograms[0]
-    unigrams = np.stack([totals, seen[:, 0], seen[:, 1], seen[:, 2:].sum(axis=1)])
-    discounts = np.stack([_discounts(seen[:, :4]) for seen, _ in histograms])
-    entries = (_entries(counts, length) for length, counts in enumerate(tables, start=1))
-    return Smoothing(discounts, unigrams, common), reduce(DataFrame.union, entries)
-
-
-def _fit_patterns(
-    ngrams: DataFrame, settings: NgramSettings
-) -> tuple[Smoothing, DataFrame, np.ndarray]:
-    counts = materialize(ngrams.groupBy("language", "w0").agg(F.sum("n").alias("n")))
-    by_language = counts.selectExpr(f"shiftleft(language, {ITEM_BITS}) AS key", "w0", "n")
-    keys, words, n = as_arrays(most_frequent(by_language, settings.pattern_words, per_group=True))
-    common = SortedHashArray(words, np.ones(len(words), bool), default=False)
-    rare_totals = 1 + sum(group_totals(by_language))
-    rare_totals = rare_totals - np.bincount(keys >> ITEM_BITS, n + 1, N_GROUPS)
-    names = _word_names(settings.order)
+    languages, order = named_languages(documents), settings.order
+    texts = marked_texts(documents, language_number(languages), *columns)
+    corpus = with_originals(Corpus.of(texts, keep))
+    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, [*WORDS, ORIGINALS])
+    common, rare_totals = _common_words(corpus, settings.pattern_words)
+    corpus = _with_ngram_counts(corpus, order, common, 1, 1)
+    corpus = _with_ngram_counts(corpus, order, None, _LONGEST_WAVES, _SHORTER_WAVES)
+    scorer = Scorer(_estimate(corpus, order, None), _estimate(corpus, order, common), rare_totals)
+    schema = ", ".join(f"{name} long" for name in ("key", *_VALUES))
+    table = corpus.map(scorer.entries_in, schema, scorer.topics())
+    return KneserNeyModel(settings, languages, scorer, table, corpus)
 
-    def patterns_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {name: batch[name].to_numpy() for name in batch.schema.names}
-            starts = _text_starts(columns["language"])
-            for name in names:
-                columns[name] = _in_pattern(columns[name], starts, common).view(np.int64)
-            yield pa.record_batch(columns)
 
-    alike = ngrams.mapInArrow(patterns_in, ngrams.schema).groupBy("language", "n_padding", *names)
-    patterns = materialize(alike.agg(F.sum("n").alias("n")))
-    smoothing, table = _estimate(patterns, settings.order, common)
-    return smoothing, table.union(_entries(counts.selectExpr("~w0 AS w0", "n"), 1)), rare_totals
+def _topics(order: int, common: SortedHashArray | None) -> list[str]:
+    """Order by order, under which name blocks note the values of their n-grams."""
+    return [f"{'words' if common is None else 'patterns'} {back + 1}" for back in range(order)]
 
 
-def _in_pattern(words: np.ndarray, starts: np.ndarray, common: SortedHashArray) -> np.ndarray:
-    """Hashed once more, so that no pattern has the key of an n-gram of words."""
-    words = words.view(np.uint64)
-    return mix(np.where(common[words] | (words == starts), words, ~starts))
+def _word_occurrences(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    tokens = _tokens(*_vocabulary(block))
+    return tokens, [np.bincount(block.word_ids, block.note(ORIGINALS)[0], len(tokens))]
 
 
-def _text_starts(languages: np.ndarray) -> np.ndarray:
-    """The word that stands before every text of a language."""
-    return mix(languages.astype(np.int64) + 1)
+def _common_words(corpus: Corpus, limit: int) -> tuple[SortedHashArray, np.ndarray]:
+    """The words that stand for themselves in patterns, and the ``rare_totals``."""
 
+    def counts_in(block: Block) -> pa.RecordBatch:
+        words, (n,) = _held(block, _WORD_COUNTS, _tokens(*_vocabulary(block)))
+        group = np.full(len(n), block.language << ITEM_BITS)
+        return pa.record_batch({"key": group, "word": words.view(np.int64), "n": n}).filter(n > 0)
 
-def _places(words: Words) -> np.ndarray:
-    """How many words of its text precede each word."""
-    return np.arange(len(words.hashes)) - (np.cumsum(words.counts) - words.counts)[words.text_of]
+    counts = corpus.map(counts_in, "key long, word long, n long", [VOCABULARY, _WORD_COUNTS])
+    keys, words, n = as_arrays(most_frequent(counts, limit, per_group=True))
+    common = SortedHashArray(words, np.ones(len(words), bool), default=False)
+    return common, 1 + sum(group_totals(counts)) - np.bincount(keys >> ITEM_BITS, n + 1, N_GROUPS)
 
 
-def _word_columns(words: Words, languages: np.ndarray, order: int) -> list[np.ndarray]:
-    starts, is_first = _text_starts(languages)[words.text_of], _places(words) == 0
-    columns = [mix(words.hashes ^ starts)]
-    for _ in range(1, order):
-        columns.append(np.where(is_first, starts, np.roll(columns[-1], 1)))
-    return columns
+def _with_ngram_counts(
+    corpus: Corpus,
+    order: int,
+    common: SortedHashArray | None,
+    longest_waves: int,
+    shorter_waves: int,
+) -> Corpus:
+    topics = _topics(order, common)
 
+    def occurrences(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys = _ngram_keys(_tokens_in(block, common), _predecessors(block.words), order)[-1]
+        return keys, [np.pad(block.note(ORIGINALS)[0], (0, len(block.marks)))]
 
-def _word_names(length: int) -> list[str]:
-    return [f"w{back}" for back in range(length)]
+    def continuations(length: int, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        """What each longer n-gram that the block holds adds to its end, and to its context.
 
+        An end counts the different words before it. At a text's start, how often it occurs.
+        """
+        before, n_words = _predecessors(block.words), len(block.word_ids)
+        *_, keys, longer = _ngram_keys(_tokens_in(block, common), before, length + 1)
+        counts, *_, is_held = block.note(topics[length])
+        ending, following = np.zeros((2, len(keys)), counts.dtype)
+        ending[distinct_keys(longer)[0]] = counts * is_held
+        following[before[:n_words]] = ending[:n_words]
+        np.minimum(ending[:n_words], 1, ending[:n_words], where=_places(block.words) >= length - 1)
+        return keys, [ending, following, following == 1, following == 2, following >= 3]
+
+    corpus = corpus.with_sums(topics[-1], occurrences, [*WORDS, ORIGINALS], longest_waves)
+    for length in range(order - 1, 0, -1):
+        # Shorter n-grams are fewer.
+        offer, n_waves = partial(continuations, length), min(shorter_waves, length + 1)
+        corpus = corpus.with_sums(topics[length - 1], offer, [*WORDS, topics[length]], n_waves)
+    return corpus
 
-def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """``n_padding`` is the number of an n-gram's words that lie before its text."""
-    names = ["language", "n_padding", *_word_names(order)]
-    schema = ", ".join(f"{name} long" for name in names)
 
-    def ngrams_of(words: Words, languages: np.ndarray, is_original: np.ndarray) -> pa.RecordBatch:
-        n_padding = np.maximum(order - 1 - _places(words), 0)
-        columns = [languages[words.text_of], n_padding, *_word_columns(words, languages, order)]
-        return pa.record_batch([column[is_original].astype(np.int64) for column in columns], names)
+def _estimate(corpus: Corpus, order: int, common: SortedHashArray | None) -> Smoothing:
+    seen, totals = _histograms(corpus, _topics(order, common))
+    unigrams = np.stack([totals[0], seen[0, :, 0], seen[0, :, 1], seen[0, :, 2:].sum(axis=1)])
+    return Smoothing(np.stack([_discounts(one[:, :4]) for one in seen]), unigrams, common)
 
-    ngrams = map_originals(texts, ngrams_of, schema)
-    return materialize(ngrams.groupBy(*names).agg(F.count("*").alias("n")))
 
+def _held(block: Block, topic: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the keys that a block has offered, those that it holds, and their values."""
+    note = block.note(topic)
+    at = np.flatnonzero(note[-1])
+    return keys[distinct_keys(keys)[0][at]], note[:-1].take(at, axis=1).astype(np.int64)
 
-def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
-    """After how many different words each n-gram occurs. At a text's start, how often it does."""
-    n_padding = F.expr("greatest(n_padding - 1, 0)").alias("n_padding")
-    shorter = longer.groupBy("language", n_padding, *_word_names(length))
-    return materialize(shorter.agg(F.expr("sum(if(n_padding > 1, n, 1))").alias("n")))
 
+def _tokens(
+    words: HashedWords, languages: np.ndarray, common: SortedHashArray | None = None
+) -> np.ndarray:
+    """In patterns they are hashed once more, so that none has the key of an n-gram of words."""
+    starts = _text_starts(languages)
+    tokens = mix(words.hashes ^ starts[words.text_of])
+    if common is None:
+        return np.append(tokens, starts)
+    return mix(np.append(np.where(common[tokens], tokens, ~starts[words.text_of]), starts))
 
-def _key(words: list[str]) -> str:
-    rotated = (
-        f"(shiftleft({word}, {back}) | shiftrightunsigned({word}, {-back % _KEY_BITS}))"
-        for back, word in enumerate(words)
-    )
-    return f"{' ^ '.join(rotated)} AS key"
 
+def _vocabulary(block: Block) -> tuple[HashedWords, np.ndarray]:
+    """A block's different words as one text, and its language."""
+    size = len(block.vocabulary)
+    words = HashedWords(block.vocabulary, np.zeros(size, np.int64), np.array([size]))
+    return words, np.array([block.language])
 
-def _entries(counts: DataFrame, length: int) -> DataFrame:
-    """What each n-gram adds to its own values, and to those of its context."""
-    words = _word_names(length)
-    own = counts.selectExpr(_key(words), "n", "0L AS total", "0Y AS n1", "0Y AS n2", "0Y AS n3")
-    if length == 1:
-        return own
-    kinds = (f"tinyint(n {test})" for test in ("= 1", "= 2", ">= 3"))
-    return own.union(counts.selectExpr(_key(words[1:]), "0L", "n", *kinds))
 
+def _tokens_in(block: Block, common: SortedHashArray | None) -> np.ndarray:
+    different = _tokens(*_vocabulary(block), common)
+    return np.append(different[block.word_ids], different[-1:].repeat(len(block.marks)))
 
-def _histogram(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """By language: how many counts are 1, 2, 3, 4, and 5 or more, and the sum of all."""
-    classes = counts.groupBy("language", F.expr("least(n, 5)")).agg(F.count("*"), F.sum("n"))
-    seen, totals = np.zeros((N_GROUPS, 5), np.int64), np.zeros(N_GROUPS, np.int64)
-    for language, n, n_ngrams, total in classes.collect():
-        seen[language, n - 1] = n_ngrams
-        totals[language] += total
-    return seen, totals
+
+def _text_starts(languages: np.ndarray) -> np.ndarray:
+    """The word that stands before every text of a language."""
+    return mix(languages.astype(np.int64) + 1)
+
+
+def _places(words: HashedWords) -> np.ndarray:
+    """How many words of its text precede each word."""
+    return np.arange(len(words.hashes)) - (np.cumsum(words.counts) - words.counts)[words.text_of]
+
+
+def _predecessors(words: HashedWords) -> np.ndarray:
+    """Which token comes before each token. The start of a text comes before itself."""
+    n_words, texts = len(words.hashes), np.flatnonzero(words.counts)
+    before = np.arange(-1, n_words + len(words.counts) - 1)
+    before[n_words:] += 1
+    before[(np.cumsum(words.counts) - words.counts)[texts]] = n_words + texts
+    return before
+
+
+def _ngram_keys(tokens: np.ndarray, before: np.ndarray, order: int) -> list[np.ndarray]:
+    keys = [tokens]
+    for _ in range(1, order):
+        context = keys[-1][before]
+        keys.append((context << 1 | context >> _KEY_BITS - 1) ^ tokens)
+    return keys
+
+
+def _histograms(corpus: Corpus, topics: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """By order and language: how many counts are 1, 2, 3, 4, and 5 or more, and the sum of all."""
+    figures = [*(f"seen{n}" for n in range(1, 6)), "total"]
+    names = ["back", "language", *figures]
+
+    def histograms_in(block: Block) -> pa.RecordBatch:
+        rows = []
+        for back, topic in enumerate(topics):
+            counts, *_, is_held = block.note(topic)
+            held = (counts * is_held).astype(np.int64)
+            seen = np.bincount(np.minimum(held, 5), minlength=6)[1:]
+            rows.append([back, block.language, *seen, held.sum()])
+        return pa.record_batch([*np.array(rows, np.int64).T], names)
+
+    by_block = corpus.map(histograms_in, ", ".join(f"{name} long" for name in names), topics)
+    sums = np.zeros((len(topics), N_GROUPS, len(figures)), np.int64)
+    for row in by_block.groupBy("back", "language").agg(*map(F.sum, figures)).collect():
+        sums[row.back, row.language] = row[2:]
+    return sums[..., :-1], sums[..., -1]
 
 
 def _discounts(seen: np.ndarray) -> np.ndarray:

@@ -3,69 +3,62 @@
 A model that counted every copy of a text or a footer would learn it by heart, and take its low
 perplexity for a sign of junk. So every run of ``ANCHOR_WORDS`` words is an *anchor*. An anchor
 that several documents share belongs to one of them; in the others, its words are reprints. That
-holds for copies, near copies and shared passages alike. The owners stay in Spark; see ``shards``.
+holds for copies, near copies and shared passages alike. Spark finds the owners; see ``pooling``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.shards import LookUp, map_with_lookup
-from trialworks.llm.words import Words, mix, text_chunks, utf8
-from trialworks.sources.tables import materialize
+from trialworks.llm.pooling import WORDS, Block, Corpus, winners
+from trialworks.llm.words import mix, utf8
 
 ANCHOR_WORDS = 8
+ORIGINALS = "originals"
 
-_NO_OWNER = 0
-
-
-def map_originals(
-    texts: DataFrame, work: Callable[[Words, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Give ``work`` each block's words, its texts' languages, and which words are no reprints."""
-
-    def anchors_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, _ in text_chunks(batch["text"]):
-                words, firsts, keys = _anchors(batch[rows])
-                marks = batch["mark"][rows].to_numpy()[words.text_of[firsts]]
-                yield pa.record_batch({"key": keys, "mark": marks})
-
-    def on_block(block: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
-        words, firsts, keys = _anchors(block)
-        (owners,), marks = look_up(keys), block["mark"].to_numpy()[words.text_of[firsts]]
-        reprinted = firsts[(owners != _NO_OWNER) & (owners != marks)]
-        is_original = np.ones(len(words.hashes), bool)
-        for step in range(ANCHOR_WORDS):
-            is_original[reprinted + step] = False
-        return work(words, block["language"].to_numpy(), is_original)
-
-    shared = (
-        texts.mapInArrow(anchors_in, "key long, mark long")
-        .groupBy("key")
-        .agg(F.min("mark").alias("owner"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    owners = materialize(shared.drop("n"))
-    # Repeated rows have one mark, so each of them would pass for the owner.
-    distinct = texts.distinct()
-    return map_with_lookup(distinct, owners, lambda block: _anchors(block)[-1], on_block, schema)
-
-
-def marked_texts(documents: DataFrame, language: Column) -> DataFrame:
-    """What ``map_originals`` reads: each text, its language's number and a mark of its own."""
-    mark = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(1).alias("mark")
-    return documents.select(utf8("text").alias("text"), language.alias("language"), mark)
+_OWNERS = "owners"
+# There is an anchor for nearly every word, and with its mark it is twice as long as one.
+_WAVES = 4
+
+
+def with_originals(corpus: Corpus) -> Corpus:
+    """Note as ``ORIGINALS`` which of each block's words are no reprints."""
 
+    def claims(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        _, keys, marks = _anchors(block)
+        return keys, [marks]
 
-def _anchors(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, and each anchor's first word and key."""
-    words = Words.of(block["text"].to_pylist())
-    firsts, hashes = words.windows(ANCHOR_WORDS)
-    languages = mix(block["language"].to_numpy().astype(np.int64))
-    return words, firsts, (hashes ^ languages[words.text_of[firsts]]).view(np.int64)
+    claimed = corpus.with_winners(_OWNERS, claims, WORDS, _WAVES)
+    return claimed.with_note(ORIGINALS, lambda block: [_originals(block)], [*WORDS, _OWNERS])
+
+
+def marked_texts(documents: DataFrame, language: Column, *others: Column) -> DataFrame:
+    """What a ``Corpus`` is made of: each text, its language's number and a mark of its own."""
+    mark = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(1).alias("mark")
+    return documents.select(utf8("text").alias("text"), language.alias("language"), mark, *others)
+
+
+def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's first word, key and mark. The last two go on with an entry for each text.
+
+    Repeated rows have one mark, so each of them would pass for the owner of its anchors. Those
+    last entries choose one of them.
+    """
+    firsts, hashes = block.words.windows(ANCHOR_WORDS)
+    keys = np.append(hashes, mix(block.marks)) ^ mix(np.array([block.language], np.int64))
+    n_anchors = np.maximum(block.words.counts - ANCHOR_WORDS + 1, 0)
+    return firsts, keys, np.append(np.repeat(block.marks, n_anchors), block.marks)
+
+
+def _originals(block: Block) -> np.ndarray:
+    firsts, keys, marks = _anchors(block)
+    best, places = winners(keys, marks)
+    has_won, owners, n = block.note(_OWNERS)[0][places] > 0, best[places], len(firsts)
+    is_chosen = has_won[n:] & (owners[n:] == np.arange(n, len(keys)))
+    is_original = np.repeat(is_chosen, block.words.counts)
+    reprinted = firsts[~has_won[:n] | (marks[owners[:n]] != marks[:n])]
+    for step in range(ANCHOR_WORDS):
+        is_original[reprinted + step] = False
+    return is_original

@@ -70,23 +70,13 @@ def word_spans(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, n
 
 
 @dataclass(frozen=True)
-class Words:
-    """The words of several texts as spans of ``joined``. Only ``counts`` has an entry per text."""
+class HashedWords:
+    """The words of several texts. Only ``counts`` has an entry per text."""
 
-    joined: bytes
-    starts: np.ndarray
-    ends: np.ndarray
     hashes: np.ndarray
     text_of: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def of(cls, texts: Sequence[bytes]) -> Words:
-        joined, starts, ends, counts = word_spans(texts)
-        hashes = _hash_spans(joined, starts, ends - starts)
-        text_of = np.repeat(np.arange(len(texts)), counts)
-        return cls(joined, starts, ends, hashes, text_of, counts)
-
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of so many words within a text: its first word's index, and its hash."""
         n_runs = max(0, len(self.hashes) - size + 1)
@@ -100,6 +90,22 @@ class Words:
         return np.bincount(self.text_of, values, len(self.counts)).astype(np.float64)
 
 
+@dataclass(frozen=True)
+class Words(HashedWords):
+    """Hashed words, which are also known as spans of ``joined``."""
+
+    joined: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Words:
+        joined, starts, ends, counts = word_spans(texts)
+        hashes = _hash_spans(joined, starts, ends - starts)
+        text_of = np.repeat(np.arange(len(texts)), counts)
+        return cls(hashes, text_of, counts, joined, starts, ends)
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = mix(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])

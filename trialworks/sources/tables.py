@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
 from trialworks.sources.folders import new_work_folder, publishing
 
+# Otherwise shuffle files stay until the JVM happens to collect the plan that made them.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and return them as read from there."""
@@ -45,6 +50,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession, "table"))
 
 
+def into_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """A partition for each bucket of ``materialize_bucketed``, which then writes it as one file."""
+    return rows.repartitionById(n_buckets, F.pmod(F.hash(key), F.lit(n_buckets)))
+
+
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for compressed data. The shuffle files that it took are freed at once.
+
+    Tables with the same buckets can be grouped by the key together, without a shuffle.
+    """
+    spark, name = rows.sparkSession, f"trialworks_{uuid.uuid4().hex}"
+    options = {"compression": "none", "parquet.enable.dictionary": "false"}
+    with default_settings(spark, _PROMPT_CLEANUP):
+        writer = rows.write.bucketBy(n_buckets, key)
+        writer.saveAsTable(name, "parquet", path=new_work_folder(spark, "table"), **options)
+    # Only the catalog can tell a reader of the buckets. The files outlive their entry there.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
