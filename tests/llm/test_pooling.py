@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
-from trialworks.llm import pooling
+from trialworks.llm import byte_planes, pooling, shorthand
 from trialworks.llm.kneser_ney import fit_kneser_ney
 from trialworks.llm.quality import assess_quality
+from trialworks.sources.tables import materialize_bucketed
 
 
 def shuffle_files(spark):
@@ -41,3 +43,41 @@ def test_counting_leaves_less_in_shuffle_files_than_there_is_text(spark):
     left = sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
     assert left < sum(map(len, texts))
     assert "Exchange" not in model.table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_shorthand_shrinks_the_vocabularies_and_changes_no_verdict(spark, monkeypatch):
+    corpus = documents(spark, [(seed, prose(seed, 1_000, n_kinds=5_000)) for seed in range(40)])
+
+    def assess():
+        fitted, verdicts = assess_quality(corpus.coalesce(2))
+        (stored,) = fitted.model.corpus.topics[pooling.VOCABULARY]
+        return verdicts, stored.selectExpr("sum(length(data))").first()[0]
+
+    expected, full_size = assess()
+    monkeypatch.setattr(shorthand, "LEARNING_BYTES", 80_000)
+    verdicts, size = assess()
+    assert size < 0.6 * full_size
+    assert sorted(verdicts.collect()) == sorted(expected.collect())
+
+
+def test_parts_of_any_width_and_sign_come_back_side_by_side():
+    parts = [[0, 0], [], [-128, 127], [-1, 128], [70_000], [2**62 + 1], [-(2**62) - 1]]
+    stored = [byte_planes.packed([np.array(part, np.int64)]) for part in parts]
+    assert byte_planes.unpacked(*stored)[0].tolist() == [n for part in parts for n in part]
+
+
+def test_a_few_large_sums_do_not_widen_the_small_ones():
+    random = np.random.default_rng(0)
+    rows, flags = np.zeros((3, 10_000), np.int64), random.integers(2, size=10_000, dtype=np.uint8)
+    rows[0] = random.integers(4, size=10_000)
+    rows[:, :5] = [[126, 127, -1, 2**40, 0], [0, 0, 0, -(2**40), 0], [0, 0, 0, 2**33, 1]]
+    stored = byte_planes.packed_flagged([*rows, flags])
+    assert all(map(np.array_equal, byte_planes.unpacked_flagged(stored), (rows, flags)))
+    assert len(stored) < 5_000
+
+
+def test_stored_blocks_can_be_read_a_few_at_a_time(spark):
+    blocks = spark.range(24, numPartitions=1).selectExpr("id", "binary(rpad(id, 1000000)) AS data")
+    (path,) = materialize_bucketed(blocks, "id", 1).inputFiles()
+    stored = pq.read_metadata(path)
+    assert max(stored.row_group(at).num_rows for at in range(stored.num_row_groups)) <= 5

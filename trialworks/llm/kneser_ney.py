@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialworks.llm.byte_planes import Rows, narrowed
 from trialworks.llm.counting import (
     ITEM_BITS,
     N_GROUPS,
@@ -34,7 +35,16 @@ from trialworks.llm.counting import (
     named_languages,
 )
 from trialworks.llm.hash_arrays import SortedHashArray
-from trialworks.llm.pooling import VOCABULARY, WORDS, Block, Corpus, KeepRows, distinct_keys
+from trialworks.llm.pooling import (
+    VOCABULARY,
+    WORDS,
+    Block,
+    Corpus,
+    KeepRows,
+    distinct_keys,
+    first_occurrences,
+    sums_by_place,
+)
 from trialworks.llm.reprints import ORIGINALS, marked_texts, with_originals
 from trialworks.llm.shards import LookUp, fetch_values
 from trialworks.llm.words import HashedWords, mix
@@ -47,8 +57,10 @@ _KEY_BITS = 64
 _WORDS_AT_ONCE = 1 << 13
 _VALUES = ("n", "total", "n1", "n2", "n3")
 _WORD_COUNTS = "word counts"
-# N-grams of words are nearly as many as the words, and all but the longest have five values.
-_LONGEST_WAVES, _SHORTER_WAVES = 2, 3
+# In how many waves the longest n-grams, shorter ones and unigrams travel. Those of words are
+# nearly as many as the words, and all but the longest have five values. Patterns are fewer, but
+# travel when most notes are on the disk already.
+_WORD_WAVES, _PATTERN_WAVES = (2, 3, 1), (3, 2, 1)
 
 
 @dataclass(frozen=True)
@@ -79,17 +91,28 @@ class Smoothing:
     def keys(self, words: HashedWords, languages: np.ndarray) -> np.ndarray:
         """Order by order, the n-gram that ends at each token."""
         tokens = _tokens(words, languages, self.common)
-        keys = _ngram_keys(tokens, _predecessors(words), len(self.discounts))
+        keys = _ngram_keys(tokens, _predecessors(words.counts), len(self.discounts))
         return np.concatenate(keys).view(np.int64)
 
-    def values_in(self, block: Block) -> list[np.ndarray]:
-        """Order by order, the values of the ``keys`` of a block that was counted."""
-        order = len(self.discounts)
-        by_order = _ngram_keys(_tokens_in(block, self.common), _predecessors(block.words), order)
-        return [
-            block.note(topic)[:-1].take(distinct_keys(keys)[1], axis=1)
-            for topic, keys in zip(_topics(order, self.common), by_order, strict=True)
-        ]
+    def log_probabilities_in(self, block: Block) -> np.ndarray:
+        """Of each word of a block that was counted, with one occurrence of its n-gram left out.
+
+        Words that end the same n-gram are equally likely, so only the first of them is worked out.
+        """
+        topics, n_words = _topics(len(self.discounts), self.common), len(block.word_ids)
+        place, before = _places(block.lengths), _predecessors(block.lengths)
+        firsts, places = _ngram_places(block, self.common, len(topics))
+        by_order = [*zip((_values(block, topic)[0] for topic in topics), places, strict=True)]
+        is_first, found = np.zeros(len(before), bool), np.empty(len(firsts))
+        is_first[firsts] = True
+        due = np.flatnonzero(is_first[:n_words])
+        for at in np.split(due, range(_WORDS_AT_ONCE, len(due), _WORDS_AT_ONCE)):
+            counts = [values[0].take(of.take(at)) for values, of in by_order]
+            contexts, earlier = [self.unigrams[:, block.language]], before.take(at)
+            contexts += [values[1:].take(of.take(earlier), axis=1) for values, of in by_order[:-1]]
+            smoothed = self._smoothed(block.language, place.take(at), counts, contexts, True)
+            found[places[-1].take(at)] = smoothed
+        return found.take(places[-1][:n_words])
 
     def log_probabilities(
         self,
@@ -103,7 +126,8 @@ class Smoothing:
         With ``leave_one_out``, one occurrence of the word's own n-gram is first taken from the
         counts. Otherwise a text that was counted predicts itself, however garbled it is.
         """
-        language_of, place, before = languages[words.text_of], _places(words), _predecessors(words)
+        language_of = languages[words.text_of]
+        place, before = _places(words.counts), _predecessors(words.counts)
         of_contexts = [np.ascontiguousarray(values[1:]) for values in by_order[:-1]]
         found = np.empty(len(place))
         for first in range(0, len(place), _WORDS_AT_ONCE):
@@ -116,7 +140,7 @@ class Smoothing:
 
     def _smoothed(
         self,
-        language_of: np.ndarray,
+        language_of: np.ndarray | int,
         place: np.ndarray,
         counts: list[np.ndarray],
         contexts: list[np.ndarray],
@@ -126,13 +150,14 @@ class Smoothing:
         left_out = (counts[-1] > 0) & leave_one_out
         for back in reversed(range(len(counts))):
             discounts, row = self.discounts[back].ravel(), 4 * language_of
-            counted, (total, *kinds) = counts[back], contexts[back].astype(np.int64)
+            counted, (total, *kinds) = counts[back], contexts[back].astype(np.int64, copy=False)
             n, total = counted - left_out, total - left_out
-            discount = discounts[row + np.minimum(n, 3)]
+            discount = discounts.take(row + np.minimum(n, 3))
             freed = sum(discounts[row + at] * kind for at, kind in enumerate(kinds, start=1))
-            freed += discount - discounts[row + np.minimum(counted, 3)]
-            probability += weight * (n - discount) / np.maximum(total, 1)
-            weight *= np.where(total > 0, freed / np.maximum(total, 1), 1)
+            freed += discount - discounts.take(row + np.minimum(counted, 3))
+            divisor = np.maximum(total, 1.0)
+            probability += weight * (n - discount) / divisor
+            weight *= np.where(total > 0, freed / divisor, 1)
             left_out &= (n == 0) | (place < back - 1)
         n_known = self.unigrams[1:].sum(axis=0)[language_of] - left_out
         return np.log(probability + weight / (1 + n_known))
@@ -168,18 +193,16 @@ class Scorer:
 
     def log_probabilities_in(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The same for a block of the corpus, which has its values at hand."""
-        languages = np.full(len(block.marks), block.language)
-        by_words, by_patterns = (
-            model.log_probabilities(block.words, languages, model.values_in(block), True)
-            for model in (self.words, self.patterns)
-        )
         vocabulary = _vocabulary(block)
-        own = block.note(_WORD_COUNTS)[0][distinct_keys(_tokens(*vocabulary))[1]]
-        return by_words, by_patterns + self._within_class(*vocabulary, own)[block.word_ids]
+        (counts,), _ = block.sums(_WORD_COUNTS)
+        own = counts[distinct_keys(_tokens(*vocabulary))[1]]
+        by_patterns = self.patterns.log_probabilities_in(block)
+        by_patterns += self._within_class(*vocabulary, own).take(block.word_ids)
+        return self.words.log_probabilities_in(block), by_patterns
 
     def entries_in(self, block: Block) -> pa.RecordBatch:
         """The keys that a block of the corpus holds, with their values."""
-        order, before = len(self.words.discounts), _predecessors(block.words)
+        order, before = len(self.words.discounts), _predecessors(block.lengths)
         words, counts = _held(block, _WORD_COUNTS, _tokens(*_vocabulary(block)))
         entries = [(~words, counts)]
         for common in (None, self.patterns.common):
@@ -233,10 +256,12 @@ def fit_kneser_ney(
     languages, order = named_languages(documents), settings.order
     texts = marked_texts(documents, language_number(languages), *columns)
     corpus = with_originals(Corpus.of(texts, keep))
-    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, [*WORDS, ORIGINALS])
+    # The largest shuffles come first, while few notes take up the disk.
+    corpus = _with_ngram_counts(corpus, order, None, _WORD_WAVES)
+    needs = [*WORDS, ORIGINALS]
+    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, needs, corpus.n_entries)
     common, rare_totals = _common_words(corpus, settings.pattern_words)
-    corpus = _with_ngram_counts(corpus, order, common, 1, 1)
-    corpus = _with_ngram_counts(corpus, order, None, _LONGEST_WAVES, _SHORTER_WAVES)
+    corpus = _with_ngram_counts(corpus, order, common, _PATTERN_WAVES)
     scorer = Scorer(_estimate(corpus, order, None), _estimate(corpus, order, common), rare_totals)
     schema = ", ".join(f"{name} long" for name in ("key", *_VALUES))
     table = corpus.map(scorer.entries_in, schema, scorer.topics())
@@ -248,7 +273,7 @@ def _topics(order: int, common: SortedHashArray | None) -> list[str]:
     return [f"{'words' if common is None else 'patterns'} {back + 1}" for back in range(order)]
 
 
-def _word_occurrences(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+def _word_occurrences(block: Block) -> tuple[np.ndarray, Rows]:
     tokens = _tokens(*_vocabulary(block))
     return tokens, [np.bincount(block.word_ids, block.note(ORIGINALS)[0], len(tokens))]
 
@@ -268,40 +293,70 @@ def _common_words(corpus: Corpus, limit: int) -> tuple[SortedHashArray, np.ndarr
 
 
 def _with_ngram_counts(
-    corpus: Corpus,
-    order: int,
-    common: SortedHashArray | None,
-    longest_waves: int,
-    shorter_waves: int,
+    corpus: Corpus, order: int, common: SortedHashArray | None, waves: tuple[int, int, int]
 ) -> Corpus:
-    topics = _topics(order, common)
+    topics, (longest_waves, shorter_waves, unigram_waves) = _topics(order, common), waves
 
-    def occurrences(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
-        keys = _ngram_keys(_tokens_in(block, common), _predecessors(block.words), order)[-1]
-        return keys, [np.pad(block.note(ORIGINALS)[0], (0, len(block.marks)))]
+    def occurrences(block: Block) -> tuple[np.ndarray, Rows]:
+        keys = _ngram_keys(_tokens_in(block, common), _predecessors(block.lengths), order)[-1]
+        return keys, [np.pad(block.note(ORIGINALS)[0], (0, len(block.lengths)))]
 
-    def continuations(length: int, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    def continuations(length: int, block: Block) -> tuple[np.ndarray, Rows]:
         """What each longer n-gram that the block holds adds to its end, and to its context.
 
         An end counts the different words before it. At a text's start, how often it occurs.
         """
-        before, n_words = _predecessors(block.words), len(block.word_ids)
+        before, n_words = _predecessors(block.lengths), len(block.word_ids)
         *_, keys, longer = _ngram_keys(_tokens_in(block, common), before, length + 1)
-        counts, *_, is_held = block.note(topics[length])
+        counts = narrowed(_held_counts(block, topics[length]))
         ending, following = np.zeros((2, len(keys)), counts.dtype)
-        ending[distinct_keys(longer)[0]] = counts * is_held
+        ending[first_occurrences(longer)] = counts
         following[before[:n_words]] = ending[:n_words]
-        np.minimum(ending[:n_words], 1, ending[:n_words], where=_places(block.words) >= length - 1)
-        return keys, [ending, following, following == 1, following == 2, following >= 3]
-
-    corpus = corpus.with_sums(topics[-1], occurrences, [*WORDS, ORIGINALS], longest_waves)
+        repeated, starts = np.flatnonzero(ending > 1), np.cumsum(block.lengths) - block.lengths
+        place = repeated - starts[np.searchsorted(starts, repeated, "right") - 1]
+        ending[repeated[place >= length - 1]] = 1
+        rows = _as_terms(ending, following)
+        if length > 1:
+            return keys, rows
+        different = _tokens(*_vocabulary(block), common)
+        return different, sums_by_place(_token_ids(block), rows, len(different))
+
+    needs = [*WORDS, ORIGINALS]
+    corpus = corpus.with_sums(topics[-1], occurrences, needs, corpus.n_words, longest_waves)
     for length in range(order - 1, 0, -1):
-        # Shorter n-grams are fewer.
-        offer, n_waves = partial(continuations, length), min(shorter_waves, length + 1)
-        corpus = corpus.with_sums(topics[length - 1], offer, [*WORDS, topics[length]], n_waves)
+        offer, needs = partial(continuations, length), [*WORDS, topics[length]]
+        size = (corpus.n_words, shorter_waves) if length > 1 else (corpus.n_entries, unigram_waves)
+        corpus = corpus.with_sums(topics[length - 1], offer, needs, *size)
     return corpus
 
 
+def _as_terms(ending: np.ndarray, following: np.ndarray) -> Rows:
+    """Five rows whose sums give the ``_VALUES``, but are zero for most keys, except for the first.
+
+    They are n1, n2 and n3, and what these leave of the count and of the total.
+    """
+    signed = np.min_scalar_type(~int(ending.max()))
+    rests = [ending.astype(signed) - (following > 0), following - np.minimum(following, 3)]
+    return [following == 1, following == 2, following >= 3, *rests]
+
+
+def _values(block: Block, topic: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_VALUES`` of a block's different keys, or only their counts, and which it holds."""
+    sums, is_held = block.sums(topic)
+    if len(sums) > 1:
+        n1, n2, n3, n, total = sums
+        n += n1 + n2 + n3
+        total += n1 + 2 * n2 + 3 * n3
+        sums = np.stack([n, total, n1, n2, n3])
+    return sums, is_held
+
+
+def _held_counts(block: Block, topic: str) -> np.ndarray:
+    """The first of the ``_values``, or zero for a key that another block holds."""
+    sums, is_held = block.sums(topic)
+    return sums[:4].sum(axis=0) * is_held
+
+
 def _estimate(corpus: Corpus, order: int, common: SortedHashArray | None) -> Smoothing:
     seen, totals = _histograms(corpus, _topics(order, common))
     unigrams = np.stack([totals[0], seen[0, :, 0], seen[0, :, 1], seen[0, :, 2:].sum(axis=1)])
@@ -310,9 +365,9 @@ def _estimate(corpus: Corpus, order: int, common: SortedHashArray | None) -> Smo
 
 def _held(block: Block, topic: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of the keys that a block has offered, those that it holds, and their values."""
-    note = block.note(topic)
-    at = np.flatnonzero(note[-1])
-    return keys[distinct_keys(keys)[0][at]], note[:-1].take(at, axis=1).astype(np.int64)
+    values, is_held = _values(block, topic)
+    at = np.flatnonzero(is_held)
+    return keys[first_occurrences(keys)[at]], values.take(at, axis=1)
 
 
 def _tokens(
@@ -333,9 +388,25 @@ def _vocabulary(block: Block) -> tuple[HashedWords, np.ndarray]:
     return words, np.array([block.language])
 
 
+def _token_ids(block: Block) -> np.ndarray:
+    """Which token of its ``_vocabulary`` each token of a block is."""
+    return np.append(block.word_ids, np.full(len(block.lengths), len(block.vocabulary)))
+
+
 def _tokens_in(block: Block, common: SortedHashArray | None) -> np.ndarray:
-    different = _tokens(*_vocabulary(block), common)
-    return np.append(different[block.word_ids], different[-1:].repeat(len(block.marks)))
+    return _tokens(*_vocabulary(block), common).take(_token_ids(block))
+
+
+def _ngram_places(
+    block: Block, common: SortedHashArray | None, order: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each longest n-gram first ends, and by order, which of them ends at each token."""
+    different, ids = _tokens(*_vocabulary(block), common), _token_ids(block)
+    *shorter, longest = _ngram_keys(different.take(ids), _predecessors(block.lengths), order)
+    places = [distinct_keys(different)[1].take(ids)] if shorter else []
+    places += [distinct_keys(keys)[1] for keys in shorter[1:]]
+    firsts, of_longest = distinct_keys(longest)
+    return firsts, [*places, of_longest]
 
 
 def _text_starts(languages: np.ndarray) -> np.ndarray:
@@ -343,25 +414,29 @@ def _text_starts(languages: np.ndarray) -> np.ndarray:
     return mix(languages.astype(np.int64) + 1)
 
 
-def _places(words: HashedWords) -> np.ndarray:
+def _places(lengths: np.ndarray) -> np.ndarray:
     """How many words of its text precede each word."""
-    return np.arange(len(words.hashes)) - (np.cumsum(words.counts) - words.counts)[words.text_of]
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _predecessors(words: HashedWords) -> np.ndarray:
+def _predecessors(lengths: np.ndarray) -> np.ndarray:
     """Which token comes before each token. The start of a text comes before itself."""
-    n_words, texts = len(words.hashes), np.flatnonzero(words.counts)
-    before = np.arange(-1, n_words + len(words.counts) - 1)
+    n_words, texts = lengths.sum(), np.flatnonzero(lengths)
+    before = np.arange(-1, n_words + len(lengths) - 1)
     before[n_words:] += 1
-    before[(np.cumsum(words.counts) - words.counts)[texts]] = n_words + texts
+    before[(np.cumsum(lengths) - lengths)[texts]] = n_words + texts
     return before
 
 
 def _ngram_keys(tokens: np.ndarray, before: np.ndarray, order: int) -> list[np.ndarray]:
     keys = [tokens]
     for _ in range(1, order):
-        context = keys[-1][before]
-        keys.append((context << 1 | context >> _KEY_BITS - 1) ^ tokens)
+        longer = keys[-1].take(before)
+        highest_bit = longer.view(np.int64) < 0
+        longer <<= 1
+        longer |= highest_bit
+        longer ^= tokens
+        keys.append(longer)
     return keys
 
 
@@ -373,8 +448,7 @@ def _histograms(corpus: Corpus, topics: list[str]) -> tuple[np.ndarray, np.ndarr
     def histograms_in(block: Block) -> pa.RecordBatch:
         rows = []
         for back, topic in enumerate(topics):
-            counts, *_, is_held = block.note(topic)
-            held = (counts * is_held).astype(np.int64)
+            held = _held_counts(block, topic)
             seen = np.bincount(np.minimum(held, 5), minlength=6)[1:]
             rows.append([back, block.language, *seen, held.sum()])
         return pa.record_batch([*np.array(rows, np.int64).T], names)

@@ -10,7 +10,6 @@ without a shuffle. And keys travel in *waves*, whose shuffle files go as soon as
 from __future__ import annotations
 
 import itertools
-import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -19,13 +18,27 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialworks.functions.sql import literal, named
+from trialworks.llm.byte_planes import (
+    Rows,
+    bundled,
+    n_columns,
+    narrowed,
+    packed,
+    packed_flagged,
+    packed_parts,
+    steps,
+    unbundled,
+    unpacked,
+    unpacked_flagged,
+)
 from trialworks.llm.counting import N_GROUPS
+from trialworks.llm.shorthand import abbreviated, learn_shorthand, written_out
 from trialworks.llm.words import HashedWords, Words
 from trialworks.sources.tables import into_buckets, materialize_bucketed
 
@@ -41,7 +54,6 @@ WORDS = (VOCABULARY, "word_ids", "texts")
 # What a row counts towards its block beside its text, so that empty texts fill a block too.
 _ROW_BYTES = 32
 _PARCELS = "block long, shard long, data binary"
-_SHAPE = "<BIB"
 
 
 @dataclass(frozen=True)
@@ -50,6 +62,7 @@ class Block:
 
     number: int
     topics: Mapping[str, list[bytes]]
+    shorthand: np.ndarray
 
     @property
     def language(self) -> int:
@@ -58,18 +71,22 @@ class Block:
     @cached_property
     def vocabulary(self) -> np.ndarray:
         """The hashes of the different words."""
-        return np.cumsum(self.note(VOCABULARY)[0], dtype=np.uint64)
+        return written_out(self.topics[VOCABULARY][0], self.shorthand)
 
     @cached_property
     def word_ids(self) -> np.ndarray:
         """Where each word stands in the vocabulary."""
         return self.note("word_ids")[0].astype(np.int64)
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """How many words each text has."""
+        return self.note("texts")[0].astype(np.int64)
+
     @cached_property
     def words(self) -> HashedWords:
-        counts = self.note("texts")[0].astype(np.int64)
-        text_of = np.repeat(np.arange(len(counts)), counts)
-        return HashedWords(self.vocabulary[self.word_ids], text_of, counts)
+        text_of = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        return HashedWords(self.vocabulary.take(self.word_ids), text_of, self.lengths)
 
     @cached_property
     def marks(self) -> np.ndarray:
@@ -78,23 +95,32 @@ class Block:
     def rows(self) -> pa.RecordBatch:
         return pa.ipc.open_stream(self.topics[ROWS][0]).read_next_batch()
 
-    def note(self, topic: str) -> np.ndarray:
-        """Rows of numbers, in the narrowest unsigned type that holds them."""
-        return np.hstack([_unpacked(part) for part in self.topics[topic]])
+    def note(self, topic: str) -> Rows:
+        """Rows of numbers, each in the narrowest type that holds it."""
+        return unpacked(*self.topics[topic])
+
+    def sums(self, topic: str) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that ``with_sums`` has noted, and which of their keys the block holds."""
+        return unpacked_flagged(*self.topics[topic])
 
 
 # At least one key, as unsigned hashes that may repeat, and rows with a whole number for each key.
-Offer = Callable[[Block], tuple[np.ndarray, Sequence[np.ndarray]]]
+Offer = Callable[[Block], tuple[np.ndarray, Rows]]
 KeepRows = Callable[[pa.RecordBatch, Words], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The stored blocks by topic. Methods read only the topics that their function ``needs``."""
+    """The stored blocks by topic. Methods read only the topics that their function ``needs``.
+
+    ``n_words`` and ``n_entries`` sum the sizes of the blocks and of their vocabularies.
+    """
 
     topics: Mapping[str, Sequence[DataFrame]]
     n_buckets: int
     n_words: int
+    n_entries: int
+    shorthand: Broadcast
 
     @classmethod
     def of(cls, texts: DataFrame, keep: KeepRows | None = None) -> Corpus:
@@ -106,14 +132,16 @@ class Corpus:
         n_cores = texts.sparkSession.sparkContext.defaultParallelism
         n_blocks = 1 + n_bytes // BLOCK_BYTES
         n_buckets = max(2 * min(n_cores, n_blocks), n_blocks // BLOCKS_PER_BUCKET)
-        topics = [*WORDS, ROWS]
+        topics, shorthand = [*WORDS, ROWS], learn_shorthand(texts, n_bytes)
+        sizes = "block long, n_words long, n_entries long"
         blocks = texts.sortWithinPartitions("language", "mark").mapInArrow(
-            lambda batches: _blocks(batches, keep),
-            ", ".join(["block long, n_words long", *(f"{topic} binary" for topic in topics)]),
+            lambda batches: _tidily(_blocks(batches, keep, shorthand.value)),
+            ", ".join([sizes, *(f"{topic} binary" for topic in topics)]),
         )
         stored = materialize_bucketed(into_buckets(blocks, "block", n_buckets), "block", n_buckets)
         tables = {topic: [_as_topic(stored, topic, "0L", topic)] for topic in topics}
-        return cls(tables, n_buckets, stored.agg(F.sum("n_words")).first()[0] or 0)
+        n_words, n_entries = stored.agg(F.sum("n_words"), F.sum("n_entries")).first()
+        return cls(tables, n_buckets, n_words or 0, n_entries or 0, shorthand)
 
     def map(
         self,
@@ -121,64 +149,62 @@ class Corpus:
         schema: StructType | str,
         needs: Sequence[str],
     ) -> DataFrame:
+        shorthand = self.shorthand
+
         def on_block(parts: pa.Table) -> pa.Table:
             parts, topics = parts.sort_by("shard").to_pydict(), {}
             for topic, data in zip(parts["topic"], parts["data"], strict=True):
                 topics.setdefault(topic, []).append(data)
-            return pa.table(work(Block(parts["number"][0], topics)))
+            return pa.table(work(Block(parts["number"][0], topics, shorthand.value)))
 
         parts = reduce(DataFrame.union, (table for name in needs for table in self.topics[name]))
         return parts.groupBy("number").applyInArrow(on_block, schema)
 
-    def with_note(
-        self, topic: str, work: Callable[[Block], Sequence[np.ndarray]], needs: Sequence[str]
-    ) -> Corpus:
-        """Note rows of whole numbers, none negative, that each block works out by itself."""
+    def with_note(self, topic: str, work: Callable[[Block], Rows], needs: Sequence[str]) -> Corpus:
+        """Note rows of whole numbers that each block works out by itself."""
         notes = self.map(
-            lambda block: _parcels([(block.number, 0, _packed(work(block)))]), _PARCELS, needs
+            lambda block: _parcels([(block.number, 0, packed(work(block)))]), _PARCELS, needs
         )
         stored = materialize_bucketed(notes, "block", self.n_buckets)
         return replace(self, topics={**self.topics, topic: [_as_topic(stored, topic)]})
 
-    def with_sums(self, topic: str, offer: Offer, needs: Sequence[str], n_waves: int = 1) -> Corpus:
+    def with_sums(
+        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: int, n_waves: int = 1
+    ) -> Corpus:
         """Note each row's sums over all blocks, for a block's different keys in rising order.
 
-        A last row is 1 in just one of the blocks that offered the key, which *holds* it.
+        Just one of the blocks that offered a key *holds* it. All offer ``n_keys`` keys at most.
         """
-        return self._pooled(topic, offer, needs, n_waves, _summed, _sums_for)
+        pool = _Pool(_summed, _sums_for, packed_flagged)
+        return self._pooled(topic, offer, needs, n_keys, n_waves, pool)
 
     def with_winners(self, topic: str, offer: Offer, needs: Sequence[str], n_waves: int) -> Corpus:
         """Note, in that order, whether the block is the first to offer the key's least number."""
-        return self._pooled(topic, offer, needs, n_waves, _lowest, _wins_for)
+        pool = _Pool(_lowest, _wins_for, packed)
+        return self._pooled(topic, offer, needs, self.n_words, n_waves, pool)
 
     def _pooled(
-        self,
-        topic: str,
-        offer: Offer,
-        needs: Sequence[str],
-        n_waves: int,
-        merge: Callable,
-        answer: Callable,
+        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: int, n_waves: int, pool: _Pool
     ) -> Corpus:
         n_waves = min(n_waves, 1 + self.n_words // MIN_WORDS_PER_WAVE)
-        per_wave = 1 + self.n_words // (n_waves * WORDS_PER_SHARD)
+        per_wave = 1 + n_keys // (n_waves * WORDS_PER_SHARD)
         n_shards = n_waves * per_wave
 
         def wave(shards: range) -> DataFrame:
             offers = self.map(
-                lambda block: _offers(block.number, *offer(block), merge, shards, n_shards),
+                lambda block: _offers(block.number, *offer(block), pool.merge, shards, n_shards),
                 _PARCELS,
                 needs,
             )
             answers = (
-                offers.repartitionById(per_wave, F.expr("int(shard)"))
+                offers.repartitionById(min(per_wave, 2 * self.n_buckets), F.expr("int(shard)"))
                 .sortWithinPartitions("shard", "block")
-                .mapInArrow(lambda batches: _answers(batches, answer), _PARCELS)
+                .mapInArrow(lambda batches: _tidily(_answers(batches, pool.answer)), _PARCELS)
             )
             notes = (
                 into_buckets(answers, "block", self.n_buckets)
                 .sortWithinPartitions("block", "shard")
-                .mapInArrow(_notes, _PARCELS)
+                .mapInArrow(lambda batches: _notes(batches, pool.pack), _PARCELS)
             )
             return _as_topic(materialize_bucketed(notes, "block", self.n_buckets), topic)
 
@@ -186,35 +212,47 @@ class Corpus:
         return replace(self, topics={**self.topics, topic: waves})
 
 
-def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each different key first occurs, in rising order, and which of these each key is.
+@dataclass(frozen=True)
+class _Pool:
+    """How a block merges its own keys, how a shard answers them, and how the answers are stored."""
 
-    Sorting the keys' high bits with their positions below is several times as fast as ``argsort``.
-    """
-    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = keys & ~low_bits
-    order |= np.arange(len(keys), dtype=np.uint64)
-    order.sort()
-    order &= low_bits
-    order = order.view(np.int64)
-    ordered = keys[order]
-    if (ordered[1:] < ordered[:-1]).any():
-        order = order[np.argsort(ordered, kind="stable")]
-        ordered = keys[order]
-    is_first = np.ones(len(keys), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
-    numbers = np.cumsum(is_first, out=ordered.view(np.int64))
-    numbers -= 1
+    merge: Callable[[np.ndarray, Rows], tuple[np.ndarray, Rows]]
+    answer: Callable[[np.ndarray, Rows], Rows]
+    pack: Callable[[Rows], bytes]
+
+
+def first_occurrences(keys: np.ndarray) -> np.ndarray:
+    """Where each different key first occurs, in the rising order of the keys."""
+    order, is_first = _sorted_runs(keys)
+    return order.compress(is_first)
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``first_occurrences``, and which of these each key is."""
+    order, is_first = _sorted_runs(keys)
+    numbers = is_first.astype(np.int64)
+    numbers[:1] = 0
     places = np.empty(len(keys), np.int64)
-    places[order] = numbers
-    return order[np.flatnonzero(is_first)], places
+    places[order] = np.cumsum(numbers, out=numbers)
+    del numbers
+    return order.compress(is_first), places
+
+
+def sums_by_place(places: np.ndarray, rows: Rows, n_places: int) -> Rows:
+    """For each row, the sum of the numbers that belong to each place."""
+    sums = []
+    for row in rows:
+        at = np.flatnonzero(row != 0) if 2 * np.count_nonzero(row) < len(row) else slice(None)
+        sums.append(narrowed(np.bincount(places[at], row[at], n_places)))
+    return sums
 
 
 def winners(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``distinct_keys``, but where each key first occurs with the least of its numbers."""
     firsts, places = distinct_keys(keys)
-    least = numbers[firsts]
-    lower = np.flatnonzero(numbers < least[places])
+    later = np.flatnonzero(_flags(firsts, len(keys)) == 0)
+    lower = later[numbers[later] < numbers[firsts[places[later]]]]
+    least = np.full(len(firsts), numbers.max(initial=0))
     np.minimum.at(least, places[lower], numbers[lower])
     lowest = lower[numbers[lower] == least[places[lower]]]
     firsts[places[lowest]] = len(keys)
@@ -222,33 +260,59 @@ def winners(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return firsts, places
 
 
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and in that order, whether a key differs from the one before.
+
+    Sorting the keys' high bits with their positions below is several times as fast as ``argsort``.
+    Only neighbours that agree in those bits have to be compared in full.
+    """
+    is_first = np.ones(len(keys), bool)
+    if not len(keys):
+        return np.empty(0, np.int64), is_first
+    low_bits, least = np.uint64((1 << len(keys).bit_length()) - 1), keys.min()
+    order = keys - least
+    order <<= 64 - int(keys.max() - least | 1).bit_length()
+    order &= ~low_bits
+    spare = np.arange(len(keys), dtype=np.uint64)
+    order |= spare
+    order.sort()
+    np.greater(np.bitwise_xor(order[1:], order[:-1], out=spare[1:]), low_bits, out=is_first[1:])
+    del spare
+    order &= low_bits
+    order = order.view(np.int64)
+    tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+    whole = keys.take(order.take(tied))
+    if (whole[1:] < whole[:-1]).any():
+        again = np.argsort(whole, kind="stable")
+        order[tied], whole = order[tied[again]], whole[again]
+    is_first[tied[1:].compress(whole[1:] != whole[:-1])] = True
+    return order, is_first
+
+
 def _as_topic(stored: DataFrame, topic: str, shard: str = "shard", data: str = "data") -> DataFrame:
     """A union keeps the buckets of its tables only if their key has been given a new name."""
     columns = named(number="block", topic=literal(topic), shard=shard, data=data)
     return stored.select(*columns)
 
 
-def _summed(keys: np.ndarray, rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, rows: Rows) -> tuple[np.ndarray, Rows]:
     firsts, places = distinct_keys(keys)
-    return keys[firsts], _sums(places, rows)
+    return keys.take(firsts), sums_by_place(places, rows, len(firsts))
 
 
-def _sums_for(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _sums_for(keys: np.ndarray, rows: Rows) -> Rows:
     firsts, places = distinct_keys(keys)
-    return np.vstack([_sums(places, rows).take(places, axis=1), _flags(firsts, len(keys))])
-
+    sums = sums_by_place(places, rows, len(firsts))
+    return [*(row.take(places) for row in sums), _flags(firsts, len(keys))]
 
-def _sums(places: np.ndarray, rows: Sequence[np.ndarray]) -> np.ndarray:
-    return np.stack([_narrow(np.bincount(places, row)) for row in rows])
 
-
-def _lowest(keys: np.ndarray, rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _lowest(keys: np.ndarray, rows: Rows) -> tuple[np.ndarray, Rows]:
     at, _ = winners(keys, rows[0])
-    return keys[at], rows[0][at][None]
+    return keys.take(at), [rows[0].take(at)]
 
 
-def _wins_for(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return _flags(winners(keys, rows[0])[0], len(keys))[None]
+def _wins_for(keys: np.ndarray, rows: Rows) -> Rows:
+    return [_flags(winners(keys, rows[0])[0], len(keys))]
 
 
 def _flags(raised: np.ndarray, size: int) -> np.ndarray:
@@ -257,7 +321,16 @@ def _flags(raised: np.ndarray, size: int) -> np.ndarray:
     return flags
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], keep: KeepRows | None) -> Iterator[pa.RecordBatch]:
+def _tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A Python worker outlives its task, and would keep all the memory that this has freed."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], keep: KeepRows | None, shorthand: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for serial, rows in enumerate(_stretches(batches), TaskContext.get().partitionId() << 24):
         words = Words.of(rows["text"].to_pylist())
@@ -265,26 +338,29 @@ def _blocks(batches: Iterator[pa.RecordBatch], keep: KeepRows | None) -> Iterato
         # Frequent words get the small ids, which compress best.
         by_frequency = np.argsort(-np.bincount(places), kind="stable")
         vocabulary, ids = words.hashes[firsts[by_frequency]], np.argsort(by_frequency)[places]
-        notes = [[_steps(vocabulary)], [ids], [words.counts, rows["mark"].to_numpy()]]
+        of_texts = packed([words.counts, rows["mark"].to_numpy()])
+        notes = [abbreviated(vocabulary, shorthand), packed([ids]), of_texts]
         sink = pa.BufferOutputStream()
         if keep:
             kept = keep(rows, words)
             with pa.ipc.new_stream(sink, kept.schema, options=options) as writer:
                 writer.write_batch(kept)
         number = serial * N_GROUPS + rows["language"][0].as_py()
-        fields = [number, len(ids) + len(rows), *map(_packed, notes), sink.getvalue().to_pybytes()]
-        yield pa.record_batch([[field] for field in fields], ["block", "n_words", *WORDS, ROWS])
+        fields = {"block": number, "n_words": len(ids) + len(rows), "n_entries": len(firsts) + 1}
+        fields |= zip([*WORDS, ROWS], [*notes, sink.getvalue().to_pybytes()], strict=True)
+        yield pa.RecordBatch.from_pylist([fields])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of one language that start within the same ``BLOCK_BYTES`` of the input."""
+    """Consecutive rows of one language that start within the same ``BLOCK_BYTES`` of its text."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
-        n_bytes = 0
+        n_bytes, origins = 0, np.full(N_GROUPS, np.iinfo(np.int64).max)
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-            starts = n_bytes + np.cumsum(sizes) - sizes
-            labels = starts // BLOCK_BYTES * N_GROUPS + batch["language"].to_numpy()
+            starts, languages = n_bytes + np.cumsum(sizes) - sizes, batch["language"].to_numpy()
+            np.minimum.at(origins, languages, starts)
+            labels = (starts - origins[languages]) // BLOCK_BYTES * N_GROUPS + languages
             n_bytes += sizes.sum()
             borders = [*np.flatnonzero(np.diff(labels, prepend=-1)), len(batch)]
             for first, last in itertools.pairwise(borders):
@@ -295,72 +371,47 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _offers(
-    block: int,
-    keys: np.ndarray,
-    rows: Sequence[np.ndarray],
-    merge: Callable,
-    shards: range,
-    n_shards: int,
+    block: int, keys: np.ndarray, rows: Rows, merge: Callable, shards: range, n_shards: int
 ) -> pa.RecordBatch:
+    """A parcel's keys count from the start of its shard."""
     *lows, end = ((shard << 64) // n_shards for shard in (*shards, shards.stop))
-    due = np.flatnonzero((keys >= np.uint64(lows[0])) & (keys <= np.uint64(end - 1)))
-    keys, rows = merge(keys[due], [row[due] for row in rows])
-    borders = [*np.searchsorted(keys, np.array(lows, np.uint64)).tolist(), len(keys)]
-    parcels = []
-    for shard, (first, last) in zip(shards, itertools.pairwise(borders), strict=True):
-        if first < last:
-            steps, numbers = _packed([_steps(keys[first:last])]), _packed(rows[:, first:last])
-            parcels.append((block, shard, len(steps).to_bytes(4) + steps + numbers))
-    return _parcels(parcels)
+    lows = np.array(lows, np.uint64)
+    if len(shards) < n_shards:
+        due = np.flatnonzero((keys >= lows[0]) & (keys <= np.uint64(end - 1)))
+        keys, rows = keys.take(due), [row.take(due) for row in rows]
+    keys, rows = merge(keys, rows)
+    borders = np.append(np.searchsorted(keys, lows), len(keys))
+    filled, key_steps = np.flatnonzero(np.diff(borders)), steps(keys)
+    firsts, lasts = borders[filled], borders[filled + 1]
+    key_steps[firsts] = keys[firsts] - lows[filled]
+    spans = [*zip(firsts.tolist(), lasts.tolist(), strict=True)]
+    contents = map(bundled, packed_parts([key_steps], spans), packed_parts(rows, spans))
+    return _parcels((block, shards[at], data) for at, data in zip(filled, contents, strict=True))
 
 
 def _answers(batches: Iterator[pa.RecordBatch], answer: Callable) -> Iterator[pa.RecordBatch]:
-    for shard, parcels in itertools.groupby(_opened(batches), itemgetter(1)):
-        blocks, keys, rows = [], [], []
-        for block, _, data in parcels:
-            cut = 4 + int.from_bytes(data[:4])
-            blocks.append(block)
-            keys.append(np.cumsum(_unpacked(data[4:cut]), dtype=np.uint64))
-            rows.append(_unpacked(data[cut:]))
-        ends = np.cumsum([*map(len, keys)])
-        keys, rows = np.concatenate(keys), np.hstack(rows)
-        answers = zip(blocks, np.split(answer(keys, rows), ends[:-1], axis=1), strict=True)
-        yield _parcels((block, shard, _packed(numbers)) for block, numbers in answers)
-
-
-def _notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, parcels in itertools.groupby(_opened(batches), itemgetter(0)):
-        _, shards, answers = zip(*parcels, strict=True)
-        yield _parcels([(block, shards[0], _packed(np.hstack([*map(_unpacked, answers)])))])
-
-
-def _steps(keys: np.ndarray) -> np.ndarray:
-    """From each key to the next, which takes fewer bytes where they rise."""
-    steps = keys.copy()
-    steps[1:] -= keys[:-1]
-    return steps
-
-
-def _narrow(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), order="C", copy=False)
-
+    def received(parcels: Iterable[tuple[int, int, bytes]]) -> tuple:
+        blocks, key_parts, row_parts = zip(
+            *((block, *unbundled(data)) for block, _, data in parcels), strict=True
+        )
+        spans = [*itertools.pairwise(itertools.accumulate(map(n_columns, key_parts), initial=0))]
+        (keys,) = unpacked(*key_parts)
+        keys = keys.astype(np.uint64, copy=False)
+        for first, last in spans:
+            keys[first:last].cumsum(out=keys[first:last])
+        return blocks, spans, keys, unpacked(*row_parts)
 
-def _packed(rows: Sequence[np.ndarray]) -> bytes:
-    """Bytes of the same weight are put together, as the higher ones are mostly zero."""
-    numbers = _narrow(np.asarray(rows))
-    planes = numbers.reshape(-1, 1).view(np.uint8).T.tobytes()
-    shape = struct.pack(_SHAPE, *numbers.shape, numbers.itemsize)
-    return shape + pa.compress(planes, "zstd", asbytes=True)
+    for shard, parcels in itertools.groupby(_opened(batches), itemgetter(1)):
+        blocks, spans, *offered = received(parcels)
+        answers = zip(blocks, packed_parts(answer(*offered), spans), strict=True)
+        del offered
+        yield _parcels((block, shard, data) for block, data in answers)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    n_rows, n_columns, width = struct.unpack_from(_SHAPE, data)
-    size = n_rows * n_columns
-    planes = pa.decompress(data[struct.calcsize(_SHAPE) :], size * width, "zstd", asbytes=True)
-    numbers = np.empty((size, width), np.uint8)
-    for at, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
-        numbers[:, at] = plane
-    return numbers.view(f"u{width}").reshape(n_rows, n_columns)
+def _notes(batches: Iterator[pa.RecordBatch], pack: Callable) -> Iterator[pa.RecordBatch]:
+    for block, parcels in itertools.groupby(_opened(batches), itemgetter(0)):
+        _, shards, answers = zip(*parcels, strict=True)
+        yield _parcels([(block, shards[0], pack(unpacked(*answers)))])
 
 
 def _parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:

@@ -154,7 +154,7 @@ def _fit_and_measure(
         return _perplexities(block.words, scorer.log_probabilities_in(block)).view(np.uint64)
 
     def measures(block: Block) -> pa.RecordBatch:
-        perplexities = block.note(_SCORES).astype(np.uint64).view(np.float64)
+        perplexities = np.array(block.note(_SCORES), np.uint64).view(np.float64)
         return _with_perplexities(block.rows(), perplexities)
 
     scored = model.corpus.with_note(_SCORES, score, scorer.topics())

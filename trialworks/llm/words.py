@@ -20,6 +20,8 @@ CHUNK_BYTES = 1 << 20
 # Words up to this length are hashed eight bytes at a time, all together; longer ones singly.
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# So few that the steps of hashing them stay within a processor's cache.
+_RUNS_AT_ONCE = 1 << 14
 
 
 def utf8(column: str) -> Column:
@@ -80,11 +82,15 @@ class HashedWords:
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of so many words within a text: its first word's index, and its hash."""
         n_runs = max(0, len(self.hashes) - size + 1)
-        hashes = self.hashes[:n_runs]
-        for step in range(1, size):
-            hashes = hashes * 0x9E3779B97F4A7C15 + self.hashes[step : step + n_runs]
+        hashes = self.hashes[:n_runs].copy()
+        for first in range(0, n_runs, _RUNS_AT_ONCE):
+            some = hashes[first : first + _RUNS_AT_ONCE]
+            for start in range(first + 1, first + size):
+                some *= 0x9E3779B97F4A7C15
+                some += self.hashes[start : start + len(some)]
+            some[:] = mix(some)
         firsts = np.flatnonzero(self.text_of[:n_runs] == self.text_of[size - 1 :])
-        return firsts, mix(hashes[firsts])
+        return firsts, hashes.take(firsts)
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.text_of, values, len(self.counts)).astype(np.float64)

@@ -15,7 +15,18 @@ from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurre
 from trialworks.sources.folders import new_work_folder, publishing
 
 # Otherwise shuffle files stay until the JVM happens to collect the plan that made them.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Readers and writers hold a row group several times over. By default, Parquet doesn't look at the
+# size of one before it has a hundred rows.
+_LARGE_VALUES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -61,10 +72,9 @@ def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame
     Tables with the same buckets can be grouped by the key together, without a shuffle.
     """
     spark, name = rows.sparkSession, f"trialworks_{uuid.uuid4().hex}"
-    options = {"compression": "none", "parquet.enable.dictionary": "false"}
-    with default_settings(spark, _PROMPT_CLEANUP):
+    with default_settings(spark, PROMPT_CLEANUP):
         writer = rows.write.bucketBy(n_buckets, key)
-        writer.saveAsTable(name, "parquet", path=new_work_folder(spark, "table"), **options)
+        writer.saveAsTable(name, "parquet", path=new_work_folder(spark, "table"), **_LARGE_VALUES)
     # Only the catalog can tell a reader of the buckets. The files outlive their entry there.
     try:
         return spark.table(name)
