@@ -8,6 +8,7 @@ from trialworks.learning.classifiers import decision_tree, train
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
 from trialworks.schema import RecordSchema
+from trialworks.session import default_settings
 from trialworks.sources.tables import write_table
 
 N_RECORDS, RECORDS_PER_TASK = 2_000, 100
@@ -50,3 +51,12 @@ def test_a_sweep_reads_more_splits_instead_of_shuffling_every_trial(history, fit
     Sweep(in_parts, "id", {"DT": decision_tree(1)}, [1], str(tmp_path / "runs")).run()
     ((sizes, is_shuffled),) = fits
     assert max(sizes) <= RECORDS_PER_TASK and not is_shuffled
+
+
+def test_a_file_with_many_splits_but_one_row_group_is_dealt_out(history, fits):
+    with default_settings(history.spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records = history.records.select("*")
+        assert records.rdd.getNumPartitions() > N_RECORDS / RECORDS_PER_TASK
+        train(LabelledRecords(records, history.schema, history.classes), {"DT": decision_tree(1)})
+    ((sizes, _),) = fits
+    assert sum(sizes) == N_RECORDS and max(sizes) <= RECORDS_PER_TASK

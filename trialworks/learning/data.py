@@ -15,7 +15,7 @@ from trialworks.learning.features import FEATURES, TARGET, FeatureEncoder
 from trialworks.operators.levels import LevelLists, level_counts
 from trialworks.operators.records import complete
 from trialworks.schema import CONNECTION_CLASSES, CONNECTION_SCHEMA, LABEL, RecordSchema
-from trialworks.session import cached
+from trialworks.session import WIDE_ROW_SETTINGS, cached, default_settings
 
 # Every level becomes a parameter of the model, and a model has to fit one machine.
 MAX_MODEL_LEVELS = 2_000_000
@@ -23,6 +23,8 @@ MAX_MODEL_LEVEL_BYTES = 64_000_000
 
 # A tree keeps four bytes for every slot of every record, some thirty times what Parquet takes.
 SLOTS_PER_TASK = 1 << 26
+# A partition may hold this many times as much before evening them out is worth a shuffle.
+MAX_TASK_LOAD = 1.25
 
 
 class Encoding(NamedTuple):
@@ -42,20 +44,34 @@ class Encoding(NamedTuple):
         n_cores = spark.sparkContext.defaultParallelism
         return n_tasks if n_tasks <= n_cores else n_tasks + -n_tasks % n_cores
 
-    @contextmanager
-    def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The records to train on, encoded and cached for a block.
+    def spread(self, rows: DataFrame, records: DataFrame, share: float = 1) -> DataFrame:
+        """Rows made of the records, in partitions of which a task can train on that share.
 
-        They stay in their own partitions, unless these are fewer than ``n_tasks``.
+        They stay in their own, unless these are fewer than ``n_tasks`` or one is overfull. The
+        latter happens if files have fewer row groups than splits, which leaves most splits empty.
         """
-        encoded, n_tasks = self.encode(records, keep), self.n_tasks(records.sparkSession)
-        if n_tasks > 1 and records.rdd.getNumPartitions() < n_tasks:
+        n_tasks = self._replace(n_rows=round(share * self.n_rows)).n_tasks(records.sparkSession)
+        if n_tasks > 1 and (
+            records.rdd.getNumPartitions() < n_tasks
+            or share * self._most_slots(records) > MAX_TASK_LOAD * SLOTS_PER_TASK
+        ):
             # A tree draws its thresholds by position, so the order must not be left to the shuffle.
-            order = F.xxhash64(*map(quoted, encoded.columns))
-            encoded = encoded.repartition(n_tasks).sortWithinPartitions(order)
-        with cached(encoded) as rows:
+            order = F.xxhash64(*map(quoted, rows.columns))
+            return rows.repartition(n_tasks).sortWithinPartitions(order)
+        return rows
+
+    @contextmanager
+    def examples(self, records: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """The records to train on, encoded, spread and cached for a block."""
+        with cached(self.spread(self.encode(records, keep), records)) as rows:
             yield rows
 
+    def _most_slots(self, records: DataFrame) -> int:
+        with default_settings(records.sparkSession, WIDE_ROW_SETTINGS):
+            sizes = records.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            largest = sizes.agg(F.max("count")).first()[0] or 0
+        return largest * self.encoder.layout().width
+
 
 @dataclass(frozen=True)
 class LabelledRecords:
