@@ -8,8 +8,8 @@ from typing import TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.features import FEATURES, TARGET
@@ -69,7 +69,8 @@ def score(model: Transformer, rows: DataFrame, keep: Sequence[str]) -> DataFrame
 
     The raw score is a logistic model's margin, or a tree's count of class 1 in the leaf.
     """
-    by_class = {name: vector_to_array(name) for name in ("rawPrediction", "probability")}
+    # Classifiers give dense vectors, whose values can be read without converting them.
+    by_class = {name: F.unwrap_udt(name)["values"] for name in ("rawPrediction", "probability")}
     return (
         model.transform(rows)
         .withColumns(by_class)

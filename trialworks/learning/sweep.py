@@ -5,17 +5,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import literal, named, one_of
+from trialworks.functions.sql import literal, named
 from trialworks.learning.classifiers import score_examples, settings_of, timed
 from trialworks.learning.data import Encoding, LabelledRecords
 from trialworks.learning.inspection import model_figures
-from trialworks.operators.splits import is_train, split_name
-from trialworks.session import WIDE_ROW_SETTINGS, default_settings, map_concurrently
+from trialworks.learning.trials import TrialRecords, trial_records
+from trialworks.operators.splits import is_train
+from trialworks.session import WIDE_ROW_SETTINGS, cached, default_settings, map_concurrently
 from trialworks.sources.folders import child_names, publishing, write_small_file
 from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
@@ -70,8 +72,9 @@ class Sweep:
     ) -> Sweep:
         """Do the pending runs, or only the next ``max_runs`` of them.
 
-        One pass learns every trial's encoding, each from its own train side. A trial is then
-        encoded once for all its learners, and ``after_trial`` is told its seed when they are done.
+        One pass learns every trial's encoding, each from its own train side, and a second one
+        reads the records for all trials. A train side is then encoded once for all its learners,
+        and ``after_trial`` is told its seed when they are done.
         With ``concurrent_fits`` above 1, fits run side by side, first those that share a trial.
         That uses idle cores, but their recorded seconds then include waiting for each other.
         """
@@ -86,13 +89,16 @@ class Sweep:
         fits_per_trial = min(concurrent_fits, len(self.learners))
 
         def run_trial(seed: int) -> None:
-            self._run_trial(seed, encodings[seed], trials[seed], facts, fits_per_trial)
+            self._run_trial(records, seed, encodings[seed], trials[seed], facts, fits_per_trial)
             if after_trial:
                 after_trial(seed)
 
         # Files that are read in enough splits need not be dealt out again for every trial.
         n_splits = max(whole.n_tasks(data.spark), data.spark.sparkContext.defaultParallelism)
-        with default_settings(data.spark, WIDE_ROW_SETTINGS | {_MIN_SPLITS: str(n_splits)}):
+        with (
+            default_settings(data.spark, WIDE_ROW_SETTINGS | {_MIN_SPLITS: str(n_splits)}),
+            trial_records(data, whole, self.key, trials) as records,
+        ):
             map_concurrently(data.spark, run_trial, trials, concurrent_fits // fits_per_trial)
         return self
 
@@ -123,28 +129,37 @@ class Sweep:
         return max(run.attempt for run in origins) + 1
 
     def _run_trial(
-        self, seed: int, encoding: Encoding, names: Sequence[str], facts: dict, n_threads: int
+        self,
+        records: TrialRecords,
+        seed: int,
+        encoding: Encoding,
+        names: Sequence[str],
+        facts: dict,
+        n_threads: int,
     ) -> None:
-        records = self.data.records.selectExpr("*", f"{split_name(self.key, seed)} AS _split")
-        with encoding.examples(records, ["_split AS split"]) as examples:
-            n_rows, encode_sec = timed(examples.count)
-            shared = facts | {"n_test": n_rows - encoding.n_rows, "encode_sec": encode_sec}
+        sides = records.sides(seed, encoding)
+        with cached(sides[TRAIN]) as examples:
+            n_train, encode_sec = timed(examples.count)
+            shared = facts | {"n_test": facts["n_usable"] - n_train, "encode_sec": encode_sec}
             map_concurrently(
                 self.data.spark,
-                lambda name: self._run_learner(seed, name, examples, shared),
+                lambda name: self._run_learner(seed, name, sides, shared),
                 names,
                 n_threads,
             )
 
-    def _run_learner(self, seed: int, name: str, examples: DataFrame, facts: dict) -> None:
+    def _run_learner(self, seed: int, name: str, sides: dict[str, DataFrame], facts: dict) -> None:
         learner = self.learners[name].copy()
-        model, fit_sec = timed(learner.fit, examples.where(f"split = '{TRAIN}'"))
+        model, fit_sec = timed(learner.fit, sides[TRAIN])
         run = {"trial": seed, "model": name, "settings": settings_of(learner), "fit_sec": fit_sec}
         run |= facts | model_figures(model)
         if isinstance(model, LogisticRegressionModel):
             run["n_nonzero"] = int(model.coefficients.numNonzeros())
-        keep = [f"{seed}L AS trial", f"{literal(name)} AS model", "split"]
-        scores = score_examples(model, examples.where(one_of("split", self.sides)), keep)
+        keep = [f"{seed}L AS trial", f"{literal(name)} AS model"]
+        by_side = (
+            score_examples(model, sides[side], [*keep, f"'{side}' AS split"]) for side in self.sides
+        )
+        scores = reduce(DataFrame.union, by_side)
         with publishing(self.data.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
             accuracies, run["score_sec"] = timed(self._assess, scores, staging)
             write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))
