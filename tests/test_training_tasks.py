@@ -1,5 +1,7 @@
 """However many records a file holds, a task trains on a bounded share of them."""
 
+import threading
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
@@ -60,3 +62,18 @@ def test_a_file_with_many_splits_but_one_row_group_is_dealt_out(history, fits):
         train(LabelledRecords(records, history.schema, history.classes), {"DT": decision_tree(1)})
     ((sizes, _),) = fits
     assert sum(sizes) == N_RECORDS and max(sizes) <= RECORDS_PER_TASK
+
+
+def test_fits_that_fill_the_memory_do_not_run_side_by_side(history, tmp_path, monkeypatch):
+    fit, threads = DecisionTreeClassifier.fit, []
+
+    def note_thread(learner, examples):
+        threads.append(threading.current_thread())
+        return fit(learner, examples)
+
+    n_tasks = 3 * history.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(data, "SLOTS_PER_TASK", 2 * N_RECORDS // n_tasks)
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", note_thread)
+    sweep = Sweep(history, "id", {"DT": decision_tree(1)}, [1, 2], str(tmp_path / "runs"))
+    sweep.run(concurrent_fits=6)
+    assert threads == [threading.current_thread()] * 2

@@ -22,8 +22,10 @@ from trialworks.sources.folders import child_names, publishing, write_small_file
 from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
 
-# How many fits run side by side in the jobs that don't report seconds, at any size of data.
+# How many fits run side by side in the jobs that don't report seconds, if memory allows.
 UNTIMED_FITS = 6
+# A fit caches some 300 MB for each full task, and rereads from disk what finds no room.
+CACHED_TASKS_PER_CORE = 4
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -77,6 +79,7 @@ class Sweep:
         and ``after_trial`` is told its seed when they are done.
         With ``concurrent_fits`` above 1, fits run side by side, first those that share a trial.
         That uses idle cores, but their recorded seconds then include waiting for each other.
+        Large fits keep the cores busy by themselves, so fewer of them share the memory.
         """
         data, trials = self.data, {}
         for seed, name in self.pending()[:max_runs]:
@@ -86,6 +89,8 @@ class Sweep:
         encodings = dict(zip(trials, per_trial, strict=True))
         facts = {"records_checksum": whole.checksum, "n_usable": whole.n_rows}
         facts["attempt"] = self._next_attempt(whole.checksum)
+        n_tasks, n_cores = whole.n_tasks(data.spark), data.spark.sparkContext.defaultParallelism
+        concurrent_fits = min(concurrent_fits, max(1, CACHED_TASKS_PER_CORE * n_cores // n_tasks))
         fits_per_trial = min(concurrent_fits, len(self.learners))
 
         def run_trial(seed: int) -> None:
@@ -94,7 +99,7 @@ class Sweep:
                 after_trial(seed)
 
         # Files that are read in enough splits need not be dealt out again for every trial.
-        n_splits = max(whole.n_tasks(data.spark), data.spark.sparkContext.defaultParallelism)
+        n_splits = max(n_tasks, n_cores)
         with (
             default_settings(data.spark, WIDE_ROW_SETTINGS | {_MIN_SPLITS: str(n_splits)}),
             trial_records(data, whole, self.key, trials) as records,
