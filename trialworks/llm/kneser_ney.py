@@ -60,7 +60,7 @@ _WORD_COUNTS = "word counts"
 # In how many waves the longest n-grams, shorter ones and unigrams travel. Those of words are
 # nearly as many as the words, and all but the longest have five values. Patterns are fewer, but
 # travel when most notes are on the disk already.
-_WORD_WAVES, _PATTERN_WAVES = (2, 3, 1), (3, 2, 1)
+_WORD_WAVES, _PATTERN_WAVES = (2, 3, 2), (2, 2, 1)
 
 
 @dataclass(frozen=True)
