@@ -1,8 +1,11 @@
 """A sweep reads its records once, and still encodes each trial by its own train side."""
 
+import numpy as np
+import pytest
+from pyspark.ml import Model
 from pyspark.sql import functions as F
 
-from trialworks.learning.classifiers import decision_tree
+from trialworks.learning.classifiers import decision_tree, score_examples, standard_learners
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.sweep import Sweep
 from trialworks.learning.trials import trial_records
@@ -13,6 +16,19 @@ CLASSES = ("no", "yes")
 LABELS = "if(id % 7 > 3, 'yes', 'no') AS label"
 
 
+@pytest.fixture
+def noisy(spark):
+    records = spark.range(600, numPartitions=2).selectExpr(
+        "id",
+        "double(id % 13 - 6) AS x",
+        "if(id % 11 = 0, NULL, string(if(id < 40, id, id % 5))) AS host",
+        f"if({is_train('id', 1)}, 'usual', 'odd') AS constant_in_training",
+        "if((id % 13 > 8 OR id % 5 = 2) != (id % 17 = 0), 'yes', 'no') AS label",
+    )
+    names = tuple(records.columns[1:-1])
+    return LabelledRecords(records, RecordSchema(names, names[1:]), CLASSES)
+
+
 def dense_rows(examples):
     return [(row.features.toArray().tolist(), row.target) for row in examples.collect()]
 
@@ -50,3 +66,26 @@ def test_each_side_has_the_vectors_and_slot_kinds_of_its_trials_encoder(spark):
                 expected = encoding.encode(records.where(f"{split_name('id', seed)} = '{side}'"))
                 assert examples.schema == expected.schema
                 assert dense_rows(examples) == dense_rows(expected)
+
+
+def test_a_sweep_gives_mllibs_scores_without_transforming_vectors(noisy, tmp_path, monkeypatch):
+    transform, transformed = Model.transform, []
+
+    def note_vectors(model, rows):
+        transformed.append("features" in rows.columns)
+        return transform(model, rows)
+
+    monkeypatch.setattr(Model, "transform", note_vectors)
+    sweep = Sweep(noisy, "id", standard_learners(), [1], str(tmp_path / "runs"), True).run()
+    assert not any(transformed)
+    _, encoding = noisy.learn_encodings([is_train("id", 1)])
+    sides = noisy.records.selectExpr("*", f"{split_name('id', 1)} AS split")
+    examples, stored = encoding.encode(sides, ["split"]), sweep.scores().toPandas()
+    exact = ["split", "label", "raw_score", "prediction"]
+    for name, learner in standard_learners().items():
+        model = learner.fit(examples.where("split = 'train'"))
+        expected = score_examples(model, examples, ["split"]).toPandas().sort_values(exact)
+        own = stored[stored.model == name]
+        found = own.loc[own.index.repeat(own.n_rows)].sort_values(exact)
+        assert found[exact].values.tolist() == expected[exact].values.tolist()
+        assert np.allclose(found.probability, expected.probability, rtol=0, atol=1e-15)

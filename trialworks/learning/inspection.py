@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.ml.linalg import SparseVector, Vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from trialworks.learning.holdout import HoldoutRun
 from trialworks.operators.slots import FeatureLayout
@@ -80,14 +80,19 @@ def convergence_table(spark: SparkSession, run: HoldoutRun) -> DataFrame:
     )
 
 
+def saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, Row]:
+    """A tree's nodes as MLlib saves them, by their ids. The root has id 0."""
+    folder = new_work_folder(spark, "tree")
+    model.save(folder)
+    rows = collect_bounded(spark.read.parquet(f"{folder}/data"), model.numNodes, "tree nodes")
+    return {row.id: row for row in rows}
+
+
 def tree_nodes(spark: SparkSession, pipeline: PipelineModel) -> list[TreeNode]:
     """The nodes of a fitted tree. PySpark shows them only in the table of a saved model."""
     encoder, model = pipeline.stages
     layout = encoder.layout()
-    folder = new_work_folder(spark, "tree")
-    model.save(folder)
-    rows = collect_bounded(spark.read.parquet(f"{folder}/data"), model.numNodes, "tree nodes")
-    saved = {row.id: row for row in rows}
+    saved = saved_nodes(spark, model)
 
     def walk(saved_id: int, number: int) -> Iterator[TreeNode]:
         row = saved[saved_id]

@@ -5,17 +5,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from trialworks.functions.sql import literal, named
 from trialworks.learning.classifiers import score_examples, settings_of, timed
+from trialworks.learning.column_models import Scorer, Tree, logistic_scorer, tree_scorer
 from trialworks.learning.data import Encoding, LabelledRecords
 from trialworks.learning.inspection import model_figures
 from trialworks.learning.trials import TrialRecords, trial_records
+from trialworks.operators.slots import FeatureLayout
 from trialworks.operators.splits import is_train
 from trialworks.session import WIDE_ROW_SETTINGS, cached, default_settings, map_concurrently
 from trialworks.sources.folders import child_names, publishing, write_small_file
@@ -42,6 +44,17 @@ SCORE_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class _Trial:
+    """One split, its encoded ``sides``, and the ``facts`` that all its runs share."""
+
+    seed: int
+    records: TrialRecords
+    layout: FeatureLayout
+    sides: Mapping[str, DataFrame]
+    facts: dict
+
+
 @dataclass(frozen=True)
 class Sweep:
     """An experiment on labelled records, split by their ``key``, whose runs are kept at ``path``.
@@ -146,25 +159,40 @@ class Sweep:
         with cached(sides[TRAIN]) as examples:
             n_train, encode_sec = timed(examples.count)
             shared = facts | {"n_test": facts["n_usable"] - n_train, "encode_sec": encode_sec}
-            map_concurrently(
-                self.data.spark,
-                lambda name: self._run_learner(seed, name, sides, shared),
-                names,
-                n_threads,
+            trial = _Trial(seed, records, encoding.encoder.layout(), sides, shared)
+            self._run_learners(trial, names, n_threads)
+
+    def _run_learners(self, trial: _Trial, names: Sequence[str], n_threads: int) -> None:
+        map_concurrently(self.data.spark, partial(self._run_learner, trial), names, n_threads)
+
+    def _run_learner(self, trial: _Trial, name: str) -> None:
+        model, fit_sec = timed(self.learners[name].copy().fit, trial.sides[TRAIN])
+        figures = {"fit_sec": fit_sec} | model_figures(model)
+        if isinstance(model, LogisticRegressionModel):
+            figures["n_nonzero"] = int(model.coefficients.numNonzeros())
+        if scorer := self._scorer(model, trial.layout):
+            scores = trial.records.scores(trial.seed, self.sides, trial.layout, scorer)
+        else:
+            by_side = (
+                score_examples(model, trial.sides[side], [f"'{side}' AS split"])
+                for side in self.sides
             )
+            scores = reduce(DataFrame.union, by_side)
+        self._store(trial, name, figures, scores)
 
-    def _run_learner(self, seed: int, name: str, sides: dict[str, DataFrame], facts: dict) -> None:
-        learner = self.learners[name].copy()
-        model, fit_sec = timed(learner.fit, sides[TRAIN])
-        run = {"trial": seed, "model": name, "settings": settings_of(learner), "fit_sec": fit_sec}
-        run |= facts | model_figures(model)
+    def _scorer(self, model: Transformer, layout: FeatureLayout) -> Scorer | None:
+        """None for a model that needs feature vectors."""
         if isinstance(model, LogisticRegressionModel):
-            run["n_nonzero"] = int(model.coefficients.numNonzeros())
-        keep = [f"{seed}L AS trial", f"{literal(name)} AS model"]
-        by_side = (
-            score_examples(model, sides[side], [*keep, f"'{side}' AS split"]) for side in self.sides
-        )
-        scores = reduce(DataFrame.union, by_side)
+            return logistic_scorer(model, layout)
+        if isinstance(model, DecisionTreeClassificationModel):
+            return tree_scorer(Tree.of(self.data.spark, model), layout)
+        return None
+
+    def _store(self, trial: _Trial, name: str, figures: dict, scores: DataFrame) -> None:
+        seed = trial.seed
+        run = {"trial": seed, "model": name, "settings": settings_of(self.learners[name])}
+        run |= trial.facts | figures
+        scores = scores.selectExpr(f"{seed}L AS trial", f"{literal(name)} AS model", "*")
         with publishing(self.data.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
             accuracies, run["score_sec"] = timed(self._assess, scores, staging)
             write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))

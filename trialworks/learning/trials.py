@@ -3,11 +3,12 @@
 Scanning, checking and indexing a record costs far more than numbering its slots. So the records
 are kept as compressed blocks, indexed by the levels of all of them, in their own partitions and
 order. A trial only translates those indexes into the ones that its train side has taught it.
+Only fitting needs feature vectors; the standard classifiers score the blocks as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from trialworks.functions.sql import named, position_in, quoted
+from trialworks.learning.column_models import Scorer
 from trialworks.learning.data import Encoding, LabelledRecords
 from trialworks.learning.features import TARGET
 from trialworks.operators.slots import FeatureLayout
 from trialworks.operators.splits import TRAIN_SHARE, is_train
 from trialworks.schema import LABEL
 from trialworks.session import cached
-from trialworks.vocabulary import SPLITS, TRAIN
+from trialworks.vocabulary import SPLITS, TEST, TRAIN
 
 
 @dataclass(frozen=True)
@@ -39,27 +41,40 @@ class TrialRecords:
     def sides(self, seed: int, encoding: Encoding) -> dict[str, DataFrame]:
         """Each side of a trial, with the rows that ``encoding.encode`` would give for it."""
         layout, schema = encoding.encoder.layout(), encoding.encode(self.records).schema
-        return {side: self._examples(seed, side == TRAIN, layout, schema) for side in SPLITS}
+        return {side: self._examples(seed, side, layout, schema) for side in SPLITS}
+
+    def scores(
+        self, seed: int, sides: Sequence[str], layout: FeatureLayout, scorer: Scorer
+    ) -> DataFrame:
+        """The ``split`` of each record on those sides, and what ``score_examples`` gives for it."""
+        read = self._reader(seed, sides, layout)
+        schema = "in_train boolean, label int, raw_score double, probability double"
+        names = StructType.fromDDL(schema).names
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns, target, in_train in read(batches):
+                yield pa.record_batch([in_train, target, *scorer(columns)], names)
+
+        return self.blocks.mapInArrow(score, schema).selectExpr(
+            f"if(in_train, '{TRAIN}', '{TEST}') AS split",
+            *names[1:],
+            "int(probability > 0.5D) AS prediction",
+        )
 
     def _examples(
-        self, seed: int, in_train: bool, layout: FeatureLayout, schema: StructType
+        self, seed: int, side: str, layout: FeatureLayout, schema: StructType
     ) -> DataFrame:
-        flag, names, vector_type = _flag(seed), schema.names, to_arrow_type(VectorUDT.sqlType())
+        names, vector_type = schema.names, to_arrow_type(VectorUDT.sqlType())
         offsets, width = np.array([*layout.offsets.values()], np.int32), layout.width
-        symbolic = [
-            (at, self._translation(name, layout), name in layout.one_hot)
-            for at, name in enumerate(layout.offsets)
-            if name in layout.schema.symbolic
-        ]
+        one_hot = [at for at, name in enumerate(layout.offsets) if name in layout.one_hot]
+        read = self._reader(seed, [side], layout)
 
         def vectors(columns: list[np.ndarray]) -> pa.StructArray:
             n_rows = len(columns[0])
             slots = np.tile(offsets, (n_rows, 1))
-            for at, translation, is_one_hot in symbolic:
-                columns[at] = translation[columns[at]]
-                if is_one_hot:
-                    slots[:, at] += columns[at]
-                    columns[at] = np.ones(n_rows)
+            for at in one_hot:
+                slots[:, at] += columns[at]
+                columns[at] = np.ones(n_rows)
             values = np.array(columns, np.float64).T.ravel()
             filled = np.flatnonzero(values != 0)
             borders = np.searchsorted(filled, np.arange(n_rows + 1) * len(offsets)).astype(np.int32)
@@ -71,15 +86,34 @@ class TrialRecords:
             return pa.StructArray.from_arrays([sparse_kind, size, *lists], fields=[*vector_type])
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns, target, _ in read(batches):
+                yield pa.record_batch([vectors(columns), target], names)
+
+        return self.blocks.mapInArrow(encode, schema)
+
+    def _reader(self, seed: int, sides: Sequence[str], layout: FeatureLayout) -> Callable:
+        """Gives block by block the attributes as that layout indexes them, target and flag."""
+        flag, n_attributes = _flag(seed), len(layout.offsets)
+        with_train, with_test = TRAIN in sides, TEST in sides
+        translations = {
+            at: self._translation(name, layout)
+            for at, name in enumerate(layout.offsets)
+            if name in layout.schema.symbolic
+        }
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             options = pa.ipc.IpcReadOptions(use_threads=False)
             for block in (block for batch in batches for block in batch["block"]):
                 rows = pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
-                chosen = np.flatnonzero(rows[flag].to_numpy(zero_copy_only=False) == in_train)
-                *attributes, target = rows.columns[: len(offsets) + 1]
-                features = vectors([column.to_numpy().take(chosen) for column in attributes])
-                yield pa.record_batch([features, target.take(chosen)], names)
-
-        return self.blocks.mapInArrow(encode, schema)
+                in_train = rows[flag].to_numpy(zero_copy_only=False)
+                chosen = np.flatnonzero(np.where(in_train, with_train, with_test))
+                *attributes, target = rows.columns[: n_attributes + 1]
+                columns = [column.to_numpy().take(chosen) for column in attributes]
+                for at, translation in translations.items():
+                    columns[at] = translation[columns[at]]
+                yield columns, target.take(chosen), in_train.take(chosen)
+
+        return read
 
     def _translation(self, name: str, layout: FeatureLayout) -> np.ndarray:
         """For each index of an attribute in the blocks, the one in that layout."""
