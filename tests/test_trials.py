@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml import Model
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
 from trialworks.learning.classifiers import decision_tree, score_examples, standard_learners
 from trialworks.learning.data import LabelledRecords
+from trialworks.learning.selection import search_depth
 from trialworks.learning.sweep import Sweep
 from trialworks.learning.trials import trial_records
 from trialworks.operators.splits import is_train, split_name
@@ -89,3 +92,19 @@ def test_a_sweep_gives_mllibs_scores_without_transforming_vectors(noisy, tmp_pat
         found = own.loc[own.index.repeat(own.n_rows)].sort_values(exact)
         assert found[exact].values.tolist() == expected[exact].values.tolist()
         assert np.allclose(found.probability, expected.probability, rtol=0, atol=1e-15)
+
+
+def test_a_depth_search_grows_the_levels_that_its_trees_share_once(noisy, tmp_path, monkeypatch):
+    fit, depths, fitted = DecisionTreeClassifier.fit, [0, 1, 2, 3, 4, 6, 10], []
+
+    def note_depth(learner, examples):
+        fitted.append(learner.getMaxDepth())
+        return fit(learner, examples)
+
+    learners = {str(depth): decision_tree(depth) for depth in depths}
+    singly = Sweep(noisy, "id", learners, [1], str(tmp_path / "runs")).run(concurrent_fits=4).runs()
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", note_depth)
+    figures = ["tree_depth", "num_nodes", "train_accuracy", "test_accuracy"]
+    found = search_depth(noisy, "id", depths, [1]).selectExpr("string(max_depth)", *figures)
+    assert_rows(found, singly.select("model", *figures).collect())
+    assert fitted == [10]

@@ -46,6 +46,17 @@ class Tree:
     def nodes(self) -> list[Tree]:
         return [self, *(node for child in self.children for node in child.nodes())]
 
+    def top(self, max_depth: int) -> Tree:
+        """The tree that the same fit gives under a lower depth limit.
+
+        No split depends on those below it. As in MLlib, two leaves of the same class become one.
+        """
+        children = [child.top(max_depth - 1) for child in self.children] if max_depth else []
+        classes = {np.argmax(child.counts) for child in children}
+        if len(classes) > 1 or any(child.children for child in children):
+            return Tree(self.counts, self.split, children)
+        return Tree(self.counts)
+
 
 def tree_scorer(tree: Tree, layout: FeatureLayout) -> Scorer:
     """Each test asks whether an attribute lies in a range. A leaf leads to itself."""

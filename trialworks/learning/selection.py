@@ -17,7 +17,7 @@ from trialworks.learning.classifiers import decision_tree, logistic_regression,
 from trialworks.learning.components import logistic_on_components
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.holdout import fit_and_assess
-from trialworks.learning.sweep import UNTIMED_FITS, Sweep
+from trialworks.learning.sweep import UNTIMED_FITS, DepthSweep, Sweep
 from trialworks.operators.roc import roc_auc
 from trialworks.operators.significance import clear_winner, t_test
 from trialworks.operators.splits import TRAIN_SHARE, is_train
@@ -57,7 +57,8 @@ def search_depth(
 ) -> DataFrame:
     """Mark the depth limit with the best mean test accuracy; of equally good ones, the smaller."""
     learners = {str(depth): decision_tree(depth) for depth in depths}
-    sweep = _new_sweep(data, key, learners, seeds).run(concurrent_fits=UNTIMED_FITS)
+    sweep = DepthSweep(data, key, learners, seeds, new_work_folder(data.spark, "sweep"))
+    sweep.run(concurrent_fits=UNTIMED_FITS)
     runs = sweep.runs().selectExpr(
         "int(model) AS max_depth",
         "trial",

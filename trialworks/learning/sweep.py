@@ -104,7 +104,7 @@ class Sweep:
         facts["attempt"] = self._next_attempt(whole.checksum)
         n_tasks, n_cores = whole.n_tasks(data.spark), data.spark.sparkContext.defaultParallelism
         concurrent_fits = min(concurrent_fits, max(1, CACHED_TASKS_PER_CORE * n_cores // n_tasks))
-        fits_per_trial = min(concurrent_fits, len(self.learners))
+        fits_per_trial = min(concurrent_fits, self._n_fits_per_trial())
 
         def run_trial(seed: int) -> None:
             self._run_trial(records, seed, encodings[seed], trials[seed], facts, fits_per_trial)
@@ -162,6 +162,9 @@ class Sweep:
             trial = _Trial(seed, records, encoding.encoder.layout(), sides, shared)
             self._run_learners(trial, names, n_threads)
 
+    def _n_fits_per_trial(self) -> int:
+        return len(self.learners)
+
     def _run_learners(self, trial: _Trial, names: Sequence[str], n_threads: int) -> None:
         map_concurrently(self.data.spark, partial(self._run_learner, trial), names, n_threads)
 
@@ -210,5 +213,28 @@ class Sweep:
         return counts.selectExpr(*accuracies).first().asDict()
 
 
+class DepthSweep(Sweep):
+    """A sweep of decision trees that differ only in their depth limit.
+
+    They have their upper levels in common, so a trial grows those once, in one fit to the greatest
+    depth. Each tree is scored and stored as its own run, with the seconds of that fit.
+    """
+
+    def _n_fits_per_trial(self) -> int:
+        return 1
+
+    def _run_learners(self, trial: _Trial, names: Sequence[str], n_threads: int) -> None:
+        limits = {name: self.learners[name].getMaxDepth() for name in names}
+        learner = self.learners[max(limits, key=limits.get)].copy()
+        model, fit_sec = timed(learner.fit, trial.sides[TRAIN])
+        deepest = Tree.of(self.data.spark, model)
+        for name, limit in limits.items():
+            tree = deepest.top(limit)
+            figures = {"fit_sec": fit_sec, "tree_depth": tree.depth, "num_nodes": len(tree.nodes())}
+            scorer = tree_scorer(tree, trial.layout)
+            scores = trial.records.scores(trial.seed, self.sides, trial.layout, scorer)
+            self._store(trial, name, figures, scores)
+
+
 def _run_folder(seed: int, name: str) -> str:
     return f"run_{seed}_{name}"
