@@ -4,12 +4,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 from trialworks.llm import byte_planes, pooling, shorthand
 from trialworks.llm.kneser_ney import fit_kneser_ney
 from trialworks.llm.quality import assess_quality
+from trialworks.llm.reprints import marked_texts
 from trialworks.sources.tables import materialize_bucketed
 
 
@@ -36,6 +38,31 @@ def test_verdicts_do_not_depend_on_blocks_shards_or_waves(spark, monkeypatch):
     assert_rows(assess_quality(corpus)[1], expected)
 
 
+def test_a_block_makes_its_keys_once_if_its_language_fits_a_wave(spark, monkeypatch):
+    n_offers = spark.sparkContext.accumulator(0)
+
+    def offer(block):
+        n_offers.add(1)
+        return block.vocabulary, [np.bincount(block.word_ids)]
+
+    monkeypatch.setattr(pooling, "MIN_WORDS_PER_WAVE", 1)
+    rows = documents(spark, [(n, "one two two") for n in range(3)])
+    corpus = pooling.Corpus.of(marked_texts(rows, F.col("doc_id").cast("int")))
+    counted = corpus.with_sums("counts", offer, pooling.WORDS, corpus.n_entries, 3)
+    assert len(counted.topics["counts"]) == n_offers.value == 3
+
+
+def test_a_dominant_language_is_divided_among_waves_in_the_order_of_its_keys():
+    n_keys = np.array([5, 0, 80, 14, 1]) * pooling.WORDS_PER_SHARD
+    waves = pooling._waves(n_keys, 4)
+    for wave in waves:
+        sizes = [n_keys[at] * len(share.shards) / share.n_shards for at, share in wave.items()]
+        assert sum(sizes) <= n_keys.sum() / 4
+    for language in np.flatnonzero(n_keys):
+        shares = sorted((one[language] for one in waves if language in one), key=lambda s: s.first)
+        assert [shard for share in shares for shard in share.shards] == [*range(shares[0].n_shards)]
+
+
 def test_counting_leaves_less_in_shuffle_files_than_there_is_text(spark):
     texts = [prose(seed, 2_000, n_kinds=5_000) for seed in range(100)]
     earlier = shuffle_files(spark)

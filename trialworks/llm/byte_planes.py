@@ -52,7 +52,7 @@ def packed_parts(rows: Rows, spans: Iterable[tuple[int, int]]) -> Iterator[bytes
     for plane, source in zip(planes, sources, strict=True):
         plane[:] = source
     for first, last in spans:
-        body = codec.compress(planes[:, first:last].tobytes(), asbytes=True)
+        body = codec.compress(planes[:, first:last].ravel(), asbytes=True)
         yield (last - first).to_bytes(_LENGTH_BYTES) + bytes(layout) + body
 
 
@@ -86,10 +86,11 @@ def packed_flagged(rows: Rows) -> bytes:
 
 
 def unpacked_flagged(*parts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers as longs, and the flags."""
+    """The numbers, in a signed type with room to add up sixteen of them, and the flags."""
     (heads,), long_rows = itertools.starmap(unpacked, zip(*map(unbundled, parts), strict=True))
-    numbers, long = np.zeros((len(long_rows), len(heads)), np.int64), heads >> 1 == _LONG
-    numbers[0], long = heads >> 1, np.flatnonzero(long)
+    most = max(max(int(row.max(initial=0)), -int(row.min(initial=0))) for row in long_rows)
+    numbers = np.zeros((len(long_rows), len(heads)), np.int32 if most < 1 << 27 else np.int64)
+    numbers[0], long = heads >> 1, np.flatnonzero(heads >= 2 * _LONG)
     for row, values in zip(numbers, long_rows, strict=True):
         row[long] = values
     return numbers, (heads & 1).view(bool)
@@ -115,8 +116,9 @@ def _rows_of(planes: np.ndarray, layout: bytes) -> Iterator[np.ndarray]:
     unread = iter(planes)
     for kind in layout:
         is_signed, width = divmod(kind, _SIGNED)
-        row = np.zeros(planes.shape[1], np.min_scalar_type((1 << 8 * width) - 1))
-        for at in range(width):
+        lowest = next(unread) if width else np.zeros(planes.shape[1], np.uint8)
+        row = lowest.astype(np.min_scalar_type((1 << 8 * width) - 1))
+        for at in range(1, width):
             row.view(np.uint8)[at :: row.itemsize] = next(unread)
         yield (row >> 1 ^ -(row & 1)).view(f"i{row.itemsize}") if is_signed else row
 

@@ -57,10 +57,10 @@ _KEY_BITS = 64
 _WORDS_AT_ONCE = 1 << 13
 _VALUES = ("n", "total", "n1", "n2", "n3")
 _WORD_COUNTS = "word counts"
-# In how many waves the longest n-grams, shorter ones and unigrams travel. Those of words are
+# How many times a wave fits into the longest n-grams, shorter ones and unigrams. Those of words are
 # nearly as many as the words, and all but the longest have five values. Patterns are fewer, but
 # travel when most notes are on the disk already.
-_WORD_WAVES, _PATTERN_WAVES = (2, 3, 2), (2, 2, 1)
+_WORD_WAVES, _PATTERN_WAVES = (2, 3, 1.5), (2, 2, 1)
 
 
 @dataclass(frozen=True)
@@ -102,14 +102,16 @@ class Smoothing:
         topics, n_words = _topics(len(self.discounts), self.common), len(block.word_ids)
         place, before = _places(block.lengths), _predecessors(block.lengths)
         firsts, places = _ngram_places(block, self.common, len(topics))
-        by_order = [*zip((_values(block, topic)[0] for topic in topics), places, strict=True)]
+        # With its values side by side, an n-gram takes one read from memory instead of five.
+        tables = [narrowed(_values(block, topic)[0].T) for topic in topics]
+        by_order = [*zip(tables, places, strict=True)]
         is_first, found = np.zeros(len(before), bool), np.empty(len(firsts))
         is_first[firsts] = True
         due = np.flatnonzero(is_first[:n_words])
         for at in np.split(due, range(_WORDS_AT_ONCE, len(due), _WORDS_AT_ONCE)):
-            counts = [values[0].take(of.take(at)) for values, of in by_order]
+            counts = [table.take(of.take(at), 0)[:, 0].astype(np.int64) for table, of in by_order]
             contexts, earlier = [self.unigrams[:, block.language]], before.take(at)
-            contexts += [values[1:].take(of.take(earlier), axis=1) for values, of in by_order[:-1]]
+            contexts += [table.take(of.take(earlier), 0).T[1:] for table, of in by_order[:-1]]
             smoothed = self._smoothed(block.language, place.take(at), counts, contexts, True)
             found[places[-1].take(at)] = smoothed
         return found.take(places[-1][:n_words])
@@ -150,7 +152,7 @@ class Smoothing:
         left_out = (counts[-1] > 0) & leave_one_out
         for back in reversed(range(len(counts))):
             discounts, row = self.discounts[back].ravel(), 4 * language_of
-            counted, (total, *kinds) = counts[back], contexts[back].astype(np.int64, copy=False)
+            counted, (total, *kinds) = counts[back], np.ascontiguousarray(contexts[back], np.int64)
             n, total = counted - left_out, total - left_out
             discount = discounts.take(row + np.minimum(n, 3))
             freed = sum(discounts[row + at] * kind for at, kind in enumerate(kinds, start=1))
@@ -258,8 +260,8 @@ def fit_kneser_ney(
     corpus = with_originals(Corpus.of(texts, keep))
     # The largest shuffles come first, while few notes take up the disk.
     corpus = _with_ngram_counts(corpus, order, None, _WORD_WAVES)
-    needs = [*WORDS, ORIGINALS]
-    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, needs, corpus.n_entries)
+    needs, n_waves = [*WORDS, ORIGINALS], _WORD_WAVES[-1]
+    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, needs, corpus.n_entries, n_waves)
     common, rare_totals = _common_words(corpus, settings.pattern_words)
     corpus = _with_ngram_counts(corpus, order, common, _PATTERN_WAVES)
     scorer = Scorer(_estimate(corpus, order, None), _estimate(corpus, order, common), rare_totals)
@@ -293,7 +295,7 @@ def _common_words(corpus: Corpus, limit: int) -> tuple[SortedHashArray, np.ndarr
 
 
 def _with_ngram_counts(
-    corpus: Corpus, order: int, common: SortedHashArray | None, waves: tuple[int, int, int]
+    corpus: Corpus, order: int, common: SortedHashArray | None, waves: tuple[float, float, float]
 ) -> Corpus:
     topics, (longest_waves, shorter_waves, unigram_waves) = _topics(order, common), waves
 
@@ -354,7 +356,7 @@ def _values(block: Block, topic: str) -> tuple[np.ndarray, np.ndarray]:
 def _held_counts(block: Block, topic: str) -> np.ndarray:
     """The first of the ``_values``, or zero for a key that another block holds."""
     sums, is_held = block.sums(topic)
-    return sums[:4].sum(axis=0) * is_held
+    return sums[:4].sum(axis=0, dtype=sums.dtype) * is_held
 
 
 def _estimate(corpus: Corpus, order: int, common: SortedHashArray | None) -> Smoothing:
@@ -367,7 +369,7 @@ def _held(block: Block, topic: str, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     """Of the keys that a block has offered, those that it holds, and their values."""
     values, is_held = _values(block, topic)
     at = np.flatnonzero(is_held)
-    return keys[first_occurrences(keys)[at]], values.take(at, axis=1)
+    return keys[first_occurrences(keys)[at]], values.take(at, axis=1).astype(np.int64)
 
 
 def _tokens(

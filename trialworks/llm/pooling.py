@@ -5,11 +5,16 @@ A *block* holds a few megabytes of text of one language. It offers each of its k
 both counts the keys and looks them up, and no key is hot. Three things keep the disk small. Notes
 hold no keys, as a block can make them again. Blocks and notes are bucketed alike, so they meet
 without a shuffle. And keys travel in *waves*, whose shuffle files go as soon as the wave has ended.
+
+Only blocks of the same language pool their keys. A block makes all its keys again for each wave that
+it takes part in, so a wave holds whole languages as far as they fit.
 """
 
 from __future__ import annotations
 
+import gc
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -113,13 +118,13 @@ KeepRows = Callable[[pa.RecordBatch, Words], pa.RecordBatch]
 class Corpus:
     """The stored blocks by topic. Methods read only the topics that their function ``needs``.
 
-    ``n_words`` and ``n_entries`` sum the sizes of the blocks and of their vocabularies.
+    ``n_words`` and ``n_entries`` sum the sizes of the blocks and of their vocabularies, by language.
     """
 
     topics: Mapping[str, Sequence[DataFrame]]
     n_buckets: int
-    n_words: int
-    n_entries: int
+    n_words: np.ndarray
+    n_entries: np.ndarray
     shorthand: Broadcast
 
     @classmethod
@@ -140,14 +145,18 @@ class Corpus:
         )
         stored = materialize_bucketed(into_buckets(blocks, "block", n_buckets), "block", n_buckets)
         tables = {topic: [_as_topic(stored, topic, "0L", topic)] for topic in topics}
-        n_words, n_entries = stored.agg(F.sum("n_words"), F.sum("n_entries")).first()
-        return cls(tables, n_buckets, n_words or 0, n_entries or 0, shorthand)
+        by_language = stored.groupBy(F.col("block") % N_GROUPS).sum("n_words", "n_entries")
+        totals = np.zeros((2, N_GROUPS), np.int64)
+        for language, *sums in by_language.collect():
+            totals[:, language] = sums
+        return cls(tables, n_buckets, *totals, shorthand)
 
     def map(
         self,
         work: Callable[[Block], pa.RecordBatch],
         schema: StructType | str,
         needs: Sequence[str],
+        languages: Sequence[int] | None = None,
     ) -> DataFrame:
         shorthand = self.shorthand
 
@@ -158,6 +167,8 @@ class Corpus:
             return pa.table(work(Block(parts["number"][0], topics, shorthand.value)))
 
         parts = reduce(DataFrame.union, (table for name in needs for table in self.topics[name]))
+        if languages is not None:
+            parts = parts.where((F.col("number") % N_GROUPS).isin(*languages))
         return parts.groupBy("number").applyInArrow(on_block, schema)
 
     def with_note(self, topic: str, work: Callable[[Block], Rows], needs: Sequence[str]) -> Corpus:
@@ -169,11 +180,11 @@ class Corpus:
         return replace(self, topics={**self.topics, topic: [_as_topic(stored, topic)]})
 
     def with_sums(
-        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: int, n_waves: int = 1
+        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: np.ndarray, n_waves: float = 1
     ) -> Corpus:
-        """Note each row's sums over all blocks, for a block's different keys in rising order.
+        """Note each row's sums over the language, for a block's different keys in rising order.
 
-        Just one of the blocks that offered a key *holds* it. All offer ``n_keys`` keys at most.
+        Just one of the blocks that offered a key *holds* it. A language offers ``n_keys`` at most.
         """
         pool = _Pool(_summed, _sums_for, packed_flagged)
         return self._pooled(topic, offer, needs, n_keys, n_waves, pool)
@@ -184,20 +195,24 @@ class Corpus:
         return self._pooled(topic, offer, needs, self.n_words, n_waves, pool)
 
     def _pooled(
-        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: int, n_waves: int, pool: _Pool
+        self,
+        topic: str,
+        offer: Offer,
+        needs: Sequence[str],
+        n_keys: np.ndarray,
+        n_waves: float,
+        pool: _Pool,
     ) -> Corpus:
-        n_waves = min(n_waves, 1 + self.n_words // MIN_WORDS_PER_WAVE)
-        per_wave = 1 + n_keys // (n_waves * WORDS_PER_SHARD)
-        n_shards = n_waves * per_wave
-
-        def wave(shards: range) -> DataFrame:
-            offers = self.map(
-                lambda block: _offers(block.number, *offer(block), pool.merge, shards, n_shards),
-                _PARCELS,
-                needs,
-            )
+        n_waves = min(n_waves, 1 + int(self.n_words.sum()) // MIN_WORDS_PER_WAVE)
+
+        def wave(shares: Mapping[int, _Share]) -> DataFrame:
+            def offered(block: Block) -> pa.RecordBatch:
+                return _offers(block.number, *offer(block), pool.merge, shares[block.language])
+
+            n_shards = sum(len(share.shards) for share in shares.values()) or 1
             answers = (
-                offers.repartitionById(min(per_wave, 2 * self.n_buckets), F.expr("int(shard)"))
+                self.map(offered, _PARCELS, needs, [*shares])
+                .repartitionById(min(n_shards, 2 * self.n_buckets), F.expr("int(shard)"))
                 .sortWithinPartitions("shard", "block")
                 .mapInArrow(lambda batches: _tidily(_answers(batches, pool.answer)), _PARCELS)
             )
@@ -208,8 +223,16 @@ class Corpus:
             )
             return _as_topic(materialize_bucketed(notes, "block", self.n_buckets), topic)
 
-        waves = [wave(range(first, first + per_wave)) for first in range(0, n_shards, per_wave)]
-        return replace(self, topics={**self.topics, topic: waves})
+        return replace(self, topics={**self.topics, topic: [*map(wave, _waves(n_keys, n_waves))]})
+
+
+@dataclass(frozen=True)
+class _Share:
+    """Those of a language's ``n_shards`` that a wave holds, which it numbers from ``first``."""
+
+    shards: range
+    n_shards: int
+    first: int
 
 
 @dataclass(frozen=True)
@@ -270,9 +293,12 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return np.empty(0, np.int64), is_first
     low_bits, least = np.uint64((1 << len(keys).bit_length()) - 1), keys.min()
-    order = keys - least
-    order <<= 64 - int(keys.max() - least | 1).bit_length()
-    order &= ~low_bits
+    if unused_bits := 64 - int(keys.max() - least | 1).bit_length():
+        order = keys - least
+        order <<= unused_bits
+        order &= ~low_bits
+    else:
+        order = keys & ~low_bits
     spare = np.arange(len(keys), dtype=np.uint64)
     order |= spare
     order.sort()
@@ -322,8 +348,15 @@ def _flags(raised: np.ndarray, size: int) -> np.ndarray:
 
 
 def _tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A Python worker outlives its task, and would keep all the memory that this has freed."""
+    """A Python worker outlives its task, and would keep all the memory that this has freed.
+
+    It also collects garbage after each task, which takes longer than a short task does, unless the
+    objects of its libraries have been set aside.
+    """
     yield from batches
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -370,10 +403,35 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches([rows for _, rows in alike]).combine_chunks().to_batches()
 
 
+def _waves(n_keys: np.ndarray, n_waves: float) -> list[dict[int, _Share]]:
+    """Each wave's shares by language. No wave holds more than ``1 / n_waves`` of all keys."""
+    room = math.ceil(n_keys.sum() / n_waves)
+    waves, loads = [{}], [0.0]
+    for language in np.argsort(-n_keys, kind="stable")[: np.count_nonzero(n_keys)].tolist():
+        n_parts = math.ceil(n_keys[language] / room)
+        size = n_keys[language] / n_parts
+        per_part, at = 1 + int(size // WORDS_PER_SHARD), -1
+        for start in range(0, n_parts * per_part, per_part):
+            at = next((n for n in range(at + 1, len(waves)) if loads[n] + size <= room), len(waves))
+            if at == len(waves):
+                waves.append({})
+                loads.append(0.0)
+            waves[at][language] = _Share(range(start, start + per_part), n_parts * per_part, 0)
+            loads[at] += size
+    # A block puts its notes in order by these numbers, so they have to rise with its keys.
+    first = 0
+    for shares in waves:
+        for language, share in shares.items():
+            shares[language] = replace(share, first=first)
+            first += len(share.shards)
+    return waves
+
+
 def _offers(
-    block: int, keys: np.ndarray, rows: Rows, merge: Callable, shards: range, n_shards: int
+    block: int, keys: np.ndarray, rows: Rows, merge: Callable, share: _Share
 ) -> pa.RecordBatch:
     """A parcel's keys count from the start of its shard."""
+    shards, n_shards = share.shards, share.n_shards
     *lows, end = ((shard << 64) // n_shards for shard in (*shards, shards.stop))
     lows = np.array(lows, np.uint64)
     if len(shards) < n_shards:
@@ -386,7 +444,7 @@ def _offers(
     key_steps[firsts] = keys[firsts] - lows[filled]
     spans = [*zip(firsts.tolist(), lasts.tolist(), strict=True)]
     contents = map(bundled, packed_parts([key_steps], spans), packed_parts(rows, spans))
-    return _parcels((block, shards[at], data) for at, data in zip(filled, contents, strict=True))
+    return _parcels(zip(itertools.repeat(block), (share.first + filled).tolist(), contents))
 
 
 def _answers(batches: Iterator[pa.RecordBatch], answer: Callable) -> Iterator[pa.RecordBatch]:
