@@ -55,6 +55,17 @@ def test_auc_equals_the_share_of_won_pairs(rows, skewed):
     assert_rows(areas, [(g, area, 1 - area) for g, area in expected])
 
 
+@pytest.mark.parametrize("kept", ["g < 4", "g = 0 AND label = 1", "g < 0"])
+def test_auc_from_packed_scores_is_exactly_that_from_rows(rows, kept):
+    odd = "array(0D, -0D, double('NaN'), NULL, 1.7e308D, -1.7e308D, probability)[row_no % 7]"
+    scored = rows.where(kept).selectExpr("*", f"{odd} AS raw_score", "row_no % 5 AS n")
+    arguments = (scored.repartition(3), ["g"], roc.BY_BOTH_SCORES, "n")
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
+    with default_settings(rows.sparkSession, small_batches):
+        found = roc.roc_auc(*arguments, few_groups=True).collect()
+    assert sorted(found) == sorted(roc.roc_auc(*arguments).collect())
+
+
 def test_binned_auc_is_close_and_exact_for_small_groups(rows, skewed):
     for found in roc.binned_roc_auc(rows, ["g"]).collect():
         part = skewed[skewed.g == found.g]

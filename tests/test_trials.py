@@ -6,7 +6,8 @@ from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, write_text
+from trialworks.jobs.seed_sweep import follow_seed_sweep
 from trialworks.learning.classifiers import decision_tree, score_examples, standard_learners
 from trialworks.learning.data import LabelledRecords
 from trialworks.learning.selection import search_depth
@@ -94,6 +95,23 @@ def test_a_sweep_gives_mllibs_scores_without_transforming_vectors(noisy, tmp_pat
         assert np.allclose(found.probability, expected.probability, rtol=0, atol=1e-15)
 
 
+def test_a_followed_sweep_does_not_shuffle_a_row_per_score(spark, tmp_path, output):
+    n_lines, lines, context = 20_000, str(tmp_path / "lines.parquet"), spark.sparkContext
+    line = "concat_ws(',', id, if(id + id % 7 * 1000 > 12000, 'yes', 'no')) AS line"
+    spark.range(n_lines, numPartitions=2).selectExpr("id AS line_id", line).write.parquet(lines)
+    schema = write_text(tmp_path / "schema", ["x: continuous."])
+    context.setLocalProperty("spark.jobGroup.id", output)
+    try:
+        follow_seed_sweep(spark, lines, schema, output, n_trials=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(output))
+    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_lines / 10
+
+
 def test_a_depth_search_grows_the_levels_that_its_trees_share_once(noisy, tmp_path, monkeypatch):
     fit, depths, fitted = DecisionTreeClassifier.fit, [0, 1, 2, 3, 4, 6, 10], []
 

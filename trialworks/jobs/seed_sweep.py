@@ -107,7 +107,8 @@ def follow_seed_sweep(
 
 
 def _evaluate(sweep: Sweep) -> DataFrame:
-    sides = evaluate(sweep.scores(), [*_RUN, "split"], BY_BOTH_SCORES, weight="n_rows")
+    keys = [*_RUN, "split"]
+    sides = evaluate(sweep.scores(), keys, BY_BOTH_SCORES, weight="n_rows", few_groups=True)
     return local_table(sweep.data.spark, sorted(sides.collect()), sides.schema)
 
 

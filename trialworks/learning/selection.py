@@ -34,7 +34,7 @@ def search_penalty(
     learners = {str(at + 1): logistic_regression(penalty) for at, penalty in enumerate(penalties)}
     sweep = _new_sweep(data, key, learners, seeds, keep_scores=True, sides=[TEST])
     sweep.run(concurrent_fits=UNTIMED_FITS)
-    areas = roc_auc(sweep.scores(), ["trial", "model"], weight="n_rows")
+    areas = roc_auc(sweep.scores(), ["trial", "model"], weight="n_rows", few_groups=True)
     runs = (
         sweep.runs()
         .join(areas, ["trial", "model"], "left")

@@ -125,7 +125,7 @@ class Sweep:
         return self.data.spark.read.schema(RUN_COLUMNS).json(self._stored("run.json"))
 
     def scores(self) -> DataFrame:
-        """The ``SCORE_COLUMNS`` of every stored run: a row for all its records that score alike."""
+        """The ``SCORE_COLUMNS`` of every stored run: a row stands for ``n_rows`` equal scores."""
         return self.data.spark.read.schema(SCORE_COLUMNS).parquet(*self._stored("scores"))
 
     def _stored(self, part: str) -> list[str]:
@@ -174,14 +174,15 @@ class Sweep:
         if isinstance(model, LogisticRegressionModel):
             figures["n_nonzero"] = int(model.coefficients.numNonzeros())
         if scorer := self._scorer(model, trial.layout):
-            scores = trial.records.scores(trial.seed, self.sides, trial.layout, scorer)
+            counts = trial.records.score_counts(trial.seed, self.sides, trial.layout, scorer)
         else:
             by_side = (
                 score_examples(model, trial.sides[side], [f"'{side}' AS split"])
                 for side in self.sides
             )
             scores = reduce(DataFrame.union, by_side)
-        self._store(trial, name, figures, scores)
+            counts = scores.groupBy(scores.columns).agg(*named(n_rows="count(*)"))
+        self._store(trial, name, figures, counts)
 
     def _scorer(self, model: Transformer, layout: FeatureLayout) -> Scorer | None:
         """None for a model that needs feature vectors."""
@@ -191,20 +192,18 @@ class Sweep:
             return tree_scorer(Tree.of(self.data.spark, model), layout)
         return None
 
-    def _store(self, trial: _Trial, name: str, figures: dict, scores: DataFrame) -> None:
+    def _store(self, trial: _Trial, name: str, figures: dict, counts: DataFrame) -> None:
         seed = trial.seed
         run = {"trial": seed, "model": name, "settings": settings_of(self.learners[name])}
         run |= trial.facts | figures
-        scores = scores.selectExpr(f"{seed}L AS trial", f"{literal(name)} AS model", "*")
+        counts = counts.selectExpr(f"{seed}L AS trial", f"{literal(name)} AS model", "*")
         with publishing(self.data.spark, f"{self.path}/{_run_folder(seed, name)}") as staging:
-            accuracies, run["score_sec"] = timed(self._assess, scores, staging)
+            accuracies, run["score_sec"] = timed(self._assess, counts, staging)
             write_small_file(self.data.spark, f"{staging}/run.json", json.dumps(run | accuracies))
 
-    def _assess(self, scores: DataFrame, folder: str) -> dict[str, float | None]:
-        counts = scores.selectExpr("*", "1 AS n_rows")
+    def _assess(self, counts: DataFrame, folder: str) -> dict[str, float | None]:
         if self.keep_scores:
-            alike = scores.groupBy(scores.columns).agg(*named(n_rows="count(*)"))
-            counts = write_table(alike, f"{folder}/scores")
+            counts = write_table(counts, f"{folder}/scores")
         accuracies = [
             f"try_divide(sum(if(split = '{split}' AND label = prediction, n_rows, 0)),"
             f" sum(if(split = '{split}', n_rows, 0))) AS {split}_accuracy"
@@ -232,8 +231,8 @@ class DepthSweep(Sweep):
             tree = deepest.top(limit)
             figures = {"fit_sec": fit_sec, "tree_depth": tree.depth, "num_nodes": len(tree.nodes())}
             scorer = tree_scorer(tree, trial.layout)
-            scores = trial.records.scores(trial.seed, self.sides, trial.layout, scorer)
-            self._store(trial, name, figures, scores)
+            counts = trial.records.score_counts(trial.seed, self.sides, trial.layout, scorer)
+            self._store(trial, name, figures, counts)
 
 
 def _run_folder(seed: int, name: str) -> str:

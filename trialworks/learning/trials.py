@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from trialworks.schema import LABEL
 from trialworks.session import cached
 from trialworks.vocabulary import SPLITS, TEST, TRAIN
 
+# How many blocks, of 10,000 records by default, have their equal scores counted together.
+BLOCKS_PER_COUNT = 32
+
 
 @dataclass(frozen=True)
 class TrialRecords:
@@ -43,22 +47,32 @@ class TrialRecords:
         layout, schema = encoding.encoder.layout(), encoding.encode(self.records).schema
         return {side: self._examples(seed, side, layout, schema) for side in SPLITS}
 
-    def scores(
+    def score_counts(
         self, seed: int, sides: Sequence[str], layout: FeatureLayout, scorer: Scorer
     ) -> DataFrame:
-        """The ``split`` of each record on those sides, and what ``score_examples`` gives for it."""
+        """The ``split`` and what ``score_examples`` gives, for the records on those sides.
+
+        A row stands for ``n_rows`` records that score alike. Tasks count them without a shuffle.
+        """
         read = self._reader(seed, sides, layout)
-        schema = "in_train boolean, label int, raw_score double, probability double"
-        names = StructType.fromDDL(schema).names
+        schema = "in_train boolean, label int, raw_score double, probability double, n_rows long"
+        *names, count = StructType.fromDDL(schema).names
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns, target, in_train in read(batches):
                 yield pa.record_batch([in_train, target, *scorer(columns)], names)
 
-        return self.blocks.mapInArrow(score, schema).selectExpr(
+        def count_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batched(score(batches), BLOCKS_PER_COUNT):
+                alike = pa.Table.from_batches(some).group_by(names, use_threads=False)
+                counts = alike.aggregate([([], "count_all")])
+                yield from counts.rename_columns([*names, count]).to_batches()
+
+        return self.blocks.mapInArrow(count_alike, schema).selectExpr(
             f"if(in_train, '{TRAIN}', '{TEST}') AS split",
             *names[1:],
             "int(probability > 0.5D) AS prediction",
+            count,
         )
 
     def _examples(

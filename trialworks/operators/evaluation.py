@@ -17,10 +17,11 @@ def evaluate(
     keys: Sequence[str],
     scores: Mapping[str, str] = BY_PROBABILITY,
     weight: str = "1",
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group with accuracy, weighted figures and AUC; null where rows are lacking."""
     by_class = weighted_metrics(confusion_cells(scored, keys, all_groups=True, weight=weight), keys)
-    by_rank = roc_auc(scored, keys, scores, weight).select(*keys, *scores)
+    by_rank = roc_auc(scored, keys, scores, weight, few_groups).select(*keys, *scores)
     return merge_join(by_class, by_rank, keys, "left")
 
 

@@ -9,8 +9,11 @@ Group keys must not be null.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,10 @@ from trialworks.sources.tables import materialize
 BLOCK = "block"
 POSITIONS_PER_BLOCK = 1 << 14
 MAX_VALUE_BLOCKS = 1 << 15
+# How many Arrow batches, of 10,000 rows by default, a task holds to pack them into arrays.
+BATCHES_PER_PACKING = 32
 
+_CLASS_COUNTS = ("n_positive", "n_negative")
 _SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -140,6 +146,69 @@ def rank_statistics(
     return _merge_in_order(_merge_in_order(parts, [*keys, BLOCK], score), keys, BLOCK)
 
 
+def packed_rank_statistics(
+    rows: DataFrame, keys: Sequence[str], scores: Sequence[str], is_positive: str, weight: str = "1"
+) -> DataFrame:
+    """``n_positive``, ``n_negative`` and ``wins`` as above, per group and ``score_no``.
+
+    Scores are shuffled and sorted as arrays instead of row by row. That is faster for a few large
+    groups, and slower for many small ones. Weights must be whole numbers.
+    """
+    values = {f"_score{at}": f"double({score})" for at, score in enumerate(scores)}
+    counts = named(
+        n_positive=f"nvl(bigint(if({is_positive}, {weight}, 0)), 0L)",
+        n_negative=f"nvl(bigint(if(NOT ({is_positive}), {weight}, 0)), 0L)",
+    )
+    packed = _pack_by_block(rows.select(*keys, *named(**values), *counts), keys, list(values))
+    series = [*keys, "score_no"]
+    return _merge_in_order(_rank_packed(packed, [*series, BLOCK]), series, BLOCK)
+
+
+def _pack_by_block(rows: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
+    """Rows of a group, block and ``score_no``, with arrays of scores and of their class counts.
+
+    Ties are reduced before they are packed, so that a very common score doesn't swell its block.
+    """
+    borders, listed = _block_quantiles(rows, scores), ["_score", *_CLASS_COUNTS]
+    fields = {BLOCK: "0L", "_score": "array(0D)", **dict.fromkeys(_CLASS_COUNTS, "array(0L)")}
+    schema = rows.select(*keys, *named(**fields, score_no="0L")).schema
+
+    def grouped(table: pa.Table, by: list[str], function: str, names: Sequence[str]) -> pa.Table:
+        groups = table.group_by(by, use_threads=False)
+        return groups.aggregate([(name, function) for name in names]).rename_columns([*by, *names])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.Table.from_batches, batched(batches, BATCHES_PER_PACKING)):
+            for at, score in enumerate(scores):
+                ties = grouped(table, [*keys, score], "sum", _CLASS_COUNTS)
+                blocks = np.searchsorted(borders[at], ties[score].to_numpy())
+                blocked = ties.rename_columns([*keys, *listed]).append_column(BLOCK, [blocks])
+                arrays = grouped(blocked, [*keys, BLOCK], "list", listed)
+                yield from arrays.append_column("score_no", [np.full(len(arrays), at)]).to_batches()
+
+    return rows.mapInArrow(pack, schema)
+
+
+def _rank_packed(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The class counts and the ``wins`` among the packed scores that share the keys."""
+    schema = packed.select(*keys, *named(n_positive="0L", n_negative="0L", wins="0D")).schema
+
+    def rank(block: pa.Table) -> pa.Table:
+        scores, *counts = (
+            np.concatenate([chunk.flatten().to_numpy() for chunk in block[name].chunks])
+            for name in ("_score", *_CLASS_COUNTS)
+        )
+        order = np.argsort(scores)
+        ordered = scores[order]
+        ties = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        positives, negatives = (np.add.reduceat(own[order], ties) for own in counts)
+        wins = positives * (np.cumsum(negatives) - negatives / 2)
+        totals = [own.sum(keepdims=True) for own in (positives, negatives, wins)]
+        return pa.table([*(block[name][:1] for name in keys), *totals], schema.names)
+
+    return packed.groupBy(*keys).applyInArrow(rank, schema)
+
+
 def _block_quantiles(rows: DataFrame, values: Sequence[str]) -> list[list[float]]:
     """The different quantiles of each value that cut the rows into two blocks per task."""
     n_blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_VALUE_BLOCKS)
@@ -151,7 +220,8 @@ def _block_quantiles(rows: DataFrame, values: Sequence[str]) -> list[list[float]
 
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge consecutive parts: the positives of each also beat all negatives of lower parts."""
-    sums = {name: f"sum({name})" for name in ("n_positive", "n_negative", "n_neither", "tie_term")}
+    amounts = [name for name in (*_CLASS_COUNTS, "n_neither", "tie_term") if name in parts.columns]
+    sums = {name: f"sum({name})" for name in amounts}
     return (
         parts.selectExpr("*", f"sum(n_negative) {_over(keys, order, _EARLIER)} AS negatives_below")
         .groupBy(*keys)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from trialworks.functions.numbers import all_finite
 from trialworks.functions.sql import array, named
-from trialworks.operators.ordered import rank_statistics, with_running_totals, with_value_blocks
+from trialworks.operators.ordered import (
+    packed_rank_statistics,
+    rank_statistics,
+    with_running_totals,
+    with_value_blocks,
+)
 from trialworks.operators.sketches import group_quantiles
 from trialworks.vocabulary import SPLITS
 
@@ -27,21 +32,24 @@ def roc_auc(
     keys: Sequence[str],
     scores: Mapping[str, str] = BY_PROBABILITY,
     weight: str = "1",
+    few_groups: bool = False,
 ) -> DataFrame:
     """The exact AUC per group, null without both classes.
 
     ``scores`` maps output to input names, and a row stands for ``weight`` records.
+    ``few_groups`` gives the same areas, but is faster if the groups are few and large.
     """
-    stacked = rankable(scored, scores.values()).selectExpr(
-        "*", f"posexplode({array(scores.values())}) AS (score_no, _score)"
-    )
+    inputs = list(scores.values())
+    usable = rankable(scored, inputs)
+    if few_groups:
+        ranked = packed_rank_statistics(usable, keys, inputs, "label = 1", weight)
+    else:
+        stacked = usable.selectExpr("*", f"posexplode({array(inputs)}) AS (score_no, _score)")
+        ranked = rank_statistics(stacked, [*keys, "score_no"], "_score", "label = 1", weight)
     area = "try_divide(wins, double(n_positive) * n_negative)"
     areas = {name: f"max({area}) FILTER (WHERE score_no = {at})" for at, name in enumerate(scores)}
-    return (
-        rank_statistics(stacked, [*keys, "score_no"], "_score", "label = 1", weight)
-        .groupBy(*keys)
-        .agg(*named(n_positive="max(n_positive)", n_negative="max(n_negative)", **areas))
-    )
+    figures = named(n_positive="max(n_positive)", n_negative="max(n_negative)", **areas)
+    return ranked.groupBy(*keys).agg(*figures)
 
 
 def binned_roc_auc(scored: DataFrame, keys: Sequence[str], n_bins: int = 1000) -> DataFrame:
