@@ -112,6 +112,23 @@ def test_a_followed_sweep_does_not_shuffle_a_row_per_score(spark, tmp_path, outp
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_lines / 10
 
 
+def test_a_sweep_that_keeps_no_scores_passes_on_only_their_counts(noisy, tmp_path, monkeypatch):
+    assess, passed_on = Sweep._assess, []
+
+    def note_rows(sweep, counts, folder):
+        passed_on.append(counts.collect())
+        return assess(sweep, counts, folder)
+
+    arguments = (noisy, "id", standard_learners(), [1])
+    with_scores = Sweep(*arguments, str(tmp_path / "scored"), keep_scores=True).run().runs()
+    monkeypatch.setattr(Sweep, "_assess", note_rows)
+    without = Sweep(*arguments, str(tmp_path / "counted")).run().runs()
+    assert max(map(len, passed_on)) <= 8 * noisy.records.rdd.getNumPartitions()
+    assert [sum(row.n_rows for row in rows) for rows in passed_on] == [600, 600]
+    figures = ["model", "n_test", "train_accuracy", "test_accuracy"]
+    assert_rows(without.select(figures), with_scores.select(figures).collect())
+
+
 def test_a_depth_search_grows_the_levels_that_its_trees_share_once(noisy, tmp_path, monkeypatch):
     fit, depths, fitted = DecisionTreeClassifier.fit, [0, 1, 2, 3, 4, 6, 10], []
 

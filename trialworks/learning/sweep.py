@@ -19,7 +19,13 @@ from trialworks.learning.inspection import model_figures
 from trialworks.learning.trials import TrialRecords, trial_records
 from trialworks.operators.slots import FeatureLayout
 from trialworks.operators.splits import is_train
-from trialworks.session import WIDE_ROW_SETTINGS, cached, default_settings, map_concurrently
+from trialworks.session import (
+    COUNTING_SETTINGS,
+    WIDE_ROW_SETTINGS,
+    cached,
+    default_settings,
+    map_concurrently,
+)
 from trialworks.sources.folders import child_names, publishing, write_small_file
 from trialworks.sources.tables import write_table
 from trialworks.vocabulary import COEFFICIENTS, SPLITS, TRAIN
@@ -98,7 +104,8 @@ class Sweep:
         for seed, name in self.pending()[:max_runs]:
             trials.setdefault(seed, []).append(name)
         train_sides = [is_train(self.key, seed) for seed in trials]
-        whole, *per_trial = data.learn_encodings(train_sides, self.key)
+        with default_settings(data.spark, COUNTING_SETTINGS):
+            whole, *per_trial = data.learn_encodings(train_sides, self.key)
         encodings = dict(zip(trials, per_trial, strict=True))
         facts = {"records_checksum": whole.checksum, "n_usable": whole.n_rows}
         facts["attempt"] = self._next_attempt(whole.checksum)
@@ -174,7 +181,7 @@ class Sweep:
         if isinstance(model, LogisticRegressionModel):
             figures["n_nonzero"] = int(model.coefficients.numNonzeros())
         if scorer := self._scorer(model, trial.layout):
-            counts = trial.records.score_counts(trial.seed, self.sides, trial.layout, scorer)
+            counts = self._counts(trial, scorer)
         else:
             by_side = (
                 score_examples(model, trial.sides[side], [f"'{side}' AS split"])
@@ -192,6 +199,11 @@ class Sweep:
             return tree_scorer(Tree.of(self.data.spark, model), layout)
         return None
 
+    def _counts(self, trial: _Trial, scorer: Scorer) -> DataFrame:
+        """Every record is scored, but scores leave their task only if they are to be kept."""
+        count = trial.records.score_counts if self.keep_scores else trial.records.prediction_counts
+        return count(trial.seed, self.sides, trial.layout, scorer)
+
     def _store(self, trial: _Trial, name: str, figures: dict, counts: DataFrame) -> None:
         seed = trial.seed
         run = {"trial": seed, "model": name, "settings": settings_of(self.learners[name])}
@@ -230,9 +242,7 @@ class DepthSweep(Sweep):
         for name, limit in limits.items():
             tree = deepest.top(limit)
             figures = {"fit_sec": fit_sec, "tree_depth": tree.depth, "num_nodes": len(tree.nodes())}
-            scorer = tree_scorer(tree, trial.layout)
-            counts = trial.records.score_counts(trial.seed, self.sides, trial.layout, scorer)
-            self._store(trial, name, figures, counts)
+            self._store(trial, name, figures, self._counts(trial, tree_scorer(tree, trial.layout)))
 
 
 def _run_folder(seed: int, name: str) -> str:

@@ -27,11 +27,13 @@ from trialworks.learning.features import TARGET
 from trialworks.operators.slots import FeatureLayout
 from trialworks.operators.splits import TRAIN_SHARE, is_train
 from trialworks.schema import LABEL
-from trialworks.session import cached
+from trialworks.session import cached, default_settings
 from trialworks.vocabulary import SPLITS, TEST, TRAIN
 
 # How many blocks, of 10,000 records by default, have their equal scores counted together.
 BLOCKS_PER_COUNT = 32
+# Blocks that cannot be larger than this need not be measured while they are filled.
+SMALL_BLOCK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,27 @@ class TrialRecords:
             count,
         )
 
+    def prediction_counts(
+        self, seed: int, sides: Sequence[str], layout: FeatureLayout, scorer: Scorer
+    ) -> DataFrame:
+        """Like ``score_counts`` without the scores, which leaves a task eight rows at most."""
+        read = self._reader(seed, sides, layout)
+        schema = "in_train int, label int, prediction int, n_rows long"
+        names = StructType.fromDDL(schema).names
+
+        def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((2, 2, 2), np.int64)
+            for columns, target, in_train in read(batches):
+                _, probability = scorer(columns)
+                cells = 4 * in_train + 2 * target + (probability > 0.5)
+                counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+            filled = np.nonzero(counts)
+            yield pa.record_batch([*np.array(filled, np.int32), counts[filled]], names)
+
+        return self.blocks.mapInArrow(count_cells, schema).selectExpr(
+            f"if(in_train = 1, '{TRAIN}', '{TEST}') AS split", *names[1:]
+        )
+
     def _examples(
         self, seed: int, side: str, layout: FeatureLayout, schema: StructType
     ) -> DataFrame:
@@ -121,11 +144,13 @@ class TrialRecords:
                 rows = pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
                 in_train = rows[flag].to_numpy(zero_copy_only=False)
                 chosen = np.flatnonzero(np.where(in_train, with_train, with_test))
-                *attributes, target = rows.columns[: n_attributes + 1]
-                columns = [column.to_numpy().take(chosen) for column in attributes]
+                arrays = [*(own.to_numpy() for own in rows.columns[: n_attributes + 1]), in_train]
+                if len(chosen) < len(rows):
+                    arrays = [own.take(chosen) for own in arrays]
+                *columns, target, in_train = arrays
                 for at, translation in translations.items():
-                    columns[at] = translation[columns[at]]
-                yield columns, target.take(chosen), in_train.take(chosen)
+                    columns[at] = translation.take(columns[at])
+                yield columns, target, in_train
 
         return read
 
@@ -161,9 +186,17 @@ def trial_records(
     with cached(spread.mapInArrow(pack, "block binary")) as blocks:
         if flags:
             # Filled now, so that the seconds of no trial include it.
-            blocks.count()
+            with default_settings(data.spark, _packing_settings(spread)):
+                blocks.count()
         yield TrialRecords(data.records, blocks, layout)
 
 
+def _packing_settings(numbers: DataFrame) -> dict[str, str]:
+    """Under a limit on a batch's bytes, Spark measures all its columns again after every row."""
+    n_rows = int(numbers.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    is_small = 0 < 8 * len(numbers.columns) * n_rows <= SMALL_BLOCK_BYTES
+    return {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)} if is_small else {}
+
+
 def _flag(seed: int) -> str:
     return f"_in_train{seed}"

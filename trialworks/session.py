@@ -18,6 +18,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # until HotSpot has compiled it. That takes seconds, and above 8,000 bytes it never happens.
 # Beyond this limit Spark generates many short methods instead.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2500"}
+# Where wide records are only counted, the one long method repays the wait for its compilation.
+COUNTING_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 # These can only be chosen before a session starts. Iterative jobs run the same few hundred
 # generated classes again and again, of which Spark keeps 100 by default. A session with a single
