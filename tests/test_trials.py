@@ -108,7 +108,9 @@ def test_a_followed_sweep_does_not_shuffle_a_row_per_score(spark, tmp_path, outp
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(output))
-    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    # A long session forgets the stages that it skipped, which shuffled nothing.
+    known = filter(None, map(tracker.getStageInfo, {at for job in jobs for at in job.stageIds}))
+    stages = [store.lastStageAttempt(info.stageId) for info in known if info.numCompletedTasks]
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_lines / 10
 
 
