@@ -1,7 +1,7 @@
 """Reading tables without Spark, comparing results, and brute-force versions of some figures."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.schema import CONNECTION_CLASSES
 from trialworks.schema import CONNECTION_SCHEMA as SCHEMA
@@ -51,6 +51,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the work writes to shuffle files."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    earlier = so_far()
+    work()
+    return so_far() - earlier
+
+
 def complete_records(folder: str, table: str) -> pd.DataFrame:
     """The connections with finite continuous attributes, each once, in the order of their ids."""
     records = read_pandas(folder, table).drop_duplicates("conn_id").sort_values("conn_id")

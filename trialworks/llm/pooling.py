@@ -189,10 +189,17 @@ class Corpus:
         pool = _Pool(_summed, _sums_for, packed_flagged)
         return self._pooled(topic, offer, needs, n_keys, n_waves, pool)
 
-    def with_winners(self, topic: str, offer: Offer, needs: Sequence[str], n_waves: int) -> Corpus:
+    def with_repeats(self, topic: str, offer: Offer, needs: Sequence[str]) -> Corpus:
+        """Note, in that order and in one wave, whether a key's counts add up to more than one."""
+        pool = _Pool(_summed, _repeats_for, packed)
+        return self._pooled(topic, offer, needs, self.n_words, 1, pool)
+
+    def with_winners(
+        self, topic: str, offer: Offer, needs: Sequence[str], n_keys: np.ndarray, n_waves: float
+    ) -> Corpus:
         """Note, in that order, whether the block is the first to offer the key's least number."""
         pool = _Pool(_lowest, _wins_for, packed)
-        return self._pooled(topic, offer, needs, self.n_words, n_waves, pool)
+        return self._pooled(topic, offer, needs, n_keys, n_waves, pool)
 
     def _pooled(
         self,
@@ -332,6 +339,11 @@ def _sums_for(keys: np.ndarray, rows: Rows) -> Rows:
     return [*(row.take(places) for row in sums), _flags(firsts, len(keys))]
 
 
+def _repeats_for(keys: np.ndarray, rows: Rows) -> Rows:
+    counts, _ = _sums_for(keys, rows)
+    return [counts > 1]
+
+
 def _lowest(keys: np.ndarray, rows: Rows) -> tuple[np.ndarray, Rows]:
     at, _ = winners(keys, rows[0])
     return keys.take(at), [rows[0].take(at)]

@@ -4,34 +4,53 @@ A model that counted every copy of a text or a footer would learn it by heart, a
 perplexity for a sign of junk. So every run of ``ANCHOR_WORDS`` words is an *anchor*. An anchor
 that several documents share belongs to one of them; in the others, its words are reprints. That
 holds for copies, near copies and shared passages alike. Spark finds the owners; see ``pooling``.
+
+An anchor that occurs once needs no owner. So blocks first pool just a short *prefix* of each key,
+and only the anchors whose prefix repeats are *contested* and travel in full. Prefixes that agree by
+chance cost some bytes, but change no result.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.pooling import WORDS, Block, Corpus, winners
+from trialworks.llm.counting import ITEM_BITS, group_totals
+from trialworks.llm.pooling import WORDS, Block, Corpus, distinct_keys, winners
 from trialworks.llm.words import mix, utf8
 
 ANCHOR_WORDS = 8
 ORIGINALS = "originals"
 
-_OWNERS = "owners"
-# There is an anchor for nearly every word, and with its mark it is twice as long as one.
-_WAVES = 4
+_REPEATS, _OWNERS = "repeats", "owners"
+# If all anchors are contested. There is one for nearly every word, twice as long with its mark.
+_MAX_WAVES = 4
+# Beyond the bits that number a language's words, so that at most 1 prefix in 64 repeats by chance.
+_SPARE_PREFIX_BITS = 6
 
 
 def with_originals(corpus: Corpus) -> Corpus:
     """Note as ``ORIGINALS`` which of each block's words are no reprints."""
+    n_words, needs = corpus.n_words, [*WORDS, _REPEATS]
+
+    def occurrences(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        prefixes = _prefixes(_anchors(block)[1], n_words[block.language])
+        return prefixes, [np.ones(len(prefixes), np.uint8)]
 
     def claims(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
-        _, keys, marks = _anchors(block)
+        _, keys, marks = _contested_anchors(block, n_words[block.language])
         return keys, [marks]
 
-    claimed = corpus.with_winners(_OWNERS, claims, WORDS, _WAVES)
-    return claimed.with_note(ORIGINALS, lambda block: [_originals(block)], [*WORDS, _OWNERS])
+    def originals(block: Block) -> list[np.ndarray]:
+        return [_originals(block, n_words[block.language])]
+
+    screened = corpus.with_repeats(_REPEATS, occurrences, WORDS)
+    n_claims = _n_claims(screened)
+    n_waves = max(1, _MAX_WAVES * n_claims.sum() / max(1, n_words.sum()))
+    claimed = screened.with_winners(_OWNERS, claims, needs, n_claims, n_waves)
+    return claimed.with_note(ORIGINALS, originals, [*needs, _OWNERS])
 
 
 def marked_texts(documents: DataFrame, language: Column, *others: Column) -> DataFrame:
@@ -52,8 +71,33 @@ def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return firsts, keys, np.append(np.repeat(block.marks, n_anchors), block.marks)
 
 
-def _originals(block: Block) -> np.ndarray:
+def _prefixes(keys: np.ndarray, n_words: int) -> np.ndarray:
+    """The keys, rounded down as far as a language of so many words allows."""
+    n_dropped = max(0, 64 - int(n_words).bit_length() - _SPARE_PREFIX_BITS)
+    return keys >> n_dropped << n_dropped
+
+
+def _contested_anchors(block: Block, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those ``_anchors`` whose prefix repeats in the language, and the entries of all texts."""
     firsts, keys, marks = _anchors(block)
+    _, places = distinct_keys(_prefixes(keys, n_words))
+    is_due = block.note(_REPEATS)[0][places] > 0
+    is_due[len(firsts) :] = True
+    return firsts[is_due[: len(firsts)]], keys[is_due], marks[is_due]
+
+
+def _n_claims(screened: Corpus) -> np.ndarray:
+    """By language, the repeated prefixes and the texts of all its blocks."""
+
+    def claims_in(block: Block) -> pa.RecordBatch:
+        n = np.count_nonzero(block.note(_REPEATS)[0]) + len(block.lengths)
+        return pa.record_batch({"key": [block.language << ITEM_BITS], "n": [n]})
+
+    return group_totals(screened.map(claims_in, "key long, n long", ["texts", _REPEATS]))[1]
+
+
+def _originals(block: Block, n_words: int) -> np.ndarray:
+    firsts, keys, marks = _contested_anchors(block, n_words)
     best, places = winners(keys, marks)
     has_won, owners, n = block.note(_OWNERS)[0][places] > 0, best[places], len(firsts)
     is_chosen = has_won[n:] & (owners[n:] == np.arange(n, len(keys)))
