@@ -1,17 +1,21 @@
 """Counts that are pooled block by block: the same for any cut, and light on the disk."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words_of
 from tests.support import assert_rows
 from trialworks.llm import byte_planes, pooling, shorthand
-from trialworks.llm.kneser_ney import fit_kneser_ney
+from trialworks.llm.kneser_ney import NgramSettings, fit_kneser_ney
 from trialworks.llm.quality import assess_quality
 from trialworks.llm.reprints import marked_texts
+from trialworks.llm.shards import fetch_values
+from trialworks.llm.words import Words
 from trialworks.sources.tables import materialize_bucketed
 
 
@@ -52,6 +56,23 @@ def test_a_block_makes_its_keys_once_if_its_language_fits_a_wave(spark, monkeypa
     assert len(counted.topics["counts"]) == n_offers.value == 3
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_words_are_counted_without_a_shuffle_of_their_own(spark, monkeypatch, order):
+    pooled, with_sums = [], pooling.Corpus.with_sums
+
+    def note_topic(corpus, topic, *others):
+        pooled.append(topic)
+        return with_sums(corpus, topic, *others)
+
+    monkeypatch.setattr(pooling.Corpus, "with_sums", note_topic)
+    rows = [*((n, prose(n)) for n in range(20)), (None, "w0 alone"), (20, None), (20, "")]
+    model = fit_kneser_ney(documents(spark, [*rows, *rows[:2]]), NgramSettings(order=order))
+    counts = Counter(word for _, text in rows for word in words_of(text))
+    keys = model.scorer.keys(Words.of([" ".join(counts).encode()]), np.array([0]))
+    assert fetch_values(model.table, keys[-len(counts) - 1 : -1])[0].tolist() == [*counts.values()]
+    assert len(pooled) == 2 * order
+
+
 def test_a_dominant_language_is_divided_among_waves_in_the_order_of_its_keys():
     n_keys = np.array([5, 0, 80, 14, 1]) * pooling.WORDS_PER_SHARD
     waves = pooling._waves(n_keys, 4)

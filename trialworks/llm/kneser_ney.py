@@ -56,7 +56,8 @@ _KEY_BITS = 64
 # So few that the steps of scoring them stay within a processor's cache.
 _WORDS_AT_ONCE = 1 << 13
 _VALUES = ("n", "total", "n1", "n2", "n3")
-_WORD_COUNTS = "word counts"
+# The first of the ``_topics`` of words. It has a key for each word, so it brings their counts along.
+_UNIGRAMS = "words 1"
 # How many times a wave fits into the longest n-grams, shorter ones and unigrams. Those of words are
 # nearly as many as the words, and all but the longest have five values. Patterns are fewer, but
 # travel when most notes are on the disk already.
@@ -181,7 +182,7 @@ class Scorer:
     def topics(self) -> list[str]:
         """What a block of the corpus needs to be scored."""
         order = len(self.words.discounts)
-        return [*WORDS, _WORD_COUNTS, *_topics(order, None), *_topics(order, self.patterns.common)]
+        return [*WORDS, *_topics(order, None), *_topics(order, self.patterns.common)]
 
     def log_probabilities(
         self, words: HashedWords, languages: np.ndarray, look_up: LookUp
@@ -196,7 +197,7 @@ class Scorer:
     def log_probabilities_in(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The same for a block of the corpus, which has its values at hand."""
         vocabulary = _vocabulary(block)
-        (counts,), _ = block.sums(_WORD_COUNTS)
+        counts, _ = _word_counts(block)
         own = counts[distinct_keys(_tokens(*vocabulary))[1]]
         by_patterns = self.patterns.log_probabilities_in(block)
         by_patterns += self._within_class(*vocabulary, own).take(block.word_ids)
@@ -205,8 +206,8 @@ class Scorer:
     def entries_in(self, block: Block) -> pa.RecordBatch:
         """The keys that a block of the corpus holds, with their values."""
         order, before = len(self.words.discounts), _predecessors(block.lengths)
-        words, counts = _held(block, _WORD_COUNTS, _tokens(*_vocabulary(block)))
-        entries = [(~words, counts)]
+        words, counts = _held_words(block)
+        entries = [(~words, [counts])]
         for common in (None, self.patterns.common):
             by_order = _ngram_keys(_tokens_in(block, common), before, order)
             entries += map(partial(_held, block), _topics(order, common), by_order)
@@ -260,8 +261,6 @@ def fit_kneser_ney(
     corpus = with_originals(Corpus.of(texts, keep))
     # The largest shuffles come first, while few notes take up the disk.
     corpus = _with_ngram_counts(corpus, order, None, _WORD_WAVES)
-    needs, n_waves = [*WORDS, ORIGINALS], _WORD_WAVES[-1]
-    corpus = corpus.with_sums(_WORD_COUNTS, _word_occurrences, needs, corpus.n_entries, n_waves)
     common, rare_totals = _common_words(corpus, settings.pattern_words)
     corpus = _with_ngram_counts(corpus, order, common, _PATTERN_WAVES)
     scorer = Scorer(_estimate(corpus, order, None), _estimate(corpus, order, common), rare_totals)
@@ -275,20 +274,33 @@ def _topics(order: int, common: SortedHashArray | None) -> list[str]:
     return [f"{'words' if common is None else 'patterns'} {back + 1}" for back in range(order)]
 
 
-def _word_occurrences(block: Block) -> tuple[np.ndarray, Rows]:
-    tokens = _tokens(*_vocabulary(block))
-    return tokens, [np.bincount(block.word_ids, block.note(ORIGINALS)[0], len(tokens))]
+def _with_word_occurrences(block: Block, terms: Rows) -> Rows:
+    """Add a sixth row to the terms of unigrams: what their counts leave of the words' own."""
+    occurrences = np.bincount(block.word_ids, block.note(ORIGINALS)[0], len(terms[0]))
+    return [*terms, occurrences - np.sum(terms[:4], axis=0, dtype=np.int64)]
+
+
+def _word_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """How often the language has each of a block's different words, and which of them it holds."""
+    sums, is_held = block.sums(_UNIGRAMS)
+    return sums[:4].sum(axis=0) + sums[5:].sum(axis=0), is_held
+
+
+def _held_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The words that a block holds, and their counts."""
+    words, (counts, is_held) = _tokens(*_vocabulary(block)), _word_counts(block)
+    return words[first_occurrences(words)[is_held]], counts[is_held]
 
 
 def _common_words(corpus: Corpus, limit: int) -> tuple[SortedHashArray, np.ndarray]:
     """The words that stand for themselves in patterns, and the ``rare_totals``."""
 
     def counts_in(block: Block) -> pa.RecordBatch:
-        words, (n,) = _held(block, _WORD_COUNTS, _tokens(*_vocabulary(block)))
+        words, n = _held_words(block)
         group = np.full(len(n), block.language << ITEM_BITS)
         return pa.record_batch({"key": group, "word": words.view(np.int64), "n": n}).filter(n > 0)
 
-    counts = corpus.map(counts_in, "key long, word long, n long", [VOCABULARY, _WORD_COUNTS])
+    counts = corpus.map(counts_in, "key long, word long, n long", [VOCABULARY, _UNIGRAMS])
     keys, words, n = as_arrays(most_frequent(counts, limit, per_group=True))
     common = SortedHashArray(words, np.ones(len(words), bool), default=False)
     return common, 1 + sum(group_totals(counts)) - np.bincount(keys >> ITEM_BITS, n + 1, N_GROUPS)
@@ -321,12 +333,15 @@ def _with_ngram_counts(
         if length > 1:
             return keys, rows
         different = _tokens(*_vocabulary(block), common)
-        return different, sums_by_place(_token_ids(block), rows, len(different))
+        terms = sums_by_place(_token_ids(block), rows, len(different))
+        return different, _with_word_occurrences(block, terms) if common is None else terms
 
     needs = [*WORDS, ORIGINALS]
     corpus = corpus.with_sums(topics[-1], occurrences, needs, corpus.n_words, longest_waves)
     for length in range(order - 1, 0, -1):
         offer, needs = partial(continuations, length), [*WORDS, topics[length]]
+        if topics[length - 1] == _UNIGRAMS:
+            needs.append(ORIGINALS)
         size = (corpus.n_words, shorter_waves) if length > 1 else (corpus.n_entries, unigram_waves)
         corpus = corpus.with_sums(topics[length - 1], offer, needs, *size)
     return corpus
@@ -346,7 +361,7 @@ def _values(block: Block, topic: str) -> tuple[np.ndarray, np.ndarray]:
     """The ``_VALUES`` of a block's different keys, or only their counts, and which it holds."""
     sums, is_held = block.sums(topic)
     if len(sums) > 1:
-        n1, n2, n3, n, total = sums
+        n1, n2, n3, n, total = sums[: len(_VALUES)]
         n += n1 + n2 + n3
         total += n1 + 2 * n2 + 3 * n3
         sums = np.stack([n, total, n1, n2, n3])
