violin_density: finish short curves without shuffling their points

Symptom: The density curves shuffled about eleven times the size of the results log.
Evidence: 101 of 130 MB were the hundred grid points of every curve on their way to a last sum, although a curve of up to 16 scores can be summed within one row.
Fix: Such a curve is gathered into one row and returned from there, and only longer curves, still spread over tasks by trial, go through the last sum; nothing is broadcast.
Effect: at 1 GB of input CPU 463 -> 354 s, shuffle 1.82 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 77 MB; at 6 GB of input CPU 1276 -> 774 s, shuffle 10.80 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 457 -> 394 s, shuffle 3.02 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 78 MB.

@@ -24,6 +24,7 @@ DENSITY_MARGIN = 2
 
 _CURVE_KEY = (*POOL_KEY, "model")
 _SCORES_PER_ROW = 16
+_FITS_ONE_ROW = f"(n_scores <= {_SCORES_PER_ROW})"
 
 
 def box_figures(results: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -87,33 +88,42 @@ def z_score_densities(runs: DataFrame, n_points: int = 100) -> DataFrame:
     """A Gaussian kernel density of each model's z-scores, with Scott's bandwidth.
 
     Every z-score adds to every grid point of its curve. A handful of them is summed within one
-    row, so that far fewer rows than terms reach the aggregation.
+    row, so that far fewer rows than terms reach the aggregation. A curve of a single handful is
+    complete by then, so its points, which outnumber its z-scores, are not shuffled at all.
     """
     margin = f"{DENSITY_MARGIN} * bandwidth"
     z = f"lowest - {margin} + (highest - lowest + 2 * {margin}) * point_no / {n_points - 1}"
     distances = [f"(z - get(z_scores, {at}))" for at in range(_SCORES_PER_ROW)]
     height = " + ".join(f"nvl(exp(decay * {distance} * {distance}), 0)" for distance in distances)
-    curve = named(
-        z="max(z)",
-        density="sum(height) / (sum(size(z_scores)) * max(bandwidth) * sqrt(2 * pi()))",
-        bandwidth="max(bandwidth)",
-    )
-    return (
+    density = "height / (n_scores * bandwidth * sqrt(2 * pi()))"
+    totals = {
+        "z": "max(z)",
+        "height": "sum(height)",
+        "n_scores": "max(n_scores)",
+        "bandwidth": "max(bandwidth)",
+    }
+    points = (
         _handfuls_of_z_scores(runs)
         .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
         .selectExpr("*", f"{z} AS z", "-0.5D / (bandwidth * bandwidth) AS decay")
         .selectExpr("*", f"{height} AS height")
-        .groupBy(*_CURVE_KEY, "point_no")
-        .agg(*curve)
+        .select(*_CURVE_KEY, "point_no", *totals)
+    )
+    partial = points.where(f"NOT {_FITS_ONE_ROW}")
+    return (
+        points.where(_FITS_ONE_ROW)
+        .unionByName(partial.groupBy(*_CURVE_KEY, "point_no").agg(*named(**totals)))
+        .selectExpr(*_CURVE_KEY, "point_no", "z", f"{density} AS density", "bandwidth")
     )
 
 
 def _handfuls_of_z_scores(runs: DataFrame) -> DataFrame:
-    """Short lists of ``z_scores``, each with the extremes and the bandwidth of its whole curve.
+    """Short lists of ``z_scores``, each with the size, extremes and bandwidth of its whole curve.
 
     The work on these rows far exceeds their size, so they are spread over all tasks.
     """
     shape = {
+        "n_scores": "count(*)",
         "lowest": "min(z_score)",
         "highest": "max(z_score)",
         "bandwidth": "if(min(value) < max(value), stddev_samp(z_score) * pow(count(*), -0.2D), 0)",
@@ -124,7 +134,7 @@ def _handfuls_of_z_scores(runs: DataFrame) -> DataFrame:
     return (
         with_group_aggregates(scores, _CURVE_KEY, TRIAL_STRETCH, **shape)
         .where("bandwidth > 0")
-        .selectExpr("*", f"{TRIAL_STRETCH} AS stretch")
+        .selectExpr("*", f"if({_FITS_ONE_ROW}, 0, {TRIAL_STRETCH}) AS stretch")
         .repartition(shuffle_partitions(runs.sparkSession), *_CURVE_KEY, "stretch")
         .groupBy(*_CURVE_KEY, "stretch")
         .agg(*named(**carried, z_scores="collect_list(z_score)"))
