@@ -8,6 +8,7 @@ from trialworks.operators.charts import box_figures, radar_polygons, z_score_den
 from trialworks.operators.report_layout import (
     mean_z_table,
     report_rows,
+    report_sections,
     report_text,
     significance_text,
 )
@@ -31,9 +32,9 @@ def run_report_writing(
     """
     with publishing(spark, output, replace=overwrite) as staging:
         runs = current_runs(RUN_METRICS_LOG.read_path(spark, log_path), RUN_METRICS)
-        rows = materialize(report_rows(runs))
-        write_reports(report_text(rows), staging)
-    return rows
+        sections = report_sections(runs)
+        write_reports(report_text(sections), staging)
+    return report_rows(sections)
 
 
 def run_significance(spark: SparkSession, reports_path: str, output: str) -> DataFrame:

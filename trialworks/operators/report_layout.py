@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialworks.functions.sql import array, literal, lookup, named, one_of, position_in
+from trialworks.functions.sql import (
+    array,
+    constants,
+    literal,
+    lookup,
+    named,
+    one_of,
+    option_at,
+    position_in,
+)
 from trialworks.operators.ordered import with_running_totals, with_value_blocks
 from trialworks.operators.results import summary_statistics
 from trialworks.sources.tables import materialize
@@ -30,11 +39,11 @@ _FINDING = """\
 """
 
 
-def report_rows(runs: DataFrame) -> DataFrame:
-    """``experiment_id, line_no, caption, value``: a section per run, then a summary per model.
+def report_sections(runs: DataFrame) -> DataFrame:
+    """A stored row per section of each report: one per run, then a summary per model.
 
-    A section is built as one row with a bounded array of figures. Its first line number is the
-    running total of the section lengths before it.
+    A section has a heading, a line for each value in its bounded array of ``figures``, and an
+    empty line. The number of that ``last_line`` is the running total of the section lengths.
     """
     reported = runs.where(one_of("model", MODELS)).dropna(how="all", subset=RUN_METRICS)
     sections = materialize(
@@ -48,32 +57,36 @@ def report_rows(runs: DataFrame) -> DataFrame:
         f"is_summary, trial, {position_in(MODELS, 'model')}",
         ["n_lines"],
     )
-    run_heading = f"concat('SEED ', trial, ' - ', {lookup(MODEL_TITLES, 'model')})"
-    run_captions = array([run_heading, *map(literal, RUN_METRICS), "''"])
-    summary_heading = lookup(SUMMARY_HEADINGS, "model")
-    summary_captions = array([summary_heading, *map(literal, SUMMARY_CAPTIONS), "''"])
-    is_shown = "(line, at) -> at IN (0, size(captions) - 1) OR line.figures IS NOT NULL"
+    return materialize(placed.selectExpr(*sections.columns, "n_lines_so_far AS last_line"))
+
+
+def report_rows(sections: DataFrame) -> DataFrame:
+    """Report sections as ``experiment_id, line_no, caption, value``, with a row per line."""
+    # The places that have a value. A lambda would keep Spark from compiling this step.
+    places = array(f"nvl2(get(figures, {at}), {at}, -1)" for at in range(len(SUMMARY_CAPTIONS)))
+    of_summary, of_run = (option_at(names, "place") for names in (SUMMARY_CAPTIONS, RUN_METRICS))
     return (
-        placed.selectExpr(
-            "experiment_id",
-            "n_lines_so_far - n_lines + 1 AS first_line",
-            f"if(is_summary, {summary_captions}, {run_captions}) AS captions",
-            "concat(array(NULL), figures, array(NULL)) AS figures",
-        )
-        .selectExpr("*", f"posexplode(filter(arrays_zip(captions, figures), {is_shown}))")
+        sections.selectExpr("*", f"{_heading()} AS heading", f"array_remove({places}, -1) AS shown")
+        .selectExpr("*", "explode(sequence(1, n_lines)) AS line")
+        .selectExpr("*", "get(shown, line - 2) AS place")
         .selectExpr(
             "experiment_id",
-            "first_line + pos AS line_no",
-            "col.captions AS caption",
-            "col.figures AS value",
+            "last_line - n_lines + line AS line_no",
+            f"if(line = 1, heading, nvl(if(is_summary, {of_summary}, {of_run}), '')) AS caption",
+            "get(figures, place) AS value",
         )
     )
 
 
-def report_text(rows: DataFrame) -> DataFrame:
-    """Report rows as ``experiment_id, line_no, line``. Every value reads back exactly."""
-    line = "concat_ws(': ', caption, string(value))"
-    return rows.selectExpr("experiment_id", "line_no", f"{line} AS line")
+def report_text(sections: DataFrame) -> DataFrame:
+    """Report sections as ``experiment_id, line_no, line``. Every value reads back exactly.
+
+    A section's lines stay in one row, under the number of the last, and so are sorted as one.
+    """
+    captions = f"if(is_summary, {constants(SUMMARY_CAPTIONS)}, {constants(RUN_METRICS)})"
+    lines = f"zip_with({captions}, figures, (name, value) -> concat(name, ': ', string(value)))"
+    text = f"concat_ws({literal('\n')}, nvl({_heading()}, ''), {lines}, '')"
+    return sections.selectExpr("experiment_id", "last_line AS line_no", f"{text} AS line")
 
 
 def significance_text(findings: DataFrame) -> DataFrame:
@@ -107,5 +120,10 @@ def _summary_sections(runs: DataFrame) -> DataFrame:
     return runs.groupBy("experiment_id", "model").agg(*section)
 
 
+def _heading() -> str:
+    of_run = f"concat('SEED ', trial, ' - ', {lookup(MODEL_TITLES, 'model')})"
+    return f"if(is_summary, {lookup(SUMMARY_HEADINGS, 'model')}, {of_run})"
+
+
 def _fixed(value: str, decimals: int) -> str:
     return f"nvl2({value}, format_string('%.{decimals}f', {value}), 'n/a')"

@@ -96,7 +96,7 @@ def write_reports(lines: DataFrame, path: str, lines_per_task: int = LINES_PER_T
     """Write ``experiment_id, line_no, line`` as one text file per experiment, lines in order.
 
     A report longer than ``lines_per_task`` is sorted and written in parts by several tasks, and
-    their bytes are then joined.
+    their bytes are then joined. A row may hold several lines, under the number of the last.
     """
     spark, n_tasks = lines.sparkSession, shuffle_partitions(lines.sparkSession)
     beyond = lines.where(f"line_no > {lines_per_task}").select("experiment_id").distinct()
